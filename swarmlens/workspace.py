@@ -52,9 +52,11 @@ class Stored:
         Location(self.rows.sparkSession, self._path).remove()
 
 
-def store(rows: DataFrame, **metrics: Column) -> Stored:
+def store(rows: DataFrame, replaces: Stored | None = None, **metrics: Column) -> Stored:
     """Write ``rows`` to a scratch table and evaluate the ``metrics`` aggregates in the same pass.
 
+    The table that this one ``replaces``, such as the previous state of a loop, is discarded afterwards.
+
     A written table is preferred to ``checkpoint()`` because the planner then knows its true size. A
     checkpoint inherits the estimate of the plan it replaces, which is far too small after an ``explode``
     and grows without bound in a loop of joins.
@@ -65,6 +67,8 @@ def store(rows: DataFrame, **metrics: Column) -> Stored:
     if metrics:
         rows = rows.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
     rows.write.parquet(path)
+    if replaces is not None:
+        replaces.discard()
     return Stored(spark.read.schema(rows.schema).parquet(path), observation.get if metrics else {}, path)
 
 
