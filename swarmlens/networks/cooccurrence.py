@@ -12,6 +12,7 @@ from swarmlens.operators.projection import project
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, Cap, memberships
 from swarmlens.plans.swarms import peers_by_place
 from swarmlens.sources.crawl import Crawl
+from swarmlens.workspace import materialize
 
 
 def torrent_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
@@ -25,6 +26,17 @@ def overall_torrent_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("weight"))
 
 
+def torrent_stars(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
+    """``date, src, dst``: a linear number of edges that connect just what the torrent network connects.
+
+    Instead of all pairs of a peer's torrents, each is linked to the peer's smallest.
+    """
+    rows = materialize(memberships(crawl, cap))
+    centres = rows.groupBy(*PEER_DAY).agg(F.min("infohash").alias("src"))
+    stars = attach(rows, centres, PEER_DAY).selectExpr("date", "src", "infohash AS dst")
+    return stars.where("src <> dst").distinct()
+
+
 def country_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     """``date, src, dst, weight``: the number of torrents with peers in both countries that day."""
     swarms = peers_by_place(crawl, cap, "country")
