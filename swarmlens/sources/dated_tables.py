@@ -3,6 +3,7 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from swarmlens.functions.dates import DAY_FIELDS
@@ -28,7 +29,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
-    return spark.createDataFrame([], schema).limit(0)
+    struct = schema if isinstance(schema, StructType) else f"struct<{schema}>"
+    return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
 
 
 def dates_in(rows: DataFrame) -> list[datetime.date]:

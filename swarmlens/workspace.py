@@ -47,6 +47,10 @@ class Stored:
     metrics: dict[str, Any]
     _path: str
 
+    def in_session(self, spark: SparkSession) -> "Stored":
+        """The same table, read with the settings of another session."""
+        return Stored(spark.read.schema(self.rows.schema).parquet(self._path), self.metrics, self._path)
+
     def discard(self) -> None:
         """Free the table's space. Nothing may read ``rows`` afterwards."""
         Location(self.rows.sparkSession, self._path).remove()
