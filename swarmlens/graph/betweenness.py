@@ -30,12 +30,13 @@ def approximate_betweenness(
         return graph.vertices.selectExpr("id", "0D AS betweenness")
 
     draw = uniform("id", seed=seed)
+    # What a vertex's betweenness would be if all sources depended on it as much as this one does.
+    share = F.col("dependency") * (size / ((size - 1) * (size - 2)))
     batches: list[DataFrame] = []
     drawn, wanted = 0.0, min_sources / size
     while drawn < min(wanted, 1):
         batches.append(_dependencies(graph, graph.vertices.where((draw >= drawn) & (draw < wanted))))
-        shares = reduce(DataFrame.union, batches).withColumn("share", F.col("dependency") / (size - 2))
-        sample = _Sample.of(shares)
+        sample = _Sample.of(reduce(DataFrame.union, batches).withColumn("share", share))
         drawn = wanted
         needed = sample.sources_needed(size, max_error, max_sum_error)
         if needed > sample.sources:

@@ -52,7 +52,7 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
         if promised < tolerance:
             break
         merged = _relabel(_relabel(links, communities, "id"), communities, "neighbour")
-        links = _with_strength(gather(merged, "id", "neighbour", "total", "share", weight="sum(weight)"))
+        links = _with_strength(gather(merged, "id", "neighbour", "total", weight="sum(weight)"))
 
     members = numbering.decode(assignment)
     names = gather(members, "community", name="min(node)", members="count(*)")
@@ -62,15 +62,14 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
 def _first_level(numbering: Numbering, by: Sequence[str]) -> DataFrame:
     """Both directions of each edge and a loop at each vertex, which will hold a community's inner weight.
 
-    Each link carries the ``total`` strength of its graph, and that graph's ``share`` of all graphs' strength.
+    Each link carries the ``total`` strength of its graph.
     """
     loops = numbering.nodes.selectExpr("id", "id AS neighbour", "0D AS weight")
     arcs = both_directions(numbering.edges, "id", "neighbour").union(loops)
     graphs = numbering.nodes.select("id", F.struct(F.lit(0), *by).alias("graph"))
-    links = store(attach(arcs, graphs, ["id"]), total=F.sum("weight"))
-    totals = gather(links.rows, "graph", total="sum(weight)")
-    totals = totals.withColumn("share", F.col("total") / F.lit(links.metrics["total"]))
-    return _with_strength(attach(links.rows, totals, ["graph"]).drop("graph"))
+    links = materialize(attach(arcs, graphs, ["id"]))
+    totals = gather(links, "graph", total="sum(weight)")
+    return _with_strength(attach(links, totals, ["graph"]).drop("graph"))
 
 
 def _with_strength(links: DataFrame) -> DataFrame:
@@ -106,11 +105,11 @@ def _sweep(links: DataFrame, seed: int, state: DataFrame) -> DataFrame:
         ties="sum(if(id = neighbour, 0, weight))",
         is_home="bool_or(id = neighbour)",
         first_gain="max(if(id = neighbour, first_gain, NULL))",
-        **{name: f"max({name})" for name in ("volume", "strength", "total", "share", "turn")},
+        **{name: f"max({name})" for name in ("volume", "strength", "total", "turn")},
     )
     expected_ties = "strength * (volume - if(is_home, strength, 0)) / total"
     choices = gather(
-        options.selectExpr("*", f"2 * (ties - {expected_ties}) / total * share AS value"),
+        options.selectExpr("*", f"2 * (ties - {expected_ties}) / total AS value"),
         "id",
         best="max(struct(value, is_home, community)).community",
         home="max(if(is_home, community, NULL))",

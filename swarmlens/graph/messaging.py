@@ -59,7 +59,7 @@ class Graph:
         return materialize(self.arcs.withColumn("own", F.lit(False)).unionByName(loops))
 
 
-def gather(messages: DataFrame, *keys: str, **aggregates: str) -> DataFrame:
+def gather(messages: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:
     """Group messages by ``keys`` and evaluate the named SQL ``aggregates``."""
     return messages.groupBy(*keys).agg(*(F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()))
 

@@ -1,108 +1,126 @@
 """Will what was seen last week be seen again next week? Asked of peers and of links between torrents.
 
-A logistic regression learns the answer from the week before the ``cutoff``, using features of the time before
-that week. It is then applied one week later. Nothing from the cutoff on reaches the model or its features.
+A logistic regression learns the answer from the week before the ``cutoff``, using features of the two weeks
+before that. It is then applied one week later. Nothing from the cutoff on reaches the model or its features.
+
+The days on which something was seen are kept as bits: ``past`` counts back from the day before the cutoff, and
+``future`` counts on from the cutoff. The days that two torrents of a peer have in common are then a bitwise and.
 """
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.known import known_or_null
-from swarmlens.networks.cooccurrence import torrent_network
-from swarmlens.operators.joins import attach_to_ends
-from swarmlens.operators.pairs import both_directions
-from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, Cap, usable
+from swarmlens.operators.joins import attach
+from swarmlens.operators.projection import project
+from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships, peer_activity
 from swarmlens.sources.crawl import Crawl
-from swarmlens.sources.periods import DateLike, as_date
+from swarmlens.sources.periods import DateLike, Dates, as_date
 from swarmlens.workspace import materialize, store
 
 WEEK = 7
+_LAST_WEEK = f"(past & {2**WEEK - 1})"
 
-# How regular and how recent something was, given one row per day that lies ``age`` days before the cutoff.
+# How regularly and how recently something was seen.
 _HABITS = {
-    "days_last_week": f"ln(count_if(age <= {WEEK}))",
-    "days_week_before": f"ln(1 + count_if(age > {WEEK}))",
-    "seen_week_before": f"double(max(age) > {WEEK})",
-    "days_since_seen": "ln(min(age))",
-    "seen_last_day": "double(min(age) = 1)",
-    "days_spanned": "ln(1 + max(age) - min(age))",
+    "days_last_week": f"ln(bit_count({_LAST_WEEK}))",
+    "days_week_before": f"ln(1 + bit_count(past >> {WEEK}))",
+    "seen_week_before": f"sign(past >> {WEEK})",
+    "seen_yesterday": "past & 1",
+    "days_since_last_seen": "ln(length(bin(past & -past)))",
+    "days_spanned": "ln(length(bin(past DIV (past & -past))))",
+}
+PEER_FEATURES = {**_HABITS, "daily_torrents": "ln(daily_torrents)"}
+LINK_FEATURES = {
+    **_HABITS,
+    "weight": "ln(weight)",
+    "shared_audience": "ln(shared_audience)",
+    "weaker_momentum": "weaker",
+    "stronger_momentum": "stronger",
+    "joint_momentum": "weaker * stronger",
 }
 
 
 def predict_peer_returns(crawl: Crawl, cutoff: DateLike, model_path: str) -> DataFrame:
     """``peeruid, returned, probability`` for the peers seen in the week before ``cutoff``."""
-    days = usable(crawl.sightings).groupBy(*PEER_DAY).agg(
-        F.count_distinct("infohash").alias("torrents"), F.max(known_or_null("hour")).alias("last_hour")
-    )
 
-    def features(history: DataFrame) -> DataFrame:
-        return _habits(
-            history,
-            ["peeruid"],
-            daily_torrents="ln(avg(torrents))",
-            online_at_cutoff="double(count_if(age = 1 AND last_hour >= 21))",
-        )
+    def describe(days: DataFrame) -> DataFrame:
+        return days.groupBy("peeruid").agg(*_day_bits(), F.expr("avg(shared) FILTER (WHERE age > 0) AS daily_torrents"))
 
-    predictions = _predict(days, ["peeruid"], features, as_date(cutoff), model_path)
+    days = peer_activity(_around(crawl, cutoff))
+    predictions = _predict(days, ["peeruid"], describe, PEER_FEATURES, cutoff, model_path)
     return predictions.withColumnRenamed("recurred", "returned")
 
 
 def predict_torrent_links(crawl: Crawl, cutoff: DateLike, model_path: str, cap: Cap = DEFAULT_CAP) -> DataFrame:
-    """``src, dst, linked_again, probability`` for the torrents linked in the week before ``cutoff``."""
-
-    def features(history: DataFrame) -> DataFrame:
-        pairs = _habits(history, ["src", "dst"], total_weight="ln(sum(weight))", peak_weight="ln(max(weight))")
-        momentum = F.expr("ln(sum(weight * pow(0.5, age / 3))) AS momentum")
-        torrents = both_directions(history, "infohash", "other").groupBy("infohash").agg(momentum)
-        return attach_to_ends(pairs, torrents, "infohash").selectExpr(
-            *pairs.columns,
-            "least(src_momentum, dst_momentum) AS weaker_momentum",
-            "greatest(src_momentum, dst_momentum) AS stronger_momentum",
-            "src_momentum * dst_momentum AS joint_momentum",
+    """``src, dst, linked_again, probability`` for the torrents linked in the week before ``cutoff``.
+
+    Besides the link's own history, the model sees how many peers took both torrents on whichever days, and each
+    torrent's momentum: its memberships, with the weight of each halving every three days.
+    """
+
+    def describe(days: DataFrame) -> DataFrame:
+        torrents = days.where("age > 0").groupBy("infohash").agg(F.expr("ln(sum(pow(0.5, age / 3))) AS momentum"))
+        members = attach(days.groupBy("peeruid", "infohash").agg(*_day_bits()), torrents, ["infohash"])
+        return project(
+            members,
+            "peeruid",
+            "infohash",
+            carry=["past", "future", "momentum"],
+            past=F.expr("bit_or(src_past & dst_past)"),
+            future=F.expr("bit_or(src_future & dst_future)"),
+            weight=F.expr("sum(bit_count(src_past & dst_past))"),
+            shared_audience=F.expr("count_if(src_past > 0 AND dst_past > 0)"),
+            weaker=F.expr("max(least(src_momentum, dst_momentum))"),
+            stronger=F.expr("max(greatest(src_momentum, dst_momentum))"),
         )
 
-    predictions = _predict(torrent_network(crawl, cap), ["src", "dst"], features, as_date(cutoff), model_path)
+    days = memberships(_around(crawl, cutoff), cap)
+    predictions = _predict(days, ["src", "dst"], describe, LINK_FEATURES, cutoff, model_path)
     return predictions.withColumnRenamed("recurred", "linked_again")
 
 
-def _habits(history: DataFrame, keys: Sequence[str], **more: str) -> DataFrame:
-    aggregates = [F.expr(f"{sql} AS {name}") for name, sql in {**_HABITS, **more}.items()]
-    described = history.groupBy(*keys).agg(*aggregates, F.min("age").alias("age"))
-    return described.where(F.col("age") <= WEEK).drop("age")
+def _around(crawl: Crawl, cutoff: DateLike) -> Crawl:
+    """Only the three weeks before the cutoff and the one after it are read."""
+    return crawl.during(Dates(as_date(cutoff) + datetime.timedelta(days) for days in range(-3 * WEEK, WEEK)))
+
+
+def _day_bits() -> list[Column]:
+    return [
+        F.expr("bit_or(if(age > 0, 1 << (age - 1), 0)) AS past"),
+        F.expr("bit_or(if(age > 0, 0, 1 << -age)) AS future"),
+    ]
 
 
 def _predict(
     days: DataFrame,
     keys: Sequence[str],
-    features: Callable[[DataFrame], DataFrame],
-    cutoff: datetime.date,
+    describe: Callable[[DataFrame], DataFrame],
+    features: Mapping[str, str],
+    cutoff: DateLike,
     model_path: str,
 ) -> DataFrame:
-    """Fit, save, load and apply the model. ``days`` has one row per key and ``date`` on which it was seen."""
+    """Fit, save, load and apply the model. ``describe`` reduces rows with an ``age`` in days to one per key."""
     days = materialize(days)
+    vector = array_to_vector(F.array(*(F.expr(f"double({sql})") for sql in features.values())))
 
-    def examples(day: datetime.date) -> tuple[DataFrame, int]:
-        history = days.where(F.col("date").between(F.date_sub(F.lit(day), 2 * WEEK), F.date_sub(F.lit(day), 1)))
-        described = features(history.withColumn("age", F.datediff(F.lit(day), "date")))
-        names = [name for name in described.columns if name not in keys]
-        next_week = days.where(F.col("date").between(F.lit(day), F.date_add(F.lit(day), WEEK - 1)))
-        recurring = next_week.selectExpr(*keys, "true AS recurred").distinct()
-        labelled = described.join(recurring, list(keys), "left").fillna(False, ["recurred"])
-        return labelled.select(*keys, "recurred", array_to_vector(F.array(*names)).alias("features")), len(names)
+    def examples(day: datetime.date) -> DataFrame:
+        aged = days.withColumn("age", F.datediff(F.lit(day), "date")).where(F.col("age").between(1 - WEEK, 2 * WEEK))
+        seen_last_week = describe(aged).where(f"{_LAST_WEEK} > 0")
+        return seen_last_week.select(*keys, (F.col("future") > 0).alias("recurred"), vector.alias("features"))
 
-    past, width = examples(cutoff - datetime.timedelta(days=WEEK))
+    known = examples(as_date(cutoff) - datetime.timedelta(WEEK)).selectExpr("double(recurred) AS label", "features")
     # Laplace's prior of one success and one failure keeps the fit defined when history is short or one-sided.
     prior = days.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("double"), array_to_vector(F.array_repeat(F.lit(0.0), width))
+        F.col("id").cast("double"), array_to_vector(F.array_repeat(F.lit(0.0), len(features)))
     )
-    training = store(past.selectExpr("double(recurred) AS label", "features").union(prior))
+    training = store(known.union(prior))
     LogisticRegression(regParam=1e-3).fit(training.rows).save(str(model_path))
     training.discard()
 
-    scored = LogisticRegressionModel.load(str(model_path)).transform(examples(cutoff)[0])
+    scored = LogisticRegressionModel.load(str(model_path)).transform(examples(as_date(cutoff)))
     return scored.select(*keys, "recurred", vector_to_array("probability")[1].alias("probability"))

@@ -10,7 +10,7 @@ from swarmlens.workspace import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, **totals: Column) -> DataFrame:
+def top_k(rows: DataFrame, keys: Sequence[str], order: Order, k: int, /, **totals: Column) -> DataFrame:
     """The first ``k`` rows of each group, with a ``rank`` from 1 and ``totals`` over the whole group.
 
     Spark cuts each group to ``k`` rows per task before the shuffle, but only if the rank is alone in its

@@ -16,8 +16,12 @@ from swarmlens.workspace import task_count
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``path, line`` for every line of every text file at or below ``path``."""
-    files = spark.read.option("recursiveFileLookup", True).text(str(path))
-    return files.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line"))
+    return _with_paths(spark.read.option("recursiveFileLookup", True).text(str(path)))
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """:func:`read_lines` as a stream of the files that arrive."""
+    return _with_paths(spark.readStream.option("recursiveFileLookup", True).text(str(path)))
 
 
 def write_edge_list(edges: DataFrame, out: str, *, replace: bool = False) -> None:
@@ -105,6 +109,10 @@ class EdgeTree:
             raise FileExistsError(f"{self._root} can't hold both daily and hourly graphs")
 
 
+def _with_paths(text: DataFrame) -> DataFrame:
+    return text.selectExpr("_metadata.file_path AS path", "value AS line")
+
+
 def _edge_line(edges: DataFrame) -> Column:
     types = dict(edges.dtypes)
     fields = [
