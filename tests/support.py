@@ -1,10 +1,10 @@
 """Helpers shared by the tests: the sample tables, and comparison of Spark results with SQL."""
 
-import inspect
 import os
 from collections.abc import Callable
+from itertools import count
 from pathlib import Path
-from types import ModuleType
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -13,18 +13,20 @@ from pyspark.sql import DataFrame
 
 from swarmlens.sql_definitions import sql_definition, with_shared_views
 
+# Makes Spark treat test-sized tables as it treats large ones: nothing is broadcast, and hot partitions are split.
+EAGER_SKEW_HANDLING = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
 
 def sample_folder(scale: str) -> str:
     """The folder with the sample tables of one scale, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def queries_of(module: ModuleType) -> list[Callable]:
-    """The public functions that a ``queries`` module defines."""
-    functions = inspect.getmembers(module, inspect.isfunction)
-    return [query for name, query in functions if query.__module__ == module.__name__ and name[0] != "_"]
-
-
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with a view for each table in ``folder``."""
     with duckdb.connect() as database:
@@ -45,6 +47,39 @@ def rows(frame: DataFrame) -> list[tuple]:
     return sorted(map(tuple, frame.collect()), key=lambda row: [(value is not None, value) for value in row])
 
 
+def files_in(folder: Path) -> dict[str, int]:
+    """The data files below a folder, by relative path, with their modification times."""
+    files = (path for path in folder.rglob("part-*") if path.is_file())
+    return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in files}
+
+
+def lines_in(folder: Path) -> list[str]:
+    """The sorted lines of all data files below a folder."""
+    return sorted(line for name in files_in(folder) for line in (folder / name).read_text().split("\n")[:-1])
+
+
+class Stop(Exception):
+    """Stands for the end of a process at an unlucky moment."""
+
+
+def stop_at_call(owner, name: str, number: int):
+    """A context in which the given call of a function raises :class:`Stop` instead of running."""
+    original, calls = getattr(owner, name), count(1)
+
+    def unreliable(*args, **kwargs):
+        if next(calls) == number:
+            raise Stop
+        return original(*args, **kwargs)
+
+    return mock.patch.object(owner, name, unreliable)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """Run a DataFrame, and return the physical plan that adaptive execution ended up with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by the order of summation."""
     assert [(field.name, field.type) for field in actual.schema] == [
