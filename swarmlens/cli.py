@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"swarmlens {args.command}").getOrCreate()
     try:
         args.run(spark, args)
-    except (ValueError, FileExistsError, AnalysisException) as error:
+    except (ValueError, OSError, AnalysisException) as error:
         parser.exit(1, f"swarmlens {args.command}: {error}\n")
 
 

@@ -4,9 +4,14 @@ Inputs and stored outputs carry ``year``, ``month`` and ``day``. In between, pla
 which makes shuffle keys smaller and gives calendar arithmetic for free.
 """
 
+import datetime
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+DateLike = datetime.date | str
+
 DAY_FIELDS = ("year", "month", "day")
 HOURS_PER_DAY = 24
 
@@ -45,6 +50,22 @@ def split_date(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
+def date_literal(date: DateLike) -> Column:
+    """A date constant. Dates travel to the JVM and back as ISO text, since Py4J garbles very early ones."""
+    return F.lit(str(date)).cast("date")
+
+
+def is_on(dates: Iterable[DateLike]) -> Column:
+    """Whether a row's ``date`` is one of ``dates``."""
+    literals = ", ".join(f"DATE '{date}'" for date in dates)
+    return F.expr(f"date IN ({literals})" if literals else "false")
+
+
+def date_set(date: Column | None = None) -> Column:
+    """An aggregate of the distinct values of ``date`` as ISO text. The calendar bounds their number."""
+    return F.sort_array(F.collect_set("date" if date is None else date)).cast("array<string>")
+
+
 def hour_index() -> Column:
     """``date`` and ``hour`` as hours since 1970, on a clock without zones or daylight saving."""
     return F.unix_date("date").cast("long") * HOURS_PER_DAY + F.col("hour")

@@ -33,13 +33,15 @@ def parse_weight(field: Column) -> Column:
 
 def escape(text: Column) -> Column:
     """Percent-encode the few characters that can't stand in a field. Ordinary ids don't change."""
+    escaped = text
     for character in _ESCAPED:
-        text = F.replace(text, F.lit(character), F.lit(quote(character)))
-    return text
+        escaped = F.replace(escaped, F.lit(character), F.lit(quote(character)))
+    return F.when(text.rlike(rf"\A[^{_ESCAPED}]*+\z"), text).otherwise(escaped)
 
 
 def unescape(field: Column) -> Column:
     """Undo :func:`escape`."""
+    text = field
     for character in reversed(_ESCAPED):
-        field = F.replace(field, F.lit(quote(character)), F.lit(character))
-    return field
+        text = F.replace(text, F.lit(quote(character)), F.lit(character))
+    return F.when(field.contains("%"), text).otherwise(field)

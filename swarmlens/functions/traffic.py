@@ -34,6 +34,11 @@ def exchanged_gib(fetching_peers: Column, serving_peers: Column) -> Column:
     return F.col("size_gib") * fetching_peers * serving_peers / F.col("swarm_peers")
 
 
+def leecher_adjusted(gib: Column) -> Column:
+    """The part of ``gib`` that leechers fetch, on a row with a ``leecher_factor``."""
+    return gib * F.col("leecher_factor")
+
+
 def external_gib() -> Column:
     """GiB that a row's ``peers`` fetch from the rest of their swarm."""
     return exchanged_gib(F.col("peers"), F.col("swarm_peers") - F.col("peers"))

@@ -47,7 +47,7 @@ def backfill(
     weight_type = dict(network(crawl, cap).dtypes)["weight"]
     edges = EdgeTree(spark, out, cap, months).read("string", weight_type)
     stored = edges.groupBy(*DAY_FIELDS).agg(F.count("*").alias("edges"), F.sum("weight").alias("total_weight"))
-    dates = F.lit([day for day in months.days() if day in finished]).cast("array<date>")
+    dates = F.lit([str(day) for day in months.days() if day in finished]).cast("array<date>")
     calendar = split_date(spark.range(1).select(F.explode(dates).alias("date")))
     return calendar.join(stored, list(DAY_FIELDS), "left").fillna(0, ["edges", "total_weight"])
 

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import date_set, is_on
 from swarmlens.sources.periods import as_date
 from swarmlens.sources.versioned import VersionedTable
 from swarmlens.workspace import store
@@ -35,8 +36,8 @@ class LinkHistory:
         together, so a date is never counted twice or in part.
         """
         merged = self.merged_dates()
-        fresh = store(daily_links.where(~F.col("date").isin(merged)), dates=F.collect_set("date"))
-        new_dates = sorted(fresh.metrics["dates"])
+        fresh = store(daily_links.where(~is_on(merged)), dates=date_set())
+        new_dates = [as_date(text) for text in fresh.metrics["dates"]]
         if new_dates:
             arrivals = fresh.rows.selectExpr("src", "dst", "date", "date", "1L", "weight", "weight")
             known = self._table.read(matching=arrivals.select("src", "dst").distinct())

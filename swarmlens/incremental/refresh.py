@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import dated, split_date
+from swarmlens.functions.dates import date_set, dated, is_on, split_date
 from swarmlens.operators.projection import project
 from swarmlens.plans.sightings import DEFAULT_CAP, memberships
 from swarmlens.sources.crawl import Crawl
@@ -35,7 +35,7 @@ class TorrentNetworkStore:
         networks are always rebuilt from the stored memberships, so sending a delivery again changes nothing,
         except that it finishes the work of a run that was stopped.
         """
-        arrived = store(memberships(delivery, self._cap), dates=F.collect_set("date"))
+        arrived = store(memberships(delivery, self._cap), dates=date_set())
         touched = Dates(arrived.metrics["dates"])
         unseen = arrived.rows.join(self._memberships(touched), arrived.rows.columns, "left_anti")
         write_by_date(split_date(unseen), self._memberships_path, "append")
@@ -46,10 +46,10 @@ class TorrentNetworkStore:
         compared = store(
             rebuilt.join(previous, ["date", "src", "dst"], "left"),
             replaces=arrived,
-            dates=F.collect_set(F.when(differs, F.col("date"))),
+            dates=date_set(F.when(differs, F.col("date"))),
         )
         if changed_dates := compared.metrics["dates"]:
-            edges = compared.rows.where(F.col("date").isin(changed_dates))
+            edges = compared.rows.where(is_on(changed_dates))
             edges = edges.selectExpr("date", "src", "dst", "new_weight AS weight")
             write_by_date(split_date(edges), self._networks_path, "overwrite")
         return split_date(compared.rows.where(differs).select("date", "src", "dst", "old_weight", "new_weight"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import calendar_date
+from swarmlens.functions.dates import calendar_date, date_set
 from swarmlens.functions.known import known_or_null
 from swarmlens.sources.dated_tables import read_stored, write_by_date
 from swarmlens.sources.periods import Dates
@@ -33,7 +33,7 @@ def load_sightings(raw: DataFrame, out: str) -> DataFrame:
     raw = SIGHTINGS.conform(raw)
     spark, fields = raw.sparkSession, raw.columns
     counted = raw.groupBy(*fields).agg(F.count("*").alias("copies")).withColumn("status", sighting_fault())
-    checked = store(counted, dates=F.collect_set(calendar_date()))
+    checked = store(counted, dates=date_set(calendar_date()))
 
     loaded = read_stored(spark, f"{out}/sightings", raw.schema)
     loaded = loaded.where(Dates(checked.metrics["dates"]).condition())

@@ -1,13 +1,11 @@
 """Models of the demand in each AS: its course over a week, its daily rhythm, and the traffic it causes."""
 
-import datetime
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import HOURS_PER_DAY
+from swarmlens.functions.dates import HOURS_PER_DAY, date_literal, date_set
 from swarmlens.networks.traffic import traffic_edges
 from swarmlens.operators.joins import attach_to_ends
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, Cap, memberships, usable
@@ -30,20 +28,20 @@ def forecast_peers(
     absolute error. ``peers`` is what the crawl then saw.
     """
     start = as_date(start)
-    counts = store(_daily_peers(memberships(crawl, cap, "asnumber")), dates=F.collect_set("date"))
-    crawled = [date for date in counts.metrics["dates"] if date < start]
+    counts = store(_daily_peers(memberships(crawl, cap, "asnumber")), dates=date_set())
+    crawled = [date for date in map(as_date, counts.metrics["dates"]) if date < start]
     latest = max(crawled, default=start)
     exposure = [
         sum((0.5 ** ((latest - date).days / half_life_days) for date in sorted(crawled) if date.weekday() == weekday), 0.0)
         for weekday in range(7)
     ]
 
-    discounted = F.col("peers") * F.pow(0.5, F.datediff(F.lit(latest), "date") / half_life_days)
+    discounted = F.col("peers") * F.pow(0.5, F.datediff(date_literal(latest), "date") / half_life_days)
     by_weekday = [F.sum(F.when(F.weekday("date") == weekday, discounted).otherwise(0)) for weekday in range(7)]
-    ases = counts.rows.where(F.col("date") < start).groupBy("asnumber").agg(
+    ases = counts.rows.where(F.col("date") < date_literal(start)).groupBy("asnumber").agg(
         (F.sum(discounted) / sum(exposure)).alias("level"), F.array(*by_weekday).alias("by_weekday")
     )
-    dates = F.lit([start + datetime.timedelta(days=ahead) for ahead in range(days)])
+    dates = F.array(*(F.date_add(date_literal(start), ahead) for ahead in range(days)))
     level, weekday = F.col("level"), F.weekday("date")
     observed, expected = F.get("by_weekday", weekday), level * F.get(F.lit(exposure), weekday)
     mean = level * (observed + _WEEKDAY_PRIOR) / (expected + _WEEKDAY_PRIOR)

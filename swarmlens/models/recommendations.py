@@ -7,6 +7,7 @@ torrent's score for a peer is its best score in the lists of the peer's own torr
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import date_literal
 from swarmlens.operators.joins import attach
 from swarmlens.operators.projection import project
 from swarmlens.operators.ranking import numbered, top_k
@@ -23,7 +24,7 @@ _POPULARITY_DISCOUNT = 0.05
 
 def history_before(crawl: Crawl, cutoff: DateLike, cap: Cap = DEFAULT_CAP, half_life_days: float = 7) -> DataFrame:
     """``peeruid, infohash, recency`` before ``cutoff``. Recency halves with the time since the peer joined."""
-    day = F.lit(as_date(cutoff))
+    day = date_literal(as_date(cutoff))
     recency = F.pow(0.5, F.datediff(day, F.min("date")) / half_life_days).alias("recency")
     return materialize(memberships(crawl, cap).where(F.col("date") < day).groupBy("peeruid", "infohash").agg(recency))
 

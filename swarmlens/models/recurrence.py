@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import date_literal
 from swarmlens.operators.joins import attach
 from swarmlens.operators.projection import project
 from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships, peer_activity
@@ -109,7 +110,7 @@ def _predict(
     vector = array_to_vector(F.array(*(F.expr(f"double({sql})") for sql in features.values())))
 
     def examples(day: datetime.date) -> DataFrame:
-        aged = days.withColumn("age", F.datediff(F.lit(day), "date")).where(F.col("age").between(1 - WEEK, 2 * WEEK))
+        aged = days.withColumn("age", F.datediff(date_literal(day), "date")).where(F.col("age").between(1 - WEEK, 2 * WEEK))
         seen_last_week = describe(aged).where(f"{_LAST_WEEK} > 0")
         return seen_last_week.select(*keys, (F.col("future") > 0).alias("recurred"), vector.alias("features"))
 

@@ -50,10 +50,14 @@ def as_links(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
 
 
 def as_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
-    """:func:`as_links` as published: ids are text, and ordered as text, so AS 10 comes before AS 9."""
+    """:func:`as_links` as they are published, with ids that are text like those of the other networks here."""
+    return with_text_ids(as_links(crawl, cap))
+
+
+def with_text_ids(links: DataFrame) -> DataFrame:
+    """Turn ``src`` and ``dst`` into text and order them as text, so that AS 10 comes before AS 9."""
     ends = [F.col(end).cast("string") for end in ("src", "dst")]
-    links = as_links(crawl, cap)
-    return links.select("date", F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), "weight")
+    return links.withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)})
 
 
 def country_overlap_histogram(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:

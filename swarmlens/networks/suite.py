@@ -1,32 +1,40 @@
-"""The nightly run: all networks of one finished day from a single pass over its sightings."""
+"""The nightly run: all networks of one finished day, from one pass over its sightings and three over pairs."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.networks import cooccurrence, traffic
-from swarmlens.plans.sightings import DEFAULT_CAP, check_cap, eligible_sightings
+from swarmlens.functions.dates import split_date
+from swarmlens.functions.traffic import exchanged_gib, leecher_adjusted
+from swarmlens.networks.cooccurrence import torrent_network, with_text_ids
+from swarmlens.operators.projection import project
+from swarmlens.plans.catalog import sizes_in_gib
+from swarmlens.plans.sightings import DEFAULT_CAP, admit, check_cap, usable
+from swarmlens.plans.swarms import peers_by_place, with_swarm_peers
+from swarmlens.plans.trackers import tracker_totals
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.edge_files import EdgeTree
 from swarmlens.sources.periods import DateLike, Dates, as_date
 from swarmlens.workspace import store
 
-SUITE = {
-    "torrent_network": cooccurrence.torrent_network,
-    "country_network": cooccurrence.country_network,
-    "as_network": cooccurrence.as_network,
-    "country_network_weighted": cooccurrence.weighted_country_network,
-    "as_traffic": traffic.as_traffic,
-    "as_traffic_leecher_daily": traffic.leecher_traffic,
-}
+SUITE = (
+    "torrent_network",
+    "country_network",
+    "country_network_weighted",
+    "as_network",
+    "as_traffic",
+    "as_traffic_leecher_daily",
+)
 
 
 def write_daily_suite(
     crawl: Crawl, date: DateLike, out: str, *, cap: int = DEFAULT_CAP, replace: bool = False
 ) -> DataFrame:
-    """Write each network of the ``SUITE`` under ``<out>/<network>``, and describe the files.
+    """Write each network of the ``SUITE`` under ``<out>/<network>``, as its own job would, and describe the files.
 
     Arguments, inputs and output folders are all checked before anything is written. The result has one row of
     ``network, nodes, edges, total_weight`` for each network, with zeros for an empty one.
@@ -37,22 +45,67 @@ def write_daily_suite(
     crawl = crawl.during(day)
     spark = crawl.sightings.sparkSession
     trees = {name: EdgeTree(spark, f"{out}/{name}", cap, day) for name in SUITE}
-    if not replace:
-        for tree in trees.values():
-            tree.require_unused()
+    for tree in trees.values():
+        tree.check_writable(replace)
 
     # None of the networks looks at the hour, and without it most sightings are repeats.
-    daily = crawl.sightings.withColumn("hour", F.lit(None).cast("int")).distinct()
-    eligible = store(eligible_sightings(crawl.replacing(sightings=daily), cap))
-    for name, build in SUITE.items():
-        trees[name].write(build(crawl.replacing(sightings=eligible.rows), None), replace=replace)
+    daily = usable(crawl.sightings).withColumn("hour", F.lit(None).cast("int")).distinct()
+    eligible = store(admit(daily, crawl, cap))
+
+    def publish(build: Callable[[Crawl], DataFrame]) -> None:
+        pairs = store(build(crawl.replacing(sightings=split_date(eligible.rows))))
+        for name in filter(SUITE.__contains__, pairs.rows.columns):
+            edges = pairs.rows.withColumn("weight", F.col(name)).dropna(subset=["weight"])
+            trees[name].write(with_text_ids(edges) if name == "as_network" else edges, replace=replace)
+        pairs.discard()
+
+    # The three projections are independent, so each can use the executors that the others leave idle.
+    with ThreadPoolExecutor() as threads:
+        builders = (_torrent_weights, _country_weights, _as_weights)
+        for done in [threads.submit(inheritable_thread_target(spark)(publish), build) for build in builders]:
+            done.result()
     eligible.discard()
 
-    summaries = [
-        describe_graphs(tree.read("string")).select(F.lit(name).alias("network"), "*").drop("min_weight")
-        for name, tree in trees.items()
-    ]
-    return reduce(DataFrame.unionByName, summaries)
+    written = [tree.read("string").withColumn("network", F.lit(name)) for name, tree in trees.items()]
+    sizes = describe_graphs(reduce(DataFrame.union, written), ["network"]).drop("min_weight")
+    return spark.range(1).select(F.explode(F.lit(list(SUITE))).alias("network")).join(sizes, "network", "left").fillna(0)
+
+
+def _torrent_weights(eligible: Crawl) -> DataFrame:
+    return torrent_network(eligible, None).withColumnRenamed("weight", "torrent_network")
+
+
+def _country_weights(eligible: Crawl) -> DataFrame:
+    return project(
+        peers_by_place(eligible, None, "country"),
+        "infohash",
+        "country",
+        by=["date"],
+        carry=["peers"],
+        country_network=F.count("*"),
+        country_network_weighted=F.sum(F.least("src_peers", "dst_peers")),
+    )
+
+
+def _as_weights(eligible: Crawl) -> DataFrame:
+    """A traffic weight is null if none of the pair's torrents is listed, or none is both listed and reported."""
+    swarms = (
+        peers_by_place(eligible, None, "asnumber")
+        .join(sizes_in_gib(eligible.torrents), "infohash", "left")
+        .join(tracker_totals(eligible.reports), ["infohash", "date"], "left")
+    )
+    gib = exchanged_gib(F.col("src_peers"), F.col("dst_peers"))
+    return project(
+        with_swarm_peers(swarms),
+        "infohash",
+        "asnumber",
+        by=["date"],
+        carry=["peers"],
+        constants=["swarm_peers", "size_gib", "leecher_factor"],
+        as_network=F.count("*"),
+        as_traffic=F.sum(gib),
+        as_traffic_leecher_daily=F.sum(leecher_adjusted(gib)),
+    )
 
 
 def describe_graphs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -92,7 +92,7 @@ def lifecycles(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
 
     ``half_life_days`` is null for a swarm that had not fallen that far when the crawl ended.
     """
-    rows = store(memberships(crawl, cap), crawl_end=F.max("date"))
+    rows = store(memberships(crawl, cap), crawl_end=F.max(F.unix_date("date")))
     first_visit = F.min("date").over(Window.partitionBy("peeruid", "infohash"))
     daily = (
         rows.rows.withColumn("is_new", F.col("date") == first_visit)
@@ -109,7 +109,7 @@ def lifecycles(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
         }
     )
     halves_next_day = F.expr("date >= peak_date AND 2 * next_size <= peak_peers")
-    is_observed = F.col("date") < F.lit(rows.metrics["crawl_end"])
+    is_observed = F.unix_date("date") < F.lit(rows.metrics["crawl_end"])
     return days.groupBy("infohash").agg(
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),

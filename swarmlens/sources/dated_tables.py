@@ -1,7 +1,5 @@
 """Parquet tables laid out as ``year=Y/month=M/day=D``."""
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,8 +29,3 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so that joins with it cost nothing."""
     struct = schema if isinstance(schema, StructType) else f"struct<{schema}>"
     return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
-
-
-def dates_in(rows: DataFrame) -> list[datetime.date]:
-    """The values of the ``date`` column, in order. The calendar bounds their number."""
-    return sorted(row.date for row in rows.select("date").dropna().distinct().collect())

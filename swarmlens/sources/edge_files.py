@@ -56,9 +56,12 @@ class EdgeTree:
     def _root(self) -> Location:
         return Location(self.spark, self.out) / f"max_torrents={self.cap}"
 
-    def require_unused(self) -> None:
-        """Raise ``FileExistsError`` if any of the folders is there already."""
-        if taken := self._folders():
+    def check_writable(self, replace: bool) -> None:
+        """Raise ``FileExistsError`` if a write would destroy or hide anything it wasn't asked to ``replace``."""
+        other_grain = "hour=*" if self.hours is None else "part-*"
+        if self._root.glob(f"year=*/month=*/day=*/{other_grain}"):
+            raise FileExistsError(f"{self._root} can't hold both daily and hourly graphs")
+        if not replace and (taken := self._folders()):
             raise FileExistsError(f"{self._root / taken[0]} exists already; ask to replace it")
 
     def write(self, edges: DataFrame, *, replace: bool = False) -> None:
@@ -67,9 +70,7 @@ class EdgeTree:
         With ``replace``, an existing folder is swapped only after the whole new output is computed, and one
         whose period no longer has any edge is left empty.
         """
-        self._require_same_grain()
-        if not replace:
-            self.require_unused()
+        self.check_writable(replace)
         previous = {folder: (self._root / folder).glob("*") for folder in self._folders()}
         # Ranges give each period few files, yet spread a period that holds most edges over many tasks.
         ranges = split_date(edges).repartitionByRange(task_count(self.spark), *self._levels, "src", "dst")
@@ -84,7 +85,7 @@ class EdgeTree:
         """``max_torrents, year, month, day[, hour], src, dst, weight``, the keys taken from folder names."""
         keys = ["max_torrents", *self._levels]
         schema = ", ".join(["value string", *(f"{key} int" for key in keys)])
-        if self._root.exists() and self._root.any_data_file():
+        if self._root.any_data_file():
             lines = self.spark.read.schema(schema).option("basePath", str(self.out)).text(str(self._root))
         else:
             lines = no_rows(self.spark, schema)
@@ -102,12 +103,6 @@ class EdgeTree:
 
         return list(filter(is_covered, self._root.glob("/".join(f"{level}=*" for level in self._levels))))
 
-    def _require_same_grain(self) -> None:
-        """Daily and hourly graphs can't share a tree: the one would hide or replace the other."""
-        other_grain = "hour=*" if self.hours is None else "part-*"
-        if self._root.glob(f"year=*/month=*/day=*/{other_grain}"):
-            raise FileExistsError(f"{self._root} can't hold both daily and hourly graphs")
-
 
 def _with_paths(text: DataFrame) -> DataFrame:
     return text.selectExpr("_metadata.file_path AS path", "value AS line")
@@ -123,10 +118,8 @@ def _edge_line(edges: DataFrame) -> Column:
 
 
 def _typed_edges(lines: DataFrame, ids: str, weights: str, *keys: str) -> DataFrame:
-    def field(position: int, kind: str) -> Column:
-        text = F.col("fields")[position]
+    def field(number: int, kind: str) -> Column:
+        text = F.substring_index(F.substring_index("value", SEPARATOR, number), SEPARATOR, -1)
         return unescape(text) if kind == "string" else text.cast(kind)
 
-    return lines.select(*keys, leading_fields(F.col("value"), 3).alias("fields")).select(
-        *keys, field(0, ids).alias("src"), field(1, ids).alias("dst"), field(2, weights).alias("weight")
-    )
+    return lines.select(*keys, field(1, ids).alias("src"), field(2, ids).alias("dst"), field(3, weights).alias("weight"))

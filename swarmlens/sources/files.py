@@ -30,6 +30,9 @@ class Location:
     def is_folder(self) -> bool:
         return self._system.isDirectory(self._path)
 
+    def modified_at(self) -> int:
+        return self._system.getFileStatus(self._path).getModificationTime()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -41,13 +44,13 @@ class Location:
         return sorted("/".join(parts) for parts in matches if not parts[-1].startswith(_HIDDEN))
 
     def any_data_file(self) -> str | None:
-        """One file that Spark would read below this folder, found without listing the whole tree."""
-        root = self._system.makeQualified(self._path).toString()
-        files = self._system.listFiles(self._path, True)
-        while files.hasNext():
-            path = files.next().getPath().toString()
-            if not any(part.startswith(_HIDDEN) for part in path.removeprefix(root).split("/")):
-                return path
+        """This file, or one that Spark would read below this folder, found without listing the whole tree."""
+        if not self.is_folder():
+            return self._text if self.exists() else None
+        for status in self._system.listStatus(self._path):
+            name = status.getPath().getName()
+            if not name.startswith(_HIDDEN) and (found := (self / name).any_data_file()):
+                return found
         return None
 
     def read_text(self) -> str:

@@ -9,7 +9,7 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DateLike = datetime.date | str
+from swarmlens.functions.dates import DateLike
 
 
 def as_date(value: DateLike) -> datetime.date:

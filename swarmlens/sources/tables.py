@@ -1,6 +1,7 @@
 """The input tables: their schemas, and readers that hold the data to them."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -58,10 +59,10 @@ class Table:
         then quietly build empty networks.
         """
         location = Location(spark, path)
-        if not location.is_folder():
-            self.check(spark.read.parquet(str(location)).schema)
-        elif sample := location.any_data_file():
-            self.check(spark.read.option("basePath", str(location)).parquet(sample).schema)
+        if not location.exists():
+            raise FileNotFoundError(f"table {self.name}: {location} doesn't exist")
+        if sample := location.any_data_file():
+            self.check(_stored_schema(spark, str(location), sample, Location(spark, sample).modified_at()))
         return spark.read.schema(self.schema).parquet(str(location)).select(*self.types)
 
     def read_from(self, spark: SparkSession, folder: str) -> DataFrame:
@@ -76,6 +77,13 @@ class Table:
         return reader.parquet(str(path))
 
 
+@lru_cache(maxsize=64)
+def _stored_schema(spark: SparkSession, table: str, file: str, modified_at: int) -> StructType:
+    """One file's schema with its partition columns. Reading it takes a job, so it's kept until the file changes."""
+    options = {"basePath": table} if Location(spark, table).is_folder() else {}
+    return spark.read.options(**options).parquet(file).schema
+
+
 SIGHTINGS = Table(
     "torrentsperip",
     "infohash string, peeruid string, asnumber int, country string, year int, month int, day int, hour int",

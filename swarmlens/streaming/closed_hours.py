@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import HOURS_PER_DAY, hour_index, split_date
+from swarmlens.functions.dates import HOURS_PER_DAY, date_set, hour_index, split_date
 from swarmlens.networks.traffic import leecher_traffic
 from swarmlens.plans.sightings import DEFAULT_CAP, usable
 from swarmlens.sources.crawl import Crawl
-from swarmlens.sources.dated_tables import dates_in
 from swarmlens.sources.periods import Dates
 from swarmlens.streaming.job import StreamJob
 from swarmlens.workspace import Stored
@@ -73,6 +72,7 @@ class ClosedHourGraphs(StreamJob):
         clock = batch.rows.select(F.percentile_approx(index, self._clock_quantile)).first()[0]
         closing = max(closed, clock - self._grace_hours - 1)
         ripe = self._in_time.read(where=index.between(closed + 1, closing))
-        crawl = self._open_crawl().during(Dates(dates_in(ripe))).replacing(sightings=split_date(ripe))
+        dates = Dates(ripe.select(date_set()).first()[0])
+        crawl = self._open_crawl().during(dates).replacing(sightings=split_date(ripe))
         graphs = leecher_traffic(crawl, self._cap, range(HOURS_PER_DAY))
         self._graphs.commit(version, graphs, {"closed_through": closing})

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swarmlens.functions.dates import date_set, is_on
 from swarmlens.sources.versioned import VersionedTable
 from swarmlens.workspace import Stored, store
 
@@ -46,7 +47,7 @@ class StreamJob(ABC):
         return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
-        dates = {"dates": F.collect_set("date")} if "date" in rows.columns else {}
+        dates = {"dates": date_set()} if "date" in rows.columns else {}
         # Storing the batch runs its stateful part exactly once. It is read back in the main session because
         # the stream's own has adaptive execution, and with it the splitting of hot keys, turned off.
         batch = store(rows, count=F.count("*"), **dates).in_session(self._spark)
@@ -74,7 +75,7 @@ class StreamJob(ABC):
 
 def on_dates_of(batch: Stored) -> Column:
     """A filter that lets Parquet statistics skip the stored dates that a batch doesn't touch."""
-    return F.col("date").isin(batch.metrics["dates"])
+    return is_on(batch.metrics["dates"])
 
 
 def added_to(table: VersionedTable, increments: DataFrame, batch: Stored, version: int) -> DataFrame:
