@@ -24,7 +24,6 @@ from swarmlens.networks.suite import write_daily_suite
 from swarmlens.plans.sightings import DEFAULT_CAP
 from swarmlens.sources.crawl import ROLES, Crawl
 from swarmlens.sources.edge_files import read_lines, stream_lines, write_edge_list
-from swarmlens.sources.files import save_mode
 from swarmlens.sources.periods import Dates, as_date
 from swarmlens.sources.tables import REPORTS, SIGHTINGS
 from swarmlens.streaming.closed_hours import ClosedHourGraphs
@@ -124,7 +123,7 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _activity(spark: SparkSession, args: argparse.Namespace) -> None:
     """Derive the daily activity table from the sightings."""
-    write_activity(_crawl(spark, args), args.out, replace=args.replace)
+    write_activity(_crawl(spark, args), args.out)
 
 
 def _load_sightings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,16 +134,16 @@ def _load_sightings(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load edge files and store their vertices and edges as Parquet."""
     graph = load_graph(spark, args.path, strict=not args.lenient, ids=args.ids)
-    graph.edges.write.mode(save_mode(args.replace)).parquet(f"{args.out}/edges")
-    graph.vertices.write.mode(save_mode(args.replace)).parquet(f"{args.out}/vertices")
+    graph.edges.write.parquet(f"{args.out}/edges")
+    graph.vertices.write.parquet(f"{args.out}/vertices")
     if args.lenient:
-        quarantine(graph.rejected, f"{args.out}/quarantine", replace=args.replace)
+        quarantine(graph.rejected, f"{args.out}/quarantine")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge edge lists into one undirected edge list."""
     graphs = [load_graph(spark, path, strict=not args.lenient, ids=args.ids) for path in args.paths]
-    write_edge_list(merge_edges(*(graph.edges for graph in graphs)), args.out, replace=args.replace)
+    write_edge_list(merge_edges(*(graph.edges for graph in graphs)), args.out)
 
 
 def _import_archive(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -154,7 +153,7 @@ def _import_archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _dump_network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the torrent network of a dump of torrent and peer ids."""
-    write_membership_network(spark, args.path, args.out, cap=args.cap, replace=args.replace)
+    write_membership_network(spark, args.path, args.out, cap=args.cap)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -184,7 +183,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, graph algorithm, estimate or model with its standard settings."""
     result = standard_queries()[args.name](spark, args.tables)
     if args.out:
-        result.write.mode(save_mode(args.replace)).parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show()
 
@@ -206,12 +205,12 @@ def _parser() -> argparse.ArgumentParser:
         ],
         "cap": [("--cap", {"type": int, "default": DEFAULT_CAP, "help": "most torrents a peer may share a day"})],
         "out": [("--out", {"required": True, "metavar": "FOLDER", "help": "output folder"})],
-        "replace": [("--replace", {"action": "store_true", "help": "replace existing output"})],
+        "replace": [("--replace", {"action": "store_true", "help": "replace existing folders of the period"})],
     }
     parser = argparse.ArgumentParser(prog="swarmlens", description="Network analytics for file-sharing crawls.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, arguments: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, arguments: str = "") -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         for group in arguments.split():
@@ -228,17 +227,17 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--max-days", type=int, help="stop after this many days")
     command("refresh", _refresh, "crawl cap out")
     command("history", _history, "dates crawl cap out")
-    command("activity", _activity, "crawl out replace")
+    command("activity", _activity, "crawl out")
     command("load-sightings", _load_sightings, "path out")
-    command("load-graph", _load_graph, "path lines out replace")
-    command("merge", _merge, "lines out replace").add_argument("paths", nargs="+", help="edge files or folders")
+    command("load-graph", _load_graph, "path lines out")
+    command("merge", _merge, "lines out").add_argument("paths", nargs="+", help="edge files or folders")
     command("import-archive", _import_archive, "path out")
-    command("dump-network", _dump_network, "path cap out replace")
+    command("dump-network", _dump_network, "path cap out")
     stream = command("stream", _stream, "crawl cap out")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("path", help="folder in which sightings, or edge files, arrive")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "5 minutes"')
-    query = command("query", _query, "replace")
+    query = command("query", _query)
     query.add_argument("name", choices=sorted(standard_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--tables", required=True, metavar="FOLDER", help="folder with the input tables")
     query.add_argument("--out", metavar="FOLDER", help="write the result as Parquet instead of showing it")

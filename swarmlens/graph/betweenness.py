@@ -13,6 +13,8 @@ from swarmlens.workspace import Stored, store
 
 # How many standard errors must fit into each tolerance.
 _SAFETY = 3.0
+# Chained steps drag finished levels along, which pays only while a step is dominated by its fixed cost.
+_SMALL_FRONTIER = 10_000
 
 
 def approximate_betweenness(
@@ -115,11 +117,14 @@ def _search(graph: Graph, sources: DataFrame) -> list[tuple[Stored, range]]:
 
     state = sources.selectExpr("id AS source", "id", "0 AS depth", "1D AS paths", "true AS is_frontier")
     bands: list[tuple[Stored, range]] = []
-    while not bands or bands[-1][0].metrics["frontier"]:
-        levels = range(STEPS_PER_CUT * len(bands), STEPS_PER_CUT * (len(bands) + 1))
+    levels = range(2)
+    while levels:
         band = store(chain(state, expand, len(levels)), frontier=F.count_if("is_frontier"))
         bands.append((band, levels))
         state = band.rows.where(F.col("depth") >= levels[-1])
+        frontier = band.metrics["frontier"]
+        steps = 0 if frontier == 0 else STEPS_PER_CUT if frontier < _SMALL_FRONTIER else 1
+        levels = range(levels.stop, levels.stop + steps)
     return bands
 
 

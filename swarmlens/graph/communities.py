@@ -1,14 +1,13 @@
 """Communities: groups of vertices with more weight among them than to the rest."""
 
 from collections.abc import Sequence
-from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.graph.messaging import Graph, chain, gather, repeat
+from swarmlens.graph.messaging import Graph, gather, repeat
 from swarmlens.graph.numbering import Numbering
 from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import both_directions
@@ -45,16 +44,16 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
     """
     numbering = Numbering(edges, by)
     links = _first_level(numbering, by)
-    assignment = None
+    members = numbering.nodes.withColumnRenamed("id", "community")
     for level in count():
-        communities, promised = _settle_level(links, first_turn=level * _MAX_SWEEPS, seed=seed)
-        assignment = communities if assignment is None else materialize(_relabel(assignment, communities, "community"))
+        communities, promised = _settle_level(links, level, seed)
+        members = _relabel(members, communities, "community")
         if promised < tolerance:
             break
         merged = _relabel(_relabel(links, communities, "id"), communities, "neighbour")
         links = _with_strength(gather(merged, "id", "neighbour", "total", weight="sum(weight)"))
 
-    members = numbering.decode(assignment)
+    members = materialize(members)
     names = gather(members, "community", name="min(node)", members="count(*)")
     return attach(members, names, ["community"]).selectExpr(*by, "node", "name AS community", "members")
 
@@ -76,49 +75,42 @@ def _with_strength(links: DataFrame) -> DataFrame:
     return materialize(attach(links, gather(links, "id", strength="sum(weight)"), ["id"]))
 
 
-def _settle_level(links: DataFrame, first_turn: int, seed: int) -> tuple[DataFrame, float]:
+def _settle_level(links: DataFrame, level: int, seed: int) -> tuple[DataFrame, float]:
     """``id, community`` for one level, and the modularity that the moves of its first sweep promised."""
-    state = links.where("id = neighbour").selectExpr(
-        "id", "id AS community", "strength", f"{first_turn} AS turn", "double(NULL) AS first_gain"
-    )
-    stored = None
-    # A sweep reads the state twice, so longer chains would double the plan with every step.
-    for _ in range(0, _MAX_SWEEPS, 2):
-        swept = chain(state, partial(_sweep, links, seed), 2)
-        stored = store(swept, replaces=stored, gain=F.sum("gain"), first_gain=F.sum("first_gain"))
-        state = stored.rows
-        if (stored.metrics["gain"] or 0) < _LEVEL_TOLERANCE:
-            break
-    return state.select("id", "community"), stored.metrics["first_gain"] or 0
-
-
-def _sweep(links: DataFrame, seed: int, state: DataFrame) -> DataFrame:
-    """Let each vertex weigh the communities around it, and move most of those that find a better one."""
-    volumes = gather(state, "community", volume="sum(strength)")
-    neighbours = attach(state, volumes, ["community"]).selectExpr(
-        "id AS neighbour", "community", "volume", "turn", "first_gain"
-    )
+    state = store(links.where("id = neighbour").selectExpr("id", "id AS community", "strength"))
+    gains: list[float] = []
+    while len(gains) < _MAX_SWEEPS and (not gains or gains[-1] >= _LEVEL_TOLERANCE):
+        may_move = uniform("id", F.lit(f"{level}/{len(gains)}"), seed=seed) < _MOVE_CHANCE
+        community = F.when(may_move, F.col("best")).otherwise(F.col("home"))
+        moved = _best_moves(links, state.rows).select("id", community.alias("community"), "strength", "gain")
+        state = store(moved, replaces=state, gain=F.sum("gain"))
+        gains.append(state.metrics["gain"] or 0.0)
+    return state.rows.select("id", "community"), gains[0]
+
+
+def _best_moves(links: DataFrame, state: DataFrame) -> DataFrame:
+    """Each vertex's ``home`` and ``best`` community, and the modularity it would ``gain`` by moving alone."""
     options = gather(
-        attach(links, neighbours, ["neighbour"]),
+        attach(links, state.selectExpr("id AS neighbour", "community"), ["neighbour"]),
         "id",
         "community",
         ties="sum(if(id = neighbour, 0, weight))",
         is_home="bool_or(id = neighbour)",
-        first_gain="max(if(id = neighbour, first_gain, NULL))",
-        **{name: f"max({name})" for name in ("volume", "strength", "total", "turn")},
+        strength="max(strength)",
+        total="max(total)",
+    )
+    scored = attach(options, gather(state, "community", volume="sum(strength)"), ["community"]).selectExpr(
+        "*", "ties - strength * (volume - if(is_home, strength, 0)) / total AS surplus"
     )
-    expected_ties = "strength * (volume - if(is_home, strength, 0)) / total"
-    choices = gather(
-        options.selectExpr("*", f"2 * (ties - {expected_ties}) / total AS value"),
+    # A tiny bonus settles equal options the same way in every run: home first, then by hash.
+    tie_break = "1e-9 * strength * if(is_home, 1, hash(community) / 4e9)"
+    return gather(
+        scored,
         "id",
-        best="max(struct(value, is_home, community)).community",
+        best=f"max_by(community, surplus + {tie_break})",
         home="max(if(is_home, community, NULL))",
-        gain="max(value) - max(if(is_home, value, NULL))",
-        **{name: f"max({name})" for name in ("strength", "turn", "first_gain")},
-    )
-    community = F.when(uniform("id", "turn", seed=seed) < _MOVE_CHANCE, F.col("best")).otherwise(F.col("home"))
-    return choices.withColumn("community", community).selectExpr(
-        "id", "community", "strength", "turn + 1 AS turn", "coalesce(first_gain, gain) AS first_gain", "gain"
+        gain="2 * (max(surplus) - max(if(is_home, surplus, NULL))) / max(total)",
+        strength="max(strength)",
     )
 
 

@@ -5,12 +5,12 @@ number of vertices, so the number of passes is logarithmic even in a graph that
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.graph.messaging import gather, until_settled
+from swarmlens.graph.messaging import STEPS_PER_CUT, chain, gather
 from swarmlens.operators.joins import attach, attach_to_ends
 from swarmlens.operators.pairs import both_directions
 from swarmlens.workspace import materialize, store
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         contracted = _contract(remaining.rows, merges[-1], by).distinct()
         remaining = store(contracted, replaces=remaining, count=F.count("*"))
 
-    roots = materialize(reduce(lambda later, earlier: _follow(earlier, later, by), reversed(merges)))
+    roots = materialize(reduce(lambda later, earlier: _advance(later, by, earlier), reversed(merges)))
     sizes = gather(roots, *by, "root", component_size="count(*)")
     return attach(roots, sizes, [*by, "root"]).selectExpr(*by, "id", "root AS component", "component_size")
 
@@ -49,18 +49,22 @@ def maximum_spanning_forest(edges: DataFrame) -> DataFrame:
 def _roots(picks: DataFrame, by: Sequence[str]) -> DataFrame:
     """``<by>, id, root`` for ``<by>, id, pick``.
 
-    Each tree of picks ends in two vertices that pick each other; the smaller is its root. Pointers reach it by
-    jumping to their target's target, which halves the way that is left each time.
+    Each tree of picks ends in two vertices that pick each other; the smaller is its root. In a pass, each vertex
+    follows several pointers and keeps the last one, so the way that is left shrinks geometrically.
     """
+    picks = picks.select(*by, "id", "pick")
+    answered = attach(picks, picks.toDF(*by, "pick", "answer"), [*by, "pick"])
+    pointers = store(answered.selectExpr(*by, "id", "if(answer = id, least(id, pick), pick) AS root"))
+    while pointers.metrics.get("changes", True):
+        advance = partial(_advance, pointers.rows, by)
+        pointers = store(chain(pointers.rows, advance, STEPS_PER_CUT), pointers, changes=F.count_if("changed"))
+    return pointers.rows.drop("changed")
 
-    def jump(state: DataFrame) -> DataFrame:
-        targets = state.selectExpr(*by, "id AS root", "root AS beyond")
-        further = "if(beyond = id, least(id, root), beyond)"
-        moved = attach(state, targets, [*by, "root"])
-        return moved.selectExpr(*by, "id", f"{further} AS root", f"{further} <> root AS changed")
 
-    # A jump reads the state twice, so longer chains would double the plan with every step.
-    return until_settled(materialize(picks.selectExpr(*by, "id", "pick AS root")), jump, steps_per_cut=2)
+def _advance(pointers: DataFrame, by: Sequence[str], state: DataFrame) -> DataFrame:
+    """Replace each ``root`` of ``state`` by the root that ``pointers`` has for it, if any."""
+    onward = attach(state, pointers.selectExpr(*by, "id AS root", "root AS beyond"), [*by, "root"], "left")
+    return onward.selectExpr(*by, "id", "coalesce(beyond, root) AS root", "beyond <> root AS changed")
 
 
 def _contract(edges: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,9 +72,3 @@ def _contract(edges: DataFrame, roots: DataFrame, by: Sequence[str]) -> DataFram
     ends = ["src_root", "dst_root"]
     moved = attach_to_ends(edges, roots, "id", by).where("src_root <> dst_root")
     return moved.withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)}).drop(*ends)
-
-
-def _follow(earlier: DataFrame, later: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Update the roots of one pass with those of the passes after it."""
-    merged = attach(earlier, later.selectExpr(*by, "id AS root", "root AS final"), [*by, "root"], "left")
-    return merged.selectExpr(*by, "id", "coalesce(final, root) AS root")

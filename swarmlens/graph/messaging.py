@@ -80,10 +80,10 @@ def repeat(state: DataFrame, step: Step, times: int, at_cut: Step = lambda state
     return state
 
 
-def until_settled(state: DataFrame, step: Step, steps_per_cut: int = STEPS_PER_CUT) -> DataFrame:
+def until_settled(state: DataFrame, step: Step) -> DataFrame:
     """Apply ``step`` until its ``changed`` column is false in every row, however long that takes."""
     stored = None
     while stored is None or stored.metrics["changes"]:
-        stored = store(chain(state, step, steps_per_cut), replaces=stored, changes=F.count_if("changed"))
+        stored = store(chain(state, step, STEPS_PER_CUT), replaces=stored, changes=F.count_if("changed"))
         state = stored.rows
     return state.drop("changed")

@@ -38,6 +38,11 @@ def graph_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.core_numbers(_traffic_graph(spark, data_dir))
 
 
+def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The connected components of the traffic graph: its mainland and its islands."""
+    return connectivity.connected_components(traffic_graph(EDGE_LINES.read_from(spark, data_dir)))
+
+
 def graph_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The significant edges of the traffic graph, which are also written as an edge list."""
     edges = materialize(reduction.backbone(_traffic_graph(spark, data_dir)))

@@ -10,28 +10,27 @@ from swarmlens.plans.sightings import DEFAULT_CAP, peer_activity, usable
 from swarmlens.plans.swarms import peers_by_place, tracked
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.dated_tables import read_stored, write_by_date
-from swarmlens.sources.files import save_mode
 from swarmlens.workspace import materialize
 
 SWARM_FACTS = ("swarm_peers", "size_gib", "seeders", "leechers")
 
 
-def write_activity(crawl: Crawl, out: str, *, replace: bool = False) -> DataFrame:
+def write_activity(crawl: Crawl, out: str) -> DataFrame:
     """Write an activity table counted from the sightings, for crawls that lack the feed.
 
     Use it with ``Crawl.from_folder(spark, folder, activity=out)``.
     """
-    return _write(peer_activity(crawl), out, replace)
+    return _write(peer_activity(crawl), out)
 
 
-def write_swarm_records(crawl: Crawl, out: str, *, cap: int = DEFAULT_CAP, replace: bool = False) -> DataFrame:
+def write_swarm_records(crawl: Crawl, out: str, *, cap: int = DEFAULT_CAP) -> DataFrame:
     """Write one record per daily swarm: its size, its tracker sums and the ordered list of its ``ases``.
 
     The list has one entry per AS, not per peer, so it stays small for the largest swarm.
     """
     swarms = tracked(peers_by_place(crawl, cap, "asnumber"), crawl)
     ases = F.sort_array(F.collect_list(F.struct("asnumber", "peers"))).alias("ases")
-    return _write(swarms.groupBy("date", "infohash", *SWARM_FACTS).agg(ases), out, replace)
+    return _write(swarms.groupBy("date", "infohash", *SWARM_FACTS).agg(ases), out)
 
 
 def swarm_members(records: DataFrame) -> DataFrame:
@@ -61,18 +60,18 @@ def home_countries(crawl: Crawl) -> DataFrame:
     )
 
 
-def write_located_sightings(crawl: Crawl, out: str, *, replace: bool = False) -> DataFrame:
+def write_located_sightings(crawl: Crawl, out: str) -> DataFrame:
     """Write the sightings in known ASes with unknown countries filled in, and return the mapping used."""
     homes = materialize(home_countries(crawl))
     sightings = usable(crawl.sightings, "asnumber")
     located = attach(sightings, homes.select("asnumber", "home_country"), ["asnumber"]).withColumn(
         "country", F.coalesce(known_or_null("country"), "home_country", "country")
     )
-    _write(located.select(*sightings.columns), out, replace)
+    _write(located.select(*sightings.columns), out)
     return homes
 
 
-def _write(rows: DataFrame, out: str, replace: bool) -> DataFrame:
+def _write(rows: DataFrame, out: str) -> DataFrame:
     table = split_date(rows)
-    write_by_date(table, out, save_mode(replace))
+    write_by_date(table, out)
     return read_stored(rows.sparkSession, out, table.schema)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from swarmlens.functions.text import leading_fields, parse_id, parse_weight, unescape
 from swarmlens.sources.edge_files import read_lines
-from swarmlens.sources.files import save_mode
 
 _ID_PARSERS = {"bigint": parse_id, "string": unescape}
 
@@ -52,10 +51,10 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("src", "dst", "weight")
 
 
-def quarantine(rejected: DataFrame, out: str, *, replace: bool = False) -> DataFrame:
+def quarantine(rejected: DataFrame, out: str) -> DataFrame:
     """Write each distinct rejected row with its number of ``copies``, and return the stored table."""
     counted = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
-    counted.write.mode(save_mode(replace)).parquet(str(out))
+    counted.write.parquet(str(out))
     return rejected.sparkSession.read.schema(counted.schema).parquet(str(out))
 
 

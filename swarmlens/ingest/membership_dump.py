@@ -34,11 +34,11 @@ def membership_network(memberships: DataFrame, cap: int = DEFAULT_CAP) -> DataFr
 
 
 def write_membership_network(
-    spark: SparkSession, source: str | DataFrame, out: str, *, cap: int = DEFAULT_CAP, replace: bool = False
+    spark: SparkSession, source: str | DataFrame, out: str, *, cap: int = DEFAULT_CAP
 ) -> DataFrame:
     """Write ``<out>/edges`` and ``<out>/quarantine`` for a dump's path or lines, and return the edges."""
     parsed = parse_membership_lines(source if isinstance(source, DataFrame) else read_lines(spark, source))
-    write_edge_list(membership_network(parsed.where("reason IS NULL"), cap), f"{out}/edges", replace=replace)
+    write_edge_list(membership_network(parsed.where("reason IS NULL"), cap), f"{out}/edges")
     rejected = parsed.where("reason IS NOT NULL").drop("infohash", "peeruid")
-    quarantine(rejected, f"{out}/quarantine", replace=replace)
+    quarantine(rejected, f"{out}/quarantine")
     return read_edge_list(spark, f"{out}/edges", "string", "bigint")

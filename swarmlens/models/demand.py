@@ -31,10 +31,9 @@ def forecast_peers(
     counts = store(_daily_peers(memberships(crawl, cap, "asnumber")), dates=date_set())
     crawled = [date for date in map(as_date, counts.metrics["dates"]) if date < start]
     latest = max(crawled, default=start)
-    exposure = [
-        sum((0.5 ** ((latest - date).days / half_life_days) for date in sorted(crawled) if date.weekday() == weekday), 0.0)
-        for weekday in range(7)
-    ]
+    exposure = [0.0] * 7
+    for date in crawled:
+        exposure[date.weekday()] += 0.5 ** ((latest - date).days / half_life_days)
 
     discounted = F.col("peers") * F.pow(0.5, F.datediff(date_literal(latest), "date") / half_life_days)
     by_weekday = [F.sum(F.when(F.weekday("date") == weekday, discounted).otherwise(0)) for weekday in range(7)]
@@ -71,7 +70,8 @@ def usage_clusters(crawl: Crawl, clusters: int = 4, min_peer_hours: int = 50, at
     )
     points = profiles.rows.withColumn("features", array_to_vector("profile"))
     if profiles.metrics["count"]:
-        fits = [KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points) for seed in range(attempts)]
+        kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster")
+        fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))

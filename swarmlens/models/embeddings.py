@@ -34,7 +34,8 @@ def spectral_embedding(edges: DataFrame, dimensions: int = 16, steps: int = 8, s
 
     draws = {x: uniform("node", seed=seed * dimensions + axis) - 0.5 for axis, x in enumerate(axes)}
     start = graph.vertices.join(numbering.nodes, "id").withColumns(draws)
-    vectors = repeat(start.selectExpr("id", f"1 / sqrt(strength + {padding}D) AS scale", *axes), blend, steps, decorrelate)
+    start = start.selectExpr("id", f"1 / sqrt(strength + {padding}D) AS scale", *axes)
+    vectors = repeat(start, blend, steps, at_cut=decorrelate)
     unit_vectors = vectors.selectExpr("*", f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm").selectExpr(
         "id", f"array({', '.join(f'{x} / norm' for x in axes)}) AS embedding"
     )

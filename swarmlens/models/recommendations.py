@@ -14,7 +14,7 @@ from swarmlens.operators.ranking import numbered, top_k
 from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.periods import DateLike, as_date
-from swarmlens.workspace import materialize, store
+from swarmlens.workspace import materialize, store, task_count
 
 # A torrent's companions are blended with general popularity, as if that had been seen this many times.
 _PRIOR_WEIGHT = 20
@@ -58,7 +58,9 @@ def recommend(history: DataFrame, model_path: str, count: int = 10) -> DataFrame
     spark = history.sparkSession
     depths = history.groupBy("peeruid").agg((F.count("*") + count).alias("depth"))
     position = F.explode(F.sequence(F.lit(1), "depth")).alias("position")
-    lookups = attach(history, depths, ["peeruid"]).select("peeruid", F.col("infohash").alias("taken"), position)
+    # The rows are dealt out before they multiply, so that no task gets all lookups of a busy peer.
+    lists = attach(history, depths, ["peeruid"]).repartition(task_count(spark), "peeruid", "infohash")
+    lookups = lists.select("peeruid", F.col("infohash").alias("taken"), position)
     companions = attach(lookups, spark.read.parquet(f"{model_path}/companions"), ["taken", "position"])
     popular = attach(depths.select("peeruid", position), spark.read.parquet(f"{model_path}/popular"), ["position"])
     offers = companions.drop("taken").unionByName(popular).selectExpr("peeruid", "infohash", "score", "false AS owned")

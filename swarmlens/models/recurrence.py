@@ -110,8 +110,8 @@ def _predict(
     vector = array_to_vector(F.array(*(F.expr(f"double({sql})") for sql in features.values())))
 
     def examples(day: datetime.date) -> DataFrame:
-        aged = days.withColumn("age", F.datediff(date_literal(day), "date")).where(F.col("age").between(1 - WEEK, 2 * WEEK))
-        seen_last_week = describe(aged).where(f"{_LAST_WEEK} > 0")
+        aged = days.withColumn("age", F.datediff(date_literal(day), "date"))
+        seen_last_week = describe(aged.where(F.col("age").between(1 - WEEK, 2 * WEEK))).where(f"{_LAST_WEEK} > 0")
         return seen_last_week.select(*keys, (F.col("future") > 0).alias("recurred"), vector.alias("features"))
 
     known = examples(as_date(cutoff) - datetime.timedelta(WEEK)).selectExpr("double(recurred) AS label", "features")

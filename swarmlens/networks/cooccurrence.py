@@ -6,13 +6,14 @@ Each function builds one lazy plan for all dates of the crawl; narrow it with ``
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import date_set, is_on
 from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import pairs_within
 from swarmlens.operators.projection import project
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, Cap, memberships
 from swarmlens.plans.swarms import peers_by_place
 from swarmlens.sources.crawl import Crawl
-from swarmlens.workspace import materialize
+from swarmlens.workspace import materialize, store
 
 
 def torrent_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
@@ -60,6 +61,16 @@ def with_text_ids(links: DataFrame) -> DataFrame:
     return links.withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)})
 
 
+def roaming_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
+    """``src, dst, peer_days, peers``: ASes in both of which one peer was seen on one day.
+
+    The AS networks count such a peer in both, so these links may rest on a single peer that moved.
+    """
+    places = memberships(crawl, cap, "asnumber").drop("infohash").distinct()
+    pairs = pairs_within(places, PEER_DAY, "asnumber")
+    return pairs.groupBy("src", "dst").agg(F.count("*").alias("peer_days"), F.count_distinct("peeruid").alias("peers"))
+
+
 def country_overlap_histogram(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     """``date, src, dst, min_peers, weight``: on how many torrents two countries overlap by that many peers."""
     overlaps = _country_overlaps(crawl, cap)
@@ -103,18 +114,18 @@ def rolling_country_network(crawl: Crawl, cap: Cap = DEFAULT_CAP, days: int = 7)
     ``torrents`` counts those with peers in both countries during the window, and ``overlap`` sums the smaller
     number of distinct peers.
     """
-    rows = memberships(crawl, cap, "country")
+    located = store(memberships(crawl, cap, "country"), dates=date_set())
     # A membership stands for its peer only until the peer's next one, so each window counts a peer once
     # without a distinct over the multiplied rows.
     next_date = F.lead("date").over(Window.partitionBy("peeruid", "infohash", "country").orderBy("date"))
     swarms = (
-        rows.withColumn("until", F.least(F.date_add("date", days - 1), F.date_sub(next_date, 1)))
-        .select(F.explode(F.sequence(F.unix_date("date"), F.unix_date("until"))), "infohash", "country")
-        .groupBy(F.date_from_unix_date("col").alias("date"), "infohash", "country")
+        located.rows.withColumn("until", F.least(F.date_add("date", days - 1), F.date_sub(next_date, 1)))
+        .select(F.explode(F.sequence(F.unix_date("date"), F.unix_date("until"))).alias("end"), "infohash", "country")
+        .groupBy(F.date_from_unix_date("end").alias("date"), "infohash", "country")
         .agg(F.count("*").alias("peers"))
     )
     return project(
-        attach(swarms, rows.select("date").distinct(), ["date"], "left_semi"),
+        swarms.where(is_on(located.metrics["dates"])),
         "infohash",
         "country",
         by=["date"],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swarmlens.functions.dates import DAY_FIELDS, split_date
 from swarmlens.networks import cooccurrence, jobs, suite, traffic
 from swarmlens.operators.projection import weighted_projection
-from swarmlens.plans.sightings import DEFAULT_CAP
+from swarmlens.plans.sightings import DEFAULT_CAP, memberships
 from swarmlens.plans.swarms import peers_by_place, sized, with_swarm_peers
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.edge_files import EdgeTree
@@ -99,6 +99,24 @@ def rolling_week_country_network(spark: SparkSession, data_dir: str) -> DataFram
     return split_date(cooccurrence.rolling_country_network(Crawl.from_folder(spark, data_dir)))
 
 
+def as_roaming_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ASes between which peers move within a day."""
+    return cooccurrence.roaming_network(Crawl.from_folder(spark, data_dir))
+
+
+def swarm_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each daily swarm's peers within the cap, once each: what the torrent network is projected from."""
+    members = memberships(Crawl.from_folder(spark, data_dir), DEFAULT_CAP)
+    return split_date(members.select("date", "infohash", "peeruid"))
+
+
+def swarm_as_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each AS's peers in each daily swarm of a listed torrent: what the traffic estimate is projected from."""
+    crawl = Crawl.from_folder(spark, data_dir)
+    swarms = sized(peers_by_place(crawl, DEFAULT_CAP, "asnumber"), crawl)
+    return split_date(swarms.select("date", "infohash", "asnumber", "peers", "swarm_peers", "size_gib"))
+
+
 def swarm_country_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's peers and share in each daily swarm: what the country networks are projected from."""
     swarms = with_swarm_peers(peers_by_place(Crawl.from_folder(spark, data_dir), DEFAULT_CAP, "country"))

@@ -68,7 +68,8 @@ def write_daily_suite(
 
     written = [tree.read("string").withColumn("network", F.lit(name)) for name, tree in trees.items()]
     sizes = describe_graphs(reduce(DataFrame.union, written), ["network"]).drop("min_weight")
-    return spark.range(1).select(F.explode(F.lit(list(SUITE))).alias("network")).join(sizes, "network", "left").fillna(0)
+    networks = spark.range(1).select(F.explode(F.lit(list(SUITE))).alias("network"))
+    return networks.join(sizes, "network", "left").fillna(0)
 
 
 def _torrent_weights(eligible: Crawl) -> DataFrame:

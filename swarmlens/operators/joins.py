@@ -5,6 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most stored bytes per shuffle partition for which a hash table is safe; in memory they take many times more.
+_HASHABLE_BYTES = 4 * 2**20
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, and that compresses too well for Spark's broadcast threshold.
+
+    It is hashed within each shuffle partition if its size allows that, and otherwise merged, which can spill.
+    """
+    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    partitions = int(side.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return side.hint("shuffle_hash" if int(str(size)) <= partitions * _HASHABLE_BYTES else "merge")
+
 
 def attach(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, which hold one row per key, to ``rows``, in which a key may be hot.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from swarmlens.functions.dates import DAY_FIELDS, dated, is_real_date
 from swarmlens.functions.known import is_known
-from swarmlens.operators.joins import attach
+from swarmlens.operators.joins import attach, never_broadcast
 from swarmlens.sources.crawl import Crawl
 
 DEFAULT_CAP = 10
@@ -49,7 +49,7 @@ def eligible_sightings(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
     keys = ["peeruid", *DAY_FIELDS]
     admitted = crawl.activity.where(within_cap(cap)).select(*keys).distinct()
     rows = crawl.sightings.where(has_ids() & is_real_date())
-    return attach(rows, admitted, keys, "left_semi").select(*rows.columns)
+    return attach(rows, never_broadcast(admitted), keys, "left_semi").select(*rows.columns)
 
 
 def admit(rows: DataFrame, crawl: Crawl, cap: Cap) -> DataFrame:
@@ -57,7 +57,7 @@ def admit(rows: DataFrame, crawl: Crawl, cap: Cap) -> DataFrame:
     if cap is None:
         return rows
     admitted = dated(crawl.activity.where(within_cap(cap))).select(*PEER_DAY).distinct()
-    return attach(rows, admitted, PEER_DAY, "left_semi")
+    return attach(rows, never_broadcast(admitted), PEER_DAY, "left_semi")
 
 
 def memberships(crawl: Crawl, cap: Cap, *details: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.functions.traffic import UNIT_BYTES
+from swarmlens.operators.joins import never_broadcast
 from swarmlens.plans.catalog import sizes_in_gib
 from swarmlens.plans.sightings import Cap, memberships
 from swarmlens.plans.trackers import tracker_totals
@@ -46,10 +47,10 @@ def with_swarm_peers(places: DataFrame) -> DataFrame:
 
 def sized(places: DataFrame, crawl: Crawl, unit_bytes: Mapping[str, int] = UNIT_BYTES) -> DataFrame:
     """Add ``size_gib`` and ``swarm_peers``. Torrents that the catalog doesn't list drop out."""
-    return with_swarm_peers(places.join(sizes_in_gib(crawl.torrents, unit_bytes), "infohash"))
+    return with_swarm_peers(places.join(never_broadcast(sizes_in_gib(crawl.torrents, unit_bytes)), "infohash"))
 
 
 def tracked(places: DataFrame, crawl: Crawl, unit_bytes: Mapping[str, int] = UNIT_BYTES) -> DataFrame:
     """As :func:`sized`, with the day's tracker totals. Swarms without a usable report drop out too."""
     facts = tracker_totals(crawl.reports).join(sizes_in_gib(crawl.torrents, unit_bytes), "infohash")
-    return with_swarm_peers(places.join(facts, ["infohash", "date"]))
+    return with_swarm_peers(places.join(never_broadcast(facts), ["infohash", "date"]))

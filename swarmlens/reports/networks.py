@@ -1,4 +1,4 @@
-"""How the networks change with time and with the cap."""
+"""The shape of the networks, and how it changes with time and with the cap."""
 
 from collections.abc import Sequence
 
@@ -9,12 +9,17 @@ from swarmlens.functions.dates import dated
 from swarmlens.networks.cooccurrence import as_links
 from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import both_directions, pairs_within
+from swarmlens.operators.ranking import running_total
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, Cap, memberships, within_cap
+from swarmlens.plans.swarms import peers_by_place
 from swarmlens.sources.crawl import Crawl
 from swarmlens.workspace import materialize
 
 SWEEP_CAPS = (1, 2, 5, 10, 50, 1000)
 
+# Keeps the order of summation from deciding whether a share that is met exactly has been reached.
+_SUMMATION_SLACK = 1e-12
+
 
 def cap_sweep(crawl: Crawl, caps: Sequence[int] = SWEEP_CAPS) -> DataFrame:
     """The peers, torrents, edges and weight of the daily country network under each of the ``caps``.
@@ -108,3 +113,46 @@ def network_summary(links: DataFrame) -> DataFrame:
         "ends / nodes / (nodes - 1) AS density",
         "try_divide(double(ends * xy - x * x), double(ends * xx - x * x)) AS assortativity",
     )
+
+
+def country_affinity(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
+    """How much more often two countries meet in a daily swarm than their sizes explain.
+
+    Large countries meet everywhere, so raw weights hide ties of language and taste. ``expected`` is the number
+    of common ``swarms`` if each country joined its swarms at random, and ``z_score`` is the excess over that in
+    standard deviations of the hypergeometric distribution.
+    """
+    presence = materialize(peers_by_place(crawl, cap, "country").drop("peers"))
+    reach = presence.groupBy("country").agg(F.count("*").cast("double").alias("reach"))
+    all_swarms = presence.select(F.count_distinct("date", "infohash")).scalar()
+    return (
+        pairs_within(attach(presence, reach, ["country"]), ["infohash", "date"], "country", carry=["reach"])
+        .groupBy("src", "dst", "src_reach", "dst_reach")
+        .agg(F.count("*").alias("swarms"))
+        .withColumn("n", all_swarms)
+        .withColumn("expected", F.expr("src_reach * dst_reach / n"))
+        .withColumn("variance", F.expr("try_divide(expected * (n - src_reach) * (n - dst_reach) / n, n - 1)"))
+        .selectExpr("src", "dst", "swarms", "expected", "try_divide(swarms - expected, sqrt(variance)) AS z_score")
+    )
+
+
+def weight_concentration(edges: DataFrame) -> DataFrame:
+    """How unevenly each daily network spreads its weight over its ``links`` with a positive one.
+
+    ``links_for_half`` and ``links_for_90`` are the fewest links that carry those shares of the total, which for
+    traffic is the number of peering agreements that would take it off transit.
+    """
+    weight = F.col("weight")
+    ranked = running_total(edges.where(weight > 0), ["date"], [weight.desc(), "src", "dst"], weight)
+
+    def links_for(share: float) -> Column:
+        return F.count_if(F.col("running") < (share - _SUMMATION_SLACK) * F.col("group_total")) + 1
+
+    area_under_lorenz_curve = F.avg((F.col("running") - weight / 2) / F.col("group_total"))
+    return ranked.groupBy("date").agg(
+        F.count("*").alias("links"),
+        F.sum(weight).alias("total_weight"),
+        links_for(0.5).alias("links_for_half"),
+        links_for(0.9).alias("links_for_90"),
+        (2 * area_under_lorenz_curve - 1).alias("gini"),
+    )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.functions.dates import split_date
 from swarmlens.networks.cooccurrence import as_links
+from swarmlens.networks.traffic import as_traffic
 from swarmlens.reports import networks, peers, quality, torrents, traffic
 from swarmlens.sources.crawl import Crawl
 
@@ -58,6 +59,16 @@ def as_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_date(networks.network_summary(as_links(Crawl.from_folder(spark, data_dir))))
 
 
+def as_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How few AS links carry most of each day's traffic."""
+    return split_date(networks.weight_concentration(as_traffic(Crawl.from_folder(spark, data_dir))))
+
+
+def country_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which countries share swarms more often than their sizes explain."""
+    return networks.country_affinity(Crawl.from_folder(spark, data_dir))
+
+
 def torrent_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten torrents whose audiences are most like each torrent's own."""
     return torrents.similar_torrents(Crawl.from_folder(spark, data_dir))

@@ -7,7 +7,6 @@ from swarmlens.functions.dates import DAY_FIELDS, split_date
 from swarmlens.plans.sightings import usable
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.dated_tables import read_stored, write_by_date
-from swarmlens.sources.files import save_mode
 
 # A sketch takes at most 2 ** 14 bytes and has a standard error of 0.8%.
 PRECISION = 14
@@ -20,15 +19,15 @@ LEVELS = {
 }
 
 
-def write_daily_sketches(crawl: Crawl, out: str, *, replace: bool = False) -> DataFrame:
-    """Write ``country, year, month, day, sketch`` by date, and return the stored table.
+def add_daily_sketches(crawl: Crawl, out: str) -> DataFrame:
+    """Add ``country, year, month, day, sketch`` to a table by date, and return the whole table.
 
-    With ``replace`` the crawl's dates are added to the table, replacing any earlier sketches of those dates.
+    Merged sketches count a peer once, so late or repeated deliveries can simply be added.
     """
     # The ids are hashed first because the sketch would ignore an empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("peeruid"), PRECISION).alias("sketch")
     sketches = split_date(usable(crawl.sightings, "country").groupBy("country", "date").agg(sketch))
-    write_by_date(sketches, out, save_mode(replace))
+    write_by_date(sketches, out, "append")
     return read_stored(sketches.sparkSession, out, sketches.schema)
 
 

@@ -6,7 +6,7 @@ from swarmlens.functions.dates import split_date
 from swarmlens.operators.pairs import pairs_within
 from swarmlens.operators.similarity import probably_similar_sets
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, audiences, memberships
-from swarmlens.sketches.audience import roll_up, write_daily_sketches
+from swarmlens.sketches.audience import add_daily_sketches, roll_up
 from swarmlens.sketches.heavy_pairs import heavy_pairs
 from swarmlens.sketches.swarm_sizes import size_quantiles
 from swarmlens.sources.crawl import Crawl
@@ -15,7 +15,7 @@ from swarmlens.workspace import materialize, scratch_path
 
 def approx_audience_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct peers per country by day, by month and overall, from stored daily sketches."""
-    return roll_up(write_daily_sketches(Crawl.from_folder(spark, data_dir), scratch_path(spark, "sketches")))
+    return roll_up(add_daily_sketches(Crawl.from_folder(spark, data_dir), scratch_path(spark, "sketches")))
 
 
 def approx_swarm_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

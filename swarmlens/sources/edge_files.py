@@ -1,15 +1,17 @@
 """Edge lists as text: one ``src<TAB>dst<TAB>weight`` line per edge, without header or order."""
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swarmlens.functions.dates import DAY_FIELDS, split_date
-from swarmlens.functions.text import SEPARATOR, escape, leading_fields, unescape
+from swarmlens.functions.text import SEPARATOR, escape, unescape
 from swarmlens.sources.dated_tables import no_rows
-from swarmlens.sources.files import Location, save_mode
+from swarmlens.sources.files import Location
 from swarmlens.sources.periods import ALL_TIME, Period
 from swarmlens.workspace import task_count
 
@@ -24,9 +26,9 @@ def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_paths(spark.readStream.option("recursiveFileLookup", True).text(str(path)))
 
 
-def write_edge_list(edges: DataFrame, out: str, *, replace: bool = False) -> None:
-    """Write one graph's ``src, dst, weight`` as the files of one folder."""
-    edges.select(_edge_line(edges)).write.mode(save_mode(replace)).text(str(out))
+def write_edge_list(edges: DataFrame, out: str) -> None:
+    """Write one graph's ``src, dst, weight`` as the files of a new folder."""
+    edges.select(_edge_line(edges)).write.text(str(out))
 
 
 def read_edge_list(spark: SparkSession, path: str, ids: str = "bigint", weights: str = "double") -> DataFrame:
@@ -52,7 +54,7 @@ class EdgeTree:
     def _levels(self) -> list[str]:
         return [*DAY_FIELDS] if self.hours is None else [*DAY_FIELDS, "hour"]
 
-    @property
+    @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.out) / f"max_torrents={self.cap}"
 
@@ -61,7 +63,7 @@ class EdgeTree:
         other_grain = "hour=*" if self.hours is None else "part-*"
         if self._root.glob(f"year=*/month=*/day=*/{other_grain}"):
             raise FileExistsError(f"{self._root} can't hold both daily and hourly graphs")
-        if not replace and (taken := self._folders()):
+        if not replace and (taken := self._folders(self._levels)):
             raise FileExistsError(f"{self._root / taken[0]} exists already; ask to replace it")
 
     def write(self, edges: DataFrame, *, replace: bool = False) -> None:
@@ -71,37 +73,37 @@ class EdgeTree:
         whose period no longer has any edge is left empty.
         """
         self.check_writable(replace)
-        previous = {folder: (self._root / folder).glob("*") for folder in self._folders()}
+        previous = {folder: (self._root / folder).glob("*") for folder in self._folders(self._levels)}
         # Ranges give each period few files, yet spread a period that holds most edges over many tasks.
         ranges = split_date(edges).repartitionByRange(task_count(self.spark), *self._levels, "src", "dst")
-        writer = ranges.select(*self._levels, _edge_line(edges)).write.partitionBy(*self._levels)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite" if previous else "append")
-        writer.text(str(self._root))
+        lines = ranges.select(*self._levels, _edge_line(edges))
+        writer = lines.write.partitionBy(*self._levels).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite" if previous else "append").text(str(self._root))
         for folder, files in previous.items():
             if files and (self._root / folder).glob("*") == files:
-                write_edge_list(edges.limit(0), self._root / folder, replace=True)
+                lines.select("value").limit(0).write.mode("overwrite").text(str(self._root / folder))
 
     def read(self, ids: str = "bigint", weights: str = "double") -> DataFrame:
         """``max_torrents, year, month, day[, hour], src, dst, weight``, the keys taken from folder names."""
         keys = ["max_torrents", *self._levels]
         schema = ", ".join(["value string", *(f"{key} int" for key in keys)])
-        if self._root.any_data_file():
-            lines = self.spark.read.schema(schema).option("basePath", str(self.out)).text(str(self._root))
+        days = [f"{self._root}/{folder}" for folder in self._folders(DAY_FIELDS)]
+        if any(Location(self.spark, day).any_data_file() for day in days):
+            lines = self.spark.read.schema(schema).option("basePath", str(self.out)).text(days)
         else:
             lines = no_rows(self.spark, schema)
-        lines = lines.where(self.period.condition())
         if self.hours is not None:
             lines = lines.where(F.col("hour").isin(list(self.hours)))
         return _typed_edges(lines, ids, weights, *keys)
 
-    def _folders(self) -> list[str]:
-        """The existing folders that this instance stands for, relative to the cap's folder."""
+    def _folders(self, levels: Sequence[str]) -> list[str]:
+        """This instance's existing folders down to the last of ``levels``, relative to the cap's folder."""
 
         def is_covered(folder: str) -> bool:
             year, month, day, *hour = (int(level.split("=")[1]) for level in folder.split("/"))
             return datetime.date(year, month, day) in self.period and all(h in self.hours for h in hour)
 
-        return list(filter(is_covered, self._root.glob("/".join(f"{level}=*" for level in self._levels))))
+        return list(filter(is_covered, self._root.glob("/".join(f"{level}=*" for level in levels))))
 
 
 def _with_paths(text: DataFrame) -> DataFrame:
@@ -122,4 +124,4 @@ def _typed_edges(lines: DataFrame, ids: str, weights: str, *keys: str) -> DataFr
         text = F.substring_index(F.substring_index("value", SEPARATOR, number), SEPARATOR, -1)
         return unescape(text) if kind == "string" else text.cast(kind)
 
-    return lines.select(*keys, field(1, ids).alias("src"), field(2, ids).alias("dst"), field(3, weights).alias("weight"))
+    return lines.select(*keys, field(1, ids), field(2, ids), field(3, weights)).toDF(*keys, "src", "dst", "weight")

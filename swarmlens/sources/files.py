@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 _HIDDEN = ("_", ".")
@@ -15,7 +16,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._text = str(path)
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self._text)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -38,10 +39,17 @@ class Location:
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match ``pattern`` and aren't hidden."""
-        depth = pattern.count("/") + 1
-        statuses = self._system.globStatus((self / pattern)._path) or []
-        matches = [status.getPath().toString().split("/")[-depth:] for status in statuses]
-        return sorted("/".join(parts) for parts in matches if not parts[-1].startswith(_HIDDEN))
+        statuses = self._system.globStatus((self / pattern)._path)
+        if not statuses:
+            return []
+        # Fetched as one string of the form {path,path}, since asking for each entry takes several calls.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        folder = self._system.makeQualified(self._path).toString().rstrip("/")
+        unmatched, *matches = f",{listing[1:-1]}".split(f",{folder}/")
+        if unmatched:
+            raise OSError(f"the listing of {folder} holds paths outside it")
+        return sorted(match for match in matches if not match.rpartition("/")[2].startswith(_HIDDEN))
 
     def any_data_file(self) -> str | None:
         """This file, or one that Spark would read below this folder, found without listing the whole tree."""
@@ -85,7 +93,5 @@ class Location:
         """Delete when the JVM exits. Only for scratch paths that this application created."""
         self._system.deleteOnExit(self._path)
 
-
-def save_mode(replace: bool) -> str:
-    """The writer mode that refuses an existing folder unless the caller asked to replace it."""
-    return "overwrite" if replace else "errorifexists"
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._spark._jvm, name)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,21 +20,21 @@ class VersionedTable:
 
     A version writes only the rows that changed, to a folder of its own, and then publishes a small manifest
     that lists the table's folders. Until then readers see the version before. With a ``key``, a row replaces
-    the earlier row with that key, or deletes it if its ``_deleted`` column is true; every ``snapshot_every``
-    versions the folders are merged, so reads stay cheap. Without a key, rows are only added.
+    the earlier row with that key, or deletes it if its ``_deleted`` column is true. Without a key, rows are
+    only added.
 
-    Nothing is ever removed, so every version stays readable.
+    Whenever ``fan_in`` folders hold equally many versions they are merged into one. Both the number of folders
+    to read and the number of times a row is rewritten therefore grow only with the logarithm of the history.
+    No file is ever removed, so every version stays readable.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), snapshot_every: int = 32
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), fan_in: int = 16):
         self.key = list(key)
         self._spark = spark
         self._root = Location(spark, path)
         self._columns = [column.split()[0] for column in schema.split(",")]
         self._stored_schema = f"{schema}, {DELETED} boolean, _version bigint"
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def versions(self) -> list[int]:
         """The committed versions, in order."""
@@ -68,28 +68,35 @@ class VersionedTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         stamped = changes.select(*self._columns, deleted, F.lit(version).cast("bigint").alias("_version"))
-        folders = [*self._manifest()["folders"], self._write(stamped, f"{version}-changes")]
-        if self.key and len(folders) > self._snapshot_every:
-            live = self._newest(self._scan(folders)).where(~F.col(DELETED))
-            folders = [self._write(live, f"{version}-snapshot")]
+        folders = self._merged({**self._manifest()["folders"], self._write(stamped): 1})
         manifest = json.dumps({"folders": folders, "note": note or {}})
         (self._root / f"versions/{version}.json").publish_text(manifest)
 
+    def _merged(self, folders: dict[str, int]) -> dict[str, int]:
+        """Merge the smallest ``folders``, given with the number of versions in each, if there are enough."""
+        size = min(folders.values())
+        smallest = [name for name in folders if folders[name] == size]
+        if len(smallest) < self._fan_in:
+            return folders
+        rows = self._newest(self._scan(smallest)).orderBy(*self.key) if self.key else self._scan(smallest)
+        larger = {name: versions for name, versions in folders.items() if versions > size}
+        return self._merged({**larger, self._write(rows): size * len(smallest)})
+
     def _manifest(self, before: int | None = None) -> dict[str, Any]:
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
-            return {"folders": [], "note": {}}
+            return {"folders": {}, "note": {}}
         return json.loads((self._root / f"versions/{versions[-1]}.json").read_text())
 
-    def _write(self, rows: DataFrame, label: str) -> str:
-        folder = f"data/{label}-{uuid.uuid4().hex}"
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"data/{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root}/{folder}")
         return folder
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return no_rows(self._spark, self._stored_schema)
-        return self._spark.read.schema(self._stored_schema).parquet(*(f"{self._root}/{name}" for name in folders))
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if paths := [f"{self._root}/{name}" for name in folders]:
+            return self._spark.read.schema(self._stored_schema).parquet(*paths)
+        return no_rows(self._spark, self._stored_schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in self.key]

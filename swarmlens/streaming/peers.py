@@ -54,11 +54,9 @@ class PeerSessions(StreamJob):
         earliest = F.least(*(F.lit(part.metrics["earliest"]) for part in (arrivals, touched)))
         seen = attach(self._seen.read(where=F.col("hour_index") >= earliest), stretches, ["peeruid"])
         rebuilt = self._sessions_of(seen.where("hour_index BETWEEN first AND last"))
-        changes = rebuilt.join(touched.rows.selectExpr("peeruid", "start", "end AS old_end"), self._sessions.key, "full")
-        self._sessions.commit(
-            version,
-            changes.withColumns({DELETED: F.col("end").isNull(), "end": F.coalesce("end", "old_end")}),
-        )
+        previous = touched.rows.selectExpr("peeruid", "start", "end AS previous_end")
+        changes = rebuilt.join(previous, self._sessions.key, "full").withColumn(DELETED, F.col("end").isNull())
+        self._sessions.commit(version, changes.withColumn("end", F.coalesce("end", "previous_end")))
         arrivals.discard()
         touched.discard()
 

@@ -39,6 +39,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scratch_roots[owner]}/{label}-{uuid.uuid4().hex}"
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove this application's scratch folder now. DataFrames returned before can't be read any more."""
+    if root := _scratch_roots.pop((spark.sparkContext.applicationId, shared_folder(spark)), None):
+        root.remove()
+
+
 @dataclass(frozen=True)
 class Stored:
     """A scratch table, with the aggregates that were measured while it was written."""

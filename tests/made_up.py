@@ -26,9 +26,8 @@ MAY_1 = datetime.date(2016, 5, 1)
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
-    columns = [column.split() for column in schema.split(",")]
-    rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(columns)})
+    fields = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
 
 
 def frame(spark, schema: str, rows):
@@ -111,6 +110,7 @@ def odd_tables(seed: int = 7) -> dict:
         return rows + rng.sample(rows, count // 10)
 
     sightings = [(*row, rng.choice(hours)) for row in draw(1800, torrents, peers, ases, countries, dated=True)]
+    units = [None, "", "KB", "MB", "GB", "GB", "gb", "TB"]
     counts = [None, 0, 0, 1, 3, 7, -3, 2**33]
     ids = [str(number) for number in range(1, 25)] + ["+7", "007", "-3", "-0", str(2**63 - 1), str(-(2**63))]
     bad_ids = ["", " 4", "4 ", "4.0", "1e3", "AS4", "\u0664", str(2**63)]
@@ -133,7 +133,7 @@ def odd_tables(seed: int = 7) -> dict:
     return {
         SIGHTINGS: sightings + sightings[:100],
         ACTIVITY: draw(1500, peers, [None, -1, 0, 1, 2, 3, 5, 10, 11, 60, 2000], dated=True),
-        TORRENTS: draw(60, torrents, [None, 0.0, -0.0, 1.1, 3.0, 700.25], [None, "", "KB", "MB", "GB", "GB", "gb", "TB"]),
+        TORRENTS: draw(60, torrents, [None, 0.0, -0.0, 1.1, 3.0, 700.25], units),
         REPORTS: draw(1200, torrents, counts, counts, counts, dated=True),
         EDGE_LINES: [(rng.choice(paths), line) for line in 2 * lines],
         MEMBERSHIP_LINES: [(line,) for line in dump],

@@ -56,8 +56,8 @@ def test_pagerank_solves_its_equations(zoo):
 
 def test_core_numbers(zoo):
     graph, plain = zoo
-    cores = brute_force.core_numbers(plain)
-    assert rows(structure.core_numbers(graph)) == sorted((vertex, len(plain[vertex]), cores[vertex]) for vertex in plain)
+    expected = [(vertex, len(plain[vertex]), core) for vertex, core in brute_force.core_numbers(plain).items()]
+    assert rows(structure.core_numbers(graph)) == sorted(expected)
 
 
 def test_core_numbers_of_the_sample(spark, sample):
@@ -111,6 +111,11 @@ def test_components_of_long_chains_take_few_passes(spark):
     assert rows(found) == brute_force.components(brute_force.adjacency(edges))
 
 
+def test_components_of_the_sample(spark, sample):
+    folder, plain = sample
+    assert rows(queries.graph_components(spark, folder)) == brute_force.components(plain)
+
+
 def test_daily_components_of_the_odd_crawl(spark, odd_folder):
     links = select(odd_folder, "SELECT DISTINCT year, month, day, src, dst FROM torrent_pairs")
     plain = brute_force.adjacency(((*day, src), (*day, dst), 1) for *day, src, dst in links)
@@ -172,7 +177,7 @@ def test_transitions_name_each_kind_of_event(spark):
     }
     members = [(week, node, group[0], len(group)) for week in weeks for group in weeks[week] for node in group]
     events = transitions(frame(spark, "week date, node string, community string, members bigint", members))
-    assert rows(events.where(events.week > first).select("week", "event", "previous_community", "community", "shared")) == [
+    assert rows(events.where(events.week > first).drop("previous_members", "members")) == [
         (second, "birth", None, "x", 0),
         (second, "continue", "a", "a", 3),
         (second, "death", "n", None, 0),

@@ -84,4 +84,5 @@ def test_link_history_takes_dates_in_any_order_once_and_all_or_nothing(spark, tm
 
     assert history.merge(overlapping) == [MAY_1]
     assert history.merge(overlapping) == []
-    assert rows(LinkHistory(spark, tmp_path).links()) == [(1, 2, MAY_1, may(5), 2, 10, 7), (1, 3, MAY_1, MAY_1, 1, 1, 1)]
+    reopened = LinkHistory(spark, tmp_path)
+    assert rows(reopened.links()) == [(1, 2, MAY_1, may(5), 2, 10, 7), (1, 3, MAY_1, MAY_1, 1, 1, 1)]

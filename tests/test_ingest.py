@@ -85,7 +85,12 @@ def test_a_membership_dump_becomes_a_torrent_network(spark, tmp_path):
 def test_sightings_are_accounted_for_and_loaded_once(spark, tmp_path):
     torrent = "ab" * 20
     good = sighting(torrent, "p", None, None)
-    faulty = [sighting(torrent, "p", day=32), sighting(torrent, ""), sighting("zz", "p"), sighting(torrent, "p", hour=24)]
+    faulty = [
+        sighting(torrent, "p", day=32),
+        sighting(torrent, ""),
+        sighting("zz", "p"),
+        sighting(torrent, "p", hour=24),
+    ]
     raw = frame(spark, SIGHTINGS.schema, [good] * 3 + faulty + faulty[:1])
     assert rows(load_sightings(raw, tmp_path)) == [
         (None, "bad_date", 2),

@@ -81,7 +81,8 @@ def test_the_forecast_beats_repeating_last_week(spark, folder):
 
 def test_recommendations_beat_popularity_on_held_out_days(spark, folder):
     taken, later = defaultdict(set), defaultdict(set)
-    for peer, torrent, is_past in select(folder, f"SELECT peeruid, infohash, min(date) < '{CUTOFF}' FROM eligible GROUP BY ALL"):
+    joins = f"SELECT peeruid, infohash, min(date) < '{CUTOFF}' FROM eligible GROUP BY ALL"
+    for peer, torrent, is_past in select(folder, joins):
         (taken if is_past else later)[peer].add(torrent)
     audience = Counter(torrent for torrents in taken.values() for torrent in torrents)
     charts = sorted(audience, key=lambda torrent: (-audience[torrent], torrent))
@@ -150,7 +151,9 @@ def test_a_monitor_under_the_cap_gets_one_of_the_highest_anomaly_scores(spark, f
     # A made-up monitor: it visits nine other torrents every day, around the clock, and reports them honestly.
     torrents = [torrent for (torrent,) in sorted(select(folder, "SELECT DISTINCT infohash FROM identified"))]
     days = range(15, 30)
-    visits = [(torrents[9 * day + hour % 9], "monitor", 7, "CH", 2016, 2, day, hour) for day in days for hour in range(24)]
+    visits = [
+        (torrents[9 * day + hour % 9], "monitor", 7, "CH", 2016, 2, day, hour) for day in days for hour in range(24)
+    ]
     crawl = Crawl.from_folder(spark, folder)
     crawl = crawl.replacing(
         sightings=crawl.sightings.union(frame(spark, SIGHTINGS.schema, visits)),

@@ -32,7 +32,7 @@ def test_tiles_give_every_pair_exactly_once(spark, members, block_size, self_pai
 def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
     size = 3000
     pairs = pairs_within(spark.range(size).withColumn("team", F.col("id") < 0), ["team"], "id")
-    per_task = [row["count"] for row in pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()]
+    per_task = [count for _, count in rows(pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
     assert sum(per_task) == size * (size - 1) // 2
     assert max(per_task) < sum(per_task) / 4
 
@@ -40,7 +40,7 @@ def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_attach_splits_a_hot_key_even_between_two_aggregations_on_that_key(spark, configure, how):
     configure(EAGER_SKEW_HANDLING)
-    table = spark.range(0, 90_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "xxhash64(id) AS x")
+    table = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "xxhash64(id) AS x")
     joined = attach(table, table.groupBy("key").count(), ["key"], how)
     result = joined.groupBy("key").agg(F.count("*").alias("rows"), *map(F.max, joined.columns))
     assert "skew=true" in final_plan(result)
@@ -65,7 +65,8 @@ def hot_groups(spark, configure):
 def test_positions_continue_across_ranges(hot_groups):
     groups, table = hot_groups
     expected = [(key, i + 1, x, len(xs)) for key, xs in groups.items() for i, x in enumerate(sorted(xs, reverse=True))]
-    assert rows(numbered(table, ["key"], [F.desc("x")]).select("key", "position", "x", "group_size")) == sorted(expected)
+    positions = numbered(table, ["key"], [F.desc("x")])
+    assert rows(positions.select("key", "position", "x", "group_size")) == sorted(expected)
 
 
 def test_medians_are_exact(hot_groups):

@@ -16,7 +16,8 @@ from tests.support import final_plan
 def partitioned(spark, small_crawl, tmp_path_factory):
     folder = tmp_path_factory.mktemp("partitioned")
     for role, table in ROLES.items():
-        getattr(small_crawl, role).write.parquet(table.path_in(folder), partitionBy=DAY_FIELDS if table.is_dated else None)
+        layout = DAY_FIELDS if table.is_dated else None
+        getattr(small_crawl, role).write.parquet(table.path_in(folder), partitionBy=layout)
     return Crawl.from_folder(spark, folder)
 
 
@@ -31,7 +32,7 @@ def scans_of(plan):
 
 def test_a_date_prunes_the_partitions_of_every_dated_table(partitioned):
     plan = final_plan(traffic.leecher_traffic(partitioned.during(Dates("2016-05-01")), 2))
-    assert sum(bool(re.search(r"PartitionFilters: \[.*\(day#\d+ = 1\).*PushedFilters", scan)) for scan in scans_of(plan)) == 3
+    assert len(re.findall(r"PartitionFilters: \[.*\(day#\d+ = 1\).*PushedFilters", plan)) == 3
 
 
 def test_filters_and_column_choice_reach_the_files(partitioned):

@@ -31,7 +31,7 @@ def test_quantiles_are_sizes_of_the_right_rank(spark, folder):
     for *day, _, size in select(folder, "SELECT year, month, day, infohash, count(*) FROM peer_torrents GROUP BY ALL"):
         sizes[tuple(day)].append(size)
     found = rows(queries.approx_swarm_size_quantiles(spark, folder))
-    assert [row[:4] for row in found] == [(*day, percentile) for day in sorted(sizes) for percentile in (50, 75, 90, 99)]
+    assert [row[:4] for row in found] == [(*day, level) for day in sorted(sizes) for level in (50, 75, 90, 99)]
     for *day, percentile, swarms, peers in found:
         exact = sizes[tuple(day)]
         assert swarms == len(exact) and peers in exact
@@ -65,5 +65,5 @@ def test_heavy_torrent_pairs_are_exactly_those_above_the_threshold(spark, folder
 
 
 def test_heavy_pairs_stand_out_in_a_crowded_sketch(spark):
-    pairs = spark.range(10_000).selectExpr("0 AS src", "CASE WHEN id < 1000 THEN 1 WHEN id < 1999 THEN 2 ELSE id END AS dst")
+    pairs = spark.range(10_000).selectExpr("0 AS src", "if(id < 1000, 1, if(id < 1999, 2, id)) AS dst")
     assert rows(heavy_pairs(pairs, one_in=10)) == [(0, 1, 10_000, 1000)]

@@ -12,7 +12,7 @@ from swarmlens.sources.edge_files import read_edge_list, write_edge_list
 from swarmlens.sources.files import Location
 from swarmlens.sources.tables import ACTIVITY, SchemaError
 from swarmlens.sources.versioned import VersionedTable
-from swarmlens.workspace import materialize, shared_folder
+from swarmlens.workspace import materialize, release_scratch, shared_folder
 from tests.made_up import frame
 from tests.support import Stop, rows, stop_at_call
 
@@ -32,13 +32,15 @@ def test_a_period_filters_rows_as_it_tests_dates(spark):
 
 
 def test_all_faulty_columns_are_named(spark, tmp_path):
-    frame(spark, "peeruid string, shared string, year int, month int", [("p", "1", 2016, 5)]).write.parquet(f"{tmp_path}/t")
+    stored = frame(spark, "peeruid string, shared string, year int, month int", [("p", "1", 2016, 5)])
+    stored.write.parquet(f"{tmp_path}/t")
     with pytest.raises(SchemaError, match="shared is string, not bigint; day is missing"):
         ACTIVITY.read(spark, tmp_path / "t")
 
 
 def test_partitioned_tables_narrower_types_and_extra_columns_are_accepted(spark, tmp_path):
-    stored = frame(spark, "note string, shared int, PeerUid string, year int, month int, day int", [("", 3, "p", 2016, 5, 1)])
+    schema = "note string, shared int, PeerUid string, year int, month int, day int"
+    stored = frame(spark, schema, [("", 3, "p", 2016, 5, 1)])
     stored.write.partitionBy("year", "month", "day").saveAsTable(ACTIVITY.name, path=f"{tmp_path}/t")
     for crawl in (Crawl.from_folder(spark, tmp_path, activity=tmp_path / "t"), Crawl.from_catalog(spark, "default")):
         assert dict(crawl.activity.dtypes) == ACTIVITY.types
@@ -60,9 +62,9 @@ def test_any_id_and_weight_survives_the_text_form(spark, tmp_path):
     assert rows(read_edge_list(spark, tmp_path / "edges", "string")) == sorted(edges)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 32])
-def test_versions_insert_update_and_delete(spark, tmp_path, snapshot_every):
-    table = VersionedTable(spark, tmp_path, "name string, count int", ["name"], snapshot_every)
+@pytest.mark.parametrize("fan_in", [2, 3, 16])
+def test_versions_insert_update_and_delete(spark, tmp_path, fan_in):
+    table = VersionedTable(spark, tmp_path, "name string, count int", ["name"], fan_in)
     assert rows(table.read()) == []
     history = [[("a", 1, False), ("b", 1, False)], [("a", None, False)], [("b", 1, True)], [("c", 4, False)]]
     for version, changes in enumerate(history):
@@ -83,9 +85,13 @@ def test_a_version_is_invisible_until_published_and_is_committed_once(spark, tmp
     assert rows(table.read()) == [(0,), (1,)]
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(path.startswith(shared) for path in materialize(spark.range(3)).inputFiles())
+def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    (shared / "not_ours").touch()
+    table = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+    assert table.exists() and table.is_relative_to(shared)
+    release_scratch(spark)
+    assert not table.exists() and (shared / "not_ours").exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():

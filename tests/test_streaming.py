@@ -52,7 +52,7 @@ def after_all_commits():
 def test_swarm_sizes_ignore_repeats_across_batches(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"), SIGHTINGS)
     assert inbox.deliver([sighting("h", "p", 0, "null")] * 2) == [(1, 0, "h", 1, 0, 0)]
-    more = [sighting("h", "p", 7, "7"), sighting("h", "7", 7, "DE"), sighting("h", "p", hour=1), sighting("h", "p", hour=24)]
+    more = [sighting("h", "p", 7, "7"), sighting("h", "7", 7, "DE"), *(sighting("h", "p", hour=h) for h in (1, 24))]
     assert inbox.deliver(more, stop=after_all_commits()) == [(1, 0, "h", 2, 1, 2), (1, 1, "h", 1, 1, 1)]
 
 
@@ -77,13 +77,15 @@ def test_a_peer_that_passes_the_cap_takes_back_its_edges(spark, tmp_path):
     first = [sighting(torrent, "p") for torrent in "abc"] + [sighting("a", "q")]
     assert inbox.deliver(first) == [(1, "a", "b", 1), (1, "a", "c", 1), (1, "b", "c", 1)]
     assert inbox.deliver([sighting("d", "p"), sighting("b", "q")], stop=before_commit(2)) == [(1, "a", "b", 1)]
-    assert inbox.deliver([sighting("e", "p"), sighting("c", "q")]) == [(1, "a", "b", 1), (1, "a", "c", 1), (1, "b", "c", 1)]
+    last = [sighting("e", "p"), sighting("c", "q")]
+    assert inbox.deliver(last) == [(1, "a", "b", 1), (1, "a", "c", 1), (1, "b", "c", 1)]
 
 
 def test_a_new_peer_lowers_other_weights_and_a_new_size_replaces_the_old(spark, small_crawl, tmp_path):
     crawls = [small_crawl]
     inbox = Inbox(spark, tmp_path, LiveAsTraffic(spark, tmp_path / "out", lambda: crawls[-1], cap=2), SIGHTINGS)
-    assert inbox.deliver([sighting("h1", "p1", 9), sighting("h1", "p3", 10), sighting("h1", "p9", 12)]) == [(1, 9, 10, 1.0)]
+    first = [sighting("h1", "p1", 9), sighting("h1", "p3", 10), sighting("h1", "p9", 12)]
+    assert inbox.deliver(first) == [(1, 9, 10, 1.0)]
     later = [sighting("h1", "p1", 9), sighting("h1", "p4", 11), sighting("h1", "p7", 11)]
     assert inbox.deliver(later, stop=before_commit(2)) == [(1, 9, 10, 0.5), (1, 9, 11, 1.0), (1, 10, 11, 1.0)]
     crawls.append(small_crawl.replacing(torrents=frame(spark, TORRENTS.schema, [("h1", 4.0, "GB")])))
@@ -92,7 +94,8 @@ def test_a_new_peer_lowers_other_weights_and_a_new_size_replaces_the_old(spark,
 
 def test_a_late_sighting_bridges_two_sessions_across_midnight(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PeerSessions(spark, tmp_path / "out"), SIGHTINGS)
-    first = [sighting("a", "p", hour=5), sighting("a", "p", hour=20), sighting("b", "p", hour=22), sighting("a", "p", day=2, hour=2)]
+    first = [sighting("a", "p", hour=5), sighting("a", "p", hour=20), sighting("b", "p", hour=22)]
+    first.append(sighting("a", "p", day=2, hour=2))
     assert [row[2:] for row in inbox.deliver(first)] == [(5, 1, 1), (20, 3, 2), (2, 1, 1)]
     bridged = inbox.deliver([sighting("c", "p", day=2, hour=0)], stop=before_commit(2))
     assert bridged == [("p", MAY_1, 5, 1, 1), ("p", MAY_1, 20, 7, 3)]
