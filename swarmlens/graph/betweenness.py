@@ -12,7 +12,7 @@ from swarmlens.graph.messaging import STEPS_PER_CUT, Graph, chain, gather
 from swarmlens.workspace import Stored, store
 
 # How many standard errors must fit into each tolerance.
-_SAFETY = 3.0
+_SAFETY = 3.5
 # Chained steps drag finished levels along, which pays only while a step is dominated by its fixed cost.
 _SMALL_FRONTIER = 10_000
 

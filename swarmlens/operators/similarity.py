@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach
-from swarmlens.operators.pairs import pairs_within
+from swarmlens.operators.pairs import BLOCK_SIZE, pairs_within
 from swarmlens.operators.ranking import numbered
-from swarmlens.workspace import materialize
+from swarmlens.workspace import materialize, store, task_count
 
 # Keeps a bound that is a whole number on paper from being missed by a floating-point hair.
 _SLACK = 1e-9
@@ -23,51 +23,64 @@ def similar_sets(members: DataFrame, owner: str, element: str, min_common: int,
     """All similar pairs, by prefix and position filtering (Xiao et al., WWW 2008).
 
     Sort each set with its rarest elements first. If a partner must share t of its n elements, it shares one
-    of the first n - t + 1. Only those propose candidates, so the most popular elements never do.
+    of the first n - t + 1. Only those propose candidates, so the most popular elements never do. The smaller
+    set of a pair must share a greater part of itself, and proposes through fewer elements still.
     """
-    sets = _sized_sets(members, owner, element, min_common)
-    popularity = sets.groupBy("element").agg(F.count("*").alias("popularity"))
-    ranked = numbered(attach(sets, popularity, ["element"]), ["owner"], ["popularity", "element"])
-    needed = F.greatest(F.lit(min_common), F.ceil(F.col("size") * min_jaccard - _SLACK))
-    rarest = ranked.withColumn("rest", F.col("size") - F.col("position")).where(F.col("rest") + 1 >= needed)
+    sets = _described_sets(members, owner, element, min_common)
+    ranked = numbered(sets, ["owner"], ["popularity", "element"]).withColumn("left", F.expr("size - position + 1"))
+    blocks = F.ceil(F.col("popularity") / BLOCK_SIZE).cast("int")
+
+    def proposals(end: str, shared_part: float, block: Column) -> DataFrame:
+        rarest = ranked.where(F.col("left") >= F.greatest(F.lit(min_common), F.col("size") * shared_part - _SLACK))
+        rows = rarest.select("element", block.alias("block"), "owner", "size", "left")
+        spread = rows.repartition(task_count(members.sparkSession), "element", "block")
+        return spread.toDF("element", "block", end, f"{end}_size", f"{end}_left")
+
+    # An element's larger sets are salted into blocks, each of which meets all of its smaller ones.
+    smaller = proposals("src", 2 * min_jaccard / (1 + min_jaccard), F.explode(F.sequence(F.lit(0), blocks - 1)))
+    larger = proposals("dst", min_jaccard, F.pmod(F.hash("owner"), blocks))
     candidates = (
-        pairs_within(rarest, ["element"], "owner", carry=["size", "rest"])
-        .where(_is_enough(F.least("src_size", "dst_size"), min_common, min_jaccard))
-        .groupBy("src", "dst", "src_size", "dst_size")
-        .agg((F.count("*") + F.min(F.least("src_rest", "dst_rest"))).alias("at_most"))
-        .where(_is_enough(F.col("at_most"), min_common, min_jaccard))
+        smaller.join(larger, ["element", "block"])
+        .where("src_size < dst_size OR src_size = dst_size AND src < dst")
+        .where(_is_enough(F.least("src_left", "dst_left"), min_common, min_jaccard))
     )
     return _verified(candidates, sets, min_common, min_jaccard)
 
 
 def probably_similar_sets(
-    members: DataFrame, owner: str, element: str, min_common: int, min_jaccard: float, miss_rate: float = 0.005
+    members: DataFrame, owner: str, element: str, min_common: int, min_jaccard: float, miss_rate: float = 0.02
 ) -> DataFrame:
     """Nearly all similar pairs, by MinHash. Each is missed with a probability of at most ``miss_rate``.
 
     Two sets agree on the minimum of a hash function as often as their Jaccard index says. A set proposes
     candidates through a fixed number of such minima, however large it is. Candidates are verified exactly.
+
+    If one common element isn't enough, a set never proposes through its most popular one, which might be in
+    nearly all sets. That hides at most one of a pair's common elements, and more hash functions make up for it.
     """
-    hashes = 1 if min_jaccard >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - min_jaccard))
-    sets = _sized_sets(members, owner, element, min_common)
-    fingerprint = F.xxhash64("element")
-    winners = F.array(*(F.min_by(fingerprint, F.xxhash64(fingerprint, F.lit(seed))) for seed in range(hashes)))
+    agreement = min_jaccard * (1 - 1 / min_common if min_common > 1 else 1)
+    hashes = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
+    minima = f"array({', '.join(f'min_by(mark, xxhash64(mark, {seed}))' for seed in range(hashes))})"
+    if min_common > 1:
+        minima = f"array_remove({minima}, max_by(mark, popularity + hash(mark) / 1e10))"
+
+    sets = _described_sets(members, owner, element, min_common)
     # Keying on the winning element merges the buckets of all hash functions, so a pair is proposed once for
     # each element rather than once for each function.
-    buckets = sets.groupBy("owner", "size").agg(F.explode(F.array_distinct(winners)).alias("bucket"))
-    candidates = (
-        pairs_within(buckets, ["bucket"], "owner", carry=["size"])
-        .where(_is_enough(F.least("src_size", "dst_size"), min_common, min_jaccard))
-        .drop("bucket")
-        .distinct()
-    )
-    return _verified(candidates, sets, min_common, min_jaccard)
+    signatures = sets.withColumn("mark", F.xxhash64("element")).groupBy("owner", "size")
+    buckets = signatures.agg(F.explode(F.array_distinct(F.expr(minima))).alias("bucket"))
+    candidates = pairs_within(buckets, ["bucket"], "owner", carry=["size"])
+    sizes_fit = _is_enough(F.least("src_size", "dst_size"), min_common, min_jaccard)
+    return _verified(candidates.where(sizes_fit), sets, min_common, min_jaccard)
 
 
-def _sized_sets(members: DataFrame, owner: str, element: str, min_size: int) -> DataFrame:
+def _described_sets(members: DataFrame, owner: str, element: str, min_size: int) -> DataFrame:
+    """``owner, element, size, popularity`` of the sets with ``min_size`` elements or more."""
     rows = members.select(owner, element).toDF("owner", "element")
     sizes = rows.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
-    return materialize(attach(rows, sizes, ["owner"]))
+    sets = store(attach(rows, sizes, ["owner"]))
+    popularity = sets.rows.groupBy("element").agg(F.count("*").alias("popularity"))
+    return store(attach(sets.rows, popularity, ["element"]), replaces=sets).rows
 
 
 def _jaccard(common: Column) -> Column:
@@ -82,7 +95,7 @@ def _verified(candidates: DataFrame, sets: DataFrame, min_common: int, min_jacca
     """Count common elements by looking up each element of the smaller set in the larger one."""
     pair = ["src", "dst", "src_size", "dst_size"]
     elements = sets.select("owner", "element")
-    oriented = materialize(candidates).selectExpr(
+    oriented = materialize(candidates.select(*pair).distinct()).selectExpr(
         *pair, "if(src_size < dst_size, src, dst) AS smaller", "if(src_size < dst_size, dst, src) AS larger"
     )
     lookups = oriented.join(elements.toDF("smaller", "element"), "smaller")
@@ -91,5 +104,6 @@ def _verified(candidates: DataFrame, sets: DataFrame, min_common: int, min_jacca
         .groupBy(*pair)
         .agg(F.count("*").alias("common"))
         .where(_is_enough(F.col("common"), min_common, min_jaccard))
+        .withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})
         .select("src", "dst", "common", _jaccard(F.col("common")).alias("jaccard"))
     )

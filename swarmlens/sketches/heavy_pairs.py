@@ -1,37 +1,38 @@
-"""The heaviest edges of a network, found without a count for every pair."""
+"""The heaviest edges of a projection, found without a count for every pair."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.workspace import store
+from swarmlens.operators.joins import attach
+from swarmlens.operators.pairs import pairs_within
+from swarmlens.workspace import materialize
 
-_ROWS = 3
+_SKETCH_ROWS = 3
 _COUNTERS_PER_HEAVY_PAIR = 8
 
 
-def heavy_pairs(pairs: DataFrame, one_in: int = 5000) -> DataFrame:
-    """The ``src, dst`` that make up at least one in ``one_in`` rows of ``pairs``, in two passes.
+def heavy_pairs(members: DataFrame, group: Sequence[str], node: str, one_in: int = 5000) -> DataFrame:
+    """The ``src, dst`` whose shared groups make up at least one in ``one_in`` of the ``total_weight``.
 
-    The first pass fills a count-min sketch whose size depends only on ``one_in``. A pair's counters can only
-    overstate it, so a pair with a low counter is out. The second pass counts the few that remain, which makes
-    ``weight_estimate`` exact. Neither pass shuffles the other pairs. ``total_weight`` counts all rows.
+    The total follows from the sizes of the groups. A node in fewer groups than the threshold is in no heavy pair,
+    and is left out before any pair is formed. The other pairs fill a count-min sketch whose size depends only on
+    ``one_in``. Its counters can only overstate, so a pair with a low counter is out. A second pass counts the few
+    that remain, which makes ``weight_estimate`` exact. No other pair is ever shuffled.
     """
+    members = materialize(members)
+    total = members.groupBy(*group).count().selectExpr("coalesce(sum(count * (count - 1) DIV 2), 0)").first()[0]
+    is_heavy = F.col("count") >= -(-total // one_in)
+    frequent = attach(members, members.groupBy(node).count().where(is_heavy), [node], "left_semi")
+    pairs = pairs_within(frequent, group, node).select("src", "dst", F.xxhash64("src", "dst").alias("pair"))
+
     width = _COUNTERS_PER_HEAVY_PAIR * one_in
-    counters = [row * width + F.pmod(F.xxhash64("_pair", F.lit(row)), F.lit(width)) for row in range(_ROWS)]
-    hashed = pairs.select("src", "dst", F.xxhash64("src", "dst").alias("_pair"))
-    sketch = store(
-        hashed.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").count(),
-        increments=F.sum("count"),
-    )
-    total = (sketch.metrics["increments"] or 0) // _ROWS
-    threshold = -(-total // one_in)
-
-    # Each row's counters add up to the total, so no more than one_in of them can reach the threshold.
-    high = F.broadcast(sketch.rows.where(F.col("count") >= threshold).select("counter"))
+    counters = [row * width + F.pmod(F.xxhash64("pair", F.lit(row)), F.lit(width)) for row in range(_SKETCH_ROWS)]
+    sketch = pairs.select(F.explode(F.array(*counters)).alias("counter")).groupBy("counter").count()
+    # A row's counters add up to at most the total, so no more than one_in of them can reach the threshold.
+    high = F.broadcast(materialize(sketch.where(is_heavy).select("counter")))
     for counter in counters:
-        hashed = hashed.join(high, counter == F.col("counter"), "left_semi")
-    return (
-        hashed.groupBy("src", "dst")
-        .agg(F.lit(total).cast("bigint").alias("total_weight"), F.count("*").alias("weight_estimate"))
-        .where(F.col("weight_estimate") >= threshold)
-    )
+        pairs = pairs.join(high, counter == F.col("counter"), "left_semi")
+    counted = pairs.groupBy("src", "dst").count().where(is_heavy)
+    return counted.selectExpr("src", "dst", f"{total}L AS total_weight", "count AS weight_estimate")

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.functions.dates import split_date
-from swarmlens.operators.pairs import pairs_within
 from swarmlens.operators.similarity import probably_similar_sets
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, audiences, memberships
 from swarmlens.sketches.audience import add_daily_sketches, roll_up
 from swarmlens.sketches.heavy_pairs import heavy_pairs
 from swarmlens.sketches.swarm_sizes import size_quantiles
 from swarmlens.sources.crawl import Crawl
-from swarmlens.workspace import materialize, scratch_path
+from swarmlens.workspace import scratch_path
 
 
 def approx_audience_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,5 +31,4 @@ def approx_similar_torrents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_torrent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The torrent pairs that carry at least one 5000th of the weight of the whole crawl's network."""
-    members = materialize(memberships(Crawl.from_folder(spark, data_dir), DEFAULT_CAP))
-    return heavy_pairs(pairs_within(members, PEER_DAY, "infohash"))
+    return heavy_pairs(memberships(Crawl.from_folder(spark, data_dir), DEFAULT_CAP), PEER_DAY, "infohash")

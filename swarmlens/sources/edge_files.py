@@ -77,8 +77,9 @@ class EdgeTree:
         # Ranges give each period few files, yet spread a period that holds most edges over many tasks.
         ranges = split_date(edges).repartitionByRange(task_count(self.spark), *self._levels, "src", "dst")
         lines = ranges.select(*self._levels, _edge_line(edges))
+        # A dynamic overwrite stages in a folder of its own, so runs for different periods can share the tree at once.
         writer = lines.write.partitionBy(*self._levels).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite" if previous else "append").text(str(self._root))
+        writer.mode("overwrite").text(str(self._root))
         for folder, files in previous.items():
             if files and (self._root / folder).glob("*") == files:
                 lines.select("value").limit(0).write.mode("overwrite").text(str(self._root / folder))

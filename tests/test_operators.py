@@ -81,6 +81,16 @@ def test_projection_takes_any_column_names(spark):
     assert rows(projected) == [("a", "b", 1, 1, 2 / 3)]
 
 
+@pytest.mark.parametrize("join, popular, own", [(similar_sets, 5, 3), (probably_similar_sets, 1, 2)])
+def test_elements_that_all_sets_share_do_not_make_all_pairs_candidates(spark, join, popular, own):
+    """Comparing all pairs of these sets would take many minutes. Only the last two are alike."""
+    owners = 100_000
+    first_own = f"least(id, {owners - 2}) * {own}"
+    elements = f"concat(sequence({-popular}L, -1), sequence({first_own}, {first_own} + {own - 1}))"
+    members = spark.range(owners).selectExpr("id", f"explode({elements}) AS element")
+    assert rows(join(members, "id", "element", 2, 0.5)) == [(owners - 2, owners - 1, popular + own, 1.0)]
+
+
 @pytest.mark.parametrize("min_common, min_jaccard", [(1, 0.1), (3, 0.6), (2, 1.0)])
 def test_similarity_joins_against_all_pairs(spark, min_common, min_jaccard):
     rng = random.Random(min_common)

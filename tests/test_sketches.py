@@ -64,6 +64,7 @@ def test_heavy_torrent_pairs_are_exactly_those_above_the_threshold(spark, folder
     assert rows(queries.approx_heavy_torrent_pairs(spark, folder)) == sorted(exact)
 
 
-def test_heavy_pairs_stand_out_in_a_crowded_sketch(spark):
-    pairs = spark.range(10_000).selectExpr("0 AS src", "if(id < 1000, 1, if(id < 1999, 2, id)) AS dst")
-    assert rows(heavy_pairs(pairs, one_in=10)) == [(0, 1, 10_000, 1000)]
+def test_a_pair_of_frequent_nodes_just_below_the_threshold_is_not_heavy(spark):
+    partner = "if(id < 1000, 1, if(id < 1999, 2, id))"
+    members = spark.range(10_000).selectExpr("id", f"explode(array(if(id < 9000, 0, 2), {partner})) AS node")
+    assert rows(heavy_pairs(members, ["id"], "node", one_in=10)) == [(0, 1, 10_000, 1000)]

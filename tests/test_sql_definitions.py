@@ -1,20 +1,37 @@
 """Every query that SQL can state returns exactly that, on the sample crawl and on a very odd one."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from swarmlens.cli import standard_queries
 from swarmlens.sql_definitions import sql_definition
-from tests.support import assert_matches_sql, run_sql, sample_folder
+from tests.support import assert_same_table, run_sql, sample_folder
 
 DEFINED = {name: query for name, query in standard_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_crawl(spark, name):
-    assert_matches_sql(spark, DEFINED[name], sample_folder("sf0.001"))
+@pytest.fixture(scope="module")
+def folders(odd_folder):
+    return {"sample": sample_folder("sf0.01"), "odd": odd_folder}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
+
+    def run(name, crawl):
+        return DEFINED[name](spark, folders[crawl]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {(case["name"], case["crawl"]): threads.submit(run, **case) for case in cases}
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("crawl", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_odd_crawl(spark, odd_folder, name):
-    assert run_sql(odd_folder, sql_definition(DEFINED[name])).num_rows > 0
-    assert_matches_sql(spark, DEFINED[name], odd_folder)
+def test_query_matches_its_definition(results, folders, name, crawl):
+    expected = run_sql(folders[crawl], sql_definition(DEFINED[name]))
+    assert expected.num_rows > 0
+    assert_same_table(results[name, crawl].result(), expected)
