@@ -90,6 +90,7 @@ def _dependencies(graph: Graph, sources: DataFrame) -> DataFrame:
         )
         if below is not None:
             state = state.where(F.col("depth") < levels.stop).union(below.where(F.col("depth") == levels.stop))
+        state = graph.side_by_side(state, "source")
         for level in reversed(levels):
             if level > 0:
                 state = _pass_back(graph, state, level)
@@ -119,7 +120,8 @@ def _search(graph: Graph, sources: DataFrame) -> list[tuple[Stored, range]]:
     bands: list[tuple[Stored, range]] = []
     levels = range(2)
     while levels:
-        band = store(chain(state, expand, len(levels)), frontier=F.count_if("is_frontier"))
+        searches = graph.side_by_side(state, "source")
+        band = store(chain(searches, expand, len(levels)), frontier=F.count_if("is_frontier"))
         bands.append((band, levels))
         state = band.rows.where(F.col("depth") >= levels[-1])
         frontier = band.metrics["frontier"]

@@ -6,8 +6,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swarmlens.operators.joins import never_broadcast
 from swarmlens.operators.pairs import both_directions
-from swarmlens.workspace import Stored, materialize, store
+from swarmlens.workspace import Stored, materialize, store, task_count
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -15,12 +16,16 @@ Step = Callable[[DataFrame], DataFrame]
 # but has more to redo when an executor is lost and overshoots the last useful step by more.
 STEPS_PER_CUT = 4
 
+# The edges of a graph up to this measured size are broadcast. Those of a larger one are joined by shuffle.
+BROADCAST_BYTES = 64 * 2**20
+
 
 class Graph:
     """A graph prepared for many passes. Vertex ids may be of any type that Spark can order."""
 
-    def __init__(self, edges: DataFrame):
+    def __init__(self, edges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
         self.edges = materialize(edges.select("src", "dst", "weight"))
+        self._broadcast_bytes = broadcast_bytes
 
     @property
     def arcs(self) -> DataFrame:
@@ -46,7 +51,16 @@ class Graph:
         """
         copies = state.selectExpr("*", f"explode(if({active}, array(true, false), array(true))) AS own")
         payload = [name for name in state.columns if name != "id"]
-        return copies.join(self._routes, ["id", "own"]).selectExpr("neighbour AS id", "own", "weight", *payload)
+        routes = F.broadcast(self._routes.rows) if self._is_small else never_broadcast(self._routes.rows)
+        return copies.join(routes, ["id", "own"]).selectExpr("neighbour AS id", "own", "weight", *payload)
+
+    def side_by_side(self, state: DataFrame, search: str) -> DataFrame:
+        """Deal out many independent searches, so that steps on a broadcast graph need no shuffle at all."""
+        return state.repartition(task_count(state.sparkSession), search) if self._is_small else state
+
+    @property
+    def _is_small(self) -> bool:
+        return (self._routes.metrics["bytes"] or 0) <= self._broadcast_bytes
 
     @cached_property
     def _vertices(self) -> Stored:
@@ -54,9 +68,10 @@ class Graph:
         return store(totals, count=F.count("*"))
 
     @cached_property
-    def _routes(self) -> DataFrame:
+    def _routes(self) -> Stored:
         loops = self.vertices.selectExpr("id", "id AS neighbour", "0 AS weight", "true AS own")
-        return materialize(self.arcs.withColumn("own", F.lit(False)).unionByName(loops))
+        routes = self.arcs.withColumn("own", F.lit(False)).unionByName(loops)
+        return store(routes, bytes=F.expr("sum(64 + 3 * octet_length(string(id)))"))
 
 
 def gather(messages: DataFrame, /, *keys: str, **aggregates: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from swarmlens.graph import centrality, communities, connectivity, distances, queries, structure
 from swarmlens.graph.betweenness import approximate_betweenness
 from swarmlens.graph.evolution import transitions
-from swarmlens.graph.messaging import Graph, gather
+from swarmlens.graph.messaging import BROADCAST_BYTES, Graph, gather
 from tests import brute_force
 from tests.made_up import frame
 from tests.support import EAGER_SKEW_HANDLING, final_plan, rows, sample_folder, select
@@ -19,8 +19,8 @@ EDGES = "src bigint, dst bigint, weight double"
 TORRENT_NETWORK = "SELECT src, dst, count(*) FROM torrent_pairs GROUP BY ALL"
 
 
-@pytest.fixture(scope="module")
-def zoo(spark):
+@pytest.fixture(scope="module", params=[BROADCAST_BYTES, 0], ids=["broadcast", "shuffled"])
+def zoo(request, spark):
     """A clique with a chain and a star hanging from it, a square, and an edge between the extreme ids."""
     rng = random.Random(3)
     pairs = [
@@ -31,7 +31,7 @@ def zoo(spark):
         (-(2**63), 2**63 - 1),
     ]
     edges = [(src, dst, 10 ** rng.uniform(-4, 3)) for src, dst in pairs]
-    return Graph(frame(spark, EDGES, edges)), brute_force.adjacency(edges)
+    return Graph(frame(spark, EDGES, edges), request.param), brute_force.adjacency(edges)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,7 @@ def sample():
 
 def test_the_edges_of_a_hub_are_split_over_tasks_in_every_step(spark, configure):
     configure(EAGER_SKEW_HANDLING)
-    graph = Graph(spark.range(1, 60_000).selectExpr("0L AS src", "xxhash64(id) AS dst", "1D AS weight"))
+    graph = Graph(spark.range(1, 60_000).selectExpr("0L AS src", "xxhash64(id) AS dst", "1D AS weight"), 0)
     state = graph.vertices.selectExpr("id", "1L AS walks")
     for _ in range(2):
         state = gather(graph.send(state), "id", walks="sum(walks)")
