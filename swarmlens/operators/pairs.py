@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from swarmlens.functions.sampling import uniform
 from swarmlens.workspace import task_count
 
 BLOCK_SIZE = 128
@@ -27,27 +28,26 @@ def pairs_within(
 
     A self-join would leave all n(n-1)/2 pairs of a large group to one task, and adaptive execution would not
     notice, since it sees only the n input rows. Here a group is hashed into blocks of about ``block_size``
-    nodes, and every two blocks form a tile. Tiles are dealt out to tasks one by one, so both the list that a
-    task holds and the pairs it draws from it are bounded, whatever the size of the group. The pairs are
+    nodes at most, and every two blocks form a tile. Tiles are dealt out to tasks one by one, so both the list
+    that a task holds and the pairs it draws from it are bounded, whatever the size of the group. The pairs are
     streamed: a ``groupBy`` on the result sums them up before anything more is shuffled.
 
-    The only step that sees a whole group counts its n distinct nodes, and can spill to disk while it does.
+    A group is in one place only while its nodes are counted. That step can spill, and its rows number only
+    about the square root of the group's pairs.
     """
-    nodes = F.col("_nodes")
-    blocks = F.ceil(nodes / block_size).cast("int")
+    blocks = F.expr(f"int(pow(2, ceil(log2(ceil(_nodes / {block_size})))))")
     placed = (
         members.withColumn("_nodes", F.count("*").over(Window.partitionBy(*group)))
-        .where(nodes >= (1 if self_pairs else 2))
-        .withColumn("_block", F.pmod(F.hash(node), blocks))
-        .withColumn("_partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")})
+        .where(F.col("_nodes") >= (1 if self_pairs else 2))
+        .withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})
+        .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _partner")
+        .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
     )
-    # An explicit task count stops adaptive execution from merging partitions whose output is far larger than
-    # their input.
-    tile = [*group, "_low", "_high"]
+    tasks = task_count(members.sparkSession)
     tiles = (
-        placed.repartition(task_count(members.sparkSession), *tile)
-        .groupBy(*tile, *constants)
+        placed.withColumn("_task", _task_of_tile(group, tasks))
+        .repartitionById(tasks, "_task")
+        .groupBy(*group, "_task", "_low", "_high", *constants)
         .agg(F.collect_list(F.struct(node, "_block", *carry)).alias("_members"))
     )
     src = ["src", "_src_block", *(f"src_{name}" for name in carry)]
@@ -57,10 +57,22 @@ def pairs_within(
         .select("*", F.inline("_members").alias(*dst))
         .where("_low = _high OR _src_block <> _dst_block")
         .where("src <= dst" if self_pairs else "src < dst")
-        .drop("_low", "_high", "_members", "_src_block", "_dst_block")
+        .drop("_task", "_low", "_high", "_members", "_src_block", "_dst_block")
     )
 
 
+def _task_of_tile(group: Sequence[str], tasks: int) -> Column:
+    """Lay a group's tiles end to end across all tasks, each as long as its share of the pairs.
+
+    A tile goes to a random task within its stretch, so all tasks get equal work. Block counts are powers of two,
+    so large groups are cut alike and their tiles for the same pairs meet in the same few tasks. There they are
+    summed before the shuffle, which tiles scattered over thousands of tasks would hardly ever be.
+    """
+    start = F.expr("pow(_high, 2) + 2 * _low")
+    length = F.expr("if(_low = _high, 1, 2)")
+    return ((start + uniform(*group) * length) / F.pow("_blocks", 2) * tasks).cast("int")
+
+
 def both_directions(edges: DataFrame, first: str, second: str) -> DataFrame:
     """Each edge once from either end, with ``src`` and ``dst`` replaced by ``first`` and ``second``."""
     ends = F.expr("inline(array(struct(src AS a, dst AS b), struct(dst AS a, src AS b)))")

@@ -63,8 +63,11 @@ class VersionedTable:
         return rows.where(~F.col(DELETED)).select(*self._columns)
 
     def commit(self, version: int, changes: DataFrame, note: dict[str, Any] | None = None) -> None:
-        """Apply ``changes`` as ``version``. A version that is committed already stays as it is."""
-        if version <= max(self.versions(), default=-1):
+        """Apply ``changes`` as ``version``. Committing the latest version again changes nothing."""
+        latest = max(self.versions(), default=-1)
+        if version < latest:
+            raise ValueError(f"{self._root} is at version {latest} already and can't take version {version}")
+        if version == latest:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         stamped = changes.select(*self._columns, deleted, F.lit(version).cast("bigint").alias("_version"))

@@ -34,7 +34,13 @@ def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
     pairs = pairs_within(spark.range(size).withColumn("team", F.col("id") < 0), ["team"], "id")
     per_task = [count for _, count in rows(pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
     assert sum(per_task) == size * (size - 1) // 2
-    assert max(per_task) < sum(per_task) / 4
+    assert max(per_task) < sum(per_task) / 7
+
+
+def test_the_same_pair_of_many_large_groups_arises_in_few_tasks(spark):
+    members = spark.range(40 * 64).selectExpr("id DIV 64 AS team", "id % 64 AS node")
+    pairs = pairs_within(members, ["team"], "node", block_size=8).withColumn("task", F.spark_partition_id())
+    assert pairs.select("src", "dst", "task").distinct().count() < 1.5 * (64 * 63 // 2)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])

@@ -83,6 +83,8 @@ def test_a_version_is_invisible_until_published_and_is_committed_once(spark, tmp
     for _ in range(2):
         table.commit(1, spark.range(1, 2))
     assert rows(table.read()) == [(0,), (1,)]
+    with pytest.raises(ValueError, match="at version 1 already"):
+        table.commit(0, spark.range(1))
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_only_they_are_released(spark):
