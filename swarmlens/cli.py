@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import os
 from collections.abc import Callable, Sequence
 from functools import partial
 from types import ModuleType
@@ -45,6 +46,14 @@ STREAMS = (
     "edge-merge",
 )
 
+# For a plain "python -m swarmlens". Under spark-submit, all settings are left to the caller.
+LOCAL_SETTINGS = {
+    "spark.driver.memory": "4g",
+    "spark.sql.shuffle.partitions": os.cpu_count(),
+    "spark.sql.codegen.cache.maxEntries": 2000,
+    "spark.ui.enabled": False,
+}
+
 
 def queries_of(module: ModuleType) -> list[Query]:
     """The public functions that a ``queries`` module defines."""
@@ -59,16 +68,24 @@ def standard_queries() -> dict[str, Query]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job in the active Spark session, or in a new one that ``spark-submit`` configures."""
+    """Run one job in the active Spark session, or in a new one."""
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or SparkSession.builder.appName(f"swarmlens {args.command}").getOrCreate()
+    spark = SparkSession.getActiveSession() or _new_session(args)
     try:
         args.run(spark, args)
     except (ValueError, OSError, AnalysisException) as error:
         parser.exit(1, f"swarmlens {args.command}: {error}\n")
 
 
+def _new_session(args: argparse.Namespace) -> SparkSession:
+    builder = SparkSession.builder.appName(f"swarmlens {args.command}")
+    if getattr(args, "database", None):
+        builder = builder.enableHiveSupport()
+    started_by_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    return (builder if started_by_spark_submit else builder.config(map=LOCAL_SETTINGS)).getOrCreate()
+
+
 def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     elsewhere = {role: source for role in ROLES if (source := getattr(args, role))}
     if args.database:

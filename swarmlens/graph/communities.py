@@ -39,21 +39,24 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
     """``<by>, node, community, members``: a split of each graph with high modularity.
 
     This is the Louvain method (Blondel et al., 2008) with parallel moves. Vertices move to the neighbouring
-    community that raises modularity most, then each community becomes one vertex of the next level. It ends
-    at a level whose moves promise less than ``tolerance``. A community is named after its smallest node.
+    community that raises modularity most, then each community becomes one vertex of the next level, until the
+    moves of a level promise less than ``tolerance``. At the end the original vertices may move once more, since
+    some were merged too early. A community is named after its smallest node.
     """
-    numbering = Numbering(edges, by)
-    links = _first_level(numbering, by)
-    members = numbering.nodes.withColumnRenamed("id", "community")
+    numbering = Numbering(edges, by, repeatable=True)
+    links = original_links = _first_level(numbering, by)
+    assignment = numbering.nodes.selectExpr("id", "id AS community")
     for level in count():
-        communities, promised = _settle_level(links, level, seed)
-        members = _relabel(members, communities, "community")
+        singletons = _vertices(links).withColumn("community", F.col("id"))
+        communities, promised = _settle(links, singletons, f"{seed}/{level}")
+        assignment = _relabel(assignment, communities, "community")
         if promised < tolerance:
             break
         merged = _relabel(_relabel(links, communities, "id"), communities, "neighbour")
         links = _with_strength(gather(merged, "id", "neighbour", "total", weight="sum(weight)"))
+    refined, _ = _settle(original_links, _vertices(original_links).join(assignment, "id"), f"{seed}/last")
 
-    members = materialize(members)
+    members = numbering.decode(refined)
     names = gather(members, "community", name="min(node)", members="count(*)")
     return attach(members, names, ["community"]).selectExpr(*by, "node", "name AS community", "members")
 
@@ -75,12 +78,16 @@ def _with_strength(links: DataFrame) -> DataFrame:
     return materialize(attach(links, gather(links, "id", strength="sum(weight)"), ["id"]))
 
 
-def _settle_level(links: DataFrame, level: int, seed: int) -> tuple[DataFrame, float]:
-    """``id, community`` for one level, and the modularity that the moves of its first sweep promised."""
-    state = store(links.where("id = neighbour").selectExpr("id", "id AS community", "strength"))
+def _vertices(links: DataFrame) -> DataFrame:
+    return links.where("id = neighbour").select("id", "strength")
+
+
+def _settle(links: DataFrame, start: DataFrame, draw: str) -> tuple[DataFrame, float]:
+    """``id, community`` after sweeps of moves from ``start``, and the modularity that the first sweep promised."""
+    state = store(start)
     gains: list[float] = []
     while len(gains) < _MAX_SWEEPS and (not gains or gains[-1] >= _LEVEL_TOLERANCE):
-        may_move = uniform("id", F.lit(f"{level}/{len(gains)}"), seed=seed) < _MOVE_CHANCE
+        may_move = uniform("id", F.lit(f"{draw}/{len(gains)}")) < _MOVE_CHANCE
         community = F.when(may_move, F.col("best")).otherwise(F.col("home"))
         moved = _best_moves(links, state.rows).select("id", community.alias("community"), "strength", "gain")
         state = store(moved, replaces=state, gain=F.sum("gain"))

@@ -27,7 +27,11 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         contracted = _contract(remaining.rows, merges[-1], by).distinct()
         remaining = store(contracted, replaces=remaining, count=F.count("*"))
 
-    roots = materialize(reduce(lambda later, earlier: _advance(later, by, earlier), reversed(merges)))
+    # Going from the last pass to the first, only the final join has a row for every vertex.
+    roots = merges.pop()
+    for earlier in reversed(merges):
+        roots = _advance(roots, by, earlier)
+    roots = materialize(roots)
     sizes = gather(roots, *by, "root", component_size="count(*)")
     return attach(roots, sizes, [*by, "root"]).selectExpr(*by, "id", "root AS component", "component_size")
 

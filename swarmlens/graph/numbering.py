@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach_to_ends
+from swarmlens.operators.ranking import numbered
 from swarmlens.workspace import materialize
 
 
@@ -13,15 +14,19 @@ class Numbering:
     """Numbers the nodes of one graph, or of one graph for each value of the ``by`` columns.
 
     A node that occurs in several graphs gets a different id in each, so the series becomes one disconnected
-    graph that an algorithm handles in a single run. Within a graph, ids are in the order of the nodes.
+    graph that an algorithm handles in a single run. The ids depend on the partitioning, unless they are asked to
+    be ``repeatable``, which takes a sort. Either way they are stored, so a retried task can't change them.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), *, repeatable: bool = False):
         self._by = list(by)
         self._edges = materialize(edges.select(*by, "src", "dst", "weight"))
         nodes = self._edges.select(*by, F.explode(F.array("src", "dst")).alias("node")).distinct()
-        # The ids depend on the partitioning. Storing them fixes them for good, whichever task is retried.
-        self.nodes = materialize(nodes.orderBy(*by, "node").withColumn("id", F.monotonically_increasing_id()))
+        if repeatable:
+            nodes = numbered(nodes, [], nodes.columns).selectExpr(*nodes.columns, "position AS id")
+        else:
+            nodes = nodes.withColumn("id", F.monotonically_increasing_id())
+        self.nodes = materialize(nodes)
 
     @property
     def edges(self) -> DataFrame:

@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="swarmlens-"))
     return context.getCheckpointDir()
@@ -89,4 +89,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage gets when its input size says little about its work."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    # One machine gains nothing from more than a few tasks per core, and a cluster may still be growing.
+    return min(partitions, 4 * cores) if _is_local(spark) else partitions
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
