@@ -55,10 +55,12 @@ def triangles(graph: Graph) -> DataFrame:
     edges = attach_to_ends(graph.edges, graph.vertices.select("id", "degree"), "id")
     upward = materialize(edges.selectExpr(f"if({rises}, src, dst) AS src", f"if({rises}, dst, src) AS dst"))
     lists = materialize(upward.groupBy(F.col("src").alias("id")).agg(F.collect_list("dst").alias("above")))
-    found = attach_to_ends(upward, lists, "id").selectExpr(
-        "src", "dst", "explode(array_intersect(src_above, dst_above)) AS apex"
+    bases = attach_to_ends(upward, lists, "id").selectExpr(
+        "src", "dst", "array_intersect(src_above, dst_above) AS apexes"
     )
-    counts = gather(found.selectExpr("explode(array(src, dst, apex)) AS id"), "id", triangles="count(*)")
+    # The two ends of an edge are credited with all its triangles at once, and each apex with one.
+    corners = bases.selectExpr("size(apexes) AS found", "posexplode(concat(array(src, dst), apexes)) AS (place, id)")
+    counts = gather(corners, "id", triangles="sum(if(place < 2, found, 1))")
     return (
         graph.vertices.join(counts, "id", "left")
         .fillna(0, ["triangles"])

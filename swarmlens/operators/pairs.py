@@ -68,9 +68,9 @@ def _task_of_tile(group: Sequence[str], tasks: int) -> Column:
     so large groups are cut alike and their tiles for the same pairs meet in the same few tasks. There they are
     summed before the shuffle, which tiles scattered over thousands of tasks would hardly ever be.
     """
-    start = F.expr("pow(_high, 2) + 2 * _low")
-    length = F.expr("if(_low = _high, 1, 2)")
-    return ((start + uniform(*group) * length) / F.pow("_blocks", 2) * tasks).cast("int")
+    start = F.expr("(pow(_high, 2) + 2 * _low) / pow(_blocks, 2)")
+    length = F.expr("if(_low = _high, 1, 2) / pow(_blocks, 2)")
+    return ((start + uniform(*group) * length) * tasks).cast("int")
 
 
 def both_directions(edges: DataFrame, first: str, second: str) -> DataFrame:
