@@ -25,7 +25,7 @@ class VersionedTable:
 
     Whenever ``fan_in`` folders hold equally many versions they are merged into one. Both the number of folders
     to read and the number of times a row is rewritten therefore grow only with the logarithm of the history.
-    No file is ever removed, so every version stays readable.
+    No file is ever removed, so every version stays readable until the :meth:`superseded` folders are expired.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), fan_in: int = 16):
@@ -75,6 +75,12 @@ class VersionedTable:
         manifest = json.dumps({"folders": folders, "note": note or {}})
         (self._root / f"versions/{version}.json").publish_text(manifest)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the latest version nor a replay of it reads. Ask while nothing is writing."""
+        latest = max(self.versions(), default=0)
+        needed = {*self._manifest()["folders"], *self._manifest(before=latest)["folders"]}
+        return [f"{self._root}/{name}" for name in self._root.glob("data/*") if name not in needed]
+
     def _merged(self, folders: dict[str, int]) -> dict[str, int]:
         """Merge the smallest ``folders``, given with the number of versions in each, if there are enough."""
         size = min(folders.values())

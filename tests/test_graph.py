@@ -54,6 +54,11 @@ def test_pagerank_solves_its_equations(zoo):
     assert dict(rows(centrality.pagerank(graph))) == pytest.approx(brute_force.pagerank(plain), rel=1e-8)
 
 
+def test_pagerank_of_the_sample(spark, sample):
+    folder, plain = sample
+    assert dict(rows(queries.graph_pagerank(spark, folder))) == pytest.approx(brute_force.pagerank(plain), rel=1e-8)
+
+
 def test_core_numbers(zoo):
     graph, plain = zoo
     expected = [(vertex, len(plain[vertex]), core) for vertex, core in brute_force.core_numbers(plain).items()]
@@ -75,6 +80,15 @@ def test_shortest_paths_from_the_largest_hubs(zoo):
         assert {row.id: row.distance for row in reached} == pytest.approx(brute_force.distances_from(plain, hub))
 
 
+def test_shortest_paths_of_the_sample(spark, sample):
+    folder, plain = sample
+    hubs = sorted(plain, key=lambda vertex: (-len(plain[vertex]), vertex))[:3]
+    found = queries.graph_shortest_paths(spark, folder).collect()
+    for column, measure in (("hops", brute_force.hops_from), ("distance", brute_force.distances_from)):
+        expected = {(hub, vertex): value for hub in hubs for vertex, value in measure(plain, hub).items()}
+        assert {(row.hub, row.id): row[column] for row in found} == pytest.approx(expected)
+
+
 def test_closeness_is_within_its_error(spark, sample):
     folder, plain = sample
     estimates = queries.approx_closeness(spark, folder).collect()
@@ -168,6 +182,13 @@ def test_sparsified_weights_are_unbiased_and_repeatable(spark, sample):
     assert rows(queries.graph_sparsify(spark, folder).select("src", "dst")) == drawn
 
 
+def test_every_weekly_community_of_the_odd_crawl_appears_in_the_evolution(spark, odd_folder):
+    events = queries.community_evolution(spark, odd_folder)
+    covered = events.select("week", "community", "members").dropna().distinct().groupBy("week").sum("members")
+    ends = "SELECT date_trunc('week', date)::DATE AS week, unnest([src, dst]) AS node FROM torrent_pairs"
+    assert rows(covered) == sorted(select(odd_folder, f"SELECT week, count(DISTINCT node) FROM ({ends}) GROUP BY week"))
+
+
 def test_transitions_name_each_kind_of_event(spark):
     first, second, after_gap = (datetime.date(2016, 2, day) for day in (1, 8, 22))
     weeks = {

@@ -73,6 +73,10 @@ def test_versions_insert_update_and_delete(spark, tmp_path, fan_in):
     assert rows(table.read(before=2)) == [("a", None), ("b", 1)]
     assert (table.note(), table.note(before=2)) == ({"at": 3}, {"at": 1})
 
+    in_use = table.read().inputFiles() + table.read(before=3).inputFiles()
+    assert len(table.superseded()) == {2: 4, 3: 3, 16: 0}[fan_in]
+    assert not any(folder in file for folder in table.superseded() for file in in_use)
+
 
 def test_a_version_is_invisible_until_published_and_is_committed_once(spark, tmp_path):
     table = VersionedTable(spark, tmp_path, "id bigint")
