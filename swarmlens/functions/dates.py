@@ -61,6 +61,11 @@ def is_on(dates: Iterable[DateLike]) -> Column:
     return F.expr(f"date IN ({literals})" if literals else "false")
 
 
+def is_in_hours(hours: range) -> Column:
+    """Whether a row's ``hour`` is one of ``hours``."""
+    return F.expr(f"hour IN ({', '.join(map(str, hours))})" if hours else "false")
+
+
 def date_set(date: Column | None = None) -> Column:
     """An aggregate of the distinct values of ``date`` as ISO text. The calendar bounds their number."""
     return F.sort_array(F.collect_set("date" if date is None else date)).cast("array<string>")

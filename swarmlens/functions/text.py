@@ -11,8 +11,10 @@ SEPARATOR = "\t"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 
-# The escape sign itself, then the characters that would split a line or be swallowed by a line reader.
-_ESCAPED = "%\t\n\r\ufeff"
+# The characters that would split a line or be swallowed by a line reader.
+_UNSAFE = "\t\n\r\ufeff"
+# A percent sign that a reader would take for the start of one of their codes, or of its own.
+_MISLEADING_PERCENT = "%(?=09|0A|0D|EF|25)"
 
 
 def leading_fields(line: Column, count: int) -> Column:
@@ -33,15 +35,15 @@ def parse_weight(field: Column) -> Column:
 
 def escape(text: Column) -> Column:
     """Percent-encode the few characters that can't stand in a field. Ordinary ids don't change."""
-    escaped = text
-    for character in _ESCAPED:
+    escaped = F.regexp_replace(text, _MISLEADING_PERCENT, quote("%"))
+    for character in _UNSAFE:
         escaped = F.replace(escaped, F.lit(character), F.lit(quote(character)))
-    return F.when(text.rlike(rf"\A[^{_ESCAPED}]*+\z"), text).otherwise(escaped)
+    return F.when(text.rlike(rf"\A[^%{_UNSAFE}]*+\z"), text).otherwise(escaped)
 
 
 def unescape(field: Column) -> Column:
     """Undo :func:`escape`."""
     text = field
-    for character in reversed(_ESCAPED):
+    for character in f"{_UNSAFE}%":
         text = F.replace(text, F.lit(quote(character)), F.lit(character))
     return F.when(field.contains("%"), text).otherwise(field)

@@ -13,6 +13,8 @@ from swarmlens.workspace import Stored, store
 
 # How many standard errors must fit into each tolerance.
 _SAFETY = 3.5
+# A search holds a row for each source and vertex, so more sources than this are split over several searches.
+_MAX_SOURCES_PER_SEARCH = 1024
 # Chained steps drag finished levels along, which pays only while a step is dominated by its fixed cost.
 _SMALL_FRONTIER = 10_000
 
@@ -42,7 +44,7 @@ def approximate_betweenness(
         drawn = wanted
         needed = sample.sources_needed(size, max_error, max_sum_error)
         if needed > sample.sources:
-            wanted += 1.25 * (needed - sample.sources + 1) / size
+            wanted += min(1.25 * (needed - sample.sources + 1), _MAX_SOURCES_PER_SEARCH) / size
     estimates = graph.vertices.join(sample.means, "id", "left")
     return estimates.selectExpr("id", "coalesce(mean, 0) AS betweenness")
 

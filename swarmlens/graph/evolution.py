@@ -1,6 +1,6 @@
 """How the communities of the torrent network change from week to week."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.graph.communities import louvain
@@ -46,7 +46,7 @@ def transitions(communities: DataFrame, min_shared: int = 2, min_share: float =
     matches = materialize(flows.where(F.col("shared") >= needed))
 
     weeks = current.select("week").distinct()
-    weeks = weeks.withColumn("has_week_before", F.datediff("week", F.lag("week").over(Window.orderBy("week"))) == 7)
+    weeks = weeks.join(weeks.selectExpr("date_add(week, 7) AS week", "true AS has_week_before"), "week", "left")
     matched = attach(matches, gather(matches, *new, predecessors="count(*)"), new)
     matched = attach(matched, gather(matches, *old, successors="count(*)"), old)
     born = current.select(*new).distinct().join(matches, new, "left_anti")

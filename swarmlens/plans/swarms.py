@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import is_in_hours
 from swarmlens.functions.traffic import UNIT_BYTES
 from swarmlens.operators.joins import never_broadcast
 from swarmlens.plans.catalog import sizes_in_gib
@@ -35,7 +36,7 @@ def peers_by_place(crawl: Crawl, cap: Cap, place: str, hours: range | None = Non
     if hours is None:
         rows = memberships(crawl, cap, place)
     else:
-        rows = memberships(crawl, cap, place, "hour").where(F.col("hour").isin(list(hours)))
+        rows = memberships(crawl, cap, place, "hour").where(is_in_hours(hours))
     return rows.groupBy(*period_of(rows), "infohash", place).agg(F.count("*").alias("peers"))
 
 

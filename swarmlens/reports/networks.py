@@ -72,9 +72,9 @@ def link_churn(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
         .groupBy("date")
         .agg(F.count("*").alias("links"), F.count_if("is_kept").alias("kept"))
     )
-    # One row per date is left, so this window is as small as the calendar.
-    day_before = Window.orderBy(F.unix_date("date")).rangeBetween(-1, -1)
-    return days.withColumn("links_before", F.coalesce(F.sum("links").over(day_before), F.lit(0))).selectExpr(
+    both_days = "stack(2, date, links, kept, 0L, date + 1, 0L, 0L, links) AS (date, links, kept, links_before)"
+    compared = days.selectExpr(both_days).groupBy("date").sum().toDF(*days.columns, "links_before")
+    return compared.where("links > 0").selectExpr(
         "date",
         "kept",
         "links - kept AS added",

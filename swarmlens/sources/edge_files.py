@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import DAY_FIELDS, split_date
+from swarmlens.functions.dates import DAY_FIELDS, is_in_hours, split_date
 from swarmlens.functions.text import SEPARATOR, escape, unescape
 from swarmlens.sources.dated_tables import no_rows
 from swarmlens.sources.files import Location
@@ -94,7 +94,7 @@ class EdgeTree:
         else:
             lines = no_rows(self.spark, schema)
         if self.hours is not None:
-            lines = lines.where(F.col("hour").isin(list(self.hours)))
+            lines = lines.where(is_in_hours(self.hours))
         return _typed_edges(lines, ids, weights, *keys)
 
     def _folders(self, levels: Sequence[str]) -> list[str]:

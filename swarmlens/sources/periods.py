@@ -4,12 +4,11 @@ import calendar
 import datetime
 from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import DateLike
+from swarmlens.functions.dates import DAY_FIELDS, DateLike
 
 
 def as_date(value: DateLike) -> datetime.date:
@@ -71,11 +70,13 @@ class Dates:
 
     def condition(self) -> Column:
         """A filter on the bare day fields, so that it prunes partitions and row groups."""
-        condition = F.lit(False)
-        for (year, month), dates in groupby(self.days(), lambda date: (date.year, date.month)):
-            days = [date.day for date in dates]
-            condition |= (F.col("year") == year) & (F.col("month") == month) & F.col("day").isin(days)
-        return condition
+        if not self._dates:
+            return F.lit(False)
+        # The last test is the exact one. The others are there because Parquet statistics can answer them.
+        allowed = {field: {getattr(date, field) for date in self._dates} for field in DAY_FIELDS}
+        allowed["year * 10000L + month * 100L + day"] = {int(str(date).replace("-", "")) for date in self._dates}
+        tests = (f"{value} IN ({', '.join(map(str, sorted(numbers)))})" for value, numbers in allowed.items())
+        return F.expr(" AND ".join(tests))
 
 
 Period = Months | Dates

@@ -67,7 +67,8 @@ class LiveAsTraffic(StreamJob):
     """The daily traffic between ASes. ``open_crawl`` gives each batch the current activity feed and catalog.
 
     A new peer changes the weight of every pair in its swarm, but of no other swarm. So a batch takes back what
-    the swarms it touches had contributed, and adds what they contribute now.
+    the swarms it touches had contributed, and adds what they contribute now. A membership is checked against the
+    cap once, when it first arrives, so the feed must be ahead of the stream.
     """
 
     def __init__(

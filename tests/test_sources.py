@@ -1,6 +1,7 @@
 """Reading the input tables, edge files, versioned tables and scratch space."""
 
 import datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ import pytest
 
 from swarmlens import Crawl, Dates, Months
 from swarmlens.functions.dates import dated
+from swarmlens.functions.text import escape, unescape
 from swarmlens.sources.edge_files import read_edge_list, write_edge_list
 from swarmlens.sources.files import Location
 from swarmlens.sources.tables import ACTIVITY, SchemaError
@@ -27,7 +29,8 @@ def test_only_real_dates_are_kept(spark):
 def test_a_period_filters_rows_as_it_tests_dates(spark):
     days = Months(2015).days() + Months(2016).days()
     table = frame(spark, "year int, month int, day int", [day.timetuple()[:3] for day in days])
-    for period in (Months(2016, 2, 3), Months(None, 12), Dates([]), Dates(["2015-03-01", datetime.date(2016, 2, 29)])):
+    scattered = Dates(datetime.date(year, year % 12 + 1, year % 28 + 1) for year in range(1, 3000))
+    for period in (Months(2016, 2, 3), Months(None, 12), Dates([]), Dates(["2015-03-01", "2016-02-29"]), scattered):
         assert rows(dated(table.where(period.condition()))) == [(day,) for day in days if day in period]
 
 
@@ -62,6 +65,14 @@ def test_any_id_and_weight_survives_the_text_form(spark, tmp_path):
     assert rows(read_edge_list(spark, tmp_path / "edges", "string")) == sorted(edges)
 
 
+def test_escaping_is_reversible_and_leaves_harmless_percent_signs_alone(spark):
+    pieces = ["", "%", "25", "09", "0", "EF%BB%BF", "\t", "\ufeff"]
+    ids = frame(spark, "id string", [("".join(parts),) for parts in product(pieces, repeat=4)] + [("ab%20",)])
+    escaped = ids.withColumn("field", escape(ids.id))
+    assert rows(escaped.where(unescape(escaped.field) != escaped.id)) == []
+    assert dict(rows(escaped))["ab%20"] == "ab%20"
+
+
 @pytest.mark.parametrize("fan_in", [2, 3, 16])
 def test_versions_insert_update_and_delete(spark, tmp_path, fan_in):
     table = VersionedTable(spark, tmp_path, "name string, count int", ["name"], fan_in)
