@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swarmlens.functions.dates import date_set, is_on
-from swarmlens.sources.versioned import VersionedTable
+from swarmlens.sources.versioned import DELETED, VersionedTable
 from swarmlens.workspace import Stored, store
 
 
@@ -78,8 +78,13 @@ def on_dates_of(batch: Stored) -> Column:
     return is_on(batch.metrics["dates"])
 
 
-def added_to(table: VersionedTable, increments: DataFrame, batch: Stored, version: int) -> DataFrame:
-    """The new totals of the keys among ``increments``, which hold one row per key."""
-    stored = table.read(before=version, where=on_dates_of(batch), matching=increments.select(*table.key))
-    sums = [F.sum(name).alias(name) for name in stored.columns if name not in table.key]
-    return stored.unionByName(increments).groupBy(*table.key).agg(*sums)
+def accumulate(
+    table: VersionedTable, increments: DataFrame, batch: Stored, version: int, delete_if: str = "false"
+) -> None:
+    """Add ``increments``, one row per key, to the table's sums, and delete the rows that ``delete_if`` names."""
+    added = store(increments)
+    known = table.read(before=version, where=on_dates_of(batch), matching=added.rows.select(*table.key))
+    sums = [F.sum(name).alias(name) for name in known.columns if name not in table.key]
+    totals = known.unionByName(added.rows).groupBy(*table.key).agg(*sums)
+    table.commit(version, totals.withColumn(DELETED, F.expr(delete_if)))
+    added.discard()

@@ -17,8 +17,7 @@ from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admit, usable
 from swarmlens.plans.swarms import with_swarm_peers
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.periods import Dates
-from swarmlens.sources.versioned import DELETED
-from swarmlens.streaming.job import StreamJob, added_to, on_dates_of
+from swarmlens.streaming.job import StreamJob, accumulate, on_dates_of
 from swarmlens.workspace import Stored, store
 
 
@@ -51,16 +50,14 @@ class LiveTorrentNetwork(StreamJob):
         # A peer within the cap adds its new pairs, and one that has just passed it takes back its old ones.
         # Either way, no more torrents than the cap are paired.
         paired = attach(members, effects, PEER_DAY).where("sign = 1 OR sign = -1 AND NOT is_new")
-        increments = store(
+        increments = (
             pairs_within(paired, PEER_DAY, "infohash", carry=["is_new"], constants=["sign"])
             .where("sign = -1 OR src_is_new OR dst_is_new")
             .groupBy(*self._edges.key)
             .agg(F.sum("sign").alias("weight"))
         )
-        edges = added_to(self._edges, increments.rows, batch, version)
-        self._edges.commit(version, edges.withColumn(DELETED, F.col("weight") == 0))
+        accumulate(self._edges, increments, batch, version, delete_if="weight = 0")
         self._memberships.commit(version, batch.rows)
-        increments.discard()
 
 
 class LiveAsTraffic(StreamJob):
@@ -100,11 +97,10 @@ class LiveAsTraffic(StreamJob):
             return traffic_edges(with_swarm_peers(swarms.where("size_gib IS NOT NULL")))
 
         terms = traffic(after.rows).union(traffic(before).withColumn("weight", -F.col("weight")))
-        increments = store(terms.groupBy(*self._edges.key).agg(F.sum("weight").alias("weight")))
-        self._edges.commit(version, added_to(self._edges, increments.rows, batch, version))
+        increments = terms.groupBy(*self._edges.key).agg(F.sum("weight").alias("weight"))
+        accumulate(self._edges, increments, batch, version)
         self._swarms.commit(version, after.rows)
         after.discard()
-        increments.discard()
 
 
 class LiveEdgeMerge(StreamJob):

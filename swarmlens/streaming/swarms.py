@@ -12,7 +12,7 @@ from swarmlens.functions.traffic import leecher_factor
 from swarmlens.plans.sightings import usable
 from swarmlens.plans.trackers import usable_reports
 from swarmlens.sources.versioned import VersionedTable
-from swarmlens.streaming.job import StreamJob, added_to
+from swarmlens.streaming.job import StreamJob, accumulate
 from swarmlens.workspace import Stored
 
 
@@ -38,7 +38,7 @@ class HourlySwarmSizes(StreamJob):
     def _apply(self, batch: Stored, version: int) -> None:
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(self._COUNTS)]
         growth = batch.rows.groupBy(*self._sizes.key).agg(*counts)
-        self._sizes.commit(version, added_to(self._sizes, growth, batch, version))
+        accumulate(self._sizes, growth, batch, version)
 
 
 class LeecherDemand(StreamJob):
@@ -65,4 +65,4 @@ class LeecherDemand(StreamJob):
 
     def _apply(self, batch: Stored, version: int) -> None:
         growth = batch.rows.groupBy(*self._swarms.key).sum().toDF(*batch.rows.columns)
-        self._swarms.commit(version, added_to(self._swarms, growth, batch, version))
+        accumulate(self._swarms, growth, batch, version)
