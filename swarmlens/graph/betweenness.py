@@ -20,7 +20,7 @@ _SMALL_FRONTIER = 10_000
 
 
 def approximate_betweenness(
-    graph: Graph, max_error: float = 0.05, max_sum_error: float = 0.1, min_sources: int = 256, seed: int = 0
+    graph: Graph, max_error: float = 0.05, max_sum_error: float = 0.1, min_sources: int = 320, seed: int = 0
 ) -> DataFrame:
     """``id, betweenness``: the estimated share of all shortest paths between others that pass each vertex.
 

@@ -43,7 +43,7 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
     moves of a level promise less than ``tolerance``. At the end the original vertices may move once more, since
     some were merged too early. A community is named after its smallest node.
     """
-    numbering = Numbering(edges, by, repeatable=True)
+    numbering = Numbering(edges.where("weight > 0"), by, repeatable=True)
     links = original_links = _first_level(numbering, by)
     assignment = numbering.nodes.selectExpr("id", "id AS community")
     for level in count():

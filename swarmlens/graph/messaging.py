@@ -21,10 +21,13 @@ BROADCAST_BYTES = 64 * 2**20
 
 
 class Graph:
-    """A graph prepared for many passes. Vertex ids may be of any type that Spark can order."""
+    """A graph prepared for many passes. Vertex ids may be of any type that Spark can order.
+
+    Only a positive weight makes an edge. The traffic networks also list pairs between which nothing flows.
+    """
 
     def __init__(self, edges: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
-        self.edges = materialize(edges.select("src", "dst", "weight"))
+        self.edges = materialize(edges.select("src", "dst", "weight").where("weight > 0"))
         self._broadcast_bytes = broadcast_bytes
 
     @property

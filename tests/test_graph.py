@@ -54,6 +54,11 @@ def test_pagerank_solves_its_equations(zoo):
     assert dict(rows(centrality.pagerank(graph))) == pytest.approx(brute_force.pagerank(plain), rel=1e-8)
 
 
+def test_pairs_without_traffic_are_not_edges(spark):
+    graph = Graph(frame(spark, EDGES, [(1, 2, 0.5), (2, 3, 0.0), (4, 5, 0.0)]))
+    assert dict(rows(centrality.pagerank(graph))) == pytest.approx({1: 0.5, 2: 0.5})
+
+
 def test_pagerank_of_the_sample(spark, sample):
     folder, plain = sample
     assert dict(rows(queries.graph_pagerank(spark, folder))) == pytest.approx(brute_force.pagerank(plain), rel=1e-8)
