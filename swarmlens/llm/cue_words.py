@@ -1,5 +1,7 @@
 """Finds the words that explain why whole texts were labelled as they were."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -21,34 +23,33 @@ def cue_words(sentences: Sentences, positive: np.ndarray, limit: int) -> np.ndar
 
     Word stems are picked as in boosting: one gains by its weight in positive texts and loses by that in the others,
     and the texts that it explains then weigh less. So a rare language gets its cues too, and a group of similar
-    texts can't pass off all its words as cues.
+    texts can't pass off all its words as cues. A stem that chance could have put where it is may only explain
+    texts that nothing else does.
     """
     if positive.all() or not positive.any() or not len(sentences.word_ids):
         return np.zeros(0, int)
     texts, words, uses = tally(sentences.owners[sentences.sentence_ids], sentences.word_ids)
     prominence = uses / np.sqrt(np.bincount(texts, uses)[texts])
-    stems = pa.array([f"{word} "[:length] for length in _STEM_LENGTHS for word in sentences.vocabulary])
-    stems = stems.dictionary_encode().indices.to_numpy().reshape(len(_STEM_LENGTHS), -1).astype(np.int64)
-    is_new = np.diff(stems, axis=0, prepend=-1) != 0
-
-    def weight_of_stems(word_weights: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.bincount(stems.ravel(), (is_new * word_weights).ravel()))
-
+    stems = _Stems(sentences.vocabulary)
     is_cue = np.zeros(len(sentences.vocabulary), bool)
     against = np.bincount(words, prominence * ~positive[texts], len(is_cue)) / (~positive).sum()
-    costs = _CAUTION * weight_of_stems(against)
+    counts = [stems.total(np.bincount(words, side[texts], len(is_cue))) for side in (positive, ~positive)]
     texts, words, prominence = [each[positive[texts]] for each in (texts, words, prominence)]
-    text_weights = positive / positive.sum()
-    while is_cue.sum() < limit and text_weights.sum() > _WEIGHT_LEFT:
-        support = np.bincount(words, prominence * text_weights[texts], len(is_cue)) * ~is_cue
-        gains = weight_of_stems(support) - costs
-        best = gains.argmax()
-        if gains[best] <= 0:
-            break
-        costs[best] = np.inf
-        found = largest((stems == best).any(axis=0) * (support - against), min(limit - is_cue.sum(), _WORDS_PER_STEM))
-        is_cue[found] = True
-        text_weights[np.unique(texts[np.isin(words, found)])] *= _EXPLAINED_WEIGHT
+
+    text_weights = positive * 1.0
+    for is_eligible, explained_weight in ((_is_significant(*counts), _EXPLAINED_WEIGHT), (counts[0] > 0, 0.0)):
+        text_weights = np.floor(text_weights)
+        costs = np.where(is_eligible, _CAUTION * np.sqrt(stems.total(against)), np.inf)
+        while is_cue.sum() < limit and text_weights.sum() > _WEIGHT_LEFT * positive.sum():
+            support = np.bincount(words, prominence * text_weights[texts], len(is_cue)) * ~is_cue / positive.sum()
+            gains = np.sqrt(stems.total(support)) - costs
+            if gains.max() <= 0:
+                break
+            costs[gains.argmax()] = np.inf
+            merits = stems.words_with(gains.argmax()) * (support - against)
+            found = largest(merits, min(limit - is_cue.sum(), _WORDS_PER_STEM))
+            is_cue[found] = True
+            text_weights[np.unique(texts[np.isin(words, found)])] *= explained_weight
     return np.flatnonzero(is_cue)
 
 
@@ -56,3 +57,30 @@ def largest(values: np.ndarray, count: int) -> np.ndarray:
     """The positions of the ``count`` largest positive values."""
     positive = np.flatnonzero(values > 0)
     return positive[np.argsort(-values[positive], kind="stable")[:count]]
+
+
+class _Stems:
+    """Numbers the stems of a vocabulary."""
+
+    def __init__(self, vocabulary: Sequence[str]):
+        stems = pa.array([f"{word} "[:length] for length in _STEM_LENGTHS for word in vocabulary]).dictionary_encode()
+        self._count = len(stems.dictionary)
+        self._of_words = stems.indices.to_numpy().reshape(len(_STEM_LENGTHS), -1)
+        self._is_new = np.diff(self._of_words, axis=0, prepend=-1) != 0
+
+    def total(self, values: np.ndarray) -> np.ndarray:
+        """For each stem, the sum of ``values`` over its words."""
+        words = np.flatnonzero(values)
+        weights = self._is_new[:, words] * values[words]
+        return np.bincount(self._of_words[:, words].ravel(), weights.ravel(), self._count)
+
+    def words_with(self, stem: int) -> np.ndarray:
+        return (self._of_words == stem).any(axis=0)
+
+
+def _is_significant(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:
+    """Whether a stem's share of hits is unlikely by chance, by a likelihood ratio that allows for trying all stems."""
+    rate = (hits.sum() + 1) / (hits.sum() + misses.sum() + 2)
+    trials = np.maximum(hits + misses, 1)
+    sides = ((hits, trials * rate), (misses, trials * (1 - rate)))
+    return sum(count * np.log(np.maximum(count, 1) / expected) for count, expected in sides) > np.log(len(hits))
