@@ -46,7 +46,7 @@ def measure_contamination(
     null or repeated. A repeated item counts once, and one without an id hits words but isn't listed. No documents
     give no rows, an empty benchmark leaves all clean, and other columns are ignored.
     """
-    vocabulary = None if full_index else benchmark.select(F.explode(index_words("text")).alias("term"))
+    vocabulary = None if full_index else benchmark.select(F.explode(index_words("text")).alias("word"))
     index = PositionalIndex(docs, keep, vocabulary)
     hit = F.expr("explode_outer(if(exact, sequence(start, start + length - 1), NULL)) AS hit")
     found = (

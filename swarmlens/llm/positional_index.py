@@ -10,7 +10,7 @@ from swarmlens.workspace import Stored, materialize, store
 
 # Runs of anything but ASCII punctuation, white space and control characters, once A to Z are in lower case.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-# No word is empty, so the empty term can mark the end of each document.
+# No word is empty, so the empty one can mark the end of each document.
 _END = ""
 # Lists are joined by stretches of 2 ** 5 positions, which bounds the partners of a posting in any document.
 _STRETCH_BITS = 5
@@ -18,35 +18,40 @@ _STRETCH_BITS = 5
 
 def index_words(column: str) -> Column:
     """The words of a text column as the index sees them. Null has none."""
-    return F.regexp_extract_all(F.translate(or_empty(column), ascii_uppercase, ascii_lowercase), F.lit(_WORD), 0)
+    text = or_empty(column)
+    # lower() is much faster than translate(), and does the same to text that is all ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
 
 
 class PositionalIndex:
     """The postings ``term, doc, position`` of every word, stored once and searched any number of times.
 
     The index is partitioned by document, so building it shuffles nothing and no frequent word is a hot key. ``doc``
-    numbers the input rows. A ``vocabulary`` with a ``term`` column makes a smaller index, for phrases of only those
-    words.
+    numbers the input rows, and ``term`` is the 64-bit hash of a word. A ``vocabulary`` with a ``word`` column makes a
+    smaller index, for phrases of only those words.
     """
 
     def __init__(self, docs: DataFrame, keep: Keep = ("doc_id",), vocabulary: DataFrame | None = None):
         rows = docs.select(F.monotonically_increasing_id().alias("doc"), F.struct(*keep).alias("row"), "text")
-        terms = F.posexplode(F.array_append(index_words("text"), _END)).alias("position", "term")
-        postings = rows.select("doc", "row", terms).withColumn("row", F.when(F.col("term") == _END, F.col("row")))
+        words = F.posexplode(F.array_append(index_words("text"), _END)).alias("position", "word")
+        row_at_end = F.when(F.col("word") == _END, F.col("row")).alias("row")
+        postings = rows.select("doc", "row", words).select(_term("word"), "doc", "position", row_at_end)
         if vocabulary is not None:
             end = docs.sparkSession.range(1).select(F.lit(_END))
-            wanted = measured(vocabulary.select("term").union(end).distinct())
+            wanted = measured(vocabulary.select("word").union(end).select(_term("word")).distinct())
             postings = lookup(postings, wanted.rows, wanted.metrics["bytes"], ["term"], "left_semi")
         self._stored = store(postings)
 
     @property
     def postings(self) -> DataFrame:
-        return self._stored.rows.where(F.col("term") != _END).select("term", "doc", "position")
+        return self._stored.rows.where(F.col("term") != _term(F.lit(_END))).select("term", "doc", "position")
 
     @property
     def documents(self) -> DataFrame:
         """``doc, row, n_words``, where ``row`` holds the kept columns."""
-        ends = self._stored.rows.where(F.col("term") == _END)
+        ends = self._stored.rows.where(F.col("term") == _term(F.lit(_END)))
         return ends.select("doc", "row", F.col("position").cast("bigint").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -84,8 +89,8 @@ class PositionalIndex:
 
     def _by_rarity(self, phrases: DataFrame) -> Stored:
         """``phrase, length, offset, term, rarity``, where the word with the shortest list has ``rarity`` 1."""
-        words = F.posexplode("words").alias("offset", "term")
-        terms = measured(phrases.select("phrase", F.size("words").alias("length"), words))
+        words = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
+        terms = measured(words.select("phrase", "length", "offset", _term("word")))
         size = terms.metrics["bytes"]
         lists = lookup(self.postings, terms.rows.select("term").distinct(), size, ["term"], "left_semi")
         counted = lookup(terms.rows, lists.groupBy("term").count(), size, ["term"], "left")
@@ -103,6 +108,10 @@ class PositionalIndex:
         )
 
 
+def _term(word: Column | str) -> Column:
+    return F.xxhash64(word).alias("term")
+
+
 def _intersect(probes: DataFrame, lists: DataFrame, slop: int) -> DataFrame:
     return probes.join(lists, ["doc", "stretch", "term"]).where(F.abs(F.col("position") - F.col("due")) <= slop)
 
