@@ -23,7 +23,7 @@ from swarmlens.llm.batches import map_groups, measure_text, valid_text
 from swarmlens.llm.corpus import Keep, among, document_key, lookup, measured, without
 from swarmlens.llm.jaccard_tiles import count_vector, screen_tile, verify_tile
 from swarmlens.llm.shingles import frequency_sketch, shingle_sets, sketch_cells
-from swarmlens.operators.joins import attach
+from swarmlens.operators.joins import attach, never_broadcast
 from swarmlens.workspace import materialize, store
 
 _TILE = ("block", "low", "high")
@@ -129,17 +129,17 @@ def _points(sets: DataFrame, chunk_size: int) -> DataFrame:
     pair belongs to the first block that it shares.
     """
     entries = sets.select("node", "n_shingles", F.explode("signatures").alias("block"))
-    shared = measured(entries.groupBy("block").count().where("count > 1").select("block"))
-    entries = store(lookup(entries, shared.rows, shared.metrics["bytes"], ["block"], "left_semi"))
+    shared = materialize(entries.groupBy("block").count().where("count > 1").select("block"))
+    entries = materialize(entries.join(never_broadcast(shared), "block", "left_semi"))
     members = "count(*) AS size", "max(n_shingles) AS longest", "min(node) AS first", "bit_xor(xxhash64(node)) AS all"
     blocks = (
-        entries.rows.groupBy("block")
+        entries.groupBy("block")
         .agg(*map(F.expr, members))
         .groupBy("size", "longest", "first", "all")
         .agg(F.min("block").alias("block"))
     )
     chunks = f"int(ceil(size / least({chunk_size}, ceil({_CHUNK_SHINGLES} / longest)))) AS chunks"
-    listed = attach(entries.rows.select("node", "block"), blocks.selectExpr("block", "size", chunks), ["block"])
+    listed = attach(entries.select("node", "block"), blocks.selectExpr("block", "size", chunks), ["block"])
     lists = listed.groupBy("node").agg(F.expr("sort_array(collect_list(struct(-size, block, chunks))) AS blocks"))
     return sets.select("node", "document", "copies", "vector").join(lists, "node")
 
