@@ -123,7 +123,9 @@ def scan_licenses(
     null or repeated, each repeat of a row gets the same result, no rows give no rows, and other columns are ignored.
     """
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
-    finding = F.expr("struct(round(probability, 6) AS probability, -paragraph, paragraph, family, similarity, template)")
+    finding = F.expr(
+        "struct(round(probability, 6) AS probability, -paragraph, paragraph, family, similarity, template)"
+    )
     findings = (
         classify_paragraphs(docs, model)
         .where(F.col("family") != UNKNOWN)

@@ -123,7 +123,9 @@ def fit_mixture(
 
     budget = min(budget_share, max_copies) * available.sum()
     supplies = [np.bincount(of_cells, available, len(named) + 1) for of_cells, named in zip(categories, values)]
-    targets = [_allot(budget, _wanted(margin, supply), max_copies * supply) for margin, supply in zip(margins, supplies)]
+    targets = [
+        _allot(budget, _wanted(margin, supply), max_copies * supply) for margin, supply in zip(margins, supplies)
+    ]
     factors = [np.full(len(supply), budget_share ** (1 / len(margins))) for supply in supplies]
     gap = _rake(factors, categories, available, targets, max_copies, tolerance * budget, max_sweeps) / max(budget, 1)
     raked = zip(margins, values, targets, factors)

@@ -18,7 +18,9 @@ TURNS = "conv_id bigint, turn bigint, role string, text string"
 def read_back(parts, template):
     """Each conversation's turns, and its masked texts."""
     formatted = F.col("formatted")
-    parsed = parts.select("conv_id", "part", template.turns(formatted), template.masked_texts(formatted, parts.loss_spans))
+    parsed = parts.select(
+        "conv_id", "part", template.turns(formatted), template.masked_texts(formatted, parts.loss_spans)
+    )
     turns, masked = defaultdict(list), defaultdict(list)
     for conv_id, _, of_part, under_mask in rows(parsed):
         turns[conv_id] += map(tuple, of_part)
@@ -27,7 +29,9 @@ def read_back(parts, template):
 
 
 def test_neighbouring_turns_merge_and_only_assistant_text_is_under_the_mask(spark):
-    turns = [(1, 7, "assistant", "b</s>"), (1, 2, "assistant", "\U0001f30d"), (1, 0, "user", "hi"), (1, 9, "user", None)]
+    turns = [
+        (1, 7, "assistant", "b</s>"), (1, 2, "assistant", "\U0001f30d"), (1, 0, "user", "hi"), (1, 9, "user", None)
+    ]
     parts = format_conversations(frame(spark, TURNS, turns))
     formatted = (
         "<|im_start|>user\nhi<|im_end|>\n"
@@ -43,10 +47,8 @@ def test_hostile_texts_and_odd_rows_come_back_exactly(spark, template):
     rng = random.Random(1)
     pieces = [*template.controls, "<", "<|im_", "end|>", "[", "&", "#", "&#60;", "&#38;", "&#10;", "\n", "é", " ", "\\"]
     roles = ["user", "assistant", "assistant", "system", None, "", "two\nlines", template.end]
-    turns = [
-        (rng.choice([None, *range(20)]), rng.choice([None, *range(-2, 9)]), rng.choice(roles), "".join(rng.choices(pieces, k=size)))
-        for size in [*range(8)] * 30
-    ]
+    domains = ([None, *range(20)], [None, *range(-2, 9)], roles)
+    turns = [(*map(rng.choice, domains), "".join(rng.choices(pieces, k=size))) for size in [*range(8)] * 30]
     turns += [*turns[:20], (3, 1, "assistant", None), (4, 1, "assistant", "long " * 200_000)]
 
     expected = defaultdict(list)
@@ -61,7 +63,10 @@ def test_hostile_texts_and_odd_rows_come_back_exactly(spark, template):
 
 def test_a_huge_conversation_is_cut_into_bounded_parts_even_if_its_rows_are_alike(spark):
     turns = spark.range(6000).selectExpr(
-        "if(id < 5000, 0, id) AS conv_id", "least(id, 3000) AS turn", "'assistant' AS role", "string(least(id, 3000)) AS text"
+        "if(id < 5000, 0, id) AS conv_id",
+        "least(id, 3000) AS turn",
+        "'assistant' AS role",
+        "string(least(id, 3000)) AS text",
     )
     parts = format_conversations(turns, part_chars=20_000)
     assert parts.selectExpr("max(size(loss_spans)) < 80", "count_if(is_whole)").first() == (True, 1000)
@@ -72,7 +77,9 @@ def test_no_turns(spark):
     assert format_conversations(frame(spark, TURNS, [])).collect() == []
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("<<a>", "<b>", "<c>"), ("", "<b>", "<c>"), ("#a", "<b>", "<c>")])
+@pytest.mark.parametrize(
+    "markers", [("<a>", "<a>", "<b>"), ("<<a>", "<b>", "<c>"), ("", "<b>", "<c>"), ("#a", "<b>", "<c>")]
+)
 def test_markers_that_escaping_could_not_protect_are_refused(markers):
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(*markers)

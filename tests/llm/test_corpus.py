@@ -21,7 +21,9 @@ def test_a_sample_is_bounded_for_each_label_and_ignores_the_partitioning(spark):
     assert sorted(collect_examples(sample, 55)[1]) == ["hot"] * 5 + ["rare"] * 3
 
 
-@pytest.mark.parametrize("side_bytes, sign", [(BROADCAST_BYTES, "BroadcastHashJoin"), (BROADCAST_BYTES + 1, "skew=true")])
+@pytest.mark.parametrize(
+    "side_bytes, sign", [(BROADCAST_BYTES, "BroadcastHashJoin"), (BROADCAST_BYTES + 1, "skew=true")]
+)
 def test_a_side_that_is_too_large_is_shuffled_with_its_hot_key_split(spark, configure, side_bytes, sign):
     configure(EAGER_SKEW_HANDLING)
     table = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 997) AS key", "xxhash64(id) AS x")

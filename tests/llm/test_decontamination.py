@@ -23,6 +23,10 @@ def plain_words(text):
     return tuple(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered))
 
 
+def digest(ids):
+    return hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest()
+
+
 def plain_report(docs, items, window):
     """``doc_id, n_words, n_hit, item_ids`` for each document."""
     windows = defaultdict(set)
@@ -48,7 +52,8 @@ def test_few_distinct_words_and_odd_rows(spark, monkeypatch, full_index, broadca
     def babble(count):
         return "".join(rng.choice(["a", "A", "b", "É", "é", "7"]) + rng.choice(" -_\n") for _ in range(count))
 
-    docs = [(None, "two, WORDS"), *enumerate([*ODD_TEXTS, *map(babble, range(90))]), (200, "b"), (200, "x one"), (200, "x one")]
+    docs = [(None, "two, WORDS"), *enumerate([*ODD_TEXTS, *map(babble, range(90))])]
+    docs += [(200, "b"), (200, "x one"), (200, "x one")]
     items = [*enumerate(babble(count) for count in (3, 4, 4, 5, 9, 12)), (10, "one"), (10, "one"), (None, "two words")]
     items += [(11, None), (12, "?!"), (13, "and again and again"), (14, "never seen a b"), (15, "École")]
     report = measure_contamination(
@@ -81,7 +86,7 @@ def test_the_sample(spark):
     folder = sample_folder("sf0.01")
     docs, items = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark"))
     expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), n_hit > 0)
+        (doc_id, n_words, n_hit, len(ids), digest(ids), n_hit > 0)
         for doc_id, n_words, n_hit, ids in plain_report(rows(docs.select("doc_id", "text")), rows(items), 10)
     ]
     assert rows(benchmark_contamination(spark, folder).drop("n_near_items")) == expected

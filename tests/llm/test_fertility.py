@@ -10,7 +10,15 @@ import pytest
 from swarmlens.llm.fertility import judge_quality, measure_fertility
 from swarmlens.llm.queries import tokenizer_fertility
 from swarmlens.llm.vocabularies import Vocabulary
-from tests.llm.made_up_text import DOCUMENTS, ODD_TEXTS, documents, needs_vocabularies, prose, with_clashing_columns, words
+from tests.llm.made_up_text import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    needs_vocabularies,
+    prose,
+    with_clashing_columns,
+    words,
+)
 from tests.made_up import frame
 from tests.support import rows, sample_folder
 
@@ -50,7 +58,8 @@ def test_statistics_and_the_basic_rule_on_odd_rows(spark):
 def test_encoding_each_word_once_equals_encoding_the_text(spark):
     vocabulary = Vocabulary.load("piece_bpe_32k.model")
     model = vocabulary.sentencepiece()
-    texts = [prose(random.Random(1), 3000, "cc"), "The cat\tsat \U0001f9ff on the ሀሁሂ mat.", prose(random.Random(2), 50, "dd")]
+    rng = random.Random(1)
+    texts = [prose(rng, 3000, "cc"), "The cat\tsat \U0001f9ff on the ሀሁሂ mat.", prose(rng, 50, "dd")]
     found = sorted(measure_fertility(documents(spark, texts), [vocabulary]).collect())
     for text, row in zip(texts, found):
         tokens = model.encode(" ".join(text.split()))

@@ -20,7 +20,9 @@ def plain_groups(docs, size, percent):
     """``doc_id, n_shingles, component_id, n_links`` for each document."""
     sets = []
     for _, text in docs:
-        found = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase)))
+        found = re.findall(
+            r"[^\x20\x09-\x0D]+", (text or "").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+        )
         sets.append({" ".join(found[at : at + size]) for at in range(max(len(found) - size + 1, min(len(found), 1)))})
     groups, links = [{index} for index in range(len(docs))], [0] * len(docs)
     for a, b in combinations(range(len(docs)), 2):
@@ -52,7 +54,9 @@ def tangled_corpus():
     return [*docs, docs[-1], (None, texts[-2]), (None, "all alone"), (docs[0][0], texts[100])]
 
 
-@pytest.mark.parametrize("size, percent, chunk_size, broadcast_bytes", [(3, 90, 4, -1), (5, 80, 1024, 2**20), (1, 50, 9, 2**20)])
+@pytest.mark.parametrize(
+    "size, percent, chunk_size, broadcast_bytes", [(3, 90, 4, -1), (5, 80, 1024, 2**20), (1, 50, 9, 2**20)]
+)
 def test_every_link_is_found_and_counted_once(spark, monkeypatch, size, percent, chunk_size, broadcast_bytes):
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
     docs = tangled_corpus()
@@ -64,7 +68,9 @@ def test_every_link_is_found_and_counted_once(spark, monkeypatch, size, percent,
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     ten = [f"w{number}" for number in range(10)]
-    docs = [(5, " ".join(ten)), (2, " ".join(ten[:9])), (2, " ".join(ten[:9])), (7, " ".join(ten[2:])), (8, ""), (9, None)]
+    docs = [
+        (5, " ".join(ten)), (2, " ".join(ten[:9])), (2, " ".join(ten[:9])), (7, " ".join(ten[2:])), (8, ""), (9, None)
+    ]
     table = with_clashing_columns(documents(spark, docs))
     kept = drop_near_duplicates(table, shingle_words=1, percent=90)
     assert kept.columns == table.columns and rows(kept) == rows(table.where("doc_id <> 5").distinct())
@@ -75,7 +81,8 @@ def test_the_tree_returns_exactly_the_points_within_the_bound(count):
     generator = np.random.default_rng(count)
     centres = generator.integers(0, 12, (6, 32))
     points, queries = (centres[generator.integers(0, 6, n)] + generator.integers(0, 3, (n, 32)) for n in (count, 50))
-    within = 100 * np.minimum(queries[:, None], points).sum(axis=2) >= 88 * np.maximum(queries[:, None], points).sum(axis=2)
+    minima, maxima = (pick(queries[:, None], points).sum(axis=2) for pick in (np.minimum, np.maximum))
+    within = 100 * minima >= 88 * maxima
     assert sorted(zip(*CountTree(points).search(queries, 88))) == sorted(zip(*np.nonzero(within)))
 
 

@@ -74,8 +74,12 @@ def test_targets_that_contradict_each_other_show_as_a_gap(spark):
 def test_odd_documents_are_all_rated(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(rng, 30) for _ in range(200))]
-    records = [(n, text, rng.choice(["aa", "bb", None]), rng.choice(["web", "", None]), None) for n, text in enumerate(texts)]
-    records += [(None, "garden garden parties", None, None, None)] * 2 + [(300, "A Garden, a garden of roses", "aa", "web", 0)]
+    records = [
+        (n, text, rng.choice(["aa", "bb", None]), rng.choice(["web", "", None]), None) for n, text in enumerate(texts)
+    ]
+    records += [(None, "garden garden parties", None, None, None)] * 2 + [
+        (300, "A Garden, a garden of roses", "aa", "web", 0)
+    ]
     mixed = rows(mix_documents(with_clashing_columns(frame(spark, DOCUMENTS, records))))
     assert len(mixed) == len(records) and mixed[0] == mixed[1] and mixed[0][3] == mixed[-1][3]
     assert [row[4] for row in mixed[2:7]] == [0, 0, 0, 1, 2]

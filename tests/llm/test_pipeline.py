@@ -24,7 +24,9 @@ pytestmark = needs_vocabularies
 
 CLEAN = range(300)
 TOXIC = range(400, 440)
-REMOVED = {"quality_rules": {500, 501, 502}, "toxicity": set(TOXIC), "near_duplicates": {510, 511}, "decontamination": {520}}
+REMOVED = {
+    "quality_rules": {500, 501, 502}, "toxicity": set(TOXIC), "near_duplicates": {510, 511}, "decontamination": {520}
+}
 
 
 @pytest.fixture(scope="module")
@@ -58,7 +60,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*stage) for stage in corpus_pipeline.STAGES])
     mixture = set(rows(corpus_pipeline.run(spark, folder)))
     inputs = list(seen.values())
-    assert {name: {row[0] for row in before - after} for name, before, after in zip(seen, inputs, inputs[1:])} == REMOVED
+    removed = [{row[0] for row in before - after} for before, after in zip(inputs, inputs[1:])]
+    assert dict(zip(seen, removed)) == REMOVED
     assert mixture < seen["mixing"] and 0.35 < len(mixture) / len(CLEAN) < 0.65
     assert sum(row[3] == "books" for row in mixture) > len(mixture) / 7
 
@@ -67,7 +70,9 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, folder, monkeypatch):
 def test_odd_rows_keep_their_columns_and_no_rows_give_no_rows(spark, folder, name, stage):
     rng = random.Random(2)
     repeated = (50, prose(rng, 100))
-    docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), repeated, repeated, (None, prose(rng, 100))], None))
+    docs = with_clashing_columns(
+        documents(spark, [*enumerate(ODD_TEXTS), repeated, repeated, (None, prose(rng, 100))], None)
+    )
     result = materialize(stage(spark, docs.coalesce(2), folder))
     assert result.dtypes == docs.dtypes and set(rows(result)) <= set(rows(docs))
     odd = list(range(len(ODD_TEXTS)))

@@ -45,7 +45,8 @@ def test_a_unigram_vocabulary_gives_the_counts_of_sentencepiece(spark, max_nodes
     texts = ["".join(rng.choices("aaabbbéé  \n漢", k=length)) for length in range(150)] + ["abé" * 100]
     vocabulary = handmade_vocabulary()
     counts = count_tokens(documents(spark, texts), vocabulary, max_nodes=max_nodes)
-    assert rows(counts.select("doc_id", "n_tokens")) == list(enumerate(map(len, vocabulary.sentencepiece().encode(texts))))
+    expected = map(len, vocabulary.sentencepiece().encode(texts))
+    assert rows(counts.select("doc_id", "n_tokens")) == list(enumerate(expected))
 
 
 def test_a_shared_prefix_is_scored_once():

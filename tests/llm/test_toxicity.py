@@ -46,7 +46,8 @@ def model(spark):
 
 
 def test_the_kernel_counts_weighted_subsequences_and_its_features_reproduce_it():
-    kernel, landmark_words, others = SubsequenceKernel(), ["banana", "bandana", "a", "éclair"], ["ban1ana", "nab", "zzzz"]
+    kernel = SubsequenceKernel()
+    landmark_words, others = ["banana", "bandana", "a", "éclair"], ["ban1ana", "nab", "zzzz"]
     landmarks = Landmarks(kernel, landmark_words)
     expected = [[plain_kernel(kernel, word, landmark) for landmark in landmark_words] for word in others]
     np.testing.assert_allclose(landmarks.similarities(others), expected, atol=1e-6)

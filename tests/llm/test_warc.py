@@ -28,7 +28,9 @@ def sha1(html):
 def site(spark, tmp_path_factory):
     rng, folder = random.Random(1), tmp_path_factory.mktemp("site") / "an archive"
     pages = [(number, f"http://example.com/{number}", BOILERPLATE + prose(rng, 40)) for number in range(300)]
-    index = write_archives(frame(spark, PAGES, pages).coalesce(2), str(folder), dictionary_bytes=8000, file_bytes=30_000)
+    index = write_archives(
+        frame(spark, PAGES, pages).coalesce(2), str(folder), dictionary_bytes=8000, file_bytes=30_000
+    )
     return folder, pages, rows(index)
 
 
@@ -53,7 +55,9 @@ def test_odd_pages_come_back_with_the_largest_id_as_response(spark, tmp_path, mo
         payload, original = (html or "").encode(), refers_to.get(page_id)
         assert capture[:5] == (page_id, len(payload), sha1(html), "revisit" if original else "response", original)
         assert capture[6] == (None if original else payload)
-    assert [capture[5] for capture in captures[1:3]] == ["about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20revisit"]
+    assert [capture[5] for capture in captures[1:3]] == [
+        "about:blank", "http://example.com/a%20b%0D%0AWARC-Type:%20revisit"
+    ]
 
 
 def test_each_file_leads_with_the_dictionary_and_has_one_frame_per_record(site):
