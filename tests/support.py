@@ -1,7 +1,9 @@
 """Helpers shared by the tests: the sample tables, and comparison of Spark results with SQL."""
 
 import os
-from collections.abc import Callable
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
 from unittest import mock
@@ -9,7 +11,9 @@ from unittest import mock
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swarmlens.sql_definitions import sql_definition, with_shared_views
 
@@ -23,7 +27,9 @@ EAGER_SKEW_HANDLING = {
 
 
 def sample_folder(scale: str) -> str:
-    """The folder with the sample tables of one scale, such as ``sf0.01``."""
+    """The folder with the sample tables of one scale, such as ``sf0.01``. Without one, the test is skipped."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR doesn't name the folder of the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -80,6 +86,23 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark) -> Iterator[list[str]]:
+    """A list that, once the block has ended, holds the final plans of all queries that ran in it."""
+    history, plans = spark._jsparkSession.sharedState().statusStore(), []
+    began = time.time()
+    yield plans
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    newest_first = history.executionsList().reverseIterator()
+    while newest_first.hasNext() and (execution := newest_first.next()).submissionTime() >= int(1000 * began):
+        plans.insert(0, execution.physicalPlanDescription())
+
+
+def rows_per_task(frame: DataFrame) -> list[int]:
+    """How many rows each task that has any produces."""
+    return [count for _, count in frame.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order. Doubles may differ by the order of summation."""
     assert [(field.name, field.type) for field in actual.schema] == [

@@ -12,16 +12,16 @@ DEFINED = {name: query for name, query in standard_queries().items() if sql_defi
 
 
 @pytest.fixture(scope="module")
-def folders(odd_folder):
-    return {"sample": sample_folder("sf0.01"), "odd": odd_folder}
+def folder_of(odd_folder):
+    return lambda crawl: sample_folder("sf0.01") if crawl == "sample" else odd_folder
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, spark, folder_of):
     """The selected cases, run a few at a time, since one small query leaves most cores idle."""
 
     def run(name, crawl):
-        return DEFINED[name](spark, folders[crawl]).toArrow()
+        return DEFINED[name](spark, folder_of(crawl)).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     threads = ThreadPoolExecutor(4)
@@ -31,7 +31,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize("crawl", ["sample", "odd"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(results, folders, name, crawl):
-    expected = run_sql(folders[crawl], sql_definition(DEFINED[name]))
+def test_query_matches_its_definition(results, folder_of, name, crawl):
+    expected = run_sql(folder_of(crawl), sql_definition(DEFINED[name]))
     assert expected.num_rows > 0
     assert_same_table(results[name, crawl].result(), expected)
