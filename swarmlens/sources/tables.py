@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from swarmlens.functions.dates import DAY_FIELDS
 from swarmlens.sources.files import Location
@@ -42,15 +42,19 @@ class Table:
         faults = [
             f"{name} is {found[name]}, not {wanted}" if name in found else f"{name} is missing"
             for name, wanted in self.types.items()
-            if found.get(name) not in (wanted, *_NARROWER.get(wanted, ()))
+            if found.get(name) not in (wanted, *_NARROWER.get(wanted, ())) and name not in _spelled_out(schema)
         ]
         if faults:
             raise SchemaError(f"table {self.name}: {'; '.join(faults)}")
 
     def conform(self, rows: DataFrame) -> DataFrame:
-        """Check ``rows`` and return exactly the declared columns, with the declared types."""
+        """Check ``rows`` and return exactly the declared columns, with the declared types.
+
+        Day fields that are text, as partition columns in Hive often are, count as the numbers they spell, or as
+        null. Filters on them still prune partitions.
+        """
         self.check(rows.schema)
-        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+        return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a Parquet file or folder with the declared schema.
@@ -61,9 +65,13 @@ class Table:
         location = Location(spark, path)
         if not location.exists():
             raise FileNotFoundError(f"table {self.name}: {location} doesn't exist")
+        types = self.types
         if sample := location.any_data_file():
-            self.check(_stored_schema(spark, str(location), sample, Location(spark, sample).modified_at()))
-        return spark.read.schema(self.schema).parquet(str(location)).select(*self.types)
+            stored = _stored_schema(spark, str(location), sample, Location(spark, sample).modified_at())
+            self.check(stored)
+            types |= {name: "string" for name in _spelled_out(stored) if name in types}
+        schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+        return self.conform(spark.read.schema(schema).parquet(str(location)))
 
     def read_from(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table from a folder that holds all of them."""
@@ -77,6 +85,11 @@ class Table:
         return reader.parquet(str(path))
 
 
+def _spelled_out(schema: StructType) -> set[str]:
+    """The day fields that are stored as text."""
+    return {field.name.lower() for field in schema if isinstance(field.dataType, StringType)} & set(DAY_FIELDS)
+
+
 @lru_cache(maxsize=64)
 def _stored_schema(spark: SparkSession, table: str, file: str, modified_at: int) -> StructType:
     """One file's schema with its partition columns. Reading it takes a job, so it's kept until the file changes."""

@@ -1,6 +1,5 @@
 """Scratch space on the cluster's shared storage, and lineage cuts that outlive any executor."""
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Any
@@ -15,16 +14,14 @@ _scratch_roots: dict[tuple[str, str], Location] = {}
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    A local session without the setting gets a temporary folder. A cluster must name its own.
+    Without the setting it is the session's warehouse, unless that lies on the disk of one machine of a cluster.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not _is_local(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    if warehouse.startswith("file:") and not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder on storage that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swarmlens-"))
-    return context.getCheckpointDir()
+    return warehouse
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -50,6 +50,21 @@ def test_partitioned_tables_narrower_types_and_extra_columns_are_accepted(spark,
         assert rows(crawl.activity) == [("p", 3, 2016, 5, 1)]
 
 
+def test_day_fields_stored_as_text_count_as_numbers_and_still_prune(spark, tmp_path):
+    days = [("2016", "05", "1"), ("2016", "5", "01"), ("2016", "05", "10"), ("2016", "May", "1"), (None, "05", "1")]
+    stored = frame(
+        spark, "peeruid string, shared int, year string, month string, day string", [("p", 3, *d) for d in days]
+    )
+    stored.write.partitionBy("year", "month", "day").saveAsTable("feed_by_text", path=f"{tmp_path}/partitioned")
+    stored.write.parquet(f"{tmp_path}/flat")
+    # A partition of another day is corrupted on purpose.
+    for path in tmp_path.glob("partitioned/*/*/day=10/part-*"):
+        path.write_bytes(b"corrupt")
+    folder = Crawl.from_folder(spark, tmp_path, activity=tmp_path / "flat")
+    for crawl in (Crawl.from_catalog(spark, activity="feed_by_text"), folder):
+        assert rows(crawl.during(Dates("2016-05-01")).activity) == [("p", 3, 2016, 5, 1)] * 2
+
+
 def test_a_crawl_names_the_table_it_lacks():
     with pytest.raises(ValueError, match="torrentsperip"):
         Crawl.from_frames().check()
@@ -115,3 +130,10 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+@pytest.mark.parametrize("master, warehouse", [("local[2]", "file:/data/warehouse"), ("yarn", "hdfs:///warehouse")])
+def test_without_the_setting_scratch_tables_go_to_a_warehouse_that_all_executors_reach(master, warehouse):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+    assert shared_folder(session) == warehouse
