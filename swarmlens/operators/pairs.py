@@ -28,36 +28,52 @@ def pairs_within(
 
     A self-join would leave all n(n-1)/2 pairs of a large group to one task, and adaptive execution would not
     notice, since it sees only the n input rows. Here a group is hashed into blocks of about ``block_size``
-    nodes at most, and every two blocks form a tile. Tiles are dealt out to tasks one by one, so both the list
-    that a task holds and the pairs it draws from it are bounded, whatever the size of the group. The pairs are
+    nodes at most, and every two blocks form a tile. Tiles are dealt out to tasks one by one, so both the lists
+    that a task holds and the pairs it draws from them are bounded, whatever the size of the group. The pairs are
     streamed: a ``groupBy`` on the result sums them up before anything more is shuffled.
 
     A group is in one place only while its nodes are counted. That step can spill, and its rows number only
-    about the square root of the group's pairs.
+    about the square root of the group's pairs. A large group is then spread out before it is copied into its tiles.
     """
-    blocks = F.expr(f"int(pow(2, ceil(log2(ceil(_nodes / {block_size})))))")
-    placed = (
-        members.withColumn("_nodes", F.count("*").over(Window.partitionBy(*group)))
-        .where(F.col("_nodes") >= (1 if self_pairs else 2))
-        .withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})
-        .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _partner")
-        .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
-    )
     tasks = task_count(members.sparkSession)
+    member = F.struct(node, *carry)
     tiles = (
-        placed.withColumn("_task", _task_of_tile(group, tasks))
+        _placed_in_tiles(members.select(*group, *constants, node, *carry), group, node, self_pairs, block_size)
+        .withColumn("_task", _task_of_tile(group, tasks))
         .repartitionById(tasks, "_task")
         .groupBy(*group, "_task", "_low", "_high", *constants)
-        .agg(F.collect_list(F.struct(node, "_block", *carry)).alias("_members"))
+        .agg(
+            F.collect_list(F.when(F.expr("_block = _low"), member)).alias("_of_low"),
+            F.collect_list(F.when(F.expr("_block > _low"), member)).alias("_of_high"),
+        )
+    )
+    pairs = (
+        tiles.selectExpr("*", "explode(_of_low) AS _one")
+        .selectExpr("*", "explode(if(_low = _high, _of_low, _of_high)) AS _other")
+        .withColumn("_in_order", F.expr(f"_one.`{node}` {'<=' if self_pairs else '<'} _other.`{node}`"))
+        .where("_low < _high OR _in_order")
     )
-    src = ["src", "_src_block", *(f"src_{name}" for name in carry)]
-    dst = ["dst", "_dst_block", *(f"dst_{name}" for name in carry)]
+    ends = [
+        f"if(_in_order, {first}.`{name}`, {second}.`{name}`) AS `{alias}`"
+        for end, first, second in (("src", "_one", "_other"), ("dst", "_other", "_one"))
+        for name, alias in ((node, end), *((name, f"{end}_{name}") for name in carry))
+    ]
+    return pairs.select(*group, *constants, *map(F.expr, ends))
+
+
+def _placed_in_tiles(
+    members: DataFrame, group: Sequence[str], node: str, self_pairs: bool, block_size: int
+) -> DataFrame:
+    """Each member with its ``_block`` out of ``_blocks``, once for each tile ``_low, _high`` of that block."""
+    blocks = F.expr(f"int(pow(2, ceil(log2(ceil(_nodes / {block_size})))))")
+    counted = members.withColumn("_nodes", F.count("*").over(Window.partitionBy(*group)))
+    small = counted.where(F.col("_nodes").between(1 if self_pairs else 2, block_size))
+    large = counted.where(F.col("_nodes") > block_size).repartition(task_count(members.sparkSession), *group, node)
     return (
-        tiles.select("*", F.inline("_members").alias(*src))
-        .select("*", F.inline("_members").alias(*dst))
-        .where("_low = _high OR _src_block <> _dst_block")
-        .where("src <= dst" if self_pairs else "src < dst")
-        .drop("_task", "_low", "_high", "_members", "_src_block", "_dst_block")
+        small.union(large)
+        .withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})
+        .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _partner")
+        .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
     )
 
 

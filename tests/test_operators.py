@@ -11,12 +11,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach
-from swarmlens.operators.pairs import pairs_within
+from swarmlens.operators.pairs import _placed_in_tiles, pairs_within
 from swarmlens.operators.projection import weighted_projection
 from swarmlens.operators.ranking import exact_median, numbered, top_k
 from swarmlens.operators.similarity import probably_similar_sets, similar_sets
 from tests.made_up import frame
-from tests.support import EAGER_SKEW_HANDLING, final_plan, rows
+from tests.support import EAGER_SKEW_HANDLING, final_plan, rows, rows_per_task
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -32,11 +32,17 @@ def test_tiles_give_every_pair_exactly_once(spark, members, block_size, self_pai
 def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
     size = 3000
     pairs = pairs_within(spark.range(size).withColumn("team", F.col("id") < 0), ["team"], "id")
-    per_task = [count for _, count in rows(pairs.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    per_task = rows_per_task(pairs)
     assert sum(per_task) == size * (size - 1) // 2
     assert max(per_task) < sum(per_task) / 7
 
 
+def test_a_large_group_is_spread_before_it_is_copied_into_its_tiles(spark):
+    members = spark.range(2048).withColumn("team", F.col("id") < 0)
+    per_task = rows_per_task(_placed_in_tiles(members, ["team"], "id", self_pairs=False, block_size=128))
+    assert sum(per_task) == 2048 * 16 and max(per_task) < sum(per_task) / 6
+
+
 def test_the_same_pair_of_many_large_groups_arises_in_few_tasks(spark):
     members = spark.range(40 * 64).selectExpr("id DIV 64 AS team", "id % 64 AS node")
     pairs = pairs_within(members, ["team"], "node", block_size=8).withColumn("task", F.spark_partition_id())
