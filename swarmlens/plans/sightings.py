@@ -47,17 +47,21 @@ def usable(sightings: DataFrame, *known: str) -> DataFrame:
 def eligible_sightings(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
     """The sightings of peers within the cap, unchanged and with their repeats."""
     keys = ["peeruid", *DAY_FIELDS]
-    admitted = crawl.activity.where(within_cap(cap)).select(*keys).distinct()
+    admitted = crawl.activity.where(within_cap(cap)).select(*keys)
     rows = crawl.sightings.where(has_ids() & is_real_date())
     return attach(rows, never_broadcast(admitted), keys, "left_semi").select(*rows.columns)
 
 
+def admissions(crawl: Crawl, cap: int) -> DataFrame:
+    """``peeruid, date`` of the feed's rows within the cap. The few repeats stay, since no semi-join minds them."""
+    return dated(crawl.activity.where(within_cap(cap))).select(*PEER_DAY)
+
+
 def admit(rows: DataFrame, crawl: Crawl, cap: Cap) -> DataFrame:
     """Keep the rows whose ``peeruid`` is within the cap on their ``date``."""
     if cap is None:
         return rows
-    admitted = dated(crawl.activity.where(within_cap(cap))).select(*PEER_DAY).distinct()
-    return attach(rows, never_broadcast(admitted), PEER_DAY, "left_semi")
+    return attach(rows, never_broadcast(admissions(crawl, cap)), PEER_DAY, "left_semi")
 
 
 def memberships(crawl: Crawl, cap: Cap, *details: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Swarms, the peers of one torrent in one period, counted by *place*: ``asnumber`` or ``country``.
 
 Counting comes first. It shrinks even a torrent with a third of all sightings to one row per place and period,
-so the joins and windows that follow meet no group larger than the number of ASes or countries.
+so a swarm is never larger than the number of ASes or countries. A torrent has a swarm in every period, though, so
+the join with the undated catalog must be one that can split it.
 """
 
 from collections.abc import Mapping
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from swarmlens.functions.dates import is_in_hours
 from swarmlens.functions.traffic import UNIT_BYTES
-from swarmlens.operators.joins import never_broadcast
+from swarmlens.operators.joins import attach, never_broadcast
 from swarmlens.plans.catalog import sizes_in_gib
 from swarmlens.plans.sightings import Cap, memberships
 from swarmlens.plans.trackers import tracker_totals
@@ -48,7 +49,7 @@ def with_swarm_peers(places: DataFrame) -> DataFrame:
 
 def sized(places: DataFrame, crawl: Crawl, unit_bytes: Mapping[str, int] = UNIT_BYTES) -> DataFrame:
     """Add ``size_gib`` and ``swarm_peers``. Torrents that the catalog doesn't list drop out."""
-    return with_swarm_peers(places.join(never_broadcast(sizes_in_gib(crawl.torrents, unit_bytes)), "infohash"))
+    return with_swarm_peers(attach(places, sizes_in_gib(crawl.torrents, unit_bytes), ["infohash"]))
 
 
 def tracked(places: DataFrame, crawl: Crawl, unit_bytes: Mapping[str, int] = UNIT_BYTES) -> DataFrame:

@@ -12,8 +12,7 @@ from swarmlens.functions.dates import DAY_FIELDS, is_in_hours, split_date
 from swarmlens.functions.text import SEPARATOR, escape, unescape
 from swarmlens.sources.dated_tables import no_rows
 from swarmlens.sources.files import Location
-from swarmlens.sources.periods import ALL_TIME, Period
-from swarmlens.workspace import task_count
+from swarmlens.sources.periods import ALL_TIME, Dates, Period
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,6 +53,10 @@ class EdgeTree:
     def _levels(self) -> list[str]:
         return [*DAY_FIELDS] if self.hours is None else [*DAY_FIELDS, "hour"]
 
+    @property
+    def _is_one_graph(self) -> bool:
+        return isinstance(self.period, Dates) and len(self.period.days()) * len(self.hours or [None]) == 1
+
     @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.out) / f"max_torrents={self.cap}"
@@ -73,16 +76,17 @@ class EdgeTree:
         whose period no longer has any edge is left empty.
         """
         self.check_writable(replace)
-        previous = {folder: (self._root / folder).glob("*") for folder in self._folders(self._levels)}
-        # Ranges give each period few files, yet spread a period that holds most edges over many tasks.
-        ranges = split_date(edges).repartitionByRange(task_count(self.spark), *self._levels, "src", "dst")
-        lines = ranges.select(*self._levels, _edge_line(edges))
+        previous = self._files() if replace else set()
+        lines = split_date(edges).select(*self._levels, _edge_line(edges))
+        if not self._is_one_graph:
+            # Rebalancing gives a small period one file, and splits a large one over as many tasks as it needs.
+            lines = lines.hint("rebalance", *self._levels)
         # A dynamic overwrite stages in a folder of its own, so runs for different periods can share the tree at once.
         writer = lines.write.partitionBy(*self._levels).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(str(self._root))
-        for folder, files in previous.items():
-            if files and (self._root / folder).glob("*") == files:
-                lines.select("value").limit(0).write.mode("overwrite").text(str(self._root / folder))
+        untouched = previous and previous & self._files()
+        for folder in {file.rpartition("/")[0] for file in untouched}:
+            lines.select("value").limit(0).write.mode("overwrite").text(str(self._root / folder))
 
     def read(self, ids: str = "bigint", weights: str = "double") -> DataFrame:
         """``max_torrents, year, month, day[, hour], src, dst, weight``, the keys taken from folder names."""
@@ -97,6 +101,11 @@ class EdgeTree:
             lines = lines.where(is_in_hours(self.hours))
         return _typed_edges(lines, ids, weights, *keys)
 
+    def _files(self) -> set[str]:
+        """The files in this instance's folders, relative to the cap's folder."""
+        folders = self._folders(self._levels)
+        return set(self._root.glob(f"{{{','.join(folders)}}}/*")) if folders else set()
+
     def _folders(self, levels: Sequence[str]) -> list[str]:
         """This instance's existing folders down to the last of ``levels``, relative to the cap's folder."""
 

@@ -7,9 +7,11 @@ import pytest
 from swarmlens import Crawl, Dates
 from swarmlens.functions.dates import DAY_FIELDS
 from swarmlens.networks import cooccurrence, traffic
+from swarmlens.plans.swarms import sized
 from swarmlens.reports import traffic as traffic_reports
 from swarmlens.sources.crawl import ROLES
-from tests.support import final_plan
+from swarmlens.sources.edge_files import EdgeTree
+from tests.support import EAGER_SKEW_HANDLING, executed_plans, final_plan, rows_per_task
 
 
 @pytest.fixture(scope="module")
@@ -59,3 +61,35 @@ def test_each_table_is_scanned_once_and_nothing_is_crossed_or_forced_into_one_pl
     plan = final_plan(job(partitioned, 2))
     assert len(scans_of(plan)) == tables
     assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", plan)
+
+
+@pytest.mark.parametrize(
+    "job, shuffles", [(cooccurrence.torrent_network, 6), (cooccurrence.as_network, 7), (traffic.as_traffic, 11)]
+)
+def test_the_number_of_shuffles_and_the_feed_takes_only_one(partitioned, job, shuffles):
+    plan = final_plan(job(partitioned, 2))
+    assert len(re.findall("- Exchange ", plan)) == shuffles
+    assert not re.search(r"Aggregate\(keys=\[peeruid#\d+, date#\d+\]", plan)
+
+
+@pytest.mark.parametrize("dates, rebalances", [(["2016-05-01"], False), (["2016-05-01", "2016-05-02"], True)])
+def test_edges_are_written_without_sampling_and_one_graph_without_a_shuffle(
+    spark, partitioned, tmp_path, dates, rebalances
+):
+    with executed_plans(spark) as plans:
+        EdgeTree(spark, tmp_path, 2, Dates(dates)).write(cooccurrence.as_network(partitioned.during(Dates(dates)), 2))
+    assert "rangepartitioning" not in plans[-1] and ("REBALANCE" in plans[-1]) == rebalances
+
+
+def test_the_dates_of_a_hot_torrent_are_sized_in_many_tasks(spark, small_crawl, configure):
+    configure({**EAGER_SKEW_HANDLING, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    places = spark.range(0, 60_060, 1, 8).selectExpr(
+        "if(id < 60000, 'h1', 'h2') AS infohash",
+        "date_from_unix_date(int(id % 60)) AS date",
+        "int(id DIV 60) AS asnumber",
+        "2L AS peers",
+    )
+    swarms = sized(places, small_crawl).where("swarm_peers = 2000 AND size_gib = 2")
+    per_task = rows_per_task(swarms)
+    assert sum(per_task) == 60_000 and max(per_task) <= 15_000
+    assert "skew=true" in final_plan(swarms.selectExpr("max(asnumber)"))
