@@ -6,44 +6,47 @@ from pyspark.sql import functions as F
 from swarmlens.ingest.edge_lines import invalid_lines, parse_edge_lines, valid_lines
 from swarmlens.operators.joins import attach
 from swarmlens.sources.dated_tables import read_stored
+from swarmlens.sources.layouts import ARCHIVE_LAYOUT, Layout
 
-# maxtorrents<cap>/<month>/<day>[/<hour>]/<file>. Nine digits always fit an int.
-ARCHIVE_LAYOUT = r"maxtorrents([0-9]{1,9}(?:/[0-9]{1,9}){2,3})/[^/]+\z"
 WHOLE_DAY = -1
 
-PERIOD = ("max_torrents", "month", "day", "hour")
-EDGES_SCHEMA = "max_torrents int, month int, day int, hour int, path string, src bigint, dst bigint, weight double"
+EDGES_SCHEMA = "path string, src bigint, dst bigint, weight double"
 QUARANTINE_SCHEMA = "path string, line string, reason string"
 
 
 class EdgeArchive:
-    """Typed edges under ``<out>/edges`` and the lines that were set aside under ``<out>/quarantine``."""
+    """Typed edges under ``<out>/edges`` and the lines that were set aside under ``<out>/quarantine``.
 
-    def __init__(self, spark: SparkSession, out: str):
+    The ``layout`` of the paths is that of older crawls, or ``TREE_LAYOUT`` for files that this library wrote.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, layout: Layout = ARCHIVE_LAYOUT):
         self._spark = spark
+        self._layout = layout
         self._edges_path = f"{out}/edges"
         self._quarantine_path = f"{out}/quarantine"
 
     def edges(self) -> DataFrame:
         """One row per valid line. The ``hour`` of a daily graph is -1."""
-        return read_stored(self._spark, self._edges_path, EDGES_SCHEMA)
+        period = "".join(f"{field} int, " for field in self._layout.fields)
+        return read_stored(self._spark, self._edges_path, period + EDGES_SCHEMA)
 
     def quarantined(self) -> DataFrame:
         """One row per invalid line, and per line of a file whose path doesn't fit the layout."""
         return read_stored(self._spark, self._quarantine_path, QUARANTINE_SCHEMA)
 
     def import_lines(self, lines: DataFrame) -> None:
-        """Add the files among the ``path, line`` rows that are new.
+        """Add the ``path, line`` rows that are new, be they whole files or further lines of known ones.
 
-        Each of the two tables skips the files it already holds. Importing again therefore adds nothing, and
-        completes an import that stopped between the two writes.
+        Each of the two tables takes only the copies of a line that it lacks. Importing again therefore adds nothing,
+        and completes an import that stopped between the two writes. Lines that a file has lost stay stored.
         """
-        parsed = _with_period(parse_edge_lines(lines)).withColumn(
+        parsed = self._with_period(parse_edge_lines(lines)).withColumn(
             "reason", F.when(F.col("max_torrents").isNull(), "unfit_path").otherwise(F.col("reason"))
         )
-        edges = _from_new_files(valid_lines(parsed), self.edges()).hint("rebalance", *PERIOD)
+        edges = _not_stored(valid_lines(parsed), self.edges()).hint("rebalance", *self._layout.fields)
         edges.write.mode("append").partitionBy("max_torrents", "month").parquet(self._edges_path)
-        rejected = _from_new_files(invalid_lines(parsed), self.quarantined()).hint("rebalance")
+        rejected = _not_stored(invalid_lines(parsed), self.quarantined()).hint("rebalance")
         rejected.write.mode("append").parquet(self._quarantine_path)
 
     def inventory(self) -> DataFrame:
@@ -53,9 +56,9 @@ class EdgeArchive:
             F.count("weight").alias("edges"), F.count("*").alias("lines"), F.sum("weight").alias("weight")
         )
         return (
-            _with_period(files)
+            self._with_period(files)
             .where(F.col("max_torrents").isNotNull())
-            .groupBy(*PERIOD)
+            .groupBy(*self._layout.fields)
             .agg(
                 F.count("*").alias("files"),
                 F.sum("edges").alias("edges"),
@@ -64,12 +67,15 @@ class EdgeArchive:
             )
         )
 
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._layout.parse("path")).fillna({"hour": WHOLE_DAY})
+
 
-def _with_period(rows: DataFrame) -> DataFrame:
-    numbers = F.split(F.regexp_extract("path", ARCHIVE_LAYOUT, 1), "/")
-    period = {name: F.get(numbers, position).try_cast("int") for position, name in enumerate(PERIOD)}
-    return rows.withColumns(period).fillna({"hour": WHOLE_DAY})
+def _not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Only the files on both sides are compared line by line. New ones are taken as they are."""
 
+    def of_files(table: DataFrame, other: DataFrame, how: str) -> DataFrame:
+        return attach(table, other.select("path").distinct(), ["path"], how).select(*stored.columns)
 
-def _from_new_files(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return attach(rows, stored.select("path").distinct(), ["path"], "left_anti").select(*stored.columns)
+    added = of_files(rows, stored, "left_semi").exceptAll(of_files(stored, rows, "left_semi"))
+    return of_files(rows, stored, "left_anti").union(added)

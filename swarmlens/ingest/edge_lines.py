@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from swarmlens.functions.text import leading_fields, parse_id, parse_weight, unescape
 from swarmlens.sources.edge_files import read_lines
 
-_ID_PARSERS = {"bigint": parse_id, "string": unescape}
+ID_PARSERS = {"bigint": parse_id, "string": lambda field: field, "escaped": unescape}
 
 
 class InvalidEdgeLine(ValueError):
@@ -19,15 +19,16 @@ class InvalidEdgeLine(ValueError):
 def parse_edge_lines(lines: DataFrame, ids: str = "bigint") -> DataFrame:
     """Add ``src, dst, weight`` to a table or stream with a ``line`` column, and a ``reason`` if it's invalid.
 
-    Fields after the third are ignored. The ``ids`` are ``bigint`` for AS graphs and ``string`` for others.
+    Fields after the third are ignored. The ``ids`` are ``bigint`` for AS graphs, ``string`` for text as it stands,
+    and ``escaped`` for text that this library wrote, in which tabs and line breaks are percent-encoded.
     """
-    if ids not in _ID_PARSERS:
-        raise ValueError(f"ids must be one of {list(_ID_PARSERS)}, not {ids!r}")
+    if ids not in ID_PARSERS:
+        raise ValueError(f"ids must be one of {list(ID_PARSERS)}, not {ids!r}")
     # A generator keeps later filters from being pushed below the split, which would repeat it for each field.
     split = lines.withColumn("_fields", F.explode(F.array(leading_fields(F.col("line"), 3))))
     typed = F.struct(
-        _ID_PARSERS[ids](F.get("_fields", 0)).alias("src"),
-        _ID_PARSERS[ids](F.get("_fields", 1)).alias("dst"),
+        ID_PARSERS[ids](F.get("_fields", 0)).alias("src"),
+        ID_PARSERS[ids](F.get("_fields", 1)).alias("dst"),
         parse_weight(F.get("_fields", 2)).alias("weight"),
     )
     reason = F.expr(
@@ -51,6 +52,12 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).drop("src", "dst", "weight")
 
 
+def check_lines(parsed: DataFrame) -> None:
+    """Raise :class:`InvalidEdgeLine` if any of the parsed lines holds no edge."""
+    if example := invalid_lines(parsed).first():
+        raise InvalidEdgeLine(f"invalid edge line: {example.asDict()}")
+
+
 def quarantine(rejected: DataFrame, out: str) -> DataFrame:
     """Write each distinct rejected row with its number of ``copies``, and return the stored table."""
     counted = rejected.groupBy(*rejected.columns).agg(F.count("*").alias("copies"))
@@ -88,10 +95,9 @@ def load_graph(
     In ``strict`` mode an invalid line raises :class:`InvalidEdgeLine`; otherwise it is set aside.
     """
     parsed = parse_edge_lines(source if isinstance(source, DataFrame) else read_lines(spark, source), ids)
-    graph = PropertyGraph(valid_lines(parsed).select("src", "dst", "weight"), invalid_lines(parsed))
-    if strict and (example := graph.rejected.first()):
-        raise InvalidEdgeLine(f"invalid edge line: {example.asDict()}")
-    return graph
+    if strict:
+        check_lines(parsed)
+    return PropertyGraph(valid_lines(parsed).select("src", "dst", "weight"), invalid_lines(parsed))
 
 
 def undirected(edges: DataFrame) -> DataFrame:

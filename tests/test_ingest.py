@@ -8,6 +8,7 @@ from swarmlens.ingest.edge_lines import InvalidEdgeLine, load_graph, merge_edges
 from swarmlens.ingest.membership_dump import write_membership_network
 from swarmlens.ingest.sightings import load_sightings
 from swarmlens.sources.edge_files import read_lines
+from swarmlens.sources.layouts import TREE_LAYOUT
 from swarmlens.sources.tables import SIGHTINGS
 from tests.made_up import MAY_1, crawl_of, frame, sighting
 from tests.support import files_in, lines_in, rows
@@ -73,6 +74,26 @@ def test_importing_an_archive_again_adds_only_new_files(spark, tmp_path):
     ]
 
 
+def test_a_known_file_that_has_grown_is_imported_line_by_line(spark, tmp_path):
+    archive = EdgeArchive(spark, tmp_path / "out")
+    for text in ["1\t2\t0.5\nbroken\n", *["1\t2\t0.5\nbroken\n1\t2\t0.5\n3\t4\t2\nbroken\n"] * 2]:
+        archive.import_lines(read_lines(spark, write_files(tmp_path / "in", {"maxtorrents10/2/15/part-0": text})))
+    assert rows(archive.inventory()) == [(10, 2, 15, -1, 1, 3, 2, 3.0)]
+
+
+def test_the_librarys_own_layout_can_be_imported(spark, tmp_path):
+    files = {f"max_torrents=10/year={year}/month=2/day=15/hour=3/part-0": "1\t2\t0.5\n" for year in (2015, 2016)}
+    archive = EdgeArchive(spark, tmp_path / "out", TREE_LAYOUT)
+    archive.import_lines(read_lines(spark, write_files(tmp_path / "in", files)))
+    assert rows(archive.inventory()) == [(10, year, 2, 15, 3, 1, 1, 0, 0.5) for year in (2015, 2016)]
+
+
+def test_ids_are_decoded_only_on_request(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-0": "a%25b\ta%b\t1\n"})
+    assert rows(load_graph(spark, folder, ids="string").edges) == [("a%25b", "a%b", 1.0)]
+    assert rows(load_graph(spark, folder, ids="escaped").edges) == [("a%b", "a%b", 1.0)]
+
+
 def test_a_membership_dump_becomes_a_torrent_network(spark, tmp_path):
     dump = "a3f2\tx\na3f2\ty\na3f2\tz\n8c97\ty\n8c97\tx\tmore\nbd62\tz\nbd62\tz\ncut\n\tx\n1\tbusy\n2\tbusy\n3\tbusy\n"
     edges = write_membership_network(spark, write_files(tmp_path, {"dump": dump}) / "dump", tmp_path / "out", cap=2)
