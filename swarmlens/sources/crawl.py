@@ -8,23 +8,31 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swarmlens.sources.periods import Period
-from swarmlens.sources.tables import ACTIVITY, REPORTS, SIGHTINGS, TORRENTS, Table
+from swarmlens.sources.periods import ALL_TIME, Period
+from swarmlens.sources.tables import ACTIVITY, EDGE_LINES, MEMBERSHIP_LINES, REPORTS, SIGHTINGS, TORRENTS, Table
 
 ROLES = {"sightings": SIGHTINGS, "activity": ACTIVITY, "torrents": TORRENTS, "reports": REPORTS}
+_ALL_ROLES = {**ROLES, "edge_lines": EDGE_LINES, "membership_lines": MEMBERSHIP_LINES}
 
-Source = TypeVar("Source")
+Place = TypeVar("Place")
 
 
 class Crawl:
     """Sightings, the daily activity feed, the torrent catalog and tracker reports.
 
     A table is opened and checked when it is first used, so a job needs only the tables it reads. The
-    constructors take the keywords ``sightings``, ``activity``, ``torrents`` and ``reports``.
+    constructors take the keywords ``sightings``, ``activity``, ``torrents`` and ``reports``, and for the text
+    files that accompany some crawls, ``edge_lines`` and ``membership_lines``.
     """
 
-    def __init__(self, load: Callable[[Table], DataFrame]):
+    def __init__(self, load: Callable[[Table], DataFrame], period: Period = ALL_TIME):
         self._load = cache(load)
+        self.period = period
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: Source) -> Crawl:
+        """``source`` itself if it is a crawl, and otherwise the one in that folder."""
+        return source if isinstance(source, Crawl) else cls.from_folder(spark, source)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, **paths: str) -> Crawl:
@@ -51,7 +59,7 @@ class Crawl:
     def replacing(self, **frames: DataFrame) -> Crawl:
         """The same crawl with some of its tables swapped for DataFrames."""
         given = _by_table(frames)
-        return Crawl(lambda table: table.conform(given[table]) if table in given else self._load(table))
+        return Crawl(lambda table: table.conform(given[table]) if table in given else self._load(table), self.period)
 
     def during(self, period: Period) -> Crawl:
         """The same crawl within ``period``. Each dated table gets the filter, so every scan is pruned."""
@@ -60,13 +68,17 @@ class Crawl:
             rows = self._load(table)
             return rows.where(period.condition()) if table.is_dated else rows
 
-        return Crawl(load)
+        return Crawl(load, period)
 
     def check(self) -> None:
         """Open all four tables now, so that a missing table or column fails before any work starts."""
         for table in ROLES.values():
             self._load(table)
 
+    def table(self, table: Table) -> DataFrame:
+        """Any table that lies with the crawl."""
+        return self._load(table)
+
     @property
     def sightings(self) -> DataFrame:
         return self._load(SIGHTINGS)
@@ -84,7 +96,11 @@ class Crawl:
         return self._load(REPORTS)
 
 
-def _by_table(sources: Mapping[str, Source]) -> dict[Table, Source]:
-    if unknown := sorted(set(sources) - set(ROLES)):
-        raise ValueError(f"unknown tables {unknown}; expected any of {list(ROLES)}")
-    return {ROLES[role]: source for role, source in sources.items()}
+# What a query runs on: a folder of tables, or a crawl, which may lie in a catalog or be narrowed to a period.
+Source = str | Crawl
+
+
+def _by_table(places: Mapping[str, Place]) -> dict[Table, Place]:
+    if unknown := sorted(set(places) - set(_ALL_ROLES)):
+        raise ValueError(f"unknown tables {unknown}; expected any of {list(_ALL_ROLES)}")
+    return {_ALL_ROLES[role]: place for role, place in places.items()}

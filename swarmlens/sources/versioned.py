@@ -1,8 +1,9 @@
 """All-or-nothing upserts on plain Parquet, for jobs that must survive a stop at any moment."""
 
+import datetime
 import json
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,11 @@ from swarmlens.sources.files import Location
 
 DELETED = "_deleted"
 
+DateTest = Callable[[datetime.date], bool]
+
+# The folders of dates are named by their ordinals, which every date has and no calendar garbles.
+_ORDINAL_OF_1970 = datetime.date(1970, 1, 1).toordinal()
+
 
 class VersionedTable:
     """A table that changes in numbered versions, by one writer at a time.
@@ -21,7 +27,7 @@ class VersionedTable:
     A version writes only the rows that changed, to a folder of its own, and then publishes a small manifest
     that lists the table's folders. Until then readers see the version before. With a ``key``, a row replaces
     the earlier row with that key, or deletes it if its ``_deleted`` column is true. Without a key, rows are
-    only added.
+    only added. A table with a ``date`` column has a subfolder for each date, so a reader opens only its own.
 
     Whenever ``fan_in`` folders hold equally many versions they are merged into one. Both the number of folders
     to read and the number of times a row is rewritten therefore grow only with the logarithm of the history.
@@ -45,15 +51,21 @@ class VersionedTable:
         return self._manifest(before)["note"]
 
     def read(
-        self, before: int | None = None, where: Column | None = None, matching: DataFrame | None = None
+        self,
+        before: int | None = None,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
+        dates: DateTest | None = None,
     ) -> DataFrame:
         """The table at its latest version, or at the latest one ``before`` a given one.
 
-        Both filters narrow the read before versions are compared. ``matching`` holds distinct values of some
-        key columns. ``where`` must not hold for a replaced row unless it holds for the replacement too.
+        All filters narrow the read before versions are compared. ``dates`` chooses the files to open, and
+        ``matching`` holds distinct values of some key columns. ``where`` must not hold for a replaced row unless
+        it holds for the replacement too.
         """
-        folders = self._manifest(before)["folders"]
-        rows = self._scan(folders)
+        manifest = self._manifest(before)
+        folders = manifest["folders"]
+        rows = self._scan(folders, manifest["days"], dates)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
@@ -62,6 +74,10 @@ class VersionedTable:
             rows = self._newest(rows)
         return rows.where(~F.col(DELETED)).select(*self._columns)
 
+    def added_by(self, version: int, dates: DateTest | None = None) -> DataFrame:
+        """The rows that ``version`` inserted or replaced."""
+        return self.read(version + 1, where=F.col("_version") == version, dates=dates)
+
     def commit(self, version: int, changes: DataFrame, note: dict[str, Any] | None = None) -> None:
         """Apply ``changes`` as ``version``. Committing the latest version again changes nothing."""
         latest = max(self.versions(), default=-1)
@@ -71,8 +87,10 @@ class VersionedTable:
             return
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         stamped = changes.select(*self._columns, deleted, F.lit(version).cast("bigint").alias("_version"))
-        folders = self._merged({**self._manifest()["folders"], self._write(stamped): 1})
-        manifest = json.dumps({"folders": folders, "note": note or {}})
+        previous = self._manifest()
+        days = previous["days"]
+        folders = self._merged({**previous["folders"], self._write(stamped, days): 1}, days)
+        manifest = json.dumps({"folders": folders, "days": {name: days[name] for name in folders}, "note": note or {}})
         (self._root / f"versions/{version}.json").publish_text(manifest)
 
     def superseded(self) -> list[str]:
@@ -81,28 +99,38 @@ class VersionedTable:
         needed = {*self._manifest()["folders"], *self._manifest(before=latest)["folders"]}
         return [f"{self._root}/{name}" for name in self._root.glob("data/*") if name not in needed]
 
-    def _merged(self, folders: dict[str, int]) -> dict[str, int]:
+    def _merged(self, folders: dict[str, int], days: dict[str, list[int]]) -> dict[str, int]:
         """Merge the smallest ``folders``, given with the number of versions in each, if there are enough."""
         size = min(folders.values())
         smallest = [name for name in folders if folders[name] == size]
         if len(smallest) < self._fan_in:
             return folders
-        rows = self._newest(self._scan(smallest)).orderBy(*self.key) if self.key else self._scan(smallest)
+        rows = self._scan(smallest, days)
+        merged = self._write(self._newest(rows) if self.key else rows, days)
         larger = {name: versions for name, versions in folders.items() if versions > size}
-        return self._merged({**larger, self._write(rows): size * len(smallest)})
+        return self._merged({**larger, merged: size * len(smallest)}, days)
 
     def _manifest(self, before: int | None = None) -> dict[str, Any]:
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
-            return {"folders": {}, "note": {}}
+            return {"folders": {}, "days": {}, "note": {}}
         return json.loads((self._root / f"versions/{versions[-1]}.json").read_text())
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, days: dict[str, list[int]]) -> str:
+        """Write a new folder, and enter its dates in ``days``."""
         folder = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root}/{folder}")
+        if "date" in self._columns:
+            by_day = rows.withColumn("ordinal", F.unix_date("date") + _ORDINAL_OF_1970).hint("rebalance", "ordinal")
+            by_day.write.partitionBy("ordinal").parquet(f"{self._root}/{folder}")
+        else:
+            rows.write.parquet(f"{self._root}/{folder}")
+        days[folder] = [int(name.removeprefix("ordinal=")) for name in (self._root / folder).glob("ordinal=*")]
         return folder
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
+    def _scan(self, folders: Iterable[str], days: Mapping[str, list[int]], dates: DateTest | None = None) -> DataFrame:
+        if "date" in self._columns:
+            stored = ((name, datetime.date.fromordinal(day)) for name in folders for day in days[name])
+            folders = [f"{name}/ordinal={date.toordinal()}" for name, date in stored if dates is None or dates(date)]
         if paths := [f"{self._root}/{name}" for name in folders]:
             return self._spark.read.schema(self._stored_schema).parquet(*paths)
         return no_rows(self._spark, self._stored_schema)

@@ -1,12 +1,15 @@
 """Hourly traffic graphs that are published once and never change."""
 
-from collections.abc import Callable
+import datetime
+import time
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import HOURS_PER_DAY, date_set, hour_index, split_date
+from swarmlens.functions.dates import HOURS_PER_DAY, hour_index, split_date
 from swarmlens.networks.traffic import leecher_traffic
 from swarmlens.plans.sightings import DEFAULT_CAP, usable
 from swarmlens.sources.crawl import Crawl
@@ -16,6 +19,7 @@ from swarmlens.workspace import Stored
 
 _SIGHTINGS = "infohash string, peeruid string, asnumber int, country string, date date, hour int, hour_index bigint"
 _BEFORE_ALL_HOURS = -(2**31)
+_EPOCH = datetime.date(1970, 1, 1)
 
 
 class ClosedHourGraphs(StreamJob):
@@ -23,7 +27,11 @@ class ClosedHourGraphs(StreamJob):
 
     Sightings of an hour that is closed by then go to :meth:`too_late`. A watermark would drop them without a
     trace, and would follow the single latest row, so that one faulty clock could close every hour to come.
-    The stream's clock is therefore the ``clock_quantile`` of each batch's hours, and never runs backwards.
+
+    Here the clock rests on all open hours, however the batches are cut. An hour bears witness only if ``quorum``
+    peers were seen in it and it doesn't lie in the future. Gaps of more than ``max_gap_hours`` cut the witnesses
+    into stretches, and the clock is the ``clock_quantile`` of the stretch with the most peers. Rows that lie ahead
+    of it are held until their hour comes, or until :meth:`finish`. A closed hour never reopens.
 
     ``open_crawl`` gives each batch the current activity feed, catalog and tracker reports.
     """
@@ -36,6 +44,8 @@ class ClosedHourGraphs(StreamJob):
         cap: int = DEFAULT_CAP,
         *,
         grace_hours: int = 24,
+        quorum: int = 5,
+        max_gap_hours: int = 24,
         clock_quantile: float = 0.95,
         interval: str | None = None,
     ):
@@ -43,6 +53,8 @@ class ClosedHourGraphs(StreamJob):
         self._open_crawl = open_crawl
         self._cap = cap
         self._grace_hours = grace_hours
+        self._quorum = quorum
+        self._max_gap_hours = max_gap_hours
         self._clock_quantile = clock_quantile
         self._in_time = self._table("in_time", _SIGHTINGS)
         self._too_late = self._table("too_late", _SIGHTINGS)
@@ -52,6 +64,14 @@ class ClosedHourGraphs(StreamJob):
         """Follow a stream of sightings. Those without a known AS or hour belong to no graph."""
         return self._start(usable(sightings, "asnumber", "hour").withColumn("hour_index", hour_index()))
 
+    def finish(self) -> None:
+        """Close and publish all open hours. Call it when the input has ended and the stream has worked it off."""
+        published = max(self._graphs.versions(), default=-1)
+        if max(self._too_late.versions(), default=-1) > published:
+            raise RuntimeError("a batch was stopped halfway; start the stream once more before finishing it")
+        if hours := self._open_hours(published + 1):
+            self._close(hours[-1][0], hours, published + 1)
+
     def result(self) -> DataFrame:
         return split_date(self._graphs.read())
 
@@ -64,15 +84,40 @@ class ClosedHourGraphs(StreamJob):
         return self._graphs.note(before).get("closed_through", _BEFORE_ALL_HOURS)
 
     def _apply(self, batch: Stored, version: int) -> None:
-        index = F.col("hour_index")
-        closed = self.closed_through(before=version)
-        self._too_late.commit(version, batch.rows.where(index <= closed))
-        self._in_time.commit(version, batch.rows.where(index > closed))
-
-        clock = batch.rows.select(F.percentile_approx(index, self._clock_quantile)).first()[0]
-        closing = max(closed, clock - self._grace_hours - 1)
-        ripe = self._in_time.read(where=index.between(closed + 1, closing))
-        dates = Dates(ripe.select(date_set()).first()[0])
+        # The odd versions are left to finish(), which can come between any two batches.
+        version *= 2
+        is_late = F.col("hour_index") <= self.closed_through(version)
+        self._too_late.commit(version, batch.rows.where(is_late))
+        self._in_time.commit(version, batch.rows.where(~is_late))
+        hours = self._open_hours(version)
+        self._close(self._clock(hours) - self._grace_hours - 1, hours, version)
+
+    def _open_hours(self, version: int) -> list[tuple[int, int]]:
+        """The hours that were open before ``version``, in order, each with its number of peers."""
+        closed = self.closed_through(version)
+        rows = self._in_time.read(dates=lambda date: (date - _EPOCH).days >= closed // HOURS_PER_DAY)
+        peers = rows.where(F.col("hour_index") > closed).groupBy("hour_index").agg(F.count_distinct("peeruid"))
+        return sorted(map(tuple, peers.collect()))
+
+    def _clock(self, hours: Sequence[tuple[int, int]]) -> int:
+        # The crawl's clock has no zone, so it may be up to a day ahead of this machine's.
+        latest = time.time() / 3600 + HOURS_PER_DAY
+        stretches: list[dict[int, int]] = []
+        previous = _BEFORE_ALL_HOURS
+        for hour, peers in hours:
+            if peers >= self._quorum and hour <= latest:
+                if hour - previous > self._max_gap_hours:
+                    stretches.append({})
+                stretches[-1][hour], previous = peers, hour
+        main = max(stretches, key=lambda stretch: sum(stretch.values()), default={})
+        needed = self._clock_quantile * sum(main.values())
+        return next((hour for hour, seen in zip(main, accumulate(main.values())) if seen >= needed), _BEFORE_ALL_HOURS)
+
+    def _close(self, through: int, hours: Sequence[tuple[int, int]], version: int) -> None:
+        closed = self.closed_through(version)
+        dates = Dates(_EPOCH + datetime.timedelta(hour // HOURS_PER_DAY) for hour, _ in hours if hour <= through)
+        is_ripe = F.col("hour_index").between(closed + 1, through)
+        ripe = self._in_time.read(where=is_ripe, dates=lambda date: date in dates)
         crawl = self._open_crawl().during(dates).replacing(sightings=split_date(ripe))
         graphs = leecher_traffic(crawl, self._cap, range(HOURS_PER_DAY))
-        self._graphs.commit(version, graphs, {"closed_through": closing})
+        self._graphs.commit(version, graphs, {"closed_through": max(closed, through)})

@@ -2,12 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import date_set, is_on
-from swarmlens.sources.versioned import DELETED, VersionedTable
+from swarmlens.functions.dates import date_set
+from swarmlens.sources.periods import Dates
+from swarmlens.sources.versioned import DELETED, DateTest, VersionedTable
 from swarmlens.workspace import Stored, store
 
 
@@ -17,18 +18,16 @@ class StreamJob(ABC):
     Batch n reads the tables as they were before version n and commits its changes as version n. A batch that
     is replayed after a stop therefore computes the same changes, and skips the tables that have them already.
 
+    The stream itself keeps no state. What a job must remember lies in its tables, by date, so a row counts in full
+    however late it comes, and a batch costs only as much as the dates it touches.
+
     Without an ``interval`` such as ``"5 minutes"``, the query works off the input that is there and ends.
-    Without ``max_lateness`` such as ``"7 days"``, late rows always count and state is kept for every date;
-    with it, older state is dropped, and so are older rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, out: str, *, interval: str | None = None, max_lateness: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, out: str, *, interval: str | None = None):
         self._spark = spark
         self._out = out
         self._interval = interval
-        self._max_lateness = max_lateness
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -41,49 +40,40 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
         return VersionedTable(self._spark, f"{self._out}/{name}", schema, key)
 
-    def _start(self, changes: DataFrame) -> StreamingQuery:
+    def _start(self, rows: DataFrame) -> StreamingQuery:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}
-        writer = changes.writeStream.outputMode("update").option("checkpointLocation", f"{self._out}/checkpoint")
+        writer = rows.writeStream.option("checkpointLocation", f"{self._out}/checkpoint")
         return writer.foreachBatch(self._on_batch).trigger(**trigger).start()
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         dates = {"dates": date_set()} if "date" in rows.columns else {}
-        # Storing the batch runs its stateful part exactly once. It is read back in the main session because
-        # the stream's own has adaptive execution, and with it the splitting of hot keys, turned off.
+        # The batch is read back in the main session because the stream's own may have adaptive execution, and
+        # with it the splitting of hot keys, turned off.
         batch = store(rows, count=F.count("*"), **dates).in_session(self._spark)
         if batch.metrics["count"]:
             self._apply(batch, batch_id)
         batch.discard()
 
-    def _aggregate(self, stream: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
-        """A streaming aggregation by keys that include ``date``, with state that expires by ``max_lateness``."""
-        if self._max_lateness is None:
-            return stream.groupBy(*keys).agg(*aggregates)
-        timed = stream.withColumn("_day", F.col("date").cast("timestamp")).withWatermark("_day", self._max_lateness)
-        return timed.groupBy("_day", *keys).agg(*aggregates).drop("_day")
-
-    def _first_arrivals(self, stream: DataFrame) -> DataFrame:
-        """Each distinct row, in the batch in which it first arrives.
 
-        ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies before the
-        shuffle, and a row is new if all its copies so far came with the same batch.
-        """
-        stamped = stream.withColumn("_batch", F.current_timestamp())
-        is_new = (F.min("_batch") == F.max("_batch")).alias("_is_new")
-        return self._aggregate(stamped, stream.columns, is_new).where("_is_new").drop("_is_new")
+def dates_of(batch: Stored) -> DateTest:
+    """Whether a batch touches a date."""
+    dates = Dates(batch.metrics["dates"])
+    return lambda date: date in dates
 
 
-def on_dates_of(batch: Stored) -> Column:
-    """A filter that lets Parquet statistics skip the stored dates that a batch doesn't touch."""
-    return is_on(batch.metrics["dates"])
+def first_arrivals(seen: VersionedTable, rows: DataFrame, batch: Stored, version: int) -> DataFrame:
+    """Add the distinct ``rows`` of a batch that ``seen`` lacks to it, and return them. They hold no nulls."""
+    known = seen.read(version, dates=dates_of(batch))
+    seen.commit(version, rows.select(known.columns).distinct().join(known, known.columns, "left_anti"))
+    return seen.added_by(version, dates_of(batch))
 
 
 def accumulate(
-    table: VersionedTable, increments: DataFrame, batch: Stored, version: int, delete_if: str = "false"
+    table: VersionedTable, increments: DataFrame, dates: DateTest, version: int, delete_if: str = "false"
 ) -> None:
     """Add ``increments``, one row per key, to the table's sums, and delete the rows that ``delete_if`` names."""
     added = store(increments)
-    known = table.read(before=version, where=on_dates_of(batch), matching=added.rows.select(*table.key))
+    known = table.read(version, matching=added.rows.select(*table.key), dates=dates)
     sums = [F.sum(name).alias(name) for name in known.columns if name not in table.key]
     totals = known.unionByName(added.rows).groupBy(*table.key).agg(*sums)
     table.commit(version, totals.withColumn(DELETED, F.expr(delete_if)))

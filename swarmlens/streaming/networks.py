@@ -1,5 +1,6 @@
 """Live networks. A batch computes only what its own peers, swarms or lines add to the stored edges."""
 
+import datetime
 from collections.abc import Callable
 from typing import Any
 
@@ -7,17 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import split_date
+from swarmlens.functions.dates import date_set, split_date
 from swarmlens.ingest.edge_lines import invalid_lines, parse_edge_lines, undirected, valid_lines
 from swarmlens.networks.traffic import traffic_edges
-from swarmlens.operators.joins import attach
+from swarmlens.operators.joins import attach, never_broadcast
 from swarmlens.operators.pairs import pairs_within
 from swarmlens.plans.catalog import sizes_in_gib
-from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admit, usable
+from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admissions, usable
 from swarmlens.plans.swarms import with_swarm_peers
 from swarmlens.sources.crawl import Crawl
-from swarmlens.sources.periods import Dates
-from swarmlens.streaming.job import StreamJob, accumulate, on_dates_of
+from swarmlens.sources.periods import Dates, as_date
+from swarmlens.sources.versioned import DELETED
+from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals
 from swarmlens.workspace import Stored, store
 
 
@@ -35,15 +37,15 @@ class LiveTorrentNetwork(StreamJob):
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
         """Follow a stream of sightings."""
-        return self._start(self._first_arrivals(usable(sightings).select(*PEER_DAY, "infohash")))
+        return self._start(usable(sightings).select(*PEER_DAY, "infohash"))
 
     def result(self) -> DataFrame:
         return split_date(self._edges.read())
 
     def _apply(self, batch: Stored, version: int) -> None:
-        peers = batch.rows.select(*PEER_DAY).distinct()
-        known = self._memberships.read(version, where=on_dates_of(batch), matching=peers)
-        members = known.withColumn("is_new", F.lit(False)).union(batch.rows.withColumn("is_new", F.lit(True)))
+        new = first_arrivals(self._memberships, batch.rows, batch, version)
+        known = self._memberships.read(version, matching=new.select(*PEER_DAY).distinct(), dates=dates_of(batch))
+        members = known.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         effects = members.groupBy(*PEER_DAY).agg(
             F.when(F.count("*") <= self._cap, 1).when(F.count_if(~F.col("is_new")) <= self._cap, -1).alias("sign")
         )
@@ -56,51 +58,82 @@ class LiveTorrentNetwork(StreamJob):
             .groupBy(*self._edges.key)
             .agg(F.sum("sign").alias("weight"))
         )
-        accumulate(self._edges, increments, batch, version, delete_if="weight = 0")
-        self._memberships.commit(version, batch.rows)
+        accumulate(self._edges, increments, dates_of(batch), version, delete_if="weight = 0")
 
 
 class LiveAsTraffic(StreamJob):
     """The daily traffic between ASes. ``open_crawl`` gives each batch the current activity feed and catalog.
 
     A new peer changes the weight of every pair in its swarm, but of no other swarm. So a batch takes back what
-    the swarms it touches had contributed, and adds what they contribute now. A membership is checked against the
-    cap once, when it first arrives, so the feed must be ahead of the stream.
+    the swarms it touches had contributed, and adds what they contribute now.
+
+    A day's count usually comes after its sightings, so memberships that the feed doesn't admit are kept waiting.
+    They are checked again by every batch with a sighting of their date or of the ``recheck_days`` after it.
     """
 
     def __init__(
-        self, spark: SparkSession, out: str, open_crawl: Callable[[], Crawl], cap: int = DEFAULT_CAP, **options: Any
+        self,
+        spark: SparkSession,
+        out: str,
+        open_crawl: Callable[[], Crawl],
+        cap: int = DEFAULT_CAP,
+        *,
+        recheck_days: int = 7,
+        **options: Any,
     ):
         super().__init__(spark, out, **options)
         self._open_crawl = open_crawl
         self._cap = cap
-        schema = "date date, infohash string, asnumber int, peers bigint, size_gib double"
-        self._swarms = self._table("swarms", schema, "date", "infohash", "asnumber")
+        self._recheck_days = recheck_days
+        place = "date date, infohash string, asnumber int"
+        self._swarms = self._table("swarms", f"{place}, peers bigint, size_gib double", "date", "infohash", "asnumber")
+        self._memberships = self._table("memberships", f"{place}, peeruid string")
+        self._waiting = self._table("waiting", f"{place}, peeruid string", *self._swarms.key, "peeruid")
         self._edges = self._table("edges", "date date, src int, dst int, weight double", "date", "src", "dst")
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
         """Follow a stream of sightings."""
-        return self._start(self._first_arrivals(usable(sightings, "asnumber").select("peeruid", *self._swarms.key)))
+        return self._start(usable(sightings, "asnumber").select(*self._waiting.key))
 
     def result(self) -> DataFrame:
         return split_date(self._edges.read())
 
     def _apply(self, batch: Stored, version: int) -> None:
-        crawl = self._open_crawl().during(Dates(batch.metrics["dates"]))
-        touched = batch.rows.select("date", "infohash").distinct()
-        before = self._swarms.read(version, where=on_dates_of(batch), matching=touched)
-        newcomers = admit(batch.rows, crawl, self._cap).selectExpr(*self._swarms.key, "1L AS peers")
+        """The feed and the catalog may change before a replay, so each step builds on what the last committed."""
+        days = {as_date(date).toordinal() for date in batch.metrics["dates"]}
+        earlier = {day - back for day in days for back in range(min(self._recheck_days + 1, day))}
+        crawl = self._open_crawl().during(Dates(map(datetime.date.fromordinal, earlier)))
+        news = self._check(first_arrivals(self._memberships, batch.rows, batch, version), crawl, version)
+
+        touched = news.rows.select("date", "infohash").distinct()
+        before = self._swarms.read(version, matching=touched, dates=dates_of(news))
+        newcomers = news.rows.where("is_admitted").selectExpr(*self._swarms.key, "1L AS peers")
         grown = before.drop("size_gib").union(newcomers).groupBy(*self._swarms.key).agg(F.sum("peers").alias("peers"))
-        after = store(grown.join(sizes_in_gib(crawl.torrents), "infohash", "left"))
+        self._swarms.commit(version, attach(grown, sizes_in_gib(crawl.torrents), ["infohash"], "left"))
+        after = self._swarms.added_by(version, dates_of(news))
 
         def traffic(swarms: DataFrame) -> DataFrame:
             return traffic_edges(with_swarm_peers(swarms.where("size_gib IS NOT NULL")))
 
-        terms = traffic(after.rows).union(traffic(before).withColumn("weight", -F.col("weight")))
+        terms = traffic(after).union(traffic(before).withColumn("weight", -F.col("weight")))
         increments = terms.groupBy(*self._edges.key).agg(F.sum("weight").alias("weight"))
-        accumulate(self._edges, increments, batch, version)
-        self._swarms.commit(version, after.rows)
-        after.discard()
+        accumulate(self._edges, increments, dates_of(news), version)
+        news.discard()
+
+    def _check(self, new: DataFrame, crawl: Crawl, version: int) -> Stored:
+        """Update the waiting list. Returns the memberships that are new or have left it, with ``is_admitted``."""
+
+        def waiting(before: int) -> DataFrame:
+            return self._waiting.read(before, dates=lambda date: date in crawl.period)
+
+        candidates = new.selectExpr("*", "true AS is_new").union(waiting(version).selectExpr("*", "false"))
+        feed = admissions(crawl, self._cap).distinct().withColumn(DELETED, F.lit(True))
+        checked = attach(candidates, never_broadcast(feed), PEER_DAY, "left").fillna({DELETED: False})
+        self._waiting.commit(version, checked.where(F.col("is_new") != F.col(DELETED)))
+
+        outcomes = candidates.join(waiting(version + 1).selectExpr("*", "true AS waits"), self._waiting.key, "left")
+        news = outcomes.withColumn("is_admitted", F.isnull("waits")).where("is_new OR is_admitted")
+        return store(news, dates=date_set())
 
 
 class LiveEdgeMerge(StreamJob):
@@ -114,11 +147,7 @@ class LiveEdgeMerge(StreamJob):
 
     def start(self, lines: DataFrame) -> StreamingQuery:
         """Follow a stream of ``path, line`` rows."""
-        parsed = parse_edge_lines(lines)
-        totals = undirected(valid_lines(parsed)).groupBy("src", "dst").agg(
-            F.sum("weight").alias("weight"), F.max("weight").alias("max_weight"), F.count("*").alias("lines")
-        )
-        return self._start(totals.unionByName(invalid_lines(parsed), allowMissingColumns=True))
+        return self._start(parse_edge_lines(lines))
 
     def result(self) -> DataFrame:
         return self._edges.read()
@@ -128,5 +157,10 @@ class LiveEdgeMerge(StreamJob):
         return self._quarantine.read()
 
     def _apply(self, batch: Stored, version: int) -> None:
-        self._quarantine.commit(version, batch.rows.where("reason IS NOT NULL"))
-        self._edges.commit(version, batch.rows.where("reason IS NULL"))
+        self._quarantine.commit(version, invalid_lines(batch.rows))
+        arrived = undirected(valid_lines(batch.rows)).selectExpr("src", "dst", "weight", "weight", "1L")
+        known = self._edges.read(version, matching=arrived.select("src", "dst").distinct())
+        totals = known.union(arrived).groupBy("src", "dst").agg(
+            F.sum("weight").alias("weight"), F.max("max_weight").alias("max_weight"), F.sum("lines").alias("lines")
+        )
+        self._edges.commit(version, totals)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import hour_index, split_date
+from swarmlens.functions.dates import HOURS_PER_DAY, date_set, hour_index, split_date
 from swarmlens.operators.joins import attach
 from swarmlens.operators.sessions import MAX_GAP_HOURS, session_span, with_session_start
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
+from swarmlens.sources.periods import Dates
 from swarmlens.sources.versioned import DELETED
-from swarmlens.streaming.job import StreamJob, on_dates_of
+from swarmlens.streaming.job import StreamJob, dates_of, first_arrivals
 from swarmlens.workspace import Stored, store
 
 
@@ -21,22 +22,21 @@ class PeerSessions(StreamJob):
     def __init__(self, spark: SparkSession, out: str, max_gap_hours: int = MAX_GAP_HOURS, **options: Any):
         super().__init__(spark, out, **options)
         self._gap = max_gap_hours
-        self._seen = self._table("seen", "peeruid string, hour_index bigint, infohash string")
+        self._seen = self._table("seen", "peeruid string, date date, hour_index bigint, infohash string")
         self._sessions = self._table(
             "sessions", "peeruid string, start bigint, end bigint, torrents bigint", "peeruid", "start"
         )
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
         """Follow a stream of sightings."""
-        rows = usable(sightings, "hour").select(*PEER_DAY, hour_index().alias("hour_index"), "infohash")
-        return self._start(self._first_arrivals(rows))
+        return self._start(usable(sightings, "hour").select(*PEER_DAY, hour_index().alias("hour_index"), "infohash"))
 
     def result(self) -> DataFrame:
         return self._sessions.read().select("peeruid", *session_span(), "torrents")
 
     def _apply(self, batch: Stored, version: int) -> None:
         """Rebuild, for each peer in the batch, only the stretch of time that the batch can have changed."""
-        self._seen.commit(version, batch.rows)
+        first_arrivals(self._seen, batch.rows, batch, version)
         arrivals = store(
             batch.rows.groupBy("peeruid").agg(F.min("hour_index").alias("first"), F.max("hour_index").alias("last")),
             earliest=F.min("first"),
@@ -44,15 +44,18 @@ class PeerSessions(StreamJob):
         # A session's end only ever moves forward, so it can be filtered on before versions are compared.
         recent = self._sessions.read(version, where=F.col("end") >= arrivals.metrics["earliest"] - self._gap)
         is_near = (F.col("end") >= F.col("first") - self._gap) & (F.col("start") <= F.col("last") + self._gap)
-        touched = store(recent.join(arrivals.rows, "peeruid").where(is_near), earliest=F.min("start"))
+        touched = store(recent.join(arrivals.rows, "peeruid").where(is_near))
 
         stretches = (
             arrivals.rows.union(touched.rows.select("peeruid", "start", "end"))
             .groupBy("peeruid")
             .agg(F.min("first").alias("first"), F.max("last").alias("last"))
         )
-        earliest = F.least(*(F.lit(part.metrics["earliest"]) for part in (arrivals, touched)))
-        seen = attach(self._seen.read(where=F.col("hour_index") >= earliest), stretches, ["peeruid"])
+        # Whatever was seen within a stretch came with this batch or belongs to a touched session.
+        days = F.sequence(*(F.floor(F.col(end) / HOURS_PER_DAY).cast("int") for end in ("start", "end")))
+        spanned = touched.rows.select(F.explode(days).alias("day")).select(date_set(F.date_from_unix_date("day")))
+        dates = Dates([*batch.metrics["dates"], *spanned.first()[0]])
+        seen = attach(self._seen.read(dates=lambda date: date in dates), stretches, ["peeruid"])
         rebuilt = self._sessions_of(seen.where("hour_index BETWEEN first AND last"))
         previous = touched.rows.selectExpr("peeruid", "start", "end AS previous_end")
         changes = rebuilt.join(previous, self._sessions.key, "full").withColumn(DELETED, F.col("end").isNull())
@@ -87,15 +90,18 @@ class CapAlerts(StreamJob):
         )
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
-        """Follow a stream of sightings. The state is the hour in which a peer first joined each torrent."""
-        return self._start(self._aggregate(usable(sightings, "hour"), self._joins.key, F.min("hour").alias("hour")))
+        """Follow a stream of sightings. What is stored is the hour in which a peer first joined each torrent."""
+        return self._start(usable(sightings, "hour").select(*self._joins.key, "hour"))
 
     def result(self) -> DataFrame:
         return split_date(self._alerts.read())
 
     def _apply(self, batch: Stored, version: int) -> None:
-        self._joins.commit(version, batch.rows)
-        joins = self._joins.read(where=on_dates_of(batch), matching=batch.rows.select(*PEER_DAY).distinct())
+        known = self._joins.read(version, dates=dates_of(batch)).withColumnRenamed("hour", "known_hour")
+        arrived = batch.rows.groupBy(*self._joins.key).agg(F.min("hour").alias("hour"))
+        earlier = arrived.join(known, self._joins.key, "left").where("known_hour IS NULL OR hour < known_hour")
+        self._joins.commit(version, earlier)
+        joins = self._joins.read(matching=batch.rows.select(*PEER_DAY).distinct(), dates=dates_of(batch))
         so_far = F.sum("count").over(Window.partitionBy(*PEER_DAY).orderBy("hour"))
         alerts = (
             joins.groupBy(*PEER_DAY, "hour")

@@ -12,7 +12,7 @@ from swarmlens.functions.traffic import leecher_factor
 from swarmlens.plans.sightings import usable
 from swarmlens.plans.trackers import usable_reports
 from swarmlens.sources.versioned import VersionedTable
-from swarmlens.streaming.job import StreamJob, accumulate
+from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals
 from swarmlens.workspace import Stored
 
 
@@ -26,19 +26,23 @@ class HourlySwarmSizes(StreamJob):
         schema = "date date, hour int, infohash string, peers bigint, ases bigint, countries bigint"
         return self._table("sizes", schema, "date", "hour", "infohash")
 
+    @cached_property
+    def _members(self) -> VersionedTable:
+        return self._table("members", "date date, hour int, infohash string, kind int, member string")
+
     def start(self, sightings: DataFrame) -> StreamingQuery:
-        """Follow a stream of sightings. State is kept per member, so no entry grows with its swarm."""
+        """Follow a stream of sightings. Each member is a row of its own, so no row grows with its swarm."""
         members = F.array("peeruid", known_or_null("asnumber").cast("string"), known_or_null("country"))
         rows = usable(sightings, "hour").select(*self._sizes.key, F.posexplode(members).alias("kind", "member"))
-        return self._start(self._first_arrivals(rows.where("member IS NOT NULL")))
+        return self._start(rows.where("member IS NOT NULL"))
 
     def result(self) -> DataFrame:
         return split_date(self._sizes.read())
 
     def _apply(self, batch: Stored, version: int) -> None:
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(self._COUNTS)]
-        growth = batch.rows.groupBy(*self._sizes.key).agg(*counts)
-        accumulate(self._sizes, growth, batch, version)
+        growth = first_arrivals(self._members, batch.rows, batch, version).groupBy(*self._sizes.key).agg(*counts)
+        accumulate(self._sizes, growth, dates_of(batch), version)
 
 
 class LeecherDemand(StreamJob):
@@ -49,14 +53,15 @@ class LeecherDemand(StreamJob):
         schema = "date date, infohash string, peers bigint, reports bigint, seeders bigint, leechers bigint"
         return self._table("swarms", schema, "date", "infohash")
 
+    @cached_property
+    def _memberships(self) -> VersionedTable:
+        return self._table("memberships", "date date, infohash string, peeruid string")
+
     def start(self, sightings: DataFrame, reports: DataFrame) -> StreamingQuery:
         """Follow both streams. Each adds to its own sums, so either may run ahead and no rows are buffered."""
         swarm = self._swarms.key
-        newcomers = self._first_arrivals(usable(sightings).select(*swarm, "peeruid")).selectExpr(
-            *swarm, "1L AS peers", "0L AS reports", "0L AS seeders", "0L AS leechers"
-        )
-        counts = usable_reports(reports).selectExpr(*swarm, "0L", "1L", "coalesce(seeder, 0)", "coalesce(leecher, 0)")
-        return self._start(newcomers.union(counts))
+        counts = usable_reports(reports).select(*swarm, "seeder", "leecher")
+        return self._start(usable(sightings).select(*swarm, "peeruid").unionByName(counts, allowMissingColumns=True))
 
     def result(self) -> DataFrame:
         swarms = self._swarms.read().where("peers > 0 AND reports > 0").drop("reports")
@@ -64,5 +69,12 @@ class LeecherDemand(StreamJob):
         return split_date(swarms.withColumn("downloading", downloading))
 
     def _apply(self, batch: Stored, version: int) -> None:
-        growth = batch.rows.groupBy(*self._swarms.key).sum().toDF(*batch.rows.columns)
-        accumulate(self._swarms, growth, batch, version)
+        newcomers = first_arrivals(self._memberships, batch.rows.where("peeruid IS NOT NULL"), batch, version)
+        news = newcomers.unionByName(batch.rows.where("peeruid IS NULL"), allowMissingColumns=True)
+        growth = news.fillna(0).groupBy(*self._swarms.key).agg(
+            F.count("peeruid").alias("peers"),
+            F.count_if(F.isnull("peeruid")).alias("reports"),
+            F.sum("seeder").alias("seeders"),
+            F.sum("leecher").alias("leechers"),
+        )
+        accumulate(self._swarms, growth, dates_of(batch), version)

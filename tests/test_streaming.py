@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swarmlens.functions.dates import split_date
+from swarmlens.networks.traffic import leecher_traffic
 from swarmlens.sources.files import Location
 from swarmlens.sources.tables import EDGE_LINES, REPORTS, SIGHTINGS, TORRENTS
 from swarmlens.streaming.closed_hours import ClosedHourGraphs
@@ -12,7 +14,7 @@ from swarmlens.streaming.peers import CapAlerts, PeerSessions
 from swarmlens.streaming.swarms import HourlySwarmSizes, LeecherDemand
 from swarmlens.workspace import Stored
 from tests.made_up import MAY_1, arrow_table, frame, sighting
-from tests.support import rows, stop_at_call
+from tests.support import assert_same_table, rows, stop_at_call
 
 
 class Inbox:
@@ -29,14 +31,17 @@ class Inbox:
 
         With ``stop``, a first attempt fails at that point.
         """
-        for (table, folder), records in zip(self.folders.items(), contents):
-            pq.write_table(arrow_table(table.schema, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+        self.land(*contents)
         if stop:
             with stop, pytest.raises(StreamingQueryException, match="Stop"):
                 self.run()
         self.run()
         return rows(self.job.result().drop("year", "month"))
 
+    def land(self, *contents):
+        for (table, folder), records in zip(self.folders.items(), contents):
+            pq.write_table(arrow_table(table.schema, records), folder / f"{len(list(folder.iterdir()))}.parquet")
+
     def run(self):
         self.job.start(*(table.stream(self.spark, folder) for table, folder in self.folders.items())).awaitTermination()
 
@@ -56,11 +61,19 @@ def test_swarm_sizes_ignore_repeats_across_batches(spark, tmp_path):
     assert inbox.deliver(more, stop=after_all_commits()) == [(1, 0, "h", 2, 1, 2), (1, 1, "h", 1, 1, 1)]
 
 
-def test_a_bound_on_lateness_drops_only_rows_beyond_it(spark, tmp_path):
-    inbox = Inbox(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out", max_lateness="5 days"), SIGHTINGS)
+def test_very_late_rows_count_without_any_state_and_without_opening_other_dates(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"), SIGHTINGS)
     inbox.deliver([sighting("h", "p", day=day) for day in (1, 18, 20)])
-    sizes = inbox.deliver([sighting("h", peer, day=day) for peer in "pq" for day in (1, 18)])
-    assert [(row[0], row[3]) for row in sizes] == [(1, 1), (18, 2), (20, 1)]
+    # The files of 20 May are corrupted on purpose while the next batch runs.
+    others = {path: path.read_bytes() for path in tmp_path.glob(f"out/*/data/*/*={MAY_1.toordinal() + 19}/part-*")}
+    for path in others:
+        path.write_bytes(b"corrupt")
+    inbox.land([sighting("h", peer, day=day) for peer in "pq" for day in (1, 18)])
+    inbox.run()
+    for path, content in others.items():
+        path.write_bytes(content)
+    assert len(others) == 2 and not (tmp_path / "out/checkpoint/state").exists()
+    assert rows(inbox.job.result().select("day", "peers")) == [(1, 2), (18, 2), (20, 1)]
 
 
 def test_either_stream_of_the_leecher_demand_may_run_ahead(spark, tmp_path):
@@ -92,6 +105,21 @@ def test_a_new_peer_lowers_other_weights_and_a_new_size_replaces_the_old(spark,
     assert inbox.deliver([sighting("h1", "p9", 13)]) == [(1, 9, 10, 1.0), (1, 9, 11, 2.0), (1, 10, 11, 2.0)]
 
 
+def test_a_peer_counts_once_its_feed_row_arrives_even_after_a_stop(spark, small_crawl, tmp_path):
+    feed = small_crawl.activity
+    crawls = [small_crawl.replacing(activity=feed.where("peeruid = 'p1'"))]
+    inbox = Inbox(spark, tmp_path, LiveAsTraffic(spark, tmp_path / "out", lambda: crawls[-1], cap=2), SIGHTINGS)
+    assert inbox.deliver([sighting("h1", "p1", 9), sighting("h1", "p3", 10), sighting("h1", "p4", 10)]) == []
+
+    crawls.append(small_crawl.replacing(activity=feed.where("peeruid <> 'p4'")))
+    inbox.land([sighting("h2", "p1", 9, day=2)])
+    with before_commit(3), pytest.raises(StreamingQueryException, match="Stop"):
+        inbox.run()
+    crawls.append(small_crawl)
+    assert inbox.deliver() == [(1, 9, 10, 1.0)]
+    assert inbox.deliver([sighting("h1", "p3", 10)]) == [(1, 9, 10, pytest.approx(4 / 3))]
+
+
 def test_a_late_sighting_bridges_two_sessions_across_midnight(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PeerSessions(spark, tmp_path / "out"), SIGHTINGS)
     first = [sighting("a", "p", hour=5), sighting("a", "p", hour=20), sighting("b", "p", hour=22)]
@@ -119,16 +147,44 @@ def test_repeated_lines_count_but_a_replayed_batch_does_not(spark, tmp_path):
     assert rows(inbox.job.quarantined()) == [("g", "1,2,3", "too_few_fields")]
 
 
+def crowd(hour, year=2016):
+    """Enough peers to bear witness to an hour of 1 May, in a swarm that adds no traffic."""
+    return [("unlisted", f"witness{number}", 9, "CH", year, 5, 1, hour) for number in range(5)]
+
+
 def test_an_hour_is_published_once_and_later_sightings_are_diverted(spark, small_crawl, tmp_path):
     job = ClosedHourGraphs(spark, tmp_path / "out", lambda: small_crawl, cap=2, grace_hours=2)
     inbox = Inbox(spark, tmp_path, job, SIGHTINGS)
-    faulty_clock = ("h1", "p1", 9, "CH", 2099, 1, 1, 0)
-    assert inbox.deliver([sighting("h1", "p1", 9), faulty_clock] + [sighting("h1", "p1", 9, hour=2)] * 30) == []
-
-    within_grace = [sighting("h1", "p3", 10), sighting("h1", "p1", 9, hour=3)]
-    assert inbox.deliver(within_grace, stop=before_commit(3)) == [(1, 0, 9, 10, 0.75)]
+    assert inbox.deliver([sighting("h1", "p1", 9), *crowd(2)]) == []
+    assert inbox.deliver([sighting("h1", "p3", 10), *crowd(3)], stop=before_commit(3)) == [(1, 0, 9, 10, 0.75)]
 
     too_late = sighting("h1", "p7", 11)
-    published = inbox.deliver([too_late, sighting("h1", "p7", 11, hour=2), sighting("h1", "p1", 9, hour=5)])
-    assert published == [(1, 0, 9, 10, 0.75), (1, 2, 9, 11, 0.75)]
+    meetings = [
+        sighting("h1", peer, asnumber, hour=hour) for peer, asnumber in (("p1", 9), ("p7", 11)) for hour in (2, 5)
+    ]
+    assert inbox.deliver([too_late, *meetings, *crowd(5)]) == [(1, 0, 9, 10, 0.75), (1, 2, 9, 11, 0.75)]
     assert rows(job.too_late()) == [too_late]
+
+    job.finish()
+    job.finish()
+    assert inbox.deliver([sighting("h1", "p3", 10, hour=5)])[2:] == [(1, 5, 9, 11, 0.75)]
+    punctual = spark.read.parquet(str(inbox.folders[SIGHTINGS])).exceptAll(job.too_late())
+    in_one_run = leecher_traffic(small_crawl.replacing(sightings=punctual), 2, range(24))
+    assert_same_table(job.result().toArrow(), split_date(in_one_run).toArrow())
+
+
+def test_faulty_clocks_close_nothing_even_in_a_batch_of_their_own(spark, small_crawl, tmp_path):
+    job = ClosedHourGraphs(spark, tmp_path / "out", lambda: small_crawl, cap=2, grace_hours=2)
+    inbox = Inbox(spark, tmp_path, job, SIGHTINGS)
+    inbox.deliver([*crowd(0, year=2099), crowd(0, year=2020)[0]])
+    inbox.deliver([sighting("h1", "p1", 9), *crowd(0)])
+    inbox.deliver(crowd(0, year=2020))
+
+    inbox.land([sighting("h1", "p3", 10)])
+    with before_commit(2), pytest.raises(StreamingQueryException, match="Stop"):
+        inbox.run()
+    with pytest.raises(RuntimeError, match="halfway"):
+        job.finish()
+    assert inbox.deliver() == [] == rows(job.too_late())
+    job.finish()
+    assert rows(job.result()) == [(2016, 5, 1, 0, 9, 10, 0.75)]
