@@ -13,11 +13,12 @@ from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import both_directions
 from swarmlens.workspace import materialize, store
 
-# If all vertices moved at once, neighbours would swap places for ever. So each sits out some sweeps.
+# If all vertices moved at once, neighbours would swap places for ever. So each sits out some sweeps, and more
+# do after a sweep without progress. Moves that don't meet always raise modularity, so every level settles.
 _MOVE_CHANCE = 0.7
-# A level is coarsened once its remaining moves promise this little modularity, or after this many sweeps.
+_CAUTIOUS_MOVE_CHANCE = 0.3
+# A level is coarsened once its remaining moves promise this little modularity.
 _LEVEL_TOLERANCE = 0.03
-_MAX_SWEEPS = 12
 
 
 def label_propagation(graph: Graph, steps: int = 10) -> DataFrame:
@@ -86,8 +87,9 @@ def _settle(links: DataFrame, start: DataFrame, draw: str) -> tuple[DataFrame, f
     """``id, community`` after sweeps of moves from ``start``, and the modularity that the first sweep promised."""
     state = store(start)
     gains: list[float] = []
-    while len(gains) < _MAX_SWEEPS and (not gains or gains[-1] >= _LEVEL_TOLERANCE):
-        may_move = uniform("id", F.lit(f"{draw}/{len(gains)}")) < _MOVE_CHANCE
+    while not gains or gains[-1] >= _LEVEL_TOLERANCE:
+        is_stuck = len(gains) > 1 and gains[-1] >= gains[-2]
+        may_move = uniform("id", F.lit(f"{draw}/{len(gains)}")) < (_CAUTIOUS_MOVE_CHANCE if is_stuck else _MOVE_CHANCE)
         community = F.when(may_move, F.col("best")).otherwise(F.col("home"))
         moved = _best_moves(links, state.rows).select("id", community.alias("community"), "strength", "gain")
         state = store(moved, replaces=state, gain=F.sum("gain"))

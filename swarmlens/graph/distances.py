@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from swarmlens.graph.messaging import Graph, gather, until_settled
 
+_SKETCH_HEADER_BYTES = 40
+
 
 def largest_hubs(graph: Graph, count: int) -> DataFrame:
     """The ``id`` of the vertices with the most edges. Ties go to the smaller id."""
@@ -39,16 +41,22 @@ def approximate_closeness(graph: Graph, precision: int = 9) -> DataFrame:
     """Estimates of ``within_2`` and ``within_4``, the vertices that close, and of ``harmonic`` closeness.
 
     This is HyperBall (Boldi and Vigna, 2013). Each vertex keeps a HyperLogLog sketch of the vertices within
-    the current radius, and widens it by merging its neighbours' sketches until none grows. A sketch takes
+    the current radius, and widens it by merging its neighbours' sketches until none changes. A sketch takes
     ``2 ** precision`` bytes whatever it holds; its standard error is 4.6% at the default.
     """
 
+    def registers(sketch: str) -> str:
+        # A sketch of few vertices lists them in any order instead, but then its estimate counts each.
+        has_registers = f"length({sketch}) = {_SKETCH_HEADER_BYTES + 2**precision}"
+        return f"if({has_registers}, substr({sketch}, {_SKETCH_HEADER_BYTES + 1}), NULL)"
+
     def step(state: DataFrame) -> DataFrame:
         kept = ("radius", "size", "within_2", "within_4", "harmonic")
         merged = gather(
             graph.send(state, "changed"),
             "id",
             ball="hll_union_agg(ball)",
+            old_ball="hll_union_agg(if(own, ball, NULL))",
             **{name: f"max(if(own, {name}, NULL))" for name in kept},
         )
         return merged.selectExpr("*", "greatest(size, hll_sketch_estimate(ball)) AS grown").selectExpr(
@@ -59,7 +67,7 @@ def approximate_closeness(graph: Graph, precision: int = 9) -> DataFrame:
             "if(radius < 2, grown, within_2) AS within_2",
             "if(radius < 4, grown, within_4) AS within_4",
             "harmonic + (grown - size) / (radius + 1) AS harmonic",
-            "grown > size AS changed",
+            f"grown > size OR NOT {registers('ball')} <=> {registers('old_ball')} AS changed",
         )
 
     start = gather(graph.vertices, "id", ball=f"hll_sketch_agg(xxhash64(id), {precision})").selectExpr(

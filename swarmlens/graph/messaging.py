@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.operators.joins import never_broadcast
+from swarmlens.operators.joins import attach_to_ends, never_broadcast
 from swarmlens.operators.pairs import both_directions
 from swarmlens.workspace import Stored, materialize, store, task_count
 
@@ -44,6 +44,10 @@ class Graph:
     def vertex_count(self) -> int:
         return self._vertices.metrics["count"]
 
+    def among(self, vertices: DataFrame) -> "Graph":
+        """The graph of the edges that have both ends in the ``id`` column of ``vertices``."""
+        return Graph(attach_to_ends(self.edges, vertices.select("id"), "id"), self._broadcast_bytes)
+
     def send(self, state: DataFrame, active: str = "true") -> DataFrame:
         """Deliver each row of ``state`` to its own vertex and, where ``active`` holds, to its neighbours.
 

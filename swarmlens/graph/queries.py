@@ -1,4 +1,4 @@
-"""The graph algorithms with their standard settings, over all tables in a folder.
+"""The graph algorithms with their standard settings, over a folder of tables or a crawl.
 
 The *traffic graph* merges all archived edge files. The *torrent network* links torrents that one peer shared
 on one day.
@@ -9,107 +9,117 @@ from pyspark.sql import DataFrame, SparkSession
 from swarmlens.functions.dates import split_date
 from swarmlens.graph import centrality, communities, connectivity, distances, evolution, reduction, structure
 from swarmlens.graph.betweenness import approximate_betweenness
+from swarmlens.graph.file_ranking import rank_edge_files
 from swarmlens.graph.messaging import Graph
 from swarmlens.graph.numbering import Numbering
 from swarmlens.ingest.edge_lines import traffic_graph
 from swarmlens.networks.cooccurrence import country_network, overall_torrent_network, torrent_stars
-from swarmlens.sources.crawl import Crawl
+from swarmlens.networks.jobs import write_as_traffic
+from swarmlens.plans.sightings import DEFAULT_CAP
+from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.sources.edge_files import write_edge_list
 from swarmlens.sources.tables import EDGE_LINES
 from swarmlens.workspace import materialize, scratch_path
 
 
-def _traffic_graph(spark: SparkSession, data_dir: str) -> Graph:
-    return Graph(traffic_graph(EDGE_LINES.read_from(spark, data_dir)))
+def _traffic_graph(spark: SparkSession, source: Source) -> Graph:
+    return Graph(traffic_graph(Crawl.of(spark, source).table(EDGE_LINES)))
 
 
-def graph_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_degrees(spark: SparkSession, source: Source) -> DataFrame:
     """Each AS's partners and traffic, and how much of that traffic rests on a few links."""
-    return structure.degree_profile(_traffic_graph(spark, data_dir))
+    return structure.degree_profile(_traffic_graph(spark, source))
 
 
-def graph_rich_club(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_rich_club(spark: SparkSession, source: Source) -> DataFrame:
     """The traffic graph's degree distribution, and how tightly its best connected ASes are linked."""
-    return structure.rich_club(_traffic_graph(spark, data_dir))
+    return structure.rich_club(_traffic_graph(spark, source))
 
 
-def graph_core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_core_numbers(spark: SparkSession, source: Source) -> DataFrame:
     """How deep each AS lies in the core of the traffic graph."""
-    return structure.core_numbers(_traffic_graph(spark, data_dir))
+    return structure.core_numbers(_traffic_graph(spark, source))
 
 
-def graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_components(spark: SparkSession, source: Source) -> DataFrame:
     """The connected components of the traffic graph: its mainland and its islands."""
-    return connectivity.connected_components(traffic_graph(EDGE_LINES.read_from(spark, data_dir)))
+    return connectivity.connected_components(traffic_graph(Crawl.of(spark, source).table(EDGE_LINES)))
 
 
-def graph_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_backbone(spark: SparkSession, source: Source) -> DataFrame:
     """The significant edges of the traffic graph, which are also written as an edge list."""
-    edges = materialize(reduction.backbone(_traffic_graph(spark, data_dir)))
+    edges = materialize(reduction.backbone(_traffic_graph(spark, source)))
     write_edge_list(edges, scratch_path(spark, "backbone"))
     return edges
 
 
-def graph_sparsify(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_sparsify(spark: SparkSession, source: Source) -> DataFrame:
     """A sample of the traffic graph whose rescaled weights estimate traffic without bias."""
-    return reduction.sparsify(_traffic_graph(spark, data_dir))
+    return reduction.sparsify(_traffic_graph(spark, source))
 
 
-def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_pagerank(spark: SparkSession, source: Source) -> DataFrame:
     """Each AS's weighted PageRank in the traffic graph."""
-    return centrality.pagerank(_traffic_graph(spark, data_dir))
+    return centrality.pagerank(_traffic_graph(spark, source))
 
 
-def graph_label_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_files_ranking(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Each AS's PageRank in each day's traffic and on the day before, read from the edge files written for it."""
+    out = scratch_path(spark, "as_traffic")
+    write_as_traffic(Crawl.of(spark, source), out, cap=cap)
+    return rank_edge_files(spark, out).drop("max_torrents", "hour")
+
+
+def graph_label_propagation(spark: SparkSession, source: Source) -> DataFrame:
     """The regions into which ten steps of label propagation divide the traffic graph."""
-    return communities.label_propagation(_traffic_graph(spark, data_dir))
+    return communities.label_propagation(_traffic_graph(spark, source))
 
 
-def graph_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_shortest_paths(spark: SparkSession, source: Source) -> DataFrame:
     """How far each AS is from the three largest hubs, in hops and along heavy links."""
-    graph = _traffic_graph(spark, data_dir)
+    graph = _traffic_graph(spark, source)
     return distances.shortest_paths(graph, distances.largest_hubs(graph, 3)).withColumnRenamed("source", "hub")
 
 
-def approx_closeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_closeness(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of how many ASes lie near each AS, and of its harmonic closeness."""
-    return distances.approximate_closeness(_traffic_graph(spark, data_dir))
+    return distances.approximate_closeness(_traffic_graph(spark, source))
 
 
-def approx_betweenness(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_betweenness(spark: SparkSession, source: Source) -> DataFrame:
     """An estimate of how often each AS lies on the shortest path between two others."""
-    return approximate_betweenness(_traffic_graph(spark, data_dir))
+    return approximate_betweenness(_traffic_graph(spark, source))
 
 
-def country_eigenvector_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_eigenvector_daily(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each country's eigenvector centrality in each daily country network."""
-    scores = centrality.eigenvector_centrality(country_network(Crawl.from_folder(spark, data_dir)), ["date"])
+    scores = centrality.eigenvector_centrality(country_network(Crawl.of(spark, source), cap), ["date"])
     return split_date(scores.withColumnRenamed("node", "country"))
 
 
-def torrent_components_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_components_daily(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The connected components of each daily torrent network."""
-    components = connectivity.connected_components(torrent_stars(Crawl.from_folder(spark, data_dir)), ["date"])
+    components = connectivity.connected_components(torrent_stars(Crawl.of(spark, source), cap), ["date"])
     return split_date(components.withColumnRenamed("id", "infohash"))
 
 
-def torrent_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_triangles(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each torrent's triangles and local clustering in the network of the whole crawl."""
-    numbering = Numbering(overall_torrent_network(Crawl.from_folder(spark, data_dir)))
+    numbering = Numbering(overall_torrent_network(Crawl.of(spark, source), cap))
     return numbering.decode(structure.triangles(Graph(numbering.edges))).withColumnRenamed("node", "infohash")
 
 
-def torrent_spanning_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_spanning_forest(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The strongest links that still hold the torrent network together."""
-    return connectivity.maximum_spanning_forest(overall_torrent_network(Crawl.from_folder(spark, data_dir)))
+    return connectivity.maximum_spanning_forest(overall_torrent_network(Crawl.of(spark, source), cap))
 
 
-def torrent_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_communities(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The communities of taste in the torrent network of the whole crawl."""
-    network = overall_torrent_network(Crawl.from_folder(spark, data_dir))
+    network = overall_torrent_network(Crawl.of(spark, source), cap)
     return communities.louvain(network).withColumnRenamed("node", "infohash")
 
 
-def community_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_evolution(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The births, merges, splits and deaths of torrent communities from week to week."""
-    return evolution.transitions(evolution.weekly_communities(Crawl.from_folder(spark, data_dir)))
+    return evolution.transitions(evolution.weekly_communities(Crawl.of(spark, source), cap))

@@ -1,11 +1,16 @@
 """Local structure: degrees, the rich club, triangles and cores."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swarmlens.graph.messaging import Graph, gather, until_settled
+from swarmlens.graph.messaging import STEPS_PER_CUT, Graph, chain, gather
 from swarmlens.operators.joins import attach, attach_to_ends
-from swarmlens.workspace import materialize
+from swarmlens.workspace import materialize, store
+
+# A graph is cut down to its unsettled vertices when that leaves at most one in so many of its edges.
+_WORTH_SHRINKING = 4
 
 
 def degree_profile(graph: Graph) -> DataFrame:
@@ -74,19 +79,48 @@ def core_numbers(graph: Graph) -> DataFrame:
 
     Estimates start at the degree and fall to the h-index of the neighbours' estimates until they hold
     (Lü et al., Nature Communications 2016). This treats all k at once, where peeling takes one at a time.
-    """
 
-    def step(state: DataFrame) -> DataFrame:
-        # Counting equal estimates first leaves even a hub with fewer than 2 * sqrt(m) rows.
-        votes = gather(graph.send(state), "id", "core", neighbours="count_if(NOT own)", is_own="bool_or(own)")
-        at_least = "sum(neighbours) OVER (PARTITION BY id ORDER BY core DESC) AS at_least"
-        estimates = gather(
-            votes.selectExpr("*", at_least),
-            "id",
-            h_index="max(least(core, at_least))",
-            previous="max(if(is_own, core, NULL))",
+    Each vertex remembers how many neighbours hold each estimate, so only a vertex whose estimate fell sends
+    anything. A fall can't affect a vertex above the estimate it fell from. Those vertices are final and leave the
+    graph, so that a long tail is worked off without the dense part.
+    """
+    state, settled, stored = _first_estimates(graph), [], None
+    while True:
+        stored = store(
+            chain(state, partial(_lower_estimates, graph), STEPS_PER_CUT),
+            replaces=stored,
+            ceiling=F.max(F.when(F.col("changed"), F.col("previous"))),
+            arcs=F.sum("degree"),
         )
-        return estimates.selectExpr("id", "h_index AS core", "h_index < previous AS changed")
+        state = stored.rows
+        if stored.metrics["ceiling"] is None:
+            return reduce(DataFrame.union, settled, state.select("id", "degree", "core"))
+        unsettled = state.where(F.col("core") <= stored.metrics["ceiling"])
+        if _WORTH_SHRINKING * unsettled.select(F.sum("degree")).first()[0] <= stored.metrics["arcs"]:
+            graph = graph.among(unsettled)
+            settled.append(materialize(state.join(graph.vertices, "id", "left_anti").select("id", "degree", "core")))
+            state = state.join(graph.vertices, "id", "left_semi")
+
 
-    cores = until_settled(graph.vertices.selectExpr("id", "degree AS core"), step)
-    return graph.vertices.join(cores, "id").select("id", "degree", "core")
+def _first_estimates(graph: Graph) -> DataFrame:
+    """Every estimate has just fallen from infinity to the degree, and the neighbours have yet to hear of it."""
+    infinity = f"{2**63 - 1}L"
+    votes = f"array(named_struct('estimate', {infinity}, 'neighbours', degree)) AS votes"
+    return graph.vertices.selectExpr("id", "degree AS core", f"{infinity} AS previous", votes, "true AS changed")
+
+
+def _lower_estimates(graph: Graph, state: DataFrame) -> DataFrame:
+    """Move the votes of the vertices that changed. Even a hub has fewer than 2 * sqrt(m) different votes."""
+    moved = "array(struct(previous AS estimate, -1L AS neighbours), struct(core AS estimate, 1L AS neighbours))"
+    ballots = graph.send(state, "changed").selectExpr("id", "own", "core", f"inline(if(own, votes, {moved}))")
+    votes = gather(ballots, "id", "estimate", neighbours="sum(neighbours)", previous="max(if(own, core, NULL))")
+    at_least = "sum(neighbours) OVER (PARTITION BY id ORDER BY estimate DESC) AS at_least"
+    estimates = gather(
+        votes.selectExpr("*", at_least),
+        "id",
+        degree="sum(neighbours)",
+        core="max(least(estimate, at_least))",
+        previous="max(previous)",
+        votes="collect_list(struct(estimate, neighbours)) FILTER (WHERE neighbours > 0)",
+    )
+    return estimates.selectExpr("*", "core < previous AS changed")

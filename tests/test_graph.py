@@ -3,17 +3,21 @@
 import datetime
 import math
 import random
-from itertools import combinations
+from itertools import combinations, count
 
 import pytest
 
+from swarmlens.functions.sampling import uniform
 from swarmlens.graph import centrality, communities, connectivity, distances, queries, structure
 from swarmlens.graph.betweenness import approximate_betweenness
 from swarmlens.graph.evolution import transitions
-from swarmlens.graph.messaging import BROADCAST_BYTES, Graph, gather
+from swarmlens.graph.file_ranking import rank_edge_files
+from swarmlens.graph.messaging import BROADCAST_BYTES, STEPS_PER_CUT, Graph, gather
+from swarmlens.graph.numbering import Numbering
+from swarmlens.sources.edge_files import write_edge_list
 from tests import brute_force
 from tests.made_up import frame
-from tests.support import EAGER_SKEW_HANDLING, final_plan, rows, sample_folder, select
+from tests.support import EAGER_SKEW_HANDLING, assert_same_table, final_plan, rows, sample_folder, select
 
 EDGES = "src bigint, dst bigint, weight double"
 TORRENT_NETWORK = "SELECT src, dst, count(*) FROM torrent_pairs GROUP BY ALL"
@@ -70,6 +74,57 @@ def test_core_numbers(zoo):
     assert rows(structure.core_numbers(graph)) == sorted(expected)
 
 
+def test_a_long_tail_is_worked_off_without_the_dense_part(spark, monkeypatch):
+    pairs = [*combinations(range(40), 2), *((vertex, vertex + 1) for vertex in range(39, 50))]
+    edges, messages, send = [(src, dst, 1.0) for src, dst in pairs], [], Graph.send
+
+    def counted(graph, state, active):
+        delivered = send(graph, state, active)
+        is_first_of_chain = len(messages) % STEPS_PER_CUT == 0
+        messages.append(is_first_of_chain and delivered.selectExpr("count_if(NOT own)", "count_if(own)").first())
+        return delivered
+
+    monkeypatch.setattr(Graph, "send", counted)
+    cores = structure.core_numbers(Graph(frame(spark, EDGES, edges)))
+    assert dict(rows(cores.select("id", "core"))) == brute_force.core_numbers(brute_force.adjacency(edges))
+    assert messages[::STEPS_PER_CUT] == [(2 * len(pairs), 51), (2, 11), (2, 11)]
+
+
+def test_each_days_files_are_ranked_on_their_own_and_followed_to_the_next_day(spark, tmp_path):
+    days = {
+        (2, 29): [(1, 2, 1.0), (2, 3, 4.0), (7, 8, 1.0)],
+        (3, 1): [(1, 2, 0.5), (2, 4, 0.0)],
+        (3, 3): [(1, 3, 2.0)],
+    }
+    for (month, day), edges in days.items():
+        write_edge_list(frame(spark, EDGES, edges), tmp_path / f"max_torrents=10/year=2016/month={month}/day={day}")
+    ranked = {(row.month, row.day, row.id): row for row in rank_edge_files(spark, tmp_path).collect()}
+    graphs = {day: brute_force.adjacency([edge for edge in edges if edge[2]]) for day, edges in days.items()}
+    expected = {(*day, vertex): score for day in days for vertex, score in brute_force.pagerank(graphs[day]).items()}
+    assert {key: row.score for key, row in ranked.items()} == pytest.approx(expected)
+    previous = {key: row.previous_score for key, row in ranked.items() if row.previous_score is not None}
+    assert previous == pytest.approx({(3, 1, vertex): expected[2, 29, vertex] for vertex in (1, 2)})
+
+
+def test_a_level_of_communities_takes_as_many_sweeps_as_it_needs(spark, monkeypatch):
+    sweeps = count(1)
+    monkeypatch.setattr(communities, "uniform", lambda *key: uniform(*key) + (next(sweeps) <= 13) * 1.0)
+    edges = frame(spark, EDGES, [(a, b, 1.0) for a, b in combinations(range(8), 2) if a // 4 == b // 4])
+    links = communities._first_level(Numbering(edges, repeatable=True), ())
+    singletons = communities._vertices(links).selectExpr("*", "id AS community")
+    assert communities._settle(links, singletons, "0")[0].select("community").distinct().count() == 2
+
+
+def test_a_sketch_that_changes_without_raising_its_estimate_is_still_passed_on(spark):
+    size, precision = 40, 4
+    graph = Graph(
+        frame(spark, EDGES, [(vertex, vertex + step, 1.0) for step in (1, 5) for vertex in range(size - step)])
+    )
+    found = distances.approximate_closeness(graph, precision).toArrow()
+    graph.send = lambda state, active: Graph.send(graph, state)
+    assert_same_table(found, distances.approximate_closeness(graph, precision).toArrow())
+
+
 def test_core_numbers_of_the_sample(spark, sample):
     folder, plain = sample
     assert dict(rows(queries.graph_core_numbers(spark, folder).select("id", "core"))) == brute_force.core_numbers(plain)
