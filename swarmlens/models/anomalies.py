@@ -8,7 +8,7 @@ from swarmlens.functions.dates import dated
 from swarmlens.functions.known import known_or_null
 from swarmlens.models.linear import linear_map, second_moments, whitening
 from swarmlens.operators.joins import attach
-from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
+from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable, within_cap
 from swarmlens.sources.crawl import Crawl
 from swarmlens.workspace import materialize
 
@@ -29,7 +29,7 @@ _RIDGE = 0.05
 
 
 def peer_behaviour(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
-    """One row per peer with the counts behind the ``FEATURES``, and whether it always stayed ``under_cap``."""
+    """One row per peer with the counts behind the ``FEATURES``, and its ``admitted_days`` within the cap."""
     sightings = usable(crawl.sightings).select(*PEER_DAY, "infohash", known_or_null("asnumber"), known_or_null("hour"))
     rows = materialize(
         sightings.groupBy(*PEER_DAY, "infohash", "asnumber").agg(F.expr("bit_or(shiftleft(1, hour)) AS hour_bits"))
@@ -44,7 +44,7 @@ def peer_behaviour(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
         F.max("seen").alias("most_torrents"),
         F.avg("hours").alias("daily_hours"),
         F.expr("sum(greatest(seen - shared, 0)) AS unreported"),
-        (F.count_if(F.col("shared") > cap) == 0).alias("under_cap"),
+        F.count_if(within_cap(cap)).alias("admitted_days"),
     )
     taken = rows.select("peeruid", "infohash").distinct()
     taste = (
@@ -57,14 +57,16 @@ def peer_behaviour(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
 
 
 def anomaly_scores(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
-    """``peeruid, score, main_feature, under_cap, days, torrents``.
+    """``peeruid, score, main_feature, under_cap, admitted_days, days, torrents``.
 
-    Normal behaviour is the mean and covariance of the ``FEATURES`` among the peers that the feed never reports
-    above the cap. The ``score`` is a peer's Mahalanobis distance from it, so an odd combination of ordinary
-    values stands out too. ``main_feature`` is the one that deviates most on its own.
+    A peer is ``under_cap`` if the cap admits it on any day on which it was seen, so that it takes part in the
+    networks. Normal behaviour is the mean and covariance of the ``FEATURES`` among those peers. The ``score`` is a
+    peer's Mahalanobis distance from it, so an odd combination of ordinary values stands out too. ``main_feature``
+    is the one that deviates most on its own.
     """
     features = (f"double({sql}) AS {name}" for name, sql in FEATURES.items())
-    peers = materialize(peer_behaviour(crawl, cap).selectExpr("peeruid", "under_cap", "days", "torrents", *features))
+    counts = ("admitted_days > 0 AS under_cap", "admitted_days", "days", "torrents")
+    peers = materialize(peer_behaviour(crawl, cap).selectExpr("peeruid", *counts, *features))
     moments = second_moments(peers.where("under_cap"), ["1D", *FEATURES])
     means = moments[0, 1:]
     covariance = moments[1:, 1:] - np.outer(means, means)
@@ -79,7 +81,5 @@ def anomaly_scores(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
         "peeruid",
         f"sqrt({squares}) AS score",
         f"greatest({', '.join(ranked)}).name AS main_feature",
-        "under_cap",
-        "days",
-        "torrents",
+        *counts,
     )

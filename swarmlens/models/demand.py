@@ -55,8 +55,8 @@ def forecast_peers(
 def usage_clusters(crawl: Crawl, clusters: int = 4, min_peer_hours: int = 50, attempts: int = 3) -> DataFrame:
     """``asnumber, peer_hours, cluster, distance``: ASes grouped by when in the day their peers are online.
 
-    An AS's profile is the share of its peer-hours in each hour of the day. k-means is started ``attempts``
-    times, since it can get stuck, and ``distance`` leads from a profile to the mean of its cluster.
+    An AS's profile is the share of its peer-hours in each hour of the day. k-means runs until no centre moves,
+    from ``attempts`` starts since it can get stuck. ``distance`` leads from a profile to the mean of its cluster.
     """
     hours = range(HOURS_PER_DAY)
     online = usable(crawl.sightings, "asnumber", "hour").select("asnumber", *PEER_DAY, "hour").distinct()
@@ -70,7 +70,7 @@ def usage_clusters(crawl: Crawl, clusters: int = 4, min_peer_hours: int = 50, at
     )
     points = profiles.rows.withColumn("features", array_to_vector("profile"))
     if profiles.metrics["count"]:
-        kmeans = KMeans(k=clusters, maxIter=100, predictionCol="cluster")
+        kmeans = KMeans(k=clusters, maxIter=2**31 - 1, tol=1e-9, predictionCol="cluster")
         fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
         assigned = min(fits, key=lambda model: model.summary.trainingCost).transform(points)
     else:

@@ -1,4 +1,4 @@
-"""The models with their standard settings, over all tables in a folder. Fitted models go to scratch space.
+"""The models with their standard settings, over a folder of tables or a crawl. Fitted models go to scratch space.
 
 The predictions learn from the days before ``cutoff`` and are shown beside what happened from then on.
 """
@@ -10,55 +10,62 @@ from swarmlens.models import demand, recommendations, recurrence
 from swarmlens.models.anomalies import anomaly_scores
 from swarmlens.models.embeddings import spectral_embedding
 from swarmlens.networks.cooccurrence import overall_torrent_network
-from swarmlens.sources.crawl import Crawl
+from swarmlens.plans.sightings import DEFAULT_CAP
+from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.workspace import scratch_path
 
 DEFAULT_CUTOFF = "2016-03-07"
 
 
-def torrent_recommendations(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def torrent_recommendations(
+    spark: SparkSession, source: Source, cutoff: str = DEFAULT_CUTOFF, cap: int = DEFAULT_CAP
+) -> DataFrame:
     """The ten swarms that each peer is most likely to join next."""
-    history = recommendations.history_before(Crawl.from_folder(spark, data_dir), cutoff)
+    history = recommendations.history_before(Crawl.of(spark, source), cutoff, cap)
     model_path = scratch_path(spark, "recommender")
     recommendations.fit(history, model_path)
     return recommendations.recommend(history, model_path)
 
 
-def torrent_link_prediction(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def torrent_link_prediction(
+    spark: SparkSession, source: Source, cutoff: str = DEFAULT_CUTOFF, cap: int = DEFAULT_CAP
+) -> DataFrame:
     """The chance that each of last week's torrent links is there again next week."""
     model_path = scratch_path(spark, "link_model")
-    return recurrence.predict_torrent_links(Crawl.from_folder(spark, data_dir), cutoff, model_path)
+    return recurrence.predict_torrent_links(Crawl.of(spark, source), cutoff, model_path, cap)
 
 
-def peer_return_prediction(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def peer_return_prediction(spark: SparkSession, source: Source, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """The chance that each of last week's peers is seen again next week."""
     model_path = scratch_path(spark, "return_model")
-    return recurrence.predict_peer_returns(Crawl.from_folder(spark, data_dir), cutoff, model_path)
+    return recurrence.predict_peer_returns(Crawl.of(spark, source), cutoff, model_path)
 
 
-def as_demand_forecast(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def as_demand_forecast(
+    spark: SparkSession, source: Source, cutoff: str = DEFAULT_CUTOFF, cap: int = DEFAULT_CAP
+) -> DataFrame:
     """Each AS's expected number of peers on each day of the coming week."""
-    return split_date(demand.forecast_peers(Crawl.from_folder(spark, data_dir), cutoff))
+    return split_date(demand.forecast_peers(Crawl.of(spark, source), cutoff, cap))
 
 
-def as_usage_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_usage_clusters(spark: SparkSession, source: Source) -> DataFrame:
     """Four groups of ASes with similar daily rhythms."""
-    return demand.usage_clusters(Crawl.from_folder(spark, data_dir))
+    return demand.usage_clusters(Crawl.of(spark, source))
 
 
-def traffic_gravity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_gravity_model(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How the traffic between two ASes scales with the product of their sizes, day by day."""
-    return split_date(demand.gravity_fits(Crawl.from_folder(spark, data_dir)))
+    return split_date(demand.gravity_fits(Crawl.of(spark, source), cap))
 
 
-def torrent_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_embeddings(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Sixteen numbers per torrent that place it near the torrents it is linked to, written as a table."""
     out = scratch_path(spark, "embeddings")
-    vectors = spectral_embedding(overall_torrent_network(Crawl.from_folder(spark, data_dir)))
+    vectors = spectral_embedding(overall_torrent_network(Crawl.of(spark, source), cap))
     vectors.withColumnRenamed("node", "infohash").write.parquet(out)
     return spark.read.parquet(out)
 
 
-def peer_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_anomaly_scores(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How far each peer's behaviour is from that of ordinary peers."""
-    return anomaly_scores(Crawl.from_folder(spark, data_dir))
+    return anomaly_scores(Crawl.of(spark, source), cap)

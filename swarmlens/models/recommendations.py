@@ -4,6 +4,8 @@ The model is a ranked list of companions for each torrent, and one list of all t
 torrent's score for a peer is its best score in the lists of the peer's own torrents and the popularity list.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ from swarmlens.workspace import materialize, store, task_count
 _PRIOR_WEIGHT = 20
 # Popularity alone is weak evidence. It mostly fills lists that the companions leave short.
 _POPULARITY_DISCOUNT = 0.05
+# A list is first read a little further than needed, since a peer mostly has one or two of its entries already.
+_SPARE_ENTRIES = 2
+_DEEPENING = 8
 
 
 def history_before(crawl: Crawl, cutoff: DateLike, cap: Cap = DEFAULT_CAP, half_life_days: float = 7) -> DataFrame:
@@ -52,23 +57,40 @@ def fit(history: DataFrame, model_path: str) -> None:
 def recommend(history: DataFrame, model_path: str, count: int = 10) -> DataFrame:
     """``peeruid, rank, infohash, score``: each peer's best ``count`` torrents that it hasn't taken yet.
 
-    A peer with k torrents can rule out at most k entries of a list. Its best new torrents therefore lie within
-    the first ``count + k`` entries, and reading each list that far gives the exact answer.
+    Only the heads of the lists are read at first. A peer is done when nothing further down could reach its best
+    ``count``; for the few others the lists are read deeper and deeper. The answer is exact.
+    """
+    done, depth = [], count + _SPARE_ENTRIES
+    while True:
+        best = store(_best_within(history, model_path, count, depth), open=F.count_if("is_unread"))
+        unsure = best.rows.where("is_unread").select("peeruid")
+        done.append(best.rows.join(unsure, "peeruid", "left_anti") if best.metrics["open"] else best.rows)
+        if not best.metrics["open"]:
+            return reduce(DataFrame.unionByName, done).select("peeruid", "rank", "infohash", "score")
+        history, depth = materialize(attach(history, unsure, ["peeruid"], "left_semi")), depth * _DEEPENING
+
+
+def _best_within(history: DataFrame, model_path: str, count: int, depth: int) -> DataFrame:
+    """Each peer's best new torrents in the first ``depth`` entries of its lists.
+
+    The next entry of each list competes too, marked ``is_unread``: nothing below it can score higher.
     """
-    spark = history.sparkSession
-    depths = history.groupBy("peeruid").agg((F.count("*") + count).alias("depth"))
-    position = F.explode(F.sequence(F.lit(1), "depth")).alias("position")
+    companions, popular = (
+        history.sparkSession.read.parquet(f"{model_path}/{name}").where(F.col("position") <= depth + 1)
+        for name in ("companions", "popular")
+    )
     # The rows are dealt out before they multiply, so that no task gets all lookups of a busy peer.
-    lists = attach(history, depths, ["peeruid"]).repartition(task_count(spark), "peeruid", "infohash")
-    lookups = lists.select("peeruid", F.col("infohash").alias("taken"), position)
-    companions = attach(lookups, spark.read.parquet(f"{model_path}/companions"), ["taken", "position"])
-    popular = attach(depths.select("peeruid", position), spark.read.parquet(f"{model_path}/popular"), ["position"])
-    offers = companions.drop("taken").unionByName(popular).selectExpr("peeruid", "infohash", "score", "false AS owned")
+    taken = history.selectExpr("peeruid", "infohash AS taken")
+    taken = taken.repartition(task_count(history.sparkSession), "peeruid", "taken")
+    positions = history.select("peeruid").distinct().selectExpr("*", f"explode(sequence(1L, {depth + 1})) AS position")
+    entry = ("peeruid", "infohash", f"position > {depth} AS is_unread", "score", "false AS owned")
     candidates = (
-        offers.union(history.selectExpr("peeruid", "infohash", "0D", "true"))
-        .groupBy("peeruid", "infohash")
+        attach(taken, companions, ["taken"])
+        .selectExpr(*entry)
+        .union(attach(positions, popular, ["position"]).selectExpr(*entry))
+        .union(history.selectExpr("peeruid", "infohash", "false", "0D", "true"))
+        .groupBy("peeruid", "infohash", "is_unread")
         .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
     )
-    best = top_k(candidates, ["peeruid"], [F.desc("score"), "infohash"], count)
-    return best.select("peeruid", "rank", "infohash", "score")
+    return top_k(candidates, ["peeruid"], [F.desc("score"), "infohash", "is_unread"], count)

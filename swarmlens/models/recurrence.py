@@ -1,10 +1,11 @@
 """Will what was seen last week be seen again next week? Asked of peers and of links between torrents.
 
-A logistic regression learns the answer from the week before the ``cutoff``, using features of the two weeks
+A logistic regression learns the answer from the week before the ``cutoff``, using features of all history
 before that. It is then applied one week later. Nothing from the cutoff on reaches the model or its features.
 
-The days on which something was seen are kept as bits: ``past`` counts back from the day before the cutoff, and
-``future`` counts on from the cutoff. The days that two torrents of a peer have in common are then a bitwise and.
+The recent days on which something was seen are kept as bits: ``past`` counts back two weeks from the day before the
+cutoff, and ``future`` counts on from the cutoff. The days that two torrents of a peer have in common are then a
+bitwise and. The whole history enters as rates per crawled week, which mean the same however long it has grown.
 """
 
 import datetime
@@ -20,7 +21,7 @@ from swarmlens.operators.joins import attach
 from swarmlens.operators.projection import project
 from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships, peer_activity
 from swarmlens.sources.crawl import Crawl
-from swarmlens.sources.periods import DateLike, Dates, as_date
+from swarmlens.sources.periods import DateLike, as_date
 from swarmlens.workspace import materialize, store
 
 WEEK = 7
@@ -35,11 +36,12 @@ _HABITS = {
     "days_since_last_seen": "ln(length(bin(past & -past)))",
     "days_spanned": "ln(length(bin(past DIV (past & -past))))",
 }
-PEER_FEATURES = {**_HABITS, "daily_torrents": "ln(daily_torrents)"}
+PEER_FEATURES = {**_HABITS, "daily_torrents": "ln(daily_torrents)", "days_per_week": "ln(days_ever / weeks)"}
 LINK_FEATURES = {
     **_HABITS,
     "weight": "ln(weight)",
     "shared_audience": "ln(shared_audience)",
+    "overlap_per_week": "ln(overlap_ever / weeks)",
     "weaker_momentum": "weaker",
     "stronger_momentum": "stronger",
     "joint_momentum": "weaker * stronger",
@@ -50,50 +52,48 @@ def predict_peer_returns(crawl: Crawl, cutoff: DateLike, model_path: str) -> Dat
     """``peeruid, returned, probability`` for the peers seen in the week before ``cutoff``."""
 
     def describe(days: DataFrame) -> DataFrame:
-        return days.groupBy("peeruid").agg(*_day_bits(), F.expr("avg(shared) FILTER (WHERE age > 0) AS daily_torrents"))
+        daily_torrents = F.expr("avg(shared) FILTER (WHERE age > 0) AS daily_torrents")
+        return days.groupBy("peeruid").agg(*_days_seen(), daily_torrents)
 
-    days = peer_activity(_around(crawl, cutoff))
-    predictions = _predict(days, ["peeruid"], describe, PEER_FEATURES, cutoff, model_path)
+    predictions = _predict(peer_activity(crawl), ["peeruid"], describe, PEER_FEATURES, cutoff, model_path)
     return predictions.withColumnRenamed("recurred", "returned")
 
 
 def predict_torrent_links(crawl: Crawl, cutoff: DateLike, model_path: str, cap: Cap = DEFAULT_CAP) -> DataFrame:
     """``src, dst, linked_again, probability`` for the torrents linked in the week before ``cutoff``.
 
-    Besides the link's own history, the model sees how many peers took both torrents on whichever days, and each
-    torrent's momentum: its memberships, with the weight of each halving every three days.
+    Besides the link's own history, the model sees how many peers took both torrents on whichever days, for how
+    long they ever did, and each torrent's momentum: its memberships, each halving in weight every three days.
     """
 
     def describe(days: DataFrame) -> DataFrame:
-        torrents = days.where("age > 0").groupBy("infohash").agg(F.expr("ln(sum(pow(0.5, age / 3))) AS momentum"))
-        members = attach(days.groupBy("peeruid", "infohash").agg(*_day_bits()), torrents, ["infohash"])
+        trends = ("ln(sum(pow(0.5, age / 3))) AS momentum", f"min(age) <= {WEEK} AS is_live")
+        torrents = days.where("age > 0").groupBy("infohash").agg(*map(F.expr, trends))
+        taken = days.groupBy("peeruid", "infohash").agg(*_days_seen())
+        members = attach(taken, torrents.where("is_live"), ["infohash"])
         return project(
             members,
             "peeruid",
             "infohash",
-            carry=["past", "future", "momentum"],
+            carry=["past", "future", "days_ever", "momentum"],
             past=F.expr("bit_or(src_past & dst_past)"),
             future=F.expr("bit_or(src_future & dst_future)"),
             weight=F.expr("sum(bit_count(src_past & dst_past))"),
             shared_audience=F.expr("count_if(src_past > 0 AND dst_past > 0)"),
+            overlap_ever=F.expr("sum(least(src_days_ever, dst_days_ever))"),
             weaker=F.expr("max(least(src_momentum, dst_momentum))"),
             stronger=F.expr("max(greatest(src_momentum, dst_momentum))"),
         )
 
-    days = memberships(_around(crawl, cutoff), cap)
-    predictions = _predict(days, ["src", "dst"], describe, LINK_FEATURES, cutoff, model_path)
+    predictions = _predict(memberships(crawl, cap), ["src", "dst"], describe, LINK_FEATURES, cutoff, model_path)
     return predictions.withColumnRenamed("recurred", "linked_again")
 
 
-def _around(crawl: Crawl, cutoff: DateLike) -> Crawl:
-    """Only the three weeks before the cutoff and the one after it are read."""
-    return crawl.during(Dates(as_date(cutoff) + datetime.timedelta(days) for days in range(-3 * WEEK, WEEK)))
-
-
-def _day_bits() -> list[Column]:
+def _days_seen() -> list[Column]:
     return [
-        F.expr("bit_or(if(age > 0, 1 << (age - 1), 0)) AS past"),
+        F.expr(f"bit_or(if(age BETWEEN 1 AND {2 * WEEK}, 1 << (age - 1), 0)) AS past"),
         F.expr("bit_or(if(age > 0, 0, 1 << -age)) AS future"),
+        F.expr("count_if(age > 0) AS days_ever"),
     ]
 
 
@@ -110,8 +110,10 @@ def _predict(
     vector = array_to_vector(F.array(*(F.expr(f"double({sql})") for sql in features.values())))
 
     def examples(day: datetime.date) -> DataFrame:
-        aged = days.withColumn("age", F.datediff(date_literal(day), "date"))
-        seen_last_week = describe(aged.where(F.col("age").between(1 - WEEK, 2 * WEEK))).where(f"{_LAST_WEEK} > 0")
+        aged = days.withColumn("age", F.datediff(date_literal(day), "date")).where(F.col("age") > -WEEK)
+        # History is measured in last week's rows, so that neither an outage nor a stray date lengthens it.
+        weeks = aged.selectExpr(f"try_divide(count_if(age > 0), count_if(age BETWEEN 1 AND {WEEK}))").first()[0]
+        seen_last_week = describe(aged).where(f"{_LAST_WEEK} > 0").withColumn("weeks", F.lit(weeks or 1.0))
         return seen_last_week.select(*keys, (F.col("future") > 0).alias("recurred"), vector.alias("features"))
 
     known = examples(as_date(cutoff) - datetime.timedelta(WEEK)).selectExpr("double(recurred) AS label", "features")

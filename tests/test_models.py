@@ -1,7 +1,9 @@
 """The models on held-out days and on planted patterns."""
 
+import datetime
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -9,9 +11,10 @@ import pytest
 from swarmlens import Crawl
 from swarmlens.models import demand, queries, recommendations, recurrence
 from swarmlens.models.anomalies import anomaly_scores
+from swarmlens.sources.periods import as_date
 from swarmlens.sources.tables import ACTIVITY, SIGHTINGS
 from tests.brute_force import adjacency, area_under_curve
-from tests.made_up import frame
+from tests.made_up import crawl_of, frame, sighting
 from tests.support import assert_same_table, rows, sample_folder, select
 
 CUTOFF = queries.DEFAULT_CUTOFF
@@ -69,6 +72,23 @@ def test_the_future_does_not_leak_into_predictions(spark, odd_folder, tmp_path,
     assert_same_table(with_future, without)
 
 
+@pytest.mark.parametrize(
+    "predict", [recurrence.predict_peer_returns, partial(recurrence.predict_torrent_links, cap=None)]
+)
+def test_history_from_months_ago_counts(spark, tmp_path, predict):
+    weeks = {f"regular{n}": range(-12, 1) for n in range(10)} | {f"passer{n}": [-2 - n % 2, -2] for n in range(10)}
+    weeks |= {"veteran": [*range(-12, -5), -1], "newcomer": [-1]}
+    visits = [
+        (f"{peer}/{torrent}", peer, 1, "CH", *(as_date(CUTOFF) + datetime.timedelta(weeks=week)).timetuple()[:3], 0)
+        for peer in weeks
+        for week in weeks[peer]
+        for torrent in "ab"
+    ]
+    predictions = rows(predict(crawl_of(spark, {SIGHTINGS: visits}), CUTOFF, tmp_path / "model"))
+    chances = {row[0].removesuffix("/a"): row[-1] for row in predictions}
+    assert chances["veteran"] > chances["newcomer"] > 1e-6
+
+
 def test_the_forecast_beats_repeating_last_week(spark, folder):
     counts = "SELECT asnumber, date - DATE '2016-03-07', count(DISTINCT peeruid) FROM eligible WHERE asnumber <> 0"
     peers = Counter({(asnumber, day): count for asnumber, day, count in select(folder, f"{counts} GROUP BY ALL")})
@@ -131,7 +151,7 @@ def test_usage_clusters_are_tight_and_their_distances_true(spark, folder):
     centres = np.array([profiles[cluster == number].mean(axis=0) for number in range(4)])
     to_centres = np.linalg.norm(profiles[:, None] - centres, axis=2)
     assert distance == pytest.approx(to_centres[range(len(ases)), cluster])
-    assert np.mean(to_centres.argmin(axis=1) == cluster) >= 0.99
+    assert (to_centres.argmin(axis=1) == cluster).all()
     assert (distance**2).sum() < 0.6 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
@@ -163,3 +183,20 @@ def test_a_monitor_under_the_cap_gets_one_of_the_highest_anomaly_scores(spark, f
     assert len(scores) == select(folder, "SELECT count(DISTINCT peeruid) + 1 FROM identified")[0][0]
     suspects = sorted((row for row in scores if row.under_cap), key=lambda row: -row.score)
     assert "monitor" in [row.peeruid for row in suspects[: len(suspects) // 200]]
+
+
+def test_a_peer_is_under_the_cap_on_the_days_on_which_the_feed_admits_it(spark):
+    counts = {"honest": [[2], [2]], "unreported": [[], [0]], "heavy": [[500], [500]], "stale": [[500], [500, 3]]}
+    tables = {
+        SIGHTINGS: [sighting("h", peer, day=day) for peer in counts for day in (1, 2)],
+        ACTIVITY: [(peer, n, 2016, 5, day + 1) for peer in counts for day in (0, 1) for n in counts[peer][day]],
+    }
+    flags = anomaly_scores(crawl_of(spark, tables)).select("peeruid", "under_cap", "admitted_days")
+    assert rows(flags) == [("heavy", False, 0), ("honest", True, 2), ("stale", True, 1), ("unreported", False, 0)]
+
+
+def test_peers_with_complaints_against_them_score_higher_than_the_others_under_the_cap(spark, folder):
+    accused = {peer for (peer,) in select(folder, "SELECT peeruid FROM blocklist")}
+    crawl = Crawl.from_folder(spark, folder, sightings=f"{folder}/sighting_log.parquet")
+    scores = anomaly_scores(crawl).where("under_cap").collect()
+    assert ranking_quality([(row.peeruid in accused, row.score) for row in scores]) > 0.85
