@@ -7,12 +7,15 @@ import pytest
 from swarmlens.functions.dates import split_date
 from swarmlens.incremental import refresh
 from swarmlens.incremental.backfill import backfill, finished_days
+from swarmlens.incremental.export import TorrentGraphExport
 from swarmlens.incremental.history import LinkHistory
 from swarmlens.networks.cooccurrence import torrent_network
+from swarmlens.sources.edge_files import EdgeTree
 from swarmlens.sources.files import Location
+from swarmlens.sources.periods import Dates
 from swarmlens.sources.tables import ACTIVITY, SIGHTINGS
 from tests.made_up import MAY_1, crawl_of, frame, sighting
-from tests.support import Stop, files_in, rows, stop_at_call
+from tests.support import Stop, files_in, lines_in, rows, stop_at_call
 
 
 def crawl_with(spark, sightings):
@@ -86,3 +89,19 @@ def test_link_history_takes_dates_in_any_order_once_and_all_or_nothing(spark, tm
     assert history.merge(overlapping) == []
     reopened = LinkHistory(spark, tmp_path)
     assert rows(reopened.links()) == [(1, 2, MAY_1, may(5), 2, 10, 7), (1, 3, MAY_1, MAY_1, 1, 1, 1)]
+
+
+def test_exported_ids_outlast_a_stop_a_later_run_and_a_repeat(spark, tmp_path):
+    taken = {1: "mz", 2: "az", 3: "ab"}
+    tables = {
+        SIGHTINGS: [sighting(torrent, "p", day=day) for day in taken for torrent in taken[day]],
+        ACTIVITY: [("p", 2, 2016, 5, day) for day in taken],
+    }
+    crawl, export = crawl_of(spark, tables), TorrentGraphExport(spark, tmp_path)
+    with stop_at_call(EdgeTree, "write", 1), pytest.raises(Stop):
+        export.export(crawl, Dates("2016-05-01"))
+    for dates in (["2016-05-01"], ["2016-05-01", "2016-05-02", "2016-05-03"]):
+        export.export(crawl, Dates(dates))
+    assert rows(export.dictionary()) == [(1, "m"), (2, "z"), (3, "a"), (4, "b")]
+    assert lines_in(tmp_path / "edges") == ["1\t2\t1", "2\t3\t1", "3\t4\t1"]
+    assert rows(export.edges())[1] == (2016, 5, 2, 2, 3, "z", "a", 1)
