@@ -5,27 +5,33 @@ import importlib
 import inspect
 import os
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 from types import ModuleType
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from swarmlens.functions.dates import split_date
+from swarmlens.graph.file_ranking import rank_edge_files
 from swarmlens.incremental.backfill import backfill
+from swarmlens.incremental.export import TorrentGraphExport
 from swarmlens.incremental.history import LinkHistory
 from swarmlens.incremental.refresh import TorrentNetworkStore
 from swarmlens.ingest.archive import EdgeArchive
 from swarmlens.ingest.derived_tables import write_activity
-from swarmlens.ingest.edge_lines import load_graph, merge_edges, quarantine
+from swarmlens.ingest.edge_lines import ID_PARSERS, load_graph, merge_edges, quarantine
 from swarmlens.ingest.membership_dump import write_membership_network
 from swarmlens.ingest.sightings import load_sightings
 from swarmlens.networks import jobs
 from swarmlens.networks.cooccurrence import as_links
 from swarmlens.networks.suite import write_daily_suite
 from swarmlens.plans.sightings import DEFAULT_CAP
+from swarmlens.reports.quality import audit_period
 from swarmlens.sources.crawl import ROLES, Crawl
 from swarmlens.sources.edge_files import read_lines, stream_lines, write_edge_list
-from swarmlens.sources.periods import Dates, as_date
+from swarmlens.sources.layouts import ARCHIVE_LAYOUT, TREE_LAYOUT
+from swarmlens.sources.periods import Dates, Months, as_date
 from swarmlens.sources.tables import REPORTS, SIGHTINGS
 from swarmlens.streaming.closed_hours import ClosedHourGraphs
 from swarmlens.streaming.networks import LiveAsTraffic, LiveEdgeMerge, LiveTorrentNetwork
@@ -45,6 +51,7 @@ STREAMS = (
     "closed-hours",
     "edge-merge",
 )
+LAYOUTS = {"archive": ARCHIVE_LAYOUT, "tree": TREE_LAYOUT}
 
 # For a plain "python -m swarmlens". Under spark-submit, all settings are left to the caller.
 LOCAL_SETTINGS = {
@@ -95,6 +102,21 @@ def _crawl(spark: SparkSession, args: argparse.Namespace) -> Crawl:
     return Crawl.from_folder(spark, args.tables, **elsewhere)
 
 
+def _narrowed(crawl: Crawl, args: argparse.Namespace) -> Crawl:
+    if args.months and args.dates:
+        raise ValueError("give either --months or --dates")
+    if args.months or args.dates:
+        return crawl.during(Months(*args.months) if args.months else Dates(args.dates))
+    return crawl
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows)
+
+
 def _network(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a daily torrent, country or AS network for a range of months."""
     months = {"year": args.year, "first_month": args.first_month, "last_month": args.last_month}
@@ -154,18 +176,36 @@ def _load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     graph.edges.write.parquet(f"{args.out}/edges")
     graph.vertices.write.parquet(f"{args.out}/vertices")
     if args.lenient:
-        quarantine(graph.rejected, f"{args.out}/quarantine")
+        _set_aside(graph.rejected, f"{args.out}/quarantine")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge edge lists into one undirected edge list."""
     graphs = [load_graph(spark, path, strict=not args.lenient, ids=args.ids) for path in args.paths]
     write_edge_list(merge_edges(*(graph.edges for graph in graphs)), args.out)
+    if args.lenient:
+        # Readers of the edge list skip a folder whose name begins with an underscore.
+        _set_aside(reduce(DataFrame.union, (graph.rejected for graph in graphs)), f"{args.out}/_quarantine/lines")
+
+
+def _set_aside(rejected: DataFrame, out: str) -> None:
+    lines = quarantine(rejected, out).select(F.sum("copies")).first()[0]
+    print(f"{lines or 0} invalid lines set aside in {out}")
+
+
+def _rank(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rank the vertices of an edge file, or of each graph in a tree of them, by PageRank."""
+    _deliver(rank_edge_files(spark, args.path, ids=args.ids), args)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the torrent networks of some days with lasting numeric ids."""
+    TorrentGraphExport(spark, args.out, args.cap).export(_crawl(spark, args), Dates(args.dates))
 
 
 def _import_archive(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Add the new files of an archive of edge files to one typed table."""
-    EdgeArchive(spark, args.out).import_lines(read_lines(spark, args.path))
+    """Add the new lines of an archive of edge files to one typed table."""
+    EdgeArchive(spark, args.out, LAYOUTS[args.layout]).import_lines(read_lines(spark, args.path))
 
 
 def _dump_network(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -193,16 +233,24 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         streams.append(REPORTS.stream(spark, args.reports))
     job = create(spark, args.out, interval=args.interval)
     job.start(*streams).awaitTermination()
+    if args.finish and isinstance(job, ClosedHourGraphs):
+        job.finish()
     job.result().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, graph algorithm, estimate or model with its standard settings."""
-    result = standard_queries()[args.name](spark, args.tables)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show()
+    """Run a report, graph algorithm, estimate or model, over the whole crawl or a period of it."""
+    query = standard_queries()[args.name]
+    settings = {} if args.cap is None else {"cap": args.cap}
+    if settings and "cap" not in inspect.signature(query).parameters:
+        raise ValueError(f"no cap applies to {args.name}")
+    crawl = Crawl.from_frames(edge_lines=read_lines(spark, args.edges)) if args.edges else _crawl(spark, args)
+    _deliver(query(spark, _narrowed(crawl, args), **settings), args)
+
+
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List which days of a period have all that their networks need."""
+    _deliver(split_date(audit_period(_narrowed(_crawl(spark, args), args), args.cap).orderBy("date")), args)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -216,9 +264,15 @@ def _parser() -> argparse.ArgumentParser:
         "months": [(name, {"type": int}) for name in ("year", "first_month", "last_month")],
         "dates": [("dates", {"type": as_date, "nargs": "+", "metavar": "YYYY-MM-DD"})],
         "path": [("path", {"help": "input file or folder"})],
-        "lines": [
-            ("--ids", {"choices": ["bigint", "string"], "default": "bigint", "help": "type of the vertex ids"}),
-            ("--lenient", {"action": "store_true", "help": "skip invalid lines instead of failing"}),
+        "period": [
+            ("--months", {"type": int, "nargs": 3, "metavar": ("YEAR", "FIRST", "LAST"), "help": "only these months"}),
+            ("--dates", {"type": as_date, "nargs": "+", "metavar": "YYYY-MM-DD", "help": "only these dates"}),
+        ],
+        "ids": [("--ids", {"choices": list(ID_PARSERS), "default": "bigint", "help": "form of the vertex ids"})],
+        "lenient": [("--lenient", {"action": "store_true", "help": "set invalid lines aside instead of failing"})],
+        "result": [
+            ("--out", {"metavar": "FOLDER", "help": "write the result as Parquet instead of showing it"}),
+            ("--rows", {"type": int, "default": 100, "help": "how many rows to show"}),
         ],
         "cap": [("--cap", {"type": int, "default": DEFAULT_CAP, "help": "most torrents a peer may share a day"})],
         "out": [("--out", {"required": True, "metavar": "FOLDER", "help": "output folder"})],
@@ -244,18 +298,23 @@ def _parser() -> argparse.ArgumentParser:
     resumable.add_argument("--max-days", type=int, help="stop after this many days")
     command("refresh", _refresh, "crawl cap out")
     command("history", _history, "dates crawl cap out")
+    command("export", _export, "dates crawl cap out")
+    command("audit", _audit, "crawl cap period result")
     command("activity", _activity, "crawl out")
     command("load-sightings", _load_sightings, "path out")
-    command("load-graph", _load_graph, "path lines out")
-    command("merge", _merge, "lines out").add_argument("paths", nargs="+", help="edge files or folders")
-    command("import-archive", _import_archive, "path out")
+    command("load-graph", _load_graph, "path ids lenient out")
+    command("merge", _merge, "ids lenient out").add_argument("paths", nargs="+", help="edge files or folders")
+    command("rank", _rank, "path ids result")
+    archive = command("import-archive", _import_archive, "path out")
+    archive.add_argument("--layout", choices=list(LAYOUTS), default="archive", help="tree: as swarmlens writes it")
     command("dump-network", _dump_network, "path cap out")
     stream = command("stream", _stream, "crawl cap out")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("path", help="folder in which sightings, or edge files, arrive")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "5 minutes"')
-    query = command("query", _query)
+    stream.add_argument("--finish", action="store_true", help="the input has ended: close all hours still open")
+    query = command("query", _query, "crawl period result")
     query.add_argument("name", choices=sorted(standard_queries()), metavar="NAME", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, metavar="FOLDER", help="folder with the input tables")
-    query.add_argument("--out", metavar="FOLDER", help="write the result as Parquet instead of showing it")
+    query.add_argument("--cap", type=int, help=f"most torrents a peer may share a day, if not {DEFAULT_CAP}")
+    query.add_argument("--edges", metavar="PATH", help="run a graph algorithm on these edge files instead of a crawl")
     return parser

@@ -1,4 +1,4 @@
-"""The loading jobs with their standard settings, over all tables in a folder. Files go to scratch space."""
+"""The loading jobs with their standard settings, over a folder of tables or a crawl. Files go to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,86 +9,87 @@ from swarmlens.ingest.membership_dump import write_membership_network
 from swarmlens.ingest.sightings import load_sightings
 from swarmlens.plans import sightings
 from swarmlens.plans.catalog import catalog_sizes
+from swarmlens.plans.sightings import DEFAULT_CAP
 from swarmlens.plans.trackers import tracker_totals
-from swarmlens.sources.crawl import Crawl
+from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.sources.edge_files import write_edge_list
-from swarmlens.sources.tables import EDGE_LINES, MEMBERSHIP_LINES, REPORTS, SIGHTINGS, TORRENTS
+from swarmlens.sources.tables import EDGE_LINES, MEMBERSHIP_LINES
 from swarmlens.workspace import materialize, scratch_path
 
 
-def _archived_graph(spark: SparkSession, data_dir: str) -> edge_lines.PropertyGraph:
-    return edge_lines.load_graph(spark, EDGE_LINES.read_from(spark, data_dir), strict=False)
+def _archived_graph(spark: SparkSession, source: Source) -> edge_lines.PropertyGraph:
+    return edge_lines.load_graph(spark, Crawl.of(spark, source).table(EDGE_LINES), strict=False)
 
 
-def graph_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_load(spark: SparkSession, source: Source) -> DataFrame:
     """Every edge of the archived files as it was written. Invalid lines go to quarantine."""
-    graph = _archived_graph(spark, data_dir)
+    graph = _archived_graph(spark, source)
     edge_lines.quarantine(graph.rejected, scratch_path(spark, "quarantine"))
     return graph.edges
 
 
-def graph_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
+def graph_vertices(spark: SparkSession, source: Source) -> DataFrame:
     """The vertices of the archived graph, with their outgoing and incoming edge counts."""
-    return _archived_graph(spark, data_dir).vertices_with_edge_counts()
+    return _archived_graph(spark, source).vertices_with_edge_counts()
 
 
-def edge_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_line_quarantine(spark: SparkSession, source: Source) -> DataFrame:
     """The archived lines that can't be loaded, and why."""
-    return edge_lines.quarantine(_archived_graph(spark, data_dir).rejected, scratch_path(spark, "quarantine"))
+    return edge_lines.quarantine(_archived_graph(spark, source).rejected, scratch_path(spark, "quarantine"))
 
 
-def merged_edge_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_edge_lists(spark: SparkSession, source: Source) -> DataFrame:
     """All archived files as one undirected graph, which is also written as an edge list."""
-    merged = materialize(edge_lines.merge_edge_files(EDGE_LINES.read_from(spark, data_dir)))
+    merged = materialize(edge_lines.merge_edge_files(Crawl.of(spark, source).table(EDGE_LINES)))
     write_edge_list(merged, scratch_path(spark, "merged_edges"))
     return merged
 
 
-def edge_archive_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_archive_import(spark: SparkSession, source: Source) -> DataFrame:
     """What an import of the archived files stores for each cap and period."""
     archive = EdgeArchive(spark, scratch_path(spark, "archive"))
-    archive.import_lines(EDGE_LINES.read_from(spark, data_dir))
+    archive.import_lines(Crawl.of(spark, source).table(EDGE_LINES))
     return archive.inventory()
 
 
-def membership_file_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def membership_file_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The torrent network of the undated membership dump."""
-    lines = MEMBERSHIP_LINES.read_from(spark, data_dir)
-    return write_membership_network(spark, lines, scratch_path(spark, "membership_network"))
+    lines = Crawl.of(spark, source).table(MEMBERSHIP_LINES)
+    return write_membership_network(spark, lines, scratch_path(spark, "membership_network"), cap=cap)
 
 
-def sightings_validate_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def sightings_validate_load(spark: SparkSession, source: Source) -> DataFrame:
     """How many raw sightings of each date were loaded, were repeats or were rejected."""
-    return load_sightings(SIGHTINGS.read_from(spark, data_dir), scratch_path(spark, "loaded"))
+    return load_sightings(Crawl.of(spark, source).sightings, scratch_path(spark, "loaded"))
 
 
-def daily_peer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_peer_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each peer's daily number of torrents, as a stand-in for the activity feed."""
-    return derived_tables.write_activity(Crawl.from_folder(spark, data_dir), scratch_path(spark, "activity"))
+    return derived_tables.write_activity(Crawl.of(spark, source), scratch_path(spark, "activity"))
 
 
-def eligible_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
+def eligible_sightings(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The sightings of ordinary peers, from which all networks are built."""
-    return sightings.eligible_sightings(Crawl.from_folder(spark, data_dir))
+    return sightings.eligible_sightings(Crawl.of(spark, source), cap)
 
 
-def swarm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_records(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The ASes of each daily swarm, read back from a table of nested swarm records."""
     out = scratch_path(spark, "swarm_records")
-    return derived_tables.swarm_members(derived_tables.write_swarm_records(Crawl.from_folder(spark, data_dir), out))
+    return derived_tables.swarm_members(derived_tables.write_swarm_records(Crawl.of(spark, source), out, cap=cap))
 
 
-def as_home_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_home_country(spark: SparkSession, source: Source) -> DataFrame:
     """Each AS's main country, which is also used to fill in the sightings that lack one."""
     out = scratch_path(spark, "located_sightings")
-    return derived_tables.write_located_sightings(Crawl.from_folder(spark, data_dir), out)
+    return derived_tables.write_located_sightings(Crawl.of(spark, source), out)
 
 
-def torrent_size_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_size_bytes(spark: SparkSession, source: Source) -> DataFrame:
     """Each listed torrent's size in bytes, and the catalog entries that make it doubtful."""
-    return catalog_sizes(TORRENTS.read_from(spark, data_dir))
+    return catalog_sizes(Crawl.of(spark, source).torrents)
 
 
-def tracker_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_daily_totals(spark: SparkSession, source: Source) -> DataFrame:
     """Each torrent's daily seeder and leecher sums, and the leecher factor that follows from them."""
-    return split_date(tracker_totals(REPORTS.read_from(spark, data_dir)))
+    return split_date(tracker_totals(Crawl.of(spark, source).reports))

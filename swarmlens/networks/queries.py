@@ -1,4 +1,4 @@
-"""The networks with their standard settings, over all tables in a folder. Files go to scratch space."""
+"""The networks with their standard settings, over a folder of tables or a crawl. Files go to scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from swarmlens.networks import cooccurrence, jobs, suite, traffic
 from swarmlens.operators.projection import weighted_projection
 from swarmlens.plans.sightings import DEFAULT_CAP, memberships
 from swarmlens.plans.swarms import peers_by_place, sized, with_swarm_peers
-from swarmlens.sources.crawl import Crawl
+from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.sources.edge_files import EdgeTree
 from swarmlens.sources.tables import Table
 from swarmlens.workspace import scratch_path
@@ -16,122 +16,126 @@ from swarmlens.workspace import scratch_path
 ORDER_LINES = Table("lineitem", "l_orderkey bigint, l_suppkey bigint, l_partkey bigint")
 
 
-def _written_network(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
-    crawl = Crawl.from_folder(spark, data_dir)
-    return jobs.write_cooccurrence_network(crawl, network, scratch_path(spark, network))
+def _written_network(spark: SparkSession, source: Source, network: str, cap: int) -> DataFrame:
+    crawl = Crawl.of(spark, source)
+    return jobs.write_cooccurrence_network(crawl, network, scratch_path(spark, network), cap=cap)
 
 
-def _written_leecher_traffic(spark: SparkSession, data_dir: str, mode: str | int) -> DataFrame:
-    crawl = Crawl.from_folder(spark, data_dir)
-    return jobs.write_leecher_traffic(crawl, scratch_path(spark, "leecher_traffic"), mode=mode)
+def _written_leecher_traffic(spark: SparkSession, source: Source, mode: str | int, cap: int) -> DataFrame:
+    crawl = Crawl.of(spark, source)
+    return jobs.write_leecher_traffic(crawl, scratch_path(spark, "leecher_traffic"), mode=mode, cap=cap)
 
 
-def torrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Daily links between torrents, weighted by the peers they have in common."""
-    return _written_network(spark, data_dir, "torrent_network")
+    return _written_network(spark, source, "torrent_network", cap)
 
 
-def country_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Daily links between countries, weighted by the swarms in which their peers meet."""
-    return _written_network(spark, data_dir, "country_network")
+    return _written_network(spark, source, "country_network", cap)
 
 
-def as_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Daily links between ASes, weighted by the swarms in which their peers meet."""
-    return _written_network(spark, data_dir, "as_network")
+    return _written_network(spark, source, "as_network", cap)
 
 
-def country_overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_overlap_histogram(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per day and country pair, the number of swarms for each size of peer overlap."""
-    return _written_network(spark, data_dir, "country_overlap_histogram")
+    return _written_network(spark, source, "country_overlap_histogram", cap)
 
 
-def country_network_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_network_weighted(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Daily links between countries, weighted by the peers that could pair up across the border."""
-    return _written_network(spark, data_dir, "country_network_weighted")
+    return _written_network(spark, source, "country_network_weighted", cap)
 
 
-def as_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_traffic(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Estimated daily GiB between ASes."""
-    return jobs.write_as_traffic(Crawl.from_folder(spark, data_dir), scratch_path(spark, "as_traffic"))
+    return jobs.write_as_traffic(Crawl.of(spark, source), scratch_path(spark, "as_traffic"), cap=cap)
 
 
-def as_traffic_leecher_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_traffic_leecher_daily(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Estimated daily GiB between ASes, counting only the share of peers still downloading."""
-    return _written_leecher_traffic(spark, data_dir, "daily")
+    return _written_leecher_traffic(spark, source, "daily", cap)
 
 
-def as_traffic_leecher_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_traffic_leecher_hourly(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The leecher-adjusted traffic as 24 graphs per day."""
-    return _written_leecher_traffic(spark, data_dir, "hourly")
+    return _written_leecher_traffic(spark, source, "hourly", cap)
 
 
-def as_traffic_leecher_one_hour(spark: SparkSession, data_dir: str, hour: int = 20) -> DataFrame:
+def as_traffic_leecher_one_hour(
+    spark: SparkSession, source: Source, hour: int = 20, cap: int = DEFAULT_CAP
+) -> DataFrame:
     """The leecher-adjusted traffic in one hour of each day, by default the evening peak."""
-    return _written_leecher_traffic(spark, data_dir, hour)
+    return _written_leecher_traffic(spark, source, hour, cap)
 
 
-def daily_network_suite(spark: SparkSession, data_dir: str, date: str = "2016-02-29") -> DataFrame:
+def daily_network_suite(
+    spark: SparkSession, source: Source, date: str = "2016-02-29", cap: int = DEFAULT_CAP
+) -> DataFrame:
     """The size of each of the six networks that the nightly run writes for one day."""
-    return suite.write_daily_suite(Crawl.from_folder(spark, data_dir), date, scratch_path(spark, "suite"))
+    return suite.write_daily_suite(Crawl.of(spark, source), date, scratch_path(spark, "suite"), cap=cap)
 
 
-def edge_list_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def edge_list_roundtrip(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The size of each daily traffic graph, as loaded back from the edge files it was written to."""
     out = scratch_path(spark, "as_traffic")
-    jobs.write_as_traffic(Crawl.from_folder(spark, data_dir), out)
-    graphs = suite.describe_graphs(EdgeTree(spark, out, DEFAULT_CAP).read(), ["max_torrents", *DAY_FIELDS])
+    jobs.write_as_traffic(Crawl.of(spark, source), out, cap=cap)
+    graphs = suite.describe_graphs(EdgeTree(spark, out, cap).read(), ["max_torrents", *DAY_FIELDS])
     return graphs.withColumnRenamed("nodes", "vertices")
 
 
-def country_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_traffic(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Estimated daily GiB between countries and within each."""
-    return split_date(traffic.country_traffic(Crawl.from_folder(spark, data_dir)))
+    return split_date(traffic.country_traffic(Crawl.of(spark, source), cap))
 
 
-def torrent_network_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_network_monthly(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Monthly links between torrents, with a second weight that discounts busy peers."""
-    return cooccurrence.monthly_torrent_network(Crawl.from_folder(spark, data_dir))
+    return cooccurrence.monthly_torrent_network(Crawl.of(spark, source), cap)
 
 
-def rolling_week_country_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_week_country_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Links between countries over a sliding week, which smooths out daily noise."""
-    return split_date(cooccurrence.rolling_country_network(Crawl.from_folder(spark, data_dir)))
+    return split_date(cooccurrence.rolling_country_network(Crawl.of(spark, source), cap))
 
 
-def as_roaming_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_roaming_network(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The ASes between which peers move within a day."""
-    return cooccurrence.roaming_network(Crawl.from_folder(spark, data_dir))
+    return cooccurrence.roaming_network(Crawl.of(spark, source), cap)
 
 
-def swarm_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_memberships(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each daily swarm's peers within the cap, once each: what the torrent network is projected from."""
-    members = memberships(Crawl.from_folder(spark, data_dir), DEFAULT_CAP)
+    members = memberships(Crawl.of(spark, source), cap)
     return split_date(members.select("date", "infohash", "peeruid"))
 
 
-def swarm_as_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_as_peers(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each AS's peers in each daily swarm of a listed torrent: what the traffic estimate is projected from."""
-    crawl = Crawl.from_folder(spark, data_dir)
-    swarms = sized(peers_by_place(crawl, DEFAULT_CAP, "asnumber"), crawl)
+    crawl = Crawl.of(spark, source)
+    swarms = sized(peers_by_place(crawl, cap, "asnumber"), crawl)
     return split_date(swarms.select("date", "infohash", "asnumber", "peers", "swarm_peers", "size_gib"))
 
 
-def swarm_country_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_country_peers(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each country's peers and share in each daily swarm: what the country networks are projected from."""
-    swarms = with_swarm_peers(peers_by_place(Crawl.from_folder(spark, data_dir), DEFAULT_CAP, "country"))
+    swarms = with_swarm_peers(peers_by_place(Crawl.of(spark, source), cap, "country"))
     return split_date(swarms.withColumn("share", F.col("peers") / F.col("swarm_peers")).drop("swarm_peers"))
 
 
-def swarm_pair_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_pair_traffic(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each swarm's own contribution to the traffic between two ASes, for tracing an estimate back."""
-    crawl = Crawl.from_folder(spark, data_dir)
-    pairs = traffic.pair_traffic(sized(peers_by_place(crawl, DEFAULT_CAP, "asnumber"), crawl))
+    crawl = Crawl.of(spark, source)
+    pairs = traffic.pair_traffic(sized(peers_by_place(crawl, cap, "asnumber"), crawl))
     return split_date(
         pairs.select("date", "infohash", "src", "dst", "src_peers", "dst_peers", "swarm_peers", "weight")
     )
 
 
-def generic_pair_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+def generic_pair_projection(spark: SparkSession, source: Source) -> DataFrame:
     """The networks' three weightings on other data: suppliers linked by the orders they share."""
-    return weighted_projection(ORDER_LINES.read_from(spark, data_dir), "l_orderkey", "l_suppkey", "l_partkey")
+    return weighted_projection(Crawl.of(spark, source).table(ORDER_LINES), "l_orderkey", "l_suppkey", "l_partkey")

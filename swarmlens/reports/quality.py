@@ -1,18 +1,49 @@
 """How far the crawl's tables agree with each other, and what the jobs lose where they don't."""
 
+import json
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import dated
+from swarmlens.functions.dates import HOURS_PER_DAY, dated
 from swarmlens.functions.known import known_or_null
-from swarmlens.operators.joins import attach
+from swarmlens.operators.joins import attach, never_broadcast
 from swarmlens.operators.ranking import exact_median
-from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, has_ids, peer_activity, within_cap
+from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admissions, has_ids, peer_activity, within_cap
 from swarmlens.plans.swarms import swarm_sizes
 from swarmlens.plans.trackers import usable_reports
 from swarmlens.sources.crawl import Crawl
 
 
+def audit_period(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
+    """Per date, the rows that each table has, and whether its networks are ``ready`` to be built.
+
+    A day is ready if it has sightings in all 24 hours, a sighted peer within the cap and a usable tracker report.
+    A crawl that is narrowed to some days gets a row for each of them, and any other for each date that it holds.
+    """
+    peers = dated(crawl.sightings).select(*PEER_DAY, known_or_null("hour")).groupBy(*PEER_DAY).agg(
+        F.count("*").alias("sightings"), F.expr("bit_or(shiftleft(1, hour)) AS hour_bits")
+    )
+    admitted = admissions(crawl, cap).distinct().withColumn("admitted_peers", F.lit(1))
+    parts = [
+        attach(peers, never_broadcast(admitted), PEER_DAY, "left"),
+        dated(crawl.activity).selectExpr("date", "1 AS activity_rows"),
+        dated(crawl.reports.where("total <> 0")).selectExpr("date", "1 AS reports"),
+    ]
+    if crawl.period.is_bounded:
+        calendar = F.from_json(F.lit(json.dumps(crawl.period.days(), default=str)), "array<string>")
+        parts.append(peers.sparkSession.range(1).select(F.explode(calendar.cast("array<date>")).alias("date")))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).fillna(0)
+    days = rows.groupBy("date").agg(
+        *(F.sum(name).alias(name) for name in ("sightings", "activity_rows", "reports")),
+        F.expr("bigint(bit_count(bit_or(hour_bits))) AS hours"),
+        F.count("peeruid").alias("peers"),
+        F.sum("admitted_peers").alias("admitted_peers"),
+    )
+    return days.withColumn("ready", F.expr(f"hours = {HOURS_PER_DAY} AND admitted_peers > 0 AND reports > 0"))
+
+
 def reconcile_activity(crawl: Crawl, cap: int = DEFAULT_CAP) -> DataFrame:
     """Per date, how the feed's torrent counts compare with the sightings.
 

@@ -1,129 +1,130 @@
-"""The reports with their standard settings, over all tables in a folder."""
+"""The reports with their standard settings, over a folder of tables or a crawl."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swarmlens.functions.dates import split_date
 from swarmlens.networks.cooccurrence import as_links
 from swarmlens.networks.traffic import as_traffic
+from swarmlens.plans.sightings import DEFAULT_CAP
 from swarmlens.reports import networks, peers, quality, torrents, traffic
-from swarmlens.sources.crawl import Crawl
+from swarmlens.sources.crawl import Crawl, Source
 
 
-def as_traffic_locality(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_traffic_locality(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How much of each AS's daily downloads stays inside it."""
-    return split_date(traffic.locality(Crawl.from_folder(spark, data_dir)))
+    return split_date(traffic.locality(Crawl.of(spark, source), cap))
 
 
-def as_top_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_top_partners(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The five ASes with which each AS exchanges most."""
-    return traffic.top_partners(Crawl.from_folder(spark, data_dir))
+    return traffic.top_partners(Crawl.of(spark, source), cap)
 
 
-def as_link_top_torrents(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_link_top_torrents(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The three torrents behind most of each AS link's traffic."""
-    return traffic.link_top_torrents(Crawl.from_folder(spark, data_dir))
+    return traffic.link_top_torrents(Crawl.of(spark, source), cap)
 
 
-def torrent_traffic_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_traffic_ranking(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The 20 torrents that move most data between ASes each day."""
-    return split_date(traffic.torrent_ranking(Crawl.from_folder(spark, data_dir)))
+    return split_date(traffic.torrent_ranking(Crawl.of(spark, source), cap))
 
 
-def as_peak_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_peak_hour_traffic(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each AS's busiest and 95th-percentile hour of each month."""
-    return traffic.peak_hours(Crawl.from_folder(spark, data_dir))
+    return traffic.peak_hours(Crawl.of(spark, source), cap)
 
 
-def as_cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_cache_savings(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """What a cache of ten torrents would hold and save in each AS."""
-    return traffic.cache_savings(Crawl.from_folder(spark, data_dir))
+    return traffic.cache_savings(Crawl.of(spark, source), cap)
 
 
-def as_demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_demand_spikes(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The days on which an AS is over three times as active as in the week before."""
-    return split_date(traffic.demand_spikes(Crawl.from_folder(spark, data_dir)))
+    return split_date(traffic.demand_spikes(Crawl.of(spark, source), cap))
 
 
-def cap_sensitivity_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def cap_sensitivity_sweep(spark: SparkSession, source: Source) -> DataFrame:
     """The size of the daily country network under six different caps."""
-    return split_date(networks.cap_sweep(Crawl.from_folder(spark, data_dir)))
+    return split_date(networks.cap_sweep(Crawl.of(spark, source)))
 
 
-def as_network_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_network_churn(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The AS links that stay, appear and vanish from day to day."""
-    return split_date(networks.link_churn(Crawl.from_folder(spark, data_dir)))
+    return split_date(networks.link_churn(Crawl.of(spark, source), cap))
 
 
-def as_network_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_network_summary(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The size, density and degree mixing of each daily AS network."""
-    return split_date(networks.network_summary(as_links(Crawl.from_folder(spark, data_dir))))
+    return split_date(networks.network_summary(as_links(Crawl.of(spark, source), cap)))
 
 
-def as_traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def as_traffic_concentration(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How few AS links carry most of each day's traffic."""
-    return split_date(networks.weight_concentration(as_traffic(Crawl.from_folder(spark, data_dir))))
+    return split_date(networks.weight_concentration(as_traffic(Crawl.of(spark, source), cap)))
 
 
-def country_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_affinity(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Which countries share swarms more often than their sizes explain."""
-    return networks.country_affinity(Crawl.from_folder(spark, data_dir))
+    return networks.country_affinity(Crawl.of(spark, source), cap)
 
 
-def torrent_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_similarity(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The ten torrents whose audiences are most like each torrent's own."""
-    return torrents.similar_torrents(Crawl.from_folder(spark, data_dir))
+    return torrents.similar_torrents(Crawl.of(spark, source), cap)
 
 
-def torrent_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_bundles(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Triples of torrents that at least five peers took together."""
-    return torrents.bundles(Crawl.from_folder(spark, data_dir))
+    return torrents.bundles(Crawl.of(spark, source), cap)
 
 
-def torrent_succession(spark: SparkSession, data_dir: str) -> DataFrame:
+def torrent_succession(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Which torrent peers take up within two days of which."""
-    return torrents.succession(Crawl.from_folder(spark, data_dir))
+    return torrents.succession(Crawl.of(spark, source), cap)
 
 
-def swarm_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_lifecycle(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The rise, peak and decline of each torrent's swarm."""
-    return torrents.lifecycles(Crawl.from_folder(spark, data_dir))
+    return torrents.lifecycles(Crawl.of(spark, source), cap)
 
 
-def country_top_torrents(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_top_torrents(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each country's ten most shared torrents, and how local they are."""
-    return torrents.country_charts(Crawl.from_folder(spark, data_dir))
+    return torrents.country_charts(Crawl.of(spark, source), cap)
 
 
-def swarm_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def swarm_sessions(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Each peer's stays in each swarm."""
-    return peers.swarm_sessions(Crawl.from_folder(spark, data_dir))
+    return peers.swarm_sessions(Crawl.of(spark, source), cap)
 
 
-def peer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each day's new peers come back on later days."""
-    return peers.retention(Crawl.from_folder(spark, data_dir))
+    return peers.retention(Crawl.of(spark, source))
 
 
-def heavy_sharer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_sharer_profile(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The ASes that host the peers above the cap."""
-    return peers.heavy_sharers(Crawl.from_folder(spark, data_dir))
+    return peers.heavy_sharers(Crawl.of(spark, source), cap)
 
 
-def peer_similarity_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_similarity_network(spark: SparkSession, source: Source) -> DataFrame:
     """Pairs of peers that have at least five torrents, and half of all theirs, in common."""
-    return peers.look_alike_peers(Crawl.from_folder(spark, data_dir))
+    return peers.look_alike_peers(Crawl.of(spark, source))
 
 
-def daily_activity_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_activity_reconcile(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How well the activity feed agrees with the sightings each day."""
-    return split_date(quality.reconcile_activity(Crawl.from_folder(spark, data_dir)))
+    return split_date(quality.reconcile_activity(Crawl.of(spark, source), cap))
 
 
-def traffic_input_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_input_funnel(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """How many sightings each condition of the traffic estimate removes each day."""
-    return split_date(quality.input_funnel(Crawl.from_folder(spark, data_dir)))
+    return split_date(quality.input_funnel(Crawl.of(spark, source), cap))
 
 
-def tracker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def tracker_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each daily swarm that the crawl saw."""
-    return split_date(quality.tracker_coverage(Crawl.from_folder(spark, data_dir)))
+    return split_date(quality.tracker_coverage(Crawl.of(spark, source)))

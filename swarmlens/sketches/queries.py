@@ -1,4 +1,4 @@
-"""The estimates with their standard settings, over all tables in a folder."""
+"""The estimates with their standard settings, over a folder of tables or a crawl."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,27 +8,27 @@ from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, audiences, membersh
 from swarmlens.sketches.audience import add_daily_sketches, roll_up
 from swarmlens.sketches.heavy_pairs import heavy_pairs
 from swarmlens.sketches.swarm_sizes import size_quantiles
-from swarmlens.sources.crawl import Crawl
+from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.workspace import scratch_path
 
 
-def approx_audience_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct peers per country by day, by month and overall, from stored daily sketches."""
-    return roll_up(add_daily_sketches(Crawl.from_folder(spark, data_dir), scratch_path(spark, "sketches")))
+    return roll_up(add_daily_sketches(Crawl.of(spark, source), scratch_path(spark, "sketches")))
 
 
-def approx_swarm_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_swarm_size_quantiles(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The median and upper percentiles of each day's swarm sizes."""
-    return split_date(size_quantiles(Crawl.from_folder(spark, data_dir)))
+    return split_date(size_quantiles(Crawl.of(spark, source), cap))
 
 
-def approx_similar_torrents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_torrents(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Nearly all pairs of torrents that have at least two peers, and a quarter of all theirs, in common."""
-    members = audiences(Crawl.from_folder(spark, data_dir), DEFAULT_CAP)
+    members = audiences(Crawl.of(spark, source), cap)
     pairs = probably_similar_sets(members, "infohash", "peeruid", min_common=2, min_jaccard=0.25)
     return pairs.withColumnRenamed("common", "common_peers")
 
 
-def approx_heavy_torrent_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_torrent_pairs(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """The torrent pairs that carry at least one 5000th of the weight of the whole crawl's network."""
-    return heavy_pairs(memberships(Crawl.from_folder(spark, data_dir), DEFAULT_CAP), PEER_DAY, "infohash")
+    return heavy_pairs(memberships(Crawl.of(spark, source), cap), PEER_DAY, "infohash")

@@ -38,9 +38,13 @@ class Months:
     def __contains__(self, date: datetime.date) -> bool:
         return self.year in (None, date.year) and self.first <= date.month <= self.last
 
+    @property
+    def is_bounded(self) -> bool:
+        return self.year is not None
+
     def days(self) -> list[datetime.date]:
         """Every calendar day of the range, in order."""
-        if self.year is None:
+        if not self.is_bounded:
             raise ValueError("the days of a month range can only be listed for a given year")
         return [
             datetime.date(self.year, month, day + 1)
@@ -57,6 +61,8 @@ class Months:
 class Dates:
     """One date or several, which need not be consecutive."""
 
+    is_bounded = True
+
     def __init__(self, dates: DateLike | Iterable[DateLike]):
         several = isinstance(dates, Iterable) and not isinstance(dates, str)
         self._dates = frozenset(map(as_date, dates if several else [dates]))

@@ -1,11 +1,14 @@
 """The command line, from arguments to files."""
 
+import re
+
 import pytest
 
 from swarmlens.cli import main
 from swarmlens.sources.tables import SIGHTINGS
+from tests import brute_force
 from tests.made_up import small_tables, write_tables
-from tests.support import lines_in, rows
+from tests.support import executed_plans, lines_in, rows
 
 
 @pytest.fixture
@@ -39,6 +42,8 @@ def test_a_refusal_is_one_line_and_a_failing_exit_code(run, tmp_path, capsys):
         ("query tracker_daily_totals --tables {tables}", "0.75"),
         ("refresh --tables {tables} --cap 2 --out {out}/store", "4 edges changed"),
         ("history 2016-05-01 --tables {tables} --out {out}/store", "1 dates merged"),
+        ("audit --tables {tables} --cap 2 --dates 2016-05-01 2016-05-09", "|2016|    5|  9|        0|"),
+        ("stream closed-hours {tables}/torrentsperip* --tables {tables} --cap 2 --finish --out {out}/store", "0.75"),
         ("load-sightings {sightings} --out {out}/store", "bad_infohash"),
         ("stream cap-alerts {tables}/torrentsperip* --cap 1 --out {out}/store", "p7"),
     ],
@@ -53,3 +58,35 @@ def test_arriving_edge_files_are_merged(run, tmp_path, capsys):
     (tmp_path / "arrivals/maxtorrents10/5/1/part-0").write_text("2\t1\t0.5\n1\t2\t0.125\n")
     run("stream edge-merge {out}/arrivals --out {out}/store")
     assert "0.625" in capsys.readouterr().out
+
+
+def test_written_traffic_is_ranked_by_its_path(spark, run, tmp_path):
+    run("traffic 2016-05-01 --tables {tables} --cap 2 --out {out}/traffic")
+    run("rank {out}/traffic --out {out}/daily")
+    run("query graph_pagerank --edges {out}/traffic --out {out}/merged")
+    edges = [(int(src), int(dst), float(weight)) for src, dst, weight in map(str.split, lines_in(tmp_path / "traffic"))]
+    for name in ("daily", "merged"):
+        scores = dict(rows(spark.read.parquet(f"{tmp_path}/{name}").select("id", "score")))
+        assert scores == pytest.approx(brute_force.pagerank(brute_force.adjacency(edges)))
+
+
+def test_a_report_takes_a_database_a_cap_and_a_date_and_reads_only_that_partition(spark, small_crawl, run, tmp_path):
+    spark.sql(f"CREATE DATABASE by_date LOCATION '{tmp_path}/database'")
+    for name, table in (("torrentsperip", small_crawl.sightings), ("dailysharedtorrents", small_crawl.activity)):
+        table.write.partitionBy("year", "month", "day").saveAsTable(f"by_date.{name}")
+    with executed_plans(spark) as plans:
+        run("query swarm_sessions --database by_date --cap 1 --dates 2016-05-02 --out {out}/sessions")
+    assert rows(spark.read.parquet(f"{tmp_path}/sessions").select("peeruid", "infohash")) == [("p1", "h1")]
+    assert len(re.findall(r"PartitionFilters: .*\(day#\d+ = 2\)", plans[-1])) == plans[-1].count("ReadSchema") >= 2
+    with pytest.raises(SystemExit, match="1"):
+        run("query peer_retention --database by_date --cap 1")
+
+
+def test_a_lenient_merge_keeps_and_counts_what_it_skips(spark, run, tmp_path, capsys):
+    # The last two lines are corrupted on purpose.
+    (tmp_path / "edges").write_text("2\t1\t0.5\n1,2,3\n1,2,3\n")
+    run("merge {out}/edges --lenient --out {out}/merged")
+    assert capsys.readouterr().out.startswith("2 invalid lines")
+    assert rows(spark.read.parquet(f"{tmp_path}/merged/_quarantine/lines").select("line", "copies")) == [("1,2,3", 2)]
+    run("merge {out}/merged --out {out}/again")
+    assert lines_in(tmp_path / "again") == ["1\t2\t0.5"]
