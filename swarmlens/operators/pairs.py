@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.workspace import task_count
+from swarmlens.operators.joins import attach
+from swarmlens.workspace import materialize, task_count
 
 BLOCK_SIZE = 128
 
@@ -19,6 +20,7 @@ def pairs_within(
     carry: Sequence[str] = (),
     constants: Sequence[str] = (),
     self_pairs: bool = False,
+    together: Sequence[str] = (),
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per group and pair of its nodes ``src < dst``, or ``src <= dst`` with ``self_pairs``.
@@ -34,12 +36,16 @@ def pairs_within(
 
     A group is in one place only while its nodes are counted. That step can spill, and its rows number only
     about the square root of the group's pairs. A large group is then spread out before it is copied into its tiles.
+
+    Groups that agree on the columns ``together`` are cut alike, and yield each pair in the same task. The result
+    then has a ``_task`` column, and a ``groupBy`` that includes it sums over such groups without a shuffle.
     """
     tasks = task_count(members.sparkSession)
     member = F.struct(node, *carry)
+    counted = _with_node_count(members.select(*group, *constants, node, *carry), group, together)
     tiles = (
-        _placed_in_tiles(members.select(*group, *constants, node, *carry), group, node, self_pairs, block_size)
-        .withColumn("_task", _task_of_tile(group, tasks))
+        _placed_in_tiles(counted.where(F.col("_nodes") >= (1 if self_pairs else 2)), group, node, block_size)
+        .withColumn("_task", _task_of_tile(together or group, tasks))
         .repartitionById(tasks, "_task")
         .groupBy(*group, "_task", "_low", "_high", *constants)
         .agg(
@@ -58,17 +64,23 @@ def pairs_within(
         for end, first, second in (("src", "_one", "_other"), ("dst", "_other", "_one"))
         for name, alias in ((node, end), *((name, f"{end}_{name}") for name in carry))
     ]
-    return pairs.select(*group, *constants, *map(F.expr, ends))
+    return pairs.selectExpr(*(f"`{name}`" for name in (*group, *constants)), *ends, *(["_task"] if together else []))
 
 
-def _placed_in_tiles(
-    members: DataFrame, group: Sequence[str], node: str, self_pairs: bool, block_size: int
-) -> DataFrame:
+def _with_node_count(members: DataFrame, group: Sequence[str], together: Sequence[str]) -> DataFrame:
+    """Add ``_nodes``: the size of a member's group, or of the largest one that it belongs ``together`` with."""
+    if not together:
+        return members.withColumn("_nodes", F.count("*").over(Window.partitionBy(*group)))
+    members = materialize(members)
+    largest = members.groupBy(*group).count().groupBy(*together).agg(F.max("count").alias("_nodes"))
+    return attach(members, largest, together)
+
+
+def _placed_in_tiles(counted: DataFrame, group: Sequence[str], node: str, block_size: int) -> DataFrame:
     """Each member with its ``_block`` out of ``_blocks``, once for each tile ``_low, _high`` of that block."""
     blocks = F.expr(f"int(pow(2, ceil(log2(ceil(_nodes / {block_size})))))")
-    counted = members.withColumn("_nodes", F.count("*").over(Window.partitionBy(*group)))
-    small = counted.where(F.col("_nodes").between(1 if self_pairs else 2, block_size))
-    large = counted.where(F.col("_nodes") > block_size).repartition(task_count(members.sparkSession), *group, node)
+    small = counted.where(F.col("_nodes") <= block_size)
+    large = counted.where(F.col("_nodes") > block_size).repartition(task_count(counted.sparkSession), *group, node)
     return (
         small.union(large)
         .withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})

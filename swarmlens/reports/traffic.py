@@ -53,9 +53,12 @@ def top_partners(crawl: Crawl, cap: Cap = DEFAULT_CAP, count: int = 5) -> DataFr
 
 
 def link_top_torrents(crawl: Crawl, cap: Cap = DEFAULT_CAP, count: int = 3) -> DataFrame:
-    """The torrents that put most traffic on each AS link, beside the link's total ``link_gib``."""
-    pairs = pair_traffic(_as_swarms(crawl, cap))
-    loads = pairs.groupBy("src", "dst", "infohash").agg(F.sum("weight").alias("gib"))
+    """The torrents that put most traffic on each AS link, beside the link's total ``link_gib``.
+
+    All days of a torrent give a link in the same task, so each task sums and cuts its torrents before the shuffle.
+    """
+    pairs = pair_traffic(_as_swarms(crawl, cap), together=["infohash"])
+    loads = pairs.groupBy("_task", "src", "dst", "infohash").agg(F.sum("weight").alias("gib"))
     best = top_k(loads, ["src", "dst"], [_most_gib_first(), "infohash"], count, link_gib=F.sum("gib"))
     return best.select("src", "dst", "rank", "infohash", "gib", "link_gib")
 

@@ -1,6 +1,7 @@
 """The general operators against plain Python, and their behaviour on hot keys."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import combinations, combinations_with_replacement
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach
-from swarmlens.operators.pairs import _placed_in_tiles, pairs_within
+from swarmlens.operators.pairs import _placed_in_tiles, _with_node_count, pairs_within
 from swarmlens.operators.projection import weighted_projection
 from swarmlens.operators.ranking import exact_median, numbered, top_k
 from swarmlens.operators.similarity import probably_similar_sets, similar_sets
@@ -38,8 +39,8 @@ def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
 
 
 def test_a_large_group_is_spread_before_it_is_copied_into_its_tiles(spark):
-    members = spark.range(2048).withColumn("team", F.col("id") < 0)
-    per_task = rows_per_task(_placed_in_tiles(members, ["team"], "id", self_pairs=False, block_size=128))
+    members = _with_node_count(spark.range(2048).withColumn("team", F.col("id") < 0), ["team"], ())
+    per_task = rows_per_task(_placed_in_tiles(members, ["team"], "id", block_size=128))
     assert sum(per_task) == 2048 * 16 and max(per_task) < sum(per_task) / 6
 
 
@@ -49,6 +50,14 @@ def test_the_same_pair_of_many_large_groups_arises_in_few_tasks(spark):
     assert pairs.select("src", "dst", "task").distinct().count() < 1.5 * (64 * 63 // 2)
 
 
+def test_groups_that_belong_together_are_summed_without_a_shuffle(spark):
+    members = spark.range(1, 40, 6).selectExpr("id % 4 AS club", "id AS team", "explode(sequence(0L, id)) AS node")
+    pairs = pairs_within(members, ["club", "team"], "node", together=["club"], block_size=4)
+    in_place = pairs.groupBy("_task", "club", "src", "dst").count().drop("_task")
+    assert rows(in_place) == rows(pairs_within(members, ["club", "team"], "node").groupBy("club", "src", "dst").count())
+    assert not re.search("Exchange .*src", final_plan(in_place))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_attach_splits_a_hot_key_even_between_two_aggregations_on_that_key(spark, configure, how):
     configure(EAGER_SKEW_HANDLING)

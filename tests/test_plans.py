@@ -53,7 +53,6 @@ def test_filters_and_column_choice_reach_the_files(partitioned):
         (traffic.as_traffic, 3),
         (traffic.leecher_traffic, 4),
         (traffic_reports.top_partners, 3),
-        (traffic_reports.link_top_torrents, 3),
         (traffic_reports.cache_savings, 3),
     ],
 )
@@ -81,6 +80,16 @@ def test_edges_are_written_without_sampling_and_one_graph_without_a_shuffle(
     assert "rangepartitioning" not in plans[-1] and ("REBALANCE" in plans[-1]) == rebalances
 
 
+def test_a_links_top_torrents_scan_each_table_once_and_are_cut_before_any_pair_is_shuffled(spark, partitioned):
+    with executed_plans(spark) as plans:
+        best = traffic_reports.link_top_torrents(partitioned, 2)
+    (swarms,), plan = plans, final_plan(best)
+    assert swarms.split("== Initial Plan ==")[0].count("Scan parquet") == 3
+    assert not any(table.name + ".parquet" in plan for table in ROLES.values())
+    assert not re.search("Cartesian|NestedLoop|Broadcast|SinglePartition|Python", swarms + plan)
+    assert "row_number(), 3, Partial" in plan and not re.search(r"hashpartitioning\(src.*infohash", plan)
+
+
 def test_the_dates_of_a_hot_torrent_are_sized_in_many_tasks(spark, small_crawl, configure):
     configure({**EAGER_SKEW_HANDLING, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     places = spark.range(0, 60_060, 1, 8).selectExpr(
