@@ -75,7 +75,7 @@ def fit_toxicity(
 
     The sample is bounded: at most ``rows_per_class`` labelled rows and ``chars_per_class`` characters of their
     distinct texts. Null ids, labels and texts teach nothing, and an id with conflicting labels is toxic. Without
-    examples of both classes the model gives every text one score, near 1 if all were toxic and otherwise near 0.
+    examples of both classes the model gives every text one score, the smoothed share of toxic examples.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label"))
     sample = sample_per_label(verdicts, rows_per_class, F.col("doc_id"), max_labels=2)
