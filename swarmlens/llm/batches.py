@@ -10,7 +10,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +21,8 @@ from swarmlens.workspace import task_count
 # Takes whole texts, and returns one value per text for each of several named columns.
 Measure = Callable[[pa.Array], dict[str, Sequence]]
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 3 * 2**20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_DECODED_AT_ONCE = 256
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,16 +32,26 @@ def valid_text() -> Column:
     return F.make_valid_utf8(or_empty("text")).alias("text")
 
 
+def bound_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send tasks about one slice at a time, unless the session has chosen a batch size of its own.
+
+    A batch is held several times over, outside the heap on both sides, and Spark's default is twenty times as large.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts, so that working memory follows :data:`SLICE_BYTES` or the longest text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES)) + 1
+    sizes = pc.binary_length(texts).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)) + 1
     for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
         yield texts[start:stop]
 
 
 def measure_text(start: Callable[[], Measure], schema: str) -> Column:
     """A struct of measurements of the ``text`` column. Each task calls ``start`` once to get its function."""
+    bound_arrow_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -57,6 +68,7 @@ def measure_text(start: Callable[[], Measure], schema: str) -> Column:
 
 def map_rows(rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream the rows of each task through ``produce``, which yields rows of the given schema."""
+    bound_arrow_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
