@@ -41,13 +41,13 @@ def torrent_stars(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
 def country_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     """``date, src, dst, weight``: the number of torrents with peers in both countries that day."""
     swarms = peers_by_place(crawl, cap, "country")
-    return project(swarms, "infohash", "country", by=["date"], weight=F.count("*"))
+    return project(swarms, "infohash", "country", by=["date"], few_nodes=True, weight=F.count("*"))
 
 
 def as_links(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     """``date, src, dst, weight``: the number of torrents with peers in both ASes, ordered as numbers."""
     swarms = peers_by_place(crawl, cap, "asnumber")
-    return project(swarms, "infohash", "asnumber", by=["date"], weight=F.count("*"))
+    return project(swarms, "infohash", "asnumber", by=["date"], few_nodes=True, weight=F.count("*"))
 
 
 def as_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
@@ -67,7 +67,7 @@ def roaming_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
     The AS networks count such a peer in both, so these links may rest on a single peer that moved.
     """
     places = memberships(crawl, cap, "asnumber").drop("infohash").distinct()
-    pairs = pairs_within(places, PEER_DAY, "asnumber")
+    pairs = pairs_within(places, PEER_DAY, "asnumber", few_nodes=True)
     return pairs.groupBy("src", "dst").agg(F.count("*").alias("peer_days"), F.count_distinct("peeruid").alias("peers"))
 
 
@@ -85,7 +85,7 @@ def weighted_country_network(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
 
 def _country_overlaps(crawl: Crawl, cap: Cap) -> DataFrame:
     swarms = peers_by_place(crawl, cap, "country")
-    pairs = pairs_within(swarms, ["infohash", "date"], "country", carry=["peers"])
+    pairs = pairs_within(swarms, ["infohash", "date"], "country", carry=["peers"], few_nodes=True)
     return pairs.withColumn("min_peers", F.least("src_peers", "dst_peers"))
 
 
@@ -130,6 +130,7 @@ def rolling_country_network(crawl: Crawl, cap: Cap = DEFAULT_CAP, days: int = 7)
         "country",
         by=["date"],
         carry=["peers"],
+        few_nodes=True,
         torrents=F.count("*"),
         overlap=F.sum(F.least("src_peers", "dst_peers")),
     )

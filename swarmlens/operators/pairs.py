@@ -21,6 +21,7 @@ def pairs_within(
     constants: Sequence[str] = (),
     self_pairs: bool = False,
     together: Sequence[str] = (),
+    few_nodes: bool = False,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """One row per group and pair of its nodes ``src < dst``, or ``src <= dst`` with ``self_pairs``.
@@ -36,6 +37,7 @@ def pairs_within(
 
     A group is in one place only while its nodes are counted. That step can spill, and its rows number only
     about the square root of the group's pairs. A large group is then spread out before it is copied into its tiles.
+    That shuffle is saved for ``few_nodes``, such as countries or ASes, of which only some thousands exist.
 
     Groups that agree on the columns ``together`` are cut alike, and yield each pair in the same task. The result
     then has a ``_task`` column, and a ``groupBy`` that includes it sums over such groups without a shuffle.
@@ -43,8 +45,9 @@ def pairs_within(
     tasks = task_count(members.sparkSession)
     member = F.struct(node, *carry)
     counted = _with_node_count(members.select(*group, *constants, node, *carry), group, together)
+    counted = counted.where(F.col("_nodes") >= (1 if self_pairs else 2))
     tiles = (
-        _placed_in_tiles(counted.where(F.col("_nodes") >= (1 if self_pairs else 2)), group, node, block_size)
+        _placed_in_tiles(counted if few_nodes else _spread(counted, group, node, block_size), node, block_size)
         .withColumn("_task", _task_of_tile(together or group, tasks))
         .repartitionById(tasks, "_task")
         .groupBy(*group, "_task", "_low", "_high", *constants)
@@ -76,14 +79,17 @@ def _with_node_count(members: DataFrame, group: Sequence[str], together: Sequenc
     return attach(members, largest, together)
 
 
-def _placed_in_tiles(counted: DataFrame, group: Sequence[str], node: str, block_size: int) -> DataFrame:
+def _spread(counted: DataFrame, group: Sequence[str], node: str, block_size: int) -> DataFrame:
+    """Deal the members of large groups out to all tasks, and leave the others where they are."""
+    large = counted.where(F.col("_nodes") > block_size).repartition(task_count(counted.sparkSession), *group, node)
+    return counted.where(F.col("_nodes") <= block_size).union(large)
+
+
+def _placed_in_tiles(counted: DataFrame, node: str, block_size: int) -> DataFrame:
     """Each member with its ``_block`` out of ``_blocks``, once for each tile ``_low, _high`` of that block."""
     blocks = F.expr(f"int(pow(2, ceil(log2(ceil(_nodes / {block_size})))))")
-    small = counted.where(F.col("_nodes") <= block_size)
-    large = counted.where(F.col("_nodes") > block_size).repartition(task_count(counted.sparkSession), *group, node)
     return (
-        small.union(large)
-        .withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})
+        counted.withColumns({"_blocks": blocks, "_block": F.pmod(F.hash(node), blocks)})
         .selectExpr("*", "explode(sequence(0, _blocks - 1)) AS _partner")
         .selectExpr("*", "least(_block, _partner) AS _low", "greatest(_block, _partner) AS _high")
     )

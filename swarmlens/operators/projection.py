@@ -16,6 +16,7 @@ def project(
     by: Sequence[str] = (),
     carry: Sequence[str] = (),
     constants: Sequence[str] = (),
+    few_nodes: bool = False,
     **weights: Column,
 ) -> DataFrame:
     """One graph for each value of ``by``, with an edge ``src < dst`` between nodes that share a group.
@@ -23,7 +24,7 @@ def project(
     Each of the ``weights`` is an aggregate over the groups that the two nodes share. It can use the columns
     that :func:`pairs_within` makes of ``carry`` and ``constants``.
     """
-    pairs = pairs_within(members, [group, *by], node, carry=carry, constants=constants)
+    pairs = pairs_within(members, [group, *by], node, carry=carry, constants=constants, few_nodes=few_nodes)
     return pairs.groupBy(*by, "src", "dst").agg(*(weight.alias(name) for name, weight in weights.items()))
 
 

@@ -13,6 +13,7 @@ from swarmlens.functions.text import SEPARATOR, escape, unescape
 from swarmlens.sources.dated_tables import no_rows
 from swarmlens.sources.files import Location
 from swarmlens.sources.periods import ALL_TIME, Dates, Period
+from swarmlens.workspace import task_count
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -53,10 +54,6 @@ class EdgeTree:
     def _levels(self) -> list[str]:
         return [*DAY_FIELDS] if self.hours is None else [*DAY_FIELDS, "hour"]
 
-    @property
-    def _is_one_graph(self) -> bool:
-        return isinstance(self.period, Dates) and len(self.period.days()) * len(self.hours or [None]) == 1
-
     @cached_property
     def _root(self) -> Location:
         return Location(self.spark, self.out) / f"max_torrents={self.cap}"
@@ -77,10 +74,7 @@ class EdgeTree:
         """
         self.check_writable(replace)
         previous = self._files() if replace else set()
-        lines = split_date(edges).select(*self._levels, _edge_line(edges))
-        if not self._is_one_graph:
-            # Rebalancing gives a small period one file, and splits a large one over as many tasks as it needs.
-            lines = lines.hint("rebalance", *self._levels)
+        lines = self._by_period(split_date(edges).select(*self._levels, _edge_line(edges)))
         # A dynamic overwrite stages in a folder of its own, so runs for different periods can share the tree at once.
         writer = lines.write.partitionBy(*self._levels).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(str(self._root))
@@ -101,6 +95,16 @@ class EdgeTree:
             lines = lines.where(is_in_hours(self.hours))
         return _typed_edges(lines, ids, weights, *keys)
 
+    def _by_period(self, lines: DataFrame) -> DataFrame:
+        """Bring each period's lines together, so that it gets few files. A single graph is written as it comes."""
+        if isinstance(self.period, Dates) and len(self.period.days()) * len(self.hours or [None]) == 1:
+            return lines
+        if len(self.hours or ()) > 1:
+            # Hourly graphs are many and small. Their cost is their folders, which adaptive execution doesn't see.
+            return lines.repartition(task_count(self.spark), *self._levels)
+        # Rebalancing gives a small day one file, and splits a large one over as many tasks as it needs.
+        return lines.hint("rebalance", *self._levels)
+
     def _files(self) -> set[str]:
         """The files in this instance's folders, relative to the cap's folder."""
         folders = self._folders(self._levels)

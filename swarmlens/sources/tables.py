@@ -54,7 +54,7 @@ class Table:
         null. Filters on them still prune partitions.
         """
         self.check(rows.schema)
-        return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+        return self._typed(rows)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """Read a Parquet file or folder with the declared schema.
@@ -71,7 +71,7 @@ class Table:
             self.check(stored)
             types |= {name: "string" for name in _spelled_out(stored) if name in types}
         schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
-        return self.conform(spark.read.schema(schema).parquet(str(location)))
+        return self._typed(spark.read.schema(schema).parquet(str(location)))
 
     def read_from(self, spark: SparkSession, folder: str) -> DataFrame:
         """Read the table from a folder that holds all of them."""
@@ -84,6 +84,9 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(str(path))
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"try_cast({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+
 
 def _spelled_out(schema: StructType) -> set[str]:
     """The day fields that are stored as text."""

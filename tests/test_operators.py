@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach
-from swarmlens.operators.pairs import _placed_in_tiles, _with_node_count, pairs_within
+from swarmlens.operators.pairs import _placed_in_tiles, _spread, _with_node_count, pairs_within
 from swarmlens.operators.projection import weighted_projection
 from swarmlens.operators.ranking import exact_median, numbered, top_k
 from swarmlens.operators.similarity import probably_similar_sets, similar_sets
@@ -40,7 +40,7 @@ def test_the_pairs_of_one_large_group_are_spread_over_the_tasks(spark):
 
 def test_a_large_group_is_spread_before_it_is_copied_into_its_tiles(spark):
     members = _with_node_count(spark.range(2048).withColumn("team", F.col("id") < 0), ["team"], ())
-    per_task = rows_per_task(_placed_in_tiles(members, ["team"], "id", block_size=128))
+    per_task = rows_per_task(_placed_in_tiles(_spread(members, ["team"], "id", 128), "id", 128))
     assert sum(per_task) == 2048 * 16 and max(per_task) < sum(per_task) / 6
 
 
