@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -41,6 +44,14 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_ARROW_BATCH_SETTING, SLICE_BYTES)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark keeps idle Python workers, which would hold on to their peak."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError, AttributeError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts, so that working memory follows :data:`SLICE_BYTES` or the longest text."""
     sizes = pc.binary_length(texts).to_numpy()
@@ -61,6 +72,8 @@ def measure_text(start: Callable[[], Measure], schema: str) -> Column:
             for columns in map(measure, slices(batch)):
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
+        del measure
+        release_memory()
 
     # The mark only keeps the optimizer from copying the call into filters, which would run it twice.
     return F.arrow_udf(measurements, struct).asNondeterministic()(valid_text())

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from swarmlens.llm.batches import tally
 from swarmlens.llm.sentences import Sentences
 
 # A stem is the start of a word, or all of it.
-_STEM_LENGTHS = (3, 4, 5, 6, 7, 8, None)
+_STEM_LENGTHS = range(3, 9)
 # How much more a stem loses by negative texts than it gains by positive ones.
 _CAUTION = 2.0
 # A text keeps this share of its weight for each stem that explains it. The search ends when little is left.
@@ -63,9 +64,11 @@ class _Stems:
     """Numbers the stems of a vocabulary."""
 
     def __init__(self, vocabulary: Sequence[str]):
-        stems = pa.array([f"{word} "[:length] for length in _STEM_LENGTHS for word in vocabulary]).dictionary_encode()
+        whole = pa.array([f"{word} " for word in vocabulary])
+        starts = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
+        stems = pa.concat_arrays([*starts, whole]).dictionary_encode()
         self._count = len(stems.dictionary)
-        self._of_words = stems.indices.to_numpy().reshape(len(_STEM_LENGTHS), -1)
+        self._of_words = stems.indices.to_numpy().reshape(-1, len(vocabulary))
         self._is_new = np.diff(self._of_words, axis=0, prepend=-1) != 0
 
     def total(self, values: np.ndarray) -> np.ndarray:

@@ -7,14 +7,19 @@ import numpy as np
 
 def fit_svm(features: np.ndarray, positive: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by the finite Newton method of Keerthi and DeCoste."""
-    signed = np.column_stack([features, np.ones(len(features))]) * np.where(positive, 1.0, -1.0)[:, None]
+    signed = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
+    signed *= np.where(positive, 1, -1)[:, None]
+
+    def shortfalls(weights: np.ndarray) -> np.ndarray:
+        return np.maximum(1 - signed @ weights.astype(signed.dtype), 0, dtype=float)
 
     def loss(weights: np.ndarray) -> float:
-        return weights @ weights + penalty * np.sum(np.maximum(1 - signed @ weights, 0) ** 2)
+        return weights @ weights + penalty * np.sum(shortfalls(weights) ** 2)
 
     def step(weights: np.ndarray) -> np.ndarray:
-        support = signed[signed @ weights < 1]
-        return np.linalg.solve(support.T @ support + np.eye(len(weights)) / penalty, support.sum(axis=0)) - weights
+        support = signed[shortfalls(weights) > 0]
+        curvature = support.T @ support + np.eye(len(weights)) / penalty
+        return np.linalg.solve(curvature, support.sum(axis=0, dtype=float)) - weights
 
     weights = _descend(loss, step, signed.shape[1])
     return weights[:-1].astype(np.float32), float(weights[-1])

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swarmlens.llm.batches import Words, matches, tally
+from swarmlens.llm.batches import Words, matches, slices, tally
 
 _LONGEST_WORD = 40
 _LONGEST_SENTENCE = 32
@@ -47,6 +47,17 @@ class Sentences:
         sentence_ids, word_ids, _ = tally((np.cumsum(opens) - 1)[lengths > 0], ids[lengths > 0])
         return Sentences(vocabulary, sentence_ids, word_ids, words.owners[opens], len(texts))
 
+    @staticmethod
+    def of_many(texts: pa.Array) -> Sentences:
+        """As :meth:`of`, but slice by slice, since splitting takes several times the memory of its result."""
+        numbers: dict[str, int] = {}
+        parts, n_sentences, n_texts = [], 0, 0
+        for part in map(Sentences.of, slices(texts)):
+            ids = np.array([numbers.setdefault(word, len(numbers)) for word in part.vocabulary], np.int32)
+            parts.append((part.sentence_ids + n_sentences, ids[part.word_ids], part.owners + n_texts))
+            n_sentences, n_texts = n_sentences + len(part.owners), n_texts + part.n_texts
+        return Sentences(list(numbers), *map(np.concatenate, zip(*parts)), n_texts)
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """For each sentence, the sum over its words of ``values``, which has one entry per distinct word."""
         return np.bincount(self.sentence_ids, values[self.word_ids], len(self.owners))

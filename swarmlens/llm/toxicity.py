@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.llm.batches import Measure, measure_text, ranges
+from swarmlens.llm.batches import Measure, measure_text, ranges, release_memory
 from swarmlens.llm.corpus import Keep, collect_examples, or_empty, sample_per_label
 from swarmlens.llm.cue_words import cue_words, largest
 from swarmlens.llm.margin_fits import fit_platt, fit_svm, sigmoid
@@ -81,7 +81,13 @@ def fit_toxicity(
     sample = sample_per_label(verdicts, rows_per_class, F.col("doc_id"), max_labels=2)
     examples = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
     texts, toxic = collect_examples(examples, chars_per_class)
-    return _train(Sentences.of(pa.array(texts, pa.string())), np.array(toxic, bool), n_landmarks, kernel, penalty)
+    sentences = Sentences.of_many(pa.array(texts, pa.string()))
+    del texts
+    release_memory()
+    model = _train(sentences, np.array(toxic, bool), n_landmarks, kernel, penalty)
+    del sentences
+    release_memory()
+    return model
 
 
 def score_toxicity(
