@@ -1,35 +1,33 @@
 """Token counts under a unigram model, by dynamic programming that is shared along a trie.
 
-The best segmentation of a prefix doesn't depend on what follows it. So each task inserts the distinct pre-tokens
-it meets into a trie and computes the forward score of a node once, for all pre-tokens that pass through it. A
-pre-token's count is stored at its terminal, where every later occurrence finds it.
+The best segmentation of a prefix doesn't depend on what follows it. So the distinct pre-tokens of each batch are
+inserted into a trie, and the forward score of a node is computed once, for all pre-tokens that pass through it. A
+pre-token's count is stored at its terminal, where all its occurrences find it.
 """
 
 import math
 import re
-from array import array
 from collections import deque
 from collections.abc import Sequence
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.llm.batches import measure_text
+from swarmlens.llm.batches import Words, measure_text
 from swarmlens.llm.corpus import Keep
 from swarmlens.llm.vocabularies import Vocabulary
 
 STANDARD_VOCABULARY = "piece_bpe_32k.model"
 
-# The log probability of the best segmentation of some text, and the number of its tokens.
-Forward = tuple[float, int]
-
 # As in SentencePiece, a character outside the vocabulary scores this much below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
-# Prefixes beyond this length are hardly ever shared. They are scored alike, but not stored.
-_STORED_DEPTH = 64
-_COUNTS = ("n_pre_tokens", "n_tokens", "log_probability")
+# The trie grows a level at a time. Longer pre-tokens share next to nothing, and are segmented on their own.
+_DEEPEST_LEVEL = 256
+_CHARACTER_BITS = 21
 
 
 class UnigramModel:
@@ -52,6 +50,7 @@ class UnigramModel:
         self.unknown_score = min(scores) - _UNKNOWN_PENALTY
         self.has_byte_fallback = any(model.is_byte(everything))
         self._normalize = model.normalize
+        self._index_endings()
         spans_lines = any("\n" in piece for piece in self.scores)
         self._pre_token = re.compile("▁*[^▁]+|▁+" if spans_lines else "▁*[^▁\n]+|▁+|\n")
 
@@ -59,86 +58,108 @@ class UnigramModel:
         """The normalized text, cut before each run of spaces and around line breaks, where no piece can cross."""
         return self._pre_token.findall(self._normalize(text))
 
-
-class ForwardTrie(dict):
-    """Maps a pre-token to the :data:`Forward` of its terminal, inserting it on first sight.
-
-    The trie starts anew when it holds ``max_nodes``, which bounds memory and changes no result.
-    """
-
-    def __init__(self, model: UnigramModel, max_nodes: int):
-        super().__init__()
-        self.model = model
-        self._max_nodes = max_nodes
-        self._longest_piece = max(map(len, model.scores))
-        # With every ending of a piece listed, the search for a prefix's last piece can stop at the first miss.
-        self._endings = {piece[start:]: -math.inf for piece in model.scores for start in range(1, len(piece))}
-        self._endings.update(model.scores)
-        self._reset()
-
-    @property
-    def n_nodes(self) -> int:
-        return len(self._children)
-
-    def __missing__(self, pre_token: str) -> Forward:
-        if self.n_nodes >= self._max_nodes:
-            self._reset()
-        node, ancestors = 0, deque([(0.0, 0)], self._longest_piece)
-        for end, character in enumerate(pre_token[:_STORED_DEPTH], 1):
-            edge = node << 21 | ord(character)
-            node = self._children.get(edge)
-            if node is None:
-                node = self._children[edge] = len(self._scores)
-                score, count = self._forward(pre_token, end, ancestors)
-                self._scores.append(score)
-                self._counts.append(count)
-            ancestors.appendleft((self._scores[node], self._counts[node]))
-        if len(pre_token) <= _STORED_DEPTH:
-            self[pre_token] = ancestors[0]
-        for end in range(_STORED_DEPTH + 1, len(pre_token) + 1):
-            ancestors.appendleft(self._forward(pre_token, end, ancestors))
+    def extend(self, endings: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """The ending that each character makes in front of each ending, or 0 if no piece ends like that."""
+        edges = endings << _CHARACTER_BITS | characters
+        places = np.searchsorted(self._edges, edges).clip(max=len(self._edges) - 1)
+        return np.where(self._edges[places] == edges, self._targets[places], 0)
+
+    def fallback_tokens(self, characters: np.ndarray | int) -> np.ndarray | int:
+        """How many tokens characters outside the vocabulary take."""
+        return 1 + self.has_byte_fallback * sum(characters >= first for first in (0x80, 0x800, 0x10000))
+
+    def segment_alone(self, pre_token: str) -> tuple[float, int]:
+        """The score and count of one pre-token, in constant memory."""
+        ancestors = deque([(0.0, 0)], self._longest_piece)
+        for end, character in enumerate(pre_token, 1):
+            best = (-math.inf, 0)
+            if character not in self.scores:
+                best = (ancestors[0][0] + self.unknown_score, ancestors[0][1] + self.fallback_tokens(ord(character)))
+            for length, (score, count) in enumerate(ancestors, 1):
+                piece_score = self._endings.get(pre_token[end - length : end])
+                if piece_score is None:
+                    break
+                if score + piece_score >= best[0]:
+                    best = (score + piece_score, count + 1)
+            ancestors.appendleft(best)
         return ancestors[0]
 
-    def _forward(self, pre_token: str, end: int, ancestors: Sequence[Forward]) -> Forward:
-        """The best way to reach ``end`` by one piece from an ancestor. Of equal ways, the longest piece wins."""
-        best_score, best_count = -math.inf, 0
-        if (character := pre_token[end - 1]) not in self.model.scores:
-            best_score = ancestors[0][0] + self.model.unknown_score
-            best_count = ancestors[0][1] + (len(character.encode()) if self.model.has_byte_fallback else 1)
-        for length, (score, count) in enumerate(ancestors, 1):
-            piece_score = self._endings.get(pre_token[end - length : end])
-            if piece_score is None:
-                break
-            if score + piece_score >= best_score:
-                best_score, best_count = score + piece_score, count + 1
-        return best_score, best_count
-
-    def _reset(self) -> None:
-        self.clear()
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-
-def count_tokens(
-    docs: DataFrame, vocabulary: Vocabulary | None = None, *, max_nodes: int = 750_000, keep: Keep = ("doc_id",)
-) -> DataFrame:
+    def _index_endings(self) -> None:
+        """Number all endings of pieces, so that the search for a prefix's last piece can stop at the first miss."""
+        tails = (piece[start:] for piece in self.scores for start in range(len(piece)))
+        self._endings = dict.fromkeys(["", *tails], -math.inf) | self.scores
+        self._longest_piece = max(map(len, self.scores))
+        self.ending_scores = np.array(list(self._endings.values()))
+        numbers = {ending: number for number, ending in enumerate(self._endings)}
+        edges = np.array([numbers[ending[1:]] << _CHARACTER_BITS | ord(ending[0]) for ending in numbers if ending])
+        self._edges, self._targets = np.sort(edges), np.argsort(edges) + 1
+
+
+class ForwardTrie:
+    """The trie of some distinct pre-tokens. ``scores`` and ``counts`` hold the result at the terminal of each."""
+
+    def __init__(self, model: UnigramModel, pre_tokens: Sequence[str]):
+        self._model = model
+        text = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), np.uint32)
+        lengths = np.fromiter(map(len, pre_tokens), np.int64, len(pre_tokens))
+        starts, is_deep = np.cumsum(lengths) - lengths, lengths > _DEEPEST_LEVEL
+        self._parents, self._characters, self._counts = np.zeros((3, lengths[~is_deep].sum() + 1), np.int32)
+        self._scores = np.zeros(len(self._parents))
+        self.n_nodes = 1
+
+        terminals = np.zeros(len(pre_tokens), np.int64)
+        descending, depth = np.flatnonzero(~is_deep), 0
+        while len(descending := descending[lengths[descending] > depth]):
+            edges = terminals[descending] << _CHARACTER_BITS | text[starts[descending] + depth]
+            edges, children = np.unique(edges, return_inverse=True)
+            terminals[descending] = self._add_level(edges)[children]
+            depth += 1
+        self.scores, self.counts = self._scores[terminals], self._counts[terminals]
+        for index in np.flatnonzero(is_deep):
+            self.scores[index], self.counts[index] = model.segment_alone(pre_tokens[index])
+
+    def _add_level(self, edges: np.ndarray) -> np.ndarray:
+        """Add a node for each edge, reached by the best piece from an ancestor. Of equal ones, the longest wins."""
+        level = np.arange(self.n_nodes, self.n_nodes + len(edges))
+        self.n_nodes += len(edges)
+        parents, characters = np.divmod(edges, 2**_CHARACTER_BITS)
+        self._parents[level], self._characters[level] = parents, characters
+        self._scores[level] = self._scores[parents] + self._model.unknown_score
+        self._counts[level] = self._counts[parents] + self._model.fallback_tokens(characters)
+
+        nodes, ancestors, endings = level, level, np.zeros_like(level)
+        while len(nodes):
+            endings = self._model.extend(endings, self._characters[ancestors])
+            ancestors = self._parents[ancestors]
+            scores = self._scores[ancestors] + self._model.ending_scores[endings]
+            better = np.flatnonzero(scores >= self._scores[nodes])
+            self._scores[nodes[better]] = scores[better]
+            self._counts[nodes[better]] = self._counts[ancestors[better]] + 1
+            open_ended = np.flatnonzero((endings > 0) & (ancestors > 0))
+            nodes, ancestors, endings = nodes[open_ended], ancestors[open_ended], endings[open_ended]
+        return level
+
+
+def count_tokens(docs: DataFrame, vocabulary: Vocabulary | None = None, *, keep: Keep = ("doc_id",)) -> DataFrame:
     """``<keep>, n_pre_tokens, n_tokens, log_probability`` of the likeliest segmentation of each whole ``text``.
 
-    Nothing is shuffled, and a task's trie takes about 200 bytes for each of its ``max_nodes``. A null or empty text
-    counts 0. A character outside the vocabulary counts as its UTF-8 bytes, or as one token if the vocabulary has
-    none for bytes. Repeated rows are each counted, no rows give no rows, and other columns are ignored.
+    Nothing is shuffled, and a trie is never larger than its batch. A null or empty text counts 0. A character
+    outside the vocabulary counts as its UTF-8 bytes, or as one token if the vocabulary has none for bytes. Repeated
+    rows are each counted, no rows give no rows, and other columns are ignored.
     """
     vocabulary = vocabulary or Vocabulary.load(STANDARD_VOCABULARY)
-    counts = measure_text(
-        lambda: partial(_count, ForwardTrie(UnigramModel(vocabulary), max_nodes)),
-        "n_pre_tokens bigint, n_tokens bigint, log_probability double",
-    )
+    schema = "n_pre_tokens bigint, n_tokens bigint, log_probability double"
+    counts = measure_text(lambda: partial(_count, UnigramModel(vocabulary)), schema)
     return docs.select(F.struct(*keep).alias("row"), counts.alias("counts")).select("row.*", "counts.*")
 
 
-def _count(trie: ForwardTrie, texts: pa.Array) -> dict[str, Sequence]:
-    rows = []
-    for text in texts.to_pylist():
-        terminals = [trie[pre_token] for pre_token in trie.model.pre_tokens(text)]
-        rows.append((len(terminals), sum([count for _, count in terminals]), sum([score for score, _ in terminals])))
-    return dict(zip(_COUNTS, zip(*rows)))
+def _count(model: UnigramModel, texts: pa.Array) -> dict[str, Sequence]:
+    lists = pa.array(map(model.pre_tokens, texts.to_pylist()), pa.list_(pa.string()), size=len(texts))
+    distinct, owners = lists.flatten().dictionary_encode(), pc.list_parent_indices(lists)
+    words = Words(distinct.dictionary, distinct.indices.to_numpy(), owners.to_numpy(), len(texts))
+    trie = ForwardTrie(model, words.vocabulary.to_pylist())
+    return {
+        "n_pre_tokens": words.counts,
+        "n_tokens": words.total(trie.counts).astype(np.int64),
+        "log_probability": words.total(trie.scores),
+    }

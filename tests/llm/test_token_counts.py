@@ -39,20 +39,21 @@ def plain_viterbi(model: UnigramModel, text: str) -> tuple[int, float]:
     return best[-1][1], best[-1][0]
 
 
-@pytest.mark.parametrize("max_nodes", [10, 100_000])
-def test_a_unigram_vocabulary_gives_the_counts_of_sentencepiece(spark, max_nodes):
+@pytest.mark.parametrize("tasks", [1, 20])
+def test_a_unigram_vocabulary_gives_the_counts_of_sentencepiece(spark, tasks):
     rng = random.Random(1)
-    texts = ["".join(rng.choices("aaabbbéé  \n漢", k=length)) for length in range(150)] + ["abé" * 100]
+    texts = ["".join(rng.choices("aaabbbéé  \n漢", k=length)) for length in range(150)] + ["abé" * 100, "ab漢é" * 100]
     vocabulary = handmade_vocabulary()
-    counts = count_tokens(documents(spark, texts), vocabulary, max_nodes=max_nodes)
+    counts = count_tokens(documents(spark, texts).repartition(tasks), vocabulary)
     expected = map(len, vocabulary.sentencepiece().encode(texts))
     assert rows(counts.select("doc_id", "n_tokens")) == list(enumerate(expected))
 
 
 def test_a_shared_prefix_is_scored_once():
-    trie = ForwardTrie(UnigramModel(handmade_vocabulary()), 1000)
-    terminals = [trie[pre_token] for pre_token in ("▁abab", "▁abba", "▁ab", "▁abab")]
-    assert trie.n_nodes == len("▁abab") + len("ba") and len(trie) == 3 and terminals[0] is terminals[3]
+    model, pre_tokens = UnigramModel(handmade_vocabulary()), ["▁abab", "▁abba", "▁ab"]
+    trie = ForwardTrie(model, pre_tokens)
+    assert trie.n_nodes == 1 + len("▁abab") + len("ba")
+    assert list(zip(trie.scores, trie.counts)) == [model.segment_alone(pre_token) for pre_token in pre_tokens]
 
 
 @needs_vocabularies
