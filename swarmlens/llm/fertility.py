@@ -5,7 +5,7 @@ per token, mojibake falls back to raw bytes, and lists or loops use few differen
 the language and on the length of a text, so each document is held against a band around the median of its peers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from swarmlens.llm.batches import Words, matches, measure_text, ranges, tally
 from swarmlens.llm.corpus import Keep, lookup, measured
 from swarmlens.llm.text_statistics import TextStatistics, fails_basic_rule, text_statistics
-from swarmlens.llm.vocabularies import Vocabulary, WordEncoder
+from swarmlens.llm.vocabularies import Vocabulary
 from swarmlens.workspace import materialize
 
 STANDARD_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
@@ -30,6 +30,7 @@ _SCRIPT_PATTERNS = {**{name: rf"\p{{{name}}}" for name in SCRIPTS}, "Other": r"\
 
 # Merging byte pairs is quadratic in the length of a word, so longer runs are encoded in pieces.
 _LONGEST_WORD = 64
+_REMEMBERED_WORDS = 500_000
 # The distance from the median to a quartile of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 0.6745
 
@@ -117,7 +118,7 @@ def measure_fertility(
     vocabularies = vocabularies or [Vocabulary.load(name) for name in STANDARD_VOCABULARIES]
     counts = [f"{name} bigint" for name in TextStatistics._fields]
     schema = ", ".join([*counts, "script string", *(f"{name} double" for name in ("n_tokens", *_METRICS))])
-    profile = measure_text(lambda: partial(_profile, [each.word_encoder() for each in vocabularies]), schema)
+    profile = measure_text(lambda: partial(_profile, _Tokenizer(vocabularies)), schema)
     return docs.select(F.struct(*keep).alias("kept"), profile.alias("profile")).select("kept.*", "profile.*")
 
 
@@ -151,13 +152,44 @@ def _fixed_limits(rule: Rule) -> Column:
     return F.struct(low.alias("low"), high.alias("high")).alias(rule.metric)
 
 
-def _profile(encoders: Sequence[WordEncoder], texts: pa.Array) -> dict[str, Sequence]:
-    statistics = np.array([text_statistics(text) for text in texts.cast(pa.large_binary()).to_pylist()])
+class _Tokenizer:
+    """Encodes with several vocabularies. No token spans two words, so a task encodes a word once and remembers it."""
+
+    def __init__(self, vocabularies: Sequence[Vocabulary]):
+        self._encoders = [vocabulary.word_encoder() for vocabulary in vocabularies]
+        self._forget()
+
+    def encode(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each vocabulary: the text of each token, its id, and which ids are fallbacks."""
+        places = self._learn(words.vocabulary.cast(pa.string()))[words.ids]
+        for encoder, (tokens, sizes) in zip(self._encoders, self._encoded):
+            counts = sizes[places]
+            stream = tokens[ranges((np.cumsum(sizes) - sizes)[places], counts)]
+            yield np.repeat(words.owners, counts), stream, encoder.is_fallback
+
+    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._forget()
+        numbered = pa.concat_arrays([self._known, vocabulary]).dictionary_encode()
+        new = numbered.dictionary[len(self._known) :].to_pylist()
+        for index, (tokens, sizes) in enumerate(self._encoded):
+            encoded = self._encoders[index].encode(new)
+            tokens = np.append(tokens, np.fromiter(chain.from_iterable(encoded), np.int32))
+            self._encoded[index] = tokens, np.append(sizes, np.fromiter(map(len, encoded), np.int32))
+        places, self._known = numbered.indices[len(self._known) :].to_numpy(), numbered.dictionary
+        return places
+
+    def _forget(self) -> None:
+        self._known = pa.array([], pa.string())
+        self._encoded = [(np.zeros(0, np.int32), np.zeros(0, np.int32)) for _ in self._encoders]
+
+
+def _profile(tokenizer: _Tokenizer, texts: pa.Array) -> dict[str, Sequence]:
     words = Words.of(texts, _LONGEST_WORD)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()
-    tokens, fallbacks, entropy = np.stack([_token_figures(encoder, words) for encoder in encoders], axis=1)
+    tokens, fallbacks, entropy = np.stack([_token_figures(*each, len(texts)) for each in tokenizer.encode(words)], 1)
     return {
-        **dict(zip(TextStatistics._fields, statistics.T)),
+        **dict(zip(TextStatistics._fields, zip(*text_statistics(texts, words)))),
         "script": _main_scripts(words, lengths),
         "n_tokens": tokens.mean(axis=0),
         "chars_per_token": (words.total(lengths + 1) / np.maximum(tokens, 1)).mean(axis=0),
@@ -166,17 +198,13 @@ def _profile(encoders: Sequence[WordEncoder], texts: pa.Array) -> dict[str, Sequ
     }
 
 
-def _token_figures(encoder: WordEncoder, words: Words) -> np.ndarray:
-    """Each text's tokens, fallback tokens and entropy. No token spans two words, so each word is encoded once."""
-    encoded = encoder.encode(words.vocabulary.to_pylist())
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    pieces = np.fromiter(chain.from_iterable(encoded), np.int32)
-    stream = pieces[ranges((np.cumsum(sizes) - sizes)[words.ids], sizes[words.ids])]
-    owners, tokens, counts = tally(np.repeat(words.owners, sizes[words.ids]), stream)
-    totals = np.bincount(owners, counts, words.n_texts)
+def _token_figures(owners: np.ndarray, stream: np.ndarray, is_fallback: np.ndarray, n_texts: int) -> np.ndarray:
+    """Each text's tokens, fallback tokens and entropy."""
+    owners, tokens, counts = tally(owners, stream)
+    totals = np.bincount(owners, counts, n_texts)
     shares = counts / totals[owners]
-    fallbacks = np.bincount(owners, counts * encoder.is_fallback[tokens], words.n_texts)
-    return np.stack([totals, fallbacks, np.bincount(owners, -shares * np.log2(shares), words.n_texts)])
+    fallbacks = np.bincount(owners, counts * is_fallback[tokens], n_texts)
+    return np.stack([totals, fallbacks, np.bincount(owners, -shares * np.log2(shares), n_texts)])
 
 
 def _main_scripts(words: Words, lengths: np.ndarray) -> np.ndarray:

@@ -3,9 +3,13 @@
 from collections import Counter
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from swarmlens.llm.batches import Words, scramble, tally
+
 _SPACES = b" \t\n\v\f\r"
 _SYMBOLS = b"#*$%&|<>"
 _WINDOW_WORDS = 5
@@ -26,8 +30,22 @@ class TextStatistics(NamedTuple):
     n_repeat_words: int
 
 
-def text_statistics(text: bytes) -> TextStatistics:
-    """Measure one whole text in UTF-8."""
+def text_statistics(texts: pa.Array, words: Words) -> list[TextStatistics]:
+    """Measure whole texts. Hashes of their ``words`` tell which few must be searched for repeated windows."""
+    hashes = np.zeros(len(words.ids), np.uint64)
+    for offset in range(_WINDOW_WORDS):
+        hashes = scramble(hashes + np.roll(words.ids, -offset).astype(np.uint64))
+    owners, _, occurrences = tally(words.owners, (hashes >> np.uint64(33)).view(np.int64))
+    may_repeat = np.bincount(owners[occurrences > 1], minlength=len(texts)) > 0
+    return list(map(_measure, texts.cast(pa.large_binary()).to_pylist(), may_repeat))
+
+
+def fails_basic_rule(min_words: int = 10, max_repeat_percent: int = 20) -> Column:
+    """Whether a row with the columns of :class:`TextStatistics` is too short or too repetitive."""
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
+
+
+def _measure(text: bytes, may_repeat: bool) -> TextStatistics:
     words = text.split()
     lines = [line for line in text.split(b"\n") if line.strip()]
     return TextStatistics(
@@ -35,20 +53,13 @@ def text_statistics(text: bytes) -> TextStatistics:
         word_chars=len(text.translate(None, _SPACES).decode()),
         n_symbols=len(text) - len(text.translate(None, _SYMBOLS)),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=_repeated_words(words),
+        n_repeat_words=_repeated_words(words) if may_repeat else 0,
     )
 
 
-def fails_basic_rule(min_words: int = 10, max_repeat_percent: int = 20) -> Column:
-    """Whether a row with the columns of :class:`TextStatistics` is too short or too repetitive."""
-    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-
-
 def _repeated_words(words: list[bytes]) -> int:
     windows = list(zip(*(words[start:] for start in range(_WINDOW_WORDS))))
     occurrences = Counter(windows)
-    if len(occurrences) == len(windows):
-        return 0
     covered = reach = 0
     for start, window in enumerate(windows):
         if occurrences[window] > 1:
