@@ -13,7 +13,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.llm.batches import Words, matches, measure_text, ranges, tally
@@ -40,8 +40,9 @@ class Rule:
     """The band of one metric.
 
     It reaches at least the shares ``below`` and ``above`` of the peers' median away from it, plus ``slack``, so
-    that a uniform corpus or a flood of copies can't make it narrow. A document without enough peers gets the fixed
-    limits ``latin``, if it has Latin letters or none, and ``other`` in any other script.
+    that a uniform corpus or a flood of copies can't make it narrow. ``per_doubling`` is the most that the metric
+    rises when a text gets twice as long. A script without any band gets fixed limits: ``latin`` for Latin letters or
+    none, and ``other`` for the rest.
     """
 
     metric: str
@@ -50,12 +51,13 @@ class Rule:
     latin: tuple[float, float]
     other: tuple[float, float]
     slack: float = 0.0
+    per_doubling: float = 0.0
 
 
 RULES = (
     Rule("byte_fallback_share", below=1.0, above=0.5, slack=0.1, latin=(0.0, 0.3), other=(0.0, 1.0)),
     Rule("chars_per_token", below=0.3, above=0.5, latin=(1.25, 8.0), other=(0.25, 8.0)),
-    Rule("token_entropy", below=0.08, above=0.25, latin=(3.0, 16.0), other=(2.5, 16.0)),
+    Rule("token_entropy", below=0.08, above=0.25, latin=(3.0, 16.0), other=(2.5, 16.0), per_doubling=1.0),
 )
 _METRICS = ("chars_per_token", "byte_fallback_share", "token_entropy")
 
@@ -73,7 +75,8 @@ def judge_quality(
 
     Returns ``<keep>``, the :class:`TextStatistics`, ``base_failed, kept, reason, script, band`` and the three
     metrics. ``reason`` names the first rule that failed, and ``band`` says whose limits applied: those of the
-    ``language``, failing that of the ``script``, or the ``fixed`` ones.
+    ``language``, those of the ``script`` if it has ``min_peers`` texts nearer in length, or the ``fixed`` ones if the
+    script has no band at any length.
 
     A null text is empty, measures 0 throughout and fails the basic rule. A null ``lang`` is judged by script.
     Texts of any length are measured whole, a value on the edge of a band passes, each repeat of a row is judged
@@ -82,19 +85,21 @@ def judge_quality(
     profiles = measure_fertility(docs, vocabularies, [F.struct(*keep).alias("row"), F.expr("string(lang) AS lang")])
     size_class = F.floor(2 * F.log2(F.col("n_tokens") + 1))
     profiles = materialize(profiles.withColumns({"base_failed": fails_basic_rule(), "size_class": size_class}))
-    bands = measured(fit_bands(profiles.where("NOT base_failed"), rules, deviations, min_peers))
+    bands = measured(fit_bands(profiles, rules, deviations, min_peers))
 
-    by_language = bands.rows.where("lang IS NOT NULL").withColumnRenamed("limits", "of_language")
-    by_script = bands.rows.where("lang IS NULL").drop("lang").withColumnRenamed("limits", "of_script")
+    by_language = bands.rows.where("lang IS NOT NULL").withColumnRenamed("band", "of_language")
+    by_script = bands.rows.where("lang IS NULL").drop("lang").withColumnRenamed("band", "of_script")
     profiles = lookup(profiles, by_language, bands.metrics["bytes"], ["lang", "script", "size_class"], "left")
     profiles = lookup(profiles, by_script, bands.metrics["bytes"], ["script", "size_class"], "left")
 
-    limits = F.coalesce("of_language", "of_script", F.struct(*map(_fixed_limits, rules)))
+    language_is_nearest = F.col("of_language.distance") <= F.col("of_script.distance")
+    nearest = F.when(language_is_nearest, F.col("of_language")).otherwise(F.col("of_script"))
+    limits = F.coalesce(nearest["limits"], F.struct(*map(_fixed_limits, rules)))
     reason = F.when(F.col("base_failed"), "basic_rule")
     for rule in rules:
         reason = reason.when(F.col(rule.metric) < limits[rule.metric]["low"], f"low_{rule.metric}")
         reason = reason.when(F.col(rule.metric) > limits[rule.metric]["high"], f"high_{rule.metric}")
-    band = F.expr("CASE WHEN of_language IS NOT NULL THEN 'language' WHEN of_script IS NOT NULL THEN 'script' END")
+    band = F.when(language_is_nearest, "language").when(F.isnotnull("of_script"), "script")
     return profiles.withColumn("reason", reason).select(
         "row.*",
         *TextStatistics._fields,
@@ -123,29 +128,52 @@ def measure_fertility(
 
 
 def fit_bands(profiles: DataFrame, rules: Sequence[Rule], deviations: float, min_peers: int) -> DataFrame:
-    """``lang, script, size_class, limits`` for each group of ``min_peers`` or more; a null ``lang`` stands for all.
+    """``lang, script, size_class, band`` for every length of a group with a band; a null ``lang`` stands for all.
+
+    A class is filled if ``min_peers`` of its texts pass the basic rule. A ``band`` holds the ``limits`` of the nearest
+    filled class, the shorter of two, and its ``distance``. Borrowed limits are widened by what length can explain.
 
     The quartiles are exact over all rows at three decimals, so a group's state is a histogram of bounded size. The
     spread is taken on the tighter side of the median, since junk mostly stretches only one.
     """
 
     def limits(rule: Rule) -> Column:
-        quartiles = F.percentile(F.round(rule.metric, 3), [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.when(~F.col("base_failed"), F.round(rule.metric, 3)), [0.25, 0.5, 0.75])
         lower, median, upper = (quartiles[index] for index in range(3))
         reach = deviations * F.least(median - lower, upper - median) / _QUARTILE_DEVIATIONS
         low = median - F.greatest(reach, rule.below * median + rule.slack)
         high = median + F.greatest(reach, rule.above * median + rule.slack)
         return F.struct(low.alias("low"), high.alias("high")).alias(rule.metric)
 
+    filled = F.struct("size_class", F.struct(*map(limits, rules)).alias("limits"))
+    by_length = Window.partitionBy("lang", "script").orderBy("size_class")
+    shorter = F.last("filled", ignorenulls=True).over(by_length.rowsBetween(Window.unboundedPreceding, 0))
+    longer = F.first("filled", ignorenulls=True).over(by_length.rowsBetween(0, Window.unboundedFollowing))
+    longer_is_nearer = F.expr("longer.size_class - size_class < size_class - shorter.size_class")
     return (
-        profiles.withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
+        profiles.where(F.col("script") != "Common")
+        .withColumn("lang", F.expr("explode(array_distinct(array(lang, NULL)))"))
         .groupBy("lang", "script", "size_class")
-        .agg(F.count("*").alias("peers"), F.struct(*map(limits, rules)).alias("limits"))
-        .where((F.col("peers") >= min_peers) & (F.col("script") != "Common"))
-        .drop("peers")
+        .agg(F.when(F.count_if(~F.col("base_failed")) >= max(min_peers, 1), filled).alias("filled"))
+        .withColumns({"shorter": shorter, "longer": longer})
+        .withColumn("nearest", F.coalesce(F.when(longer_is_nearer, F.col("longer")), "shorter", "longer"))
+        .where("nearest IS NOT NULL")
+        .select("lang", "script", "size_class", _borrowed(F.col("nearest"), rules).alias("band"))
     )
 
 
+def _borrowed(filled: Column, rules: Sequence[Rule]) -> Column:
+    """The band of a ``filled`` class for texts of ``size_class``: longer ones may measure more, shorter ones less."""
+    doublings = (F.col("size_class") - filled["size_class"]) / 2
+
+    def limits(rule: Rule) -> Column:
+        fitted, drift = filled["limits"][rule.metric], rule.per_doubling * doublings
+        low, high = fitted["low"] + F.least(drift, F.lit(0)), fitted["high"] + F.greatest(drift, F.lit(0))
+        return F.struct(low.alias("low"), high.alias("high")).alias(rule.metric)
+
+    return F.struct(F.abs(doublings).alias("distance"), F.struct(*map(limits, rules)).alias("limits"))
+
+
 def _fixed_limits(rule: Rule) -> Column:
     is_latin = F.col("script").isin("Latin", "Common")
     low, high = (F.when(is_latin, latin).otherwise(other) for latin, other in zip(rule.latin, rule.other))

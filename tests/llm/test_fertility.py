@@ -92,6 +92,26 @@ def test_each_metric_rejects_its_kind_of_junk_by_the_nearest_band(spark):
     assert sum(judged[doc_id].kept for doc_id in range(len(clean))) >= 0.995 * len(clean)
 
 
+def test_a_text_of_a_rare_length_is_judged_by_the_nearest_filled_class(spark):
+    rng = random.Random(4)
+    # The junk is made up for the test.
+    special = {
+        -1: (" | ".join(words(rng, 5000)), "aa"),
+        -2: (" ".join(f"{rng.getrandbits(40):x} {word}" for word in words(rng, 5000)), None),
+        -3: (prose(rng, 20_000), "aa"),
+        -4: (prose(rng, 12), "aa"),
+    }
+    clean = [(prose(rng, 300), "aa") for _ in range(60)]
+    records = [(doc_id, text, lang, "web", 0) for doc_id, (text, lang) in [*special.items(), *enumerate(clean)]]
+    judged = {row.doc_id: row for row in judge_quality(frame(spark, DOCUMENTS, records)).collect()}
+    assert [(judged[doc_id].reason, judged[doc_id].band) for doc_id in special] == [
+        ("low_token_entropy", "language"),
+        ("low_chars_per_token", "script"),
+        (None, "language"),
+        (None, "language"),
+    ]
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 
