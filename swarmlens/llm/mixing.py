@@ -10,16 +10,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.llm.corpus import Keep, document_key
+from swarmlens.llm.corpus import Keep, document_key, lookup, measured
 from swarmlens.llm.topics import size_and_topic
-from swarmlens.workspace import materialize
-
-# The raked table has one cell for each combination of categories, and margins that allow more are refused.
-MAX_CELLS = 2_000_000
+from swarmlens.operators.joins import attach
+from swarmlens.workspace import Stored, materialize, store
+
+# A table of cells up to this measured size is raked in memory. A larger one is raked by joins, with the same result.
+IN_MEMORY_BYTES = 32 * 2**20
+# A category is named by this mark and its value, so that the pooled rest has a join key that no value has.
+_VALUE_MARK = "="
+_REST = ""
 _LARGEST_LOG_FACTOR = 50.0
 
 
@@ -29,13 +34,14 @@ class Margin:
 
     Either name the ``shares``; the other values, and null, then get together what is left of 1. Or leave them out,
     to get shares in proportion to each value's tokens to the power ``exponent``; 1 keeps the corpus as it is and 0
-    levels it. Then the ``max_values`` largest values are categories of their own, and all others, and null, form one.
+    levels it. Then every value, and null, is a category of its own, however many there are. To pool the small ones
+    with null instead, give the number of largest values to keep apart as ``max_values``.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 0.7
-    max_values: int = 100
+    max_values: int | None = None
 
     def __post_init__(self):
         if self.shares is not None and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
@@ -44,12 +50,11 @@ class Margin:
 
 @dataclass(frozen=True)
 class RakedMargin:
-    """``targets`` and ``factors`` have an entry for the pooled rest first, and then one for each of the ``values``."""
+    """``factors`` holds ``category, target, factor``. If ``values`` are listed, all others are pooled with null."""
 
     column: str
-    values: Sequence[str]
-    targets: Sequence[float]
-    factors: Sequence[float]
+    values: Sequence[str] | None
+    factors: Stored
 
 
 @dataclass(frozen=True)
@@ -59,11 +64,17 @@ class Mixture:
     margins: Sequence[RakedMargin]
     max_copies: float
     gap: float
+    neutral_factor: float
 
-    def rate(self) -> Column:
-        """How often a row is expected in the sample."""
-        factors = (F.lit(list(margin.factors))[_category(margin.column, margin.values)] for margin in self.margins)
-        return F.least(math.prod(factors), F.lit(float(self.max_copies)))
+    def with_rate(self, rows: DataFrame) -> DataFrame:
+        """Add ``rate``, how often a row is expected in the sample. An unseen category has the neutral factor."""
+        names = [f"_factor_{index}" for index in range(len(self.margins))]
+        for margin, name in zip(self.margins, names):
+            factors = margin.factors.rows.selectExpr("category AS _category", f"factor AS {name}")
+            keyed = rows.withColumn("_category", _category(margin.column, margin.values))
+            rows = lookup(keyed, factors, margin.factors.metrics["bytes"], ["_category"], "left").drop("_category")
+        product = math.prod(F.coalesce(name, F.lit(self.neutral_factor)) for name in names)
+        return rows.withColumn("rate", F.least(product, F.lit(float(self.max_copies)))).drop(*names)
 
 
 STANDARD_MARGINS = (Margin("source"), Margin("lang"), Margin("topic"))
@@ -80,8 +91,8 @@ def mix_documents(
     """``<keep>, source, lang, topic, n_tokens, rate, copies`` for each row of ``doc_id, text, source, lang``.
 
     Sizes and topics come from the whole texts, by :func:`size_and_topic`; ``settings`` go to :func:`fit_mixture`. A
-    null or empty text has no tokens and is drawn like the others of its kind. A null source or language belongs to
-    the pooled rest. Repeated rows all count and are drawn together, no rows give no rows, and other columns are
+    null or empty text has no tokens and is drawn like the others of its kind. A null source or language is one more
+    category. Repeated rows all count and are drawn together, no rows give no rows, and other columns are
     ignored.
     """
     described = docs.select(
@@ -108,54 +119,137 @@ def fit_mixture(
     """Rake the tokens of all ``rows`` to the ``margins``, for a sample of ``budget_share`` times the corpus.
 
     No row is expected more than ``max_copies`` times. A category that can't fill its share even so gives all it has,
-    and the others make up for it. Only the table of categories is collected, whose size the margins fix. Null and
-    negative token counts count as 0, and a category without tokens gets the average rate.
+    and the others make up for it. There is a cell for each combination of categories that occurs, and their table is
+    collected only if it is small. Null and negative token counts count as 0, and a category without tokens gets the
+    average rate.
     """
-    if math.prod(len(margin.shares or range(margin.max_values)) + 1 for margin in margins) > MAX_CELLS:
-        raise ValueError(f"the margins allow more than {MAX_CELLS} combinations of categories")
+    sizes = F.greatest(F.col(tokens), F.lit(0))
+    values = [_listed_values(rows, margin, sizes) for margin in margins]
     axes = [f"axis_{index}" for index in range(len(margins))]
-    keys = [F.col(margin.column).cast("string").alias(axis) for margin, axis in zip(margins, axes)]
-    cells = materialize(rows.groupBy(*keys).agg(F.sum(F.greatest(F.col(tokens), F.lit(0))).alias("tokens")))
-    values = [list(margin.shares or _largest(cells, axis, margin.max_values)) for margin, axis in zip(margins, axes)]
-    pooled = cells.groupBy(*map(_category, axes, values)).agg(F.sum("tokens")).collect()
-    table = np.array(sorted(pooled), float).reshape(-1, len(axes) + 1).T
-    categories, available = table[:-1].astype(int), table[-1]
-
-    budget = min(budget_share, max_copies) * available.sum()
-    supplies = [np.bincount(of_cells, available, len(named) + 1) for of_cells, named in zip(categories, values)]
-    targets = [
-        _allot(budget, _wanted(margin, supply), max_copies * supply) for margin, supply in zip(margins, supplies)
-    ]
-    factors = [np.full(len(supply), budget_share ** (1 / len(margins))) for supply in supplies]
-    gap = _rake(factors, categories, available, targets, max_copies, tolerance * budget, max_sweeps) / max(budget, 1)
-    raked = zip(margins, values, targets, factors)
-    return Mixture([RakedMargin(m.column, v, t.tolist(), f.tolist()) for m, v, t, f in raked], max_copies, gap)
+    keys = [_category(margin.column, listed).alias(axis) for margin, listed, axis in zip(margins, values, axes)]
+    cells = measured(rows.groupBy(*keys).agg(F.sum(sizes).cast("double").alias("tokens")))
+
+    share, neutral = min(budget_share, max_copies), budget_share ** (1 / len(margins))
+    raking = _Raking(dict(zip(axes, margins)), share, neutral, max_copies, tolerance, max_sweeps)
+    fit = raking.in_memory if cells.metrics["bytes"] <= IN_MEMORY_BYTES else raking.by_joins
+    factors, gap = fit(cells.rows)
+    cells.discard()
+    raked = [RakedMargin(margin.column, listed, table) for margin, listed, table in zip(margins, values, factors)]
+    return Mixture(raked, max_copies, gap, neutral)
 
 
 def draw_mixture(rows: DataFrame, mixture: Mixture, *, key: Column | str = "doc_id", seed: int = 0) -> DataFrame:
-    """Add each row's ``rate`` and the ``copies`` of it that the sample holds, without a shuffle.
+    """Add each row's ``rate`` and the ``copies`` of it that the sample holds. Only huge margins need a shuffle.
 
     The draw depends only on ``key`` and ``seed``, so a retried task draws the same, and rows with the same key,
     null included, draw alike. Columns of those two names are replaced, and no rows give no rows.
     """
-    rated = rows.withColumn("rate", mixture.rate())
+    rated = mixture.with_rate(rows)
     return rated.withColumn("copies", F.ceil(F.col("rate") - uniform(key, seed=seed)).cast("int"))
 
 
-def _category(column: str, values: Sequence[str]) -> Column:
-    named = F.lit(list(values)).cast("array<string>")
-    return F.coalesce(F.array_position(named, F.col(column).cast("string")), F.lit(0))
-
-
-def _largest(cells: DataFrame, axis: str, count: int) -> list[str]:
-    totals = cells.dropna(subset=axis).groupBy(axis).agg(F.sum("tokens").alias("tokens"))
-    return [row[axis] for row in totals.orderBy(F.desc("tokens"), axis).limit(count).collect()]
-
+@dataclass(frozen=True)
+class _Raking:
+    """Two ways to the same factors and gap, for cells with ``tokens`` and a column for each key of ``margins``."""
 
-def _wanted(margin: Margin, supply: np.ndarray) -> np.ndarray:
+    margins: Mapping[str, Margin]
+    budget_share: float
+    neutral_factor: float
+    max_copies: float
+    tolerance: float
+    max_sweeps: int
+
+    def in_memory(self, cells: DataFrame) -> tuple[list[Stored], float]:
+        table = cells.toArrow().sort_by([(axis, "ascending") for axis in self.margins])
+        axes = [table[axis].combine_chunks().dictionary_encode() for axis in self.margins]
+        categories = np.array([axis.indices.to_numpy() for axis in axes], int)
+        available = table["tokens"].to_numpy()
+        budget = self.budget_share * available.sum()
+        targets = []
+        for margin, axis, of_cells in zip(self.margins.values(), axes, categories):
+            supply = np.bincount(of_cells, available)
+            targets.append(_allot(budget, _wanted(margin, axis.dictionary, supply), self.max_copies * supply))
+        factors = [np.full(len(target), self.neutral_factor) for target in targets]
+        miss = _rake(factors, categories, available, targets, self.max_copies, self.tolerance * budget, self.max_sweeps)
+        tables = (
+            pa.table({"category": axis.dictionary, "target": target, "factor": factor})
+            for axis, target, factor in zip(axes, targets, factors)
+        )
+        return [measured(cells.sparkSession.createDataFrame(each)) for each in tables], miss / max(budget, 1)
+
+    def by_joins(self, cells: DataFrame) -> tuple[list[Stored], float]:
+        """Each cell carries the target and the factor of its categories, so a margin is scaled by one join."""
+        budget = self.budget_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
+        for axis, margin in self.margins.items():
+            cells = attach(cells, self._targets(cells, axis, margin, budget), [axis])
+            cells = materialize(cells.withColumn(f"{axis}_factor", F.lit(self.neutral_factor)))
+        product = math.prod(F.col(f"{axis}_factor") for axis in self.margins)
+        drawn = F.col("tokens") * F.least(product, F.lit(float(self.max_copies)))
+
+        state = None
+        for _ in range(self.max_sweeps):
+            cells = cells.withColumn("before", drawn)
+            for axis in self.margins:
+                reached = cells.groupBy(axis).agg(F.sum(drawn).alias("reached"))
+                step = F.coalesce(F.try_divide(f"{axis}_target", "reached"), F.lit(1.0))
+                factor = F.least(F.col(f"{axis}_factor") * step, F.lit(math.exp(_LARGEST_LOG_FACTOR)))
+                scaled = attach(cells, reached, [axis]).withColumn(f"{axis}_factor", factor).drop("reached")
+                state = store(scaled, replaces=state, moved=F.sum(F.abs(drawn - F.col("before"))))
+                cells = state.rows
+            if (state.metrics["moved"] or 0) <= self.tolerance * budget:
+                break
+
+        tables, miss = [], 0.0
+        for axis in self.margins:
+            carried = (F.max(f"{axis}_{name}").alias(name) for name in ("target", "factor"))
+            totals = cells.groupBy(F.col(axis).alias("category")).agg(*carried, F.sum(drawn).alias("reached"))
+            miss = max(miss, totals.selectExpr("max(abs(reached - target))").first()[0] or 0)
+            tables.append(measured(totals.drop("reached")))
+        return tables, miss / max(budget, 1)
+
+    def _targets(self, cells: DataFrame, axis: str, margin: Margin, budget: float) -> DataFrame:
+        """As :func:`_allot`: the scale rises until no further category reaches its limit."""
+        supply = F.sum("tokens")
+        if margin.shares is None:
+            wanted = F.when(supply > 0, supply**margin.exponent).otherwise(0.0)
+        else:
+            shares = _named_shares(margin)
+            wanted = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col(axis)]
+        totals = materialize(cells.groupBy(axis).agg(wanted.alias("wanted"), (self.max_copies * supply).alias("most")))
+        scale = 0.0
+        while True:
+            is_full = F.col("wanted") * scale > F.col("most")
+            sums = F.sum(F.when(is_full, F.col("most"))), F.sum(F.when(~is_full, F.col("wanted")))
+            given, remaining = totals.agg(*sums).first()
+            if not remaining or (raised := (budget - (given or 0)) / remaining) <= scale:
+                return totals.select(axis, F.least(F.col("wanted") * scale, "most").alias(f"{axis}_target"))
+            scale = raised
+
+
+def _category(column: str, values: Sequence[str] | None) -> Column:
+    value = F.col(column).cast("string")
+    stands_apart = value.isNotNull() if values is None else value.isin([*map(str, values)])
+    return F.when(stands_apart, F.concat(F.lit(_VALUE_MARK), value)).otherwise(_REST)
+
+
+def _listed_values(rows: DataFrame, margin: Margin, sizes: Column) -> list[str] | None:
+    if margin.shares is not None:
+        return list(margin.shares)
+    if margin.max_values is None:
+        return None
+    totals = rows.groupBy(F.col(margin.column).cast("string").alias("value")).agg(F.sum(sizes).alias("tokens"))
+    return [row.value for row in totals.dropna().orderBy(F.desc("tokens"), "value").limit(margin.max_values).collect()]
+
+
+def _named_shares(margin: Margin) -> dict[str, float]:
+    named = {f"{_VALUE_MARK}{value}": float(share) for value, share in margin.shares.items()}
+    return {_REST: round(max(1 - sum(named.values()), 0.0), 9), **named}
+
+
+def _wanted(margin: Margin, categories: pa.Array, supply: np.ndarray) -> np.ndarray:
     if margin.shares is None:
         return (supply > 0) * supply**margin.exponent
-    return np.array([round(max(1 - sum(margin.shares.values()), 0), 9), *margin.shares.values()], float)
+    return np.array([*map(_named_shares(margin).get, categories.to_pylist())], float)
 
 
 def _allot(budget: float, wanted: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -193,4 +287,4 @@ def _rake(
         if np.abs(drawn() - before).sum() <= tolerance:
             break
     misses = (np.bincount(of_cells, drawn(), len(target)) - target for of_cells, target in zip(categories, targets))
-    return float(max(np.abs(miss).max() for miss in misses))
+    return float(max(np.abs(miss).max(initial=0) for miss in misses))

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from swarmlens.llm import corpus, mixing
 from swarmlens.llm.mixing import Margin, draw_mixture, fit_mixture, mix_documents
 from tests.llm.made_up_text import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.made_up import frame
@@ -63,6 +64,27 @@ def test_a_scarce_category_gives_all_it_has_and_small_ones_are_pooled(spark):
     assert [row[4] for row in rows(draw_mixture(cells, levelled))] == pytest.approx([1 / 98, 0.5, 0.5, 1 / 98])
 
 
+def test_each_of_a_thousand_sources_gets_its_own_target(spark):
+    cells = spark.range(1000).selectExpr("id AS doc_id", "string(id) AS source", "if(id = 0, 999, 2) AS n_tokens")
+    rates = dict(rows(draw_mixture(cells, fit_mixture(cells, [Margin("source")])).select("doc_id", "rate")))
+    scale = 0.5 * 2997 / (999**0.7 + 999 * 2**0.7)
+    assert list(rates.values()) == pytest.approx([scale * 999**-0.3, *[scale * 2**-0.3] * 999])
+
+
+def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
+    table = [("s", "a", 900), ("s", "b", 100), ("", "a", 200), ("", None, 300), (None, "b", 2), ("t", "a", None)]
+    cells = frame(spark, CELLS, [(number, *cell) for number, cell in enumerate(table)])
+
+    def raked():
+        mixture = fit_mixture(cells, [Margin("source"), Margin("lang", {"a": 0.6, "absent": 0.1})], max_sweeps=2)
+        return [mixture.gap, *(row[4] for row in rows(draw_mixture(cells, mixture)))]
+
+    in_memory = raked()
+    monkeypatch.setattr(mixing, "IN_MEMORY_BYTES", 0)
+    monkeypatch.setattr(corpus, "BROADCAST_BYTES", 0)
+    assert raked() == pytest.approx(in_memory, rel=1e-9)
+
+
 def test_targets_that_contradict_each_other_show_as_a_gap(spark):
     cells = frame(spark, CELLS, [(0, "s", "a", 100), (1, "t", "b", 100)])
     mixture = fit_mixture(cells, [Margin("source", {"s": 0.8}), Margin("lang", {"a": 0.3})])
