@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from functools import reduce
 from itertools import permutations, starmap
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swarmlens.llm.corpus import lookup, measured, or_empty
@@ -47,7 +47,7 @@ class ChatTemplate:
         return reduce(_replace, [(f"&#{ord(sign)};", sign) for sign in signs], text)
 
     def turns(self, formatted: Column) -> Column:
-        """Read formatted text back as an array of ``role, text``, one for each turn that went in."""
+        """Read a whole conversation back as an array of ``role, text``, one for each turn that went in."""
 
         def turns_of(message: Column) -> Column:
             role = F.substring_index(message, "\n", 1)
@@ -74,8 +74,9 @@ def format_conversations(
 
     Neighbouring turns of one role merge into one message. ``loss_spans`` gives the ``start``, from 0, and ``length``
     in code points of each text of the ``trained_role``, and covers no marker. A conversation beyond ``part_chars``
-    is cut between turns into parts of about that size, numbered upwards from 0. Each is well-formed, nothing is left
-    out, and no task holds more than a part.
+    is cut between turns into parts of about that size, numbered upwards from 0. In that order they concatenate to
+    exactly the uncut text, and no task holds more than a part. A message that runs across a cut counts in the part
+    where it starts, and the next part opens with the separator. Spans count from the start of their own part.
 
     A null role or text is empty. Turns without a number come last, turns with the same number go by role and then
     text, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. No rows give no
@@ -84,21 +85,30 @@ def format_conversations(
     content = (or_empty(name).alias(name) for name in ("role", "text"))
     entry = F.struct(F.isnull("turn").alias("unnumbered"), "turn", *content)
     entries = turns.select(F.struct("conv_id").alias("conversation"), entry.alias("entry"))
-    parts = _in_parts(entries, part_chars).groupBy("conversation", "part", "is_whole")
+    parts = _in_parts(entries, part_chars).groupBy("conversation", "part", "is_whole", "resumes", "goes_on")
     merged = parts.agg(_merge(F.sort_array(F.collect_list("entry"))).alias("messages"))
-    pieces = F.flatten(F.transform("messages", lambda message: _pieces(message, template, trained_role)))
+
+    def pieces_of(message: Column, index: Column) -> Column:
+        opens = (index > 0) | ~F.col("resumes")
+        closes = (index < F.size("messages") - 1) | ~F.col("goes_on")
+        return _pieces(message, opens, closes, template, trained_role)
+
+    pieces = F.flatten(F.transform("messages", pieces_of))
     return merged.withColumn("pieces", pieces).select(
         "conversation.conv_id",
         "part",
         "is_whole",
-        F.size("messages").cast("bigint").alias("n_messages"),
+        (F.size("messages") - F.col("resumes").cast("bigint")).alias("n_messages"),
         F.array_join("pieces.text", "").alias("formatted"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
     )
 
 
 def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
-    """Add ``part`` and ``is_whole``. Only long conversations are ordered for this, in ranges across all tasks."""
+    """Add ``part``, ``is_whole`` and the :func:`_borders`.
+
+    Only long conversations are ordered for this, in ranges across all tasks.
+    """
     weight = F.length("entry.role").cast("bigint") + F.length("entry.text") + _TURN_OVERHEAD
     totals = entries.groupBy("conversation").agg(F.sum(weight).alias("weight"))
     long = measured(totals.where(F.col("weight") > part_chars).select("conversation"))
@@ -106,8 +116,24 @@ def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     # The salt spreads a flood of identical turns, whose order among themselves doesn't matter.
     ordered = running_total(cut.withColumn("salt", F.spark_partition_id()), ["conversation"], ["entry", "salt"], weight)
     part = F.floor((F.col("running") - weight) / part_chars)
-    return whole.selectExpr("conversation", "entry", "0L AS part", "true AS is_whole").union(
-        ordered.select("conversation", "entry", part, F.lit(False))
+    parted = ordered.select("conversation", "entry", part.alias("part"), F.lit(False).alias("is_whole"))
+    bordered = parted.join(_borders(parted), ["conversation", "part"])
+    uncut = ("0L AS part", "true AS is_whole", "false AS resumes", "false AS goes_on")
+    return whole.selectExpr("conversation", "entry", *uncut).unionByName(bordered)
+
+
+def _borders(parted: DataFrame) -> DataFrame:
+    """For each part, whether it ``resumes`` a message of the part before, and whether its last one ``goes_on``."""
+    place = F.struct("entry.unnumbered", "entry.turn", "entry.role")
+    roles = parted.groupBy("conversation", "part").agg(
+        F.min(place)["role"].alias("first_role"), F.max(place)["role"].alias("last_role")
+    )
+    in_order = Window.partitionBy("conversation").orderBy("part")
+    return roles.select(
+        "conversation",
+        "part",
+        F.lag("last_role").over(in_order).eqNullSafe(F.col("first_role")).alias("resumes"),
+        F.lead("first_role").over(in_order).eqNullSafe(F.col("last_role")).alias("goes_on"),
     )
 
 
@@ -124,7 +150,7 @@ def _merge(entries: Column) -> Column:
     return F.aggregate(entries, F.array().cast("array<struct<role: string, texts: array<string>>>"), add)
 
 
-def _pieces(message: Column, template: ChatTemplate, trained_role: str) -> Column:
+def _pieces(message: Column, opens: Column, closes: Column, template: ChatTemplate, trained_role: str) -> Column:
     """A message as alternating markers and texts, each a struct ``text, trained``."""
 
     def piece(text: Column, trained: Column) -> Column:
@@ -132,10 +158,10 @@ def _pieces(message: Column, template: ChatTemplate, trained_role: str) -> Colum
 
     def with_marker(text: Column, index: Column) -> Column:
         header = F.concat(F.lit(template.start), template.escape(message["role"], "\n"), F.lit("\n"))
-        marker = F.when(index == 0, header).otherwise(template.separator)
+        marker = F.when(opens & (index == 0), header).otherwise(template.separator)
         return F.array(piece(marker, F.lit(False)), piece(template.escape(text), message["role"] == trained_role))
 
-    ending = piece(F.lit(f"{template.end}\n"), F.lit(False))
+    ending = piece(F.when(closes, f"{template.end}\n").otherwise(""), F.lit(False))
     return F.array_append(F.flatten(F.transform(message["texts"], with_marker)), ending)
 
 

@@ -73,6 +73,21 @@ def test_a_huge_conversation_is_cut_into_bounded_parts_even_if_its_rows_are_alik
     assert read_back(parts, ChatTemplate())[1][0] == [str(min(number, 3000)) for number in range(5000)]
 
 
+def test_the_parts_concatenate_to_the_uncut_conversation(spark):
+    rng = random.Random(2)
+    roles, sizes = ["assistant", "assistant", "assistant", "user", None], [0, 5, 50, 3000]
+    records = [(key, turn, rng.choice(roles), "é" * rng.choice(sizes)) for key in (None, 1) for turn in range(80)]
+    turns = frame(spark, TURNS, [*records, *[(1, None, "assistant", "again")] * 20])
+    parts = sorted(format_conversations(turns, part_chars=1000).collect(), key=lambda row: row.part)
+    for whole in format_conversations(turns).collect():
+        text, n_messages, spans = "", 0, []
+        for part in (each for each in parts if each.conv_id == whole.conv_id):
+            spans += [(len(text) + start, length) for start, length in part.loss_spans]
+            text, n_messages = text + part.formatted, n_messages + part.n_messages
+        assert whole.is_whole and (n_messages, text, spans) == (whole.n_messages, whole.formatted, whole.loss_spans)
+    assert len(parts) > 50
+
+
 def test_no_turns(spark):
     assert format_conversations(frame(spark, TURNS, [])).collect() == []
 
