@@ -13,22 +13,22 @@ from swarmlens.llm.sentences import Sentences
 _STEM_LENGTHS = range(3, 9)
 # How much more a stem loses by negative texts than it gains by positive ones.
 _CAUTION = 2.0
-# A text keeps this share of its weight for each stem that explains it. The search ends when little is left.
+# A text keeps this share of its weight for each stem that explains it.
 _EXPLAINED_WEIGHT = 0.3
-_WEIGHT_LEFT = 0.02
-_WORDS_PER_STEM = 32
 
 
-def cue_words(sentences: Sentences, positive: np.ndarray, limit: int) -> np.ndarray:
-    """The ids of up to ``limit`` words that best explain which texts are ``positive``; none without both kinds.
+def cue_words(sentences: Sentences, positive: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words that explain which texts are ``positive``, and of those that stand for them as landmarks.
 
     Word stems are picked as in boosting: one gains by its weight in positive texts and loses by that in the others,
     and the texts that it explains then weigh less. So a rare language gets its cues too, and a group of similar
     texts can't pass off all its words as cues. A stem that chance could have put where it is may only explain
-    texts that nothing else does.
+    texts that nothing else does. The search ends only when no stem gains, and finds none without both kinds of text.
+
+    Every significant stem gets a landmark, even beyond the ``budget``. What is left of it goes to the strongest cues.
     """
     if positive.all() or not positive.any() or not len(sentences.word_ids):
-        return np.zeros(0, int)
+        return np.zeros(0, int), np.zeros(0, int)
     texts, words, uses = tally(sentences.owners[sentences.sentence_ids], sentences.word_ids)
     prominence = uses / np.sqrt(np.bincount(texts, uses)[texts])
     stems = _Stems(sentences.vocabulary)
@@ -37,21 +37,28 @@ def cue_words(sentences: Sentences, positive: np.ndarray, limit: int) -> np.ndar
     counts = [stems.total(np.bincount(words, side[texts], len(is_cue))) for side in (positive, ~positive)]
     texts, words, prominence = [each[positive[texts]] for each in (texts, words, prominence)]
 
+    strengths = np.bincount(words, prominence, len(is_cue))
+    leaders = []
+
     text_weights = positive * 1.0
     for is_eligible, explained_weight in ((_is_significant(*counts), _EXPLAINED_WEIGHT), (counts[0] > 0, 0.0)):
         text_weights = np.floor(text_weights)
+        texts, words, prominence = [each[text_weights[texts] > 0] for each in (texts, words, prominence)]
         costs = np.where(is_eligible, _CAUTION * np.sqrt(stems.total(against)), np.inf)
-        while is_cue.sum() < limit and text_weights.sum() > _WEIGHT_LEFT * positive.sum():
+        while True:
             support = np.bincount(words, prominence * text_weights[texts], len(is_cue)) * ~is_cue / positive.sum()
             gains = np.sqrt(stems.total(support)) - costs
             if gains.max() <= 0:
                 break
             costs[gains.argmax()] = np.inf
-            merits = stems.words_with(gains.argmax()) * (support - against)
-            found = largest(merits, min(limit - is_cue.sum(), _WORDS_PER_STEM))
+            found = largest(stems.words_with(gains.argmax()) * (support - against), len(is_cue))
             is_cue[found] = True
+            if explained_weight:
+                leaders.extend(found[:1])
             text_weights[np.unique(texts[np.isin(words, found)])] *= explained_weight
-    return np.flatnonzero(is_cue)
+    priorities = strengths * is_cue
+    priorities[leaders] = np.inf
+    return np.flatnonzero(is_cue), np.sort(largest(priorities, max(budget, len(leaders))))
 
 
 def largest(values: np.ndarray, count: int) -> np.ndarray:

@@ -24,7 +24,6 @@ from swarmlens.llm.sentences import Sentences
 from swarmlens.llm.subsequence_kernel import Landmarks, SubsequenceKernel
 
 _SENTENCES_AT_ONCE = 250
-_SENTENCES_PER_CLASS = 6000
 _MINING_PASSES = 3
 # Cues that occur this often are also learned with a character inserted, in so many examples at most.
 _DISGUISED_FROM_USES = 3
@@ -67,6 +66,7 @@ def fit_toxicity(
     *,
     rows_per_class: int = 2500,
     chars_per_class: int = 6_000_000,
+    sentences_per_class: int = 6000,
     n_landmarks: int = 384,
     kernel: SubsequenceKernel = SubsequenceKernel(),
     penalty: float = 2.0,
@@ -76,6 +76,9 @@ def fit_toxicity(
     The sample is bounded: at most ``rows_per_class`` labelled rows and ``chars_per_class`` characters of their
     distinct texts. Null ids, labels and texts teach nothing, and an id with conflicting labels is toxic. Without
     examples of both classes the model gives every text one score, the smoothed share of toxic examples.
+
+    The machine starts from ``sentences_per_class`` sentences of that sample, and each further pass adds up to half as
+    many harmless ones that it got wrong. ``n_landmarks`` is exceeded only to give every significant stem a landmark.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label"))
     sample = sample_per_label(verdicts, rows_per_class, F.col("doc_id"), max_labels=2)
@@ -84,7 +87,7 @@ def fit_toxicity(
     sentences = Sentences.of_many(pa.array(texts, pa.string()))
     del texts
     release_memory()
-    model = _train(sentences, np.array(toxic, bool), n_landmarks, kernel, penalty)
+    model = _train(sentences, np.array(toxic, bool), sentences_per_class, n_landmarks, kernel, penalty)
     del sentences
     release_memory()
     return model
@@ -106,14 +109,14 @@ def score_toxicity(
 
 
 def _train(
-    sentences: Sentences, toxic: np.ndarray, n_landmarks: int, kernel: SubsequenceKernel, penalty: float
+    sentences: Sentences, toxic: np.ndarray, per_class: int, n_landmarks: int, kernel: SubsequenceKernel, penalty: float
 ) -> ToxicityModel:
     """Label the sentences, and fit the machine several times, each time with the harmless sentences it got wrong.
 
     All sentences of a harmless text are harmless. Of a toxic text, those with a cue word are taken for toxic, as is
-    the only sentence of a short example. The landmarks are the cues and the harmless words most like them.
+    the only sentence of a short example. The landmarks are cues and the harmless words most like them.
     """
-    cues = cue_words(sentences, toxic, n_landmarks * 2 // 3)
+    cues, landmark_ids = cue_words(sentences, toxic, n_landmarks * 2 // 3)
     if not len(cues):
         log_odds = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
         return ToxicityModel(kernel, [], np.zeros(0, np.float32), -1.0, 0.0, log_odds)
@@ -122,11 +125,10 @@ def _train(
     has_cue = sentences.total(np.bincount(cues, minlength=len(sentences.vocabulary))) > 0
     stands_alone = np.bincount(sentences.owners)[sentences.owners] == 1
     classes = (~harmless & (has_cue | stands_alone), harmless)
-    chosen = np.union1d(*(random.permutation(np.flatnonzero(each))[:_SENTENCES_PER_CLASS] for each in classes))
+    chosen = np.union1d(*(random.permutation(np.flatnonzero(each))[:per_class] for each in classes))
     disguises = _disguises(sentences, cues, random)
     harmless_uses = np.bincount(sentences.word_ids, harmless[sentences.sentence_ids], len(sentences.vocabulary))
 
-    landmark_ids = cues
     for _ in range(_MINING_PASSES):
         words = [sentences.vocabulary[index] for index in landmark_ids]
         landmarks = Landmarks(kernel, words)
@@ -137,7 +139,7 @@ def _train(
         coefficients = whitening @ weights
         values = landmarks.expansion(sentences.vocabulary, coefficients)
         margins = bias + sentences.total(values)
-        chosen = np.union1d(chosen, largest(harmless * (margins + 1), _SENTENCES_PER_CLASS // 2))
+        chosen = np.union1d(chosen, largest(harmless * (margins + 1), per_class // 2))
         confusion = harmless_uses * np.maximum(values - _CONFUSING_VALUE, 0) ** 2
         landmark_ids = np.union1d(landmark_ids, largest(confusion, n_landmarks // 3 // (_MINING_PASSES - 1)))
     return ToxicityModel(kernel, words, coefficients, bias, *fit_platt(_evidence(sentences, margins), toxic))

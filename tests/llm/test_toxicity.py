@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -72,6 +73,20 @@ def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
     assert len(scored) == len(pairs) and all(0 <= score <= 1 and flag == (score >= 0.3) for _, score, flag, _ in scored)
 
 
+@pytest.mark.parametrize("settings", [{}, {"n_landmarks": 12, "sentences_per_class": 3000}])
+def test_every_insult_is_learned_from_texts_that_hold_many_and_from_a_rare_language(spark, settings):
+    rng = random.Random(4)
+    *common, rare = ("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(13))
+    toxic = [" ".join(f"{prose(rng, 6)}{insult}." for insult in common) for _ in range(200)]
+    toxic += [" ".join(f"{prose(rng, 6, 'bb')}{rare}." for _ in range(12)) for _ in range(3)]
+    harmless = [prose(rng, 80, lang) for lang in ("aa", "bb") for _ in range(300)]
+    labels = frame(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(toxic + harmless))])
+    model = fit_toxicity(documents(spark, toxic + harmless), labels, **settings)
+    scored = score_toxicity(documents(spark, [f"{prose(rng, 6)}{word}" for word in [*common, ""]]), model)
+    assert [row[3] for row in rows(scored)] == [1] * len(common) + [0]
+    assert settings or rare in model.landmarks
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     docs = documents(spark, ["some text", "other words", None])
