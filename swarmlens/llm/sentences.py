@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from swarmlens.llm.batches import Words, matches, slices, tally
+from swarmlens.llm.split_words import SplitWords
 
 _LONGEST_WORD = 40
 _LONGEST_SENTENCE = 32
@@ -26,11 +27,12 @@ class Sentences:
     n_texts: int
 
     @staticmethod
-    def of(texts: pa.Array) -> Sentences:
+    def of(texts: pa.Array, known: SplitWords | None = None) -> Sentences:
         """Cut at line breaks, after ``.!?``, and every 32 words where there are none.
 
         Words are put in lower case and lose everything but letters and digits, so ``W.o-r*d`` is ``word``. Four or
-        more single letters in a row, as in ``w o r d``, are read as one word too.
+        more single letters in a row, as in ``w o r d``, are read as one word too, and so are the pieces of a
+        ``known`` word, as in ``wo rd``.
         """
         words = Words.of(pc.replace_substring(pc.utf8_lower(texts), "\n", ". "), _LONGEST_WORD)
         opens = np.ones(len(words.ids), bool)
@@ -41,11 +43,20 @@ class Sentences:
         bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", "").dictionary_encode()
         vocabulary, ids = bare.dictionary.to_pylist(), bare.indices.to_numpy()[words.ids]
         lengths = pc.utf8_length(bare.dictionary).to_numpy()[ids]
+        sentence_ids, filled = np.cumsum(opens) - 1, np.flatnonzero(lengths > 0)
+        pieces = ids[filled]
+        runs = list(known.runs(vocabulary, pieces, words.owners[filled])) if known else []
+        numbers = {word: number for number, word in enumerate(vocabulary)}
+
+        def joined(parts: np.ndarray) -> int:
+            return numbers.setdefault("".join(vocabulary[part] for part in parts), len(numbers))
+
         for start, stop in _spellings(lengths == 1, words.owners):
-            vocabulary.append("".join(vocabulary[letter] for letter in ids[start:stop]))
-            ids[start] = len(vocabulary) - 1
-        sentence_ids, word_ids, _ = tally((np.cumsum(opens) - 1)[lengths > 0], ids[lengths > 0])
-        return Sentences(vocabulary, sentence_ids, word_ids, words.owners[opens], len(texts))
+            ids[start] = joined(ids[start:stop])
+        rejoined = np.array([(filled[start], joined(pieces[start:stop])) for start, stop in runs], int).reshape(-1, 2)
+        places, ids = np.append(filled, rejoined[:, 0]), np.append(ids[filled], rejoined[:, 1])
+        sentence_ids, word_ids, _ = tally(sentence_ids[places], ids)
+        return Sentences(list(numbers), sentence_ids, word_ids, words.owners[opens], len(texts))
 
     @staticmethod
     def of_many(texts: pa.Array) -> Sentences:

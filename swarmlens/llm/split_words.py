@@ -1,0 +1,61 @@
+"""Finds known words that white space has cut into pieces, as in ``wo rd``."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+
+_NOWHERE, _START = 0, 1
+
+
+class SplitWords:
+    """An automaton that reads neighbouring tokens as one of ``words``, with up to ``max_gap`` characters inserted.
+
+    Two ``ordinary`` words side by side are taken for what they are, since such a pair often spells a third by chance.
+    A state is a set of ``beginning of a word, characters skipped``. States are made as texts reach them.
+    """
+
+    def __init__(self, words: Sequence[str], ordinary: Sequence[str], max_gap: int):
+        self._words, self._ordinary = set(words), set(ordinary)
+        self._beginnings = {word[:length] for word in words for length in range(1, len(word))}
+        self._max_gap = max_gap
+        self._states = [frozenset(), frozenset({("", 0)})]
+        self._numbers = {state: number for number, state in enumerate(self._states)}
+        self._is_complete = [False, False]
+        self._moves: list[dict[str, int]] = [{}, {}]
+
+    def runs(self, vocabulary: Sequence[str], ids: np.ndarray, owners: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ``start, stop`` of each run of two or more tokens within one text that spells a word."""
+        states = np.array([self._read(_START, token) for token in vocabulary], np.int64)[ids]
+        has_next = np.append(np.diff(owners) == 0, False)[: len(ids)]
+        places, length = np.arange(len(ids)), 1
+        while (goes_on := (states != _NOWHERE) & has_next[places]).any():
+            places, length = places[goes_on] + 1, length + 1
+            steps, of_runs = np.unique(states[goes_on] << 32 | ids[places], return_inverse=True)
+            reached = [self._read(step >> 32, vocabulary[step & 0xFFFFFFFF]) for step in steps.tolist()]
+            states = np.array(reached, np.int64)[of_runs]
+            for last in places[np.array(self._is_complete)[states]].tolist():
+                if length > 2 or not {vocabulary[ids[last - 1]], vocabulary[ids[last]]} <= self._ordinary:
+                    yield last + 1 - length, last + 1
+
+    def _read(self, state: int, token: str) -> int:
+        for character in token:
+            moves = self._moves[state]
+            if character not in moves:
+                moves[character] = self._follow(state, character)
+            if (state := moves[character]) == _NOWHERE:
+                break
+        return state
+
+    def _follow(self, state: int, character: str) -> int:
+        following = set()
+        for so_far, skipped in self._states[state]:
+            if so_far + character in self._beginnings or so_far + character in self._words:
+                following.add((so_far + character, skipped))
+            if so_far in self._beginnings and skipped < self._max_gap:
+                following.add((so_far, skipped + 1))
+        if (following := frozenset(following)) not in self._numbers:
+            self._numbers[following] = len(self._states)
+            self._states.append(following)
+            self._is_complete.append(any(so_far in self._words and so_far[-1] == character for so_far, _ in following))
+            self._moves.append({})
+        return self._numbers[following]

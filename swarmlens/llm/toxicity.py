@@ -3,6 +3,7 @@
 The kernel between two sentences is the sum of the subsequence kernel over their words. The machine is trained in
 the Nyström space of a few hundred landmark words, so its margin is a sum of one value per word, and scoring needs
 the kernel only once for each distinct word. A document is judged by its worst sentences, wherever they stand.
+Neighbouring tokens that together spell a cue word count as one more word, unless they are two ordinary words.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from swarmlens.llm.corpus import Keep, collect_examples, or_empty, sample_per_la
 from swarmlens.llm.cue_words import cue_words, largest
 from swarmlens.llm.margin_fits import fit_platt, fit_svm, sigmoid
 from swarmlens.llm.sentences import Sentences
+from swarmlens.llm.split_words import SplitWords
 from swarmlens.llm.subsequence_kernel import Landmarks, SubsequenceKernel
 
 _SENTENCES_AT_ONCE = 250
@@ -36,7 +38,8 @@ _CONFUSING_VALUE = 0.25
 class ToxicityModel:
     """The margin of a sentence is ``bias`` plus the kernel between it and the landmarks times ``coefficients``.
 
-    ``slope`` and ``intercept`` are Platt's scaling, from the margins of a document to its log odds.
+    ``slope`` and ``intercept`` are Platt's scaling, from the margins of a document to its log odds. The ``cues``
+    are recognized across white space too, and ``ordinary`` lists the words of the harmless examples.
     """
 
     kernel: SubsequenceKernel
@@ -45,12 +48,15 @@ class ToxicityModel:
     bias: float
     slope: float
     intercept: float
+    cues: Sequence[str] = ()
+    ordinary: Sequence[str] = ()
 
     def scorer(self) -> Measure:
         landmarks = Landmarks(self.kernel, self.landmarks)
+        known = SplitWords(self.cues, self.ordinary, self.kernel.max_gap)
 
         def score(texts: pa.Array) -> dict[str, Sequence]:
-            sentences = Sentences.of(texts)
+            sentences = Sentences.of(texts, known)
             margins = self.bias + sentences.total(landmarks.expansion(sentences.vocabulary, self.coefficients))
             return {
                 "score": sigmoid(self.slope * _evidence(sentences, margins) + self.intercept),
@@ -142,7 +148,9 @@ def _train(
         chosen = np.union1d(chosen, largest(harmless * (margins + 1), per_class // 2))
         confusion = harmless_uses * np.maximum(values - _CONFUSING_VALUE, 0) ** 2
         landmark_ids = np.union1d(landmark_ids, largest(confusion, n_landmarks // 3 // (_MINING_PASSES - 1)))
-    return ToxicityModel(kernel, words, coefficients, bias, *fit_platt(_evidence(sentences, margins), toxic))
+    scaling = fit_platt(_evidence(sentences, margins), toxic)
+    known, ordinary = ([sentences.vocabulary[index] for index in ids] for ids in (cues, np.flatnonzero(harmless_uses)))
+    return ToxicityModel(kernel, words, coefficients, bias, *scaling, known, ordinary)
 
 
 def _disguises(sentences: Sentences, cues: np.ndarray, random: np.random.Generator) -> list[str]:

@@ -11,6 +11,7 @@ import pytest
 
 from swarmlens.llm.corpus import held_out
 from swarmlens.llm.queries import toxicity_scores
+from swarmlens.llm.split_words import SplitWords
 from swarmlens.llm.subsequence_kernel import Landmarks, SubsequenceKernel
 from swarmlens.llm.toxicity import fit_toxicity, score_toxicity
 from tests.brute_force import area_under_curve
@@ -65,6 +66,20 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert "Exchange" not in final_plan(scored)
 
 
+def test_white_space_does_not_hide_an_insult(spark, model):
+    rng = random.Random(5)
+    split = ["gru mbix", "gr um b ix", "blo rg\tfa ce", "sni vel\npug", "gru - mb - ix", "sni ivel pug"]
+    texts = [f"{prose(rng, 30)}{insult} {prose(rng, 30)}" for insult in split]
+    texts += [" ".join([*words(rng, 31), "gru mb ix"]), "kata gru", "mb ix kata"]
+    scored = score_toxicity(documents(spark, texts).coalesce(1), model)
+    assert [row[2] for row in rows(scored)] == [1] * len(split) + [1, 0, 0]
+
+
+def test_two_ordinary_words_are_not_read_as_an_insult():
+    known = SplitWords(["snivelpug"], ordinary=["snivel", "pug", "sni"], max_gap=2)
+    assert list(known.runs(["snivel", "pug", "sni", "velpug"], np.arange(4), np.zeros(4, int))) == [(2, 4)]
+
+
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
     long_text = prose(random.Random(3), 100_000)
     pairs = [*enumerate([*ODD_TEXTS, long_text]), (50, f"{long_text} snivelpug"), (None, "grumbix"), (None, "grumbix")]
