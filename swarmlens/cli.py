@@ -233,7 +233,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         streams.append(REPORTS.stream(spark, args.reports))
     job = create(spark, args.out, interval=args.interval)
     job.start(*streams).awaitTermination()
-    if args.finish and isinstance(job, ClosedHourGraphs):
+    if args.finish and isinstance(job, ClosedHourGraphs | LiveAsTraffic):
         job.finish()
     job.result().show()
 
@@ -312,7 +312,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("path", help="folder in which sightings, or edge files, arrive")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "5 minutes"')
-    stream.add_argument("--finish", action="store_true", help="the input has ended: close all hours still open")
+    stream.add_argument("--finish", action="store_true", help="the input has ended: settle open hours or waiting peers")
     query = command("query", _query, "crawl period result")
     query.add_argument("name", choices=sorted(standard_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--cap", type=int, help=f"most torrents a peer may share a day, if not {DEFAULT_CAP}")

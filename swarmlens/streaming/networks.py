@@ -1,6 +1,5 @@
 """Live networks. A batch computes only what its own peers, swarms or lines add to the stored edges."""
 
-import datetime
 from collections.abc import Callable
 from typing import Any
 
@@ -17,8 +16,8 @@ from swarmlens.plans.catalog import sizes_in_gib
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admissions, usable
 from swarmlens.plans.swarms import with_swarm_peers
 from swarmlens.sources.crawl import Crawl
-from swarmlens.sources.periods import Dates, as_date
-from swarmlens.sources.versioned import DELETED
+from swarmlens.sources.periods import Dates
+from swarmlens.sources.versioned import DELETED, VersionedTable
 from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals
 from swarmlens.workspace import Stored, store
 
@@ -68,23 +67,16 @@ class LiveAsTraffic(StreamJob):
     the swarms it touches had contributed, and adds what they contribute now.
 
     A day's count usually comes after its sightings, so memberships that the feed doesn't admit are kept waiting.
-    They are checked again by every batch with a sighting of their date or of the ``recheck_days`` after it.
+    Every batch checks them all again, however old, and so reads the feed of each date that has any. :meth:`finish`
+    does the same without a batch.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        out: str,
-        open_crawl: Callable[[], Crawl],
-        cap: int = DEFAULT_CAP,
-        *,
-        recheck_days: int = 7,
-        **options: Any,
+        self, spark: SparkSession, out: str, open_crawl: Callable[[], Crawl], cap: int = DEFAULT_CAP, **options: Any
     ):
         super().__init__(spark, out, **options)
         self._open_crawl = open_crawl
         self._cap = cap
-        self._recheck_days = recheck_days
         place = "date date, infohash string, asnumber int"
         self._swarms = self._table("swarms", f"{place}, peers bigint, size_gib double", "date", "infohash", "asnumber")
         self._memberships = self._table("memberships", f"{place}, peeruid string")
@@ -98,12 +90,34 @@ class LiveAsTraffic(StreamJob):
     def result(self) -> DataFrame:
         return split_date(self._edges.read())
 
+    def finish(self) -> None:
+        """Add the peers whose feed rows came after the last batch. Call it, as often as needed, between runs."""
+        if _latest(self._memberships) > _latest(self._edges):
+            raise RuntimeError("a batch was stopped halfway; start the stream once more before finishing it")
+        self._resume_finish()
+        if self._edges.versions():
+            self._admit(self._waiting.read().limit(0), _latest(self._edges) + 1, self._finishes() + 1)
+
     def _apply(self, batch: Stored, version: int) -> None:
+        self._resume_finish()
+        finishes = self._finishes()
+        version += finishes
+        self._admit(first_arrivals(self._memberships, batch.rows, batch, version), version, finishes)
+
+    def _finishes(self) -> int:
+        """How many versions :meth:`finish` has taken. Those of later batches move up by as many."""
+        return self._waiting.note().get("finishes", 0)
+
+    def _resume_finish(self) -> None:
+        """Complete a :meth:`finish` that was stopped halfway, since no checkpoint replays it."""
+        if (version := _latest(self._waiting)) > max(_latest(self._memberships), _latest(self._edges)):
+            self._admit(self._waiting.read().limit(0), version, self._finishes())
+
+    def _admit(self, new: DataFrame, version: int, finishes: int) -> None:
         """The feed and the catalog may change before a replay, so each step builds on what the last committed."""
-        days = {as_date(date).toordinal() for date in batch.metrics["dates"]}
-        earlier = {day - back for day in days for back in range(min(self._recheck_days + 1, day))}
-        crawl = self._open_crawl().during(Dates(map(datetime.date.fromordinal, earlier)))
-        news = self._check(first_arrivals(self._memberships, batch.rows, batch, version), crawl, version)
+        dates = new.union(self._waiting.read(version)).agg(date_set()).first()[0]
+        crawl = self._open_crawl().during(Dates(dates))
+        news = self._check(new, crawl, version, finishes)
 
         touched = news.rows.select("date", "infohash").distinct()
         before = self._swarms.read(version, matching=touched, dates=dates_of(news))
@@ -120,7 +134,7 @@ class LiveAsTraffic(StreamJob):
         accumulate(self._edges, increments, dates_of(news), version)
         news.discard()
 
-    def _check(self, new: DataFrame, crawl: Crawl, version: int) -> Stored:
+    def _check(self, new: DataFrame, crawl: Crawl, version: int, finishes: int) -> Stored:
         """Update the waiting list. Returns the memberships that are new or have left it, with ``is_admitted``."""
 
         def waiting(before: int) -> DataFrame:
@@ -129,7 +143,7 @@ class LiveAsTraffic(StreamJob):
         candidates = new.selectExpr("*", "true AS is_new").union(waiting(version).selectExpr("*", "false"))
         feed = admissions(crawl, self._cap).distinct().withColumn(DELETED, F.lit(True))
         checked = attach(candidates, never_broadcast(feed), PEER_DAY, "left").fillna({DELETED: False})
-        self._waiting.commit(version, checked.where(F.col("is_new") != F.col(DELETED)))
+        self._waiting.commit(version, checked.where(F.col("is_new") != F.col(DELETED)), {"finishes": finishes})
 
         outcomes = candidates.join(waiting(version + 1).selectExpr("*", "true AS waits"), self._waiting.key, "left")
         news = outcomes.withColumn("is_admitted", F.isnull("waits")).where("is_new OR is_admitted")
@@ -164,3 +178,7 @@ class LiveEdgeMerge(StreamJob):
             F.sum("weight").alias("weight"), F.max("max_weight").alias("max_weight"), F.sum("lines").alias("lines")
         )
         self._edges.commit(version, totals)
+
+
+def _latest(table: VersionedTable) -> int:
+    return max(table.versions(), default=-1)

@@ -14,7 +14,7 @@ from swarmlens.streaming.peers import CapAlerts, PeerSessions
 from swarmlens.streaming.swarms import HourlySwarmSizes, LeecherDemand
 from swarmlens.workspace import Stored
 from tests.made_up import MAY_1, arrow_table, frame, sighting
-from tests.support import assert_same_table, rows, stop_at_call
+from tests.support import Stop, assert_same_table, rows, stop_at_call
 
 
 class Inbox:
@@ -120,6 +120,25 @@ def test_a_peer_counts_once_its_feed_row_arrives_even_after_a_stop(spark, small_
     assert inbox.deliver([sighting("h1", "p3", 10)]) == [(1, 9, 10, pytest.approx(4 / 3))]
 
 
+def test_a_feed_row_counts_weeks_later_and_after_the_last_batch(spark, small_crawl, tmp_path):
+    feed = small_crawl.activity
+    crawls = [small_crawl.replacing(activity=feed.where("peeruid = 'p1'"))]
+    job = LiveAsTraffic(spark, tmp_path / "out", lambda: crawls[-1], cap=2)
+    inbox = Inbox(spark, tmp_path, job, SIGHTINGS)
+    assert inbox.deliver([sighting("h1", "p1", 9), sighting("h1", "p3", 10), sighting("h1", "p4", 10)]) == []
+    crawls.append(small_crawl.replacing(activity=feed.where("peeruid <> 'p4'")))
+    assert inbox.deliver([sighting("h2", "p1", 9, day=25)]) == [(1, 9, 10, 1.0)]
+
+    crawls.append(small_crawl)
+    with before_commit(2), pytest.raises(Stop):
+        job.finish()
+    job.finish()
+    assert inbox.deliver() == [(1, 9, 10, pytest.approx(4 / 3))]
+    assert inbox.deliver([sighting("h1", "p7", 11)]) == [
+        (1, src, dst, pytest.approx(weight)) for src, dst, weight in [(9, 10, 1.0), (9, 11, 0.5), (10, 11, 1.0)]
+    ]
+
+
 def test_a_late_sighting_bridges_two_sessions_across_midnight(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PeerSessions(spark, tmp_path / "out"), SIGHTINGS)
     first = [sighting("a", "p", hour=5), sighting("a", "p", hour=20), sighting("b", "p", hour=22)]
