@@ -13,6 +13,7 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,7 +23,9 @@ from swarmlens.llm.corpus import or_empty
 from swarmlens.workspace import task_count
 
 # Takes whole texts, and returns one value per text for each of several named columns.
-Measure = Callable[[pa.Array], dict[str, Sequence]]
+Measure = Callable[..., dict[str, Sequence]]
+# Takes rows with whole texts, and returns new rows: which of the given ones each stems from, and their named columns.
+Expand = Callable[[pa.RecordBatch], tuple[np.ndarray, dict[str, Sequence]]]
 
 SLICE_BYTES = 3 * 2**20
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -54,14 +57,14 @@ def release_memory() -> None:
 
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut a batch between texts, so that working memory follows :data:`SLICE_BYTES` or the longest text."""
-    sizes = pc.binary_length(texts).to_numpy()
-    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)) + 1
-    for start, stop in pairwise([0, *cuts.tolist(), len(texts)]):
-        yield texts[start:stop]
+    return (texts[cut] for cut in _cuts(texts))
+
 
+def measure_text(start: Callable[[], Measure], schema: str, *more: str) -> Column:
+    """A struct of measurements of the ``text`` column. Each task calls ``start`` once to get its function.
 
-def measure_text(start: Callable[[], Measure], schema: str) -> Column:
-    """A struct of measurements of the ``text`` column. Each task calls ``start`` once to get its function."""
+    That function gets the texts, and after them the values of ``more`` columns.
+    """
     bound_arrow_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
@@ -69,14 +72,32 @@ def measure_text(start: Callable[[], Measure], schema: str) -> Column:
     def measurements(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         measure = start()
         for batch in batches:
-            for columns in map(measure, slices(batch)):
+            for cut in _cuts(batch.field("text")):
+                columns = measure(*batch[cut].flatten())
                 arrays = [pa.array(columns[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
         del measure
         release_memory()
 
     # The mark only keeps the optimizer from copying the call into filters, which would run it twice.
-    return F.arrow_udf(measurements, struct).asNondeterministic()(valid_text())
+    return F.arrow_udf(measurements, struct).asNondeterministic()(F.struct(valid_text(), *more))
+
+
+def expand_texts(rows: DataFrame, carry: str, expand: Expand, schema: str) -> DataFrame:
+    """Turn each row, which has a ``text``, into any number of rows with its column ``carry`` and those of ``schema``."""
+    bound_arrow_batches(rows.sparkSession)
+    struct = StructType.fromDDL(schema)
+    fields = list(to_arrow_schema(struct))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for cut in _cuts(batch["text"]):
+                owners, columns = expand(batch[cut])
+                arrays = {field.name: pa.array(columns[field.name], field.type) for field in fields}
+                yield pa.record_batch({carry: batch[cut][carry].take(owners), **arrays})
+        release_memory()
+
+    return rows.withColumn("text", valid_text()).mapInArrow(run, StructType([rows.schema[carry], *struct]))
 
 
 def map_rows(rows: DataFrame, produce: Callable[[Iterator[dict]], Iterable[tuple]], schema: str) -> DataFrame:
@@ -130,6 +151,12 @@ class Words:
         """The number of words in each text."""
         return np.bincount(self.owners, minlength=self.n_texts)
 
+    @property
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash for each word, which is the same in every task."""
+        vocabulary = self.vocabulary.cast(pa.large_binary()).to_pylist()
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))[self.ids]
+
     def total(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of ``values``, which has one entry per distinct word."""
         return np.bincount(self.owners, values[self.ids], self.n_texts)
@@ -172,6 +199,12 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
+def _cuts(texts: pa.Array) -> list[slice]:
+    sizes = pc.binary_length(texts).to_numpy()
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES)) + 1
+    return [slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)])]
+
+
 def _decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_DECODED_AT_ONCE):

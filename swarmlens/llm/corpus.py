@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,6 +39,13 @@ def or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """``text`` with A to Z, and no other letters, in lower case."""
+    # lower() is much faster than translate(), and does the same to text that is all ASCII.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+
+
 def document_key() -> Column:
     """``document``: a join key that tells texts apart even where their ``doc_id`` is null or repeated."""
     return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_hash")).alias("document")

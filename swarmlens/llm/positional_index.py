@@ -1,11 +1,9 @@
 """A positional inverted index of a corpus, with phrase and proximity search, in DataFrame operations alone."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swarmlens.llm.corpus import Keep, lookup, measured, or_empty
+from swarmlens.llm.corpus import Keep, ascii_lower, lookup, measured, or_empty
 from swarmlens.workspace import Stored, materialize, store
 
 # Runs of anything but ASCII punctuation, white space and control characters, once A to Z are in lower case.
@@ -18,11 +16,7 @@ _STRETCH_BITS = 5
 
 def index_words(column: str) -> Column:
     """The words of a text column as the index sees them. Null has none."""
-    text = or_empty(column)
-    # lower() is much faster than translate(), and does the same to text that is all ASCII.
-    is_ascii = F.length(text) == F.octet_length(text)
-    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
-    return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+    return F.regexp_extract_all(ascii_lower(or_empty(column)), F.lit(_WORD), 0)
 
 
 class PositionalIndex:

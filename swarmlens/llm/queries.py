@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from swarmlens.llm.corpus import Keep, held_out, read_table
+from swarmlens.llm.corpus import Keep, held_out, or_empty, read_table
 from swarmlens.llm.decontamination import measure_contamination
 from swarmlens.llm.fertility import judge_quality
 from swarmlens.llm.jaccard_join import near_duplicate_groups
 from swarmlens.llm.language_id import fit_languages, identify_language
 from swarmlens.llm.licenses import fit_licenses, scan_licenses
 from swarmlens.llm.mixing import mix_documents
+from swarmlens.llm.repeated_passages import remove_repeated_passages
 from swarmlens.llm.token_counts import count_tokens
 from swarmlens.llm.toxicity import fit_toxicity, score_toxicity
 from swarmlens.llm.warc import read_archives, write_archives
@@ -76,5 +77,12 @@ def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=90).drop("is_first")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, with a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"), window=50)
+    kept = F.trim(F.regexp_replace(or_empty("text"), r"[\t-\r ]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def _id_and_fold() -> Keep:
     return ["doc_id", held_out().alias("held_out")]

@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -23,11 +22,9 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     A text with fewer words has them all as one shingle, and a text without words has none.
     """
     words = Words.of(pc.ascii_lower(texts))
-    vocabulary = words.vocabulary.cast(pa.large_binary()).to_pylist()
-    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary), np.uint64, len(vocabulary))
     # Zeros between the texts end the only shingle of a short one.
     padded = np.zeros(len(words.ids) + (len(texts) + 1) * size, np.uint64)
-    padded[np.arange(len(words.ids)) + size * words.owners] = codes[words.ids]
+    padded[np.arange(len(words.ids)) + size * words.owners] = words.hashes
     hashes = np.zeros(len(padded) - size, np.uint64)
     for offset in range(size):
         hashes = scramble(hashes + padded[offset : offset + len(hashes)])

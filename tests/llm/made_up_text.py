@@ -36,7 +36,8 @@ ODD_TEXTS = [
 # Names that the operators use for their results and intermediate columns.
 CLASHING_NAMES = (
     "row document kept reason score predicted label draw words term doc node copies rate topic n_tokens n_words "
-    "component_id contaminated payload content original entry part family profile verdict guess counts _key_hash"
+    "component_id contaminated payload content original entry part family profile verdict guess counts _key_hash "
+    "starts stops cut symbol n code form root tree key digest position leaf proof gap _category _factor_0"
 ).split()
 
 needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR isn't set")
