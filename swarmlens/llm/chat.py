@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from swarmlens.llm.corpus import lookup, measured, or_empty
 from swarmlens.operators.ranking import running_total
+from swarmlens.workspace import materialize
 
 # What a turn weighs besides its text when a conversation is cut. It bounds the turns of a part as well.
 _TURN_OVERHEAD = 256
@@ -46,8 +47,11 @@ class ChatTemplate:
         signs = [*sorted({control[0] for control in self.controls}), "\n", "&"]
         return reduce(_replace, [(f"&#{ord(sign)};", sign) for sign in signs], text)
 
-    def turns(self, formatted: Column) -> Column:
-        """Read a whole conversation back as an array of ``role, text``, one for each turn that went in."""
+    def turns(self, formatted: Column, resumed_role: Column | None = None) -> Column:
+        """Read a conversation back as an array of ``role, text``, one for each turn that went in.
+
+        A part that begins inside a message needs that message's ``resumed_role``, as :meth:`last_role` gives it.
+        """
 
         def turns_of(message: Column) -> Column:
             role = F.substring_index(message, "\n", 1)
@@ -56,8 +60,16 @@ class ChatTemplate:
                 texts, lambda text: F.struct(self.unescape(role).alias("role"), self.unescape(text).alias("text"))
             )
 
+        if resumed_role is not None:
+            reopened = F.concat(resumed_role, F.lit("\n"), F.substr(formatted, F.lit(len(self.separator) + 1)))
+            formatted = F.when(formatted.startswith(self.separator), reopened).otherwise(formatted)
         return F.flatten(F.transform(F.array_remove(_split(formatted, self.start), ""), turns_of))
 
+    def last_role(self, formatted: Column) -> Column:
+        """The role, still escaped, of the last message that starts in a text. Null if none does."""
+        last_message = F.substring_index(formatted, self.start, -1)
+        return F.when(formatted.contains(self.start), F.substring_index(last_message, "\n", 1))
+
     def masked_texts(self, formatted: Column, spans: Column) -> Column:
         """The unescaped text under each span of a loss mask."""
         return F.transform(spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"])))
@@ -104,6 +116,56 @@ def format_conversations(
     )
 
 
+def parse_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Add to each formatted part the ``turns`` that can be read from it, and the ``masked`` texts.
+
+    Parts are parsed one by one. All that they tell each other is the role of a message that runs across a cut.
+    """
+    earlier = Window.partitionBy("conversation").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("conversation", F.struct("conv_id"))
+    cut = materialize(parts.where("NOT is_whole"))
+    roles = cut.select("conversation", "part", template.last_role(F.col("formatted")).alias("role"))
+    resumed = roles.withColumn("role", F.last("role", ignorenulls=True).over(earlier))
+    whole = parts.where("is_whole").withColumn("turns", template.turns(F.col("formatted")))
+    cut = cut.join(resumed, ["conversation", "part"])
+    cut = cut.withColumn("turns", template.turns(F.col("formatted"), F.col("role"))).drop("role")
+    masked = template.masked_texts(F.col("formatted"), F.col("loss_spans"))
+    return whole.unionByName(cut).drop("conversation").withColumn("masked", masked)
+
+
+def digest_conversations(parts: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """``conv_id, n_turns, turns_sha256, loss_chars, loss_sha256, formatted_chars``, all read from the formatted parts.
+
+    The first digest is of each turn's role and text, with a line break after both, and the second of the masked
+    texts. They show that formatting lost nothing. Spark can't continue a SHA-256, so these two strings of a long
+    conversation are put together in one task, after all parsing is done.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    read_back = parse_conversations(parts, template).select(
+        "conv_id",
+        "part",
+        "is_whole",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+        F.array_join(lines, "").alias("transcript"),
+        F.array_join("masked", "").alias("masked"),
+    )
+    sums = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    texts = (
+        F.array_join(F.sort_array(F.collect_list(F.struct("part", name)))[name], "").alias(name)
+        for name in ("transcript", "masked")
+    )
+    rejoined = read_back.where("NOT is_whole").groupBy("conv_id").agg(*sums, *texts)
+    return rejoined.unionByName(read_back.where("is_whole").drop("part", "is_whole")).selectExpr(
+        "conv_id",
+        "n_turns",
+        "sha2(transcript, 256) AS turns_sha256",
+        "bigint(length(masked)) AS loss_chars",
+        "sha2(masked, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def _in_parts(entries: DataFrame, part_chars: int) -> DataFrame:
     """Add ``part``, ``is_whole`` and the :func:`_borders`.
 

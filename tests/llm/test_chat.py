@@ -1,5 +1,6 @@
 """Chat formatting by hand and by exact round trip. All turns are made up."""
 
+import hashlib
 import random
 import re
 from collections import defaultdict
@@ -7,7 +8,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from swarmlens.llm.chat import ChatTemplate, format_conversations
+from swarmlens.llm.chat import ChatTemplate, digest_conversations, format_conversations
 from tests.llm.made_up_text import with_clashing_columns
 from tests.made_up import frame
 from tests.support import final_plan, rows
@@ -98,3 +99,20 @@ def test_no_turns(spark):
 def test_markers_that_escaping_could_not_protect_are_refused(markers):
     with pytest.raises(ValueError, match="control strings"):
         ChatTemplate(*markers)
+
+
+def test_digests_are_those_of_the_turns_wherever_conversations_are_cut(spark):
+    rng = random.Random(3)
+    roles = [role for role in rng.choices(["user", "assistant", "", "two\nlines"], k=40) for _ in range(rng.randint(1, 9))]
+    turns = [(conv_id, turn, role, f"<s>é{turn}") for conv_id in (None, 1) for turn, role in enumerate(roles)]
+    turns += [(2, 0, "assistant", "short")]
+
+    def digests(conv_id):
+        lines = [f"{role}\n{text}\n" for owner, _, role, text in turns if owner == conv_id]
+        masked = "".join(text for owner, _, role, text in turns if owner == conv_id and role == "assistant")
+        of_turns, of_masked = (hashlib.sha256(text.encode()).hexdigest() for text in ("".join(lines), masked))
+        return conv_id, len(lines), of_turns, len(masked), of_masked
+
+    table = frame(spark, TURNS, turns)
+    cut, whole = (rows(digest_conversations(format_conversations(table, part_chars=size))) for size in (600, 10**6))
+    assert cut == whole and [row[:5] for row in cut] == [digests(conv_id) for conv_id in (None, 1, 2)]
