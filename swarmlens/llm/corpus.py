@@ -97,12 +97,16 @@ def sample_per_label(rows: DataFrame, size: int, key: Column, max_labels: int) -
 
 
 def collect_examples(sample: DataFrame, max_chars: int) -> tuple[list[str], list]:
-    """The distinct whole texts of a sample and their labels, up to ``max_chars`` characters for each label."""
-    fitting = sample.where(F.length("text").between(1, max_chars))
-    texts = fitting.groupBy("label", "text").agg(F.min("draw").alias("draw"))
-    so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy("draw", "text"))
-    rows = texts.withColumn("so_far", so_far).where(F.col("so_far") <= max_chars).select("draw", "text", "label")
-    examples = sorted(rows.collect())
+    """The distinct texts of a sample and their labels, up to ``max_chars`` characters for each label.
+
+    Texts are taken whole while they fit. One that is longer than that alone comes last, and fills what room is left.
+    """
+    texts = sample.where(F.length("text") > 0).groupBy("label", "text").agg(F.min("draw").alias("draw"))
+    is_huge = F.length("text") > max_chars
+    so_far = F.sum(F.length("text")).over(Window.partitionBy("label").orderBy(is_huge, "draw", "text"))
+    placed = texts.withColumn("room", max_chars - so_far + F.length("text"))
+    taken = placed.where(F.col("room") >= F.when(is_huge, 1).otherwise(F.length("text")))
+    examples = sorted(taken.selectExpr("draw", "make_valid_utf8(left(text, int(room))) AS text", "label").collect())
     return [row.text for row in examples], [row.label for row in examples]
 
 

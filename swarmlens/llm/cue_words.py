@@ -1,13 +1,10 @@
 """Finds the words that explain why whole texts were labelled as they were."""
 
-from collections.abc import Sequence
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swarmlens.llm.batches import tally
-from swarmlens.llm.sentences import Sentences
+from swarmlens.llm.batches import Words, tally
 
 # A stem is the start of a word, or all of it.
 _STEM_LENGTHS = range(3, 9)
@@ -17,29 +14,25 @@ _CAUTION = 2.0
 _EXPLAINED_WEIGHT = 0.3
 
 
-def cue_words(sentences: Sentences, positive: np.ndarray, budget: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all words that explain which texts are ``positive``, and of those that stand for them as landmarks.
+def cue_words(sample: Words, positive: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all words that explain which texts are ``positive``, and of each significant stem's best word.
 
     Word stems are picked as in boosting: one gains by its weight in positive texts and loses by that in the others,
     and the texts that it explains then weigh less. So a rare language gets its cues too, and a group of similar
     texts can't pass off all its words as cues. A stem that chance could have put where it is may only explain
     texts that nothing else does. The search ends only when no stem gains, and finds none without both kinds of text.
-
-    Every significant stem gets a landmark, even beyond the ``budget``. What is left of it goes to the strongest cues.
     """
-    if positive.all() or not positive.any() or not len(sentences.word_ids):
+    if positive.all() or not positive.any() or not len(sample.ids):
         return np.zeros(0, int), np.zeros(0, int)
-    texts, words, uses = tally(sentences.owners[sentences.sentence_ids], sentences.word_ids)
+    texts, words, uses = tally(sample.owners, sample.ids)
     prominence = uses / np.sqrt(np.bincount(texts, uses)[texts])
-    stems = _Stems(sentences.vocabulary)
-    is_cue = np.zeros(len(sentences.vocabulary), bool)
+    stems = _Stems(sample.vocabulary)
+    is_cue = np.zeros(len(sample.vocabulary), bool)
     against = np.bincount(words, prominence * ~positive[texts], len(is_cue)) / (~positive).sum()
     counts = [stems.total(np.bincount(words, side[texts], len(is_cue))) for side in (positive, ~positive)]
     texts, words, prominence = [each[positive[texts]] for each in (texts, words, prominence)]
 
-    strengths = np.bincount(words, prominence, len(is_cue))
     leaders = []
-
     text_weights = positive * 1.0
     for is_eligible, explained_weight in ((_is_significant(*counts), _EXPLAINED_WEIGHT), (counts[0] > 0, 0.0)):
         text_weights = np.floor(text_weights)
@@ -56,9 +49,7 @@ def cue_words(sentences: Sentences, positive: np.ndarray, budget: int) -> tuple[
             if explained_weight:
                 leaders.extend(found[:1])
             text_weights[np.unique(texts[np.isin(words, found)])] *= explained_weight
-    priorities = strengths * is_cue
-    priorities[leaders] = np.inf
-    return np.flatnonzero(is_cue), np.sort(largest(priorities, max(budget, len(leaders))))
+    return np.flatnonzero(is_cue), np.array(leaders, int)
 
 
 def largest(values: np.ndarray, count: int) -> np.ndarray:
@@ -70,8 +61,8 @@ def largest(values: np.ndarray, count: int) -> np.ndarray:
 class _Stems:
     """Numbers the stems of a vocabulary."""
 
-    def __init__(self, vocabulary: Sequence[str]):
-        whole = pa.array([f"{word} " for word in vocabulary])
+    def __init__(self, vocabulary: pa.Array):
+        whole = pc.binary_join_element_wise(vocabulary, "", " ")
         starts = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
         stems = pa.concat_arrays([*starts, whole]).dictionary_encode()
         self._count = len(stems.dictionary)

@@ -4,25 +4,30 @@ from collections.abc import Callable
 
 import numpy as np
 
+_ROWS_AT_ONCE = 1024
+
 
 def fit_svm(features: np.ndarray, positive: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """Weights and bias under the squared hinge loss, by the finite Newton method of Keerthi and DeCoste."""
-    signed = np.pad(features, [(0, 0), (0, 1)], constant_values=1)
-    signed *= np.where(positive, 1, -1)[:, None]
+    signs = np.where(positive, 1, -1)
 
     def shortfalls(weights: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signed @ weights.astype(signed.dtype), 0, dtype=float)
+        return np.maximum(1 - signs * (features @ weights[:-1].astype(features.dtype) + weights[-1]), 0)
 
     def loss(weights: np.ndarray) -> float:
         return weights @ weights + penalty * np.sum(shortfalls(weights) ** 2)
 
     def step(weights: np.ndarray) -> np.ndarray:
-        support = signed[shortfalls(weights) > 0]
-        curvature = support.T @ support + np.eye(len(weights)) / penalty
-        return np.linalg.solve(curvature, support.sum(axis=0, dtype=float)) - weights
-
-    weights = _descend(loss, step, signed.shape[1])
-    return weights[:-1].astype(np.float32), float(weights[-1])
+        curvature, pull = np.eye(len(weights)) / penalty, np.zeros(len(weights))
+        support = np.flatnonzero(shortfalls(weights) > 0)
+        for block in np.array_split(support, len(support) // _ROWS_AT_ONCE + 1):
+            rows = np.column_stack([features[block], np.ones(len(block))])
+            curvature += rows.T @ rows
+            pull += signs[block] @ rows
+        return np.linalg.solve(curvature, pull) - weights
+
+    weights = _descend(loss, step, features.shape[1] + 1)
+    return weights[:-1], float(weights[-1])
 
 
 def fit_platt(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:

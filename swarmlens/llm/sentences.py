@@ -1,82 +1,108 @@
-"""Texts as sentences, and sentences as sets of words, with the usual disguises of a word undone."""
+"""Texts as sentences of plain characters, in the form that the subsequence kernel reads."""
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swarmlens.llm.batches import Words, matches, slices, tally
-from swarmlens.llm.split_words import SplitWords
+from swarmlens.llm.batches import run_starts, slices
 
-_LONGEST_WORD = 40
-_LONGEST_SENTENCE = 32
-_SHORTEST_SPELLING = 4
+SPACE, BREAK = ord(" "), ord("\n")
+
+_OTHER, _LETTER, _WHITE, _STOP = range(4)
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """``sentence_ids`` and ``word_ids`` list each sentence's distinct words. ``owners`` gives each sentence's text."""
+    """``codes`` holds all sentences end to end, each as its words between single spaces and then a line break.
+
+    ``word_ends`` are the places of the spaces after words, ``sentence_ids`` gives each word's sentence, and ``owners``
+    each sentence's text.
+    """
 
-    vocabulary: list[str]
+    codes: np.ndarray
+    word_ends: np.ndarray
     sentence_ids: np.ndarray
-    word_ids: np.ndarray
     owners: np.ndarray
     n_texts: int
 
     @staticmethod
-    def of(texts: pa.Array, known: SplitWords | None = None) -> Sentences:
-        """Cut at line breaks, after ``.!?``, and every 32 words where there are none.
+    def of(texts: pa.Array) -> Sentences:
+        """A sentence ends where white space follows one of ``.!?``, and nowhere else, however long it gets.
 
-        Words are put in lower case and lose everything but letters and digits, so ``W.o-r*d`` is ``word``. Four or
-        more single letters in a row, as in ``w o r d``, are read as one word too, and so are the pieces of a
-        ``known`` word, as in ``wo rd``.
+        Words are the runs of letters, marks and digits, in lower case. Whatever stands between two is one space, and
+        a letter that stands more than twice in a row counts twice. So ``W.o-ooor*d`` reads ``w o oor d``.
         """
-        words = Words.of(pc.replace_substring(pc.utf8_lower(texts), "\n", ". "), _LONGEST_WORD)
-        opens = np.ones(len(words.ids), bool)
-        opens[1:] = matches(words.vocabulary, "[.!?]$")[words.ids[:-1]] | (np.diff(words.owners) > 0)
-        places = np.arange(len(opens)) - np.flatnonzero(opens)[np.cumsum(opens) - 1]
-        opens = places % _LONGEST_SENTENCE == 0
-
-        bare = pc.replace_substring_regex(words.vocabulary, r"[^\pL\pM\pN]+", "").dictionary_encode()
-        vocabulary, ids = bare.dictionary.to_pylist(), bare.indices.to_numpy()[words.ids]
-        lengths = pc.utf8_length(bare.dictionary).to_numpy()[ids]
-        sentence_ids, filled = np.cumsum(opens) - 1, np.flatnonzero(lengths > 0)
-        pieces = ids[filled]
-        runs = list(known.runs(vocabulary, pieces, words.owners[filled])) if known else []
-        numbers = {word: number for number, word in enumerate(vocabulary)}
-
-        def joined(parts: np.ndarray) -> int:
-            return numbers.setdefault("".join(vocabulary[part] for part in parts), len(numbers))
-
-        for start, stop in _spellings(lengths == 1, words.owners):
-            ids[start] = joined(ids[start:stop])
-        rejoined = np.array([(filled[start], joined(pieces[start:stop])) for start, stop in runs], int).reshape(-1, 2)
-        places, ids = np.append(filled, rejoined[:, 0]), np.append(ids[filled], rejoined[:, 1])
-        sentence_ids, word_ids, _ = tally(sentence_ids[places], ids)
-        return Sentences(list(numbers), sentence_ids, word_ids, words.owners[opens], len(texts))
-
-    @staticmethod
-    def of_many(texts: pa.Array) -> Sentences:
-        """As :meth:`of`, but slice by slice, since splitting takes several times the memory of its result."""
-        numbers: dict[str, int] = {}
-        parts, n_sentences, n_texts = [], 0, 0
-        for part in map(Sentences.of, slices(texts)):
-            ids = np.array([numbers.setdefault(word, len(numbers)) for word in part.vocabulary], np.int32)
-            parts.append((part.sentence_ids + n_sentences, ids[part.word_ids], part.owners + n_texts))
-            n_sentences, n_texts = n_sentences + len(part.owners), n_texts + part.n_texts
-        return Sentences(list(numbers), *map(np.concatenate, zip(*parts)), n_texts)
-
-    def total(self, values: np.ndarray) -> np.ndarray:
-        """For each sentence, the sum over its words of ``values``, which has one entry per distinct word."""
-        return np.bincount(self.sentence_ids, values[self.word_ids], len(self.owners))
-
-
-def _spellings(is_letter: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """The ``start, stop`` of each run of single letters within one text that is about as long as a word."""
-    continues = is_letter[:-1] & is_letter[1:] & (np.diff(owners) == 0)
-    runs = np.flatnonzero(np.diff(continues, prepend=False, append=False)).reshape(-1, 2) + [0, 1]
-    lengths = runs[:, 1] - runs[:, 0]
-    return runs[(lengths >= _SHORTEST_SPELLING) & (lengths <= _LONGEST_WORD)]
+        parts = [_plain_form(part) for part in slices(texts)]
+        codes, counts = map(np.concatenate, zip(*parts))
+        word_ends = np.flatnonzero((codes[1:] == SPACE) & (codes[:-1] > SPACE)) + 1
+        ends_sentence = codes[word_ends + 1] == BREAK
+        sentence_ids = np.cumsum(ends_sentence, dtype=np.int32) - ends_sentence
+        return Sentences(codes, word_ends, sentence_ids, np.repeat(np.arange(len(texts)), counts), len(texts))
+
+    def text(self, start: int = 0, stop: int | None = None) -> str:
+        return _decoded(self.codes[start:stop])
+
+    def text_of(self, is_chosen: np.ndarray) -> str:
+        """Some of the sentences, end to end."""
+        return _decoded(self.codes[np.repeat(is_chosen, np.diff(np.flatnonzero(self.codes == BREAK), prepend=-1))])
+
+    def around(self, words: np.ndarray, span: int) -> list[str]:
+        """The sentences of some words. Of a longer sentence, the ``span`` words around the given one."""
+        ids = self.sentence_ids
+        firsts, stops = (np.searchsorted(ids, ids[words], side) for side in ("left", "right"))
+        firsts = np.maximum(firsts, np.minimum(words - span // 2, stops - span))
+        starts = np.where(firsts > 0, self.word_ends[firsts - 1], 0)
+        return [self.text(*ends).strip() for ends in zip(starts, self.word_ends[np.minimum(firsts + span, stops) - 1])]
+
+    def largest_sums(self, values: np.ndarray, span: int) -> np.ndarray:
+        """For each sentence the sum of its words' ``values``; for a longer one, the largest of ``span`` in a row."""
+        ids = self.sentence_ids
+        sums = np.add.reduceat(values, run_starts(ids))
+        starts = np.flatnonzero(ids[span - 1 :] == ids[: max(len(ids) - span + 1, 0)])
+        sums[ids[starts]] = -np.inf
+        np.maximum.at(sums, ids[starts], sum(values[offset:][starts] for offset in range(span)))
+        return sums
+
+
+def _plain_form(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The codes of some texts, and each text's number of sentences."""
+    lowered = pc.utf8_lower(texts)
+    codes = np.frombuffer("\n".join(["", *lowered.to_pylist(), ""]).encode("utf-32-le"), np.uint32)
+    codes = codes.astype(np.min_scalar_type(codes.max()))
+    kinds = _kinds(codes)
+    is_letter = kinds == _LETTER
+    text_ends = np.cumsum(pc.utf8_length(lowered).to_numpy() + 1)
+    breaks = np.append(np.flatnonzero((kinds[:-1] == _STOP) & (kinds[1:] == _WHITE)), text_ends)
+
+    word_ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:]) + 1
+    words_before = np.unique(np.searchsorted(word_ends, breaks, "right"))
+    last_words = words_before[words_before > 0] - 1
+    counts = np.bincount(np.searchsorted(text_ends, word_ends[last_words]), minlength=len(texts))
+
+    is_letter[2:] &= (codes[2:] != codes[1:-1]) | (codes[2:] != codes[:-2])
+    is_letter[word_ends], codes[word_ends] = True, SPACE
+    codes = codes[is_letter]
+    # Each sentence gets its line break and the first space of the next, which the last one hands round to the first.
+    places = np.repeat(np.flatnonzero(codes == SPACE)[last_words] + 1, 2)
+    return np.roll(np.insert(codes, places, np.resize([BREAK, SPACE], len(places))), 1), counts
+
+
+def _decoded(codes: np.ndarray) -> str:
+    return codes.tobytes().decode({1: "latin-1", 2: "utf-16-le", 4: "utf-32-le"}[codes.itemsize])
+
+
+def _kinds(codes: np.ndarray) -> np.ndarray:
+    table = np.zeros(int(codes.max()) + 1, np.uint8)
+    for code in [*range(min(len(table), 128)), *np.unique(codes[codes >= 128]).tolist()]:
+        if unicodedata.category(character := chr(code))[0] in "LMN":
+            table[code] = _LETTER
+        elif character.isspace():
+            table[code] = _WHITE
+        elif character in ".!?":
+            table[code] = _STOP
+    return table[codes]

@@ -1,82 +1,140 @@
-"""The gap-weighted subsequence kernel of Lodhi et al. between words, and its Nyström approximation."""
+"""The gap-weighted subsequence kernel of Lodhi et al. between sentences, and its Nyström approximation."""
 
-from collections.abc import Sequence
+import math
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from swarmlens.llm.batches import code_points, ranges, run_starts, scramble
+from swarmlens.llm.batches import ranges
+from swarmlens.llm.sentences import BREAK, SPACE
 
-_FEATURE_BITS = 20
-_GAP_BITS = 4
-_WORDS_AT_ONCE = 1024
+_STARTS_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class SubsequenceKernel:
-    """Two words are alike as far as they share subsequences of three characters, their ends included.
+    """Two strings are alike as far as they share subsequences of ``order`` characters, spaces included.
 
-    An occurrence counts ``decay`` times less for each character that it skips, and may skip ``max_gap`` in all. So
-    an inserted character weakens a word's subsequences, where it would destroy its substrings. The normalized
-    kernel is raised to ``degree``, which keeps the faint likeness of unrelated words from adding up in a sentence.
+    An occurrence may skip up to ``max_gap`` characters between any two of its own. It counts ``decay`` times less for
+    each letter that it skips, and ``space_decay`` times less for each space, after Cancedda et al. So an inserted
+    character weakens the subsequences of a word, where it would destroy its substrings. No line break can be skipped.
     """
 
-    decay: float = 0.8
+    order: int = 6
     max_gap: int = 2
-    degree: int = 2
-
-    def spectra(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' feature vectors of unit length, as the entries ``word, hashed subsequence, weight``."""
-        codes, owners = code_points(words)
-        entries = []
-        for gap in range(self.max_gap + 1):
-            first = np.flatnonzero(owners[: -gap - 2] == owners[gap + 2 :])
-            ends = scramble(scramble(codes[first]) + codes[first + gap + 2])
-            place = owners[first] << (_FEATURE_BITS + _GAP_BITS) | gap
-            for middle in range(1, gap + 2):
-                features = scramble(ends + codes[first + middle]) >> np.uint64(64 - _FEATURE_BITS)
-                entries.append(place | features.view(np.int64) << _GAP_BITS)
-        entries = np.sort(np.concatenate(entries))
-        starts = run_starts(entries >> _GAP_BITS)
-        weights = np.add.reduceat((self.decay ** np.arange(2**_GAP_BITS))[entries % 2**_GAP_BITS], starts)
-        owners, features = np.divmod(entries[starts] >> _GAP_BITS, 2**_FEATURE_BITS)
-        return owners, features, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+    decay: float = 0.6
+    space_decay: float = 0.8
+
+    def spectrum(self, text: str) -> dict[str, float]:
+        """The weight of each subsequence of a short text, scaled so that their squares add up to 1.
+
+        A text of fewer than ``order`` characters, such as a three-letter word, is its own only subsequence.
+        """
+        paths = [(character, place, 1.0) for place, character in enumerate(text)]
+        for _ in range(min(self.order, len(text)) - 1):
+            paths = [
+                (so_far + text[place], place, weight * math.prod(map(self.skip_weight, text[last + 1 : place])))
+                for so_far, last, weight in paths
+                for place in range(last + 1, min(last + self.max_gap + 2, len(text)))
+            ]
+        weights = Counter()
+        for subsequence, _, weight in paths:
+            weights[subsequence] += weight
+        return {subsequence: weight / math.hypot(*weights.values()) for subsequence, weight in weights.items()}
+
+    def skip_weight(self, character: str) -> float:
+        return {SPACE: self.space_decay, BREAK: 0.0}.get(ord(character), self.decay)
 
 
 class Landmarks:
-    """A few words that span the Nyström feature space, indexed by their subsequences."""
+    """A few hundred short strings that span the Nyström feature space.
 
-    def __init__(self, kernel: SubsequenceKernel, words: Sequence[str]):
+    Their subsequences share one trie. Walking it from every character of a text at once finds all occurrences that
+    the kernel counts, in time that is linear in the text and that hardly depends on the number of landmarks.
+    """
+
+    def __init__(self, kernel: SubsequenceKernel, texts: Sequence[str]):
         self._kernel = kernel
-        self._words = words
-        owners, features, weights = kernel.spectra(words)
-        order = np.argsort(features)
-        self._owners, self._weights = owners[order], weights[order]
-        self._counts = np.bincount(features, minlength=2**_FEATURE_BITS).astype(np.int32)
-        self._starts = np.cumsum(self._counts, dtype=np.int32) - self._counts
-
-    def similarities(self, words: Sequence[str]) -> np.ndarray:
-        """The kernel between each word and each landmark."""
-        owners, features, weights = self._kernel.spectra(words)
-        counts = self._counts[features]
-        shared = ranges(self._starts[features], counts)
-        cells = np.repeat(owners * len(self._words), counts) + self._owners[shared]
-        products = np.bincount(cells, np.repeat(weights, counts) * self._weights[shared], len(words) * len(self._words))
-        powers = cosines = products.astype(np.float32).reshape(len(words), len(self._words))
-        for _ in range(self._kernel.degree - 1):
-            powers = powers * cosines
-        return powers
+        self._count = len(texts)
+        spectra = enumerate(map(kernel.spectrum, texts))
+        entries = sorted((*entry, number) for number, spectrum in spectra for entry in spectrum.items())
+        uses = Counter(subsequence for subsequence, _, _ in entries)
+        self._uses = np.array(list(uses.values()), int)
+        self._weights = np.array([weight for _, weight, _ in entries])
+        self._owners = np.array([number for _, _, number in entries], int)
+
+        # Symbol 0 stands for all characters that no landmark has.
+        alphabet = ["?", *sorted({chr(SPACE), chr(BREAK), *"".join(texts)})]
+        self._symbols = np.zeros(ord(alphabet[-1]) + 2, np.intp)
+        self._symbols[list(map(ord, alphabet[1:]))] = range(1, len(alphabet))
+        self._skip_weights = np.array(list(map(kernel.skip_weight, alphabet)))
+
+        # A node is known by where its row of the table starts. The subsequences come first, after the root.
+        prefixes = {subsequence[:length] for subsequence in uses for length in range(1, len(subsequence))}
+        paths = ["", *uses, *sorted(prefixes - uses.keys())]
+        nodes = {path: row * len(alphabet) for row, path in enumerate(paths)}
+        self._lengths = set(map(len, uses))
+        self._children = np.zeros(len(paths) * len(alphabet), np.int32)
+        for path in paths[1:]:
+            self._children[nodes[path[:-1]] + self._symbols[ord(path[-1])]] = nodes[path]
+
+    def similarities(self, codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The kernel between the landmarks and the consecutive strings in ``codes`` whose last places are ``ends``."""
+        matrix = np.zeros((len(ends), self._count), np.float32)
+        for places, subsequences, weights in self._occurrences(codes):
+            self._add(matrix, np.searchsorted(ends, places), subsequences, weights)
+        return matrix
+
+    def expansion(self, codes: np.ndarray, ends: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+        """The :meth:`similarities` times ``coefficients``. An occurrence counts for the string in which it ends."""
+        of_subsequences = np.bincount(self._subsequences(), self._weights * coefficients[self._owners])
+        values = np.zeros(len(ends))
+        for places, subsequences, weights in self._occurrences(codes):
+            np.add.at(values, np.searchsorted(ends, places), weights * of_subsequences[subsequences])
+        return values
 
     def whitening(self) -> np.ndarray:
         """The inverse square root of the landmarks' own kernel matrix. It turns similarities into features."""
-        values, vectors = np.linalg.eigh(self.similarities(self._words).astype(np.float64))
+        matrix = np.zeros((self._count, self._count))
+        self._add(matrix, self._owners, self._subsequences(), self._weights)
+        values, vectors = np.linalg.eigh(matrix)
         significant = values > 1e-4
         return (vectors[:, significant] / np.sqrt(values[significant])).astype(np.float32)
 
-    def expansion(self, words: Sequence[str], coefficients: np.ndarray) -> np.ndarray:
-        """For each word, the sum of its similarities to the landmarks, weighted by ``coefficients``."""
-        values = np.zeros(len(words))
-        for start in range(0, len(words), _WORDS_AT_ONCE):
-            block = slice(start, start + _WORDS_AT_ONCE)
-            values[block] = np.einsum("wl,l->w", self.similarities(words[block]), coefficients)
-        return values
+    def _subsequences(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self._uses)), self._uses)
+
+    def _add(self, matrix: np.ndarray, rows: np.ndarray, subsequences: np.ndarray, weights: np.ndarray) -> None:
+        """Add each occurrence to its row, in the columns of the landmarks that have its subsequence."""
+        uses = self._uses[subsequences]
+        entries = ranges((np.cumsum(self._uses) - self._uses)[subsequences], uses)
+        products = np.repeat(weights, uses) * self._weights[entries]
+        np.add.at(matrix, (np.repeat(rows, uses), self._owners[entries]), products)
+
+    def _occurrences(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The last place, the subsequence and the weight of each occurrence.
+
+        The text is read in overlapping windows, and an occurrence belongs to the one in which it starts.
+        """
+        steps = range(1, self._kernel.max_gap + 2)
+        reach = (self._kernel.order - 1) * steps[-1]
+        for offset in range(0, len(codes), _STARTS_AT_ONCE):
+            window = np.pad(codes[offset : offset + _STARTS_AT_ONCE + reach], (0, reach), constant_values=BREAK)
+            symbols = self._symbols.take(window, mode="clip")
+            places = np.flatnonzero(self._children[symbols[:_STARTS_AT_ONCE]] > 0)
+            nodes, weights = self._children[symbols[places]], np.ones(len(places))
+            for length in range(2, self._kernel.order + 1):
+                found = []
+                for step in steps:
+                    following = symbols[step:][places]
+                    children = self._children[nodes + following]
+                    alive = np.flatnonzero(children > 0)
+                    found.append((places[alive] + step, children[alive], weights[alive]))
+                    weights = weights * self._skip_weights[following]
+                places, nodes, weights = map(np.concatenate, zip(*found))
+                if length in self._lengths:
+                    numbers = nodes // len(self._skip_weights) - 1
+                    complete = numbers < len(self._uses)
+                    yield offset + places[complete], numbers[complete], weights[complete]

@@ -1,99 +1,99 @@
 """Toxicity by a support vector machine over a subsequence string kernel.
 
-The kernel between two sentences is the sum of the subsequence kernel over their words. The machine is trained in
-the Nyström space of a few hundred landmark words, so its margin is a sum of one value per word, and scoring needs
-the kernel only once for each distinct word. A document is judged by its worst sentences, wherever they stand.
-Neighbouring tokens that together spell a cue word count as one more word, unless they are two ordinary words.
+The kernel runs along the characters of a sentence, across its spaces and punctuation, and tolerates characters in
+between. So ``in sult``, ``i.n.s.u.l.t``, ``inxsulzt`` and ``you-insult`` all resemble ``insult``. The machine is trained
+on labelled sentences in the Nyström space of a few hundred landmarks: fragments of insults, and of the harmless text
+that is most easily taken for them. A document is judged by its worst sentences, wherever they stand.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.llm.batches import Measure, measure_text, ranges, release_memory
+from swarmlens.llm.batches import Measure, measure_text, release_memory
 from swarmlens.llm.corpus import Keep, collect_examples, or_empty, sample_per_label
-from swarmlens.llm.cue_words import cue_words, largest
+from swarmlens.llm.labelled_sentences import LabelledSentences
 from swarmlens.llm.margin_fits import fit_platt, fit_svm, sigmoid
-from swarmlens.llm.sentences import Sentences
-from swarmlens.llm.split_words import SplitWords
+from swarmlens.llm.sentences import BREAK, Sentences
 from swarmlens.llm.subsequence_kernel import Landmarks, SubsequenceKernel
 
-_SENTENCES_AT_ONCE = 250
-_MINING_PASSES = 3
-# Cues that occur this often are also learned with a character inserted, in so many examples at most.
-_DISGUISED_FROM_USES = 3
-_DISGUISES = 2000
-# A harmless word that adds more than this to a margin is confused with an insult.
-_CONFUSING_VALUE = 0.25
+
+@dataclass(frozen=True)
+class Training:
+    """How the machine is fitted, and all the bounds on what it sees.
+
+    The sample has at most ``rows_per_class`` labelled rows, and ``chars_per_class`` characters of their distinct
+    texts. The first of the ``passes`` takes up to ``sentences_per_class`` of their sentences, and ``n_disguises``
+    harmless ones with a disguised insult added. Each further pass adds up to half as many harmless sentences that the
+    last one found suspect. Half of the ``n_landmarks`` come from those, and the rest are fragments of insults that
+    stand in ``min_texts`` toxic texts; only to give every significant insult some is that number exceeded.
+
+    A sentence of more than ``span`` words is judged by its worst ``span`` words in a row, wherever they begin.
+    """
+
+    rows_per_class: int = 2500
+    chars_per_class: int = 6_000_000
+    sentences_per_class: int = 3000
+    n_disguises: int = 4000
+    passes: int = 3
+    n_landmarks: int = 448
+    min_texts: int = 3
+    span: int = 12
+    penalty: float = 0.5
+    kernel: SubsequenceKernel = SubsequenceKernel()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The margin of a sentence is ``bias`` plus the kernel between it and the landmarks times ``coefficients``.
 
-    ``slope`` and ``intercept`` are Platt's scaling, from the margins of a document to its log odds. The ``cues``
-    are recognized across white space too, and ``ordinary`` lists the words of the harmless examples.
+    ``slope`` and ``intercept`` are Platt's scaling, from the margins of a document to its log odds.
     """
 
     kernel: SubsequenceKernel
+    span: int
     landmarks: Sequence[str]
     coefficients: np.ndarray
     bias: float
     slope: float
     intercept: float
-    cues: Sequence[str] = ()
-    ordinary: Sequence[str] = ()
 
     def scorer(self) -> Measure:
         landmarks = Landmarks(self.kernel, self.landmarks)
-        known = SplitWords(self.cues, self.ordinary, self.kernel.max_gap)
 
         def score(texts: pa.Array) -> dict[str, Sequence]:
-            sentences = Sentences.of(texts, known)
-            margins = self.bias + sentences.total(landmarks.expansion(sentences.vocabulary, self.coefficients))
+            sentences = Sentences.of(texts)
+            values = landmarks.expansion(sentences.codes, sentences.word_ends, self.coefficients)
+            margins = self.bias + sentences.largest_sums(values, self.span)
             return {
-                "score": sigmoid(self.slope * _evidence(sentences, margins) + self.intercept),
+                "score": sigmoid(self.slope * _evidence(sentences, margins) + self.intercept).round(9),
                 "n_toxic_sentences": np.bincount(sentences.owners[margins > 0], minlength=len(texts)),
             }
 
         return score
 
 
-def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    rows_per_class: int = 2500,
-    chars_per_class: int = 6_000_000,
-    sentences_per_class: int = 6000,
-    n_landmarks: int = 384,
-    kernel: SubsequenceKernel = SubsequenceKernel(),
-    penalty: float = 2.0,
-) -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``): single sentences or whole documents.
 
-    The sample is bounded: at most ``rows_per_class`` labelled rows and ``chars_per_class`` characters of their
-    distinct texts. Null ids, labels and texts teach nothing, and an id with conflicting labels is toxic. Without
-    examples of both classes the model gives every text one score, the smoothed share of toxic examples.
-
-    The machine starts from ``sentences_per_class`` sentences of that sample, and each further pass adds up to half as
-    many harmless ones that it got wrong. ``n_landmarks`` is exceeded only to give every significant stem a landmark.
+    Null ids, labels and texts teach nothing, and an id with conflicting labels is toxic. A text that alone exceeds the
+    sample is used last, and only as far as there is room. Without examples of both classes the model gives every text
+    one score, the smoothed share of toxic examples.
     """
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("label"))
-    sample = sample_per_label(verdicts, rows_per_class, F.col("doc_id"), max_labels=2)
+    sample = sample_per_label(verdicts, training.rows_per_class, F.col("doc_id"), max_labels=2)
     examples = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    texts, toxic = collect_examples(examples, chars_per_class)
-    sentences = Sentences.of_many(pa.array(texts, pa.string()))
+    texts, toxic = collect_examples(examples, training.chars_per_class)
+    sentences = Sentences.of(pa.array(texts, pa.string()))
     del texts
     release_memory()
-    model = _train(sentences, np.array(toxic, bool), sentences_per_class, n_landmarks, kernel, penalty)
+    model = _train(sentences, np.array(toxic, bool), training)
     del sentences
     release_memory()
     return model
@@ -104,9 +104,9 @@ def score_toxicity(
 ) -> DataFrame:
     """``<keep>, score, predicted, n_toxic_sentences`` for each whole ``text``, without a shuffle.
 
-    ``score`` is the probability that the text is toxic, and ``predicted`` is 1 from ``threshold`` on. A null or
-    empty text scores like a harmless one. Repeated rows score alike, no rows give no rows, and no column but
-    ``text`` is looked at.
+    ``score`` is the probability that the text is toxic, and ``predicted`` is 1 if it is at or above ``threshold``. A
+    null or empty text scores like a harmless one, and words and sentences of any length are read uncut. Repeated rows
+    score alike, no rows give no rows, and no column but ``text`` is looked at.
     """
     verdict = measure_text(model.scorer, "score double, n_toxic_sentences bigint")
     predicted = (F.col("verdict.score") >= threshold).cast("int").alias("predicted")
@@ -114,70 +114,44 @@ def score_toxicity(
     return scored.select("row.*", "verdict.score", predicted, "verdict.n_toxic_sentences")
 
 
-def _train(
-    sentences: Sentences, toxic: np.ndarray, per_class: int, n_landmarks: int, kernel: SubsequenceKernel, penalty: float
-) -> ToxicityModel:
-    """Label the sentences, and fit the machine several times, each time with the harmless sentences it got wrong.
-
-    All sentences of a harmless text are harmless. Of a toxic text, those with a cue word are taken for toxic, as is
-    the only sentence of a short example. The landmarks are cues and the harmless words most like them.
-    """
-    cues, landmark_ids = cue_words(sentences, toxic, n_landmarks * 2 // 3)
-    if not len(cues):
+def _train(sentences: Sentences, toxic: np.ndarray, training: Training) -> ToxicityModel:
+    """Fit the machine several times, each time with more of the harmless text that misled it."""
+    kernel, span = training.kernel, training.span
+    sample = LabelledSentences(sentences, toxic, kernel.order, span, training.n_landmarks // 2, training.min_texts)
+    release_memory()
+    if not (fragments := sample.insult_fragments):
         log_odds = np.log((toxic.sum() + 0.01) / ((~toxic).sum() + 1))
-        return ToxicityModel(kernel, [], np.zeros(0, np.float32), -1.0, 0.0, log_odds)
-    random = np.random.default_rng(0)
-    harmless = ~toxic[sentences.owners]
-    has_cue = sentences.total(np.bincount(cues, minlength=len(sentences.vocabulary))) > 0
-    stands_alone = np.bincount(sentences.owners)[sentences.owners] == 1
-    classes = (~harmless & (has_cue | stands_alone), harmless)
-    chosen = np.union1d(*(random.permutation(np.flatnonzero(each))[:per_class] for each in classes))
-    disguises = _disguises(sentences, cues, random)
-    harmless_uses = np.bincount(sentences.word_ids, harmless[sentences.sentence_ids], len(sentences.vocabulary))
-
-    for _ in range(_MINING_PASSES):
-        words = [sentences.vocabulary[index] for index in landmark_ids]
-        landmarks = Landmarks(kernel, words)
-        whitening = landmarks.whitening()
-        similarities = np.vstack([_similarities(sentences, chosen, landmarks), landmarks.similarities(disguises)])
-        is_toxic = np.append(~harmless[chosen], np.ones(len(disguises), bool))
-        weights, bias = fit_svm(similarities @ whitening, is_toxic, penalty)
-        coefficients = whitening @ weights
-        values = landmarks.expansion(sentences.vocabulary, coefficients)
-        margins = bias + sentences.total(values)
-        chosen = np.union1d(chosen, largest(harmless * (margins + 1), per_class // 2))
-        confusion = harmless_uses * np.maximum(values - _CONFUSING_VALUE, 0) ** 2
-        landmark_ids = np.union1d(landmark_ids, largest(confusion, n_landmarks // 3 // (_MINING_PASSES - 1)))
+        return ToxicityModel(kernel, span, [], np.zeros(0), -1.0, 0.0, log_odds)
+    insulting, harmless = sample.draw(training.sentences_per_class)
+    insulting += sample.disguised(harmless, training.n_disguises)
+
+    for passes_left in reversed(range(training.passes)):
+        landmarks = Landmarks(kernel, fragments)
+        coefficients, bias = _fit_machine(landmarks, insulting, harmless, training.penalty)
+        values = landmarks.expansion(sentences.codes, sentences.word_ends, coefficients)
+        margins = bias + sentences.largest_sums(values, span)
+        if passes_left:
+            blame = sample.blame(values, margins)
+            harmless = list(dict.fromkeys(harmless + sample.suspects(blame, training.sentences_per_class // 2)))
+            more = training.n_landmarks // 2 // (training.passes - 1)
+            fragments = fragments + sample.misleading_fragments(blame, training.sentences_per_class, fragments, more)
     scaling = fit_platt(_evidence(sentences, margins), toxic)
-    known, ordinary = ([sentences.vocabulary[index] for index in ids] for ids in (cues, np.flatnonzero(harmless_uses)))
-    return ToxicityModel(kernel, words, coefficients, bias, *scaling, known, ordinary)
-
-
-def _disguises(sentences: Sentences, cues: np.ndarray, random: np.random.Generator) -> list[str]:
-    """Occurrences of frequent cues, each with one more letter or digit somewhere inside."""
-    uses = sentences.word_ids[np.isin(sentences.word_ids, cues)]
-    disguises = []
-    for cue in random.permutation(uses[np.bincount(uses)[uses] >= _DISGUISED_FROM_USES])[:_DISGUISES]:
-        word = sentences.vocabulary[cue]
-        place = random.integers(1, max(len(word), 2))
-        disguises.append(word[:place] + random.choice(list(ascii_lowercase + digits)) + word[place:])
-    return disguises
+    return ToxicityModel(kernel, span, fragments, coefficients, bias, *scaling)
 
 
-def _similarities(sentences: Sentences, chosen: np.ndarray, landmarks: Landmarks) -> np.ndarray:
-    """The kernel between the ``chosen`` sentences, which are in order, and the landmarks."""
-    rows = []
-    for block in np.array_split(chosen, len(chosen) // _SENTENCES_AT_ONCE + 1):
-        starts, stops = (np.searchsorted(sentences.sentence_ids, block, side) for side in ("left", "right"))
-        ids, places = np.unique(sentences.word_ids[ranges(starts, stops - starts)], return_inverse=True)
-        of_words = landmarks.similarities([sentences.vocabulary[index] for index in ids])
-        rows += [of_words[words].sum(axis=0) for words in np.split(places, np.cumsum(stops - starts)[:-1])]
-    return np.array(rows)
+def _fit_machine(
+    landmarks: Landmarks, insulting: list[str], harmless: list[str], penalty: float
+) -> tuple[np.ndarray, float]:
+    """One coefficient for each landmark, and the bias."""
+    examples = Sentences.of(pa.array(insulting + harmless, pa.string()))
+    whitening = landmarks.whitening()
+    features = landmarks.similarities(examples.codes, np.flatnonzero(examples.codes == BREAK)) @ whitening
+    weights, bias = fit_svm(features, examples.owners < len(insulting), penalty)
+    return whitening @ weights, bias
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray) -> np.ndarray:
     """Each text's worst margin, raised a little by further toxic sentences. Harmless ones dilute nothing."""
-    worst = np.full(sentences.n_texts, -2.0)
-    np.maximum.at(worst, sentences.owners, margins)
-    excess = np.bincount(sentences.owners, np.maximum(margins, 0), sentences.n_texts)
-    return np.minimum(worst, 1) + np.log1p(excess) / 2
+    worst = np.full(sentences.n_texts, -1.0)
+    np.maximum.at(worst, sentences.owners, np.minimum(margins, 1))
+    return worst + np.log1p(np.bincount(sentences.owners, np.clip(margins, 0, 1), sentences.n_texts)) / 2

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from swarmlens.llm.corpus import BROADCAST_BYTES, collect_examples, held_out, lookup, sample_per_label
+from tests.made_up import frame
 from tests.support import EAGER_SKEW_HANDLING, final_plan, rows
 
 
@@ -21,6 +22,12 @@ def test_a_sample_is_bounded_for_each_label_and_ignores_the_partitioning(spark):
     assert sorted(collect_examples(sample, 55)[1]) == ["hot"] * 5 + ["rare"] * 3
 
 
+def test_a_text_beyond_the_budget_fills_only_the_room_that_others_leave(spark):
+    table = [("a", "x" * 50, 0.1), ("a", "short", 0.2), ("b", "y" * 50, 0.3), ("b", "z" * 50, 0.4)]
+    sample = frame(spark, "label string, text string, draw double", table)
+    assert collect_examples(sample, 8) == (["xxx", "short", "y" * 8], ["a", "a", "b"])
+
+
 @pytest.mark.parametrize(
     "side_bytes, sign", [(BROADCAST_BYTES, "BroadcastHashJoin"), (BROADCAST_BYTES + 1, "skew=true")]
 )

@@ -1,39 +1,97 @@
-"""The kernel against its definition, and the classifier on unseen and disguised text. All insults are made up."""
+"""The scores against a plain dynamic program, and the classifier on unseen and disguised text.
+
+The insults are made up, except in the last tests, which use those of the sample.
+"""
 
 import math
 import random
-from collections import Counter
-from itertools import combinations
+import re
+from dataclasses import replace
 from string import ascii_lowercase
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from swarmlens.llm import subsequence_kernel
 from swarmlens.llm.corpus import held_out
 from swarmlens.llm.queries import toxicity_scores
-from swarmlens.llm.split_words import SplitWords
+from swarmlens.llm.sentences import BREAK, Sentences
 from swarmlens.llm.subsequence_kernel import Landmarks, SubsequenceKernel
-from swarmlens.llm.toxicity import fit_toxicity, score_toxicity
+from swarmlens.llm.toxicity import Training, fit_toxicity, score_toxicity
 from tests.brute_force import area_under_curve
 from tests.llm.made_up_text import LABELS, ODD_TEXTS, documents, prose, with_clashing_columns, words
 from tests.made_up import frame
 from tests.support import final_plan, rows, sample_folder
 
-INSULTS = ("blorgface", "snivelpug", "grumbix")
-
-
-def plain_kernel(kernel, first, second):
-    def spectrum(word):
-        padded, weights = f" {word} ", Counter()
-        for places in combinations(range(len(padded)), 3):
-            if (gap := places[2] - places[0] - 2) <= kernel.max_gap:
-                weights["".join(padded[place] for place in places)] += kernel.decay**gap
-        return weights
-
-    def product(a, b):
-        return sum(weight * spectrum(b)[subsequence] for subsequence, weight in spectrum(a).items())
-
-    return (product(first, second) / math.sqrt(product(first, first) * product(second, second))) ** kernel.degree
+INSULTS = ("blorgface", "snivelpug", "grumbix", "zub")
+SAMPLE_INSULTS = "clown disgusting idiot loser moron pathetic scum stupid trash worthless".split()
+
+
+def plain_occurrences(kernel, subsequence, text):
+    """For each place of ``text``, the summed weight of the occurrences of ``subsequence`` that end there."""
+    ending = [float(character == subsequence[0]) for character in text]
+    decays = [kernel.space_decay if character == " " else kernel.decay for character in text]
+    for wanted in subsequence[1:]:
+        ending = [
+            sum(ending[last] * math.prod(decays[last + 1 : at]) for last in range(max(at - kernel.max_gap - 1, 0), at))
+            if character == wanted
+            else 0.0
+            for at, character in enumerate(text)
+        ]
+    return np.array(ending)
+
+
+def plain_kernel(kernel, landmark, text):
+    """The kernel with a landmark of up to one more character than the order, by the places where occurrences end."""
+    shortened = {landmark[:at] + landmark[at + 1 :] for at in range(len(landmark))}
+    subsequences = shortened if len(landmark) > kernel.order else {landmark}
+    weights = {each: plain_occurrences(kernel, each, landmark).sum() for each in subsequences}
+    products = sum(weight * plain_occurrences(kernel, each, text) for each, weight in weights.items())
+    return products / math.hypot(*weights.values())
+
+
+def plain_score(model, text):
+    margins = []
+    for raw in re.split(r"[.!?]\s", (text or "").lower()):
+        if found := re.findall(r"[^\W_]+", re.sub(r"(.)\1{2,}", r"\1\1", raw)):
+            sentence = f" {' '.join(found)} "
+            values = sum(c * plain_kernel(model.kernel, mark, sentence) for c, mark in zip(model.coefficients, model.landmarks))
+            so_far = np.cumsum(values)[[at for at, character in enumerate(sentence) if character == " "]]
+            span = min(model.span, len(found))
+            margins.append(model.bias + max(so_far[span:] - so_far[:-span]))
+    evidence = np.clip(max(margins, default=-1), -1, 1) + math.log1p(np.clip(margins, 0, 1).sum()) / 2
+    return 1 / (1 + math.exp(-model.slope * evidence - model.intercept))
+
+
+def disguises(rng):
+    """Ways to hide a word, by name."""
+
+    def inserted(word, character=None):
+        place = rng.randrange(1, len(word))
+        return word[:place] + (character or rng.choice(ascii_lowercase)) + word[place:]
+
+    def stretched(word):
+        place = rng.randrange(len(word))
+        return word[:place] + word[place] * 4 + word[place:]
+
+    return {
+        "capitals": str.upper,
+        "space": lambda word: inserted(word, " "),
+        "one letter": inserted,
+        "two letters": lambda word: inserted(inserted(word)),
+        "stretched": stretched,
+        "hyphen": "you-{}".format,
+        "commas": "well,{},really".format,
+        "dots": ".".join,
+        "after dashes": lambda word: "-" * rng.randrange(30, 70) + word,
+    }
+
+
+def planted(rng, text, insult):
+    pieces = text.split(" ")
+    pieces.insert(rng.randrange(len(pieces) + 1), insult)
+    return " ".join(pieces)
 
 
 @pytest.fixture(scope="module")
@@ -47,59 +105,75 @@ def model(spark):
     )
 
 
-def test_the_kernel_counts_weighted_subsequences_and_its_features_reproduce_it():
-    kernel = SubsequenceKernel()
-    landmark_words, others = ["banana", "bandana", "a", "éclair"], ["ban1ana", "nab", "zzzz"]
-    landmarks = Landmarks(kernel, landmark_words)
-    expected = [[plain_kernel(kernel, word, landmark) for landmark in landmark_words] for word in others]
-    np.testing.assert_allclose(landmarks.similarities(others), expected, atol=1e-6)
-    features, of_landmarks = (landmarks.similarities(each) @ landmarks.whitening() for each in (others, landmark_words))
-    np.testing.assert_allclose(features @ of_landmarks.T, expected, atol=1e-5)
+def test_sentences_keep_only_words_and_end_only_at_a_stop():
+    sentences = Sentences.of(pa.array(["", "W.o-ooor*d!  Né\nnext", "...", "\U0001d4b6 2.5? x"]))
+    assert sentences.text() == " w o oor d \n né next \n \U0001d4b6 2 5 \n x \n"
+    assert sentences.owners.tolist() == [1, 1, 3, 3] and sentences.around(np.array([3, 4]), 3) == ["o oor d", "né next"]
+
+
+def test_the_kernel_counts_weighted_subsequences_and_its_features_reproduce_it(monkeypatch):
+    monkeypatch.setattr(subsequence_kernel, "_STARTS_AT_ONCE", 7)
+    kernel, marks = SubsequenceKernel(), ["banana", "bananas", " banana", "éclair ", "an a ba"]
+    texts = ["a ban1ana s", "b a n a n a", "bananananas", "un éc-lair", "an a ban", "zzz"]
+    landmarks, sentences = Landmarks(kernel, marks), Sentences.of(pa.array(texts))
+    found = landmarks.similarities(sentences.codes, np.flatnonzero(sentences.codes == BREAK))
+    lines = sentences.text().splitlines()
+    np.testing.assert_allclose(found, [[plain_kernel(kernel, mark, line).sum() for mark in marks] for line in lines], 1e-6)
+    among = np.array([[plain_kernel(kernel, mark, other).sum() for mark in marks] for other in marks])
+    of_landmarks = among / np.diag(among)[:, None] @ landmarks.whitening()
+    np.testing.assert_allclose(found @ landmarks.whitening() @ of_landmarks.T, found, atol=1e-5)
+
+
+def test_scores_equal_a_plain_dynamic_program(spark, model):
+    rng = random.Random(6)
+    faint = ["gxrxuxmbx", "blo rxxgxfa. Sxnxixvxexl", "z uxxb", "gruuuumbix zub! zub", ""]
+    texts = [*ODD_TEXTS[:7], *(planted(rng, " ".join(words(rng, 16)), insult) for insult in faint)]
+    scores = [row[1] for row in rows(score_toxicity(documents(spark, texts), model))]
+    assert scores == pytest.approx([plain_score(model, text) for text in texts], abs=1e-8) and len(set(scores)) > 4
 
 
 def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     rng = random.Random(2)
-    disguises = ["GRUMBIX!", "blorgxface", "sniivelpug", "grum8bix", "blorrgfacce", "g.r.u.m.b.i.x", "g r u m b i x"]
-    texts = [f"{prose(rng, 30)}{insult} {prose(rng, 30)}" for insult in [*disguises, *[""] * 200, "face", "crumb"]]
+    hidden = [hide(insult) for hide in disguises(rng).values() for insult in INSULTS]
+    hidden += ["gr um b ix", "blo rg\tfa ce", "sni vel\npug", "gru - mb - ix", "g r u m b i x", "katagrumbixta"]
+    texts = [planted(rng, prose(rng, 60), insult) for insult in [*hidden, *[""] * 200, "face", "crumb"]]
     scored = score_toxicity(documents(spark, texts), model)
-    assert rows(scored.where("predicted = 1").select("doc_id")) == [(number,) for number in range(len(disguises))]
+    assert rows(scored.where("predicted = 1").select("doc_id")) == [(number,) for number in range(len(hidden))]
     assert "Exchange" not in final_plan(scored)
 
 
-def test_white_space_does_not_hide_an_insult(spark, model):
-    rng = random.Random(5)
-    split = ["gru mbix", "gr um b ix", "blo rg\tfa ce", "sni vel\npug", "gru - mb - ix", "sni ivel pug"]
-    texts = [f"{prose(rng, 30)}{insult} {prose(rng, 30)}" for insult in split]
-    texts += [" ".join([*words(rng, 31), "gru mb ix"]), "kata gru", "mb ix kata"]
-    scored = score_toxicity(documents(spark, texts).coalesce(1), model)
-    assert [row[2] for row in rows(scored)] == [1] * len(split) + [1, 0, 0]
-
-
-def test_two_ordinary_words_are_not_read_as_an_insult():
-    known = SplitWords(["snivelpug"], ordinary=["snivel", "pug", "sni"], max_gap=2)
-    assert list(known.runs(["snivel", "pug", "sni", "velpug"], np.arange(4), np.zeros(4, int))) == [(2, 4)]
+def test_a_score_does_not_depend_on_where_in_a_long_run_or_sentence_the_insult_stands(model):
+    for before, after in (("-", "-"), ("01", "01"), ("0 ", " 0")):
+        texts = [f"{before * count}gxrumbxix{after * 20}" for count in range(20, 120)]
+        assert len(set(model.scorer()(pa.array(texts))["score"])) == 1
 
 
 def test_odd_rows_and_an_insult_at_the_end_of_a_very_long_text(spark, model):
-    long_text = prose(random.Random(3), 100_000)
-    pairs = [*enumerate([*ODD_TEXTS, long_text]), (50, f"{long_text} snivelpug"), (None, "grumbix"), (None, "grumbix")]
-    scored = rows(score_toxicity(with_clashing_columns(documents(spark, pairs)), model))
+    long_text = " ".join(words(random.Random(3), 100_000))
+    pairs = [*enumerate([*ODD_TEXTS, long_text, "kata gru", "mbix kata"]), (50, f"{long_text} snivelpug")]
+    pairs += [(None, "grumbix")] * 2
+    scored = rows(score_toxicity(with_clashing_columns(documents(spark, pairs)).coalesce(1), model))
     assert [doc_id for doc_id, _, predicted, _ in scored if predicted] == [None, None, 50]
     assert len(scored) == len(pairs) and all(0 <= score <= 1 and flag == (score >= 0.3) for _, score, flag, _ in scored)
 
 
-@pytest.mark.parametrize("settings", [{}, {"n_landmarks": 12, "sentences_per_class": 3000}])
-def test_every_insult_is_learned_from_texts_that_hold_many_and_from_a_rare_language(spark, settings):
+def test_a_score_right_at_the_threshold_is_toxic(spark, model):
+    undecided = replace(model, slope=0.0, intercept=math.log(0.3 / 0.7))
+    assert score_toxicity(documents(spark, ["kata"]), undecided).first()[1:3] == (0.3, 1)
+
+
+@pytest.mark.parametrize("training", [Training(), Training(n_landmarks=12, passes=1)])
+def test_every_insult_is_learned_from_texts_that_hold_many_and_from_a_rare_language(spark, training):
     rng = random.Random(4)
     *common, rare = ("".join(rng.choices(ascii_lowercase, k=9)) for _ in range(13))
     toxic = [" ".join(f"{prose(rng, 6)}{insult}." for insult in common) for _ in range(200)]
     toxic += [" ".join(f"{prose(rng, 6, 'bb')}{rare}." for _ in range(12)) for _ in range(3)]
     harmless = [prose(rng, 80, lang) for lang in ("aa", "bb") for _ in range(300)]
     labels = frame(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(toxic + harmless))])
-    model = fit_toxicity(documents(spark, toxic + harmless), labels, **settings)
+    model = fit_toxicity(documents(spark, toxic + harmless), labels, training)
     scored = score_toxicity(documents(spark, [f"{prose(rng, 6)}{word}" for word in [*common, ""]]), model)
     assert [row[3] for row in rows(scored)] == [1] * len(common) + [0]
-    assert settings or rare in model.landmarks
+    assert training.passes == 1 or rare[:6] in model.landmarks
 
 
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
@@ -109,17 +183,37 @@ def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     assert [row[1] for row in set(rows(scored.drop("doc_id")))] == [predicted]
 
 
+@pytest.mark.parametrize("texts", [["grumbix", "..."], ["...", "kata"], ["a", "b"]])
+def test_one_odd_example_of_each_class(spark, texts):
+    docs = documents(spark, texts)
+    scored = score_toxicity(docs, fit_toxicity(docs, frame(spark, LABELS, [(0, 1), (1, 0)])))
+    toxic, harmless = (row[1] for row in rows(scored))
+    assert 1 >= toxic >= harmless >= 0
+
+
 def test_no_documents(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
-def test_held_out_documents_of_the_sample_are_ranked_well_without_their_labels(spark, tmp_path):
-    folder = sample_folder("sf0.01")
-    labels = spark.read.parquet(f"{folder}/labels.parquet")
-    spark.read.parquet(f"{folder}/documents.parquet").write.parquet(f"{tmp_path}/documents.parquet")
+def test_held_out_documents_of_the_sample_and_disguised_insults_in_them(spark, tmp_path):
+    folder, rng = sample_folder("sf0.1"), random.Random(7)
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    clean = docs.join(labels.where(held_out()).where("toxic = 0"), "doc_id").orderBy("doc_id").head(200)
+    ways = disguises(rng)
+    probes = [
+        (name, planted(rng, row.text, hide(insult)))
+        for name, hide in ways.items()
+        for row, insult in zip(clean, SAMPLE_INSULTS * 20)
+    ]
+    added = documents(spark, [(-1 - number, text) for number, (_, text) in enumerate(probes)])
+    docs.union(added).write.parquet(f"{tmp_path}/documents.parquet")
+    # The held-out labels are turned round, so that learning from them would show.
     flipped = labels.withColumn("toxic", (held_out() != labels.toxic.cast("boolean")).cast("int"))
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
 
-    unseen = toxicity_scores(spark, tmp_path).where("held_out").join(labels, "doc_id").collect()
-    assert area_under_curve(*([row.score for row in unseen if row.toxic == label] for label in (1, 0))) > 0.95
-    assert np.mean([row.predicted == row.toxic for row in unseen]) > 0.93
+    scored = toxicity_scores(spark, tmp_path).join(labels, "doc_id", "left").collect()
+    toxic, harmless = ([row.score for row in scored if row.held_out and row.toxic == label] for label in (1, 0))
+    assert area_under_curve(toxic, harmless) > 0.95
+    assert np.mean(np.array(toxic) >= 0.3) > 0.93 and np.mean(np.array(harmless) >= 0.3) < 0.03
+    for name in ways:
+        assert np.mean([row.predicted for row in scored if row.doc_id < 0 and probes[-1 - row.doc_id][0] == name]) >= 0.9
