@@ -2,9 +2,10 @@
 
 1. Each text becomes a set of shingles and a vector of counts. Equal sets collapse into one point.
 2. One tree over a whole corpus would fit in no task, so the points are dealt into blocks: a set joins the block of
-   each of its rarest shingles, of which it takes so many that similar sets must meet. Large blocks are cut into tiles.
-3. In each tile, an R-tree bounds the overlap of the points by their summed coordinate minima. Only vectors move.
-4. The texts of the points that are left in some pair are fetched, and those pairs are verified. A tile reports how
+   each of its rarest shingles, of which it takes so many that similar sets must meet.
+3. Crowds of near copies are linked to a representative and leave their blocks. What is left is cut into tiles.
+4. In each tile, an R-tree bounds the overlap of the points by their summed coordinate minima. Only vectors move.
+5. The texts of the points that are left in some pair are fetched, and those pairs are verified. A tile reports how
    its members are connected rather than their pairs, and connected components join the tiles' reports.
 """
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from swarmlens.graph.connectivity import connected_components
 from swarmlens.llm.batches import map_groups, measure_text, valid_text
 from swarmlens.llm.corpus import Keep, among, document_key, lookup, measured, without
+from swarmlens.llm.jaccard_crowds import contract_crowds
 from swarmlens.llm.jaccard_tiles import count_vector, screen_tile, verify_tile
 from swarmlens.llm.shingles import frequency_sketch, shingle_sets, sketch_cells
 from swarmlens.operators.joins import attach, never_broadcast
@@ -36,15 +38,24 @@ _RECENT_BLOCKS = 8
 
 
 def near_duplicate_groups(
-    docs: DataFrame, *, shingle_words: int = 5, percent: int = 80, chunk_size: int = 1024, keep: Keep = ("doc_id",)
+    docs: DataFrame,
+    *,
+    shingle_words: int = 5,
+    percent: int = 80,
+    count_links: bool = False,
+    chunk_size: int = 1024,
+    crowd_size: int = 64,
+    keep: Keep = ("doc_id",),
 ) -> DataFrame:
-    """``<keep>, n_shingles, component_id, n_links, is_first`` for each whole ``text``.
+    """``<keep>, n_shingles, component_id, is_first`` for each whole ``text``, and with ``count_links`` its ``n_links``.
 
     Two rows are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``percent`` or more.
     ``component_id`` is the smallest ``doc_id`` that links lead to, and ``is_first`` marks one row of each component,
-    which has that id. No link is missed, whatever the data; shingles are compared by 64-bit hashes. A task holds two
-    chunks of about ``chunk_size`` sets at a time. Copies cost nothing, but ``n`` different near copies of one text
-    take ``n * n / 2`` comparisons, spread over all tasks, since each link is counted.
+    which has that id. No link is missed, whatever the data; shingles are compared by 64-bit hashes.
+
+    The two sizes change only the cost. A task holds two chunks of about ``chunk_size`` sets at a time. Exact copies
+    cost nothing, and of more than ``crowd_size`` near copies of one text each costs about one comparison. To count
+    their links, though, all ``n * n / 2`` pairs of them must be compared, which is spread over all tasks.
 
     A null or blank text has no shingles and no links. A text with too few words is one shingle. A similarity right
     at the threshold is a link. Repeated rows are copies of each other, ids may repeat, and a null id links like any
@@ -54,18 +65,27 @@ def near_duplicate_groups(
         raise ValueError("percent must be 1 to 100, and a shingle needs a word")
     profiles = store(_profiles(docs, shingle_words, percent, keep))
     rows = _with_copies(profiles.rows)
-    points = store(_points(rows.where("node = original"), chunk_size))
+    sets = rows.where("node = original")
+    entries = store(_entries(sets, percent))
+
+    def shingles_of(nodes: DataFrame) -> DataFrame:
+        wanted = sets.select("node", "document").join(nodes.distinct(), "node")
+        return _with_shingles(wanted, docs, shingle_words, "array<bigint>")
+
+    thinned, memberships = contract_crowds(entries.rows, shingles_of, percent, math.inf if count_links else crowd_size)
+    points = store(sets.select("node", "document", "copies", "vector").join(_block_lists(thinned, chunk_size), "node"))
 
     screened = _in_tiles(points.rows.select("*", F.inline(_every_tile())), _RECENT_BLOCKS, "vector")
     survivors = map_groups(screened, _TILE, partial(screen_tile, percent), "node bigint, place int, other int")
-    fetched = _with_shingles(survivors, points.rows, docs, shingle_words)
+    tiles = survivors.groupBy("node").agg(F.collect_list(F.struct("place", "other")).alias("tiles"))
+    fetched = _with_shingles(points.rows.drop("vector").join(tiles, "node"), docs, shingle_words)
     verified = _in_tiles(fetched.select("*", F.inline("tiles")), None, "shingles", "copies")
     reports = map_groups(verified, _TILE, partial(verify_tile, percent), "node bigint, root bigint, links bigint")
 
-    groups = materialize(_components(rows, materialize(reports)))
-    profiles.discard()
-    points.discard()
-    return groups.select("row.*", *groups.columns[1:])
+    groups = materialize(_components(rows, materialize(reports.union(memberships.selectExpr("*", "0L")))))
+    for table in (profiles, entries, points):
+        table.discard()
+    return groups.select("row.*", "n_shingles", "component_id", "is_first", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
@@ -80,11 +100,11 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, shingle_words: int, percent: int, keep: Keep) -> DataFrame:
-    """``node, document, row, n_shingles, fingerprint, vector, signatures``, where ``node`` numbers the rows."""
+    """``node, document, row, n_shingles, fingerprint, vector, signatures, commonness``; ``node`` numbers the rows."""
     sketch = docs.sparkSession.sparkContext.broadcast(frequency_sketch(docs, shingle_words))
     profile = measure_text(
         lambda: partial(_profile, sketch.value, shingle_words, percent),
-        "n_shingles bigint, fingerprint binary, vector binary, signatures array<bigint>",
+        "n_shingles bigint, fingerprint binary, vector binary, signatures array<bigint>, commonness float",
     )
     profiled = docs.select(document_key(), F.struct(*keep).alias("row"), profile.alias("profile"))
     return profiled.select(F.monotonically_increasing_id().alias("node"), "document", "row", "profile.*")
@@ -92,25 +112,31 @@ def _profiles(docs: DataFrame, shingle_words: int, percent: int, keep: Keep) ->
 
 def _profile(sketch: np.ndarray, shingle_words: int, percent: int, texts: pa.Array) -> dict[str, Sequence]:
     sets = shingle_sets(texts, shingle_words)
+    rarest = [_rarest(shingles, sketch, percent) for shingles in sets]
     return {
         "n_shingles": [len(shingles) for shingles in sets],
         "fingerprint": [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets],
         "vector": [count_vector(shingles).tobytes() for shingles in sets],
-        "signatures": [_signatures(shingles, sketch, percent) for shingles in sets],
+        "signatures": [_signatures(some, len(shingles), percent) for some, shingles in zip(rarest, sets)],
+        "commonness": [sketch[sketch_cells(some)].sum() / max(len(some), 1) for some in rarest],
     }
 
 
-def _signatures(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
-    """The blocks of a set: its rarest shingles, each in the size classes that a smaller partner could have.
+def _rarest(shingles: np.ndarray, sketch: np.ndarray, percent: int) -> np.ndarray:
+    """So many of a set's rarest shingles that it has one of them in common with the rarest of any partner.
 
     A partner shares at least ``needed`` shingles. In any order that all sets agree on, the first shared one is
     therefore among the first ``size - needed + 1`` of both. The sketch only makes that order a cheap one.
     """
-    if not len(shingles):
-        return shingles.view(np.int64)
     needed = -(-percent * len(shingles) // 100)
-    rarest = shingles[np.argsort(sketch[sketch_cells(shingles)], kind="stable")[: len(shingles) - needed + 1]]
-    lowest, own = (int(math.log(size, 101 / percent) / _CLASS_WIDTH) for size in (needed, len(shingles)))
+    return shingles[np.argsort(sketch[sketch_cells(shingles)], kind="stable")[: len(shingles) - needed + 1]]
+
+
+def _signatures(rarest: np.ndarray, size: int, percent: int) -> np.ndarray:
+    """The blocks of a set: its ``rarest`` shingles, each in the size classes that a smaller partner could have."""
+    if not size:
+        return rarest.view(np.int64)
+    lowest, own = (int(math.log(each, 101 / percent) / _CLASS_WIDTH) for each in (size - len(rarest) + 1, size))
     return (np.arange(lowest, own + 1)[:, None] + rarest.view(np.int64)).ravel()
 
 
@@ -122,38 +148,62 @@ def _with_copies(profiles: DataFrame) -> DataFrame:
     return rows.withColumns({"original": F.coalesce("original", "node"), "copies": F.coalesce("copies", F.lit(1))})
 
 
-def _points(sets: DataFrame, chunk_size: int) -> DataFrame:
-    """``node, document, copies, vector, blocks`` for the sets that aren't alone in all their blocks.
+def _entries(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, block, n_shingles, commonness`` for the blocks in which a set could first meet a partner.
 
-    Blocks with the same members count as one. All points list their blocks in the same order, largest first, and a
-    pair belongs to the first block that it shares.
+    There they share none of the set's rarer shingles, which limits how large the partner can be.
     """
-    entries = sets.select("node", "n_shingles", F.explode("signatures").alias("block"))
-    shared = materialize(entries.groupBy("block").count().where("count > 1").select("block"))
-    entries = materialize(entries.join(never_broadcast(shared), "block", "left_semi"))
-    members = "count(*) AS size", "max(n_shingles) AS longest", "min(node) AS first", "bit_xor(xxhash64(node)) AS all"
+    n_rarest = f"n_shingles - ({percent} * n_shingles + 99) DIV 100 + 1"
+    entries = sets.selectExpr("*", "posexplode(signatures) AS (place, block)").selectExpr(
+        "node",
+        "block",
+        "int(n_shingles) AS n_shingles",
+        "commonness",
+        f"(n_shingles - place % ({n_rarest})) * {100 + percent} DIV {percent} - n_shingles AS largest_partner",
+    )
+    limits = F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest"), F.count("*").alias("size")
+    shared = entries.groupBy("block").agg(*limits).where("size > 1").drop("size")
+    met = attach(entries, never_broadcast(shared), ["block"])
+    return met.where("largest_partner >= smallest AND n_shingles <= largest").select(entries.columns[:-1])
+
+
+def _block_lists(entries: DataFrame, chunk_size: int) -> DataFrame:
+    """``node, blocks``: in each block that it isn't alone in, a set's ``chunk`` and how many chunks it ``meets``.
+
+    Blocks with the same members count as one. All sets list their blocks in the same order, largest first, and a pair
+    belongs to the first block that it shares. The members ``in_crowd`` have the last chunks, and meet only the others.
+    """
+    members = {
+        "size": "count(*)",
+        "crowd": "count_if(in_crowd)",
+        "longest": "max(n_shingles)",
+        "first": "min(node)",
+        "all": "bit_xor(xxhash64(node, in_crowd))",
+    }
+    room = f"least({chunk_size}, ceil({_CHUNK_SHINGLES} / longest))"
     blocks = (
         entries.groupBy("block")
-        .agg(*map(F.expr, members))
-        .groupBy("size", "longest", "first", "all")
+        .agg(*(F.expr(value).alias(name) for name, value in members.items()))
+        .where("size > 1")
+        .groupBy(*members)
         .agg(F.min("block").alias("block"))
+        .selectExpr("block", "size", f"ceil((size - crowd) / {room}) AS open", f"ceil(crowd / {room}) AS crowded")
     )
-    chunks = f"int(ceil(size / least({chunk_size}, ceil({_CHUNK_SHINGLES} / longest)))) AS chunks"
-    listed = attach(entries.select("node", "block"), blocks.selectExpr("block", "size", chunks), ["block"])
-    lists = listed.groupBy("node").agg(F.expr("sort_array(collect_list(struct(-size, block, chunks))) AS blocks"))
-    return sets.select("node", "document", "copies", "vector").join(lists, "node")
+    chunk = "int(if(in_crowd, open + pmod(xxhash64(node), crowded), pmod(xxhash64(node), open))) AS chunk"
+    place = f"struct(-size, block, {chunk}, int(if(in_crowd, open, open + crowded)) AS meets)"
+    return attach(entries, blocks, ["block"]).groupBy("node").agg(F.expr(f"sort_array(collect_list({place})) AS blocks"))
 
 
 def _every_tile() -> Column:
     """``place, other``: each block in a point's list, with each chunk that the point has to meet there."""
-    meetings = "transform(sequence(0, block.chunks - 1), other -> named_struct('place', place, 'other', other))"
+    meetings = "transform(sequence(0, block.meets - 1), other -> named_struct('place', place, 'other', other))"
     return F.expr(f"flatten(transform(blocks, (block, place) -> {meetings}))")
 
 
 def _in_tiles(meetings: DataFrame, recent: int | None, *carry: str) -> DataFrame:
     """Address each row of ``node, blocks, place, other`` to its tile, with the ``recent`` blocks before, or all."""
     n_earlier = "place" if recent is None else f"least(place, {recent})"
-    return meetings.withColumn("chunk", F.expr("int(pmod(xxhash64(node), blocks[place].chunks))")).selectExpr(
+    return meetings.withColumn("chunk", F.expr("blocks[place].chunk")).selectExpr(
         "blocks[place].block AS block",
         "least(chunk, other) AS low",
         "greatest(chunk, other) AS high",
@@ -166,18 +216,18 @@ def _in_tiles(meetings: DataFrame, recent: int | None, *carry: str) -> DataFrame
     )
 
 
-def _with_shingles(survivors: DataFrame, points: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``node, copies, blocks, tiles, shingles`` for the points that are still in a pair in some ``tiles``."""
-    tiles = survivors.groupBy("node").agg(F.collect_list(F.struct("place", "other")).alias("tiles"))
-    needed = materialize(points.drop("vector").join(tiles, "node"))
-    texts = among(docs.select("doc_id", "text"), needed).select(document_key(), valid_text())
-    shingles = measure_text(lambda: partial(_packed_shingles, shingle_words), "shingles binary")["shingles"]
-    joined = texts.dropDuplicates(["document"]).join(needed, "document")
-    return joined.select("node", "copies", "blocks", "tiles", shingles.alias("shingles"))
+def _with_shingles(nodes: DataFrame, docs: DataFrame, shingle_words: int, kind: str = "binary") -> DataFrame:
+    """Replace the ``document`` of some ``nodes`` by its ``shingles``, packed or as an array."""
+    nodes = materialize(nodes)
+    texts = among(docs.select("doc_id", "text"), nodes).select(document_key(), valid_text())
+    shingles = measure_text(lambda: partial(_shingles, shingle_words, kind), f"shingles {kind}")["shingles"]
+    joined = texts.dropDuplicates(["document"]).join(nodes, "document")
+    return joined.withColumn("shingles", shingles).drop("document", "text")
 
 
-def _packed_shingles(shingle_words: int, texts: pa.Array) -> dict[str, Sequence]:
-    return {"shingles": [shingles.tobytes() for shingles in shingle_sets(texts, shingle_words)]}
+def _shingles(shingle_words: int, kind: str, texts: pa.Array) -> dict[str, Sequence]:
+    sets = shingle_sets(texts, shingle_words)
+    return {"shingles": [shingles.tobytes() if kind == "binary" else shingles.view(np.int64) for shingles in sets]}
 
 
 def _components(rows: DataFrame, reports: DataFrame) -> DataFrame:
@@ -191,10 +241,11 @@ def _components(rows: DataFrame, reports: DataFrame) -> DataFrame:
             "n_shingles",
             "coalesce(component, original) AS component",
             "copies - 1 + coalesce(links, 0) AS n_links",
+            "copies > 1 OR links IS NOT NULL AS is_grouped",
             "named_struct('unnamed', document.doc_id IS NULL, 'doc_id', document.doc_id, 'node', node) AS rank",
         )
     )
-    firsts = placed.where("n_links > 0").groupBy("component").agg(F.min("rank").alias("first"))
+    firsts = placed.where("is_grouped").groupBy("component").agg(F.min("rank").alias("first"))
     return attach(placed, firsts, ["component"], "left").selectExpr(
         "row",
         "n_shingles",

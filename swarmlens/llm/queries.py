@@ -73,7 +73,7 @@ def raked_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's group of near duplicates and its links, at 90% similarity of three-word shingles."""
+    """Each document's group of near duplicates, at 90% similarity of three-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=90).drop("is_first")
 
 

@@ -8,7 +8,8 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pytest
 
-from swarmlens.llm import corpus
+from swarmlens.llm import corpus, jaccard_join
+from swarmlens.llm.batches import map_groups
 from swarmlens.llm.count_tree import CountTree
 from swarmlens.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from swarmlens.llm.queries import jaccard_components
@@ -36,6 +37,13 @@ def plain_groups(docs, size, percent):
     return sorted(expected, key=lambda row: [(value is not None, value) for value in row])
 
 
+def edited(rng, original, edits):
+    copy = list(original)
+    for place in rng.sample(range(len(copy)), edits):
+        copy[place] = f"edit{rng.randrange(10**6)}"
+    return copy
+
+
 def tangled_corpus():
     """Families of edited copies, a drifting chain, texts that share a passage, and odd rows."""
     rng = random.Random(1)
@@ -61,9 +69,35 @@ def test_every_link_is_found_and_counted_once(spark, monkeypatch, size, percent,
     monkeypatch.setattr(corpus, "BROADCAST_BYTES", broadcast_bytes)
     docs = tangled_corpus()
     table = with_clashing_columns(documents(spark, docs))
-    groups = rows(near_duplicate_groups(table, shingle_words=size, percent=percent, chunk_size=chunk_size))
-    assert [row[:4] for row in groups] == plain_groups(docs, size, percent)
-    assert all(doc_id == component for doc_id, _, component, _, is_first in groups if is_first)
+    groups = near_duplicate_groups(table, shingle_words=size, percent=percent, chunk_size=chunk_size, count_links=True)
+    assert rows(groups.drop("is_first")) == plain_groups(docs, size, percent)
+    assert groups.where("is_first AND NOT doc_id <=> component_id").isEmpty()
+
+
+@pytest.mark.parametrize("size, percent, crowd_size", [(3, 90, 3), (1, 50, 10)])
+def test_representatives_and_the_triangle_inequality_lose_no_component(spark, size, percent, crowd_size):
+    rng = random.Random(2)
+    original = words(rng, 150)
+    # Two crowds that lie just about the allowed distance apart, each with a wide rim.
+    crowds = [edited(rng, centre, rng.randint(1, 4)) for centre in (original, edited(rng, original, 3)) for _ in range(60)]
+    docs = [*tangled_corpus(), *enumerate(map(" ".join, crowds), 1000)]
+    settings = {"shingle_words": size, "percent": percent, "chunk_size": 7, "crowd_size": crowd_size}
+    groups = near_duplicate_groups(documents(spark, docs), **settings).drop("is_first")
+    assert rows(groups) == [row[:3] for row in plain_groups(docs, size, percent)]
+
+
+def test_of_a_flood_of_near_copies_only_blocks_too_small_for_a_crowd_reach_the_tiles(spark, monkeypatch):
+    rng, placed = random.Random(3), []
+    original = words(rng, 300)
+    docs = documents(spark, [" ".join(edited(rng, original, 1)) for _ in range(3000)])
+
+    def counting(tiles, *arguments):
+        placed.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    groups = near_duplicate_groups(docs, shingle_words=3, percent=90)
+    assert rows(groups.groupBy("component_id").count()) == [(0, 3000)] and max(placed) <= 64
 
 
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
@@ -93,4 +127,4 @@ def test_no_documents(spark):
 def test_the_sample(spark):
     folder = sample_folder("sf0.01")
     docs = rows(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    assert rows(jaccard_components(spark, folder)) == plain_groups(docs, 3, 90)
+    assert rows(jaccard_components(spark, folder)) == [row[:3] for row in plain_groups(docs, 3, 90)]
