@@ -37,6 +37,10 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
+    def resolved(self) -> str:
+        """Where this existing path really lies, with its scheme, once defaults and mount points are followed."""
+        return self._system.resolvePath(self._path).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths, relative to this folder, that match ``pattern`` and aren't hidden."""
         statuses = self._system.globStatus((self / pattern)._path)
