@@ -1,129 +1,178 @@
-"""The wording by which common licences are applied to a work, and labelled paragraphs made from it."""
+"""The names of common licences, and the standard wording by which they are applied to a work."""
 
-import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 UNKNOWN = "unknown"
 
-# For each family, its standard notices and the usual short forms of them.
-NOTICES = {
-    "Apache": (
-        "Licensed under the Apache License, Version 2.0",
-        "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements.",
-        "Distributed under the Apache 2.0 license",
-        "SPDX-License-Identifier: Apache-2.0",
-    ),
-    "MIT": (
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-        "documentation files (the Software), to deal in the Software without restriction",
-        "Released under the MIT License",
-        "Licensed under the terms of the MIT license",
-        "SPDX-License-Identifier: MIT",
-    ),
-    "BSD": (
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
-        "Use of this source code is governed by a BSD-style license",
-        "Released under the BSD 3-Clause License",
-        "SPDX-License-Identifier: BSD-2-Clause",
-    ),
-    "GPL": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-        "Public License as published by the Free Software Foundation",
-        "Licensed under the GNU General Public License, version 3",
-        "Released under the GNU GPL",
-        "SPDX-License-Identifier: GPL-2.0",
-    ),
-    "LGPL": (
-        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
-        "General Public License as published by the Free Software Foundation",
-        "Licensed under the GNU Lesser General Public License, version 3",
-        "SPDX-License-Identifier: LGPL-2.1",
-    ),
-    "AGPL": (
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
-        "General Public License as published by the Free Software Foundation",
-        "Licensed under the GNU Affero General Public License, version 3",
-        "SPDX-License-Identifier: AGPL-3.0",
-    ),
-    "MPL": (
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-        "Licensed under the Mozilla Public License, version 2.0",
-        "SPDX-License-Identifier: MPL-2.0",
-    ),
-    "CC-BY": (
-        "This work is licensed under a Creative Commons Attribution 4.0 International License",
-        "Licensed under CC BY 4.0",
-    ),
-    "CC-BY-SA": (
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
-        "Text is available under the Creative Commons Attribution-ShareAlike License",
-        "Licensed under CC BY-SA 4.0",
-    ),
-    "CC-BY-NC": (
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-        "Licensed under CC BY-NC 4.0",
-        "Licensed under CC BY-NC-SA 4.0",
-        "Licensed under CC BY-NC-ND 4.0",
-    ),
-    "CC-BY-ND": (
-        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
-        "Licensed under CC BY-ND 4.0",
-    ),
-    "public-domain": (
-        "This is free and unencumbered software released into the public domain",
-        "This work has been dedicated to the public domain",
-        "This work is marked with CC0 1.0 Universal",
-    ),
-    "proprietary": (
-        "All rights reserved",
-        "Unauthorized copying of this file, via any medium, is strictly prohibited",
-        "No part of this publication may be reproduced without the prior written permission of the publisher",
-    ),
-}
-
-# Made-up sentences that use the words of licences but grant nothing.
-ORDINARY_SENTENCES = (
-    "She renewed her driving license at the public office on Monday.",
-    "The restaurant is licensed to serve wine under the new rules.",
-    "Version 2.0 of the software was released last spring.",
-    "The general public may use the library free of charge.",
-    "The Apache lived in the mountains, and the gnu lives on the plains.",
-    "He studied at MIT and later went to work for Mozilla.",
-    "All seats in the front row are reserved for guests.",
-    "The foundation defends the human rights of all workers.",
-    "This program writes a copy of the source file to a binary format.",
-    "Under the terms of the deal, the company may obtain a new domain.",
-    "The House of Commons debated creative work and international trade.",
-    "You can modify the code if the following test fails.",
-    "Smoking is strictly prohibited without written permission.",
-    "The score rose from 3.0 to 4.0, as published by the authors.",
-    "Please send the documentation to me and cc the publisher.",
-    "Ich fahre mit dem Zug, et sa voiture reste ici.",
-)
 
+class Family(NamedTuple):
+    """``names`` can stand in a sentence that grants the licence. ``notices`` are its title and standard passages."""
 
-def labelled_paragraphs(
-    notices: Mapping[str, Sequence[str]] = NOTICES, per_family: int = 120, seed: int = 0
-) -> list[dict[str, str]]:
-    """``text, family``: notices with a few words left out, amid other sentences, and half as many unknowns.
+    names: Sequence[str]
+    notices: Sequence[str]
 
-    An unknown paragraph is the same kind of prose around a few scattered words of a notice.
-    """
-    draw = random.Random(seed)
 
-    def amid_prose(words: Sequence[str]) -> str:
-        sentences = [" ".join(words), *draw.sample(ORDINARY_SENTENCES, draw.randrange(3))]
-        return " ".join(draw.sample(sentences, len(sentences)))
+# Names, titles and passages as the licences' stewards publish them.
+FAMILIES = {
+    "Apache": Family(
+        ("the Apache License", "the Apache 2.0 license", "the Apache Software License", "Apache-2.0"),
+        (
+            "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+            "Licensed under the Apache License, Version 2.0",
+            "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+            "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements",
+        ),
+    ),
+    "MIT": Family(
+        ("the MIT License", "an MIT-style license", "MIT"),
+        (
+            "The MIT License (MIT)",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+            "associated documentation files (the Software), to deal in the Software without restriction",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial "
+            "portions of the Software",
+        ),
+    ),
+    "BSD": Family(
+        ("the BSD License", "a BSD-style license", "the BSD 3-Clause License", "the 2-clause BSD license", "BSD-2-Clause"),
+        (
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met",
+            "Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+            "following disclaimer",
+            "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+            "following disclaimer in the documentation and/or other materials provided with the distribution",
+        ),
+    ),
+    "GPL": Family(
+        ("the GNU General Public License", "the GNU GPL", "the GPL", "GPL-2.0", "GPL-3.0", "GPLv2", "GPLv3"),
+        (
+            "GNU General Public License Version 2, June 1991",
+            "GNU General Public License Version 3, 29 June 2007",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation",
+            "You should have received a copy of the GNU General Public License along with this program",
+        ),
+    ),
+    "LGPL": Family(
+        (
+            "the GNU Lesser General Public License",
+            "the GNU Library General Public License",
+            "the GNU LGPL",
+            "the LGPL",
+            "LGPL-2.1",
+            "LGPL-3.0",
+            "LGPLv3",
+        ),
+        (
+            "GNU Lesser General Public License Version 2.1, February 1999",
+            "GNU Lesser General Public License Version 3, 29 June 2007",
+            "GNU Library General Public License Version 2, June 1991",
+            "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+            "General Public License as published by the Free Software Foundation",
+            "You should have received a copy of the GNU Lesser General Public License along with this library",
+            "This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 "
+            "of the GNU General Public License, supplemented by the additional permissions listed below",
+        ),
+    ),
+    "AGPL": Family(
+        ("the GNU Affero General Public License", "the GNU AGPL", "the AGPL", "AGPL-3.0", "AGPLv3"),
+        (
+            "GNU Affero General Public License Version 3, 19 November 2007",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+            "General Public License as published by the Free Software Foundation",
+            "You should have received a copy of the GNU Affero General Public License along with this program",
+        ),
+    ),
+    "GFDL": Family(
+        ("the GNU Free Documentation License", "the GNU FDL", "the GFDL", "GFDL-1.3"),
+        (
+            "GNU Free Documentation License Version 1.2, November 2002",
+            "GNU Free Documentation License Version 1.3, 3 November 2008",
+            "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free "
+            "Documentation License, with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",
+        ),
+    ),
+    "MPL": Family(
+        ("the Mozilla Public License", "the MPL", "MPL-2.0", "MPL-1.1"),
+        (
+            "Mozilla Public License Version 1.1",
+            "Mozilla Public License Version 2.0",
+            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "You may obtain a copy of the License at http://www.mozilla.org/MPL/",
+        ),
+    ),
+    "CC-BY": Family(
+        ("a Creative Commons Attribution License", "CC BY 4.0", "CC BY 3.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License",),
+    ),
+    "CC-BY-SA": Family(
+        ("the Creative Commons Attribution-ShareAlike License", "CC BY-SA 4.0", "CC BY-SA"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",),
+    ),
+    "CC-BY-NC": Family(
+        ("a Creative Commons Attribution-NonCommercial License", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND"),
+        (
+            "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+            "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+            "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+        ),
+    ),
+    "CC-BY-ND": Family(
+        ("a Creative Commons Attribution-NoDerivatives License", "CC BY-ND 4.0", "CC BY-ND"),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",),
+    ),
+    "public-domain": Family(
+        ("the Unlicense", "CC0", "CC0-1.0"),
+        (
+            "This is free and unencumbered software released into the public domain",
+            "This work has been dedicated to the public domain",
+            "CC0 1.0 Universal",
+        ),
+    ),
+    "proprietary": Family(
+        (),
+        (
+            "All rights reserved",
+            "Unauthorized copying of this file, via any medium, is strictly prohibited",
+            "No part of this publication may be reproduced without the prior written permission of the publisher",
+        ),
+    ),
+}
 
-    paragraphs = []
-    for family, texts in notices.items():
-        for number in range(per_family):
-            words = texts[number % len(texts)].split()
-            paragraphs.append({"text": amid_prose([word for word in words if draw.random() > 0.05]), "family": family})
-            if number % 2:
-                scattered = draw.sample(words, draw.randint(0, min(4, len(words) // 3)))
-                paragraphs.append({"text": amid_prose(scattered), "family": UNKNOWN})
-    return paragraphs
+# Licences of no family above, and passages of theirs that resemble a family's. A model learns them as unknown.
+UNLISTED = Family(
+    (
+        "the Apple Public Source License",
+        "the Artistic License",
+        "the Boost Software License",
+        "the Common Development and Distribution License",
+        "the Common Public License",
+        "the Eclipse Public License",
+        "the European Union Public License",
+        "the GNU All-Permissive License",
+        "the ISC License",
+        "the LaTeX Project Public License",
+        "the Microsoft Public License",
+        "the Nethack General Public License",
+        "the Open Data Commons Attribution License",
+        "the Python Software Foundation License",
+        "the SIL Open Font License",
+        "the zlib License",
+        "a Creative Commons Sampling Plus License",
+        "EPL-2.0",
+        "OSL-3.0",
+        "CDDL-1.1",
+    ),
+    (
+        "Eclipse Public License Version 2.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
+        "and accompanying documentation covered by this license",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+        "The Free Software Foundation may publish new, revised versions of this License from time to time",
+        "Everyone is permitted to copy and distribute verbatim copies of this license document",
+    ),
+)

@@ -1,8 +1,9 @@
 """Licence scans by a trained paragraph classifier, in DataFrame operations alone.
 
-A multinomial logistic regression over sparse word n-grams names the licence family of each paragraph, or
-``unknown``. Its probabilities are calibrated on held-out paragraphs. A prediction counts only if the paragraph also
-holds enough of one of that family's notices.
+A multinomial logistic regression over sparse word n-grams names the licence family of each paragraph, or ``unknown``.
+That class stands for other licences and for mere talk of licences too, and is calibrated on wordings and licences
+that training never saw. A prediction counts only if the paragraph holds what is distinctive in one of the family's
+templates. A document's family is that with most evidence over all its paragraphs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,29 +12,36 @@ from itertools import product
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swarmlens.llm.corpus import Keep, document_key, literal_rows, literal_table, or_empty, sample_per_label
-from swarmlens.llm.license_notices import NOTICES, UNKNOWN, labelled_paragraphs
+from swarmlens.llm.license_examples import granting_phrases, labelled_paragraphs
+from swarmlens.llm.license_notices import FAMILIES, UNKNOWN, Family
 from swarmlens.operators.joins import attach
 from swarmlens.workspace import materialize
 
 # A blank line, or a line break after the end of a sentence. A notice that is wrapped over lines stays together.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\n)|(?<=[.!?]\r\n))"
 _WORD_BREAK = r"[\x00-\x2F\x3A-\x60\x7B-\x7F -¿ -⁯]+"
+# A word of denial. The pattern starts with a plain letter so that searching for it is fast.
+_DENIAL = r"n(?:(?<=\bn)(?:ot|ever|either|or|one|othing|o\s+longer)|(?<=cann)ot|['’]t)\b"
+# A clause with a denial grants nothing. It ends at punctuation, or at a word that takes the denial back.
+_CLAUSE_BREAK = r"(?<=[.,;:!?()])\s|\s(?=\(|(?:but|except|unless|and)\b)"
 _MAX_FAMILIES = 128
 _CALIBRATION_SHARE = 5
+# With examples of only one family, the regression's intercept is infinite.
+_LARGEST_INTERCEPT = 30.0
 _TEMPERATURES = (0.5, 0.625, 0.75, 0.875, 1.0, 1.25, 1.5, 2.0, 3.0)
-_UNKNOWN_SHIFTS = (-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0)
+_UNKNOWN_SHIFTS = (-3.0, -2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 2.0, 3.0)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
     """``weights`` has a row ``gram, weights`` for each n-gram of the model, with one weight for each family.
 
-    ``templates`` has a row ``family, templates`` with the text and the n-grams of each notice. The first family is
-    ``unknown``; calibration adds ``unknown_shift`` to its logit and divides all logits by ``temperature``.
+    ``templates`` has a row ``family, templates`` with the text of each template and its weighted n-grams. The first
+    family is ``unknown``; calibration adds ``unknown_shift`` to its logit and divides all logits by ``temperature``.
     """
 
     families: Sequence[str]
@@ -47,62 +55,69 @@ class LicenseModel:
 def fit_licenses(
     spark: SparkSession,
     examples: DataFrame | None = None,
-    notices: Mapping[str, Sequence[str]] = NOTICES,
+    families: Mapping[str, Family] = FAMILIES,
     *,
     rows_per_family: int = 2000,
     max_features: int = 20_000,
 ) -> LicenseModel:
-    """Learn from ``examples`` (``text, family``), by default from paragraphs made of the ``notices``.
+    """Learn from ``examples`` (``text, family``), by default from paragraphs composed of the ``families``' wording.
 
-    At most ``rows_per_family`` examples are used for each family, a fifth of them only for calibration. The model
-    has the ``max_features`` most frequent words and word pairs that aren't made of stop words alone, which bounds
-    what a scan broadcasts. Examples of a family without notices count as ``unknown``.
+    At most ``rows_per_family`` distinct examples are used for each family. Those with a true ``calibrates`` serve only
+    for calibration; without that column a random fifth does. The model has the ``max_features`` most frequent words
+    and word pairs that aren't made of stop words alone, which bounds what a scan broadcasts.
+
+    Examples of another family count as ``unknown``, and those without one teach nothing. If nothing is left to learn
+    from, the model finds no licence anywhere.
     """
     if examples is None:
-        examples = materialize(literal_table(spark, labelled_paragraphs(notices), "text string, family string"))
-    families = [UNKNOWN, *notices]
-    label = F.greatest(F.array_position(F.lit(families), F.col("family")) - 1, F.lit(0)).alias("label")
-    distinct = examples.where("family IS NOT NULL").select(or_empty("text").alias("text"), label).distinct()
+        examples = _composed_examples(spark, families)
+    if "calibrates" not in examples.columns:
+        examples = examples.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0)
+    names = [UNKNOWN, *families]
+    label = F.greatest(F.array_position(F.lit(names), F.col("family")) - 1, F.lit(0)).alias("label")
+    labelled = examples.where("family IS NOT NULL").groupBy(or_empty("text").alias("text"), label)
+    distinct = labelled.agg(F.expr("bool_and(calibrates <=> true) AS calibrates"))
     sample = sample_per_label(distinct, rows_per_family, F.col("text"), _MAX_FAMILIES)
-    sample = sample.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0)
-    sample = materialize(sample.repartition(1).sortWithinPartitions("draw"))
+    sample = materialize(sample.repartition(1).sortWithinPartitions("draw").withColumn("words", _words("text")))
 
-    training = sample.where("NOT calibrates").select("label", _grams(_words("text")).alias("grams"))
-    vocabulary = _vocabulary(training, max_features)
-    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(training)
-    fitted = LogisticRegression(family="multinomial", regParam=3e-4, standardization=False, tol=1e-3).fit(vectors)
-    columns = fitted.coefficientMatrix.toArray().T.round(4).tolist()
-    weights = [{"gram": gram, "weights": column} for gram, column in zip(vocabulary, columns)]
-    model = LicenseModel(
-        families=families[: fitted.numClasses],
-        weights=materialize(literal_table(spark, weights, "gram string, weights array<double>")),
-        intercepts=fitted.interceptVector.toArray().tolist(),
-        templates=_templates(spark, notices, vocabulary),
-    )
+    training = sample.where("NOT calibrates").select("label", F.array_distinct(_grams(F.col("words"))).alias("grams"))
+    weights, intercepts = _regression(training, _vocabulary(training, max_features))
+    weights = materialize(literal_table(spark, weights, "gram string, weights array<double>"))
+    model = LicenseModel(names[: len(intercepts)], weights, intercepts, _templates(families, training, weights))
     return _calibrate(model, sample.where("calibrates"))
 
 
 def classify_paragraphs(docs: DataFrame, model: LicenseModel) -> DataFrame:
-    """``document, paragraph, family, probability, template, similarity`` for the paragraphs of each whole ``text``.
+    """``document, paragraph, family, probability, template, similarity, evidence`` for the paragraphs of each ``text``.
 
-    ``paragraph`` counts from 0. ``similarity`` is the share of the n-grams of the family's closest ``template``
-    that the paragraph holds. A paragraph without any n-gram of the model is ``unknown`` and gives no row.
+    ``paragraph`` counts from 0, and clauses with a denial are passed over. The n-grams of a template weigh by how
+    distinctive they are of its family. ``similarity`` is the share of that weight which the paragraph holds, and
+    ``evidence`` is that share times the n-grams held, so a long notice counts for more than a name. The ``template``
+    is the closest one. A paragraph without any n-gram of the model is ``unknown`` and gives no row.
     """
     paragraphs = docs.select(
         document_key(), F.posexplode(F.split(or_empty("text"), _PARAGRAPH_BREAK)).alias("paragraph", "text")
     )
-    scored = _logits(paragraphs, ["document", "paragraph"], model)
+    scored = _logits(paragraphs.withColumn("words", _words("text")), ["document", "paragraph"], model)
     scored = scored.withColumn("odds", _odds(len(model.families), F.lit(model.temperature), F.lit(model.unknown_shift)))
     family = F.element_at(F.lit(list(model.families)), F.array_position("odds", F.array_max("odds")).cast("int"))
     predicted = scored.withColumns({"family": family, "probability": F.array_max("odds") / _total("odds")})
 
     def comparison(template: Column) -> Column:
-        shared = F.size(F.array_intersect(template["grams"], "grams"))
-        return F.struct((shared / F.size(template["grams"])).alias("similarity"), template["text"].alias("template"))
+        held = F.filter(template["grams"], lambda entry: F.array_contains("grams", entry["gram"]))
+        similarity = F.round(_total(held["weight"]) / _total(template["grams"]["weight"]), 6).alias("similarity")
+        return F.struct(similarity, (similarity * F.size(held)).alias("evidence"), template["text"].alias("text"))
 
     compared = predicted.join(F.broadcast(model.templates), "family", "left")
-    compared = compared.withColumn("closest", F.array_max(F.transform("templates", comparison)))
-    return compared.select("document", "paragraph", "family", "probability", "closest.template", "closest.similarity")
+    return compared.withColumn("matches", F.transform("templates", comparison)).selectExpr(
+        "document",
+        "paragraph",
+        "family",
+        "round(probability, 6) AS probability",
+        "array_max(matches).text AS template",
+        "array_max(matches).similarity AS similarity",
+        "round(array_max(matches.evidence), 6) AS evidence",
+    )
 
 
 def scan_licenses(
@@ -110,43 +125,65 @@ def scan_licenses(
     model: LicenseModel,
     *,
     min_probability: float = 0.5,
-    min_similarity: float = 0.5,
+    min_similarity: float = 0.6,
+    min_share: float = 0.3,
     keep: Keep = ("doc_id",),
 ) -> DataFrame:
-    """``<keep>, family, probability, similarity, paragraph, template, families, n_unconfirmed`` for each row.
+    """``<keep>, family, evidence, probability, similarity, paragraph, template, families, n_unconfirmed`` for each row.
 
-    A paragraph is confirmed from ``min_probability`` and ``min_similarity`` on. ``family`` is that of the likeliest
-    confirmed paragraph, of equal ones the first, and ``families`` lists all confirmed ones. ``n_unconfirmed``
-    counts the other paragraphs that the classifier took for a licence, which are worth a look.
+    A paragraph is confirmed from ``min_probability`` and ``min_similarity`` on. A family's ``evidence`` is the sum
+    over its confirmed paragraphs, each times its probability. ``family`` is that with most, and the details are those
+    of its strongest paragraph; ties go to the earlier one. ``families`` lists all with ``min_share`` of that evidence
+    or more, so a licence that a long one names in passing isn't listed. ``n_unconfirmed`` counts the other paragraphs
+    that the classifier took for a licence, which are worth a look.
 
-    A text without a confirmed paragraph, such as a null or empty one, is ``unknown`` with null details. Ids may be
-    null or repeated, each repeat of a row gets the same result, no rows give no rows, and other columns are ignored.
+    A text without a confirmed paragraph, such as a null or empty one, is ``unknown`` with null details, and a very
+    long one is read whole. Ids may be null or repeated, each repeat of a row gets the same result, no rows give no
+    rows, and other columns are ignored.
     """
     confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
-    finding = F.expr(
-        "struct(round(probability, 6) AS probability, -paragraph, paragraph, family, similarity, template)"
-    )
+    strength = F.expr("CAST(probability * evidence AS decimal(20, 6))")
+    finding = F.struct(strength, -F.col("paragraph"), "paragraph", "probability", "similarity", "template")
+    support = F.when(F.isnotnull("evidence"), F.struct("evidence", "best", "family"))
     findings = (
         classify_paragraphs(docs, model)
         .where(F.col("family") != UNKNOWN)
-        .groupBy("document")
+        .groupBy("document", "family")
         .agg(
+            F.sum(F.when(confirmed, strength)).cast("double").alias("evidence"),
             F.max(F.when(confirmed, finding)).alias("best"),
-            F.sort_array(F.collect_set(F.when(confirmed, F.col("family")))).alias("families"),
             F.count_if(~F.coalesce(confirmed, F.lit(False))).alias("n_unconfirmed"),
         )
+        .groupBy("document")
+        .agg(F.max(support).alias("main"), F.collect_list(support).alias("all"), F.sum("n_unconfirmed").alias("doubts"))
     )
+    listed = F.filter("all", lambda each: each["evidence"] >= min_share * F.col("main.evidence"))["family"]
     return attach(docs.select(document_key(), F.struct(*keep).alias("row")), findings, ["document"], "left").select(
         "row.*",
-        F.coalesce("best.family", F.lit(UNKNOWN)).alias("family"),
-        *(f"best.{name}" for name in ("probability", "similarity", "paragraph", "template")),
-        F.expr("coalesce(families, array()) AS families"),
-        F.expr("coalesce(n_unconfirmed, 0) AS n_unconfirmed"),
+        F.coalesce("main.family", F.lit(UNKNOWN)).alias("family"),
+        "main.evidence",
+        *(f"main.best.{name}" for name in ("probability", "similarity", "paragraph", "template")),
+        F.coalesce(F.sort_array(listed), F.array()).alias("families"),
+        F.expr("coalesce(doubts, 0) AS n_unconfirmed"),
     )
 
 
+def _composed_examples(spark: SparkSession, families: Mapping[str, Family]) -> DataFrame:
+    held_out = labelled_paragraphs(families, per_name=6, held_out=True)
+    rows = [*labelled_paragraphs(families), *({**row, "calibrates": True} for row in held_out)]
+    return materialize(literal_table(spark, rows, "text string, family string, calibrates boolean"))
+
+
 def _words(text: str) -> Column:
-    return F.split(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), _WORD_BREAK)
+    """The words outside the clauses that hold a denial."""
+
+    def affirmed(lowered: Column) -> Column:
+        clauses = F.filter(F.split(lowered, _CLAUSE_BREAK), lambda clause: ~clause.rlike(_DENIAL))
+        return F.when(lowered.rlike(_DENIAL), F.array_join(clauses, " ")).otherwise(lowered)
+
+    # The array of one element gives the lowered text a name, so that it is computed once.
+    lowered = F.array(F.replace(F.lower(text), F.lit("licence"), F.lit("license")))
+    return F.split(F.transform(lowered, affirmed)[0], _WORD_BREAK)
 
 
 def _grams(words: Column) -> Column:
@@ -159,23 +196,47 @@ def _vocabulary(training: DataFrame, size: int) -> list[str]:
     parts = F.split("gram", " ")
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     is_telling = (F.size(F.array_except(parts, stop_words)) > 0) & ~F.array_contains(parts, "")
-    grams = training.select(F.explode(F.array_distinct("grams")).alias("gram")).where(is_telling)
+    grams = training.select(F.explode("grams").alias("gram")).where(is_telling)
     frequent = grams.groupBy("gram").count().where("count > 2").orderBy(F.desc("count"), "gram").limit(size)
     return [row.gram for row in frequent.collect()]
 
 
-def _templates(spark: SparkSession, notices: Mapping[str, Sequence[str]], vocabulary: Sequence[str]) -> DataFrame:
-    rows = [{"family": family, "text": text} for family, texts in notices.items() for text in texts]
-    known = F.array_intersect(_grams(_words("text")), F.split(F.lit(",".join(vocabulary)), ","))
-    templates = literal_table(spark, rows, "family string, text string").withColumn("grams", known)
-    usable = templates.where(F.size("grams") > 0)
-    return materialize(usable.groupBy("family").agg(F.collect_list(F.struct("text", "grams")).alias("templates")))
+def _regression(training: DataFrame, vocabulary: Sequence[str]) -> tuple[list[dict], list[float]]:
+    """The weights of each n-gram, and the intercepts."""
+    if not vocabulary or training.where("label > 0").isEmpty():
+        return [], [0.0]
+    vectors = CountVectorizerModel.from_vocabulary(vocabulary, "grams", "features", binary=True).transform(training)
+    fitted = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, tol=1e-3).fit(vectors)
+    columns = fitted.coefficientMatrix.toArray().T.round(4).tolist()
+    intercepts = fitted.interceptVector.toArray().clip(-_LARGEST_INTERCEPT, _LARGEST_INTERCEPT)
+    return [{"gram": gram, "weights": column} for gram, column in zip(vocabulary, columns)], intercepts.tolist()
+
+
+def _templates(families: Mapping[str, Family], training: DataFrame, weights: DataFrame) -> DataFrame:
+    """An n-gram weighs the square of its family's share in its use, where each class counts by its rate of use."""
+    rows = [
+        {"label": label, "family": name, "text": text}
+        for label, (name, family) in enumerate(families.items(), 1)
+        for text in granting_phrases(family)
+    ]
+    templates = literal_table(training.sparkSession, rows, "label bigint, family string, text string")
+    grams = templates.withColumn("gram", F.explode(F.array_distinct(_grams(_words("text")))))
+    uses = training.withColumn("size", F.count("*").over(Window.partitionBy("label")))
+    rates = uses.withColumn("gram", F.explode("grams")).groupBy("label", "gram").agg(F.expr("count(*) / max(size) rate"))
+    share = F.col("rate") / F.sum("rate").over(Window.partitionBy("gram"))
+    distinctive = rates.withColumn("weight", F.round(share**2, 6)).where("weight > 0").join(weights, "gram", "left_semi")
+    return materialize(
+        grams.join(distinctive, ["label", "gram"])
+        .groupBy("family", "text")
+        .agg(F.sort_array(F.collect_set(F.struct("gram", "weight"))).alias("grams"))
+        .groupBy("family")
+        .agg(F.collect_list(F.struct("text", "grams")).alias("templates"))
+    )
 
 
 def _logits(paragraphs: DataFrame, keys: Sequence[str], model: LicenseModel) -> DataFrame:
-    """``<keys>, grams, logits``. Only the few n-grams that the model knows leave the task that read the text."""
-    words = paragraphs.select(*keys, _words("text").alias("words"))
-    grams = words.select(*keys, F.explode(_grams(F.col("words"))).alias("gram"))
+    """``<keys>, grams, logits`` from ``words``. Only the few n-grams that the model knows leave their task."""
+    grams = paragraphs.select(*keys, F.explode(_grams(F.col("words"))).alias("gram"))
     known = grams.join(F.broadcast(model.weights.select("gram")), "gram", "left_semi").distinct()
     logits = [intercept + F.sum(F.col("weights")[index]) for index, intercept in enumerate(model.intercepts)]
     weighted = known.join(F.broadcast(model.weights), "gram")
@@ -188,7 +249,7 @@ def _odds(n_families: int, temperature: Column, unknown_shift: Column) -> Column
     return F.array(*(F.exp(logit / temperature) for logit in (logits[0] + unknown_shift, *logits[1:])))
 
 
-def _total(values: str) -> Column:
+def _total(values: Column | str) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 

@@ -1,18 +1,26 @@
-"""Licence scans on wordings that the classifier wasn't trained on. The paragraphs are made up."""
+"""Licence scans on wordings and licences that training never saw, and against a plain scorer.
+
+The paragraphs are made up. The whole licences are those that the operating system carries, if it does.
+"""
 
 import random
 import re
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from swarmlens.llm.license_notices import UNKNOWN, labelled_paragraphs
+from swarmlens.llm import queries
+from swarmlens.llm.license_examples import labelled_paragraphs
+from swarmlens.llm.license_notices import UNKNOWN
 from swarmlens.llm.licenses import classify_paragraphs, fit_licenses, scan_licenses
 from tests.llm.made_up_text import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import final_plan, rows
+from tests.made_up import frame
+from tests.support import final_plan, rows, sample_folder
 
 WORDINGS = {
-    'This file is licensed under the Apache License,\nVersion 2.0 (the "License"); see the notice.': "Apache",
+    'This file is licensed under the Apache License,\nVersion 2.0 (the "License"); you may not remove this.': "Apache",
     "The code on this site is released under the MIT licence.": "MIT",
     "Redistribution and use in source and binary forms are permitted provided that these conditions are met.": "BSD",
     "Our tool is licensed under the GNU General Public License, version 2 or later.": "GPL",
@@ -21,10 +29,31 @@ WORDINGS = {
     "Photos are licensed under CC BY-SA 3.0.": "CC-BY-SA",
     "This post is licensed under a Creative Commons Attribution-NonCommercial 4.0 License.": "CC-BY-NC",
     "© 2031 Example Ltd. All Rights Reserved.": "proprietary",
+    "It is not licensed under the GNU GPL but released under the Mozilla Public License.": "MPL",
+    "It is released under the MIT License and does not come with support.": "MIT",
     "My fishing license expires in May, so the general public must wait.": UNKNOWN,
     "Apache helicopters flew over the reserved area at version speed.": UNKNOWN,
     "Er kam mit dem Rad.": UNKNOWN,
 }
+UNSEEN_LICENSES = ("Server Side Public", "Academic Free", "Business Source", "Zope Public", "PostgreSQL", "GNU Verbatim")
+DENIALS = (
+    "This project is not licensed under {}.",
+    "The code isn't released under {}.",
+    "It is no longer distributed under the terms of {}.",
+    "None of these files are available under {}.",
+    "Being licensed under {} was never an option.",
+)
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+WHOLE_LICENSES = {
+    "Apache": ["Apache-2.0"],
+    "BSD": ["BSD"],
+    "GPL": ["GPL-1", "GPL-2", "GPL-3"],
+    "LGPL": ["LGPL-2", "LGPL-2.1", "LGPL-3"],
+    "MPL": ["MPL-1.1", "MPL-2.0"],
+    "public-domain": ["CC0-1.0"],
+    "GFDL": ["GFDL-1.2", "GFDL-1.3"],
+    UNKNOWN: ["Artistic"],
+}
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +61,31 @@ def model(spark):
     return fit_licenses(spark)
 
 
+def plain_scanner(model):
+    """A function from a text to its family and that family's evidence."""
+    weights, templates = dict(model.weights.collect()), dict(model.templates.collect())
+    denial = re.compile(r"\b(not|never|neither|nor|none|nothing|no\s+longer|cannot)\b|n['’]t\b")
+
+    def scan(text):
+        evidence = Counter()
+        for paragraph in re.split(r"\n\s*\n|(?<=[.!?])\r?\n", (text or "").lower().replace("licence", "license")):
+            clauses = re.split(r"(?<=[.,;:!?()])\s|\s(?=\(|(?:but|except|unless|and)\b)", paragraph)
+            words = re.findall(r"[^\W_]+", " ".join(clause for clause in clauses if not denial.search(clause)))
+            grams = {*words, *map(" ".join, zip(words, words[1:]))} & weights.keys()
+            logits = np.sum([model.intercepts, *map(weights.get, grams)], axis=0)
+            logits[0] += model.unknown_shift
+            odds = np.exp(logits / model.temperature)
+            family, probability = model.families[odds.argmax()], odds.max() / odds.sum()
+            known = [dict(template.grams) for template in templates.get(family, ())]
+            similarities = [sum(map(each.get, each.keys() & grams)) / sum(each.values()) for each in known]
+            if probability >= 0.5 and max(similarities, default=0) >= 0.6:
+                evidence[family] += probability * max(s * len(each.keys() & grams) for s, each in zip(similarities, known))
+        family, total = (evidence.most_common(1) or [(UNKNOWN, None)])[0]
+        return family, pytest.approx(total, abs=1e-3)
+
+    return scan
+
+
 def test_notices_are_found_amid_prose_and_talk_of_licences_is_not(spark, model):
     rng = random.Random(1)
     texts = [f"First paragraph.\n\n{wording}\n{prose(rng, 80)}" for wording in WORDINGS]
@@ -41,8 +95,29 @@ def test_notices_are_found_amid_prose_and_talk_of_licences_is_not(spark, model):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(scanned))
 
 
-def test_fresh_paragraphs_are_classified_well_with_calibrated_probabilities(spark, model):
-    fresh = labelled_paragraphs(per_family=40, seed=99)
+def test_unlisted_licences_and_denials_are_unknown(spark, model):
+    names = [f"the {name} License" for name in (*UNSEEN_LICENSES, "Eclipse Public", "Artistic", "zlib", "ISC")]
+    grants = ("Licensed under {}, version 2.0.", "Released under {}.", "This work is licensed under {}, version 3.")
+    texts = [grant.format(name) for grant in grants for name in [*names, "EUPL", "the WTFPL"]]
+    texts += [denial.format(name) for denial in DENIALS for name in ("the MIT License", "the GNU GPL", "CC BY-NC 4.0")]
+    assert not re.search("|".join(UNSEEN_LICENSES), str([*labelled_paragraphs(), *labelled_paragraphs(held_out=True)]))
+    found = scan_licenses(documents(spark, texts), model).where(f"family <> '{UNKNOWN}'").collect()
+    assert [(texts[row.doc_id], row.family) for row in found] == []
+
+
+def test_whole_licences_get_their_own_family_and_none_that_they_mention(spark, model):
+    files = {SYSTEM_LICENSES / name: family for family, names in WHOLE_LICENSES.items() for name in names}
+    if not all(map(Path.exists, files)):
+        pytest.skip("the operating system carries no licence texts")
+    texts = [path.read_text() for path in files]
+    scanned = rows(scan_licenses(documents(spark, texts), model).select("doc_id", "family", "evidence", "families"))
+    assert [row[3] for row in scanned] == [[family] * (family != UNKNOWN) for family in files.values()]
+    assert [row[1:3] for row in scanned] == list(map(plain_scanner(model), texts))
+
+
+@pytest.mark.parametrize("held_out", [False, True])
+def test_fresh_paragraphs_are_classified_well_with_calibrated_probabilities(spark, model, held_out):
+    fresh = labelled_paragraphs(per_name=7, held_out=held_out, seed=99)
     predicted = classify_paragraphs(documents(spark, [each["text"] for each in fresh]), model).collect()
     right = [row.family == fresh[row.document.doc_id]["family"] for row in predicted]
     assert np.mean(right) > 0.93
@@ -50,7 +125,7 @@ def test_fresh_paragraphs_are_classified_well_with_calibrated_probabilities(spar
 
 
 def test_a_prediction_that_no_template_confirms_does_not_count(spark, model):
-    docs = documents(spark, ["The library is licensed under the GNU Lesser General Public License."])
+    docs = documents(spark, [wording for wording, family in WORDINGS.items() if family == "BSD"])
     assert rows(scan_licenses(docs, model, min_similarity=1.0).select("family", "n_unconfirmed")) == [(UNKNOWN, 1)]
 
 
@@ -65,5 +140,22 @@ def test_odd_rows_ties_and_a_notice_at_the_end_of_a_very_long_text(spark, model)
     assert [row.families for row in found if row.doc_id == 60] == [["MIT", "proprietary"]]
 
 
+@pytest.mark.parametrize("family", [None, "other", "MIT"])
+def test_examples_of_no_or_only_one_family(spark, family):
+    examples = frame(spark, "text string, family string", [(f"Under the MIT License {n}", family) for n in range(9)])
+    scanned = scan_licenses(documents(spark, ["Released under the MIT License."]), fit_licenses(spark, examples))
+    assert scanned.first().family == ("MIT" if family == "MIT" else UNKNOWN)
+
+
 def test_no_documents(spark, model):
     assert scan_licenses(documents(spark, []), model).collect() == []
+
+
+def test_the_sample_against_the_plain_scorer(spark, model, monkeypatch):
+    monkeypatch.setattr(queries, "fit_licenses", lambda _: model)
+    folder, scan = sample_folder("sf0.01"), plain_scanner(model)
+    docs = rows(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    scanned = rows(queries.license_families(spark, folder).select("doc_id", "family", "evidence"))
+    assert scanned == [(doc_id, *scan(text)) for doc_id, text in docs]
+    notice = re.compile("icensed under|Released under the MIT|All rights reserved")
+    assert [family != UNKNOWN for _, family, _ in scanned] == [bool(notice.search(text)) for _, text in docs]
