@@ -136,11 +136,8 @@ class Words:
     n_texts: int
 
     @staticmethod
-    def of(texts: pa.Array, longest: int | None = None) -> Words:
-        """Split ``texts``. A run of more than ``longest`` characters becomes several words."""
+    def of(texts: pa.Array) -> Words:
         pieces = pc.ascii_split_whitespace(texts)
-        if longest and (pc.max(pc.binary_length(pieces.flatten())).as_py() or 0) > longest:
-            pieces = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, rf"[^ \t-\r]{{{longest}}}", r"\0 "))
         filled = pc.not_equal(pieces.flatten(), "")
         encoded = pieces.flatten().filter(filled).dictionary_encode()
         owners = pc.list_parent_indices(pieces).filter(filled).to_numpy()
@@ -167,13 +164,6 @@ def matches(texts: pa.Array, pattern: str) -> np.ndarray:
     return pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)
 
 
-def code_points(words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The characters of all words, each word between two spaces, and the word that each belongs to."""
-    joined = "".join(f" {word} " for word in words).encode("utf-32-le")
-    lengths = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    return np.frombuffer(joined, np.uint32).astype(np.uint64), np.repeat(np.arange(len(words)), lengths)
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start, ..., start + length - 1``, end to end."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())

@@ -5,10 +5,9 @@ per token, mojibake falls back to raw bytes, and lists or loops use few differen
 the language and on the length of a text, so each document is held against a band around the median of its peers.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swarmlens.llm.batches import Words, matches, measure_text, ranges, tally
+from swarmlens.llm.batches import Measure, Words, matches, measure_text, tally
 from swarmlens.llm.corpus import Keep, lookup, measured
 from swarmlens.llm.text_statistics import TextStatistics, fails_basic_rule, text_statistics
+from swarmlens.llm.text_tokens import Tokenizer
 from swarmlens.llm.vocabularies import Vocabulary
 from swarmlens.workspace import materialize
 
@@ -28,9 +28,6 @@ STANDARD_VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Thai", "Hangul", "Hiragana", "Han")
 _SCRIPT_PATTERNS = {**{name: rf"\p{{{name}}}" for name in SCRIPTS}, "Other": r"\pL"}
 
-# Merging byte pairs is quadratic in the length of a word, so longer runs are encoded in pieces.
-_LONGEST_WORD = 64
-_REMEMBERED_WORDS = 500_000
 # The distance from the median to a quartile of a normal distribution, in standard deviations.
 _QUARTILE_DEVIATIONS = 0.6745
 
@@ -117,13 +114,13 @@ def measure_fertility(
 ) -> DataFrame:
     """``<keep>``, the :class:`TextStatistics`, the main ``script``, ``n_tokens`` and the metrics of each ``text``.
 
-    Token figures are means over the vocabularies, with each run of white space read as one space. The entropy is
-    that of a text's own token frequencies, in bits.
+    Token figures are means over the vocabularies, each of which encodes the whole text, white space included. The
+    entropy is that of a text's own token frequencies, in bits.
     """
     vocabularies = vocabularies or [Vocabulary.load(name) for name in STANDARD_VOCABULARIES]
     counts = [f"{name} bigint" for name in TextStatistics._fields]
     schema = ", ".join([*counts, "script string", *(f"{name} double" for name in ("n_tokens", *_METRICS))])
-    profile = measure_text(lambda: partial(_profile, _Tokenizer(vocabularies)), schema)
+    profile = measure_text(partial(_profiler, vocabularies), schema)
     return docs.select(F.struct(*keep).alias("kept"), profile.alias("profile")).select("kept.*", "profile.*")
 
 
@@ -180,50 +177,25 @@ def _fixed_limits(rule: Rule) -> Column:
     return F.struct(low.alias("low"), high.alias("high")).alias(rule.metric)
 
 
-class _Tokenizer:
-    """Encodes with several vocabularies. No token spans two words, so a task encodes a word once and remembers it."""
-
-    def __init__(self, vocabularies: Sequence[Vocabulary]):
-        self._encoders = [vocabulary.word_encoder() for vocabulary in vocabularies]
-        self._forget()
-
-    def encode(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each vocabulary: the text of each token, its id, and which ids are fallbacks."""
-        places = self._learn(words.vocabulary.cast(pa.string()))[words.ids]
-        for encoder, (tokens, sizes) in zip(self._encoders, self._encoded):
-            counts = sizes[places]
-            stream = tokens[ranges((np.cumsum(sizes) - sizes)[places], counts)]
-            yield np.repeat(words.owners, counts), stream, encoder.is_fallback
-
-    def _learn(self, vocabulary: pa.Array) -> np.ndarray:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._forget()
-        numbered = pa.concat_arrays([self._known, vocabulary]).dictionary_encode()
-        new = numbered.dictionary[len(self._known) :].to_pylist()
-        for index, (tokens, sizes) in enumerate(self._encoded):
-            encoded = self._encoders[index].encode(new)
-            tokens = np.append(tokens, np.fromiter(chain.from_iterable(encoded), np.int32))
-            self._encoded[index] = tokens, np.append(sizes, np.fromiter(map(len, encoded), np.int32))
-        places, self._known = numbered.indices[len(self._known) :].to_numpy(), numbered.dictionary
-        return places
-
-    def _forget(self) -> None:
-        self._known = pa.array([], pa.string())
-        self._encoded = [(np.zeros(0, np.int32), np.zeros(0, np.int32)) for _ in self._encoders]
-
-
-def _profile(tokenizer: _Tokenizer, texts: pa.Array) -> dict[str, Sequence]:
-    words = Words.of(texts, _LONGEST_WORD)
-    lengths = pc.utf8_length(words.vocabulary).to_numpy()
-    tokens, fallbacks, entropy = np.stack([_token_figures(*each, len(texts)) for each in tokenizer.encode(words)], 1)
-    return {
-        **dict(zip(TextStatistics._fields, zip(*text_statistics(texts, words)))),
-        "script": _main_scripts(words, lengths),
-        "n_tokens": tokens.mean(axis=0),
-        "chars_per_token": (words.total(lengths + 1) / np.maximum(tokens, 1)).mean(axis=0),
-        "byte_fallback_share": (fallbacks / np.maximum(tokens, 1)).mean(axis=0),
-        "token_entropy": entropy.mean(axis=0),
-    }
+def _profiler(vocabularies: Sequence[Vocabulary]) -> Measure:
+    encoders = [vocabulary.encoder() for vocabulary in vocabularies]
+    tokenizer = Tokenizer([encoder.encode for encoder in encoders])
+
+    def profile(texts: pa.Array) -> dict[str, Sequence]:
+        streams = zip(tokenizer.encode(texts), encoders)
+        figures = [_token_figures(*stream, encoder.is_fallback, len(texts)) for stream, encoder in streams]
+        tokens, fallbacks, entropy = np.stack(figures, axis=1)
+        words = Words.of(texts)
+        return {
+            **dict(zip(TextStatistics._fields, zip(*text_statistics(texts, words)))),
+            "script": _main_scripts(words),
+            "n_tokens": tokens.mean(axis=0),
+            "chars_per_token": (pc.utf8_length(texts).to_numpy() / np.maximum(tokens, 1)).mean(axis=0),
+            "byte_fallback_share": (fallbacks / np.maximum(tokens, 1)).mean(axis=0),
+            "token_entropy": entropy.mean(axis=0),
+        }
+
+    return profile
 
 
 def _token_figures(owners: np.ndarray, stream: np.ndarray, is_fallback: np.ndarray, n_texts: int) -> np.ndarray:
@@ -235,8 +207,9 @@ def _token_figures(owners: np.ndarray, stream: np.ndarray, is_fallback: np.ndarr
     return np.stack([totals, fallbacks, np.bincount(owners, -shares * np.log2(shares), n_texts)])
 
 
-def _main_scripts(words: Words, lengths: np.ndarray) -> np.ndarray:
+def _main_scripts(words: Words) -> np.ndarray:
     """For each text, the script whose words hold most of its characters."""
+    lengths = pc.utf8_length(words.vocabulary).to_numpy()
     scripts = np.zeros(len(lengths), np.int64)
     for number, pattern in enumerate(_SCRIPT_PATTERNS.values(), 1):
         undecided = np.flatnonzero(scripts == 0)

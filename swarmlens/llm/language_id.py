@@ -7,7 +7,7 @@ few wrong bits do no harm. A text that lies between codewords is flagged as ambi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,15 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.llm.batches import Words, code_points, matches, measure_text, ranges, scramble, valid_text
+from swarmlens.llm.batches import Words, matches, measure_text, ranges, scramble, valid_text
 from swarmlens.llm.corpus import Keep, collect_examples, document_key, sample_per_label
 
 UNDETERMINED = "und"
 
 _BUCKET_BITS = 17
 _LONGEST_GRAM = 4
-_LONGEST_WORD = 64
-_WORDS_AT_ONCE = 8192
+_CHARS_AT_ONCE = 2**16
 # Up to so many languages, the code has a bit for every way to split them in two.
 _EXHAUSTIVE_LANGUAGES = 6
 # Texts are learned as snippets of these many words, so that short texts are recognized too.
@@ -56,14 +55,13 @@ class LanguageModel:
         return np.einsum("stb,slb->tl", losses, shares)
 
     def predict(self, texts: pa.Array) -> dict[str, Sequence]:
-        words = Words.of(texts, _LONGEST_WORD)
+        words = Words.of(texts)
         sizes = np.zeros(len(words.vocabulary))
-        sums = np.zeros((len(self.weights), len(sizes)), np.float32)
-        for start in range(0, len(sizes), _WORDS_AT_ONCE):
-            block = slice(start, start + _WORDS_AT_ONCE)
-            owners, buckets = _grams(words.vocabulary[block])
-            sizes[block] = np.bincount(owners, minlength=len(sizes[block]))
-            sums[:, block] = _sums(self.weights, owners, buckets, len(sizes[block]))
+        sums = np.zeros((len(self.weights), len(sizes)))
+        for owners, buckets in _grams(words.vocabulary):
+            first, count = owners.min(), np.ptp(owners) + 1
+            sizes[first : first + count] += np.bincount(owners - first)
+            sums[:, first : first + count] += _sums(self.weights, owners - first, buckets, count)
         margins = np.stack([words.total(bit) for bit in sums]) * _scale(words.total(sizes))
         distances = self.distances(margins.T)
         has_letter = matches(texts, r"\pL") & (list(self.languages) != [UNDETERMINED])
@@ -78,8 +76,9 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn from ``doc_id, text, lang``, on a sample of at most so many rows and characters for each language.
 
-    Rows with a null ``lang`` or without text teach nothing. More than ``max_languages`` are refused. With one
-    language, the model always answers that; with none, ``und``.
+    Rows with a null ``lang`` or without text teach nothing, and a text that alone exceeds the sample fills the room
+    that the others leave. More than ``max_languages`` are refused. With one language, the model always answers that;
+    with none, ``und``.
     """
     labelled = docs.select(document_key(), valid_text(), F.col("lang").cast("string").alias("label"))
     sample = sample_per_label(labelled, rows_per_language, F.col("document"), max_languages)
@@ -87,7 +86,7 @@ def fit_languages(
     languages, classes = np.unique(labels or [UNDETERMINED], return_inverse=True)
     random = np.random.default_rng(0)
     codewords = design_code(len(languages), random)
-    snippets = _Snippets(Words.of(pa.array(texts, pa.string()), _LONGEST_WORD), classes)
+    snippets = _Snippets(Words.of(pa.array(texts, pa.string())), classes)
     unseen, learned = np.split(random.permutation(len(snippets.classes)), [len(snippets.classes) // 10])
     weights = _fit_bits(snippets, learned, codewords)
     return LanguageModel(languages.tolist(), codewords, _reliability(snippets, unseen, codewords, weights), weights)
@@ -100,7 +99,8 @@ def identify_language(
 
     ``score`` is the nearest codeword's share of the inverse distances, and below ``min_score`` the text is
     ``ambiguous``. A text that is null or has no letter is ``und`` with a score of 0. A tie goes to the language that
-    sorts first. Repeated rows are treated alike, no rows give no rows, and no column but ``text`` is looked at.
+    sorts first. Words of any length are read uncut, repeated rows are treated alike, no rows give no rows, and no
+    column but ``text`` is looked at.
     """
     guess = measure_text(lambda: model.predict, "lang_pred string, score double")
     guessed = docs.select(F.struct(*keep).alias("row"), guess.alias("guess"))
@@ -126,7 +126,7 @@ class _Snippets:
         self._lengths = np.diff(self._starts, append=len(words.ids))
         self._word_ids = words.ids
         self.classes = classes[words.owners[self._starts]]
-        owners, buckets = _grams(words.vocabulary)
+        owners, buckets = np.hstack([np.zeros((2, 0), np.int32), *_grams(words.vocabulary)], dtype=np.int32)
         self._buckets = buckets[np.argsort(owners, kind="stable")]
         self._gram_counts = np.bincount(owners, minlength=len(words.vocabulary))
         self._gram_starts = np.cumsum(self._gram_counts) - self._gram_counts
@@ -167,18 +167,27 @@ def _reliability(snippets: _Snippets, chosen: np.ndarray, codewords: np.ndarray,
     return right / right.sum(axis=1, keepdims=True)
 
 
-def _grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The word and the bucket of each n-gram of the words' letters, in lower case and between two spaces."""
+def _grams(words: pa.Array) -> Iterator[np.ndarray]:
+    """The word and the bucket of each n-gram of the words' letters, in lower case and between two spaces.
+
+    The letters are read in overlapping windows, and an n-gram belongs to the one in which it starts.
+    """
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\pL\pM]+", "")
-    codes, owners = code_points(letters.to_pylist())
-    hashes, has_letter, found = np.zeros_like(codes), np.zeros(len(codes), bool), []
-    for extra in range(_LONGEST_GRAM):
-        last = codes[extra:]
-        hashes = scramble(hashes[: len(last)] + last)
-        has_letter = has_letter[: len(last)] | (last != ord(" "))
-        inside = np.flatnonzero(has_letter & (owners[: len(last)] == owners[extra:]))
-        found.append((owners[inside], (hashes[inside] >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)))
-    return tuple(map(np.concatenate, zip(*found)))
+    joined, spaces = "".join(f" {word} " for word in letters.to_pylist()), 0
+    for offset in range(0, len(joined), _CHARS_AT_ONCE):
+        window = joined[offset : offset + _CHARS_AT_ONCE + _LONGEST_GRAM - 1]
+        codes = np.frombuffer(window.encode("utf-32-le"), np.uint32).astype(np.uint64)
+        owners = (spaces + np.cumsum(codes == ord(" ")) - 1) // 2
+        spaces += window.count(" ", 0, _CHARS_AT_ONCE)
+        hashes, has_letter, found = np.zeros_like(codes), np.zeros(len(codes), bool), []
+        for extra in range(_LONGEST_GRAM):
+            last = codes[extra : extra + _CHARS_AT_ONCE]
+            hashes = scramble(hashes[: len(last)] + last)
+            has_letter = has_letter[: len(last)] | (last != ord(" "))
+            inside = np.flatnonzero(has_letter & (owners[: len(last)] == owners[extra : extra + len(last)]))
+            found.append((owners[inside], (hashes[inside] >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)))
+        if (grams := np.hstack(found)).size:
+            yield grams
 
 
 def _sums(table: np.ndarray, groups: np.ndarray, columns: np.ndarray, n_groups: int) -> np.ndarray:

@@ -97,7 +97,7 @@ def _decoded(codes: np.ndarray) -> str:
 
 
 def _kinds(codes: np.ndarray) -> np.ndarray:
-    table = np.zeros(int(codes.max()) + 1, np.uint8)
+    table = np.full(int(codes.max()) + 1, _OTHER, np.uint8)
     for code in [*range(min(len(table), 128)), *np.unique(codes[codes >= 128]).tolist()]:
         if unicodedata.category(character := chr(code))[0] in "LMN":
             table[code] = _LETTER

@@ -6,9 +6,11 @@ import base64
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
+import regex
 import sentencepiece
 import tiktoken
 
@@ -17,13 +19,20 @@ MAX_FILE_BYTES = 64 * 2**20
 
 # How byte-level vocabularies split text before merging.
 _BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The matcher inside tiktoken runs out of stack on runs of about a million characters.
+_LONGEST_SAFE_RUN = 100_000
+
+# A pre-token begins with a space, or with this mark if it is the first of its text.
+TEXT_START = "\n"
+# Gives the token ids of each of some pre-tokens.
+Encode = Callable[[list[str]], list[list[int]]]
 
 
 @dataclass(frozen=True)
-class WordEncoder:
-    """Gives the token ids of words that follow a space. ``is_fallback`` marks the ids that stand for raw bytes."""
+class Encoder:
+    """``is_fallback`` marks the ids that stand for raw bytes."""
 
-    encode: Callable[[list[str]], list[list[int]]]
+    encode: Encode
     is_fallback: np.ndarray
 
 
@@ -37,7 +46,9 @@ class Vocabulary:
     @staticmethod
     def load(name: str, folder: str | None = None) -> Vocabulary:
         """Read a file on the submitting machine. ``folder`` defaults to the environment's ``TOKENIZER_DIR``."""
-        path = Path(folder or os.environ.get("TOKENIZER_DIR", "."), name)
+        if not (folder := folder or os.environ.get("TOKENIZER_DIR")) and not Path(name).is_file():
+            raise FileNotFoundError(f"can't find {name}: pass its folder, or set the environment variable TOKENIZER_DIR")
+        path = Path(folder or ".", name)
         if path.suffix not in (".model", ".tiktoken"):
             raise ValueError(f"{path} is neither a .model nor a .tiktoken file")
         if path.stat().st_size > MAX_FILE_BYTES:
@@ -47,17 +58,32 @@ class Vocabulary:
     def sentencepiece(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.content)
 
-    def word_encoder(self) -> WordEncoder:
+    def encoder(self) -> Encoder:
         return self._piece_encoder() if self.name.endswith(".model") else self._byte_encoder()
 
-    def _piece_encoder(self) -> WordEncoder:
+    def _piece_encoder(self) -> Encoder:
         model = self.sentencepiece()
-        is_byte = np.array(model.is_byte(list(range(model.vocab_size()))))
-        return WordEncoder(lambda words: model.encode(words, num_threads=1), is_byte)
+        # Most models put a space before any text, which then stands for a pre-token's own.
+        adds_space = model.normalize("a") != "a"
+
+        def encode(pieces: list[str]) -> list[list[int]]:
+            texts = [piece[1:] if adds_space else piece.removeprefix(TEXT_START) for piece in pieces]
+            return model.encode(texts, num_threads=1)
+
+        return Encoder(encode, np.array(model.is_byte(list(range(model.vocab_size())))))
 
-    def _byte_encoder(self) -> WordEncoder:
+    def _byte_encoder(self) -> Encoder:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
-        encoding = tiktoken.Encoding(self.name, pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+        @cache
+        def splitting_by(pattern: str) -> Callable[[str], list[int]]:
+            return tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+        def encode(text: str) -> list[int]:
+            if len(text) <= _LONGEST_SAFE_RUN:
+                return splitting_by(_BYTE_LEVEL_SPLIT)(text)
+            return [token for run in regex.findall(_BYTE_LEVEL_SPLIT, text) for token in splitting_by("(?s).+")(run)]
+
         is_fragment = np.zeros(max(ranks.values()) + 1, bool)
         is_fragment[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-        return WordEncoder(lambda words: [encoding.encode_ordinary(f" {word}") for word in words], is_fragment)
+        return Encoder(lambda pieces: [encode(piece.removeprefix(TEXT_START)) for piece in pieces], is_fragment)

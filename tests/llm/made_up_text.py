@@ -1,9 +1,11 @@
 """Documents for the tests. The languages, and all texts in them, are made up."""
 
+import base64
 import os
 import random
 
 import pytest
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +39,21 @@ ODD_TEXTS = [
 CLASHING_NAMES = (
     "row document kept reason score predicted label draw words term doc node copies rate topic n_tokens n_words "
     "component_id contaminated payload content original entry part family profile verdict guess counts _key_hash "
-    "starts stops cut symbol n code form root tree key digest position leaf proof gap _category _factor_0"
+    "starts stops cut symbol n code form root tree key digest position leaf proof gap axis_0 axis_0_factor"
 ).split()
 
 needs_vocabularies = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR isn't set")
 
 
+def whole_text_encoder(vocabulary):
+    """The tokenizer's own function from a text to its ids."""
+    if vocabulary.name.endswith(".model"):
+        return vocabulary.sentencepiece().encode
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.content.splitlines())}
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("whole", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def words(rng: random.Random, count: int, lang: str = "aa") -> list[str]:
     return ["".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(count)]
 
@@ -58,5 +69,5 @@ def documents(spark, texts, lang: str = "aa") -> DataFrame:
     return frame(spark, DOCUMENTS, [(doc_id, text, lang, "web", text and len(text) or None) for doc_id, text in pairs])
 
 
-def with_clashing_columns(table: DataFrame) -> DataFrame:
-    return table.select("*", *(F.lit("clash").alias(name) for name in CLASHING_NAMES))
+def with_clashing_columns(table: DataFrame, but=()) -> DataFrame:
+    return table.select("*", *(F.lit("clash").alias(name) for name in CLASHING_NAMES if name not in but))

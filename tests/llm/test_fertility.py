@@ -3,12 +3,16 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from swarmlens.llm.fertility import judge_quality, measure_fertility
+from swarmlens.llm import text_tokens, vocabularies
+from swarmlens.llm.fertility import RULES, STANDARD_VOCABULARIES, Rule, judge_quality, measure_fertility
 from swarmlens.llm.queries import tokenizer_fertility
+from swarmlens.llm.text_tokens import Tokenizer
 from swarmlens.llm.vocabularies import Vocabulary
 from tests.llm.made_up_text import (
     DOCUMENTS,
@@ -16,6 +20,7 @@ from tests.llm.made_up_text import (
     documents,
     needs_vocabularies,
     prose,
+    whole_text_encoder,
     with_clashing_columns,
     words,
 )
@@ -55,19 +60,37 @@ def test_statistics_and_the_basic_rule_on_odd_rows(spark):
     assert set(rows(judged.where("base_failed").select("kept", "reason"))) == {(False, "basic_rule")}
 
 
-def test_encoding_each_word_once_equals_encoding_the_text(spark):
+@pytest.mark.parametrize("name", STANDARD_VOCABULARIES)
+def test_encoding_each_word_once_equals_encoding_the_whole_text(name, monkeypatch):
+    monkeypatch.setattr(text_tokens, "_REMEMBERED_PRE_TOKENS", 1000)
+    monkeypatch.setattr(vocabularies, "_LONGEST_SAFE_RUN", 12)
+    rng, vocabulary = random.Random(1), Vocabulary.load(name)
+    tokenizer, whole = Tokenizer([vocabulary.encoder().encode]), whole_text_encoder(vocabulary)
+    parts = [*"     \t\n\r\x1c\x85\xa0\u1680\u2003\u205f\u3000▁.'1éß漢\U0001f30d", "the", "s", "<s>", "ing"]
+    for _ in range(10):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(300)] + ["".join(words(rng, 300))]
+        ((owners, tokens),) = tokenizer.encode(pa.array(texts))
+        assert [tokens[owners == number].tolist() for number in range(len(texts))] == list(map(whole, texts))
+
+
+def test_a_run_of_a_million_characters_is_encoded():
+    tokenizer = Tokenizer([Vocabulary.load(name).encoder().encode for name in STANDARD_VOCABULARIES])
+    assert all(len(tokens) > 10**5 for _, tokens in tokenizer.encode(pa.array(["ab" * 600_000])))
+
+
+def test_the_metrics_are_those_of_the_whole_text_with_its_white_space(spark):
     vocabulary = Vocabulary.load("piece_bpe_32k.model")
     model = vocabulary.sentencepiece()
     rng = random.Random(1)
-    texts = [prose(rng, 3000, "cc"), "The cat\tsat \U0001f9ff on the ሀሁሂ mat.", prose(rng, 50, "dd")]
+    texts = ["".join(words(rng, 3000, "cc")), " \t\t\n\n ".join(words(rng, 40)), prose(rng, 50, "dd")]
     found = sorted(measure_fertility(documents(spark, texts), [vocabulary]).collect())
     for text, row in zip(texts, found):
-        tokens = model.encode(" ".join(text.split()))
+        tokens = model.encode(text)
         shares = [count / len(tokens) for count in Counter(tokens).values()]
-        assert row.chars_per_token == pytest.approx((len(" ".join(text.split())) + 1) / len(tokens))
+        assert row.chars_per_token == pytest.approx(len(text) / len(tokens))
         assert row.byte_fallback_share == pytest.approx(sum(map(model.is_byte, tokens)) / len(tokens))
         assert row.token_entropy == pytest.approx(-sum(share * math.log2(share) for share in shares))
-    assert [row.script for row in found] == ["Latin", "Latin", "Cyrillic"] and found[1].byte_fallback_share > 0
+    assert [row.script for row in found] == ["Latin", "Latin", "Cyrillic"] and found[1].byte_fallback_share > 0.4
 
 
 def test_each_metric_rejects_its_kind_of_junk_by_the_nearest_band(spark):
@@ -112,6 +135,40 @@ def test_a_text_of_a_rare_length_is_judged_by_the_nearest_filled_class(spark):
     ]
 
 
+def test_a_value_on_the_edge_of_its_band_passes(spark):
+    docs = documents(spark, [prose(random.Random(5), 40)])
+    value = measure_fertility(docs).first().chars_per_token
+    for low, kept in ((value, True), (math.nextafter(value, 9), False)):
+        rule = Rule("chars_per_token", 0, 0, latin=(low, value), other=(0, 0))
+        assert judge_quality(docs, rules=[rule]).first().kept == kept
+
+
+def test_the_verdicts_of_the_sample_follow_from_plain_quartiles(spark):
+    folder = sample_folder("sf0.01")
+    verdicts = {row.doc_id: row for row in tokenizer_fertility(spark, folder).collect()}
+    classes = defaultdict(list)
+    for row in measure_fertility(spark.read.parquet(f"{folder}/documents.parquet"), keep=["doc_id", "lang"]).collect():
+        if not verdicts[row.doc_id].base_failed:
+            classes[row.lang, row.script, math.floor(2 * math.log2(row.n_tokens + 1))].append(row)
+    expected = {}
+    for peers in (peers for peers in classes.values() if len(peers) >= 20):
+        passes = True
+        for rule in RULES:
+            values = np.array([row[rule.metric] for row in peers])
+            lower, median, upper = np.percentile(values.round(3), [25, 50, 75])
+            reach = 4 * min(median - lower, upper - median) / 0.6745
+            below, above = (max(reach, share * median + rule.slack) for share in (rule.below, rule.above))
+            passes &= (median - below <= values) & (values <= median + above)
+        expected |= zip((row.doc_id for row in peers), passes)
+    assert {doc_id: verdicts[doc_id].kept for doc_id in expected} == expected and len(set(expected.values())) == 2
+
+
+def test_a_missing_folder_of_vocabularies_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="TOKENIZER_DIR"):
+        Vocabulary.load(STANDARD_VOCABULARIES[0])
+
+
 def test_no_documents(spark):
     assert judge_quality(documents(spark, [])).collect() == []
 

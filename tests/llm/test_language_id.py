@@ -1,5 +1,6 @@
 """Output codes, their decoding, and accuracy on unseen text."""
 
+import math
 import random
 from dataclasses import replace
 from itertools import combinations
@@ -8,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from swarmlens.llm import language_id
 from swarmlens.llm.language_id import design_code, fit_languages, identify_language
 from swarmlens.llm.queries import language_predictions
 from tests.llm.made_up_text import DOCUMENTS, ODD_TEXTS, SYLLABLES, documents, prose, with_clashing_columns
@@ -24,6 +26,44 @@ def model(spark):
     return fit_languages(with_clashing_columns(table), rows_per_language=100)
 
 
+def plain_prediction(model, text):
+    """The nearest language and its score, from one n-gram after the other."""
+    buckets = []
+    for word in text.lower().split():
+        padded = f" {''.join(filter(str.isalpha, word))} "
+        grams = (padded[start : start + size] for size in range(1, 5) for start in range(len(padded) - size + 1))
+        for gram in filter(str.strip, grams):
+            value = 0
+            for character in gram:
+                value = (value + ord(character)) * 0x9E3779B97F4A7C15 % 2**64
+                value ^= value >> 32
+            buckets.append(value >> 47)
+    margins = model.weights[:, buckets].sum(axis=1, dtype=float) * math.sqrt(min(len(buckets), 200)) / len(buckets)
+    losses = (model.reliability * np.exp(np.clip(-model.codewords * margins, -30, 30))).sum(axis=1)
+    return model.languages[losses.argmin()], pytest.approx(1 / losses.min() / (1 / losses).sum(), abs=1e-9)
+
+
+@pytest.mark.parametrize("chars_at_once", [5, 2**16])
+def test_predictions_equal_plain_decoding_wherever_a_long_run_begins(model, monkeypatch, chars_at_once):
+    monkeypatch.setattr(language_id, "_CHARS_AT_ONCE", chars_at_once)
+    rng = random.Random(5)
+    run = "".join(prose(rng, 25, lang) for lang in ("bb", "cc")).replace(" ", "").replace("\n", "")
+    texts = ["en", "12 te, 3", *(f"{'a' * count} {run}" for count in range(6)), prose(rng, 3) + prose(rng, 3, "dd")]
+    assert list(zip(*model.predict(pa.array(texts)).values())) == [plain_prediction(model, text) for text in texts]
+
+
+def test_equal_distances_go_to_the_first_language(model):
+    indifferent = replace(model, weights=0 * model.weights, reliability=np.full(model.codewords.shape, 0.125))
+    assert list(zip(*indifferent.predict(pa.array(["кало"])).values())) == [("aa", 0.25)]
+
+
+def test_a_language_whose_only_text_exceeds_the_sample_is_learned(spark):
+    rng = random.Random(6)
+    docs = documents(spark, [prose(rng, 100)]).union(documents(spark, [prose(rng, 5000, "bb")], "bb"))
+    learned = fit_languages(docs, chars_per_language=2000)
+    assert list(learned.predict(pa.array([prose(rng, 20, lang) for lang in ("aa", "bb")]))["lang_pred"]) == ["aa", "bb"]
+
+
 @pytest.mark.parametrize("n_languages, least_distance", [(2, 1), (4, 4), (6, 16), (7, 13), (60, 17)])
 def test_codewords_lie_far_apart_and_every_bit_splits_the_languages(n_languages, least_distance):
     code = design_code(n_languages, np.random.default_rng(0))
