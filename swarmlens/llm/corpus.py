@@ -4,7 +4,7 @@ import json
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
@@ -110,6 +110,19 @@ def collect_examples(sample: DataFrame, max_chars: int) -> tuple[list[str], list
     return [row.text for row in examples], [row.label for row in examples]
 
 
+def sample_by_bytes(rows: DataFrame, draw: Column, size: Column, max_bytes: int) -> list[Row]:
+    """Rows with the smallest ``draw``, a number in [0, 1), whose ``size`` adds up to ``max_bytes`` at most.
+
+    Of rows with the same draw one is taken. They are thinned to little more than the sample where they are read.
+    """
+    sized = rows.select(F.struct("*").alias("row"), draw.alias("draw"), (size + _BYTES_PER_HASHED_ROW).alias("size"))
+    total = sized.agg(F.sum("size")).first()[0] or 1
+    thinned = sized.where(F.col("draw") < 1.2 * max_bytes / total).groupBy("draw").agg(F.expr("min(struct(size, row)) one"))
+    so_far = F.sum("one.size").over(Window.orderBy("draw"))
+    taken = thinned.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("draw", "one.row")
+    return [row for _, row in sorted(taken.collect())]
+
+
 def _filter_by_key(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
     keys = measured(listed.select("document").distinct())
     packed = docs.select(document_key(), F.struct("*").alias("row"))

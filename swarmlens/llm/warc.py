@@ -5,13 +5,12 @@ that is trained on the records wins most of that back. Each file carries it in a
 be read without any other file.
 """
 
-import os
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from functools import partial
 from itertools import chain
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow.fs
 import zstandard
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
 from swarmlens.llm.batches import map_rows
-from swarmlens.llm.corpus import lookup, measured, or_empty, read_table
+from swarmlens.llm.corpus import lookup, measured, or_empty, read_table, sample_by_bytes
 from swarmlens.llm.warc_format import (
     CAPTURE_SCHEMA,
     Capture,
@@ -30,10 +29,22 @@ from swarmlens.llm.warc_format import (
     read_captures,
     read_dictionary_frame,
 )
+from swarmlens.sources.files import Location
 from swarmlens.workspace import task_count
 
-# A dictionary helps with the start of a record, so larger pages teach it little and stay out of its sample.
-_LARGEST_SAMPLE_BYTES = 64 * 2**10
+# Hadoop's schemes for the storage that tasks can reach, and PyArrow's for the same.
+_SCHEMES = {
+    "file": "file",
+    "hdfs": "hdfs",
+    "viewfs": "viewfs",
+    "s3": "s3",
+    "s3a": "s3",
+    "s3n": "s3",
+    "gs": "gs",
+    "abfs": "abfs",
+    "abfss": "abfss",
+}
+_HEADER_BYTES = 512
 # The trainer refuses fewer samples than about this.
 _FEWEST_SAMPLES = 32
 _WRITE_BUFFER_BYTES = 2**20
@@ -45,7 +56,7 @@ def write_archives(
     *,
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
-    sample_records: int = 2000,
+    sample_bytes: int = 12 * 2**20,
     dictionary_bytes: int = 110 * 2**10,
     level: int = 6,
     file_bytes: int = 2**30,
@@ -53,8 +64,11 @@ def write_archives(
     """Archive each row of ``page_id, url, html`` in ``folder``, and return the index of the records.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id is the response and
-    the others revisit it. The dictionary is trained on at most ``sample_records`` records. Each task writes its own
-    ``.warc.zst`` files of about ``file_bytes`` at most, to any storage that all executors reach through PyArrow.
+    the others revisit it. The dictionary is trained on ``sample_bytes`` of records. Pages of all sizes take part, a
+    huge one with as much of its start as leaves room for a few dozen others.
+
+    Each task writes its own ``.warc.zst`` files of about ``file_bytes`` at most. ``folder`` means what it means to
+    Spark, so one without a scheme lies on the default file system. Storage that PyArrow can't reach is refused.
 
     The index, ``page_id, file, offset, length``, is stored as ``index.parquet`` and must not exist yet. It is what
     commits the archive: every attempt of a task writes under new names, and only the files of the attempt that
@@ -65,11 +79,11 @@ def write_archives(
     to. Rows that tie for the largest id are all responses, no rows give no files, and other columns are ignored.
     """
     date = (captured_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    folder = _absolute(folder)
+    folder = _resolved(pages.sparkSession, folder, create=True)
     pages = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), or_empty("html").cast("binary").alias("payload")
     )
-    dictionary = _train_dictionary(pages, date, sample_records, dictionary_bytes)
+    dictionary = _train_dictionary(pages, date, sample_bytes, dictionary_bytes)
     write = partial(_write_files, folder, dictionary, date, level, file_bytes)
     records = _with_originals(pages, min_revisit_bytes)
     index = map_rows(records, write, "page_id bigint, file string, offset bigint, length bigint")
@@ -79,14 +93,14 @@ def write_archives(
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Each :class:`Capture` in the files that the index lists. Files are streamed, and damage fails the job."""
-    folder = _absolute(folder)
+    folder = _resolved(spark, folder)
     files = read_table(spark, folder, "index").groupBy("file").count().repartition(task_count(spark))
     return map_rows(files, partial(_read_files, folder), CAPTURE_SCHEMA)
 
 
-def read_record(folder: str, file: str, offset: int, length: int) -> Capture:
+def read_record(spark: SparkSession, folder: str, file: str, offset: int, length: int) -> Capture:
     """Fetch the record of one index entry, reading only it and the dictionary."""
-    storage, root = _storage(_absolute(folder))
+    storage, root = _storage(_resolved(spark, folder))
     with storage.open_input_file(f"{root}/{file}") as archive:
         decompressor = read_dictionary_frame(archive)
         return next(read_captures(archive.read_at(length, offset), decompressor))
@@ -105,10 +119,10 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
     return joined.selectExpr("page_id", "url", "payload", "if(page_id <=> original.page_id, NULL, original) original")
 
 
-def _train_dictionary(pages: DataFrame, date: str, size: int, dictionary_bytes: int) -> bytes:
-    draw = uniform("page_id", "url")
-    is_small = F.length("payload") + F.octet_length(or_empty("url")) <= _LARGEST_SAMPLE_BYTES
-    sample = pages.where((draw < size / max(pages.count(), 1)) & is_small).orderBy(draw).limit(size).collect()
+def _train_dictionary(pages: DataFrame, date: str, sample_bytes: int, dictionary_bytes: int) -> bytes:
+    starts = pages.withColumn("payload", F.substring("payload", 1, sample_bytes // _FEWEST_SAMPLES))
+    size = F.length("payload") + F.octet_length(or_empty("url")) + _HEADER_BYTES
+    sample = sample_by_bytes(starts, uniform("page_id", "url", "payload"), size, sample_bytes)
     records = [info_record("sample", date), *(page_record(page.asDict(), date) for page in sample)]
     records *= -(-_FEWEST_SAMPLES // len(records))
     return zstandard.train_dictionary(dictionary_bytes, records, k=1024, d=8).as_bytes()
@@ -121,7 +135,6 @@ def _write_files(
     compressor = zstandard.ZstdCompressor(level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
     for first_page in pages:
         name = f"pages-{uuid.uuid4().hex}.warc.zst"
-        storage.create_dir(root)
         with storage.open_output_stream(f"{root}/{name}", compression=None, buffer_size=_WRITE_BUFFER_BYTES) as archive:
             offset = archive.write(dictionary_frame(dictionary) + compressor.compress(info_record(name, date)))
             for page in chain([first_page], pages):
@@ -144,12 +157,24 @@ def _read_files(folder: str, files: Iterator[dict]) -> Iterator[Capture]:
             raise ValueError(f"{entry['file']} holds {found} of its {entry['count']} records")
 
 
-def _absolute(folder: str) -> str:
-    return folder if urlsplit(folder).scheme else f"file:{os.path.abspath(folder)}"
+def _resolved(spark: SparkSession, folder: str, create: bool = False) -> str:
+    """The full name of a folder. Trying it here makes a job fail at once rather than in every task."""
+    if urlsplit(folder).scheme:
+        _arrow_uri(folder)
+    location = Location(spark, folder)
+    if create:
+        location.make_folder()
+    _storage(resolved := location.resolved())
+    return resolved
+
+
+def _arrow_uri(folder: str) -> str:
+    """Unlike PyArrow's, Hadoop's paths aren't percent-encoded."""
+    scheme, _, rest = folder.partition(":")
+    if scheme not in _SCHEMES:
+        raise ValueError(f"tasks can't reach {folder}; the schemes for archives are {', '.join(_SCHEMES)}")
+    return f"{_SCHEMES[scheme]}:{quote(rest, safe='/:@')}"
 
 
 def _storage(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Hadoop's local paths aren't percent-encoded, so they can't be parsed as URIs."""
-    if folder.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
-    return pyarrow.fs.FileSystem.from_uri(folder)
+    return pyarrow.fs.FileSystem.from_uri(_arrow_uri(folder))

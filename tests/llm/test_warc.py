@@ -10,11 +10,12 @@ import pytest
 import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
-from swarmlens.llm import corpus
+from swarmlens.llm import corpus, warc
+from swarmlens.llm.queries import warc_round_trip
 from swarmlens.llm.warc import read_archives, read_record, write_archives
 from tests.llm.made_up_text import prose, with_clashing_columns
 from tests.made_up import frame
-from tests.support import rows
+from tests.support import rows, sample_folder
 
 PAGES = "page_id bigint, url string, html string"
 BOILERPLATE = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(random.Random(0), 60).split())
@@ -76,9 +77,9 @@ def test_each_file_leads_with_the_dictionary_and_has_one_frame_per_record(site):
     assert sum(path.stat().st_size for path in folder.glob("*.warc.zst")) < alone / 2
 
 
-def test_a_record_can_be_fetched_by_its_index_entry(site):
+def test_a_record_can_be_fetched_by_its_index_entry(spark, site):
     folder, pages, index = site
-    assert read_record(str(folder), *index[123][1:]).payload == pages[123][2].encode()
+    assert read_record(spark, str(folder), *index[123][1:]).payload == pages[123][2].encode()
 
 
 def test_files_of_a_lost_attempt_are_ignored_and_a_cut_file_is_noticed(spark, site, tmp_path):
@@ -97,6 +98,44 @@ def test_an_archive_is_not_overwritten(spark, site):
         write_archives(frame(spark, PAGES, site[1][:1]), str(site[0]))
 
 
+def test_large_pages_teach_the_dictionary_too(spark, tmp_path):
+    rng = random.Random(2)
+    common = prose(rng, 12_000)
+    pages = [(number, "http://example.com/", common + prose(rng, 50)) for number in range(40)]
+    index = write_archives(frame(spark, PAGES, pages).coalesce(1), str(tmp_path))
+    assert max(row.length for row in index.collect()) < len(zstandard.compress(common.encode(), 6)) / 4
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, tmp_path):
+    hadoop = spark._jsc.hadoopConfiguration()
+    default = hadoop.get("fs.defaultFS")
+    hadoop.set("fs.viewfs.mounttable.cluster.link./archives", tmp_path.as_uri())
+    hadoop.set("fs.defaultFS", "viewfs://cluster")
+    try:
+        assert warc._resolved(spark, "/archives/first", create=True) == f"file:{tmp_path}/first"
+    finally:
+        hadoop.set("fs.defaultFS", default)
+    write_archives(frame(spark, PAGES, [(1, "http://example.com/", "text")]), "viewfs://cluster/archives/second")
+    assert read_archives(spark, f"{tmp_path}/second").first().payload == b"text"
+
+
+def test_schemes_are_translated_for_tasks_or_refused_at_once(spark):
+    assert warc._arrow_uri("s3a://bucket/a b%") == "s3://bucket/a%20b%25"
+    with pytest.raises(ValueError, match="can't reach ftp"):
+        write_archives(frame(spark, PAGES, []), "ftp://example.com/archive")
+
+
+def test_the_sample(spark):
+    folder = sample_folder("sf0.01")
+    pages = rows(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "html"))
+    responses = {html: page_id for page_id, html in pages}
+    expected = [
+        (page_id, len(html.encode()), sha1(html), *(("response", None) if last == page_id else ("revisit", last)))
+        for page_id, html, last in ((*page, responses[page[1]]) for page in pages)
+    ]
+    assert rows(warc_round_trip(spark, folder)) == expected
+
+
 def test_no_pages(spark, tmp_path):
     assert write_archives(frame(spark, PAGES, []), str(tmp_path)).collect() == []
     assert read_archives(spark, str(tmp_path)).collect() == [] == list(tmp_path.glob("*.zst"))
