@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
 from swarmlens.llm.corpus import Keep, document_key, lookup, measured
-from swarmlens.llm.topics import size_and_topic
+from swarmlens.llm.topics import fit_topics, sizes_and_terms
+from swarmlens.llm.vocabularies import Vocabulary
 from swarmlens.operators.joins import attach
 from swarmlens.workspace import Stored, materialize, store
 
+STANDARD_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 # A table of cells up to this measured size is raked in memory. A larger one is raked by joins, with the same result.
 IN_MEMORY_BYTES = 32 * 2**20
 # A category is named by this mark and its value, so that the pooled rest has a join key that no value has.
@@ -36,24 +39,29 @@ class Margin:
     to get shares in proportion to each value's tokens to the power ``exponent``; 1 keeps the corpus as it is and 0
     levels it. Then every value, and null, is a category of its own, however many there are. To pool the small ones
     with null instead, give the number of largest values to keep apart as ``max_values``.
+
+    Where one column largely decides another, as a topic does the language, smoothed shares for both would contradict
+    each other. Such a margin can lie ``within`` an earlier one, whose targets it then only divides up.
     """
 
     column: str
     shares: Mapping[str, float] | None = None
     exponent: float = 0.7
     max_values: int | None = None
+    within: str | None = None
 
     def __post_init__(self):
         if self.shares is not None and (min(self.shares.values()) < 0 or sum(self.shares.values()) > 1 + 1e-9):
             raise ValueError(f"the shares of {self.column} must be at least 0 and add up to at most 1")
+        if self.shares is not None and self.within:
+            raise ValueError(f"the named shares of {self.column} are of the whole, so it can't lie within another")
 
 
 @dataclass(frozen=True)
 class RakedMargin:
-    """``factors`` holds ``category, target, factor``. If ``values`` are listed, all others are pooled with null."""
+    """``factors`` holds ``category, target, factor``, and ``category`` gives that of a row."""
 
-    column: str
-    values: Sequence[str] | None
+    category: Column
     factors: Stored
 
 
@@ -68,42 +76,48 @@ class Mixture:
 
     def with_rate(self, rows: DataFrame) -> DataFrame:
         """Add ``rate``, how often a row is expected in the sample. An unseen category has the neutral factor."""
-        names = [f"_factor_{index}" for index in range(len(self.margins))]
-        for margin, name in zip(self.margins, names):
-            factors = margin.factors.rows.selectExpr("category AS _category", f"factor AS {name}")
-            keyed = rows.withColumn("_category", _category(margin.column, margin.values))
-            rows = lookup(keyed, factors, margin.factors.metrics["bytes"], ["_category"], "left").drop("_category")
-        product = math.prod(F.coalesce(name, F.lit(self.neutral_factor)) for name in names)
-        return rows.withColumn("rate", F.least(product, F.lit(float(self.max_copies)))).drop(*names)
+        axes = [f"axis_{index}" for index in range(len(self.margins))]
+        others = [rows[f"`{name}`"] for name in rows.columns if name != "rate"]
+        categories = (margin.category.alias(axis) for margin, axis in zip(self.margins, axes))
+        keyed = rows.select(F.struct(*others).alias("row"), *categories)
+        for margin, axis in zip(self.margins, axes):
+            factors = margin.factors.rows.selectExpr(f"category AS {axis}", f"factor AS {axis}_factor")
+            keyed = lookup(keyed, factors, margin.factors.metrics["bytes"], [axis], "left")
+        product = math.prod(F.coalesce(f"{axis}_factor", F.lit(self.neutral_factor)) for axis in axes)
+        return keyed.select("row.*", F.least(product, F.lit(float(self.max_copies))).alias("rate"))
 
 
-STANDARD_MARGINS = (Margin("source"), Margin("lang"), Margin("topic"))
+STANDARD_MARGINS = (Margin("source"), Margin("lang"), Margin("topic", within="lang"))
 
 
 def mix_documents(
     docs: DataFrame,
     margins: Sequence[Margin] = STANDARD_MARGINS,
     *,
+    vocabulary: Vocabulary | None = None,
+    n_topics: int = 16,
     keep: Keep = ("doc_id",),
     seed: int = 0,
     **settings,
 ) -> DataFrame:
-    """``<keep>, source, lang, topic, n_tokens, rate, copies`` for each row of ``doc_id, text, source, lang``.
+    """``<keep>, source, lang, topic, n_tokens, rate, copies, gap`` for each row of ``doc_id, text, source, lang``.
 
-    Sizes and topics come from the whole texts, by :func:`size_and_topic`; ``settings`` go to :func:`fit_mixture`. A
-    null or empty text has no tokens and is drawn like the others of its kind. A null source or language is one more
-    category. Repeated rows all count and are drawn together, no rows give no rows, and other columns are
-    ignored.
+    Tokens are those of the ``vocabulary``, and topics are learned by :func:`fit_topics`. ``settings`` go to
+    :func:`fit_mixture`, and ``gap`` is that of the :class:`Mixture`.
+
+    A null or empty text has no tokens and no topic, and is drawn at about the average rate of its kind. A very long
+    one counts whole. A null source or language is one more category, and a text between two topics goes to the larger.
+    Repeated rows all count and are drawn together, no rows give no rows, and other columns are ignored.
     """
-    described = docs.select(
-        document_key(),
-        F.struct(*keep).alias("row"),
-        *(F.col(name).cast("string") for name in ("source", "lang")),
-        size_and_topic().alias("about"),
-    )
-    rows = materialize(described.select("document", "row", "source", "lang", "about.topic", "about.n_tokens"))
-    drawn = draw_mixture(rows, fit_mixture(rows, margins, **settings), key="document", seed=seed)
-    return drawn.select("row.*", *drawn.columns[2:])
+    about = sizes_and_terms(vocabulary or Vocabulary.load(STANDARD_VOCABULARY)).alias("about")
+    given = (F.col(name).cast("string") for name in ("source", "lang"))
+    texts = docs.select(document_key(), F.struct(*keep).alias("row"), *given, about)
+    described = store(texts.select("*", "about.*").drop("about"))
+    topic = fit_topics(described.rows, n_topics).topic().alias("topic")
+    rows = store(described.rows.select("document", "row", "source", "lang", topic, "n_tokens"), replaces=described).rows
+    mixture = fit_mixture(rows, margins, **settings)
+    drawn = draw_mixture(rows, mixture, key="document", seed=seed)
+    return drawn.select("row.*", *drawn.columns[2:], F.lit(mixture.gap).alias("gap"))
 
 
 def fit_mixture(
@@ -114,28 +128,35 @@ def fit_mixture(
     budget_share: float = 0.5,
     max_copies: float = 1.0,
     tolerance: float = 1e-9,
-    max_sweeps: int = 5000,
+    max_sweeps: int = 200_000,
 ) -> Mixture:
     """Rake the tokens of all ``rows`` to the ``margins``, for a sample of ``budget_share`` times the corpus.
 
     No row is expected more than ``max_copies`` times. A category that can't fill its share even so gives all it has,
     and the others make up for it. There is a cell for each combination of categories that occurs, and their table is
     collected only if it is small. Null and negative token counts count as 0, and a category without tokens gets the
-    average rate.
+    average rate. Of values that tie for ``max_values``, the first in text order is kept apart.
+
+    Raking ends when a sweep moves at most the share ``tolerance`` of the budget. It is an error if ``max_sweeps`` pass
+    before that. Targets that contradict each other end it too, with a ``gap``.
     """
     sizes = F.greatest(F.col(tokens), F.lit(0))
-    values = [_listed_values(rows, margin, sizes) for margin in margins]
-    axes = [f"axis_{index}" for index in range(len(margins))]
-    keys = [_category(margin.column, listed).alias(axis) for margin, listed, axis in zip(margins, values, axes)]
-    cells = measured(rows.groupBy(*keys).agg(F.sum(sizes).cast("double").alias("tokens")))
+    axes, keys, parents = [f"axis_{index}" for index in range(len(margins))], [], {}
+    for margin, axis in zip(margins, axes):
+        key = _category(margin.column, _listed_values(rows, margin, sizes))
+        if margin.within:
+            outer = [earlier.column for earlier in margins[: len(keys)]].index(margin.within)
+            key, parents[axis] = F.concat(F.length(keys[outer]), F.lit(":"), keys[outer], key), axes[outer]
+        keys.append(key)
+    grouped = rows.groupBy(*(key.alias(axis) for key, axis in zip(keys, axes)))
+    cells = measured(grouped.agg(F.sum(sizes).cast("double").alias("tokens")))
 
     share, neutral = min(budget_share, max_copies), budget_share ** (1 / len(margins))
-    raking = _Raking(dict(zip(axes, margins)), share, neutral, max_copies, tolerance, max_sweeps)
+    raking = _Raking(dict(zip(axes, margins)), parents, share, neutral, max_copies, tolerance, max_sweeps)
     fit = raking.in_memory if cells.metrics["bytes"] <= IN_MEMORY_BYTES else raking.by_joins
     factors, gap = fit(cells.rows)
     cells.discard()
-    raked = [RakedMargin(margin.column, listed, table) for margin, listed, table in zip(margins, values, factors)]
-    return Mixture(raked, max_copies, gap, neutral)
+    return Mixture(list(map(RakedMargin, keys, factors)), max_copies, gap, neutral)
 
 
 def draw_mixture(rows: DataFrame, mixture: Mixture, *, key: Column | str = "doc_id", seed: int = 0) -> DataFrame:
@@ -150,9 +171,13 @@ def draw_mixture(rows: DataFrame, mixture: Mixture, *, key: Column | str = "doc_
 
 @dataclass(frozen=True)
 class _Raking:
-    """Two ways to the same factors and gap, for cells with ``tokens`` and a column for each key of ``margins``."""
+    """Two ways to the same factors and gap, for cells with ``tokens`` and a column for each key of ``margins``.
+
+    ``parents`` gives the key of the margin that another lies within.
+    """
 
     margins: Mapping[str, Margin]
+    parents: Mapping[str, str]
     budget_share: float
     neutral_factor: float
     max_copies: float
@@ -165,23 +190,25 @@ class _Raking:
         categories = np.array([axis.indices.to_numpy() for axis in axes], int)
         available = table["tokens"].to_numpy()
         budget = self.budget_share * available.sum()
-        targets = []
-        for margin, axis, of_cells in zip(self.margins.values(), axes, categories):
-            supply = np.bincount(of_cells, available)
-            targets.append(_allot(budget, _wanted(margin, axis.dictionary, supply), self.max_copies * supply))
-        factors = [np.full(len(target), self.neutral_factor) for target in targets]
-        miss = _rake(factors, categories, available, targets, self.max_copies, self.tolerance * budget, self.max_sweeps)
+        of_cells, targets = dict(zip(self.margins, categories)), {}
+        for (name, margin), axis in zip(self.margins.items(), axes):
+            supply = np.bincount(of_cells[name], available)
+            groups, budgets = np.zeros(len(supply), int), np.array([budget])
+            if parent := self.parents.get(name):
+                groups[of_cells[name]], budgets = of_cells[parent], targets[parent]
+            targets[name] = _allot(budgets, groups, _wanted(margin, axis.dictionary, supply), self.max_copies * supply)
+        factors, miss = self._rake(categories, available, list(targets.values()), budget)
         tables = (
             pa.table({"category": axis.dictionary, "target": target, "factor": factor})
-            for axis, target, factor in zip(axes, targets, factors)
+            for axis, target, factor in zip(axes, targets.values(), factors)
         )
         return [measured(cells.sparkSession.createDataFrame(each)) for each in tables], miss / max(budget, 1)
 
     def by_joins(self, cells: DataFrame) -> tuple[list[Stored], float]:
         """Each cell carries the target and the factor of its categories, so a margin is scaled by one join."""
         budget = self.budget_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
-        for axis, margin in self.margins.items():
-            cells = attach(cells, self._targets(cells, axis, margin, budget), [axis])
+        for axis in self.margins:
+            cells = attach(cells, self._targets(cells, axis, budget), [axis])
             cells = materialize(cells.withColumn(f"{axis}_factor", F.lit(self.neutral_factor)))
         product = math.prod(F.col(f"{axis}_factor") for axis in self.margins)
         drawn = F.col("tokens") * F.least(product, F.lit(float(self.max_copies)))
@@ -198,6 +225,8 @@ class _Raking:
                 cells = state.rows
             if (state.metrics["moved"] or 0) <= self.tolerance * budget:
                 break
+        else:
+            raise self._unsettled(state.metrics["moved"] / budget)
 
         tables, miss = [], 0.0
         for axis in self.margins:
@@ -207,23 +236,54 @@ class _Raking:
             tables.append(measured(totals.drop("reached")))
         return tables, miss / max(budget, 1)
 
-    def _targets(self, cells: DataFrame, axis: str, margin: Margin, budget: float) -> DataFrame:
-        """As :func:`_allot`: the scale rises until no further category reaches its limit."""
+    def _rake(
+        self, categories: np.ndarray, available: np.ndarray, targets: Sequence[np.ndarray], budget: float
+    ) -> tuple[list[np.ndarray], float]:
+        """The factors at which a sweep moves no cell any more, and the largest miss in tokens."""
+        factors = [np.full(len(target), self.neutral_factor) for target in targets]
+
+        def drawn() -> np.ndarray:
+            return available * np.minimum(math.prod(map(np.ndarray.take, factors, categories)), self.max_copies)
+
+        for _ in range(self.max_sweeps):
+            before = drawn()
+            for factor, of_cells, target in zip(factors, categories, targets):
+                reached = np.bincount(of_cells, drawn(), len(target))
+                factor *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
+                np.minimum(factor, math.exp(_LARGEST_LOG_FACTOR), out=factor)
+            if (moved := np.abs(drawn() - before).sum()) <= self.tolerance * budget:
+                misses = (np.bincount(cells, drawn(), len(target)) - target for cells, target in zip(categories, targets))
+                return factors, float(max(np.abs(miss).max(initial=0) for miss in misses))
+        raise self._unsettled(moved / budget)
+
+    def _unsettled(self, moved: float) -> RuntimeError:
+        return RuntimeError(f"sweep {self.max_sweeps} still moved {moved:.3g} of the budget; allow more, or more tolerance")
+
+    def _targets(self, cells: DataFrame, axis: str, budget: float) -> DataFrame:
+        """As :func:`_allot`."""
+        margin, parent = self.margins[axis], self.parents.get(axis)
         supply = F.sum("tokens")
         if margin.shares is None:
             wanted = F.when(supply > 0, supply**margin.exponent).otherwise(0.0)
         else:
             shares = _named_shares(margin)
             wanted = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col(axis)]
-        totals = materialize(cells.groupBy(axis).agg(wanted.alias("wanted"), (self.max_copies * supply).alias("most")))
-        scale = 0.0
-        while True:
-            is_full = F.col("wanted") * scale > F.col("most")
-            sums = F.sum(F.when(is_full, F.col("most"))), F.sum(F.when(~is_full, F.col("wanted")))
-            given, remaining = totals.agg(*sums).first()
-            if not remaining or (raised := (budget - (given or 0)) / remaining) <= scale:
-                return totals.select(axis, F.least(F.col("wanted") * scale, "most").alias(f"{axis}_target"))
-            scale = raised
+        group, of_group = (F.max(parent), F.max(f"{parent}_target")) if parent else (F.lit(_REST), F.lit(budget))
+        totals = cells.groupBy(axis).agg(
+            group.alias("group"),
+            of_group.alias("budget"),
+            wanted.alias("wanted"),
+            (self.max_copies * supply).alias("most"),
+            F.lit(False).alias("is_full"),
+        )
+        state = None
+        while state is None or state.metrics["overfull"]:
+            sums = map(F.expr, ("sum(if(is_full, most, 0)) AS given", "sum(if(is_full, 0, wanted)) AS open"))
+            target = "if(is_full, most, coalesce(try_divide(wanted, open), 0) * greatest(budget - given, 0)) AS target"
+            allotted = attach(totals, totals.groupBy("group").agg(*sums), ["group"]).selectExpr(*totals.columns, target)
+            state = store(allotted, replaces=state, overfull=F.count_if(F.col("target") > F.col("most")))
+            totals = state.rows.withColumn("is_full", F.expr("is_full OR target > most")).drop("target")
+        return state.rows.select(axis, F.col("target").alias(f"{axis}_target"))
 
 
 def _category(column: str, values: Sequence[str] | None) -> Column:
@@ -252,39 +312,13 @@ def _wanted(margin: Margin, categories: pa.Array, supply: np.ndarray) -> np.ndar
     return np.array([*map(_named_shares(margin).get, categories.to_pylist())], float)
 
 
-def _allot(budget: float, wanted: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """Divide the budget in proportion to ``wanted``, passing on what exceeds a category's limit."""
+def _allot(budgets: np.ndarray, groups: np.ndarray, wanted: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Divide each group's budget in proportion to ``wanted``, passing on what exceeds a category's limit."""
     is_full = np.zeros(len(wanted), bool)
     while True:
-        remaining = wanted * ~is_full
-        shares = remaining / (remaining.sum() or 1)
-        allotted = np.where(is_full, limits, shares * (budget - limits[is_full].sum()))
+        still_wanted, given = (np.bincount(groups, each)[groups] for each in (wanted * ~is_full, limits * is_full))
+        shares = wanted / np.where(still_wanted > 0, still_wanted, 1)
+        allotted = np.where(is_full, limits, shares * np.maximum(budgets[groups] - given, 0))
         if (allotted <= limits).all():
             return allotted
         is_full |= allotted > limits
-
-
-def _rake(
-    factors: list[np.ndarray],
-    categories: np.ndarray,
-    available: np.ndarray,
-    targets: Sequence[np.ndarray],
-    max_copies: float,
-    tolerance: float,
-    max_sweeps: int,
-) -> float:
-    """Scale ``factors`` in place until a sweep moves no cell any more, and return the largest miss in tokens."""
-
-    def drawn() -> np.ndarray:
-        return available * np.minimum(math.prod(map(np.take, factors, categories)), max_copies)
-
-    for _ in range(max_sweeps):
-        before = drawn()
-        for factor, of_cells, target in zip(factors, categories, targets):
-            reached = np.bincount(of_cells, drawn(), len(target))
-            factor *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
-            np.minimum(factor, math.exp(_LARGEST_LOG_FACTOR), out=factor)
-        if np.abs(drawn() - before).sum() <= tolerance:
-            break
-    misses = (np.bincount(of_cells, drawn(), len(target)) - target for of_cells, target in zip(categories, targets))
-    return float(max(np.abs(miss).max(initial=0) for miss in misses))

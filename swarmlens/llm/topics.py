@@ -1,37 +1,155 @@
-"""A size and a rough topic for documents that come with neither."""
+"""Token counts and learned topics for documents that come with neither.
+
+A text is a TF-IDF vector of its hashed words, and its topic is the nearest of a few centres. The centres are found by
+spherical k-means, which runs in the leading singular directions of a sample, where sparse texts are easier to compare.
+"""
+
+from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+import regex
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from swarmlens.functions.sampling import uniform
+from swarmlens.llm.batches import measure_text, release_memory, tally
+from swarmlens.llm.corpus import sample_by_bytes
+from swarmlens.llm.text_tokens import Tokenizer
+from swarmlens.llm.vocabularies import Vocabulary
+
+_BUCKETS = 2**16
+_TERM = np.dtype([("bucket", "<u2"), ("weight", "<f2")])
+_WORD = r"[\p{L}\p{M}]+"
+_POWER_STEPS = 4
+_STARTS = 8
+
+
+def sizes_and_terms(vocabulary: Vocabulary) -> Column:
+    """The struct ``n_tokens, terms`` of the whole ``text``: its exact tokens, and its packed term frequencies."""
+    return measure_text(
+        lambda: partial(_describe, Tokenizer([vocabulary.encoder().encode, _hashed_words])), "n_tokens bigint, terms binary"
+    )
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The inverse document frequency of each bucket of words, and a row of unit length for each topic, largest first."""
 
-from swarmlens.llm.batches import Words, measure_text, tally
+    rarities: np.ndarray
+    centres: np.ndarray
 
-_SHORTEST_KEYWORD = 6
+    def topic(self) -> Column:
+        """The topic nearest to the column ``terms``, the first of equally near ones. A text without words has none."""
 
+        def nearest(terms: pa.Array) -> pa.Array:
+            vectors = _Vectors.of(terms.to_pylist(), self.rarities)
+            names = [f"topic{number}" for number in vectors.times(self.centres).argmax(axis=1)]
+            return pa.array(names, pa.string(), mask=np.bincount(vectors.owners, minlength=len(terms)) == 0)
 
-def size_and_topic(n_topics: int = 8) -> Column:
-    """The struct ``n_tokens, topic`` of the ``text`` column, where tokens are runs between white space.
+        return F.arrow_udf(nearest, "string")("terms")
 
-    A text's keyword is its most frequent word of six letters or more, and keywords are hashed to ``n_topics``, so
-    texts about the same thing share a topic. A text without a keyword has the first. This is a stand-in: a corpus
-    that has topic labels or token counts should be mixed by those.
+
+def fit_topics(rows: DataFrame, n_topics: int = 16, sample_bytes: int = 4 * 2**20) -> TopicModel:
+    """Learn up to ``n_topics`` from the column ``terms``.
+
+    Document frequencies are counted over all rows. The centres are fitted to a sample of at most ``sample_bytes`` of
+    distinct ``terms``, which take four bytes for each different word of a text.
     """
-    return measure_text(lambda: partial(_describe, n_topics), "n_tokens bigint, topic string")
-
-
-def _describe(n_topics: int, texts: pa.Array) -> dict[str, Sequence]:
-    words = Words.of(texts)
-    bare = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), r"[^\pL\pM]+", "").dictionary_encode()
-    hashes = np.fromiter(map(zlib.crc32, bare.dictionary.cast(pa.large_binary()).to_pylist()), np.int64)
-    ids = bare.indices.to_numpy()[words.ids]
-    is_long = (pc.utf8_length(bare.dictionary).to_numpy() >= _SHORTEST_KEYWORD)[ids]
-    owners, keywords, uses = tally(words.owners[is_long], ids[is_long])
-    # Of equally frequent words, the one with the largest hash wins.
-    best = np.zeros(len(texts), np.int64)
-    np.maximum.at(best, owners, uses << 32 | hashes[keywords])
-    return {"n_tokens": words.counts, "topic": [f"topic{number}" for number in (best & 0xFFFFFFFF) % n_topics]}
+    counts = rows.select("terms").mapInArrow(_document_frequencies, "bucket bigint, texts bigint")
+    totals = counts.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
+    frequencies = np.bincount(totals["bucket"].to_numpy(), totals["texts"].to_numpy(), _BUCKETS)
+    rarities = np.log((rows.count() + 2) / (frequencies + 1)).astype(np.float32)
+
+    sample = sample_by_bytes(rows.select("terms"), uniform("terms"), F.length("terms"), sample_bytes)
+    centres = _centres(_Vectors.of([row.terms for row in sample if row.terms], rarities), n_topics)
+    release_memory()
+    return TopicModel(rarities, centres.astype(np.float32))
+
+
+@dataclass(frozen=True)
+class _Vectors:
+    """A sparse matrix with a TF-IDF vector of unit length in each row."""
+
+    owners: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
+    count: int
+
+    @staticmethod
+    def of(packed: Sequence[bytes], rarities: np.ndarray) -> _Vectors:
+        terms = np.frombuffer(b"".join(packed), _TERM)
+        owners = np.repeat(np.arange(len(packed)), np.fromiter(map(len, packed), int) // _TERM.itemsize)
+        values = terms["weight"] * rarities[terms["bucket"]]
+        lengths = np.sqrt(np.bincount(owners, values**2))
+        return _Vectors(owners, terms["bucket"].astype(np.intp), values / lengths[owners], len(packed))
+
+    def times(self, directions: np.ndarray) -> np.ndarray:
+        """The product of each vector with each direction."""
+        products = [np.bincount(self.owners, self.values * each[self.buckets], self.count) for each in directions]
+        return np.stack(products, axis=1)
+
+    def blends(self, shares: np.ndarray) -> np.ndarray:
+        """For each column of ``shares``, the sum of the vectors with those weights."""
+        return np.stack([np.bincount(self.buckets, self.values * each[self.owners], _BUCKETS) for each in shares.T])
+
+
+def _hashed_words(pieces: list[str]) -> list[list[int]]:
+    words_of = regex.compile(_WORD).findall
+    return [[zlib.crc32(word.encode()) % _BUCKETS for word in words_of(piece.lower())] for piece in pieces]
+
+
+def _describe(tokenizer: Tokenizer, texts: pa.Array) -> dict[str, Sequence]:
+    encodings = tokenizer.encode(texts)
+    n_tokens = np.bincount(next(encodings)[0], minlength=len(texts))
+    owners, buckets, uses = tally(*next(encodings))
+    terms = np.rec.fromarrays([buckets, 1 + np.log(uses, dtype=np.float32)], dtype=_TERM).tobytes()
+    borders = _TERM.itemsize * np.searchsorted(owners, np.arange(len(texts) + 1))
+    return {"n_tokens": n_tokens, "terms": [terms[start:stop] for start, stop in pairwise(borders.tolist())]}
+
+
+def _document_frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    texts = np.zeros(_BUCKETS, np.int64)
+    for batch in batches:
+        texts += np.bincount(np.frombuffer(b"".join(batch["terms"].to_pylist()), _TERM)["bucket"], minlength=_BUCKETS)
+    yield pa.record_batch({"bucket": np.flatnonzero(texts), "texts": texts[texts > 0]})
+
+
+def _centres(sample: _Vectors, n_topics: int) -> np.ndarray:
+    if not sample.count:
+        return np.zeros((1, _BUCKETS))
+    random = np.random.default_rng(0)
+    n_topics = min(n_topics, sample.count)
+    points = random.standard_normal((sample.count, n_topics + _POWER_STEPS))
+    for _ in range(_POWER_STEPS):
+        basis = np.linalg.qr(points).Q
+        points = sample.times(sample.blends(basis))
+    strengths, axes = np.linalg.eigh(basis.T @ points)
+    points = _unit(points @ axes[:, -n_topics:] / np.sqrt(np.maximum(strengths[-n_topics:], 1e-9)))
+
+    _, topics = max((_k_means(points, n_topics, random) for _ in range(_STARTS)), key=lambda outcome: outcome[0])
+    found, sizes = np.unique(topics, return_counts=True)
+    return _unit(sample.blends(topics[:, None] == found[np.argsort(-sizes, kind="stable")]))
+
+
+def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The summed cosines and the clusters, from the seeds of k-means++ until no step gains."""
+    centres = points[random.integers(len(points), size=1)]
+    for _ in range(count - 1):
+        distances = np.maximum(1 - (points @ centres.T).max(axis=1), 1e-12)
+        centres = np.vstack([centres, points[random.choice(len(points), p=distances / distances.sum())]])
+    best = -np.inf
+    while (total := (cosines := points @ centres.T).max(axis=1).sum()) > best:
+        best, clusters = total, cosines.argmax(axis=1)
+        centres = _unit((clusters == np.arange(count)[:, None]) @ points)
+    return best, clusters
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)

@@ -1,16 +1,28 @@
-"""Raking against a closed form and against its targets, and the draw against its rates."""
+"""Raking against a closed form, a plain loop and its targets, and the draw against its rates."""
 
 import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from swarmlens.llm import corpus, mixing
-from swarmlens.llm.mixing import Margin, draw_mixture, fit_mixture, mix_documents
-from tests.llm.made_up_text import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashing_columns
+from swarmlens.llm.mixing import STANDARD_VOCABULARY, Margin, draw_mixture, fit_mixture, mix_documents
+from swarmlens.llm.queries import raked_mixture
+from swarmlens.llm.vocabularies import Vocabulary
+from tests.llm.made_up_text import (
+    DOCUMENTS,
+    ODD_TEXTS,
+    documents,
+    needs_vocabularies,
+    prose,
+    whole_text_encoder,
+    with_clashing_columns,
+    words,
+)
 from tests.made_up import frame
-from tests.support import rows
+from tests.support import rows, sample_folder
 
 CELLS = "doc_id bigint, source string, lang string, n_tokens bigint"
 TARGETS = {
@@ -20,6 +32,37 @@ TARGETS = {
 }
 
 
+def totals(cells, category):
+    sums = Counter()
+    for cell, tokens in cells.items():
+        sums[category(cell)] += tokens
+    return sums
+
+
+def smoothed(supply, budget):
+    """Shares of the budget to the power 0.7. The smallest values run out first, and leave more for the others."""
+    targets, left = {}, dict(supply)
+    for value in sorted(supply, key=supply.get):
+        share = supply[value] ** 0.7 / sum(tokens**0.7 for tokens in left.values())
+        targets[value] = min(left.pop(value), share * (budget - sum(targets.values())))
+    return targets
+
+
+def plain_rates(cells, sweeps):
+    """The rate of each ``source, lang, topic`` under the standard margins."""
+    budget = sum(cells.values()) / 2
+    categories = (lambda cell: cell[0], lambda cell: cell[1], lambda cell: cell[1:])
+    sources, languages, topics = (totals(cells, category) for category in categories)
+    targets = [smoothed(sources, budget), smoothed(languages, budget), {}]
+    for lang, of_language in targets[1].items():
+        targets[2] |= smoothed({key: tokens for key, tokens in topics.items() if key[0] == lang}, of_language)
+    rates = dict.fromkeys(cells, 0.5)
+    for category, target in [*zip(categories, targets)] * sweeps:
+        reached = totals({cell: tokens * min(rates[cell], 1) for cell, tokens in cells.items()}, category)
+        rates = {cell: rate * target[category(cell)] / reached[category(cell)] for cell, rate in rates.items()}
+    return {cell: min(rate, 1) for cell, rate in rates.items()}
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """Sources and languages that depend on each other, with one source holding most rows."""
@@ -76,7 +119,7 @@ def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
     cells = frame(spark, CELLS, [(number, *cell) for number, cell in enumerate(table)])
 
     def raked():
-        mixture = fit_mixture(cells, [Margin("source"), Margin("lang", {"a": 0.6, "absent": 0.1})], max_sweeps=2)
+        mixture = fit_mixture(cells, [Margin("source"), Margin("lang", {"a": 0.6, "absent": 0.1})], tolerance=0.1)
         return [mixture.gap, *(row[4] for row in rows(draw_mixture(cells, mixture)))]
 
     in_memory = raked()
@@ -85,6 +128,43 @@ def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
     assert raked() == pytest.approx(in_memory, rel=1e-9)
 
 
+@pytest.mark.parametrize("in_memory_bytes", [mixing.IN_MEMORY_BYTES, 0])
+def test_both_ways_converge_to_the_rates_of_a_plain_loop_or_say_that_they_did_not(spark, monkeypatch, in_memory_bytes):
+    monkeypatch.setattr(mixing, "IN_MEMORY_BYTES", in_memory_bytes)
+    topics = {("a", "x"): 900, ("a", "y"): 2, ("a", None): 200, (None, "x"): 100, (None, "z"): 300}
+    cells = {(source, *key): size * tokens + 9 for source, size in (("s", 5), ("t", 1)) for key, tokens in topics.items()}
+    schema = "source string, lang string, topic string, n_tokens bigint"
+    table = with_clashing_columns(frame(spark, schema, [(*cell, n) for cell, n in cells.items()]), ("topic", "n_tokens"))
+    rated = fit_mixture(table, mixing.STANDARD_MARGINS, tolerance=1e-5).with_rate(table)
+    expected, budget = plain_rates(cells, 100), sum(cells.values()) / 2
+    assert sum(abs(row.rate - expected[row[:3]]) * row.n_tokens for row in rated.collect()) < 1e-5 * budget
+    assert sorted(rated.columns) == sorted(table.columns)
+    with pytest.raises(RuntimeError, match="still moved"):
+        fit_mixture(table, [Margin("source")], max_sweeps=1)
+
+
+@needs_vocabularies
+def test_planted_topics_are_recovered_and_reach_their_targets(spark):
+    rng = random.Random(2)
+    jargons = [words(rng, 150, lang) for lang in ("bb", "cc", "dd")] + [[f"{word}xy" for word in words(rng, 150)]]
+    planted = [0] * 500 + [1] * 250 + [2] * 150 + [3] * 100
+    texts = [" ".join(rng.sample(words(rng, 120) + rng.choices(jargons[topic], k=30), 150)) for topic in planted]
+    mixed = mix_documents(documents(spark, texts), [Margin("topic", exponent=0)], n_topics=4, budget_share=0.3).collect()
+    assert sum(row.topic == f"topic{planted[row.doc_id]}" for row in mixed) >= 990
+    drawn = totals({row.doc_id: row.rate * row.n_tokens for row in mixed}, planted.__getitem__)
+    assert [tokens / drawn.total() for tokens in drawn.values()] == pytest.approx([0.25] * 4, abs=0.01)
+
+
+@needs_vocabularies
+def test_the_sample_has_real_token_counts_and_the_rates_of_a_plain_loop(spark):
+    folder, encode = sample_folder("sf0.01"), whole_text_encoder(Vocabulary.load(STANDARD_VOCABULARY))
+    texts = rows(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    mixed = sorted(raked_mixture(spark, folder).collect())
+    assert [row.n_tokens for row in mixed] == [len(encode(text)) for _, text in texts] and mixed[0].gap < 1e-6
+    rates = plain_rates(totals({row: row.n_tokens for row in mixed}, lambda row: row[1:4]), 3000)
+    assert [row.rate for row in mixed] == pytest.approx([rates[row[1:4]] for row in mixed], abs=2e-3)
+
+
 def test_targets_that_contradict_each_other_show_as_a_gap(spark):
     cells = frame(spark, CELLS, [(0, "s", "a", 100), (1, "t", "b", 100)])
     mixture = fit_mixture(cells, [Margin("source", {"s": 0.8}), Margin("lang", {"a": 0.3})])
@@ -93,6 +173,7 @@ def test_targets_that_contradict_each_other_show_as_a_gap(spark):
         Margin("source", {"s": 0.8, "t": 0.8})
 
 
+@needs_vocabularies
 def test_odd_documents_are_all_rated(spark):
     rng = random.Random(1)
     texts = [*ODD_TEXTS, *(prose(rng, 30) for _ in range(200))]
@@ -104,10 +185,13 @@ def test_odd_documents_are_all_rated(spark):
     ]
     mixed = rows(mix_documents(with_clashing_columns(frame(spark, DOCUMENTS, records))))
     assert len(mixed) == len(records) and mixed[0] == mixed[1] and mixed[0][3] == mixed[-1][3]
-    assert [row[4] for row in mixed[2:7]] == [0, 0, 0, 1, 2]
-    assert all(0 <= rate <= 1 and copies in (0, 1) for *_, rate, copies in mixed)
+    encode = whole_text_encoder(Vocabulary.load(STANDARD_VOCABULARY))
+    assert [row[4] for row in mixed[2:12]] == [len(encode(text or "")) for text in ODD_TEXTS]
+    assert [row[3] for row in mixed[2:5]] == [None] * 3
+    assert all(0 <= rate <= 1 and copies in (0, 1) for *_, rate, copies, _ in mixed)
 
 
+@needs_vocabularies
 def test_no_documents_and_no_tokens(spark):
     assert mix_documents(documents(spark, [])).collect() == []
     assert mix_documents(documents(spark, [None])).first().rate == pytest.approx(0.5)
