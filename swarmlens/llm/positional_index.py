@@ -22,8 +22,9 @@ def index_words(column: str) -> Column:
 class PositionalIndex:
     """The postings ``term, doc, position`` of every word, stored once and searched any number of times.
 
-    The index is partitioned by document, so building it shuffles nothing and no frequent word is a hot key. ``doc``
-    numbers the input rows, and ``term`` is the 64-bit hash of a word. A ``vocabulary`` with a ``word`` column makes a
+    The postings are partitioned by document, so they are never shuffled and no frequent word is a hot key. ``doc``
+    numbers the input rows, and ``term`` is the 64-bit hash of a word. One pass over them gives the lexicon and the
+    document table, which are stored beside them; a search takes two. A ``vocabulary`` with a ``word`` column makes a
     smaller index, for phrases of only those words.
     """
 
@@ -36,17 +37,24 @@ class PositionalIndex:
             end = docs.sparkSession.range(1).select(F.lit(_END))
             wanted = measured(vocabulary.select("word").union(end).select(_term("word")).distinct())
             postings = lookup(postings, wanted.rows, wanted.metrics["bytes"], ["term"], "left_semi")
-        self._stored = store(postings)
+        self._postings = store(postings)
+        ending = F.when(F.col("term") == _term(F.lit(_END)), F.struct("doc", "row", "position")).alias("ending")
+        self._summary = store(self._postings.rows.groupBy("term", ending).count())
 
     @property
     def postings(self) -> DataFrame:
-        return self._stored.rows.where(F.col("term") != _term(F.lit(_END))).select("term", "doc", "position")
+        return self._postings.rows.where(F.col("term") != _term(F.lit(_END))).select("term", "doc", "position")
+
+    @property
+    def lexicon(self) -> DataFrame:
+        """``term, count``, the length of each posting list."""
+        return self._summary.rows.where("ending IS NULL").select("term", "count")
 
     @property
     def documents(self) -> DataFrame:
         """``doc, row, n_words``, where ``row`` holds the kept columns."""
-        ends = self._stored.rows.where(F.col("term") == _term(F.lit(_END)))
-        return ends.select("doc", "row", F.col("position").cast("bigint").alias("n_words"))
+        endings = self._summary.rows.where("ending IS NOT NULL")
+        return endings.selectExpr("ending.doc", "ending.row", "bigint(ending.position) AS n_words")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """``phrase, length, doc, start, exact`` for each match of the distinct rows ``phrase, words``.
@@ -55,22 +63,21 @@ class PositionalIndex:
         stands within ``slop`` positions of its due place, and is ``exact`` if each stands right there. A phrase
         without words matches nothing.
 
-        The lists of the two rarest words are intersected first. Those of the frequent words, which are most of
-        the index, are then only needed in the few stretches where a candidate is left.
+        One pass fetches the lists of each phrase's two rarest words, which are intersected first. A second fetches
+        those of the frequent words, which are most of the index, in the few stretches where a candidate is left.
         """
         terms = self._by_rarity(phrases)
-        rarest = lookup(self.postings, terms.rows.where("rarity = 1"), terms.metrics["bytes"], ["term"])
+        short_lists = materialize(self._lists(terms, "rarity <= 2"))
+        rarest = lookup(short_lists, terms.rows.where("rarity = 1"), terms.metrics["bytes"], ["term"])
         candidates = rarest.selectExpr("phrase", "length", "doc", "position - offset AS start")
         match = candidates.columns
+        probes = _probes(candidates, terms, "rarity = least(2, length)", slop)
+        survivors = materialize(_intersect(probes, short_lists, slop).select(*match).distinct())
 
-        probes, lists = self._probe(candidates, terms, "rarity = least(2, length)", slop)
-        survivors = materialize(_intersect(probes, lists, slop).select(*match).distinct())
-
-        probes, lists = self._probe(survivors, terms, "true", slop)
         regions = measured(survivors.select("doc", _stretches("start", "start + length - 1", slop)).distinct())
-        lists = lookup(lists, regions.rows, regions.metrics["bytes"], ["doc", "stretch"], "left_semi")
+        lists = lookup(self._lists(terms, "true"), regions.rows, regions.metrics["bytes"], ["doc", "stretch"], "semi")
         return (
-            _intersect(probes, lists, slop)
+            _intersect(_probes(survivors, terms, "true", slop), lists, slop)
             .groupBy(*match)
             .agg(F.count_distinct("offset").alias("near"), F.expr("count_if(position = due) AS in_place"))
             .where("near = length")
@@ -78,28 +85,32 @@ class PositionalIndex:
         )
 
     def discard(self) -> None:
-        """Free the stored postings. Nothing that was derived from them can be read afterwards."""
-        self._stored.discard()
+        """Free the stored index. Nothing that was derived from it can be read afterwards."""
+        self._postings.discard()
+        self._summary.discard()
 
     def _by_rarity(self, phrases: DataFrame) -> Stored:
         """``phrase, length, offset, term, rarity``, where the word with the shortest list has ``rarity`` 1."""
         words = phrases.select("phrase", F.size("words").alias("length"), F.posexplode("words").alias("offset", "word"))
         terms = measured(words.select("phrase", "length", "offset", _term("word")))
         size = terms.metrics["bytes"]
-        lists = lookup(self.postings, terms.rows.select("term").distinct(), size, ["term"], "left_semi")
-        counted = lookup(terms.rows, lists.groupBy("term").count(), size, ["term"], "left")
+        lengths = lookup(self.lexicon, terms.rows.select("term").distinct(), size, ["term"], "left_semi")
+        counted = lookup(terms.rows, lengths, size, ["term"], "left")
         rarity = F.row_number().over(Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset"))
         return measured(counted.select("phrase", "length", "offset", "term", rarity.alias("rarity")))
 
-    def _probe(self, candidates: DataFrame, terms: Stored, which: str, slop: int) -> tuple[DataFrame, DataFrame]:
-        """Where the candidates expect some of their words, and the posting lists of those words."""
-        wanted, size = terms.rows.where(which).select("phrase", "offset", "term"), terms.metrics["bytes"]
-        probes = lookup(candidates, wanted, size, ["phrase"]).withColumn("due", F.expr("start + offset"))
-        lists = lookup(self.postings, wanted.select("term").distinct(), size, ["term"], "left_semi")
-        return (
-            probes.select("*", _stretches("due", "due", slop)),
-            lists.withColumn("stretch", F.shiftright("position", _STRETCH_BITS)),
-        )
+    def _lists(self, terms: Stored, which: str) -> DataFrame:
+        """The postings of some of the searched words, each with its ``stretch``."""
+        wanted = terms.rows.where(which).select("term").distinct()
+        lists = lookup(self.postings, wanted, terms.metrics["bytes"], ["term"], "left_semi")
+        return lists.withColumn("stretch", F.shiftright("position", _STRETCH_BITS))
+
+
+def _probes(candidates: DataFrame, terms: Stored, which: str, slop: int) -> DataFrame:
+    """Where the candidates expect some of their words."""
+    wanted = terms.rows.where(which).select("phrase", "offset", "term")
+    probes = lookup(candidates, wanted, terms.metrics["bytes"], ["phrase"]).withColumn("due", F.expr("start + offset"))
+    return probes.select("*", _stretches("due", "due", slop))
 
 
 def _term(word: Column | str) -> Column:

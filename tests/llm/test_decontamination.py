@@ -15,7 +15,7 @@ from swarmlens.llm.positional_index import PositionalIndex
 from swarmlens.llm.queries import benchmark_contamination
 from tests.llm.made_up_text import BENCHMARK, ODD_TEXTS, documents, with_clashing_columns
 from tests.made_up import frame
-from tests.support import final_plan, rows, sample_folder
+from tests.support import executed_plans, final_plan, rows, sample_folder
 
 
 def plain_words(text):
@@ -76,6 +76,17 @@ def test_a_near_match_may_shift_or_swap_words_within_the_slop(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", final_plan(matches))
 
 
+def test_a_search_reads_the_postings_twice_and_counts_nothing(spark, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.maxMetadataStringLength": "1000"})
+    index = PositionalIndex(documents(spark, ["a b c a", "b c d"]))
+    assert sorted(row["count"] for row in index.lexicon.collect()) == [1, 2, 2, 2]
+    phrases = spark.range(1).selectExpr("id AS phrase", "array('a', 'b', 'c') AS words")
+    with executed_plans(spark) as plans:
+        assert index.search(phrases).join(index.documents, "doc").count() == 1
+    folder = index.postings.inputFiles()[0].split("/")[-2]
+    assert sum(plan.count(folder) for plan in plans) == 2
+
+
 def test_empty_tables(spark):
     docs, benchmark = documents(spark, ["a b"]), frame(spark, BENCHMARK, [(1, "a b")])
     assert rows(measure_contamination(docs, benchmark.limit(0))) == [(0, 2, 0, [], [], False)]
