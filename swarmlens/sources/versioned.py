@@ -3,7 +3,8 @@
 import datetime
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,26 +22,52 @@ DateTest = Callable[[datetime.date], bool]
 _ORDINAL_OF_1970 = datetime.date(1970, 1, 1).toordinal()
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Deals the rows of a table into ``count`` subfolders by the hash of some of its key ``columns``."""
+
+    columns: Sequence[str]
+    count: int
+
+    def of_row(self) -> Column:
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.count))
+
+
 class VersionedTable:
     """A table that changes in numbered versions, by one writer at a time.
 
     A version writes only the rows that changed, to a folder of its own, and then publishes a small manifest
     that lists the table's folders. Until then readers see the version before. With a ``key``, a row replaces
     the earlier row with that key, or deletes it if its ``_deleted`` column is true. Without a key, rows are
-    only added. A table with a ``date`` column has a subfolder for each date, so a reader opens only its own.
+    only added. A table with a ``date`` column has a subfolder for each date, so a reader opens only its own. One
+    without can have ``buckets`` for the same purpose, whose number is then fixed.
 
     Whenever ``fan_in`` folders hold equally many versions they are merged into one. Both the number of folders
     to read and the number of times a row is rewritten therefore grow only with the logarithm of the history.
     No file is ever removed, so every version stays readable until the :meth:`superseded` folders are expired.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), fan_in: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        fan_in: int = 16,
+        buckets: Buckets | None = None,
+    ):
         self.key = list(key)
         self._spark = spark
         self._root = Location(spark, path)
         self._columns = [column.split()[0] for column in schema.split(",")]
         self._stored_schema = f"{schema}, {DELETED} boolean, _version bigint"
         self._fan_in = fan_in
+        self._bucket_count = buckets and buckets.count
+        self._subfolder: tuple[str, Column] | None = None
+        if buckets:
+            self._subfolder = "bucket", buckets.of_row()
+        elif "date" in self._columns:
+            self._subfolder = "ordinal", F.unix_date("date") + _ORDINAL_OF_1970
 
     def versions(self) -> list[int]:
         """The committed versions, in order."""
@@ -50,22 +77,28 @@ class VersionedTable:
         """What was committed together with the latest version, or the latest one ``before`` a given one."""
         return self._manifest(before)["note"]
 
+    def dates(self) -> set[datetime.date]:
+        """The dates that a dated table has files for, found without reading any."""
+        return _dates_in(self._manifest())
+
     def read(
         self,
         before: int | None = None,
         where: Column | None = None,
         matching: DataFrame | None = None,
         dates: DateTest | None = None,
+        buckets: Collection[int] | None = None,
     ) -> DataFrame:
         """The table at its latest version, or at the latest one ``before`` a given one.
 
-        All filters narrow the read before versions are compared. ``dates`` chooses the files to open, and
-        ``matching`` holds distinct values of some key columns. ``where`` must not hold for a replaced row unless
+        All filters narrow the read before versions are compared. ``dates`` or ``buckets`` choose the files to open,
+        and ``matching`` holds distinct values of some key columns. ``where`` must not hold for a replaced row unless
         it holds for the replacement too.
         """
         manifest = self._manifest(before)
         folders = manifest["folders"]
-        rows = self._scan(folders, manifest["days"], dates)
+        wanted = buckets if dates is None else {date.toordinal() for date in _dates_in(manifest) if dates(date)}
+        rows = self._scan(folders, manifest["days"], wanted)
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
@@ -88,10 +121,11 @@ class VersionedTable:
         deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False).alias(DELETED)
         stamped = changes.select(*self._columns, deleted, F.lit(version).cast("bigint").alias("_version"))
         previous = self._manifest()
-        days = previous["days"]
-        folders = self._merged({**previous["folders"], self._write(stamped, days): 1}, days)
-        manifest = json.dumps({"folders": folders, "days": {name: days[name] for name in folders}, "note": note or {}})
-        (self._root / f"versions/{version}.json").publish_text(manifest)
+        subfolders = previous["days"]
+        folders = self._merged({**previous["folders"], self._write(stamped, subfolders): 1}, subfolders)
+        in_use = {name: subfolders[name] for name in folders}
+        manifest = {"folders": folders, "days": in_use, "buckets": self._bucket_count, "note": note or {}}
+        (self._root / f"versions/{version}.json").publish_text(json.dumps(manifest))
 
     def superseded(self) -> list[str]:
         """The folders that neither the latest version nor a replay of it reads. Ask while nothing is writing."""
@@ -99,38 +133,43 @@ class VersionedTable:
         needed = {*self._manifest()["folders"], *self._manifest(before=latest)["folders"]}
         return [f"{self._root}/{name}" for name in self._root.glob("data/*") if name not in needed]
 
-    def _merged(self, folders: dict[str, int], days: dict[str, list[int]]) -> dict[str, int]:
+    def _merged(self, folders: dict[str, int], subfolders: dict[str, list[int]]) -> dict[str, int]:
         """Merge the smallest ``folders``, given with the number of versions in each, if there are enough."""
         size = min(folders.values())
         smallest = [name for name in folders if folders[name] == size]
         if len(smallest) < self._fan_in:
             return folders
-        rows = self._scan(smallest, days)
-        merged = self._write(self._newest(rows) if self.key else rows, days)
+        rows = self._scan(smallest, subfolders)
+        merged = self._write(self._newest(rows) if self.key else rows, subfolders)
         larger = {name: versions for name, versions in folders.items() if versions > size}
-        return self._merged({**larger, merged: size * len(smallest)}, days)
+        return self._merged({**larger, merged: size * len(smallest)}, subfolders)
 
     def _manifest(self, before: int | None = None) -> dict[str, Any]:
         versions = [version for version in self.versions() if before is None or version < before]
         if not versions:
             return {"folders": {}, "days": {}, "note": {}}
-        return json.loads((self._root / f"versions/{versions[-1]}.json").read_text())
+        manifest = json.loads((self._root / f"versions/{versions[-1]}.json").read_text())
+        if manifest.get("buckets") != self._bucket_count:
+            raise ValueError(f"{self._root} has {manifest.get('buckets') or 'no'} buckets, and that can't be changed")
+        return manifest
 
-    def _write(self, rows: DataFrame, days: dict[str, list[int]]) -> str:
-        """Write a new folder, and enter its dates in ``days``."""
+    def _write(self, rows: DataFrame, subfolders: dict[str, list[int]]) -> str:
+        """Write a new folder, and enter the numbers of its dates or buckets in ``subfolders``."""
         folder = f"data/{uuid.uuid4().hex}"
-        if "date" in self._columns:
-            by_day = rows.withColumn("ordinal", F.unix_date("date") + _ORDINAL_OF_1970).hint("rebalance", "ordinal")
-            by_day.write.partitionBy("ordinal").parquet(f"{self._root}/{folder}")
-        else:
-            rows.write.parquet(f"{self._root}/{folder}")
-        days[folder] = [int(name.removeprefix("ordinal=")) for name in (self._root / folder).glob("ordinal=*")]
+        writer = rows.write
+        if self._subfolder:
+            name, number = self._subfolder
+            writer = rows.withColumn(name, number).hint("rebalance", name).write.partitionBy(name)
+        writer.parquet(f"{self._root}/{folder}")
+        subfolders[folder] = [int(name.partition("=")[2]) for name in (self._root / folder).glob("*=*")]
         return folder
 
-    def _scan(self, folders: Iterable[str], days: Mapping[str, list[int]], dates: DateTest | None = None) -> DataFrame:
-        if "date" in self._columns:
-            stored = ((name, datetime.date.fromordinal(day)) for name in folders for day in days[name])
-            folders = [f"{name}/ordinal={date.toordinal()}" for name, date in stored if dates is None or dates(date)]
+    def _scan(
+        self, folders: Iterable[str], subfolders: Mapping[str, list[int]], wanted: Collection[int] | None = None
+    ) -> DataFrame:
+        if self._subfolder:
+            stored = ((name, number) for name in folders for number in subfolders[name])
+            folders = [f"{name}/{self._subfolder[0]}={at}" for name, at in stored if wanted is None or at in wanted]
         if paths := [f"{self._root}/{name}" for name in folders]:
             return self._spark.read.schema(self._stored_schema).parquet(*paths)
         return no_rows(self._spark, self._stored_schema)
@@ -139,3 +178,7 @@ class VersionedTable:
         values = [name for name in rows.columns if name not in self.key]
         newest = rows.groupBy(*self.key).agg(*(F.max_by(name, "_version").alias(name) for name in values))
         return newest.select(*rows.columns)
+
+
+def _dates_in(manifest: Mapping[str, Any]) -> set[datetime.date]:
+    return {datetime.date.fromordinal(day) for days in manifest["days"].values() for day in days}

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import HOURS_PER_DAY, hour_index, split_date
+from swarmlens.functions.dates import HOURS_PER_DAY, dated, hour_index, split_date
 from swarmlens.networks.traffic import leecher_traffic
-from swarmlens.plans.sightings import DEFAULT_CAP, usable
+from swarmlens.operators.joins import attach, never_broadcast
+from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.periods import Dates
 from swarmlens.streaming.job import StreamJob
@@ -33,7 +34,8 @@ class ClosedHourGraphs(StreamJob):
     into stretches, and the clock is the ``clock_quantile`` of the stretch with the most peers. Rows that lie ahead
     of it are held until their hour comes, or until :meth:`finish`. A closed hour never reopens.
 
-    ``open_crawl`` gives each batch the current activity feed, catalog and tracker reports.
+    ``open_crawl`` gives each batch the current activity feed, catalog and tracker reports. A punctual sighting whose
+    peer isn't in that day's feed yet when its hour closes goes to :meth:`unreported`.
     """
 
     def __init__(
@@ -58,6 +60,7 @@ class ClosedHourGraphs(StreamJob):
         self._clock_quantile = clock_quantile
         self._in_time = self._table("in_time", _SIGHTINGS)
         self._too_late = self._table("too_late", _SIGHTINGS)
+        self._unreported = self._table("unreported", _SIGHTINGS)
         self._graphs = self._table("graphs", "date date, hour int, src int, dst int, weight double")
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
@@ -79,6 +82,11 @@ class ClosedHourGraphs(StreamJob):
         """The sightings that arrived after their hour was closed."""
         return split_date(self._too_late.read().drop("hour_index"))
 
+    def unreported(self) -> DataFrame:
+        """The sightings that came in time, but that were left out because the feed had no row for their peer yet."""
+        abandoned = set(self._unreported.versions()) - set(self._graphs.versions())
+        return split_date(self._unreported.read(where=~F.col("_version").isin(list(abandoned))).drop("hour_index"))
+
     def closed_through(self, before: int | None = None) -> int:
         """The last closed hour, counted in hours since 1970."""
         return self._graphs.note(before).get("closed_through", _BEFORE_ALL_HOURS)
@@ -118,6 +126,11 @@ class ClosedHourGraphs(StreamJob):
         dates = Dates(_EPOCH + datetime.timedelta(hour // HOURS_PER_DAY) for hour, _ in hours if hour <= through)
         is_ripe = F.col("hour_index").between(closed + 1, through)
         ripe = self._in_time.read(where=is_ripe, dates=lambda date: date in dates)
-        crawl = self._open_crawl().during(dates).replacing(sightings=split_date(ripe))
+        crawl = self._open_crawl().during(dates)
+        reported = never_broadcast(dated(crawl.activity).select(*PEER_DAY))
+        self._unreported.commit(version, attach(ripe, reported, PEER_DAY, "left_anti"))
+        # The feed may grow before a replay. What has been listed as left out must stay out then.
+        listed = self._unreported.added_by(version, lambda date: date in dates).select(*PEER_DAY).distinct()
+        crawl = crawl.replacing(sightings=split_date(attach(ripe, listed, PEER_DAY, "left_anti")))
         graphs = leecher_traffic(crawl, self._cap, range(HOURS_PER_DAY))
         self._graphs.commit(version, graphs, {"closed_through": max(closed, through)})

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swarmlens.functions.dates import date_set
 from swarmlens.sources.periods import Dates
-from swarmlens.sources.versioned import DELETED, DateTest, VersionedTable
+from swarmlens.sources.versioned import DELETED, Buckets, DateTest, VersionedTable
 from swarmlens.workspace import Stored, store
 
+DEFAULT_BUCKETS = 32
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all lie under ``out``. Start it again there to resume.
@@ -18,8 +20,8 @@ class StreamJob(ABC):
     Batch n reads the tables as they were before version n and commits its changes as version n. A batch that
     is replayed after a stop therefore computes the same changes, and skips the tables that have them already.
 
-    The stream itself keeps no state. What a job must remember lies in its tables, by date, so a row counts in full
-    however late it comes, and a batch costs only as much as the dates it touches.
+    The stream itself keeps no state. What a job must remember lies in its tables, by date or by buckets of keys,
+    so a row counts in full however late it comes, and a batch costs only as much as the dates or buckets it touches.
 
     Without an ``interval`` such as ``"5 minutes"``, the query works off the input that is there and ends.
     """
@@ -37,8 +39,8 @@ class StreamJob(ABC):
     def _apply(self, batch: Stored, version: int) -> None:
         """Commit what one batch changes. Its metrics hold the ``dates`` it touches, if it has any."""
 
-    def _table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self._spark, f"{self._out}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, buckets: Buckets | None = None) -> VersionedTable:
+        return VersionedTable(self._spark, f"{self._out}/{name}", schema, key, buckets=buckets)
 
     def _start(self, rows: DataFrame) -> StreamingQuery:
         trigger = {"processingTime": self._interval} if self._interval else {"availableNow": True}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swarmlens.functions.dates import date_set, split_date
+from swarmlens.functions.dates import date_set, dated, split_date
 from swarmlens.ingest.edge_lines import invalid_lines, parse_edge_lines, undirected, valid_lines
 from swarmlens.networks.traffic import traffic_edges
 from swarmlens.operators.joins import attach, never_broadcast
@@ -15,10 +15,11 @@ from swarmlens.operators.pairs import pairs_within
 from swarmlens.plans.catalog import sizes_in_gib
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, admissions, usable
 from swarmlens.plans.swarms import with_swarm_peers
+from swarmlens.sources.changes import rows_since
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.periods import Dates
-from swarmlens.sources.versioned import DELETED, VersionedTable
-from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals
+from swarmlens.sources.versioned import DELETED, Buckets, VersionedTable
+from swarmlens.streaming.job import DEFAULT_BUCKETS, StreamJob, accumulate, dates_of, first_arrivals
 from swarmlens.workspace import Stored, store
 
 
@@ -67,8 +68,8 @@ class LiveAsTraffic(StreamJob):
     the swarms it touches had contributed, and adds what they contribute now.
 
     A day's count usually comes after its sightings, so memberships that the feed doesn't admit are kept waiting.
-    Every batch checks them all again, however old, and so reads the feed of each date that has any. :meth:`finish`
-    does the same without a batch.
+    A batch checks those of its own dates again, and those of the dates in the feed's new or rewritten files, however
+    old. :meth:`finish` does the same without a batch. Only a feed that isn't read from files is checked in full.
     """
 
     def __init__(
@@ -115,9 +116,9 @@ class LiveAsTraffic(StreamJob):
 
     def _admit(self, new: DataFrame, version: int, finishes: int) -> None:
         """The feed and the catalog may change before a replay, so each step builds on what the last committed."""
-        dates = new.union(self._waiting.read(version)).agg(date_set()).first()[0]
-        crawl = self._open_crawl().during(Dates(dates))
-        news = self._check(new, crawl, version, finishes)
+        crawl = self._open_crawl()
+        note = self._waiting.note() if _latest(self._waiting) == version else self._scope(new, crawl, finishes)
+        news = self._check(new, crawl.during(Dates(note["dates"])), version, note)
 
         touched = news.rows.select("date", "infohash").distinct()
         before = self._swarms.read(version, matching=touched, dates=dates_of(news))
@@ -134,7 +135,14 @@ class LiveAsTraffic(StreamJob):
         accumulate(self._edges, increments, dates_of(news), version)
         news.discard()
 
-    def _check(self, new: DataFrame, crawl: Crawl, version: int, finishes: int) -> Stored:
+    def _scope(self, new: DataFrame, crawl: Crawl, finishes: int) -> dict[str, Any]:
+        """The ``dates`` to check, and the listing of the ``feed`` that they will have been checked against."""
+        fresh, listing = rows_since(crawl.activity, self._waiting.note().get("feed", {}))
+        awaited = dated(fresh.where(Dates(self._waiting.dates()).condition()))
+        dates = new.select("date").union(awaited.select("date")).agg(date_set()).first()[0]
+        return {"dates": dates, "feed": listing, "finishes": finishes}
+
+    def _check(self, new: DataFrame, crawl: Crawl, version: int, note: dict[str, Any]) -> Stored:
         """Update the waiting list. Returns the memberships that are new or have left it, with ``is_admitted``."""
 
         def waiting(before: int) -> DataFrame:
@@ -143,7 +151,7 @@ class LiveAsTraffic(StreamJob):
         candidates = new.selectExpr("*", "true AS is_new").union(waiting(version).selectExpr("*", "false"))
         feed = admissions(crawl, self._cap).distinct().withColumn(DELETED, F.lit(True))
         checked = attach(candidates, never_broadcast(feed), PEER_DAY, "left").fillna({DELETED: False})
-        self._waiting.commit(version, checked.where(F.col("is_new") != F.col(DELETED)), {"finishes": finishes})
+        self._waiting.commit(version, checked.where(F.col("is_new") != F.col(DELETED)), note)
 
         outcomes = candidates.join(waiting(version + 1).selectExpr("*", "true AS waits"), self._waiting.key, "left")
         news = outcomes.withColumn("is_admitted", F.isnull("waits")).where("is_new OR is_admitted")
@@ -151,12 +159,16 @@ class LiveAsTraffic(StreamJob):
 
 
 class LiveEdgeMerge(StreamJob):
-    """One undirected graph of all edge files so far, with each pair's ``weight, max_weight, lines``."""
+    """One undirected graph of all edge files so far, with each pair's ``weight, max_weight, lines``.
+
+    The pairs are stored in ``buckets``, and a batch opens only those of its own pairs.
+    """
 
-    def __init__(self, spark: SparkSession, out: str, *, interval: str | None = None):
-        super().__init__(spark, out, interval=interval)
+    def __init__(self, spark: SparkSession, out: str, *, buckets: int = DEFAULT_BUCKETS, **options: Any):
+        super().__init__(spark, out, **options)
         schema = "src bigint, dst bigint, weight double, max_weight double, lines bigint"
-        self._edges = self._table("edges", schema, "src", "dst")
+        self._buckets = Buckets(["src", "dst"], buckets)
+        self._edges = self._table("edges", schema, "src", "dst", buckets=self._buckets)
         self._quarantine = self._table("quarantine", "path string, line string, reason string")
 
     def start(self, lines: DataFrame) -> StreamingQuery:
@@ -173,7 +185,8 @@ class LiveEdgeMerge(StreamJob):
     def _apply(self, batch: Stored, version: int) -> None:
         self._quarantine.commit(version, invalid_lines(batch.rows))
         arrived = undirected(valid_lines(batch.rows)).selectExpr("src", "dst", "weight", "weight", "1L")
-        known = self._edges.read(version, matching=arrived.select("src", "dst").distinct())
+        touched = set(arrived.agg(F.collect_set(self._buckets.of_row())).first()[0])
+        known = self._edges.read(version, matching=arrived.select("src", "dst").distinct(), buckets=touched)
         totals = known.union(arrived).groupBy("src", "dst").agg(
             F.sum("weight").alias("weight"), F.max("max_weight").alias("max_weight"), F.sum("lines").alias("lines")
         )

@@ -11,21 +11,32 @@ from swarmlens.operators.joins import attach
 from swarmlens.operators.sessions import MAX_GAP_HOURS, session_span, with_session_start
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
 from swarmlens.sources.periods import Dates
-from swarmlens.sources.versioned import DELETED
-from swarmlens.streaming.job import StreamJob, dates_of, first_arrivals
+from swarmlens.sources.versioned import DELETED, Buckets
+from swarmlens.streaming.job import DEFAULT_BUCKETS, StreamJob, dates_of, first_arrivals
 from swarmlens.workspace import Stored, store
 
 
 class PeerSessions(StreamJob):
-    """Each peer's online sessions, across all torrents. A late sighting can extend one or bridge two."""
+    """Each peer's online sessions, across all torrents. A late sighting can extend one or bridge two.
 
-    def __init__(self, spark: SparkSession, out: str, max_gap_hours: int = MAX_GAP_HOURS, **options: Any):
+    The sessions are stored in ``buckets`` of peers, and a batch opens only those of its own peers.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        out: str,
+        max_gap_hours: int = MAX_GAP_HOURS,
+        *,
+        buckets: int = DEFAULT_BUCKETS,
+        **options: Any,
+    ):
         super().__init__(spark, out, **options)
         self._gap = max_gap_hours
         self._seen = self._table("seen", "peeruid string, date date, hour_index bigint, infohash string")
-        self._sessions = self._table(
-            "sessions", "peeruid string, start bigint, end bigint, torrents bigint", "peeruid", "start"
-        )
+        self._buckets = Buckets(["peeruid"], buckets)
+        schema = "peeruid string, start bigint, end bigint, torrents bigint"
+        self._sessions = self._table("sessions", schema, "peeruid", "start", buckets=self._buckets)
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
         """Follow a stream of sightings."""
@@ -40,9 +51,11 @@ class PeerSessions(StreamJob):
         arrivals = store(
             batch.rows.groupBy("peeruid").agg(F.min("hour_index").alias("first"), F.max("hour_index").alias("last")),
             earliest=F.min("first"),
+            buckets=F.collect_set(self._buckets.of_row()),
         )
         # A session's end only ever moves forward, so it can be filtered on before versions are compared.
-        recent = self._sessions.read(version, where=F.col("end") >= arrivals.metrics["earliest"] - self._gap)
+        is_recent = F.col("end") >= arrivals.metrics["earliest"] - self._gap
+        recent = self._sessions.read(version, where=is_recent, buckets=set(arrivals.metrics["buckets"]))
         is_near = (F.col("end") >= F.col("first") - self._gap) & (F.col("start") <= F.col("last") + self._gap)
         touched = store(recent.join(arrivals.rows, "peeruid").where(is_near))
 

@@ -1,5 +1,8 @@
 """The streaming jobs, batch by batch, with a stop in the middle of a batch."""
 
+import os
+from contextlib import contextmanager
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -7,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from swarmlens.functions.dates import split_date
 from swarmlens.networks.traffic import leecher_traffic
 from swarmlens.sources.files import Location
-from swarmlens.sources.tables import EDGE_LINES, REPORTS, SIGHTINGS, TORRENTS
+from swarmlens.sources.tables import ACTIVITY, EDGE_LINES, REPORTS, SIGHTINGS, TORRENTS
 from swarmlens.streaming.closed_hours import ClosedHourGraphs
 from swarmlens.streaming.networks import LiveAsTraffic, LiveEdgeMerge, LiveTorrentNetwork
 from swarmlens.streaming.peers import CapAlerts, PeerSessions
@@ -54,6 +57,22 @@ def after_all_commits():
     return stop_at_call(Stored, "discard", 1)
 
 
+@contextmanager
+def unreadable(paths):
+    """Corrupts some files on purpose for a while, so that opening one fails."""
+    saved = {path: (path.read_bytes(), path.stat()) for path in paths}
+
+    def fill(path, content, status):
+        path.write_bytes(content)
+        os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    for path, (content, status) in saved.items():
+        fill(path, bytes(len(content)), status)
+    yield saved
+    for path, (content, status) in saved.items():
+        fill(path, content, status)
+
+
 def test_swarm_sizes_ignore_repeats_across_batches(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"), SIGHTINGS)
     assert inbox.deliver([sighting("h", "p", 0, "null")] * 2) == [(1, 0, "h", 1, 0, 0)]
@@ -64,14 +83,9 @@ def test_swarm_sizes_ignore_repeats_across_batches(spark, tmp_path):
 def test_very_late_rows_count_without_any_state_and_without_opening_other_dates(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"), SIGHTINGS)
     inbox.deliver([sighting("h", "p", day=day) for day in (1, 18, 20)])
-    # The files of 20 May are corrupted on purpose while the next batch runs.
-    others = {path: path.read_bytes() for path in tmp_path.glob(f"out/*/data/*/*={MAY_1.toordinal() + 19}/part-*")}
-    for path in others:
-        path.write_bytes(b"corrupt")
     inbox.land([sighting("h", peer, day=day) for peer in "pq" for day in (1, 18)])
-    inbox.run()
-    for path, content in others.items():
-        path.write_bytes(content)
+    with unreadable(tmp_path.glob(f"out/*/data/*/*={MAY_1.toordinal() + 19}/part-*")) as others:
+        inbox.run()
     assert len(others) == 2 and not (tmp_path / "out/checkpoint/state").exists()
     assert rows(inbox.job.result().select("day", "peers")) == [(1, 2), (18, 2), (20, 1)]
 
@@ -139,6 +153,60 @@ def test_a_feed_row_counts_weeks_later_and_after_the_last_batch(spark, small_cra
     ]
 
 
+def test_a_batch_reads_only_its_own_dates_and_those_whose_feed_changed(spark, small_crawl, tmp_path):
+    feed = tmp_path / "the feed"
+
+    def report(day, name, *peers):
+        (folder := feed / f"year=2016/month=5/day={day}").mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table("peeruid string, shared bigint", [(peer, 1) for peer in peers]), folder / name)
+        return folder / name
+
+    def files_of(day):
+        state = tmp_path.glob(f"out/*/data/*/*={MAY_1.toordinal() + day - 1}/part-*")
+        return [*state, *feed.glob(f"*/*/day={day}/*")]
+
+    def open_crawl():
+        return small_crawl.replacing(activity=spark.read.schema(ACTIVITY.schema).parquet(str(feed)))
+
+    inbox = Inbox(spark, tmp_path, LiveAsTraffic(spark, tmp_path / "out", open_crawl), SIGHTINGS)
+    for day in (1, 2):
+        report(day, "first", "p")
+    assert inbox.deliver([sighting("h1", *peer, day=day) for peer in (("p", 9), ("q", 10)) for day in (1, 2)]) == []
+
+    os.utime(report(1, "moved in with an old time", "q"), (0, 1000))
+    inbox.land([sighting("h1", "p", 9, day=20)])
+    with unreadable(files_of(2)) as unread:
+        with before_commit(3), pytest.raises(StreamingQueryException, match="Stop"):
+            inbox.run()
+        inbox.run()
+    assert len(unread) >= 3 and inbox.deliver() == [(1, 9, 10, 1.0)]
+
+    report(2, "first", "p", "q")
+    with unreadable(files_of(1)):
+        inbox.job.finish()
+    assert inbox.deliver() == [(1, 9, 10, 1.0), (2, 9, 10, 1.0)]
+
+
+@pytest.mark.parametrize(
+    "create, table, record, total",
+    [
+        (LiveEdgeMerge, EDGE_LINES, lambda key, _: ("f", f"0\t{key}\t1"), "lines"),
+        (PeerSessions, SIGHTINGS, lambda key, hour: sighting("h", f"p{key}", hour=hour), "span_hours"),
+    ],
+)
+def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, create, table, record, total):
+    inbox = Inbox(spark, tmp_path, create(spark, tmp_path / "out", buckets=4), table)
+    inbox.deliver([record(1, 0)])
+    (own,) = (path.name for path in tmp_path.glob("out/*/data/*/bucket=*"))
+    inbox.deliver([record(key, 0) for key in range(2, 41)])
+    inbox.land([record(1, 1)])
+    with unreadable(path for path in tmp_path.glob("out/*/data/*/bucket=*/part-*") if path.parent.name != own) as others:
+        inbox.run()
+    assert len(others) == 3 and rows(inbox.job.result().groupBy(total).count()) == [(1, 39), (2, 1)]
+    with pytest.raises(ValueError, match="has 4 buckets"):
+        create(spark, tmp_path / "out", buckets=5).result()
+
+
 def test_a_late_sighting_bridges_two_sessions_across_midnight(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, PeerSessions(spark, tmp_path / "out"), SIGHTINGS)
     first = [sighting("a", "p", hour=5), sighting("a", "p", hour=20), sighting("b", "p", hour=22)]
@@ -192,6 +260,19 @@ def test_an_hour_is_published_once_and_later_sightings_are_diverted(spark, small
     assert_same_table(job.result().toArrow(), split_date(in_one_run).toArrow())
 
 
+def test_a_sighting_whose_feed_row_comes_after_its_hour_is_listed_and_not_counted(spark, small_crawl, tmp_path):
+    crawls = [small_crawl.replacing(activity=small_crawl.activity.where("peeruid <> 'p7'"))]
+    job = ClosedHourGraphs(spark, tmp_path / "out", lambda: crawls[-1], cap=2)
+    early = sighting("h1", "p7", 11)
+    Inbox(spark, tmp_path, job, SIGHTINGS).deliver([sighting("h1", "p1", 9), sighting("h1", "p3", 10), early])
+    with before_commit(2), pytest.raises(Stop):
+        job.finish()
+    assert rows(job.unreported()) == []
+    crawls.append(small_crawl)
+    job.finish()
+    assert rows(job.unreported()) == [early] and rows(job.result()) == [(2016, 5, 1, 0, 9, 10, 0.75)]
+
+
 def test_faulty_clocks_close_nothing_even_in_a_batch_of_their_own(spark, small_crawl, tmp_path):
     job = ClosedHourGraphs(spark, tmp_path / "out", lambda: small_crawl, cap=2, grace_hours=2)
     inbox = Inbox(spark, tmp_path, job, SIGHTINGS)
