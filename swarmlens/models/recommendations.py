@@ -1,12 +1,13 @@
 """Which swarms a peer is likely to join next: peers who took this torrent also took that one.
 
-The model is a ranked list of companions for each torrent, and one list of all torrents by recent popularity. A
-torrent's score for a peer is its best score in the lists of the peer's own torrents and the popularity list.
+The model is the head of a ranked list of companions for each torrent, and one list of all torrents by recent
+popularity. A torrent's score for a peer is its best score in the lists of the peer's own torrents and the popularity
+list.
 """
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.dates import date_literal
@@ -15,6 +16,7 @@ from swarmlens.operators.projection import project
 from swarmlens.operators.ranking import numbered, top_k
 from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships
 from swarmlens.sources.crawl import Crawl
+from swarmlens.sources.files import Location
 from swarmlens.sources.periods import DateLike, as_date
 from swarmlens.workspace import materialize, store, task_count
 
@@ -34,51 +36,70 @@ def history_before(crawl: Crawl, cutoff: DateLike, cap: Cap = DEFAULT_CAP, half_
     return materialize(memberships(crawl, cap).where(F.col("date") < day).groupBy("peeruid", "infohash").agg(recency))
 
 
-def fit(history: DataFrame, model_path: str) -> None:
-    """Save the ranked lists under ``<model_path>/popular`` and ``<model_path>/companions``."""
+def fit(history: DataFrame, model_path: str, depth: int = 100) -> None:
+    """Save the lists under ``<model_path>/popular`` and ``<model_path>/companions``, the latter ``depth`` deep."""
     joins = store(history.groupBy("infohash").agg(F.sum("recency").alias("joins")), total=F.sum("joins"))
     share = F.coalesce(F.try_divide("joins", F.lit(joins.metrics["total"])), F.lit(0.0))
-    popularity = joins.rows.select("infohash", share.alias("popularity"))
-    best_first = [F.desc("score"), "infohash"]
-    popular = popularity.select("infohash", (_POPULARITY_DISCOUNT * F.col("popularity")).alias("score"))
-    numbered(popular, [], best_first).drop("group_size").write.parquet(f"{model_path}/popular")
-
-    pairs = project(
-        history, "peeruid", "infohash", carry=["recency"], to_src=F.sum("src_recency"), to_dst=F.sum("dst_recency")
-    )
-    together = materialize(pairs.selectExpr("stack(2, src, dst, to_dst, dst, src, to_src) AS (taken, infohash, joins)"))
-    totals = together.groupBy("taken").agg(F.sum("joins").alias("all_joins"))
-    score = (F.col("joins") + _PRIOR_WEIGHT * F.col("popularity")) / (F.col("all_joins") + _PRIOR_WEIGHT)
-    companions = attach(attach(together, totals, ["taken"]), popularity, ["infohash"])
-    ranked = numbered(companions.select("taken", "infohash", score.alias("score")), ["taken"], best_first)
-    ranked.drop("group_size").write.parquet(f"{model_path}/companions")
+    popular = joins.rows.select("infohash", share.alias("popularity"), (_POPULARITY_DISCOUNT * share).alias("score"))
+    numbered(popular, [], [F.desc("score"), "infohash"]).drop("group_size").write.parquet(f"{model_path}/popular")
+    _companions(history, popular, depth).write.parquet(f"{model_path}/companions")
+    (Location(history.sparkSession, model_path) / "depth").publish_text(str(depth))
 
 
 def recommend(history: DataFrame, model_path: str, count: int = 10) -> DataFrame:
-    """``peeruid, rank, infohash, score``: each peer's best ``count`` torrents that it hasn't taken yet.
+    """``peeruid, rank, infohash, score``: the best ``count`` new torrents for each peer of the fitted ``history``.
 
     Only the heads of the lists are read at first. A peer is done when nothing further down could reach its best
-    ``count``; for the few others the lists are read deeper and deeper. The answer is exact.
+    ``count``; for the few others the lists are read deeper and deeper. Beyond the saved depth, the lists of just their
+    torrents are built anew. The answer is exact.
     """
-    done, depth = [], count + _SPARE_ENTRIES
+    spark = history.sparkSession
+    saved, popular = (spark.read.parquet(f"{model_path}/{name}") for name in ("companions", "popular"))
+    saved_depth = int((Location(spark, model_path) / "depth").read_text())
+    done, waiting, depth = [], history, count + _SPARE_ENTRIES
     while True:
-        best = store(_best_within(history, model_path, count, depth), open=F.count_if("is_unread"))
+        companions = saved if depth < saved_depth else _deeper_lists(waiting, history, popular, depth + 1)
+        best = store(_best_within(waiting, companions, popular, count, depth), open=F.count_if("is_unread"))
         unsure = best.rows.where("is_unread").select("peeruid")
         done.append(best.rows.join(unsure, "peeruid", "left_anti") if best.metrics["open"] else best.rows)
         if not best.metrics["open"]:
             return reduce(DataFrame.unionByName, done).select("peeruid", "rank", "infohash", "score")
-        history, depth = materialize(attach(history, unsure, ["peeruid"], "left_semi")), depth * _DEEPENING
+        waiting, depth = materialize(attach(waiting, unsure, ["peeruid"], "left_semi")), depth * _DEEPENING
+
+
+def _companions(history: DataFrame, popular: DataFrame, depth: int) -> DataFrame:
+    """``taken, infohash, score, position`` for the best ``depth`` companions of each torrent.
+
+    All that a score needs besides the pair's own sum is known before pairing, so the pairs are summed and cut in one go.
+    """
+    of_peers = history.groupBy("peeruid").agg(F.sum("recency").alias("of_peer"))
+    totals = attach(history, of_peers, ["peeruid"]).groupBy("infohash").agg(F.expr("sum(of_peer - recency) AS all_joins"))
+    members = attach(history, totals.join(popular.select("infohash", "popularity"), "infohash"), ["infohash"])
 
+    def score(taken: str, other: str) -> Column:
+        joins = F.sum(f"{other}_recency") + _PRIOR_WEIGHT * F.max(f"{other}_popularity")
+        return joins / (F.max(f"{taken}_all_joins") + _PRIOR_WEIGHT)
 
-def _best_within(history: DataFrame, model_path: str, count: int, depth: int) -> DataFrame:
+    carry = ["recency", "popularity", "all_joins"]
+    pairs = project(members, "peeruid", "infohash", carry=carry, to_src=score("dst", "src"), to_dst=score("src", "dst"))
+    offers = pairs.selectExpr("stack(2, src, dst, to_dst, dst, src, to_src) AS (taken, infohash, score)")
+    return top_k(offers, ["taken"], [F.desc("score"), "infohash"], depth).withColumnRenamed("rank", "position")
+
+
+def _deeper_lists(waiting: DataFrame, history: DataFrame, popular: DataFrame, depth: int) -> DataFrame:
+    """The lists of the torrents in ``waiting``. They depend only on the peers who took one of those."""
+    torrents = waiting.select("infohash").distinct()
+    takers = attach(history, torrents, ["infohash"], "left_semi").select("peeruid").distinct()
+    lists = _companions(materialize(attach(history, takers, ["peeruid"], "left_semi")), popular, depth)
+    return attach(lists, torrents.toDF("taken"), ["taken"], "left_semi")
+
+
+def _best_within(history: DataFrame, companions: DataFrame, popular: DataFrame, count: int, depth: int) -> DataFrame:
     """Each peer's best new torrents in the first ``depth`` entries of its lists.
 
     The next entry of each list competes too, marked ``is_unread``: nothing below it can score higher.
     """
-    companions, popular = (
-        history.sparkSession.read.parquet(f"{model_path}/{name}").where(F.col("position") <= depth + 1)
-        for name in ("companions", "popular")
-    )
+    companions, popular = (entries.where(F.col("position") <= depth + 1) for entries in (companions, popular))
     # The rows are dealt out before they multiply, so that no task gets all lookups of a busy peer.
     taken = history.selectExpr("peeruid", "infohash AS taken")
     taken = taken.repartition(task_count(history.sparkSession), "peeruid", "taken")

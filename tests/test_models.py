@@ -138,6 +138,19 @@ def test_reading_only_the_heads_of_the_lists_gives_the_exact_best_torrents(spark
         expected += [(peer, rank + 1, torrent, best[torrent]) for rank, torrent in enumerate(ranked)]
     assert rows(recommendations.recommend(history, tmp_path, count=3)) == sorted(expected)
 
+    recommendations.fit(history, tmp_path / "shallow", depth=6)
+    assert spark.read.parquet(f"{tmp_path}/shallow/companions").count() == 6 * 12
+    deepened = rows(recommendations.recommend(history, tmp_path / "shallow", count=3))
+    assert deepened == [(*row[:3], pytest.approx(row[3])) for row in sorted(expected)]
+
+    def joins(torrent, with_one):
+        return sum(recency for peer, one, recency in memberships if one == torrent and with_one in taken[peer])
+
+    for row in companions:
+        prior = 20 * next(each.popularity for each in popular if each.infohash == row.infohash)
+        all_joins = sum(joins(each.infohash, row.taken) for each in popular if each.infohash != row.taken)
+        assert row.score == pytest.approx((joins(row.infohash, row.taken) + prior) / (all_joins + 20))
+
 
 def test_usage_clusters_are_tight_and_their_distances_true(spark, folder):
     hours = defaultdict(lambda: np.zeros(24))
