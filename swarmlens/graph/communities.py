@@ -17,8 +17,8 @@ from swarmlens.workspace import materialize, store
 # do after a sweep without progress. Moves that don't meet always raise modularity, so every level settles.
 _MOVE_CHANCE = 0.7
 _CAUTIOUS_MOVE_CHANCE = 0.3
-# A level is coarsened once its remaining moves promise this little modularity.
-_LEVEL_TOLERANCE = 0.03
+# A level is coarsened once its remaining moves promise less than so many times the tolerance.
+_LEVEL_SLACK = 3
 
 
 def label_propagation(graph: Graph, steps: int = 10) -> DataFrame:
@@ -41,21 +41,24 @@ def louvain(edges: DataFrame, by: Sequence[str] = (), tolerance: float = 0.01, s
 
     This is the Louvain method (Blondel et al., 2008) with parallel moves. Vertices move to the neighbouring
     community that raises modularity most, then each community becomes one vertex of the next level, until the
-    moves of a level promise less than ``tolerance``. At the end the original vertices may move once more, since
-    some were merged too early. A community is named after its smallest node.
+    moves of a level promise less than ``tolerance``. A level ends when those left promise less than three times that.
+    At the end the original vertices may move once more, since some were merged too early. A community is named after
+    its smallest node.
     """
+    if tolerance <= 0:
+        raise ValueError("the tolerance must be positive")
     numbering = Numbering(edges.where("weight > 0"), by, repeatable=True)
     links = original_links = _first_level(numbering, by)
     assignment = numbering.nodes.selectExpr("id", "id AS community")
     for level in count():
         singletons = _vertices(links).withColumn("community", F.col("id"))
-        communities, promised = _settle(links, singletons, f"{seed}/{level}")
+        communities, promised = _settle(links, singletons, tolerance, f"{seed}/{level}")
         assignment = _relabel(assignment, communities, "community")
         if promised < tolerance:
             break
         merged = _relabel(_relabel(links, communities, "id"), communities, "neighbour")
         links = _with_strength(gather(merged, "id", "neighbour", "total", weight="sum(weight)"))
-    refined, _ = _settle(original_links, _vertices(original_links).join(assignment, "id"), f"{seed}/last")
+    refined, _ = _settle(original_links, _vertices(original_links).join(assignment, "id"), tolerance, f"{seed}/last")
 
     members = numbering.decode(refined)
     names = gather(members, "community", name="min(node)", members="count(*)")
@@ -83,11 +86,11 @@ def _vertices(links: DataFrame) -> DataFrame:
     return links.where("id = neighbour").select("id", "strength")
 
 
-def _settle(links: DataFrame, start: DataFrame, draw: str) -> tuple[DataFrame, float]:
+def _settle(links: DataFrame, start: DataFrame, tolerance: float, draw: str) -> tuple[DataFrame, float]:
     """``id, community`` after sweeps of moves from ``start``, and the modularity that the first sweep promised."""
     state = store(start)
     gains: list[float] = []
-    while not gains or gains[-1] >= _LEVEL_TOLERANCE:
+    while not gains or gains[-1] >= _LEVEL_SLACK * tolerance:
         is_stuck = len(gains) > 1 and gains[-1] >= gains[-2]
         may_move = uniform("id", F.lit(f"{draw}/{len(gains)}")) < (_CAUTIOUS_MOVE_CHANCE if is_stuck else _MOVE_CHANCE)
         community = F.when(may_move, F.col("best")).otherwise(F.col("home"))

@@ -226,6 +226,16 @@ def test_each_graph_of_a_series_is_split_on_its_own_scale(spark):
     assert rows(found) == [(week, node, node // 5 * 5, 5) for week in (1, 2) for node in range(10)]
 
 
+def test_the_tolerance_decides_how_long_a_level_goes_on(spark, monkeypatch):
+    ring = frame(spark, EDGES, [(node, (node + 1) % 12, 1.0) for node in range(12)])
+    sweeps, best_moves = [], communities._best_moves
+    monkeypatch.setattr(communities, "_best_moves", lambda *state: sweeps.append(state) or best_moves(*state))
+    communities.louvain(ring, tolerance=5)
+    assert len(sweeps) == 2
+    with pytest.raises(ValueError, match="positive"):
+        communities.louvain(ring, tolerance=0)
+
+
 def test_sparsified_weights_are_unbiased_and_repeatable(spark, sample):
     folder, _ = sample
     weight = {(src, dst): weight for src, dst, weight in select(folder, "FROM graph_edges")}
