@@ -19,6 +19,7 @@ from swarmlens.incremental.export import TorrentGraphExport
 from swarmlens.incremental.history import LinkHistory
 from swarmlens.incremental.refresh import TorrentNetworkStore
 from swarmlens.ingest.archive import EdgeArchive
+from swarmlens.ingest.collectors import write_merged
 from swarmlens.ingest.derived_tables import write_activity
 from swarmlens.ingest.edge_lines import ID_PARSERS, load_graph, merge_edges, quarantine
 from swarmlens.ingest.membership_dump import write_membership_network
@@ -34,6 +35,7 @@ from swarmlens.sources.layouts import ARCHIVE_LAYOUT, TREE_LAYOUT
 from swarmlens.sources.periods import Dates, Months, as_date
 from swarmlens.sources.tables import REPORTS, SIGHTINGS
 from swarmlens.streaming.closed_hours import ClosedHourGraphs
+from swarmlens.streaming.job import DEFAULT_BUCKETS
 from swarmlens.streaming.networks import LiveAsTraffic, LiveEdgeMerge, LiveTorrentNetwork
 from swarmlens.streaming.peers import CapAlerts, PeerSessions
 from swarmlens.streaming.swarms import HourlySwarmSizes, LeecherDemand
@@ -170,6 +172,12 @@ def _load_sightings(spark: SparkSession, args: argparse.Namespace) -> None:
     load_sightings(SIGHTINGS.read(spark, args.path), args.out).groupBy("status").sum("sightings").show()
 
 
+def _merge_collectors(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the sightings of two collectors into a table by date."""
+    merged = write_merged(*(SIGHTINGS.read(spark, path) for path in args.paths), args.out)
+    merged.groupBy("seen_by", "conflict").count().show()
+
+
 def _load_graph(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load edge files and store their vertices and edges as Parquet."""
     graph = load_graph(spark, args.path, strict=not args.lenient, ids=args.ids)
@@ -219,14 +227,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     create = {
         "swarm-sizes": HourlySwarmSizes,
         "leecher-demand": LeecherDemand,
-        "peer-sessions": PeerSessions,
+        "peer-sessions": partial(PeerSessions, buckets=args.buckets),
         "cap-alerts": partial(CapAlerts, cap=args.cap),
         "torrent-network": partial(LiveTorrentNetwork, cap=args.cap),
         "as-traffic": partial(LiveAsTraffic, open_crawl=open_crawl, cap=args.cap),
         "closed-hours": partial(ClosedHourGraphs, open_crawl=open_crawl, cap=args.cap),
-        "edge-merge": LiveEdgeMerge,
+        "edge-merge": partial(LiveEdgeMerge, buckets=args.buckets),
     }[args.name]
-    streams = [stream_lines(spark, args.path) if create is LiveEdgeMerge else SIGHTINGS.stream(spark, args.path)]
+    streams = [stream_lines(spark, args.path) if args.name == "edge-merge" else SIGHTINGS.stream(spark, args.path)]
     if create is LeecherDemand:
         if not args.reports:
             raise ValueError("name the folder in which tracker reports arrive with --reports")
@@ -302,6 +310,7 @@ def _parser() -> argparse.ArgumentParser:
     command("audit", _audit, "crawl cap period result")
     command("activity", _activity, "crawl out")
     command("load-sightings", _load_sightings, "path out")
+    command("merge-collectors", _merge_collectors, "out").add_argument("paths", nargs=2, help="sightings of each")
     command("load-graph", _load_graph, "path ids lenient out")
     command("merge", _merge, "ids lenient out").add_argument("paths", nargs="+", help="edge files or folders")
     command("rank", _rank, "path ids result")
@@ -312,6 +321,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("path", help="folder in which sightings, or edge files, arrive")
     stream.add_argument("--interval", help='keep running, with batches this far apart, such as "5 minutes"')
+    stream.add_argument("--buckets", type=int, default=DEFAULT_BUCKETS, help="folders for sessions or merged edges")
     stream.add_argument("--finish", action="store_true", help="the input has ended: settle open hours or waiting peers")
     query = command("query", _query, "crawl period result")
     query.add_argument("name", choices=sorted(standard_queries()), metavar="NAME", help="one of: %(choices)s")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swarmlens.functions.dates import split_date
 from swarmlens.ingest import derived_tables, edge_lines
 from swarmlens.ingest.archive import EdgeArchive
+from swarmlens.ingest.collectors import write_merged
 from swarmlens.ingest.membership_dump import write_membership_network
 from swarmlens.ingest.sightings import load_sightings
 from swarmlens.plans import sightings
@@ -13,7 +14,7 @@ from swarmlens.plans.sightings import DEFAULT_CAP
 from swarmlens.plans.trackers import tracker_totals
 from swarmlens.sources.crawl import Crawl, Source
 from swarmlens.sources.edge_files import write_edge_list
-from swarmlens.sources.tables import EDGE_LINES, MEMBERSHIP_LINES
+from swarmlens.sources.tables import EDGE_LINES, MEMBERSHIP_LINES, SECOND_SIGHTINGS
 from swarmlens.workspace import materialize, scratch_path
 
 
@@ -63,6 +64,12 @@ def sightings_validate_load(spark: SparkSession, source: Source) -> DataFrame:
     return load_sightings(Crawl.of(spark, source).sightings, scratch_path(spark, "loaded"))
 
 
+def collector_merge(spark: SparkSession, source: Source) -> DataFrame:
+    """Both collectors' sightings as one table by date, with who saw each and whether they disagree."""
+    crawl = Crawl.of(spark, source)
+    return write_merged(crawl.sightings, crawl.table(SECOND_SIGHTINGS), scratch_path(spark, "merged_sightings"))
+
+
 def daily_peer_activity(spark: SparkSession, source: Source) -> DataFrame:
     """Each peer's daily number of torrents, as a stand-in for the activity feed."""
     return derived_tables.write_activity(Crawl.of(spark, source), scratch_path(spark, "activity"))

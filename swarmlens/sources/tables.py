@@ -104,6 +104,7 @@ SIGHTINGS = Table(
     "torrentsperip",
     "infohash string, peeruid string, asnumber int, country string, year int, month int, day int, hour int",
 )
+SECOND_SIGHTINGS = Table("sighting_log", SIGHTINGS.schema)
 ACTIVITY = Table("dailysharedtorrents", "peeruid string, shared bigint, year int, month int, day int")
 TORRENTS = Table("torrents", "info_hash string, torrent_size float, size_unit string")
 REPORTS = Table(

@@ -9,9 +9,17 @@ import pyarrow.parquet as pq
 
 from swarmlens import Crawl
 from swarmlens.networks.queries import ORDER_LINES
-from swarmlens.sources.tables import ACTIVITY, EDGE_LINES, MEMBERSHIP_LINES, REPORTS, SIGHTINGS, TORRENTS
-
-TABLES = (SIGHTINGS, ACTIVITY, TORRENTS, REPORTS, EDGE_LINES, MEMBERSHIP_LINES, ORDER_LINES)
+from swarmlens.sources.tables import (
+    ACTIVITY,
+    EDGE_LINES,
+    MEMBERSHIP_LINES,
+    REPORTS,
+    SECOND_SIGHTINGS,
+    SIGHTINGS,
+    TORRENTS,
+)
+
+TABLES = (SIGHTINGS, ACTIVITY, TORRENTS, REPORTS, EDGE_LINES, MEMBERSHIP_LINES, ORDER_LINES, SECOND_SIGHTINGS)
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -138,4 +146,8 @@ def odd_tables(seed: int = 7) -> dict:
         EDGE_LINES: [(rng.choice(paths), line) for line in 2 * lines],
         MEMBERSHIP_LINES: [(line,) for line in dump],
         ORDER_LINES: draw(200, range(30), [None, *range(8)], [None, *range(5)]),
+        SECOND_SIGHTINGS: [
+            (*row[:2], rng.choice([row[2], *ases]), rng.choice(countries), *row[4:7], rng.choice([row[7], row[7], 5]))
+            for row in rng.choices(sightings, k=1500)
+        ],
     }

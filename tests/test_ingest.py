@@ -2,11 +2,14 @@
 
 import pytest
 
+from swarmlens import Crawl
 from swarmlens.ingest import derived_tables
 from swarmlens.ingest.archive import EdgeArchive
+from swarmlens.ingest.collectors import write_merged
 from swarmlens.ingest.edge_lines import InvalidEdgeLine, load_graph, merge_edges, parse_edge_lines
 from swarmlens.ingest.membership_dump import write_membership_network
 from swarmlens.ingest.sightings import load_sightings
+from swarmlens.networks.traffic import as_traffic
 from swarmlens.sources.edge_files import read_lines
 from swarmlens.sources.layouts import TREE_LAYOUT
 from swarmlens.sources.tables import SIGHTINGS
@@ -145,3 +148,15 @@ def test_unknown_countries_are_filled_in_where_the_as_has_a_home(spark, tmp_path
     assert rows(homes) == [(1, "CH", 0.5, 2, 2), (2, None, None, 0, 0)]
     located = SIGHTINGS.read(spark, tmp_path / "located")
     assert [row[3] for row in rows(located)] == ["DE", "CH", "CH", "CH", "null", None]
+
+
+def test_merged_collectors_fill_each_others_gaps_once_and_feed_the_network_jobs(spark, small_crawl, tmp_path):
+    first = frame(spark, SIGHTINGS.schema, [sighting("h1", "p1", 0, "CH"), sighting("h1", "p3", 10, "DE", hour=24)])
+    second = frame(spark, SIGHTINGS.schema, [sighting("h1", "p1", 9, "FR"), sighting("h1", "p3", 10, "null")] * 2)
+    out = tmp_path / "merged"
+    merged = rows(write_merged(first, second, str(out)))
+    assert [row[5:] for row in merged] == [("p1", 9, "FR", "both", True), ("p3", 10, None, "second", False)]
+    written = files_in(out)
+    assert rows(write_merged(first, second, str(out))) == merged and files_in(out) == written
+    crawl = small_crawl.replacing(sightings=Crawl.from_folder(spark, "", sightings=str(out)).sightings)
+    assert rows(as_traffic(crawl)) == [(MAY_1, 9, 10, 1.0)]
