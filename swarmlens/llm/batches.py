@@ -84,7 +84,7 @@ def measure_text(start: Callable[[], Measure], schema: str, *more: str) -> Colum
 
 
 def expand_texts(rows: DataFrame, carry: str, expand: Expand, schema: str) -> DataFrame:
-    """Turn each row, which has a ``text``, into any number of rows with its column ``carry`` and those of ``schema``."""
+    """Turn each row with a ``text`` into any number of rows with its column ``carry`` and those of ``schema``."""
     bound_arrow_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))

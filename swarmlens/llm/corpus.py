@@ -117,9 +117,10 @@ def sample_by_bytes(rows: DataFrame, draw: Column, size: Column, max_bytes: int)
     """
     sized = rows.select(F.struct("*").alias("row"), draw.alias("draw"), (size + _BYTES_PER_HASHED_ROW).alias("size"))
     total = sized.agg(F.sum("size")).first()[0] or 1
-    thinned = sized.where(F.col("draw") < 1.2 * max_bytes / total).groupBy("draw").agg(F.expr("min(struct(size, row)) one"))
+    thinned = sized.where(F.col("draw") < 1.2 * max_bytes / total)
+    distinct = thinned.groupBy("draw").agg(F.min(F.struct("size", "row")).alias("one"))
     so_far = F.sum("one.size").over(Window.orderBy("draw"))
-    taken = thinned.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("draw", "one.row")
+    taken = distinct.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select("draw", "one.row")
     return [row for _, row in sorted(taken.collect())]
 
 

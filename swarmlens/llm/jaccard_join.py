@@ -161,7 +161,7 @@ def _entries(sets: DataFrame, percent: int) -> DataFrame:
         "commonness",
         f"(n_shingles - place % ({n_rarest})) * {100 + percent} DIV {percent} - n_shingles AS largest_partner",
     )
-    limits = F.min("n_shingles").alias("smallest"), F.max("largest_partner").alias("largest"), F.count("*").alias("size")
+    limits = map(F.expr, ("min(n_shingles) AS smallest", "max(largest_partner) AS largest", "count(*) AS size"))
     shared = entries.groupBy("block").agg(*limits).where("size > 1").drop("size")
     met = attach(entries, never_broadcast(shared), ["block"])
     return met.where("largest_partner >= smallest AND n_shingles <= largest").select(entries.columns[:-1])
@@ -191,7 +191,8 @@ def _block_lists(entries: DataFrame, chunk_size: int) -> DataFrame:
     )
     chunk = "int(if(in_crowd, open + pmod(xxhash64(node), crowded), pmod(xxhash64(node), open))) AS chunk"
     place = f"struct(-size, block, {chunk}, int(if(in_crowd, open, open + crowded)) AS meets)"
-    return attach(entries, blocks, ["block"]).groupBy("node").agg(F.expr(f"sort_array(collect_list({place})) AS blocks"))
+    listed = attach(entries, blocks, ["block"])
+    return listed.groupBy("node").agg(F.expr(f"sort_array(collect_list({place})) AS blocks"))
 
 
 def _every_tile() -> Column:

@@ -59,8 +59,8 @@ class LabelledSentences:
 
     def draw(self, count: int) -> tuple[list[str], list[str]]:
         """Up to ``count`` toxic sentences, and as many harmless ones."""
-        toxic, harmless = (self._random.permutation(of)[:count] for of in (self._uses, np.flatnonzero(self._is_harmless)))
-        return self._sentences.around(toxic, self._span), self._sentences.around(harmless, self._span)
+        toxic, harmless = map(self._random.permutation, (self._uses, np.flatnonzero(self._is_harmless)))
+        return self._sentences.around(toxic[:count], self._span), self._sentences.around(harmless[:count], self._span)
 
     def disguised(self, harmless: Sequence[str], count: int) -> list[str]:
         """Sentences that end in an insult which is spelled out, or has spaces, letters or digits inserted.

@@ -109,10 +109,12 @@ def labelled_paragraphs(
             yield naming(_GRANTS, name), label
             # No model knows the last of these names, since it occurs only once.
             stranger = f"the L{draw.getrandbits(40)} {draw.choice(['', 'Public', 'Software'])} License"
-            yield naming(*draw.choice([(_MENTIONS, name), (_GRANTS, pick(UNLISTED.names)), (_GRANTS, stranger)])), UNKNOWN
+            misleading = [(_MENTIONS, name), (_GRANTS, pick(UNLISTED.names)), (_GRANTS, stranger)]
+            yield naming(*draw.choice(misleading)), UNKNOWN
         for words in map(str.split, family.notices):
-            is_short = len(words) <= _SHORT_NOTICE
-            yield " ".join(word for word in words if is_short or word.istitle() or draw.random() > _DROPPED_WORDS), label
+            if len(words) > _SHORT_NOTICE:
+                words = [word for word in words if word.istitle() or draw.random() > _DROPPED_WORDS]
+            yield " ".join(words), label
         words = draw.choice(granting_phrases(family)).split()
         scattered = " ".join(draw.sample(words, draw.randint(0, min(4, len(words) // 3))))
         yield draw.choice([scattered, pick(UNLISTED.notices)]), UNKNOWN

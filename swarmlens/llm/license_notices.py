@@ -35,7 +35,13 @@ FAMILIES = {
         ),
     ),
     "BSD": Family(
-        ("the BSD License", "a BSD-style license", "the BSD 3-Clause License", "the 2-clause BSD license", "BSD-2-Clause"),
+        (
+            "the BSD License",
+            "a BSD-style license",
+            "the BSD 3-Clause License",
+            "the 2-clause BSD license",
+            "BSD-2-Clause",
+        ),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met",
@@ -50,8 +56,8 @@ FAMILIES = {
         (
             "GNU General Public License Version 2, June 1991",
             "GNU General Public License Version 3, 29 June 2007",
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-            "Public License as published by the Free Software Foundation",
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+            "General Public License as published by the Free Software Foundation",
             "You should have received a copy of the GNU General Public License along with this program",
         ),
     ),
@@ -167,8 +173,8 @@ UNLISTED = Family(
     ),
     (
         "Eclipse Public License Version 2.0",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
         "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
         "and accompanying documentation covered by this license",
         "Permission is granted to anyone to use this software for any purpose, including commercial applications",

@@ -221,12 +221,12 @@ def _templates(families: Mapping[str, Family], training: DataFrame, weights: Dat
     ]
     templates = literal_table(training.sparkSession, rows, "label bigint, family string, text string")
     grams = templates.withColumn("gram", F.explode(F.array_distinct(_grams(_words("text")))))
-    uses = training.withColumn("size", F.count("*").over(Window.partitionBy("label")))
-    rates = uses.withColumn("gram", F.explode("grams")).groupBy("label", "gram").agg(F.expr("count(*) / max(size) rate"))
+    sized = training.withColumn("size", F.count("*").over(Window.partitionBy("label")))
+    uses = sized.withColumn("gram", F.explode("grams")).join(weights, "gram", "left_semi")
+    rates = uses.groupBy("label", "gram").agg(F.expr("count(*) / max(size) AS rate"))
     share = F.col("rate") / F.sum("rate").over(Window.partitionBy("gram"))
-    distinctive = rates.withColumn("weight", F.round(share**2, 6)).where("weight > 0").join(weights, "gram", "left_semi")
     return materialize(
-        grams.join(distinctive, ["label", "gram"])
+        grams.join(rates.withColumn("weight", F.round(share**2, 6)).where("weight > 0"), ["label", "gram"])
         .groupBy("family", "text")
         .agg(F.sort_array(F.collect_set(F.struct("gram", "weight"))).alias("grams"))
         .groupBy("family")

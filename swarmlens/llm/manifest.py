@@ -63,7 +63,7 @@ class Manifest:
         return self._unlisted(self._leaves_of(rows)).selectExpr("key.*", "digest AS leaf")
 
     def _leaves_of(self, rows: DataFrame) -> DataFrame:
-        return rows.select(F.struct(self._about["key"]).alias("key"), leaf_digest(self._about["fields"]).alias("digest"))
+        return rows.select(F.struct(self._about["key"]), leaf_digest(self._about["fields"])).toDF("key", "digest")
 
     def _unlisted(self, leaves: DataFrame) -> DataFrame:
         return attach(leaves, self._table("leaves").select("digest").distinct(), ["digest"], "left_anti")

@@ -252,12 +252,12 @@ class _Raking:
                 factor *= np.divide(target, reached, out=np.ones(len(target)), where=reached > 0)
                 np.minimum(factor, math.exp(_LARGEST_LOG_FACTOR), out=factor)
             if (moved := np.abs(drawn() - before).sum()) <= self.tolerance * budget:
-                misses = (np.bincount(cells, drawn(), len(target)) - target for cells, target in zip(categories, targets))
+                misses = (np.bincount(of_cells, drawn()) - target for of_cells, target in zip(categories, targets))
                 return factors, float(max(np.abs(miss).max(initial=0) for miss in misses))
         raise self._unsettled(moved / budget)
 
     def _unsettled(self, moved: float) -> RuntimeError:
-        return RuntimeError(f"sweep {self.max_sweeps} still moved {moved:.3g} of the budget; allow more, or more tolerance")
+        return RuntimeError(f"raking didn't settle: sweep {self.max_sweeps} still moved {moved:.3g} of the budget")
 
     def _targets(self, cells: DataFrame, axis: str, budget: float) -> DataFrame:
         """As :func:`_allot`."""

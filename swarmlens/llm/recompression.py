@@ -26,7 +26,7 @@ _ANCHORS_PER_WINDOW = 5
 
 
 class Symbols(NamedTuple):
-    """Each symbol stands for the words from ``starts`` to ``stops``, and depends on those from ``lows`` to ``highs``."""
+    """Each stands for the words from ``starts`` to ``stops``, and depends on those from ``lows`` to ``highs``."""
 
     names: np.ndarray
     starts: np.ndarray

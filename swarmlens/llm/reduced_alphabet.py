@@ -57,7 +57,7 @@ class ReducedWords:
         return scramble(self.totals)
 
     def neighbours(self) -> Iterator[np.ndarray]:
-        """For each kind of edit, the code of the word that it makes at each slot. The words themselves are among them."""
+        """For each kind of edit, the code of the word that it makes at each slot, which may be the word itself."""
         whole = self.totals[self.owners]
         from_here = whole - self.before
         yield scramble(self.before + (from_here - self.terms) * _INVERSE_BASE)

@@ -62,7 +62,8 @@ def _repeated_windows(docs: DataFrame, window: int) -> Stored:
     schema = "symbol bigint, content bigint, start int, stop int"
     segments = store(expand_texts(keyed, "document", partial(_segments, window), schema))
 
-    symbols = segments.rows.groupBy("symbol").agg(F.count("*").alias("uses"), F.expr("min(content) < max(content) varies"))
+    varies = (F.min("content") < F.max("content")).alias("varies")
+    symbols = segments.rows.groupBy("symbol").agg(F.count("*").alias("uses"), varies)
     shared = never_broadcast(symbols.where("uses > 1").drop("uses"))
     segments = store(attach(segments.rows, shared, ["symbol"]), replaces=segments)
     segments = store(_with_verdict(segments.rows), replaces=segments)

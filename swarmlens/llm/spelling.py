@@ -98,7 +98,7 @@ def _codes(n_symbols: int, words: pa.Array) -> dict[str, Sequence]:
 
 
 def _bitmap(reduced: Stored) -> Broadcast:
-    """One bit for the leading bits of each code. Most neighbours are no word, and this keeps them out of the shuffle."""
+    """A bit for the leading bits of each code. Most neighbours are no word, and needn't be shuffled."""
     bits = min(max((_BITS_PER_WORD * reduced.metrics["count"]).bit_length(), _PAGE_BITS), _LARGEST_BITMAP_BITS)
     place = F.shiftrightunsigned("code", 64 - bits)
     places = reduced.rows.select(F.shiftright(place, _PAGE_BITS).alias("page"), (place % 2**_PAGE_BITS).alias("bit"))

@@ -144,8 +144,9 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary | None = None, *, keep:
     """``<keep>, n_pre_tokens, n_tokens, log_probability`` of the likeliest segmentation of each whole ``text``.
 
     Nothing is shuffled, and a trie is never larger than its batch. A null or empty text counts 0. A character
-    outside the vocabulary counts as its UTF-8 bytes, or as one token if the vocabulary has none for bytes. Repeated
-    rows are each counted, no rows give no rows, and other columns are ignored.
+    outside the vocabulary counts as its UTF-8 bytes, or as one token if the vocabulary has none for bytes. Of equally
+    likely segmentations, that with the longest last piece counts. Repeated rows are each counted, no rows give no rows,
+    and other columns are ignored.
     """
     vocabulary = vocabulary or Vocabulary.load(STANDARD_VOCABULARY)
     schema = "n_pre_tokens bigint, n_tokens bigint, log_probability double"

@@ -34,13 +34,14 @@ _STARTS = 8
 def sizes_and_terms(vocabulary: Vocabulary) -> Column:
     """The struct ``n_tokens, terms`` of the whole ``text``: its exact tokens, and its packed term frequencies."""
     return measure_text(
-        lambda: partial(_describe, Tokenizer([vocabulary.encoder().encode, _hashed_words])), "n_tokens bigint, terms binary"
+        lambda: partial(_describe, Tokenizer([vocabulary.encoder().encode, _hashed_words])),
+        "n_tokens bigint, terms binary",
     )
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """The inverse document frequency of each bucket of words, and a row of unit length for each topic, largest first."""
+    """The inverse document frequency of each bucket of words, and a unit vector for each topic, largest first."""
 
     rarities: np.ndarray
     centres: np.ndarray

@@ -1,9 +1,9 @@
 """Toxicity by a support vector machine over a subsequence string kernel.
 
 The kernel runs along the characters of a sentence, across its spaces and punctuation, and tolerates characters in
-between. So ``in sult``, ``i.n.s.u.l.t``, ``inxsulzt`` and ``you-insult`` all resemble ``insult``. The machine is trained
-on labelled sentences in the Nyström space of a few hundred landmarks: fragments of insults, and of the harmless text
-that is most easily taken for them. A document is judged by its worst sentences, wherever they stand.
+between. So ``in sult``, ``i.n.s.u.l.t``, ``inxsulzt`` and ``you-insult`` all resemble ``insult``. The machine is
+trained on labelled sentences in the Nyström space of a few hundred landmarks: fragments of insults, and of the harmless
+text that is most easily taken for them. A document is judged by its worst sentences, wherever they stand.
 """
 
 from __future__ import annotations

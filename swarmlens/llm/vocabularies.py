@@ -47,7 +47,7 @@ class Vocabulary:
     def load(name: str, folder: str | None = None) -> Vocabulary:
         """Read a file on the submitting machine. ``folder`` defaults to the environment's ``TOKENIZER_DIR``."""
         if not (folder := folder or os.environ.get("TOKENIZER_DIR")) and not Path(name).is_file():
-            raise FileNotFoundError(f"can't find {name}: pass its folder, or set the environment variable TOKENIZER_DIR")
+            raise FileNotFoundError(f"can't find {name}: pass its folder, or set TOKENIZER_DIR in the environment")
         path = Path(folder or ".", name)
         if path.suffix not in (".model", ".tiktoken"):
             raise ValueError(f"{path} is neither a .model nor a .tiktoken file")
@@ -77,7 +77,8 @@ class Vocabulary:
 
         @cache
         def splitting_by(pattern: str) -> Callable[[str], list[int]]:
-            return tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+            encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+            return encoding.encode_ordinary
 
         def encode(text: str) -> list[int]:
             if len(text) <= _LONGEST_SAFE_RUN:

@@ -103,7 +103,8 @@ def test_markers_that_escaping_could_not_protect_are_refused(markers):
 
 def test_digests_are_those_of_the_turns_wherever_conversations_are_cut(spark):
     rng = random.Random(3)
-    roles = [role for role in rng.choices(["user", "assistant", "", "two\nlines"], k=40) for _ in range(rng.randint(1, 9))]
+    speakers = rng.choices(["user", "assistant", "", "two\nlines"], k=40)
+    roles = [role for role in speakers for _ in range(rng.randint(1, 9))]
     turns = [(conv_id, turn, role, f"<s>é{turn}") for conv_id in (None, 1) for turn, role in enumerate(roles)]
     turns += [(2, 0, "assistant", "short")]
 

@@ -79,7 +79,8 @@ def test_representatives_and_the_triangle_inequality_lose_no_component(spark, si
     rng = random.Random(2)
     original = words(rng, 150)
     # Two crowds that lie just about the allowed distance apart, each with a wide rim.
-    crowds = [edited(rng, centre, rng.randint(1, 4)) for centre in (original, edited(rng, original, 3)) for _ in range(60)]
+    centres = original, edited(rng, original, 3)
+    crowds = [edited(rng, centre, rng.randint(1, 4)) for centre in centres for _ in range(60)]
     docs = [*tangled_corpus(), *enumerate(map(" ".join, crowds), 1000)]
     settings = {"shingle_words": size, "percent": percent, "chunk_size": 7, "crowd_size": crowd_size}
     groups = near_duplicate_groups(documents(spark, docs), **settings).drop("is_first")

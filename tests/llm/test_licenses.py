@@ -35,7 +35,7 @@ WORDINGS = {
     "Apache helicopters flew over the reserved area at version speed.": UNKNOWN,
     "Er kam mit dem Rad.": UNKNOWN,
 }
-UNSEEN_LICENSES = ("Server Side Public", "Academic Free", "Business Source", "Zope Public", "PostgreSQL", "GNU Verbatim")
+NEVER_SEEN = ("Server Side Public", "Academic Free", "Business Source", "Zope Public", "PostgreSQL", "GNU Verbatim")
 DENIALS = (
     "This project is not licensed under {}.",
     "The code isn't released under {}.",
@@ -79,7 +79,8 @@ def plain_scanner(model):
             known = [dict(template.grams) for template in templates.get(family, ())]
             similarities = [sum(map(each.get, each.keys() & grams)) / sum(each.values()) for each in known]
             if probability >= 0.5 and max(similarities, default=0) >= 0.6:
-                evidence[family] += probability * max(s * len(each.keys() & grams) for s, each in zip(similarities, known))
+                held = [len(each.keys() & grams) for each in known]
+                evidence[family] += probability * np.multiply(similarities, held).max()
         family, total = (evidence.most_common(1) or [(UNKNOWN, None)])[0]
         return family, pytest.approx(total, abs=1e-3)
 
@@ -96,11 +97,11 @@ def test_notices_are_found_amid_prose_and_talk_of_licences_is_not(spark, model):
 
 
 def test_unlisted_licences_and_denials_are_unknown(spark, model):
-    names = [f"the {name} License" for name in (*UNSEEN_LICENSES, "Eclipse Public", "Artistic", "zlib", "ISC")]
+    names = [f"the {name} License" for name in (*NEVER_SEEN, "Eclipse Public", "Artistic", "zlib", "ISC")]
     grants = ("Licensed under {}, version 2.0.", "Released under {}.", "This work is licensed under {}, version 3.")
     texts = [grant.format(name) for grant in grants for name in [*names, "EUPL", "the WTFPL"]]
     texts += [denial.format(name) for denial in DENIALS for name in ("the MIT License", "the GNU GPL", "CC BY-NC 4.0")]
-    assert not re.search("|".join(UNSEEN_LICENSES), str([*labelled_paragraphs(), *labelled_paragraphs(held_out=True)]))
+    assert not re.search("|".join(NEVER_SEEN), str([*labelled_paragraphs(), *labelled_paragraphs(held_out=True)]))
     found = scan_licenses(documents(spark, texts), model).where(f"family <> '{UNKNOWN}'").collect()
     assert [(texts[row.doc_id], row.family) for row in found] == []
 

@@ -132,9 +132,10 @@ def test_raking_by_joins_equals_raking_in_memory(spark, monkeypatch):
 def test_both_ways_converge_to_the_rates_of_a_plain_loop_or_say_that_they_did_not(spark, monkeypatch, in_memory_bytes):
     monkeypatch.setattr(mixing, "IN_MEMORY_BYTES", in_memory_bytes)
     topics = {("a", "x"): 900, ("a", "y"): 2, ("a", None): 200, (None, "x"): 100, (None, "z"): 300}
-    cells = {(source, *key): size * tokens + 9 for source, size in (("s", 5), ("t", 1)) for key, tokens in topics.items()}
+    cells = {(source, *key): size * n + 9 for source, size in (("s", 5), ("t", 1)) for key, n in topics.items()}
     schema = "source string, lang string, topic string, n_tokens bigint"
-    table = with_clashing_columns(frame(spark, schema, [(*cell, n) for cell, n in cells.items()]), ("topic", "n_tokens"))
+    table = frame(spark, schema, [(*cell, n) for cell, n in cells.items()])
+    table = with_clashing_columns(table, but=table.columns)
     rated = fit_mixture(table, mixing.STANDARD_MARGINS, tolerance=1e-5).with_rate(table)
     expected, budget = plain_rates(cells, 100), sum(cells.values()) / 2
     assert sum(abs(row.rate - expected[row[:3]]) * row.n_tokens for row in rated.collect()) < 1e-5 * budget
@@ -149,7 +150,8 @@ def test_planted_topics_are_recovered_and_reach_their_targets(spark):
     jargons = [words(rng, 150, lang) for lang in ("bb", "cc", "dd")] + [[f"{word}xy" for word in words(rng, 150)]]
     planted = [0] * 500 + [1] * 250 + [2] * 150 + [3] * 100
     texts = [" ".join(rng.sample(words(rng, 120) + rng.choices(jargons[topic], k=30), 150)) for topic in planted]
-    mixed = mix_documents(documents(spark, texts), [Margin("topic", exponent=0)], n_topics=4, budget_share=0.3).collect()
+    level = [Margin("topic", exponent=0)]
+    mixed = mix_documents(documents(spark, texts), level, n_topics=4, budget_share=0.3).collect()
     assert sum(row.topic == f"topic{planted[row.doc_id]}" for row in mixed) >= 990
     drawn = totals({row.doc_id: row.rate * row.n_tokens for row in mixed}, planted.__getitem__)
     assert [tokens / drawn.total() for tokens in drawn.values()] == pytest.approx([0.25] * 4, abs=0.01)

@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from swarmlens.llm.mixing import mix_documents
 from swarmlens.workspace import materialize
 from tests.llm.made_up_text import (
     BENCHMARK,
@@ -77,5 +78,8 @@ def test_odd_rows_keep_their_columns_and_no_rows_give_no_rows(spark, folder, nam
     assert result.dtypes == docs.dtypes and set(rows(result)) <= set(rows(docs))
     odd = list(range(len(ODD_TEXTS)))
     expected = {"quality_rules": [None, 50, 50], "near_duplicates": [None, *odd, 50]}.get(name, [None, *odd, 50, 50])
-    assert name == "mixing" or [row[0] for row in rows(result)] == expected
+    if name == "mixing":
+        expected = [row[0] for row in rows(mix_documents(docs).where("copies > 0"))]
+        assert 0 < len(expected) < docs.count() and expected.count(50) != 1
+    assert [row[0] for row in rows(result)] == expected
     assert stage(spark, docs.limit(0), folder).collect() == []

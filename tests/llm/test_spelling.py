@@ -37,7 +37,8 @@ def plain_groups(occurrences, min_length=5, min_count=3):
         return root(forms[word]) if word in forms else word
 
     return sorted(
-        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word))) for word, n in counts.items()
+        (word, forms.get(word), root(word), n, len(near[word]), counts.get(forms.get(word)))
+        for word, n in counts.items()
     )
 
 

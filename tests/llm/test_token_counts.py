@@ -5,10 +5,11 @@ import struct
 
 import pytest
 
+from swarmlens.llm.queries import unigram_token_counts
 from swarmlens.llm.token_counts import STANDARD_VOCABULARY, ForwardTrie, UnigramModel, count_tokens
 from swarmlens.llm.vocabularies import Vocabulary
 from tests.llm.made_up_text import ODD_TEXTS, documents, needs_vocabularies, prose, with_clashing_columns
-from tests.support import final_plan, rows
+from tests.support import final_plan, rows, sample_folder
 
 
 def handmade_vocabulary() -> Vocabulary:
@@ -70,3 +71,12 @@ def test_odd_rows_against_one_search_over_each_whole_text(spark):
 
 def test_no_documents(spark):
     assert count_tokens(documents(spark, []), handmade_vocabulary()).collect() == []
+
+
+@needs_vocabularies
+def test_the_sample(spark):
+    folder, vocabulary = sample_folder("sf0.001"), Vocabulary.load(STANDARD_VOCABULARY)
+    model, normalize = UnigramModel(vocabulary), vocabulary.sentencepiece().normalize
+    docs = rows(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
+    expected = [(doc_id, plain_viterbi(model, normalize(text))[0]) for doc_id, text in docs]
+    assert rows(unigram_token_counts(spark, folder).select("doc_id", "n_tokens")) == expected

@@ -6,6 +6,7 @@ The insults are made up, except in the last tests, which use those of the sample
 import math
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 from string import ascii_lowercase
 
@@ -56,7 +57,7 @@ def plain_score(model, text):
     for raw in re.split(r"[.!?]\s", (text or "").lower()):
         if found := re.findall(r"[^\W_]+", re.sub(r"(.)\1{2,}", r"\1\1", raw)):
             sentence = f" {' '.join(found)} "
-            values = sum(c * plain_kernel(model.kernel, mark, sentence) for c, mark in zip(model.coefficients, model.landmarks))
+            values = model.coefficients @ [plain_kernel(model.kernel, mark, sentence) for mark in model.landmarks]
             so_far = np.cumsum(values)[[at for at, character in enumerate(sentence) if character == " "]]
             span = min(model.span, len(found))
             margins.append(model.bias + max(so_far[span:] - so_far[:-span]))
@@ -117,8 +118,8 @@ def test_the_kernel_counts_weighted_subsequences_and_its_features_reproduce_it(m
     texts = ["a ban1ana s", "b a n a n a", "bananananas", "un éc-lair", "an a ban", "zzz"]
     landmarks, sentences = Landmarks(kernel, marks), Sentences.of(pa.array(texts))
     found = landmarks.similarities(sentences.codes, np.flatnonzero(sentences.codes == BREAK))
-    lines = sentences.text().splitlines()
-    np.testing.assert_allclose(found, [[plain_kernel(kernel, mark, line).sum() for mark in marks] for line in lines], 1e-6)
+    expected = [[plain_kernel(kernel, mark, line).sum() for mark in marks] for line in sentences.text().splitlines()]
+    np.testing.assert_allclose(found, expected, rtol=1e-6)
     among = np.array([[plain_kernel(kernel, mark, other).sum() for mark in marks] for other in marks])
     of_landmarks = among / np.diag(among)[:, None] @ landmarks.whitening()
     np.testing.assert_allclose(found @ landmarks.whitening() @ of_landmarks.T, found, atol=1e-5)
@@ -215,5 +216,5 @@ def test_held_out_documents_of_the_sample_and_disguised_insults_in_them(spark, t
     toxic, harmless = ([row.score for row in scored if row.held_out and row.toxic == label] for label in (1, 0))
     assert area_under_curve(toxic, harmless) > 0.95
     assert np.mean(np.array(toxic) >= 0.3) > 0.93 and np.mean(np.array(harmless) >= 0.3) < 0.03
-    for name in ways:
-        assert np.mean([row.predicted for row in scored if row.doc_id < 0 and probes[-1 - row.doc_id][0] == name]) >= 0.9
+    missed = Counter(probes[-1 - row.doc_id][0] for row in scored if row.doc_id < 0 and not row.predicted)
+    assert all(count <= 0.1 * len(clean) for count in missed.values()), missed
