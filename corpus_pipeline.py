@@ -18,30 +18,46 @@ from swarmlens.workspace import store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop stubs, loops and texts whose tokens are unlike those of their peers. Null and empty texts go."""
+    """Drop stubs, loops and texts whose tokens are unlike those of their peers.
+
+    Null and empty texts go, a very long one is measured whole, and one on the edge of its band stays.
+    """
     return without(docs, judge_quality(docs, keep=[document_key()]).where("NOT kept"))
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents finds toxic. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents finds toxic.
+
+    Null and empty texts stay, a very long one goes for an insult anywhere in it, and one right at the threshold goes.
+    """
     model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model, keep=[F.struct("*").alias("row")]).where("predicted = 0").select("row.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group with 80% of its five-word shingles in common. Texts without words stay."""
+    """Keep the smallest id of each group that is linked by 80% or more of common five-word shingles.
+
+    Texts without words stay, and very long ones are compared whole. Of rows that tie on their id, one stays.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
+    """Drop documents that hold ten consecutive words of a benchmark item.
+
+    Null and empty texts stay, and a very long one is searched whole. Each row is judged alone, so there are no ties.
+    """
     benchmark = read_table(spark, sf_dir, "benchmark")
     report = measure_contamination(docs, benchmark, slop=0, full_index=False, keep=[document_key()])
     return without(docs, report.where("contaminated"))
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, with smoothed shares of sources, languages and topics. Repeats are drawn together."""
+    """Draw half of the tokens, with smoothed shares of sources, languages and topics.
+
+    Null and empty texts are drawn like any other, and a very long one counts whole. A text that ties between two
+    topics goes to the larger, and repeated rows are drawn together.
+    """
     return among(docs, mix_documents(docs, keep=[document_key()]).where("copies > 0"))
 
 
