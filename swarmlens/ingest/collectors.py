@@ -45,9 +45,10 @@ def write_merged(first: DataFrame, second: DataFrame, out: str) -> DataFrame:
     merge can be repeated or resumed. Merge a date only once both collectors have delivered it.
     """
     merged = store(merge_collectors(first, second), dates=date_set(calendar_date()))
+    on_their_dates = Dates(merged.metrics["dates"]).condition()
 
     def stored() -> DataFrame:
-        return read_stored(first.sparkSession, out, merged.rows.schema).where(Dates(merged.metrics["dates"]).condition())
+        return read_stored(first.sparkSession, out, merged.rows.schema).where(on_their_dates)
 
     write_by_date(merged.rows.join(stored(), [*DAY_FIELDS, *_WITHIN_DAY], "left_anti"), out, "append")
     merged.discard()

@@ -70,10 +70,11 @@ def recommend(history: DataFrame, model_path: str, count: int = 10) -> DataFrame
 def _companions(history: DataFrame, popular: DataFrame, depth: int) -> DataFrame:
     """``taken, infohash, score, position`` for the best ``depth`` companions of each torrent.
 
-    All that a score needs besides the pair's own sum is known before pairing, so the pairs are summed and cut in one go.
+    All that a score needs besides the pair's own sum is known before pairing, so the pairs are never stored.
     """
     of_peers = history.groupBy("peeruid").agg(F.sum("recency").alias("of_peer"))
-    totals = attach(history, of_peers, ["peeruid"]).groupBy("infohash").agg(F.expr("sum(of_peer - recency) AS all_joins"))
+    all_joins = F.sum(F.col("of_peer") - F.col("recency")).alias("all_joins")
+    totals = attach(history, of_peers, ["peeruid"]).groupBy("infohash").agg(all_joins)
     members = attach(history, totals.join(popular.select("infohash", "popularity"), "infohash"), ["infohash"])
 
     def score(taken: str, other: str) -> Column:

@@ -200,7 +200,8 @@ def test_a_small_batch_opens_only_the_buckets_of_its_keys(spark, tmp_path, creat
     (own,) = (path.name for path in tmp_path.glob("out/*/data/*/bucket=*"))
     inbox.deliver([record(key, 0) for key in range(2, 41)])
     inbox.land([record(1, 1)])
-    with unreadable(path for path in tmp_path.glob("out/*/data/*/bucket=*/part-*") if path.parent.name != own) as others:
+    stored = tmp_path.glob("out/*/data/*/bucket=*/part-*")
+    with unreadable(path for path in stored if path.parent.name != own) as others:
         inbox.run()
     assert len(others) == 3 and rows(inbox.job.result().groupBy(total).count()) == [(1, 39), (2, 1)]
     with pytest.raises(ValueError, match="has 4 buckets"):
