@@ -3,7 +3,7 @@
 import random
 from collections.abc import Iterator, Mapping, Sequence
 
-from swarmlens.llm.license_notices import FAMILIES, UNKNOWN, UNLISTED, Family
+from swarmlens.llm.license_notices import FAMILIES, OTHER, UNKNOWN, UNLISTED, Family
 
 # Of each list of wordings and of the unlisted licences, every fourth is held out of training.
 _HELD_OUT_EVERY = 4
@@ -54,6 +54,7 @@ _MENTIONS = (
     "People often ask about {} and compare it with others",
     "Some argue that {} is too strict",
 )
+_NAME_PATTERNS = ("the {} License", "the {} Public License", "the {} Software License", "the {}", "{}-1.0")
 _VERSIONS = ("", "", "", ", version 2.0", ", Version 3", ", version 2 or later", " v1.1", ", version 1.0", " 4.0")
 # Sentences that use the words of licences but grant nothing.
 _ORDINARY_SENTENCES = (
@@ -74,7 +75,11 @@ _ORDINARY_SENTENCES = (
     "Ich fahre mit dem Zug, et sa voiture reste ici",
     "Please send the documentation to me and cc the publisher",
     "All rights granted under this agreement end in June",
+    "The Free Software Foundation may publish revised versions of this License",
+    "Anyone is permitted to copy and distribute this license document",
 )
+_COPYRIGHT_LINE = "Copyright 2020 The Authors. All rights reserved"
+_COPYRIGHT_SHARE = 0.2
 
 
 def granting_phrases(family: Family) -> list[str]:
@@ -85,10 +90,10 @@ def granting_phrases(family: Family) -> list[str]:
 def labelled_paragraphs(
     families: Mapping[str, Family] = FAMILIES, per_name: int = 20, *, held_out: bool = False, seed: int = 0
 ) -> list[dict[str, str]]:
-    """``text, family``: ``per_name`` paragraphs for each name and notice of a family, and about half as many unknown.
+    """``text, family``: ``per_name`` paragraphs for each name and notice of a family, and half as many others.
 
-    An unknown paragraph grants an unlisted licence in the same words, only mentions a listed one, or scatters a few
-    words of a notice. The ``held_out`` paragraphs share no wording and no unlisted licence with the others, so that
+    Those grant an unlisted licence in the same words, only mention a listed one, or scatter a few words of a
+    notice. The ``held_out`` paragraphs share no wording and no unlisted licence with the others, so that
     they show how a model does on what it never saw.
     """
     draw = random.Random(seed)
@@ -102,22 +107,25 @@ def labelled_paragraphs(
 
     def paragraph(sentence: str, family: str) -> dict[str, str]:
         sentences = [sentence, *(pick(_ORDINARY_SENTENCES) for _ in range(draw.choice([0, 0, 1, 2])))]
+        if family != UNKNOWN and draw.random() < _COPYRIGHT_SHARE:
+            sentences.append(_COPYRIGHT_LINE)
         return {"text": ". ".join(draw.sample(sentences, len(sentences))), "family": family}
 
     def sentences(label: str, family: Family) -> Iterator[tuple[str, str]]:
         for name in family.names:
             yield naming(_GRANTS, name), label
-            # No model knows the last of these names, since it occurs only once.
-            stranger = f"the L{draw.getrandbits(40)} {draw.choice(['', 'Public', 'Software'])} License"
-            misleading = [(_MENTIONS, name), (_GRANTS, pick(UNLISTED.names)), (_GRANTS, stranger)]
-            yield naming(*draw.choice(misleading)), UNKNOWN
+            # No model knows this name, since it occurs only once.
+            stranger = draw.choice(_NAME_PATTERNS).format(f"L{draw.getrandbits(40)}")
+            unlisted = [(naming(_GRANTS, other), OTHER) for other in (pick(UNLISTED.names), stranger)]
+            yield draw.choice([(naming(_MENTIONS, name), UNKNOWN), *unlisted])
         for words in map(str.split, family.notices):
             if len(words) > _SHORT_NOTICE:
                 words = [word for word in words if word.istitle() or draw.random() > _DROPPED_WORDS]
             yield " ".join(words), label
         words = draw.choice(granting_phrases(family)).split()
         scattered = " ".join(draw.sample(words, draw.randint(0, min(4, len(words) // 3))))
-        yield draw.choice([scattered, pick(UNLISTED.notices)]), UNKNOWN
+        yield scattered, UNKNOWN
+        yield draw.choice([(pick(_ORDINARY_SENTENCES), UNKNOWN), (pick(UNLISTED.notices), OTHER)])
 
     return [paragraph(*each) for item in families.items() for _ in range(per_name) for each in sentences(*item)]
 

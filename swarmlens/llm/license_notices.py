@@ -4,6 +4,10 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 UNKNOWN = "unknown"
+# The class of paragraphs that grant a licence of no listed family.
+OTHER = "other"
+# The family of texts that reserve their rights and grant nothing. Most licensed files say the first too.
+PROPRIETARY = "proprietary"
 
 
 class Family(NamedTuple):
@@ -137,7 +141,7 @@ FAMILIES = {
             "CC0 1.0 Universal",
         ),
     ),
-    "proprietary": Family(
+    PROPRIETARY: Family(
         (),
         (
             "All rights reserved",
@@ -147,7 +151,7 @@ FAMILIES = {
     ),
 }
 
-# Licences of no family above, and passages of theirs that resemble a family's. A model learns them as unknown.
+# Licences of no family above, and passages of theirs that resemble a family's. A model learns them as ``OTHER``.
 UNLISTED = Family(
     (
         "the Apple Public Source License",
@@ -178,7 +182,7 @@ UNLISTED = Family(
         "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software "
         "and accompanying documentation covered by this license",
         "Permission is granted to anyone to use this software for any purpose, including commercial applications",
-        "The Free Software Foundation may publish new, revised versions of this License from time to time",
-        "Everyone is permitted to copy and distribute verbatim copies of this license document",
+        "Subject to the terms and conditions of this License Agreement, PSF hereby grants Licensee a nonexclusive, "
+        "royalty-free, world-wide license",
     ),
 )

@@ -1,9 +1,9 @@
 """Licence scans by a trained paragraph classifier, in DataFrame operations alone.
 
-A multinomial logistic regression over sparse word n-grams names the licence family of each paragraph, or ``unknown``.
-That class stands for other licences and for mere talk of licences too, and is calibrated on wordings and licences
-that training never saw. A prediction counts only if the paragraph holds what is distinctive in one of the family's
-templates. A document's family is that with most evidence over all its paragraphs.
+A multinomial logistic regression over sparse word n-grams names the licence family of each paragraph. It has a class
+for the grant of any ``other`` licence, and ``unknown`` for the rest, mere talk of licences included. Its probabilities
+are calibrated on wordings and licences that training never saw. A prediction counts only if the paragraph holds what
+is distinctive in one of the family's templates. A document's family is that with most evidence over its paragraphs.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from swarmlens.llm.corpus import Keep, document_key, literal_rows, literal_table, or_empty, sample_per_label
 from swarmlens.llm.license_examples import granting_phrases, labelled_paragraphs
-from swarmlens.llm.license_notices import FAMILIES, UNKNOWN, Family
+from swarmlens.llm.license_notices import FAMILIES, OTHER, PROPRIETARY, UNKNOWN, Family
 from swarmlens.operators.joins import attach
 from swarmlens.workspace import materialize
 
@@ -66,15 +66,15 @@ def fit_licenses(
     for calibration; without that column a random fifth does. The model has the ``max_features`` most frequent words
     and word pairs that aren't made of stop words alone, which bounds what a scan broadcasts.
 
-    Examples of another family count as ``unknown``, and those without one teach nothing. If nothing is left to learn
+    Examples of an unlisted family count as ``other``, and those without one teach nothing. If nothing is left to learn
     from, the model finds no licence anywhere.
     """
     if examples is None:
         examples = _composed_examples(spark, families)
     if "calibrates" not in examples.columns:
         examples = examples.withColumn("calibrates", F.pmod(F.hash("text"), F.lit(_CALIBRATION_SHARE)) == 0)
-    names = [UNKNOWN, *families]
-    label = F.greatest(F.array_position(F.lit(names), F.col("family")) - 1, F.lit(0)).alias("label")
+    names = [UNKNOWN, *families, OTHER]
+    label = F.pmod(F.array_position(F.lit(names), F.col("family")) - 1, F.lit(len(names))).alias("label")
     labelled = examples.where("family IS NOT NULL").groupBy(or_empty("text").alias("text"), label)
     distinct = labelled.agg(F.expr("bool_and(calibrates <=> true) AS calibrates"))
     sample = sample_per_label(distinct, rows_per_family, F.col("text"), _MAX_FAMILIES)
@@ -129,33 +129,43 @@ def scan_licenses(
     min_share: float = 0.3,
     keep: Keep = ("doc_id",),
 ) -> DataFrame:
-    """``<keep>, family, evidence, probability, similarity, paragraph, template, families, n_unconfirmed`` for each row.
+    """``<keep>, family, evidence, probability, similarity, paragraph, template, families, n_other, n_unconfirmed``.
 
     A paragraph is confirmed from ``min_probability`` and ``min_similarity`` on. A family's ``evidence`` is the sum
     over its confirmed paragraphs, each times its probability. ``family`` is that with most, and the details are those
     of its strongest paragraph; ties go to the earlier one. ``families`` lists all with ``min_share`` of that evidence
-    or more, so a licence that a long one names in passing isn't listed. ``n_unconfirmed`` counts the other paragraphs
-    that the classifier took for a licence, which are worth a look.
+    or more, so a licence that a long one names in passing isn't listed. A text is ``proprietary`` only if it grants
+    no licence at all. Worth a look are the ``n_other`` paragraphs that seem to grant an unlisted licence, and the
+    ``n_unconfirmed`` ones that the classifier alone took for a family's.
 
     A text without a confirmed paragraph, such as a null or empty one, is ``unknown`` with null details, and a very
     long one is read whole. Ids may be null or repeated, each repeat of a row gets the same result, no rows give no
     rows, and other columns are ignored.
     """
-    confirmed = (F.col("probability") >= min_probability) & (F.col("similarity") >= min_similarity)
+    is_likely = F.col("probability") >= min_probability
+    confirmed = is_likely & (F.coalesce("similarity", F.lit(-1.0)) >= min_similarity)
     strength = F.expr("CAST(probability * evidence AS decimal(20, 6))")
     finding = F.struct(strength, -F.col("paragraph"), "paragraph", "probability", "similarity", "template")
-    support = F.when(F.isnotnull("evidence"), F.struct("evidence", "best", "family"))
-    findings = (
+    is_other = F.col("family") == OTHER
+    of_families = (
         classify_paragraphs(docs, model)
         .where(F.col("family") != UNKNOWN)
         .groupBy("document", "family")
         .agg(
             F.sum(F.when(confirmed, strength)).cast("double").alias("evidence"),
             F.max(F.when(confirmed, finding)).alias("best"),
-            F.count_if(~F.coalesce(confirmed, F.lit(False))).alias("n_unconfirmed"),
+            F.count_if(is_other & is_likely).alias("n_other"),
+            F.count_if(~is_other & ~confirmed).alias("n_unconfirmed"),
         )
-        .groupBy("document")
-        .agg(F.max(support).alias("main"), F.collect_list(support).alias("all"), F.sum("n_unconfirmed").alias("doubts"))
+    )
+    counts = ("n_other", "n_unconfirmed")
+    supported = F.collect_list(F.when(F.isnotnull("evidence"), F.struct("evidence", "best", "family"))).alias("all")
+    grants = F.filter("all", lambda each: each["family"] != PROPRIETARY)
+    findings = (
+        of_families.groupBy("document")
+        .agg(supported, *(F.sum(name).alias(name) for name in counts))
+        .withColumn("all", F.when(F.size(grants) + F.col("n_other") > 0, grants).otherwise(F.col("all")))
+        .withColumn("main", F.array_max("all"))
     )
     listed = F.filter("all", lambda each: each["evidence"] >= min_share * F.col("main.evidence"))["family"]
     return attach(docs.select(document_key(), F.struct(*keep).alias("row")), findings, ["document"], "left").select(
@@ -164,7 +174,7 @@ def scan_licenses(
         "main.evidence",
         *(f"main.best.{name}" for name in ("probability", "similarity", "paragraph", "template")),
         F.coalesce(F.sort_array(listed), F.array()).alias("families"),
-        F.expr("coalesce(doubts, 0) AS n_unconfirmed"),
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in counts),
     )
 
 

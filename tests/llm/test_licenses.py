@@ -13,7 +13,7 @@ import pytest
 
 from swarmlens.llm import queries
 from swarmlens.llm.license_examples import labelled_paragraphs
-from swarmlens.llm.license_notices import UNKNOWN
+from swarmlens.llm.license_notices import OTHER, PROPRIETARY, UNKNOWN
 from swarmlens.llm.licenses import classify_paragraphs, fit_licenses, scan_licenses
 from tests.llm.made_up_text import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.made_up import frame
@@ -67,7 +67,7 @@ def plain_scanner(model):
     denial = re.compile(r"\b(not|never|neither|nor|none|nothing|no\s+longer|cannot)\b|n['’]t\b")
 
     def scan(text):
-        evidence = Counter()
+        evidence, grants_other = Counter(), False
         for paragraph in re.split(r"\n\s*\n|(?<=[.!?])\r?\n", (text or "").lower().replace("licence", "license")):
             clauses = re.split(r"(?<=[.,;:!?()])\s|\s(?=\(|(?:but|except|unless|and)\b)", paragraph)
             words = re.findall(r"[^\W_]+", " ".join(clause for clause in clauses if not denial.search(clause)))
@@ -76,11 +76,14 @@ def plain_scanner(model):
             logits[0] += model.unknown_shift
             odds = np.exp(logits / model.temperature)
             family, probability = model.families[odds.argmax()], odds.max() / odds.sum()
+            grants_other |= family == OTHER and probability >= 0.5
             known = [dict(template.grams) for template in templates.get(family, ())]
             similarities = [sum(map(each.get, each.keys() & grams)) / sum(each.values()) for each in known]
             if probability >= 0.5 and max(similarities, default=0) >= 0.6:
                 held = [len(each.keys() & grams) for each in known]
                 evidence[family] += probability * np.multiply(similarities, held).max()
+        if grants_other or evidence.keys() - {PROPRIETARY}:
+            del evidence[PROPRIETARY]
         family, total = (evidence.most_common(1) or [(UNKNOWN, None)])[0]
         return family, pytest.approx(total, abs=1e-3)
 
@@ -106,6 +109,17 @@ def test_unlisted_licences_and_denials_are_unknown(spark, model):
     assert [(texts[row.doc_id], row.family) for row in found] == []
 
 
+def test_any_grant_overrides_a_reservation_of_rights(spark, model):
+    grants = {
+        "Licensed under the MIT License.": (["MIT"], 0),
+        "This program is made available under the terms of the Zope Public License.": ([], 1),
+        "It was written in May.": ([PROPRIETARY], 0),
+    }
+    texts = [f"Copyright Example Ltd. All rights reserved.{space}{grant}" for grant in grants for space in " \n"]
+    scanned = rows(scan_licenses(documents(spark, texts), model).select("doc_id", "families", "n_other"))
+    assert [row[1:] for row in scanned] == [expected for expected in grants.values() for _ in range(2)]
+
+
 def test_whole_licences_get_their_own_family_and_none_that_they_mention(spark, model):
     files = {SYSTEM_LICENSES / name: family for family, names in WHOLE_LICENSES.items() for name in names}
     if not all(map(Path.exists, files)):
@@ -120,8 +134,10 @@ def test_whole_licences_get_their_own_family_and_none_that_they_mention(spark, m
 def test_fresh_paragraphs_are_classified_well_with_calibrated_probabilities(spark, model, held_out):
     fresh = labelled_paragraphs(per_name=7, held_out=held_out, seed=99)
     predicted = classify_paragraphs(documents(spark, [each["text"] for each in fresh]), model).collect()
-    right = [row.family == fresh[row.document.doc_id]["family"] for row in predicted]
-    assert np.mean(right) > 0.93
+    classes = [{row.family, fresh[row.document.doc_id]["family"]} for row in predicted]
+    # A scan reports both of these classes as unknown.
+    assert np.mean([len(pair) == 1 or pair == {OTHER, UNKNOWN} for pair in classes]) > 0.93
+    right = [len(pair) == 1 for pair in classes]
     assert np.mean([row.probability for row in predicted]) == pytest.approx(np.mean(right), abs=0.03)
 
 
@@ -132,13 +148,13 @@ def test_a_prediction_that_no_template_confirms_does_not_count(spark, model):
 
 def test_odd_rows_ties_and_a_notice_at_the_end_of_a_very_long_text(spark, model):
     twice = "All rights reserved.\nAll rights reserved."
-    long_text = f"{prose(random.Random(2), 100_000)}.\nReleased under the MIT License.\nAll rights reserved."
+    long_text = f"{prose(random.Random(2), 100_000)}.\nReleased under the MIT License.\nLicensed under the GNU GPL."
     pairs = [*enumerate(ODD_TEXTS), (None, twice), (50, twice), (50, twice), (50, "nothing"), (60, long_text)]
     scanned = scan_licenses(with_clashing_columns(documents(spark, pairs)), model).collect()
     found = [row for row in scanned if row.family != UNKNOWN]
     assert len(scanned) == len(pairs) and sorted(row.doc_id or 0 for row in found) == [0, 50, 50, 60]
     assert {(row.paragraph, *row.families) for row in found if row.doc_id != 60} == {(0, "proprietary")}
-    assert [row.families for row in found if row.doc_id == 60] == [["MIT", "proprietary"]]
+    assert [row.families for row in found if row.doc_id == 60] == [["GPL", "MIT"]]
 
 
 @pytest.mark.parametrize("family", [None, "other", "MIT"])
