@@ -1,6 +1,7 @@
 """Edge lists as text: one ``src<TAB>dst<TAB>weight`` line per edge, without header or order."""
 
 import datetime
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -12,7 +13,7 @@ from swarmlens.functions.dates import DAY_FIELDS, is_in_hours, split_date
 from swarmlens.functions.text import SEPARATOR, escape, unescape
 from swarmlens.sources.dated_tables import no_rows
 from swarmlens.sources.files import Location
-from swarmlens.sources.periods import ALL_TIME, Dates, Period
+from swarmlens.sources.periods import ALL_TIME, Period
 from swarmlens.workspace import task_count
 
 
@@ -97,12 +98,13 @@ class EdgeTree:
 
     def _by_period(self, lines: DataFrame) -> DataFrame:
         """Bring each period's lines together, so that it gets few files. A single graph is written as it comes."""
-        if isinstance(self.period, Dates) and len(self.period.days()) * len(self.hours or [None]) == 1:
+        graphs = len(self.period.days()) * len(self.hours or [None]) if self.period.is_bounded else math.inf
+        if graphs == 1:
             return lines
-        if len(self.hours or ()) > 1:
-            # Hourly graphs are many and small. Their cost is their folders, which adaptive execution doesn't see.
-            return lines.repartition(task_count(self.spark), *self._levels)
-        # Rebalancing gives a small day one file, and splits a large one over as many tasks as it needs.
+        if len(self.hours or ()) > 1 and graphs > (tasks := task_count(self.spark)):
+            # There are graphs for all tasks, and their cost is their folders, which adaptive execution doesn't see.
+            return lines.repartition(tasks, *self._levels)
+        # Rebalancing gives a small graph one file, and splits a large one over as many tasks as it needs.
         return lines.hint("rebalance", *self._levels)
 
     def _files(self) -> set[str]:

@@ -80,6 +80,13 @@ def test_edges_are_written_without_sampling_and_one_graph_without_a_shuffle(
     assert "rangepartitioning" not in plans[-1] and ("REBALANCE" in plans[-1]) == rebalances
 
 
+def test_fewer_hourly_graphs_than_tasks_may_each_be_written_by_several(spark, partitioned, tmp_path):
+    day, hours = Dates("2016-05-01"), range(2)
+    with executed_plans(spark) as plans:
+        EdgeTree(spark, tmp_path, 2, day, hours).write(traffic.leecher_traffic(partitioned.during(day), 2, hours))
+    assert "REBALANCE" in plans[-1]
+
+
 def test_a_links_top_torrents_scan_each_table_once_and_are_cut_before_any_pair_is_shuffled(spark, partitioned):
     with executed_plans(spark) as plans:
         best = traffic_reports.link_top_torrents(partitioned, 2)
