@@ -5,18 +5,23 @@ jaccard`` for the owners with at least ``min_common`` common elements and a Jacc
 Sets stay as rows throughout, so a set of any size fits.
 """
 
-import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import BLOCK_SIZE, pairs_within
-from swarmlens.operators.ranking import numbered
+from swarmlens.operators.ranking import numbered, top_k
 from swarmlens.workspace import materialize, store, task_count
 
 # Keeps a bound that is a whole number on paper from being missed by a floating-point hair.
 _SLACK = 1e-9
+_PAIR = ("src", "dst", "src_size", "dst_size")
+# The pairs of a band with up to so many sets are little work for one task.
+_SMALL_BAND = 2048
+# A sketch of 1,000 frequent items overlooks none that has a larger share of the rows than this.
+_OVERLOOKED_SHARE = 1 / 256
 
 
 def similar_sets(members: DataFrame, owner: str, element: str, min_common: int, min_jaccard: float) -> DataFrame:
@@ -44,34 +49,53 @@ def similar_sets(members: DataFrame, owner: str, element: str, min_common: int,
         .where("src_size < dst_size OR src_size = dst_size AND src < dst")
         .where(_is_enough(F.least("src_left", "dst_left"), min_common, min_jaccard))
     )
-    return _verified(candidates, sets, min_common, min_jaccard)
+    return _verified(materialize(candidates.select(*_PAIR).distinct()), sets, min_common, min_jaccard)
 
 
 def probably_similar_sets(
     members: DataFrame, owner: str, element: str, min_common: int, min_jaccard: float, miss_rate: float = 0.02
 ) -> DataFrame:
-    """Nearly all similar pairs, by MinHash. Each is missed with a probability of at most ``miss_rate``.
+    """Nearly all similar pairs, by banded signatures. Each is missed with a probability of at most ``miss_rate``.
 
-    Two sets agree on the minimum of a hash function as often as their Jaccard index says. A set proposes
-    candidates through a fixed number of such minima, however large it is. Candidates are verified exactly.
-
-    If one common element isn't enough, a set never proposes through its most popular one, which might be in
-    nearly all sets. That hides at most one of a pair's common elements, and more hash functions make up for it.
+    A set's signature is its few elements with the smallest hashes, so one pass makes it, and it has a fixed size
+    however large the set is. Any two of them form a band; a single one does only if one common element is enough.
+    Sets that share a band are verified exactly. So an element that nearly all sets have proposes nothing by itself.
     """
-    agreement = min_jaccard * (1 - 1 / min_common if min_common > 1 else 1)
-    hashes = 1 if agreement >= 1 else math.ceil(math.log(miss_rate) / math.log(1 - agreement))
-    minima = f"array({', '.join(f'min_by(mark, xxhash64(mark, {seed}))' for seed in range(hashes))})"
-    if min_common > 1:
-        minima = f"array_remove({minima}, max_by(mark, popularity + hash(mark) / 1e10))"
-
-    sets = _described_sets(members, owner, element, min_common)
-    # Keying on the winning element merges the buckets of all hash functions, so a pair is proposed once for
-    # each element rather than once for each function.
-    signatures = sets.withColumn("mark", F.xxhash64("element")).groupBy("owner", "size")
-    buckets = signatures.agg(F.explode(F.array_distinct(F.expr(minima))).alias("bucket"))
-    candidates = pairs_within(buckets, ["bucket"], "owner", carry=["size"])
+    width = min(min_common, 2)
+    second = "get(approx_top_k(xxhash64(element), 2, 1000), 1).count"
+    largest_band = F.expr(f"greatest({second}, count(*) * {_OVERLOOKED_SHARE}D)")
+    stored = store(members.select(owner, element).toDF("owner", "element"), largest_band=largest_band)
+    sets = stored.rows
+    marked = sets.select("owner", F.xxhash64("element").alias("mark"))
+    lowest = top_k(marked, ["owner"], ["mark"], _signature_size(width, min_jaccard, miss_rate))
+    sizes = sets.groupBy("owner").agg(F.count("*").alias("size")).where(F.col("size") >= min_common)
+    signatures = lowest.groupBy("owner").agg(F.collect_list("mark").alias("marks")).join(sizes, "owner")
+
+    bands = signatures.withColumn("band", F.explode("marks"))
+    if width == 2:
+        bands = bands.withColumn("other", F.explode("marks")).where("band < other")
+        bands = bands.withColumn("band", F.xxhash64("band", "other"))
+    candidates = _sharing_a_band(bands, are_small=width == 2 and stored.metrics["largest_band"] <= _SMALL_BAND)
     sizes_fit = _is_enough(F.least("src_size", "dst_size"), min_common, min_jaccard)
-    return _verified(candidates.where(sizes_fit), sets, min_common, min_jaccard)
+    return _verified(candidates.where(sizes_fit).select(*_PAIR).distinct(), sets, min_common, min_jaccard)
+
+
+def _sharing_a_band(bands: DataFrame, are_small: bool) -> DataFrame:
+    """Tiles spread the pairs of a large band over all tasks. Without one, a join gives the same in fewer steps."""
+    bands = bands.select("band", "owner", "size")
+    if not are_small:
+        return pairs_within(bands, ["band"], "owner", carry=["size"])
+    sources, targets = (bands.toDF("band", end, f"{end}_size") for end in ("src", "dst"))
+    return sources.join(targets.hint("merge"), "band").where("src < dst")
+
+
+def _signature_size(width: int, jaccard: float, miss_rate: float) -> int:
+    """How many elements of two sets' union must be drawn so that ``width`` of them are very likely in both."""
+
+    def chance_of_fewer(size: int) -> float:
+        return (1 - jaccard) ** size + (width > 1) * size * jaccard * (1 - jaccard) ** (size - 1)
+
+    return next(size for size in count(width) if chance_of_fewer(size) <= miss_rate)
 
 
 def _described_sets(members: DataFrame, owner: str, element: str, min_size: int) -> DataFrame:
@@ -92,16 +116,15 @@ def _is_enough(common: Column, min_common: int, min_jaccard: float) -> Column:
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, min_common: int, min_jaccard: float) -> DataFrame:
-    """Count common elements by looking up each element of the smaller set in the larger one."""
-    pair = ["src", "dst", "src_size", "dst_size"]
+    """Count the common elements of distinct pairs by looking up each element of the smaller set in the larger one."""
     elements = sets.select("owner", "element")
-    oriented = materialize(candidates.select(*pair).distinct()).selectExpr(
-        *pair, "if(src_size < dst_size, src, dst) AS smaller", "if(src_size < dst_size, dst, src) AS larger"
+    oriented = candidates.selectExpr(
+        *_PAIR, "if(src_size < dst_size, src, dst) AS smaller", "if(src_size < dst_size, dst, src) AS larger"
     )
     lookups = oriented.join(elements.toDF("smaller", "element"), "smaller")
     return (
         attach(lookups, elements.toDF("larger", "element"), ["larger", "element"], "left_semi")
-        .groupBy(*pair)
+        .groupBy(*_PAIR)
         .agg(F.count("*").alias("common"))
         .where(_is_enough(F.col("common"), min_common, min_jaccard))
         .withColumns({"src": F.least("src", "dst"), "dst": F.greatest("src", "dst")})

@@ -25,7 +25,7 @@ def approx_swarm_size_quantiles(spark: SparkSession, source: Source, cap: int =
 def approx_similar_torrents(spark: SparkSession, source: Source, cap: int = DEFAULT_CAP) -> DataFrame:
     """Nearly all pairs of torrents that have at least two peers, and a quarter of all theirs, in common."""
     members = audiences(Crawl.of(spark, source), cap)
-    pairs = probably_similar_sets(members, "infohash", "peeruid", min_common=2, min_jaccard=0.25)
+    pairs = probably_similar_sets(members, "infohash", "peeruid", min_common=2, min_jaccard=0.25, miss_rate=0.05)
     return pairs.withColumnRenamed("common", "common_peers")
 
 
