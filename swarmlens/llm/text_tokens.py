@@ -1,7 +1,6 @@
 """The tokens of whole texts, at the cost of encoding each distinct word once in a task."""
 
 from collections.abc import Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,11 +33,8 @@ class Tokenizer:
         if len(self._known) > _REMEMBERED_PRE_TOKENS:
             self._forget()
         numbered = pa.concat_arrays([self._known, pieces]).dictionary_encode()
-        new = numbered.dictionary[len(self._known) :].to_pylist()
-        for index, (tokens, sizes) in enumerate(self._encoded):
-            encoded = self._encoders[index](new)
-            tokens = np.append(tokens, np.fromiter(chain.from_iterable(encoded), np.int32))
-            self._encoded[index] = tokens, np.append(sizes, np.fromiter(map(len, encoded), np.int32))
+        new = numbered.dictionary[len(self._known) :].to_numpy(zero_copy_only=False).tolist()
+        self._encoded = [tuple(map(np.append, old, encode(new))) for old, encode in zip(self._encoded, self._encoders)]
         places, self._known = numbered.indices[len(self._known) :].to_numpy(), numbered.dictionary
         return places
 

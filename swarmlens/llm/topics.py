@@ -6,7 +6,6 @@ spherical k-means, which runs in the leading singular directions of a sample, wh
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -14,19 +13,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.llm.batches import measure_text, release_memory, tally
+from swarmlens.llm.batches import measure_text, release_memory, run_starts, scramble, tally
 from swarmlens.llm.corpus import sample_by_bytes
 from swarmlens.llm.text_tokens import Tokenizer
 from swarmlens.llm.vocabularies import Vocabulary
 
 _BUCKETS = 2**16
 _TERM = np.dtype([("bucket", "<u2"), ("weight", "<f2")])
-_WORD = r"[\p{L}\p{M}]+"
+_CHARACTER_BITS = 21
 _POWER_STEPS = 4
 _STARTS = 8
 
@@ -101,9 +99,16 @@ class _Vectors:
         return np.stack([np.bincount(self.buckets, self.values * each[self.owners], _BUCKETS) for each in shares.T])
 
 
-def _hashed_words(pieces: list[str]) -> list[list[int]]:
-    words_of = regex.compile(_WORD).findall
-    return [[zlib.crc32(word.encode()) % _BUCKETS for word in words_of(piece.lower())] for piece in pieces]
+def _hashed_words(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Encodes pre-tokens as the buckets of their runs of letters, in lower case."""
+    lowered = list(map(str.lower, pieces))
+    codes = np.frombuffer("".join(lowered).encode("utf-32-le"), np.uint32)
+    letters = np.flatnonzero(np.strings.isalpha(codes.view("U1")))
+    firsts = run_starts(letters - np.arange(len(letters)))
+    places = letters - np.repeat(letters[firsts], np.diff(firsts, append=len(letters)))
+    hashes = np.add.reduceat(scramble(scramble((places << _CHARACTER_BITS | codes[letters]).view(np.uint64))), firsts)
+    words_so_far = np.searchsorted(letters[firsts], np.cumsum(np.fromiter(map(len, lowered), int)))
+    return (hashes % _BUCKETS).astype(np.int32), np.diff(words_so_far, prepend=0)
 
 
 def _describe(tokenizer: Tokenizer, texts: pa.Array) -> dict[str, Sequence]:

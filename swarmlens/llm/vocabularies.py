@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -24,8 +25,10 @@ _LONGEST_SAFE_RUN = 100_000
 
 # A pre-token begins with a space, or with this mark if it is the first of its text.
 TEXT_START = "\n"
-# Gives the token ids of each of some pre-tokens.
-Encode = Callable[[list[str]], list[list[int]]]
+# Gives the token ids of some pre-tokens end to end, and how many each has.
+Encode = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
+# No pre-token holds this, since it would have been cut at the space.
+_SEPARATOR = "\x7f\x7f |"
 
 
 @dataclass(frozen=True)
@@ -66,25 +69,37 @@ class Vocabulary:
         # Most models put a space before any text, which then stands for a pre-token's own.
         adds_space = model.normalize("a") != "a"
 
-        def encode(pieces: list[str]) -> list[list[int]]:
+        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
             texts = [piece[1:] if adds_space else piece.removeprefix(TEXT_START) for piece in pieces]
-            return model.encode(texts, num_threads=1)
+            return _end_to_end(model.encode(texts, num_threads=1))
 
         return Encoder(encode, np.array(model.is_byte(list(range(model.vocab_size())))))
 
     def _byte_encoder(self) -> Encoder:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self.content.splitlines())}
+        separator = max(ranks.values()) + 1
 
         @cache
-        def splitting_by(pattern: str) -> Callable[[str], list[int]]:
-            encoding = tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
-            return encoding.encode_ordinary
+        def splitting_by(pattern: str) -> tiktoken.Encoding:
+            special = {_SEPARATOR: separator}
+            return tiktoken.Encoding(self.name, pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+        def run_by_run(text: str) -> list[int]:
+            runs = regex.findall(_BYTE_LEVEL_SPLIT, text)
+            return list(chain.from_iterable(map(splitting_by("(?s).+").encode_ordinary, runs)))
+
+        def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            texts, encoding = [piece.removeprefix(TEXT_START) for piece in pieces], splitting_by(_BYTE_LEVEL_SPLIT)
+            if max(map(len, texts), default=0) > _LONGEST_SAFE_RUN:
+                ways = (run_by_run if len(text) > _LONGEST_SAFE_RUN else encoding.encode_ordinary for text in texts)
+                return _end_to_end([way(text) for way, text in zip(ways, texts)])
+            tokens = encoding.encode_to_numpy(_SEPARATOR.join([*texts, ""]), allowed_special="all").view(np.int32)
+            return tokens[tokens != separator], np.diff(np.flatnonzero(tokens == separator), prepend=-1) - 1
+
+        is_fragment = np.zeros(separator, bool)
+        is_fragment[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
+        return Encoder(encode, is_fragment)
 
-        def encode(text: str) -> list[int]:
-            if len(text) <= _LONGEST_SAFE_RUN:
-                return splitting_by(_BYTE_LEVEL_SPLIT)(text)
-            return [token for run in regex.findall(_BYTE_LEVEL_SPLIT, text) for token in splitting_by("(?s).+")(run)]
 
-        is_fragment = np.zeros(max(ranks.values()) + 1, bool)
-        is_fragment[[rank for token, rank in ranks.items() if token.decode(errors="ignore").encode() != token]] = True
-        return Encoder(lambda pieces: [encode(piece.removeprefix(TEXT_START)) for piece in pieces], is_fragment)
+def _end_to_end(encoded: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(encoded), np.int32), np.fromiter(map(len, encoded), np.int32)

@@ -67,6 +67,7 @@ def test_encoding_each_word_once_equals_encoding_the_whole_text(name, monkeypatc
     rng, vocabulary = random.Random(1), Vocabulary.load(name)
     tokenizer, whole = Tokenizer([vocabulary.encoder().encode]), whole_text_encoder(vocabulary)
     parts = [*"     \t\n\r\x1c\x85\xa0\u1680\u2003\u205f\u3000▁.'1éß漢\U0001f30d", "the", "s", "<s>", "ing"]
+    parts += ["\x7f", "\x7f\x7f |"]
     for _ in range(10):
         texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(300)] + ["".join(words(rng, 300))]
         ((owners, tokens),) = tokenizer.encode(pa.array(texts))
