@@ -61,7 +61,10 @@ def probably_similar_sets(
     however large the set is. Any two of them form a band; a single one does only if one common element is enough.
     Sets that share a band are verified exactly. So an element that nearly all sets have proposes nothing by itself.
     """
-    width = min(min_common, 2)
+    if not (0 < min_jaccard <= 1 and miss_rate > 0):
+        raise ValueError("signatures need a Jaccard index above 0, and some room for misses")
+    width = 2 if min_common > 1 else 1
+    # No band of two elements has more sets than the second most popular element.
     second = "get(approx_top_k(xxhash64(element), 2, 1000), 1).count"
     largest_band = F.expr(f"greatest({second}, count(*) * {_OVERLOOKED_SHARE}D)")
     stored = store(members.select(owner, element).toDF("owner", "element"), largest_band=largest_band)

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from swarmlens.operators import similarity
 from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import _placed_in_tiles, _spread, _with_node_count, pairs_within
 from swarmlens.operators.projection import weighted_projection
@@ -113,7 +114,7 @@ def test_elements_that_all_sets_share_do_not_make_all_pairs_candidates(spark, jo
 
 
 @pytest.mark.parametrize("min_common, min_jaccard", [(1, 0.1), (3, 0.6), (2, 1.0)])
-def test_similarity_joins_against_all_pairs(spark, min_common, min_jaccard):
+def test_similarity_joins_against_all_pairs(spark, monkeypatch, min_common, min_jaccard):
     rng = random.Random(min_common)
     sets = defaultdict(set)
     for owner in range(90):
@@ -128,3 +129,5 @@ def test_similarity_joins_against_all_pairs(spark, min_common, min_jaccard):
     assert rows(similar_sets(members, "who", "what", min_common, min_jaccard)) == sorted(expected) != []
     found = set(rows(probably_similar_sets(members, "who", "what", min_common, min_jaccard)))
     assert found <= expected and len(found) >= 0.95 * len(expected)
+    monkeypatch.setattr(similarity, "_SMALL_BAND", 0)
+    assert set(rows(probably_similar_sets(members, "who", "what", min_common, min_jaccard))) == found
