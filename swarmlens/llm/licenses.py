@@ -270,7 +270,7 @@ def _calibrate(model: LicenseModel, examples: DataFrame) -> LicenseModel:
         "label", "logits", F.inline(literal_rows(grid, "temperature double, unknown_shift double"))
     )
     trials = trials.withColumn("odds", _odds(len(model.families), F.col("temperature"), F.col("unknown_shift")))
-    surprise = -F.log(F.col("odds")[F.col("label")] / _total("odds") + 1e-12)
+    surprise = -F.log(F.get("odds", F.col("label").cast("int")) / _total("odds") + 1e-12)
     ranked = trials.groupBy("temperature", "unknown_shift").agg(F.round(F.avg(surprise), 9).alias("surprise"))
     best = ranked.orderBy("surprise", "temperature", "unknown_shift").drop("surprise").first()
     return replace(model, **best.asDict()) if best else model
