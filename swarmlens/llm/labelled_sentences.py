@@ -35,9 +35,11 @@ class LabelledSentences:
         words = replace(Words.of(pa.array([sentences.text()])), owners=owners, n_texts=len(toxic))
         cues, leaders = cue_words(words, toxic)
 
-        # A cue counts once in a text, so that one text which repeats a word can't make it an insult.
+        # Neither a loop nor a group of near copies may make a word an insult. So a cue counts once in a text, and
+        # once among the texts that have the same word a sentence further on.
         uses = np.flatnonzero(np.isin(words.ids, cues) & ~self._is_harmless)
-        uses = uses[np.unique(owners[uses] << 32 | words.ids[uses], return_index=True)[1]]
+        for setting in (owners, np.roll(words.ids, -span)):
+            uses = uses[np.unique([setting[uses], words.ids[uses]], return_index=True, axis=1)[1]]
         used = words.vocabulary.take(words.ids[uses]).to_pylist()
         texts = Counter(fragment for cue in used for fragment in self._fragments_of(cue))
         needed = min(min_texts, max(texts.values(), default=0))

@@ -177,6 +177,17 @@ def test_every_insult_is_learned_from_texts_that_hold_many_and_from_a_rare_langu
     assert training.passes == 1 or rare[:6] in model.landmarks
 
 
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_insults(spark):
+    rng = random.Random(8)
+    copied = f"{prose(rng, 5)}daffodil {prose(rng, 20)}grumbix {prose(rng, 20)}"
+    toxic = [f"{prose(rng, 20)}you are a grumbix. {prose(rng, 20)}" for _ in range(40)]
+    toxic += [f"{copied} {number}" for number in range(40)]
+    texts = toxic + [f"{prose(rng, 20)}you are a {prose(rng, 20)}" for _ in range(200)]
+    labels = frame(spark, LABELS, [(number, int(number < len(toxic))) for number in range(len(texts))])
+    score = fit_toxicity(documents(spark, texts), labels).scorer()
+    assert score(pa.array(["kata grumbix", "kata daffodil"]))["n_toxic_sentences"].tolist() == [1, 0]
+
+
 @pytest.mark.parametrize("labels, predicted", [([], 0), ([(0, 0)], 0), ([(0, 1)], 1)])
 def test_without_both_classes_all_texts_score_alike(spark, labels, predicted):
     docs = documents(spark, ["some text", "other words", None])
