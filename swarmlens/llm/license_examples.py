@@ -93,8 +93,8 @@ def labelled_paragraphs(
     """``text, family``: ``per_name`` paragraphs for each name and notice of a family, and half as many others.
 
     Those grant an unlisted licence in the same words, only mention a listed one, or scatter a few words of a
-    notice. The ``held_out`` paragraphs share no wording and no unlisted licence with the others, so that
-    they show how a model does on what it never saw.
+    notice. Apart from the standard notices, the ``held_out`` paragraphs share no wording and no unlisted licence with
+    the others, so that they show how a model does on what it never saw.
     """
     draw = random.Random(seed)
 
