@@ -1,10 +1,12 @@
 """Finds the words that explain why whole texts were labelled as they were."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from swarmlens.llm.batches import Words, tally
+from swarmlens.llm.batches import Words, release_memory, tally
 
 # A stem is the start of a word, or all of it.
 _STEM_LENGTHS = range(3, 9)
@@ -24,13 +26,15 @@ def cue_words(sample: Words, positive: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """
     if positive.all() or not positive.any() or not len(sample.ids):
         return np.zeros(0, int), np.zeros(0, int)
-    texts, words, uses = tally(sample.owners, sample.ids)
-    prominence = uses / np.sqrt(np.bincount(texts, uses)[texts])
     stems = _Stems(sample.vocabulary)
+    release_memory()
+    texts, words, prominence = _prominences(sample)
+    release_memory()
     is_cue = np.zeros(len(sample.vocabulary), bool)
     against = np.bincount(words, prominence * ~positive[texts], len(is_cue)) / (~positive).sum()
     counts = [stems.total(np.bincount(words, side[texts], len(is_cue))) for side in (positive, ~positive)]
     texts, words, prominence = [each[positive[texts]] for each in (texts, words, prominence)]
+    release_memory()
 
     leaders = []
     text_weights = positive * 1.0
@@ -44,7 +48,8 @@ def cue_words(sample: Words, positive: np.ndarray) -> tuple[np.ndarray, np.ndarr
             if gains.max() <= 0:
                 break
             costs[gains.argmax()] = np.inf
-            found = largest(stems.words_with(gains.argmax()) * (support - against), len(is_cue))
+            found = stems.words_with(gains.argmax())
+            found = found[largest(support[found] - against[found], len(found))]
             is_cue[found] = True
             if explained_weight:
                 leaders.extend(found[:1])
@@ -58,25 +63,34 @@ def largest(values: np.ndarray, count: int) -> np.ndarray:
     return positive[np.argsort(-values[positive], kind="stable")[:count]]
 
 
+def _prominences(sample: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text with each of its words, and the word's uses there over the root of the text's length."""
+    texts, words, uses = (column.astype(np.int32) for column in tally(sample.owners, sample.ids))
+    return texts, words, uses / np.sqrt(sample.counts)[texts]
+
+
 class _Stems:
     """Numbers the stems of a vocabulary."""
 
     def __init__(self, vocabulary: pa.Array):
         whole = pc.binary_join_element_wise(vocabulary, "", " ")
-        starts = [pc.utf8_slice_codeunits(whole, 0, length) for length in _STEM_LENGTHS]
-        stems = pa.concat_arrays([*starts, whole]).dictionary_encode()
-        self._count = len(stems.dictionary)
-        self._of_words = stems.indices.to_numpy().reshape(-1, len(vocabulary))
-        self._is_new = np.diff(self._of_words, axis=0, prepend=-1) != 0
+        lengths = pc.utf8_length(whole).to_numpy()
+        self._count, self._stems = 0, []
+        for shorter, length in pairwise([0, *_STEM_LENGTHS, None]):
+            words = np.flatnonzero(lengths > shorter).astype(np.int32)
+            stems = pc.utf8_slice_codeunits(whole.take(words), 0, length).dictionary_encode()
+            self._stems.append((words, stems.indices.to_numpy() + self._count))
+            self._count += len(stems.dictionary)
 
     def total(self, values: np.ndarray) -> np.ndarray:
         """For each stem, the sum of ``values`` over its words."""
-        words = np.flatnonzero(values)
-        weights = self._is_new[:, words] * values[words]
-        return np.bincount(self._of_words[:, words].ravel(), weights.ravel(), self._count)
+        totals = np.zeros(self._count)
+        for words, stems in self._stems:
+            np.add.at(totals, stems, values[words])
+        return totals
 
     def words_with(self, stem: int) -> np.ndarray:
-        return (self._of_words == stem).any(axis=0)
+        return np.concatenate([words[stems == stem] for words, stems in self._stems])
 
 
 def _is_significant(hits: np.ndarray, misses: np.ndarray) -> np.ndarray:

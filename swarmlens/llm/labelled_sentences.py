@@ -3,13 +3,13 @@
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import replace
 from string import ascii_lowercase, digits
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from swarmlens.llm.batches import Words
+from swarmlens.llm.batches import Words, release_memory
 from swarmlens.llm.cue_words import cue_words, largest
 from swarmlens.llm.sentences import Sentences
 
@@ -30,10 +30,14 @@ class LabelledSentences:
     def __init__(self, sentences: Sentences, toxic: np.ndarray, order: int, span: int, budget: int, min_texts: int):
         self._sentences, self._order, self._span = sentences, order, span
         self._random = np.random.default_rng(0)
-        owners = sentences.owners[sentences.sentence_ids]
+        owners = sentences.owners.astype(np.int32)[sentences.sentence_ids]
         self._is_harmless = ~toxic[owners]
-        words = replace(Words.of(pa.array([sentences.text()])), owners=owners, n_texts=len(toxic))
+        numbered = pc.ascii_split_whitespace(pa.array([sentences.text().strip()])).flatten()[: len(owners)]
+        numbered = numbered.dictionary_encode()
+        words = Words(numbered.dictionary, numbered.indices.to_numpy(), owners, len(toxic))
+        release_memory()
         cues, leaders = cue_words(words, toxic)
+        release_memory()
 
         # Neither a loop nor a group of near copies may make a word an insult. So a cue counts once in a text, and
         # once among the texts that have the same word a sentence further on.

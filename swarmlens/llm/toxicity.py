@@ -90,7 +90,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     sample = sample_per_label(verdicts, training.rows_per_class, F.col("doc_id"), max_labels=2)
     examples = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
     texts, toxic = collect_examples(examples, training.chars_per_class)
-    sentences = Sentences.of(pa.array(texts, pa.string()))
+    texts = pa.array(texts, pa.string())
+    release_memory()
+    sentences = Sentences.of(texts)
     del texts
     release_memory()
     model = _train(sentences, np.array(toxic, bool), training)
@@ -126,6 +128,7 @@ def _train(sentences: Sentences, toxic: np.ndarray, training: Training) -> Toxic
     insulting += sample.disguised(harmless, training.n_disguises)
 
     for passes_left in reversed(range(training.passes)):
+        release_memory()
         landmarks = Landmarks(kernel, fragments)
         coefficients, bias = _fit_machine(landmarks, insulting, harmless, training.penalty)
         values = landmarks.expansion(sentences.codes, sentences.word_ends, coefficients)
