@@ -3,12 +3,16 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.graph.messaging import Graph, gather, repeat, until_settled
 from swarmlens.graph.numbering import Numbering
 from swarmlens.operators.joins import attach
+from swarmlens.workspace import deal
 
 
 def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -18,10 +22,8 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
     with momentum (Golub and Varga, 1961). The error then shrinks by 0.56 per step instead of 0.85, which takes
     less than a third of the shuffles.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
+    relaxation = _relaxation(damping)
     even_share = 1 / max(graph.vertex_count, 1)
-    relaxation = 2 / (1 + math.sqrt(1 - damping**2))
     plain_update = f"{(1 - damping) * even_share}D + {damping}D * inflow"
 
     def step(state: DataFrame) -> DataFrame:
@@ -45,6 +47,44 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
     return until_settled(start, step).select("id", "score")
 
 
+def pagerank_of_each(edges: DataFrame, by: str, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """``<by>, id, degree, strength, score``: :func:`pagerank` for a series of graphs that each fit into a task.
+
+    The edges are shuffled once instead of once per step. They have ``src < dst`` and positive weights, and those of
+    the same pair add up.
+    """
+    relaxation = _relaxation(damping)
+
+    def rank(graph: pa.Table) -> pa.Table:
+        ids = pc.unique(pa.chunked_array(graph["src"].chunks + graph["dst"].chunks))
+        src, dst = (pc.index_in(graph[end], ids).to_numpy().astype(np.int64) for end in ("src", "dst"))
+        weight, size = graph["weight"].to_numpy(), len(ids)
+        pairs = np.sort(src * size + dst)
+        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+        degree = np.bincount(pairs // size, minlength=size) + np.bincount(pairs % size, minlength=size)
+        strength = np.bincount(src, weight, size) + np.bincount(dst, weight, size)
+        onward, back = weight / strength[src], weight / strength[dst]
+        score = previous = np.full(size, 1 / size)
+        has_changed = True
+        while has_changed:
+            inflow = np.bincount(dst, score[src] * onward, size) + np.bincount(src, score[dst] * back, size)
+            plain = (1 - damping) / size + damping * inflow
+            score, previous = previous + relaxation * (plain - previous), score
+            has_changed = (np.maximum(abs(score - previous), abs(plain - previous)) > tolerance * previous).any()
+        key = pa.repeat(graph[by][0], size)
+        return pa.table({by: key, "id": ids, "degree": degree, "strength": strength, "score": score})
+
+    types = dict(edges.dtypes)
+    schema = f"{by} {types[by]}, id {types['src']}, degree bigint, strength double, score double"
+    return deal(edges.select(by, "src", "dst", "weight"), by).groupBy(by).applyInArrow(rank, schema)
+
+
+def _relaxation(damping: float) -> float:
+    if not 0 <= damping < 1:
+        raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
+    return 2 / (1 + math.sqrt(1 - damping**2))
+
+
 def eigenvector_centrality(edges: DataFrame, by: Sequence[str], steps: int = 20) -> DataFrame:
     """``<by>, node, score`` after ``steps`` of power iteration, scaled so that each graph's top score is 1.
 

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swarmlens.functions.dates import calendar_date
-from swarmlens.graph.centrality import pagerank
+from swarmlens.graph.centrality import pagerank, pagerank_of_each
 from swarmlens.graph.messaging import Graph, gather
 from swarmlens.graph.numbering import Numbering
 from swarmlens.ingest.edge_lines import check_lines, parse_edge_lines, undirected, valid_lines
 from swarmlens.operators.joins import attach
 from swarmlens.sources.edge_files import read_lines
 from swarmlens.sources.layouts import TREE_LAYOUT
+from swarmlens.workspace import materialize, store
+
+# A task needs about a hundred bytes per line. A graph with more lines is spread over all tasks.
+_MAX_LINES_PER_TASK = 2**23
 
 
 def rank_edge_files(spark: SparkSession, path: str, *, ids: str = "bigint", damping: float = 0.85) -> DataFrame:
@@ -20,20 +24,44 @@ def rank_edge_files(spark: SparkSession, path: str, *, ids: str = "bigint", damp
     graph is undirected, has only the positive weights, and has scores that add up to 1. ``previous_score`` is the
     score on the calendar day before, if the vertex had one. An invalid line raises ``InvalidEdgeLine``.
 
-    All graphs are ranked in one run, as the pieces of one graph. No score flows between pieces, so each ends up
-    with its own PageRank times its share of the vertices.
+    The lines are parsed once and the paths once per file. The graphs are then dealt out to the tasks, except for
+    those too large for one, which are ranked by joins.
     """
     parsed = parse_edge_lines(read_lines(spark, path), ids)
-    check_lines(parsed)
+    stored = store(parsed.drop("line"), invalid=F.count("reason"))
+    if stored.metrics["invalid"]:
+        check_lines(parsed)
+    lines = undirected(valid_lines(stored.rows).where("weight > 0"))
+
     folder = F.struct(*(field.alias(name) for name, field in TREE_LAYOUT.parse("path").items()))
-    lines = undirected(valid_lines(parsed).where("weight > 0")).withColumn("folder", folder)
-    numbering = Numbering(gather(lines, "folder", "src", "dst", weight="sum(weight)"), ["folder"])
-    graph = Graph(numbering.edges)
+    files = gather(lines, "path", lines="count(*)").withColumn("folder", folder)
+    folders = gather(files, "folder", paths="collect_list(path)", is_large=f"sum(lines) > {_MAX_LINES_PER_TASK}")
+    graphs = store(folders.withColumn("graph", F.monotonically_increasing_id()), large=F.count_if("is_large"))
 
-    ranked = numbering.decode(graph.vertices.join(pagerank(graph, damping), "id"))
-    scaled = attach(ranked, gather(numbering.nodes, "folder", vertices="count(*)"), ["folder"]).selectExpr(
-        "folder.*", "node AS id", "degree", "strength", f"score * {graph.vertex_count} / vertices AS score"
+    def lines_of(condition: str) -> DataFrame:
+        paths = graphs.rows.where(condition).selectExpr("graph", "explode(paths) AS path")
+        return lines.join(F.broadcast(paths), "path")
+
+    ranked = pagerank_of_each(lines_of("NOT is_large"), "graph", damping)
+    if graphs.metrics["large"]:
+        ranked = ranked.unionByName(_rank_together(lines_of("is_large"), damping))
+    scaled = attach(materialize(ranked), graphs.rows.select("graph", "folder"), ["graph"]).select(
+        "folder.*", "id", "degree", "strength", "score"
     )
+    stored.discard()
     day_before = Window.partitionBy("max_torrents", "hour", "id").orderBy(F.unix_date(calendar_date()))
     previous = F.max("score").over(day_before.rangeBetween(-1, -1))
     return scaled.withColumn("previous_score", F.when(calendar_date().isNotNull(), previous))
+
+
+def _rank_together(lines: DataFrame, damping: float) -> DataFrame:
+    """Rank graphs of any size as the pieces of one graph.
+
+    No score flows between pieces, so each ends up with its own PageRank times its share of the vertices.
+    """
+    numbering = Numbering(gather(lines, "graph", "src", "dst", weight="sum(weight)"), ["graph"])
+    whole = Graph(numbering.edges)
+    ranked = numbering.decode(whole.vertices.join(pagerank(whole, damping), "id"))
+    return attach(ranked, gather(numbering.nodes, "graph", vertices="count(*)"), ["graph"]).selectExpr(
+        "graph", "node AS id", "degree", "strength", f"score * {whole.vertex_count} / vertices AS score"
+    )

@@ -8,7 +8,7 @@ from itertools import combinations, count
 import pytest
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.graph import centrality, communities, connectivity, distances, queries, structure
+from swarmlens.graph import centrality, communities, connectivity, distances, file_ranking, queries, structure
 from swarmlens.graph.betweenness import approximate_betweenness
 from swarmlens.graph.evolution import transitions
 from swarmlens.graph.file_ranking import rank_edge_files
@@ -17,7 +17,15 @@ from swarmlens.graph.numbering import Numbering
 from swarmlens.sources.edge_files import write_edge_list
 from tests import brute_force
 from tests.made_up import frame
-from tests.support import EAGER_SKEW_HANDLING, assert_same_table, final_plan, rows, sample_folder, select
+from tests.support import (
+    EAGER_SKEW_HANDLING,
+    assert_same_table,
+    executed_plans,
+    final_plan,
+    rows,
+    sample_folder,
+    select,
+)
 
 EDGES = "src bigint, dst bigint, weight double"
 TORRENT_NETWORK = "SELECT src, dst, count(*) FROM torrent_pairs GROUP BY ALL"
@@ -106,6 +114,17 @@ def test_each_days_files_are_ranked_on_their_own_and_followed_to_the_next_day(sp
     assert previous == pytest.approx({(3, 1, vertex): expected[2, 29, vertex] for vertex in (1, 2)})
 
 
+def test_files_are_ranked_in_few_passes_and_alike_when_a_graph_is_too_large_for_a_task(spark, tmp_path, monkeypatch):
+    days = {1: [(1, 2, 1.0), (2, 1, 0.5), (2, 3, 4.0), (3, 3, 1.0), (7, 8, 1.0)], 2: [(1, 2, 0.5), (2, 4, 3.0)]}
+    for day, edges in days.items():
+        write_edge_list(frame(spark, EDGES, edges), tmp_path / f"year=2016/month=3/day={day}")
+    with executed_plans(spark) as plans:
+        ranked = rows(rank_edge_files(spark, tmp_path))
+    assert len(plans) == 4 and sum("Scan text" in plan for plan in plans) == 1
+    monkeypatch.setattr(file_ranking, "_MAX_LINES_PER_TASK", 2)
+    assert rows(rank_edge_files(spark, tmp_path)) == [pytest.approx(row, rel=1e-8) for row in ranked]
+
+
 def test_a_level_of_communities_takes_as_many_sweeps_as_it_needs(spark, monkeypatch):
     sweeps = count(1)
     monkeypatch.setattr(communities, "uniform", lambda *key: uniform(*key) + (next(sweeps) <= 13) * 1.0)
