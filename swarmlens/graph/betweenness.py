@@ -1,15 +1,20 @@
 """Betweenness centrality from a sample of source vertices (Brandes, 2001; Brandes and Pich, 2007)."""
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swarmlens.functions.sampling import uniform
 from swarmlens.graph.messaging import STEPS_PER_CUT, Graph, chain, gather
-from swarmlens.workspace import Stored, store
+from swarmlens.operators.joins import attach_to_ends
+from swarmlens.operators.ranking import numbered
+from swarmlens.workspace import Stored, materialize, store
 
 # How many standard errors must fit into each tolerance.
 _SAFETY = 3.5
@@ -18,6 +23,9 @@ _MAX_SOURCES_PER_SEARCH = 1024
 # Chained steps drag finished levels along, which pays only while a step is dominated by its fixed cost.
 _SMALL_FRONTIER = 10_000
 
+# The ``total`` dependency of each source, and ``id, total, squares`` of the dependencies on the vertices.
+_Sums = tuple[DataFrame, DataFrame]
+
 
 def approximate_betweenness(
     graph: Graph, max_error: float = 0.05, max_sum_error: float = 0.1, min_sources: int = 320, seed: int = 0
@@ -34,13 +42,15 @@ def approximate_betweenness(
         return graph.vertices.selectExpr("id", "0D AS betweenness")
 
     draw = uniform("id", seed=seed)
-    # What a vertex's betweenness would be if all sources depended on it as much as this one does.
-    share = F.col("dependency") * (size / ((size - 1) * (size - 2)))
-    batches: list[DataFrame] = []
+    # Turns a dependency into what a vertex's betweenness would be if all sources depended on it that much.
+    scale = size / ((size - 1) * (size - 2))
+    is_small = graph.can_broadcast(8 * (graph.edges.count() + size))
+    search = _broadcast_search(graph) if is_small else partial(_joined_search, graph)
+    batches: list[_Sums] = []
     drawn, wanted = 0.0, min_sources / size
     while drawn < min(wanted, 1):
-        batches.append(_dependencies(graph, graph.vertices.where((draw >= drawn) & (draw < wanted))))
-        sample = _Sample.of(reduce(DataFrame.union, batches).withColumn("share", share))
+        batches.append(search(graph.vertices.where((draw >= drawn) & (draw < wanted))))
+        sample = _Sample.of(batches, scale)
         drawn = wanted
         needed = sample.sources_needed(size, max_error, max_sum_error)
         if needed > sample.sources:
@@ -59,14 +69,16 @@ class _Sample:
     relative_variance_of_sum: float
 
     @classmethod
-    def of(cls, shares: DataFrame) -> "_Sample":
-        sources, relative_variance = (
-            gather(shares, "source", total="sum(share)")
-            .selectExpr("count(*)", "coalesce(try_divide(var_samp(total), pow(avg(total), 2)), 0)")
-            .first()
-        )
+    def of(cls, batches: list[_Sums], scale: float) -> "_Sample":
+        of_sources, of_vertices = (reduce(DataFrame.union, parts) for parts in zip(*batches))
+        sources, relative_variance = of_sources.selectExpr(
+            "count(*)", "coalesce(try_divide(var_samp(total), pow(avg(total), 2)), 0)"
+        ).first()
         moments = gather(
-            shares, "id", mean=f"sum(share) / {sources}", mean_square=f"sum(share * share) / {sources}"
+            of_vertices,
+            "id",
+            mean=f"sum(total) * {scale}D / {sources}",
+            mean_square=f"sum(squares) * {scale**2}D / {sources}",
         )
         stored = store(moments, variance=F.expr("coalesce(max(mean_square - mean * mean), 0)"))
         return cls(sources, stored.rows, stored.metrics["variance"], relative_variance)
@@ -78,6 +90,56 @@ class _Sample:
         return max(2, math.ceil(with_replacement / (1 + with_replacement / size)))
 
 
+def _broadcast_search(graph: Graph) -> Callable[[DataFrame], _Sums]:
+    """A search for graphs within the broadcast limit at 4 bytes per neighbour. The sources are dealt out to tasks.
+
+    A task sums up the dependencies of its sources, so there is never a row for each source and vertex.
+    """
+    context, size = graph.edges.sparkSession.sparkContext, graph.vertex_count
+    slots = materialize(numbered(graph.vertices.select("id"), [], ["id"]).selectExpr("id", "int(position - 1) AS slot"))
+    edges = attach_to_ends(graph.edges, slots, "id").select("src_slot", "dst_slot").toArrow()
+    ends = np.concatenate([column.to_numpy() for column in edges.columns])
+    lists = context.broadcast((np.bincount(ends), np.roll(ends, len(edges))[np.argsort(ends)]))
+
+    def brandes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        degrees, neighbours = lists.value
+        stops = np.cumsum(degrees)
+        total, squares = np.zeros(size), np.zeros(size)
+        for source in (slot for batch in batches for slot in batch["slot"].to_pylist()):
+            paths, dependency, last_arc = np.zeros(size), np.zeros(size), np.empty(size, np.int64)
+            paths[source], frontier, levels = 1, np.array([source]), []
+            while len(frontier):
+                counts = degrees[frontier]
+                reached = neighbours[np.repeat(stops[frontier] - np.cumsum(counts), counts) + np.arange(counts.sum())]
+                is_new = paths[reached] == 0
+                above, below = np.repeat(frontier, counts)[is_new], reached[is_new]
+                np.add.at(paths, below, paths[above])
+                levels.append((above, below))
+                last_arc[below] = arcs = np.arange(len(below))
+                frontier = np.sort(below[last_arc[below] == arcs])
+            for above, below in reversed(levels[1:]):
+                np.add.at(dependency, above, paths[above] * (1 + dependency[below]) / paths[below])
+            total += dependency
+            squares += dependency**2
+            yield pa.record_batch({"slot": [-1], "total": [dependency.sum()], "squares": [0.0]})
+        brokers = np.flatnonzero(total)
+        yield pa.record_batch({"slot": brokers, "total": total[brokers], "squares": squares[brokers]})
+
+    def search(sources: DataFrame) -> _Sums:
+        dealt = slots.join(sources, "id", "left_semi").select("slot").repartition(context.defaultParallelism)
+        sums = materialize(dealt.mapInArrow(brandes, "slot bigint, total double, squares double"))
+        return sums.where("slot < 0").select("total"), sums.join(slots, "slot").select("id", "total", "squares")
+
+    return search
+
+
+def _joined_search(graph: Graph, sources: DataFrame) -> _Sums:
+    """A search for graphs of any size, with a join for each hop."""
+    found = _dependencies(graph, sources)
+    of_sources = gather(found, "source", total="sum(dependency)").select("total")
+    return of_sources, found.selectExpr("id", "dependency AS total", "dependency * dependency AS squares")
+
+
 def _dependencies(graph: Graph, sources: DataFrame) -> DataFrame:
     """``source, id, dependency``: on how many of the source's targets' shortest paths each vertex lies.
 

@@ -183,6 +183,14 @@ def test_betweenness_of_a_small_graph_is_exact(zoo):
     assert dict(rows(approximate_betweenness(graph))) == pytest.approx(brute_force.betweenness(plain))
 
 
+def test_betweenness_of_a_broadcast_graph_takes_no_pass_per_hop(spark):
+    edges = [(vertex, vertex + step, 1.0) for step in (1, 2) for vertex in range(120)]
+    with executed_plans(spark) as plans:
+        estimates = dict(rows(approximate_betweenness(Graph(frame(spark, EDGES, edges)))))
+    assert estimates == pytest.approx(brute_force.betweenness(brute_force.adjacency(edges)))
+    assert len(plans) < 15
+
+
 def test_sampled_betweenness_is_within_its_error(spark, sample):
     folder, plain = sample
     exact, estimates = brute_force.betweenness(plain), dict(rows(queries.approx_betweenness(spark, folder)))
