@@ -1,6 +1,7 @@
 """Helpers shared by the tests: the sample tables, and comparison of Spark results with SQL."""
 
 import os
+import re
 import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -125,3 +126,14 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 def assert_matches_sql(spark, query: Callable, folder: str) -> None:
     """The query returns what its SQL definition states."""
     assert_same_table(query(spark, folder).toArrow(), run_sql(folder, sql_definition(query)))
+
+
+def shuffles_in(plans: list[str]) -> list[set[str]]:
+    """The names of the columns in each shuffle that some :func:`executed_plans` ran."""
+    shuffles = []
+    for plan in plans:
+        tree = plan.split("\n\n")[0].split("== Initial Plan ==")[0]
+        for number in re.findall(r"- Exchange \((\d+)\)", tree):
+            columns = re.search(rf"\n\({number}\) Exchange\s*\nInput(.*)", plan)[1]
+            shuffles.append(set(re.findall(r"(\w+)#\d+", columns)))
+    return shuffles

@@ -63,7 +63,7 @@ def test_each_table_is_scanned_once_and_nothing_is_crossed_or_forced_into_one_pl
 
 
 @pytest.mark.parametrize(
-    "job, shuffles", [(cooccurrence.torrent_network, 6), (cooccurrence.as_network, 7), (traffic.as_traffic, 11)]
+    "job, shuffles", [(cooccurrence.torrent_network, 6), (cooccurrence.as_network, 7), (traffic.as_traffic, 10)]
 )
 def test_the_number_of_shuffles_and_the_feed_takes_only_one(partitioned, job, shuffles):
     plan = final_plan(job(partitioned, 2))

@@ -17,7 +17,7 @@ from swarmlens.streaming.peers import CapAlerts, PeerSessions
 from swarmlens.streaming.swarms import HourlySwarmSizes, LeecherDemand
 from swarmlens.workspace import Stored
 from tests.made_up import MAY_1, arrow_table, frame, sighting
-from tests.support import Stop, assert_same_table, rows, stop_at_call
+from tests.support import Stop, assert_same_table, executed_plans, rows, shuffles_in, stop_at_call
 
 
 class Inbox:
@@ -289,3 +289,17 @@ def test_faulty_clocks_close_nothing_even_in_a_batch_of_their_own(spark, small_c
     assert inbox.deliver() == [] == rows(job.too_late())
     job.finish()
     assert rows(job.result()) == [(2016, 5, 1, 0, 9, 10, 0.75)]
+
+
+def shuffles_of_a_second_batch(spark, folder, job, *more_tables):
+    inbox = Inbox(spark, folder, job, SIGHTINGS, *more_tables)
+    inbox.deliver([sighting("h1", "p1", 9), sighting("h2", "p1", 9), sighting("h1", "p3", 10)])
+    inbox.land([sighting("h1", "p4", 11), sighting("h2", "p3", 10), sighting("h1", "p3", 10)])
+    with executed_plans(spark) as plans:
+        inbox.run()
+    return shuffles_in(plans)
+
+
+def test_live_traffic_shuffles_new_and_stored_edges_once_each(spark, small_crawl, tmp_path):
+    shuffles = shuffles_of_a_second_batch(spark, tmp_path, LiveAsTraffic(spark, tmp_path / "out", lambda: small_crawl))
+    assert sum("src" in columns for columns in shuffles) == 2
