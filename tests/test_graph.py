@@ -25,6 +25,7 @@ from tests.support import (
     rows,
     sample_folder,
     select,
+    shuffles_in,
 )
 
 EDGES = "src bigint, dst bigint, weight double"
@@ -131,7 +132,20 @@ def test_a_level_of_communities_takes_as_many_sweeps_as_it_needs(spark, monkeypa
     edges = frame(spark, EDGES, [(a, b, 1.0) for a, b in combinations(range(8), 2) if a // 4 == b // 4])
     links = communities._first_level(Numbering(edges, repeatable=True), ())
     singletons = communities._vertices(links).selectExpr("*", "id AS community")
-    assert communities._settle(links, singletons, "0")[0].select("community").distinct().count() == 2
+    assert communities._settle(links, singletons, 0.01, "0")[0].select("community").distinct().count() == 2
+
+
+def test_a_sweep_shuffles_a_row_per_link_once_and_a_hub_has_several_lists(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(communities, "_LINKS_PER_ROW", 4, raising=False)
+    star = frame(spark, EDGES, [(1, leaf, 1.0) for leaf in range(2, 12)])
+    links = communities._first_level(Numbering(star, repeatable=True), ())
+    singletons = communities._vertices(links).selectExpr("*", "id AS community")
+    with executed_plans(spark) as plans:
+        moves = communities._best_moves(links, singletons).collect()
+    assert sum(bool({"weight", "ties", "sum"} & columns) and "id" in columns for columns in shuffles_in(plans)) == 1
+    assert links.where("id = 1").count() == 3
+    assert [(move.best, move.gain) for move in moves if move.id > 1] == [(1, pytest.approx(0.05))] * 10
 
 
 def test_a_sketch_that_changes_without_raising_its_estimate_is_still_passed_on(spark):
