@@ -12,8 +12,8 @@ from swarmlens.functions.traffic import leecher_factor
 from swarmlens.plans.sightings import usable
 from swarmlens.plans.trackers import usable_reports
 from swarmlens.sources.versioned import VersionedTable
-from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals
-from swarmlens.workspace import Stored
+from swarmlens.streaming.job import StreamJob, accumulate, dates_of, first_arrivals, old_and_new, only_new
+from swarmlens.workspace import Stored, deal
 
 
 class HourlySwarmSizes(StreamJob):
@@ -24,24 +24,35 @@ class HourlySwarmSizes(StreamJob):
     @cached_property
     def _sizes(self) -> VersionedTable:
         schema = "date date, hour int, infohash string, peers bigint, ases bigint, countries bigint"
-        return self._table("sizes", schema, "date", "hour", "infohash")
+        return self._table("sizes", schema, "date", "infohash", "hour")
 
     @cached_property
     def _members(self) -> VersionedTable:
-        return self._table("members", "date date, hour int, infohash string, kind int, member string")
+        return self._table("members", "date date, infohash string, hour int, kind int, member string")
 
     def start(self, sightings: DataFrame) -> StreamingQuery:
-        """Follow a stream of sightings. Each member is a row of its own, so no row grows with its swarm."""
-        members = F.array("peeruid", known_or_null("asnumber").cast("string"), known_or_null("country"))
-        rows = usable(sightings, "hour").select(*self._sizes.key, F.posexplode(members).alias("kind", "member"))
-        return self._start(rows.where("member IS NOT NULL"))
+        """Follow a stream of sightings. Each member is stored as a row of its own, so no row grows with its swarm."""
+        members = ["peeruid", known_or_null("asnumber"), known_or_null("country")]
+        return self._start(usable(sightings, "hour").select(*self._sizes.key, *members))
 
     def result(self) -> DataFrame:
         return split_date(self._sizes.read())
 
     def _apply(self, batch: Stored, version: int) -> None:
+        """A sighting meets the known members of its swarm as one row, and only then becomes three members."""
+        swarm = self._sizes.key
+        known = self._members.read(version, dates=dates_of(batch)).selectExpr(
+            *swarm,
+            "if(kind = 0, member, NULL) AS peeruid",
+            "int(if(kind = 1, member, NULL)) AS asnumber",
+            "if(kind = 2, member, NULL) AS country",
+        )
+        members = deal(old_and_new(known, batch.rows), *swarm).selectExpr(
+            *swarm, "is_new", "posexplode(array(peeruid, string(asnumber), country)) AS (kind, member)"
+        )
+        self._members.commit(version, only_new(members.where("member IS NOT NULL")))
         counts = [F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(self._COUNTS)]
-        growth = first_arrivals(self._members, batch.rows, batch, version).groupBy(*self._sizes.key).agg(*counts)
+        growth = self._members.added_by(version, dates_of(batch)).groupBy(*swarm).agg(*counts)
         accumulate(self._sizes, growth, dates_of(batch), version)
 
 

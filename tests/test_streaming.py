@@ -303,3 +303,8 @@ def shuffles_of_a_second_batch(spark, folder, job, *more_tables):
 def test_live_traffic_shuffles_new_and_stored_edges_once_each(spark, small_crawl, tmp_path):
     shuffles = shuffles_of_a_second_batch(spark, tmp_path, LiveAsTraffic(spark, tmp_path / "out", lambda: small_crawl))
     assert sum("src" in columns for columns in shuffles) == 2
+
+
+def test_swarm_sizes_shuffle_a_sighting_once_and_not_as_three_members(spark, tmp_path):
+    shuffles = shuffles_of_a_second_batch(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"))
+    assert [sum(name in columns for columns in shuffles) for name in ("peeruid", "member")] == [1, 0]
