@@ -18,7 +18,7 @@ from swarmlens.plans.sightings import DEFAULT_CAP, Cap, memberships
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.files import Location
 from swarmlens.sources.periods import DateLike, as_date
-from swarmlens.workspace import materialize, store, task_count
+from swarmlens.workspace import deal, materialize, store, task_count
 
 # A torrent's companions are blended with general popularity, as if that had been seen this many times.
 _PRIOR_WEIGHT = 20
@@ -60,7 +60,7 @@ def recommend(history: DataFrame, model_path: str, count: int = 10) -> DataFrame
     while True:
         companions = saved if depth < saved_depth else _deeper_lists(waiting, history, popular, depth + 1)
         best = store(_best_within(waiting, companions, popular, count, depth), open=F.count_if("is_unread"))
-        unsure = best.rows.where("is_unread").select("peeruid")
+        unsure = materialize(best.rows.where("is_unread").select("peeruid"))
         done.append(best.rows.join(unsure, "peeruid", "left_anti") if best.metrics["open"] else best.rows)
         if not best.metrics["open"]:
             return reduce(DataFrame.unionByName, done).select("peeruid", "rank", "infohash", "score")
@@ -101,16 +101,27 @@ def _best_within(history: DataFrame, companions: DataFrame, popular: DataFrame,
     The next entry of each list competes too, marked ``is_unread``: nothing below it can score higher.
     """
     companions, popular = (entries.where(F.col("position") <= depth + 1) for entries in (companions, popular))
-    # The rows are dealt out before they multiply, so that no task gets all lookups of a busy peer.
+    head = F.expr("sort_array(collect_list(struct(position, infohash, score))) AS head")
+    heads = companions.groupBy("taken").agg(head).selectExpr("taken", "head.infohash AS others", "head.score AS scores")
     taken = history.selectExpr("peeruid", "infohash AS taken")
-    taken = taken.repartition(task_count(history.sparkSession), "peeruid", "taken")
-    positions = history.select("peeruid").distinct().selectExpr("*", f"explode(sequence(1L, {depth + 1})) AS position")
-    entry = ("peeruid", "infohash", f"position > {depth} AS is_unread", "score", "false AS owned")
+    if depth <= count + _SPARE_ENTRIES:
+        # Short lists travel to their peer as they are, and their entries are never shuffled one by one.
+        lists = deal(attach(taken, heads, ["taken"], "left"), "peeruid", growth=4)
+    else:
+        # The rows are dealt out before they multiply, so that no task gets all long lists of a busy peer.
+        taken = taken.repartition(task_count(history.sparkSession), "peeruid", "taken")
+        lists = attach(taken, heads, ["taken"], "left")
+    charts = materialize(popular.agg(head).selectExpr("struct(head.infohash AS others, head.score AS scores) AS list"))
+    of_torrent = """array(
+        struct(array(taken) AS others, array(0D) AS scores, true AS owned),
+        struct(others, scores, false AS owned),
+        struct(charts.others AS others, charts.scores AS scores, false AS owned)
+    )"""
     candidates = (
-        attach(taken, companions, ["taken"])
-        .selectExpr(*entry)
-        .union(attach(positions, popular, ["position"]).selectExpr(*entry))
-        .union(history.selectExpr("peeruid", "infohash", "false", "0D", "true"))
+        lists.withColumn("charts", charts.scalar())
+        .selectExpr("peeruid", f"inline({of_torrent})")
+        .selectExpr("*", "posexplode(others) AS (above, infohash)")
+        .selectExpr("peeruid", "infohash", f"above >= {depth} AS is_unread", "scores[above] AS score", "owned")
         .groupBy("peeruid", "infohash", "is_unread")
         .agg(F.max("score").alias("score"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")

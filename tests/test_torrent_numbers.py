@@ -3,11 +3,12 @@
 import pytest
 
 from swarmlens.cli import standard_queries
+from swarmlens.models import recommendations
 from swarmlens.plans import sightings
 from swarmlens.plans.torrent_numbers import TorrentNumbers
 from swarmlens.sources.tables import SIGHTINGS
 from tests.made_up import frame, sighting
-from tests.support import Stop, rows
+from tests.support import Stop, executed_plans, rows, shuffles_in
 
 
 @pytest.fixture
@@ -33,8 +34,19 @@ def test_numbers_follow_the_order_of_any_text_and_decode_to_it(spark, small_craw
     "name",
     [
         "community_evolution",
+        "torrent_recommendations",
     ],
 )
 def test_torrents_are_numbers_before_they_are_paired(spark, small_crawl, stop_at_admission, name):
     with pytest.raises(Stop, match="bigint"):
         standard_queries()[name](spark, small_crawl)
+
+
+def test_candidates_for_recommendations_are_shuffled_as_lists(spark, tmp_path):
+    taken = [(f"p{peer}", peer + step, 1.0) for peer in range(8) for step in range(2)]
+    history = frame(spark, "peeruid string, infohash bigint, recency double", taken)
+    recommendations.fit(history, tmp_path)
+    with executed_plans(spark) as plans:
+        best = rows(recommendations.recommend(history, tmp_path, count=2))
+    assert len(best) == 16 and best[0][:3] == ("p0", 1, 2)
+    assert not any({"peeruid", "infohash"} <= columns for columns in shuffles_in(plans))
