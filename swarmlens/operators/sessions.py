@@ -13,7 +13,7 @@ MAX_GAP_HOURS = 2
 def with_session_start(hours: DataFrame, keys: Sequence[str], max_gap: int = MAX_GAP_HOURS) -> DataFrame:
     """Add ``start``, the hour index at which each row's session began.
 
-    ``hours`` must be reduced to one row per key and ``hour_index``, so the calendar bounds each window.
+    An ``hour_index`` may repeat within a key. With one row for each, the calendar bounds each window.
     """
     timeline = Window.partitionBy(*keys).orderBy("hour_index")
     index = F.col("hour_index")

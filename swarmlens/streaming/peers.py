@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swarmlens.functions.dates import HOURS_PER_DAY, date_set, hour_index, split_date
-from swarmlens.operators.joins import attach
 from swarmlens.operators.sessions import MAX_GAP_HOURS, session_span, with_session_start
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
 from swarmlens.sources.periods import Dates
 from swarmlens.sources.versioned import DELETED, Buckets
 from swarmlens.streaming.job import DEFAULT_BUCKETS, StreamJob, dates_of, first_arrivals
-from swarmlens.workspace import Stored, store
+from swarmlens.workspace import Stored, deal, store
 
 
 class PeerSessions(StreamJob):
@@ -68,7 +67,8 @@ class PeerSessions(StreamJob):
         days = F.sequence(*(F.floor(F.col(end) / HOURS_PER_DAY).cast("int") for end in ("start", "end")))
         spanned = touched.rows.select(F.explode(days).alias("day")).select(date_set(F.date_from_unix_date("day")))
         dates = Dates([*batch.metrics["dates"], *spanned.first()[0]])
-        seen = attach(self._seen.read(dates=lambda date: date in dates), stretches, ["peeruid"])
+        seen = deal(self._seen.read(dates=lambda date: date in dates), "peeruid")
+        seen = seen.join(stretches.hint("merge"), "peeruid")
         rebuilt = self._sessions_of(seen.where("hour_index BETWEEN first AND last"))
         previous = touched.rows.selectExpr("peeruid", "start", "end AS previous_end")
         changes = rebuilt.join(previous, self._sessions.key, "full").withColumn(DELETED, F.col("end").isNull())
@@ -77,10 +77,9 @@ class PeerSessions(StreamJob):
         touched.discard()
 
     def _sessions_of(self, seen: DataFrame) -> DataFrame:
-        peer_hour = ["peeruid", "hour_index"]
-        hours = with_session_start(seen.select(*peer_hour).distinct(), ["peeruid"], self._gap)
+        """Rows that are dealt by peer need no further shuffle here."""
         return (
-            attach(seen, hours, peer_hour)
+            with_session_start(seen, ["peeruid"], self._gap)
             .groupBy("peeruid", "start")
             .agg(F.max("hour_index").alias("end"), F.count_distinct("infohash").alias("torrents"))
         )

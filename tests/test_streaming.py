@@ -308,3 +308,8 @@ def test_live_traffic_shuffles_new_and_stored_edges_once_each(spark, small_crawl
 def test_swarm_sizes_shuffle_a_sighting_once_and_not_as_three_members(spark, tmp_path):
     shuffles = shuffles_of_a_second_batch(spark, tmp_path, HourlySwarmSizes(spark, tmp_path / "out"))
     assert [sum(name in columns for columns in shuffles) for name in ("peeruid", "member")] == [1, 0]
+
+
+def test_sessions_are_rebuilt_with_one_shuffle_of_the_stored_sightings(spark, tmp_path):
+    shuffles = shuffles_of_a_second_batch(spark, tmp_path, PeerSessions(spark, tmp_path / "out"))
+    assert sum("infohash" in columns and "date" not in columns for columns in shuffles) == 1
