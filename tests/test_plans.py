@@ -6,12 +6,12 @@ import pytest
 
 from swarmlens import Crawl, Dates
 from swarmlens.functions.dates import DAY_FIELDS
-from swarmlens.networks import cooccurrence, traffic
+from swarmlens.networks import cooccurrence, jobs, traffic
 from swarmlens.plans.swarms import sized
 from swarmlens.reports import traffic as traffic_reports
 from swarmlens.sources.crawl import ROLES
 from swarmlens.sources.edge_files import EdgeTree
-from tests.support import EAGER_SKEW_HANDLING, executed_plans, final_plan, rows_per_task
+from tests.support import EAGER_SKEW_HANDLING, executed_plans, final_plan, rows_per_task, shuffles_in
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +109,9 @@ def test_the_dates_of_a_hot_torrent_are_sized_in_many_tasks(spark, small_crawl,
     per_task = rows_per_task(swarms)
     assert sum(per_task) == 60_000 and max(per_task) <= 15_000
     assert "skew=true" in final_plan(swarms.selectExpr("max(asnumber)"))
+
+
+def test_hourly_traffic_is_summed_and_written_without_shuffling_an_edge(spark, partitioned, tmp_path):
+    with executed_plans(spark) as plans:
+        edges = jobs.write_leecher_traffic(partitioned, tmp_path, mode="hourly", cap=2)
+    assert edges.count() and not any({"src", "value"} & columns for columns in shuffles_in(plans))
