@@ -313,3 +313,9 @@ def test_swarm_sizes_shuffle_a_sighting_once_and_not_as_three_members(spark, tmp
 def test_sessions_are_rebuilt_with_one_shuffle_of_the_stored_sightings(spark, tmp_path):
     shuffles = shuffles_of_a_second_batch(spark, tmp_path, PeerSessions(spark, tmp_path / "out"))
     assert sum("infohash" in columns and "date" not in columns for columns in shuffles) == 1
+
+
+def test_the_live_torrent_network_counts_and_pairs_a_peers_torrents_without_joining_them(spark, tmp_path):
+    shuffles = shuffles_of_a_second_batch(spark, tmp_path, LiveTorrentNetwork(spark, tmp_path / "out"))
+    assert sum("src" in columns for columns in shuffles) == 2
+    assert all("infohash" in columns for columns in shuffles if "peeruid" in columns)
