@@ -8,6 +8,7 @@ from swarmlens.operators.joins import attach
 from swarmlens.operators.pairs import both_directions, pairs_within
 from swarmlens.operators.ranking import top_k
 from swarmlens.plans.sightings import DEFAULT_CAP, Cap, audiences, memberships
+from swarmlens.plans.torrent_numbers import TorrentNumbers
 from swarmlens.sources.crawl import Crawl
 from swarmlens.workspace import materialize, store
 
@@ -34,7 +35,8 @@ def bundles(crawl: Crawl, cap: Cap = DEFAULT_CAP, min_peers: int = 5) -> DataFra
     three predict the third. As in Apriori, pairs are formed only of frequent torrents and triples only of
     frequent pairs, so a peer with very many torrents doesn't yield all their triples.
     """
-    baskets = materialize(audiences(crawl, cap))
+    numbers = TorrentNumbers(crawl)
+    baskets = materialize(audiences(numbers.crawl, cap))
     support = F.count("*").alias("support")
     is_frequent = F.col("support") >= min_peers
     singles = materialize(baskets.groupBy("infohash").agg(support).where(is_frequent))
@@ -54,7 +56,7 @@ def bundles(crawl: Crawl, cap: Cap = DEFAULT_CAP, min_peers: int = 5) -> DataFra
     for first, second in (("a", "b"), ("a", "c"), ("b", "c")):
         triples = attach(triples, doubles.toDF(first, second, f"with_{first}{second}"), [first, second], "left")
     basket_count = baskets.select(F.count_distinct("peeruid").cast("double")).scalar()
-    return triples.withColumn("baskets", basket_count).selectExpr(
+    return numbers.decode(triples, "a", "b", "c").withColumn("baskets", basket_count).selectExpr(
         "a AS torrent_a",
         "b AS torrent_b",
         "c AS torrent_c",

@@ -36,6 +36,7 @@ def test_numbers_follow_the_order_of_any_text_and_decode_to_it(spark, small_craw
         "community_evolution",
         "torrent_recommendations",
         "torrent_embeddings",
+        "torrent_bundles",
     ],
 )
 def test_torrents_are_numbers_before_they_are_paired(spark, small_crawl, stop_at_admission, name):
