@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.functions.dates import DAY_FIELDS, calendar_date, date_set, split_date
+from swarmlens.functions.dates import DAY_FIELDS, date_set, split_date
 from swarmlens.functions.known import known_or_null
 from swarmlens.plans.sightings import usable
 from swarmlens.sources.dated_tables import read_stored, write_by_date
 from swarmlens.sources.periods import Dates
 from swarmlens.sources.tables import SIGHTINGS
-from swarmlens.workspace import store
+from swarmlens.workspace import tasks_for
 
 _WITHIN_DAY = ["hour", "infohash", "peeruid"]
 
@@ -26,8 +26,10 @@ def merge_collectors(first: DataFrame, second: DataFrame) -> DataFrame:
         usable(SIGHTINGS.conform(rows), "hour").select("date", *_WITHIN_DAY, *place, F.lit(number).alias("collector"))
         for number, rows in enumerate((first, second), 1)
     )
+    both = of_first.union(of_second)
+    # Copies lie in different tables, so merging before the shuffle would sort all rows and only make them wider.
     merged = (
-        of_first.union(of_second)
+        both.repartitionByRange(tasks_for(both), "date", *_WITHIN_DAY)
         .groupBy("date", *_WITHIN_DAY)
         .agg(
             F.expr("min(struct(asnumber IS NULL, country IS NULL, collector, asnumber, country)) AS best"),
@@ -44,12 +46,15 @@ def write_merged(first: DataFrame, second: DataFrame, out: str) -> DataFrame:
     The network jobs take that table in place of the sightings. A sighting that it has already stays as it is, so a
     merge can be repeated or resumed. Merge a date only once both collectors have delivered it.
     """
-    merged = store(merge_collectors(first, second), dates=date_set(calendar_date()))
-    on_their_dates = Dates(merged.metrics["dates"]).condition()
+    merged = merge_collectors(first, second)
+    sighted = usable(SIGHTINGS.conform(first).union(SIGHTINGS.conform(second)), "hour")
+    on_their_dates = Dates(sighted.agg(date_set()).first()[0]).condition()
 
     def stored() -> DataFrame:
-        return read_stored(first.sparkSession, out, merged.rows.schema).where(on_their_dates)
+        return read_stored(first.sparkSession, out, merged.schema).where(on_their_dates)
 
-    write_by_date(merged.rows.join(stored(), [*DAY_FIELDS, *_WITHIN_DAY], "left_anti"), out, "append")
-    merged.discard()
+    if stored().isEmpty():
+        write_by_date(merged, out, "append", in_order=True)
+    else:
+        write_by_date(merged.join(stored(), [*DAY_FIELDS, *_WITHIN_DAY], "left_anti"), out, "append")
     return stored()

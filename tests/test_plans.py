@@ -6,6 +6,7 @@ import pytest
 
 from swarmlens import Crawl, Dates
 from swarmlens.functions.dates import DAY_FIELDS
+from swarmlens.ingest.collectors import write_merged
 from swarmlens.networks import cooccurrence, jobs, traffic
 from swarmlens.plans.swarms import sized
 from swarmlens.reports import traffic as traffic_reports
@@ -115,3 +116,10 @@ def test_hourly_traffic_is_summed_and_written_without_shuffling_an_edge(spark, p
     with executed_plans(spark) as plans:
         edges = jobs.write_leecher_traffic(partitioned, tmp_path, mode="hourly", cap=2)
     assert edges.count() and not any({"src", "value"} & columns for columns in shuffles_in(plans))
+
+
+def test_new_dates_of_two_collectors_are_shuffled_once_and_written_once(spark, partitioned, tmp_path):
+    with executed_plans(spark) as plans:
+        write_merged(partitioned.sightings, partitioned.sightings, tmp_path / "merged")
+    assert sum("peeruid" in columns for columns in shuffles_in(plans)) == 1
+    assert sum("WriteFiles" in plan for plan in plans) == 1
