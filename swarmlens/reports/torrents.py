@@ -72,10 +72,12 @@ def succession(crawl: Crawl, cap: Cap = DEFAULT_CAP, max_gap_hours: int = 48) ->
     Time is cut into slots of that length. A start is paired only within its own slot and as a guest of the
     one before, so a peer's work grows with the length of its history and not with the square of it.
     """
-    starts = memberships(crawl, cap, "hour").groupBy("peeruid", "infohash").agg(F.min(hour_index()).alias("at"))
+    numbers = TorrentNumbers(crawl)
+    sighted = memberships(numbers.crawl, cap, "hour")
+    starts = sighted.groupBy("peeruid", "infohash").agg(F.min(hour_index()).alias("at"))
     own_slot = F.floor(F.col("at") / max_gap_hours)
     slotted = starts.withColumn("slot", F.explode(F.array(own_slot, own_slot - 1)))
-    return (
+    edges = (
         pairs_within(slotted, ["peeruid", "slot"], "infohash", carry=["at"])
         .where(F.floor(F.least("src_at", "dst_at") / max_gap_hours) == F.col("slot"))
         .selectExpr(
@@ -87,6 +89,7 @@ def succession(crawl: Crawl, cap: Cap = DEFAULT_CAP, max_gap_hours: int = 48) ->
         .groupBy("src", "dst")
         .agg(F.count("*").alias("peers"), F.avg("gap").alias("mean_gap_hours"))
     )
+    return numbers.decode(edges, "src", "dst")
 
 
 def lifecycles(crawl: Crawl, cap: Cap = DEFAULT_CAP) -> DataFrame:
