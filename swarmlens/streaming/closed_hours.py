@@ -131,6 +131,11 @@ class ClosedHourGraphs(StreamJob):
         self._unreported.commit(version, attach(ripe, reported, PEER_DAY, "left_anti"))
         # The feed may grow before a replay. What has been listed as left out must stay out then.
         listed = self._unreported.added_by(version, lambda date: date in dates).select(*PEER_DAY).distinct()
-        crawl = crawl.replacing(sightings=split_date(attach(ripe, listed, PEER_DAY, "left_anti")))
+        if self._cap is None:
+            crawl = crawl.replacing(sightings=split_date(attach(ripe, listed, PEER_DAY, "left_anti")))
+        else:
+            # The feed has far fewer and narrower rows than the sightings, and admits nobody whom it lacks.
+            feed = attach(dated(crawl.activity), listed, PEER_DAY, "left_anti")
+            crawl = crawl.replacing(sightings=split_date(ripe), activity=split_date(feed))
         graphs = leecher_traffic(crawl, self._cap, range(HOURS_PER_DAY))
         self._graphs.commit(version, graphs, {"closed_through": max(closed, through)})

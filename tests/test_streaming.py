@@ -319,3 +319,11 @@ def test_the_live_torrent_network_counts_and_pairs_a_peers_torrents_without_join
     shuffles = shuffles_of_a_second_batch(spark, tmp_path, LiveTorrentNetwork(spark, tmp_path / "out"))
     assert sum("src" in columns for columns in shuffles) == 2
     assert all("infohash" in columns for columns in shuffles if "peeruid" in columns)
+
+
+def test_hours_are_published_without_shuffling_an_edge(spark, small_crawl, tmp_path):
+    job = ClosedHourGraphs(spark, tmp_path / "out", lambda: small_crawl, cap=2)
+    Inbox(spark, tmp_path, job, SIGHTINGS).deliver([sighting("h1", "p1", 9), sighting("h1", "p3", 10)])
+    with executed_plans(spark) as plans:
+        job.finish()
+    assert job.result().count() == 1 and not any("src" in columns for columns in shuffles_in(plans))
