@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swarmlens import workspace
 from swarmlens.functions.dates import split_date
 from swarmlens.networks.traffic import leecher_traffic
 from swarmlens.sources.files import Location
@@ -327,3 +328,11 @@ def test_hours_are_published_without_shuffling_an_edge(spark, small_crawl, tmp_p
     with executed_plans(spark) as plans:
         job.finish()
     assert job.result().count() == 1 and not any("src" in columns for columns in shuffles_in(plans))
+
+
+def test_a_larger_batch_drops_its_repeats_in_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "_STORED_BYTES_PER_TASK", 1000, raising=False)
+    inbox = Inbox(spark, tmp_path, LeecherDemand(spark, tmp_path / "out"), SIGHTINGS, REPORTS)
+    demand = inbox.deliver([sighting("a", f"p{peer}") for peer in range(2000)] * 2, [("a", 1, 1, 2, 2016, 5, 1)])
+    assert demand == [(1, "a", 2000, 1, 1, 1000.0)]
+    assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/memberships/data/*/*/part-*")) < 400
