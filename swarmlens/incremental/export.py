@@ -8,6 +8,7 @@ from swarmlens.networks.cooccurrence import torrent_network
 from swarmlens.operators.joins import attach_to_ends
 from swarmlens.operators.ranking import numbered
 from swarmlens.plans.sightings import DEFAULT_CAP, check_cap
+from swarmlens.plans.torrent_numbers import TorrentNumbers
 from swarmlens.sources.crawl import Crawl
 from swarmlens.sources.edge_files import EdgeTree
 from swarmlens.sources.periods import Period
@@ -35,17 +36,20 @@ class TorrentGraphExport:
         New torrents are numbered by their first date with an edge, and then by infohash. They enter the dictionary
         before any file names them, so a run that was stopped can simply be repeated.
         """
-        edges = store(torrent_network(crawl.during(period), self._cap))
+        numbers = TorrentNumbers(crawl.during(period))
+        edges = store(torrent_network(numbers.crawl, self._cap))
         ends = edges.rows.select("date", F.explode(F.array("src", "dst")).alias("infohash"))
-        debuts = ends.groupBy("infohash").agg(F.min("date").alias("date"))
+        debuts = numbers.decode(ends.groupBy("infohash").agg(F.min("date").alias("date")), "infohash")
         new = numbered(debuts.join(self.dictionary(), "infohash", "left_anti"), [], ["date", "infohash"])
         entries = new.withColumn("id", F.col("position") + self.dictionary().count())
         self._dictionary.commit(len(self._dictionary.versions()), entries)
 
-        encoded = attach_to_ends(edges.rows, self.dictionary(), "infohash")
+        ids = store(numbers.names.join(self.dictionary(), "infohash").select("number", "id"))
+        encoded = attach_to_ends(edges.rows, ids.rows, "number")
         lines = encoded.selectExpr("date", "least(src_id, dst_id) AS src", "greatest(src_id, dst_id) AS dst", "weight")
         EdgeTree(self._spark, self._edges_path, self._cap, period).write(lines, replace=True)
         edges.discard()
+        ids.discard()
 
     def edges(self) -> DataFrame:
         """``year, month, day, src, dst, src_infohash, dst_infohash, weight``, loaded from the files."""

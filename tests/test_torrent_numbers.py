@@ -3,9 +3,11 @@
 import pytest
 
 from swarmlens.cli import standard_queries
+from swarmlens.incremental.export import TorrentGraphExport
 from swarmlens.models import recommendations
 from swarmlens.plans import sightings
 from swarmlens.plans.torrent_numbers import TorrentNumbers
+from swarmlens.sources.periods import ALL_TIME
 from swarmlens.sources.tables import SIGHTINGS
 from tests.made_up import frame, sighting
 from tests.support import Stop, executed_plans, rows, shuffles_in
@@ -53,3 +55,8 @@ def test_candidates_for_recommendations_are_shuffled_as_lists(spark, tmp_path):
         best = rows(recommendations.recommend(history, tmp_path, count=2))
     assert len(best) == 16 and best[0][:3] == ("p0", 1, 2)
     assert not any({"peeruid", "infohash"} <= columns for columns in shuffles_in(plans))
+
+
+def test_an_export_pairs_numbers(spark, small_crawl, stop_at_admission, tmp_path):
+    with pytest.raises(Stop, match="bigint"):
+        TorrentGraphExport(spark, tmp_path).export(small_crawl, ALL_TIME)
