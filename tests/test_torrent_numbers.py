@@ -41,6 +41,7 @@ def test_numbers_follow_the_order_of_any_text_and_decode_to_it(spark, small_craw
         "torrent_bundles",
         "torrent_succession",
         "torrent_communities",
+        "torrent_spanning_forest",
     ],
 )
 def test_torrents_are_numbers_before_they_are_paired(spark, small_crawl, stop_at_admission, name):
