@@ -42,6 +42,7 @@ def test_numbers_follow_the_order_of_any_text_and_decode_to_it(spark, small_craw
         "torrent_succession",
         "torrent_communities",
         "torrent_spanning_forest",
+        "torrent_components_daily",
     ],
 )
 def test_torrents_are_numbers_before_they_are_paired(spark, small_crawl, stop_at_admission, name):
