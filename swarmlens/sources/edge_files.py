@@ -76,8 +76,9 @@ class EdgeTree:
         """
         self.check_writable(replace)
         previous = self._files() if replace else set()
-        lines = split_date(edges).select(*self._levels, _edge_line(edges))
-        lines = lines if by_period else self._by_period(lines)
+        placed = split_date(edges) if by_period else self._by_period(split_date(edges))
+        # As text an edge takes about twice the room, so it is spelled out only after the shuffle and the sort.
+        lines = placed.sortWithinPartitions(*self._levels).select(*self._levels, _edge_line(edges))
         # A dynamic overwrite stages in a folder of its own, so runs for different periods can share the tree at once.
         writer = lines.write.partitionBy(*self._levels).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").text(str(self._root))

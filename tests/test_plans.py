@@ -123,3 +123,9 @@ def test_new_dates_of_two_collectors_are_shuffled_once_and_written_once(spark, p
         write_merged(partitioned.sightings, partitioned.sightings, tmp_path / "merged")
     assert sum("peeruid" in columns for columns in shuffles_in(plans)) == 1
     assert sum("WriteFiles" in plan for plan in plans) == 1
+
+
+def test_daily_traffic_shuffles_its_edges_once_and_not_as_text(spark, partitioned, tmp_path):
+    with executed_plans(spark) as plans:
+        jobs.write_leecher_traffic(partitioned, tmp_path, cap=2)
+    assert [sum(name in columns for columns in shuffles_in(plans)) for name in ("src", "value")] == [1, 0]
