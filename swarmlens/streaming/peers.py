@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swarmlens.functions.dates import HOURS_PER_DAY, date_set, hour_index, split_date
+from swarmlens.operators.joins import attach
 from swarmlens.operators.sessions import MAX_GAP_HOURS, session_span, with_session_start
 from swarmlens.plans.sightings import DEFAULT_CAP, PEER_DAY, usable
 from swarmlens.sources.periods import Dates
@@ -110,10 +111,14 @@ class CapAlerts(StreamJob):
 
     def _apply(self, batch: Stored, version: int) -> None:
         known = self._joins.read(version, dates=dates_of(batch)).withColumnRenamed("hour", "known_hour")
-        arrived = batch.rows.groupBy(*self._joins.key).agg(F.min("hour").alias("hour"))
+        arrived = deal(batch.rows, *self._joins.key).groupBy(*self._joins.key).agg(F.min("hour").alias("hour"))
         earlier = arrived.join(known, self._joins.key, "left").where("known_hour IS NULL OR hour < known_hour")
         self._joins.commit(version, earlier)
-        joins = self._joins.read(matching=batch.rows.select(*PEER_DAY).distinct(), dates=dates_of(batch))
+        # Only the few peers with more stored rows than the cap can have passed it.
+        busy = self._joins.stored_keys(dates_of(batch)).groupBy(*PEER_DAY).count().where(F.col("count") > self._cap)
+        busy = store(busy.drop("count"))
+        suspects = store(attach(batch.rows.select(*PEER_DAY), busy.rows, PEER_DAY, "left_semi").distinct(), busy)
+        joins = self._joins.read(matching=suspects.rows, dates=dates_of(batch))
         so_far = F.sum("count").over(Window.partitionBy(*PEER_DAY).orderBy("hour"))
         alerts = (
             joins.groupBy(*PEER_DAY, "hour")
@@ -124,3 +129,4 @@ class CapAlerts(StreamJob):
             .agg(F.max("so_far").alias("torrents"), F.min("hour").alias("crossed_hour"))
         )
         self._alerts.commit(version, alerts)
+        suspects.discard()

@@ -336,3 +336,17 @@ def test_a_larger_batch_drops_its_repeats_in_more_tasks(spark, tmp_path, monkeyp
     demand = inbox.deliver([sighting("a", f"p{peer}") for peer in range(2000)] * 2, [("a", 1, 1, 2, 2016, 5, 1)])
     assert demand == [(1, "a", 2000, 1, 1, 1000.0)]
     assert max(pq.read_metadata(path).num_rows for path in tmp_path.glob("out/memberships/data/*/*/part-*")) < 400
+
+
+def test_only_the_joins_of_peers_that_may_be_above_the_cap_are_read_back(spark, tmp_path, monkeypatch):
+    job = CapAlerts(spark, tmp_path / "out", cap=2)
+    asked, read = [], job._joins.read
+
+    def recorded(*args, matching=None, **options):
+        asked.extend([] if matching is None else rows(matching.select("peeruid")))
+        return read(*args, matching=matching, **options)
+
+    monkeypatch.setattr(job._joins, "read", recorded)
+    sighted = [sighting(torrent, peer) for peer, torrents in (("p", "abc"), ("q", "ab")) for torrent in torrents]
+    assert Inbox(spark, tmp_path, job, SIGHTINGS).deliver(sighted) == [("p", 1, 3, 0)]
+    assert asked == [("p",)]
