@@ -9,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swarmlens.graph.messaging import Graph, gather, repeat, until_settled
+from swarmlens.graph.messaging import Graph, gather, repeat
 from swarmlens.graph.numbering import Numbering
+from swarmlens.graph.walks import walk_until_settled
 from swarmlens.operators.joins import attach
 from swarmlens.workspace import deal
 
@@ -24,27 +25,13 @@ def pagerank(graph: Graph, damping: float = 0.85, tolerance: float = 1e-9) -> Da
     """
     relaxation = _relaxation(damping)
     even_share = 1 / max(graph.vertex_count, 1)
-    plain_update = f"{(1 - damping) * even_share}D + {damping}D * inflow"
 
-    def step(state: DataFrame) -> DataFrame:
-        received = gather(
-            graph.send(state),
-            "id",
-            inflow="sum(score * (weight / strength))",
-            strength="max(if(own, strength, NULL))",
-            last="max(if(own, score, NULL))",
-            second_last="max(if(own, previous, NULL))",
-        )
-        return received.selectExpr(
-            "id",
-            "strength",
-            f"second_last + {relaxation}D * ({plain_update} - second_last) AS score",
-            "last AS previous",
-            f"greatest(abs(score - last), abs({plain_update} - last)) > {tolerance}D * last AS changed",
-        )
-
-    start = graph.vertices.withColumns({"score": F.lit(even_share), "previous": F.lit(even_share)})
-    return until_settled(start, step).select("id", "score")
+    def update(inflow: np.ndarray, last: np.ndarray, second_last: np.ndarray) -> tuple[np.ndarray, bool]:
+        plain = (1 - damping) * even_share + damping * inflow
+        score = second_last + relaxation * (plain - second_last)
+        return score, (np.maximum(abs(score - last), abs(plain - last)) > tolerance * last).any()
+
+    return walk_until_settled(graph, even_share, update)
 
 
 def pagerank_of_each(edges: DataFrame, by: str, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import combinations, count
 import pytest
 
 from swarmlens.functions.sampling import uniform
-from swarmlens.graph import centrality, communities, connectivity, distances, file_ranking, queries, structure
+from swarmlens.graph import centrality, communities, connectivity, distances, file_ranking, queries, structure, walks
 from swarmlens.graph.betweenness import approximate_betweenness
 from swarmlens.graph.evolution import transitions
 from swarmlens.graph.file_ranking import rank_edge_files
@@ -67,6 +67,35 @@ def test_pagerank_solves_its_equations(zoo):
     assert dict(rows(centrality.pagerank(graph))) == pytest.approx(brute_force.pagerank(plain), rel=1e-8)
 
 
+def test_more_steps_of_pagerank_shuffle_no_more_ids_and_the_edges_once_per_chain(spark):
+    def plans_for(tolerance):
+        graph = Graph(frame(spark, EDGES, [(1, 2, 1.0), (2, 3, 4.0), (3, 4, 0.5), (2, 4, 2.0)]), 0)
+        with executed_plans(spark) as plans:
+            centrality.pagerank(graph, tolerance=tolerance).collect()
+        return plans
+
+    few, many = plans_for(1e-1), plans_for(1e-4)
+    assert len(few) < len(many)
+    assert sum("id" in columns for columns in shuffles_in(many)) == sum("id" in columns for columns in shuffles_in(few))
+    last_chain = shuffles_in(many[-2:-1])
+    assert sum("numbers" in columns for columns in last_chain) == STEPS_PER_CUT == len(last_chain) - 1
+
+
+def test_pagerank_spreads_the_edges_of_a_hub_over_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(walks, "_EDGES_PER_BLOCK", 50)
+    edges = [("hub", f"leaf {leaf}", 1.0 + leaf % 7) for leaf in range(600)]
+    graph = Graph(frame(spark, "src string, dst string, weight double", edges))
+    entries = dict(rows(gather(walks._tiles(graph, walks._places(graph)), "block", entries="sum(size(slot))")))
+    assert len(entries) == 12 and max(entries.values()) <= 100
+    expected = brute_force.pagerank(brute_force.adjacency(edges))
+    assert dict(rows(centrality.pagerank(graph))) == pytest.approx(expected, rel=1e-8)
+
+
+def test_pagerank_of_a_graph_without_edges_is_empty(spark):
+    ranked = centrality.pagerank(Graph(frame(spark, EDGES, [(1, 2, 0.0)])))
+    assert ranked.dtypes == [("id", "bigint"), ("score", "double")] and rows(ranked) == []
+
+
 def test_pairs_without_traffic_are_not_edges(spark):
     graph = Graph(frame(spark, EDGES, [(1, 2, 0.5), (2, 3, 0.0), (4, 5, 0.0)]))
     assert dict(rows(centrality.pagerank(graph))) == pytest.approx({1: 0.5, 2: 0.5})
